@@ -1,3 +1,78 @@
 """Survival analysis on Apache Spark: cohorts, estimators, risk models and their validation."""
 
+from hazardloom.errors import ConvergenceError, DataValidationError, HazardloomError, ModelNotFittedError
+from hazardloom.jobs.prepare import SplitSettings, prepare_split_tables
+from hazardloom.jobs.stages import run_stages
+from hazardloom.jobs.training import run_study, train_baselines
+from hazardloom.models.cox import CoxModel, regularization_path
+from hazardloom.models.cox_groups import fit_cox_by_group
+from hazardloom.models.cox_search import LASSO_SEARCH, RIDGE_SEARCH, SearchSettings, leave_one_group_out, tune_cox
+from hazardloom.models.diagnostics import proportional_hazards_test
+from hazardloom.models.neural import NetworkGrid, NeuralCoxModel, tune_network
+from hazardloom.models.neural_fitting import Network, Training
+from hazardloom.operators.clinical import normalize_clinical, normalize_survival, patient_outcomes
+from hazardloom.operators.cohort import Cohort, build_cohort
+from hazardloom.operators.concordance import approximate_concordance, concordance
+from hazardloom.operators.features import FeatureTable
+from hazardloom.operators.kaplan_meier import event_table, kaplan_meier, summarize_curves, survival_at
+from hazardloom.operators.logrank import logrank_test, logrank_tests, pairwise_logrank
+from hazardloom.operators.risk_groups import score_distribution, split_risk_groups
+from hazardloom.operators.screening import FeatureRule
+from hazardloom.operators.splits import assign_folds, split_train_test, split_train_val_test
+from hazardloom.plans.scratch import scratch_scope
+from hazardloom.session import get_session
+from hazardloom.sources.inputs import load_clinical, load_expression, load_table
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "LASSO_SEARCH",
+    "RIDGE_SEARCH",
+    "Cohort",
+    "ConvergenceError",
+    "CoxModel",
+    "DataValidationError",
+    "FeatureRule",
+    "FeatureTable",
+    "HazardloomError",
+    "ModelNotFittedError",
+    "Network",
+    "NetworkGrid",
+    "NeuralCoxModel",
+    "SearchSettings",
+    "SplitSettings",
+    "Training",
+    "approximate_concordance",
+    "assign_folds",
+    "build_cohort",
+    "concordance",
+    "event_table",
+    "fit_cox_by_group",
+    "get_session",
+    "kaplan_meier",
+    "leave_one_group_out",
+    "load_clinical",
+    "load_expression",
+    "load_table",
+    "logrank_test",
+    "logrank_tests",
+    "normalize_clinical",
+    "normalize_survival",
+    "pairwise_logrank",
+    "patient_outcomes",
+    "prepare_split_tables",
+    "proportional_hazards_test",
+    "regularization_path",
+    "run_stages",
+    "run_study",
+    "score_distribution",
+    "scratch_scope",
+    "split_risk_groups",
+    "split_train_test",
+    "split_train_val_test",
+    "summarize_curves",
+    "survival_at",
+    "train_baselines",
+    "tune_cox",
+    "tune_network",
+]

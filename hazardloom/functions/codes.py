@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazardloom.functions.text import text_literal, trimmed
+from hazardloom.functions.sql import text_literal
+from hazardloom.functions.text import trimmed
 
 # Spellings of vital status: 0 is censored and 1 is the event. Case matters.
 EVENT_SPELLINGS = {

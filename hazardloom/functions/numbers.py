@@ -14,12 +14,12 @@ SMALLEST_P_VALUE = 1e-300
 
 def finite(value: Column | str) -> Column:
     """The value as a double, or null if it is NaN or infinite. Spark would sort NaN above every number."""
-    number = column(value).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder by infinity is a finite number itself and NaN otherwise, so the value is computed only once.
+    return F.nanvl(column(value).try_cast("double") % float("inf"), F.lit(None))
 
 
 def finite_sql(formula: str) -> str:
-    """``finite`` for a SQL formula."""
+    """``finite`` as SQL text, for a column or another formula that is cheap to repeat."""
     number = f"try_cast({formula} AS double)"
     return f"if(abs({number}) < double('inf'), {number}, NULL)"
 

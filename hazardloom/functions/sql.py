@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]
 
 
+def text_literal(value: str) -> str:
+    """Any text as a string literal. Braces are escaped too, or Spark would expand ``${...}`` as a variable."""
+    return "'" + re.sub(r"(['\\{])", r"\\\1", value) + "'"
+
+
 def double_literal(value: float) -> str:
     """A double that reaches Spark bit for bit; a plain ``0.3`` would be read as a decimal."""
     return f"double('{float(value)!r}')"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +16,6 @@ _PADDING = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def text_literal(value: str) -> str:
-    """Any text as a SQL string literal."""
-    return "'" + re.sub(r"(['\\])", r"\\\1", value) + "'"
-
-
 def trimmed(cell: Column | str) -> Column:
     """The cell without leading and trailing Unicode white space, no-break spaces included."""
     return F.regexp_replace(column(cell), _PADDING, "")
@@ -30,5 +23,4 @@ def trimmed(cell: Column | str) -> Column:
 
 def to_number(cell: Column | str) -> Column:
     """The cell as a finite double, or null. Stricter than a cast, which would read ``30d`` as 30."""
-    digits = F.regexp_extract(column(cell), rf"^{WHITE_SPACE}*+({_DECIMAL}){WHITE_SPACE}*+\z", 1)
-    return finite(F.nullif(digits, F.lit("")))
+    return finite(F.regexp_extract(column(cell), rf"^{WHITE_SPACE}*+({_DECIMAL}){WHITE_SPACE}*+\z", 1))

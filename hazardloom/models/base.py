@@ -127,21 +127,18 @@ class Scorer:
 class HeldOutSets:
     """The held-out sets of a validation, each of which is scored as a batch of its own."""
 
-    def __init__(self, blocks: Blocks, rows: DataFrame, held_out: Sequence[Rows], width: int) -> None:
+    def __init__(self, blocks: Blocks, held_out: Sequence[Rows], width: int) -> None:
         self._blocks = blocks
-        moments = dict(zip(held_out, sum_moments(blocks, partial(_profile, FeatureRule()), held_out, width), strict=True))
-        self.sizes = {subset: own.n_rows for subset, own in moments.items()}
-        self._medians = {subset: np.full(width, np.nan) for subset in held_out}
-        gaps = np.flatnonzero(np.any([(own.count > 0) & (own.count < own.n_rows) for own in moments.values()], axis=0))
-        if not len(gaps):
-            return
-        cells = rows.selectExpr("posexplode(labels) AS (position, label)", "features").selectExpr(
-            "position", "label", f"posexplode(array({', '.join(f'features[{gap}]' for gap in gaps)})) AS (gap, value)"
-        )
-        # One row per held-out set and feature.
-        for row in quantiles(cells, ["position", "label", "gap"], "value", median=0.5).collect():
-            if Rows(row.position, row.label) in self._medians:
-                self._medians[Rows(row.position, row.label)][gaps[row.gap]] = row.median
+        moments = sum_moments(blocks, partial(_profile, FeatureRule()), held_out, width)
+        self.sizes = {subset: own.n_rows for subset, own in zip(held_out, moments, strict=True)}
+        gaps = [np.flatnonzero((own.count > 0) & (own.count < own.n_rows)) for own in moments]
+        medians = np.full(len(held_out) * width, np.nan)
+        if any(map(len, gaps)):
+            with blocks.rows(partial(_count_values, held_out, gaps), "slot bigint, value double, copies bigint") as counts:
+                # At most one row per held-out set and feature.
+                for row in quantiles(counts, ["slot"], "value", {"median": 0.5}, copies="copies").collect():
+                    medians[row.slot] = row.median
+        self._medians = dict(zip(held_out, medians.reshape(len(held_out), width), strict=True))
 
     def concordances(self, scorers: Sequence[Scorer]) -> list[list[float | None]]:
         """For each scorer, the held-out concordance of each of its models; None where there is none."""
@@ -154,6 +151,17 @@ class HeldOutSets:
         return [[found.get(first + index) for index in range(scorer.n_models)] for first, scorer in spans]
 
 
+def _count_values(held_out: Sequence[Rows], gaps: Sequence[np.ndarray], block: Block) -> Iterator[pa.RecordBatch]:
+    """The distinct values of each set's features that have gaps. ``slot`` numbers the pairs of set and feature."""
+    for number, (subset, columns) in enumerate(zip(held_out, gaps, strict=True)):
+        features = block.features.compress(subset.mask(block), axis=0)
+        counted = [np.unique(features[:, column], return_counts=True) for column in columns]
+        if counted:
+            values, copies = zip(*counted, strict=True)
+            slots = (number * features.shape[1] + columns).repeat(list(map(len, values)))
+            yield pa.record_batch({"slot": slots, "value": np.concatenate(values), "copies": np.concatenate(copies)})
+
+
 def _score_block(
     scorers: Sequence[tuple[int, Scorer]], medians: dict[Rows, np.ndarray], block: Block
 ) -> Iterator[pa.RecordBatch]:

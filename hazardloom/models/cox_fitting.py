@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 
+from hazardloom.errors import DataValidationError
 from hazardloom.kernels.block import Block, Moments, Rows
 from hazardloom.kernels.newton import Ascent, Penalty
 from hazardloom.kernels.risk_sets import RiskSums, Surroundings, condense, sum_risk_sets
@@ -20,6 +21,8 @@ from hazardloom.models.base import NO_FEATURE, NOT_CONVERGED, refusal, screen_fe
 from hazardloom.operators.screening import FeatureRule
 from hazardloom.plans.blocks import Blocks, OneBlock
 
+# Every block reports a matrix with this many rows and columns, so the number of features needs a bound.
+MAX_FEATURES = 2048
 # A feature counts as selected if its coefficient per original unit is larger than this.
 SELECTION_THRESHOLD = 1e-4
 # Under an L1 penalty, a standardised coefficient below this is zero.
@@ -105,6 +108,8 @@ def make_designs(
     else:
         judged = [Rows()] * len(subsets) if screen_once else subsets
         screened = [columns for columns, _ in screen_features(blocks, judged, names, rule)]
+    if max(map(len, screened)) > MAX_FEATURES:
+        raise DataValidationError(f"A Cox model takes at most {MAX_FEATURES} features; lower max_features.")
     items = list(zip(subsets, screened, strict=True))
     designs = []
     for (rows, columns), cases in zip(items, sum_moments(blocks, _case_moments, items, len(names)), strict=True):

@@ -13,7 +13,6 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazardloom.errors import require_columns
@@ -25,9 +24,9 @@ from hazardloom.operators.features import FeatureTable
 from hazardloom.operators.screening import LINEAR_RULE, FeatureRule
 from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, OneBlock, block_rows
+from hazardloom.plans.groups import apply_per_group
 from hazardloom.plans.joins import null_safe_join
 from hazardloom.plans.scratch import materialize, small_table
-from hazardloom.plans.workers import ship_package
 
 _RESULT = "n_rows bigint, reason string, feature string, coef double, coef_se double"
 _GROUPS_PER_BATCH = 32
@@ -66,15 +65,8 @@ def _fit_groups(
             yield *key, fit.design.n_rows, None, names[column], coef, error
 
 
-def _fit_small_groups(rows: DataFrame, by: Sequence[str], fit: Callable, schema: StructType, n_tasks: int) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_one(key: tuple, group: pa.Table) -> pa.Table:
-        found = fit(OneBlock(Block.from_arrow(group)), {tuple(part.as_py() for part in key): Rows()})
-        return pa.table(list(map(list, zip(*found, strict=True))), schema=arrow_schema)
-
-    ship_package(rows.sparkSession)
-    return rows.repartition(n_tasks, *by).groupBy(*by).applyInArrow(fit_one, schema)
+def _fit_small_group(fit: Callable, _key: tuple, rows: pa.Table) -> Iterator[tuple]:
+    return fit(OneBlock(Block.from_arrow(rows)), {(): Rows()})
 
 
 def _fit_large_groups(
@@ -122,11 +114,11 @@ def fit_cox_by_group(
         oversized = sizes.frame.where(f"count > 1.5 * {sizing.slice_rows(spark, n_rows, width)}")
         large = [tuple(row) for row in oversized.select(*by).collect()]
 
-    parts = []
+    parts, n_tasks = [], sizing.task_count(spark, n_rows, width)
     if large:
         numbered = [(*key, place) for place, key in enumerate(large)]
         places = F.broadcast(small_table(spark, numbered, StructType([*key_fields]).add("_place", "integer")))
         parts += _fit_large_groups(null_safe_join(rows, places, by), large, fit, schema, width)
         rows = null_safe_join(rows, places, by, "left_anti")
-    parts.append(_fit_small_groups(rows, by, fit, schema, sizing.task_count(spark, n_rows, width)))
+    parts.append(apply_per_group(rows, by, partial(_fit_small_group, fit), _RESULT, n_tasks))
     return GroupFits(materialize(reduce(DataFrame.union, parts)).frame, by)

@@ -25,7 +25,7 @@ def _measured_cells(cohort: Cohort) -> DataFrame:
 def logrank_screen(cohort: Cohort) -> DataFrame:
     """Per gene, the log-rank test of the patients at or above its ``median_value`` (arm a) against the rest."""
     cells = _measured_cells(cohort)
-    medians = materialize(quantiles(cells, ["feature"], "value", median_value=0.5).drop("n"))
+    medians = materialize(quantiles(cells, ["feature"], "value", {"median_value": 0.5}).drop("n"))
     by = ["feature", "median_value"]
     counts = count_arms(attach(cells, medians, ["feature"]), F.expr("value >= median_value"), by)
     small_groups = sizing.fits_one_task(cells.sparkSession, cohort.n_patients, medians.n_rows)

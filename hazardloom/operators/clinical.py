@@ -113,7 +113,7 @@ def first_valid_outcomes(parsed: DataFrame, patient: str, order: str = "row_no")
 def patient_outcomes(
     export: DataFrame, *, patient: str | None = None, time: str | None = None, status: str | None = None
 ) -> DataFrame:
-    """One validated outcome per patient from either export; the columns tell which one it is.
+    """One outcome per patient from either export; the columns tell which one it is.
 
     ``patient``, ``time`` and ``status`` name the columns of a survival export that doesn't use the usual ones.
     """
@@ -122,7 +122,7 @@ def patient_outcomes(
     time = time or layouts.first_present(columns, usual_times)
     status = status or layouts.first_present(columns, usual_statuses)
     if layouts.wide_layout(columns) is layouts.PORTAL_LAYOUT or not (time or status):
-        return normalize_clinical(export)
+        return clinical_outcomes(export)
     patient = patient or layouts.first_present(columns, ("patient_barcode", *layouts.SURVIVAL_PATIENT))
     valid = normalize_survival(export, time or usual_times[0], status or usual_statuses[0])
     return first_valid_outcomes(valid, patient or "patient_barcode")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.barcodes import is_primary_tumor, patient_from_barcode
 from hazardloom.functions.numbers import finite_sql
-from hazardloom.functions.sql import named
+from hazardloom.functions.sql import named, quoted_list
 from hazardloom.operators.clinical import require_both_classes
-from hazardloom.operators.features import FeatureTable, collect_names, collect_vectors
+from hazardloom.operators.features import FeatureTable, collect_features, collect_vectors, ranked_names
 from hazardloom.operators.screening import LINEAR_RULE, FeatureRule, profile_features, select_features
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import materialize, small_table
@@ -35,24 +35,30 @@ def count_profiles(expression: DataFrame) -> int:
     return expression.select("profile_id").distinct().count()
 
 
-def pick_profiles(profiles: DataFrame, by: Sequence[str] = (), *, primary_tumor_only: bool = True) -> DataFrame:
+def _first_profiles(profiles: DataFrame, by: Sequence[str], is_primary: Column) -> DataFrame:
+    """Each patient's first primary-tumour profile and first other profile, with the number of either kind."""
+    others = [name for name in profiles.columns if name not in (*by, *PROFILE)]
+    # A key that could be null would make a later join push its null check, and so the pattern, down to every cell.
+    patient = F.coalesce(patient_from_barcode("sample_barcode"), F.lit(""))
+    return (
+        profiles.where("sample_barcode IS NOT NULL")
+        .groupBy(*by, patient.alias("patient"), is_primary.alias("is_primary"))
+        .agg(*named(first=f"min(struct({quoted_list([*PROFILE, *others])}))", n_candidates="count(1)"))
+        .select(*by, "patient", "first.*", "n_candidates", "is_primary")
+    )
+
+
+def pick_profiles(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per patient, the first of the distinct ``profiles`` and the number of ``n_candidates`` it was picked from.
 
     Only primary tumours are candidates, unless the table (or the group of ``by``) has none at all.
     """
-    others = [name for name in profiles.columns if name not in (*by, *PROFILE)]
-    is_primary = is_primary_tumor("sample_barcode") if primary_tumor_only else F.lit(False)
-    firsts = materialize(
-        profiles.groupBy(*by, patient_from_barcode("sample_barcode").alias("patient"), is_primary.alias("is_primary"))
-        .agg(F.min(F.struct(*PROFILE, *others)).alias("first"), *named(n_candidates="count(1)"))
-        .where("patient IS NOT NULL")
-        .select(*by, "patient", "first.*", "n_candidates", "is_primary"),
-        any_primary="bool_or(is_primary)",
-    )
+    firsts = _first_profiles(profiles, by, is_primary_tumor("sample_barcode"))
+    stored = materialize(firsts, any_primary="bool_or(is_primary)")
     if not by:
-        return firsts.frame.where(f"is_primary = {bool(firsts.measures['any_primary'])}").drop("is_primary")
-    preferred = firsts.frame.groupBy(*by).agg(*named(is_primary="bool_or(is_primary)"))
-    return attach(firsts.frame, preferred, [*by, "is_primary"]).drop("is_primary")
+        return stored.frame.where(f"is_primary = {bool(stored.measures['any_primary'])}").drop("is_primary")
+    preferred = stored.frame.groupBy(*by).agg(*named(is_primary="bool_or(is_primary)"))
+    return attach(stored.frame, preferred, [*by, "is_primary"]).drop("is_primary")
 
 
 @dataclass(frozen=True)
@@ -65,12 +71,19 @@ class Cohort:
 
     @classmethod
     def match(cls, outcomes: DataFrame, expression: DataFrame, *, primary_tumor_only: bool = True) -> Cohort:
-        """The patients that have both an outcome and a profile, matched as exact text. There may be none."""
+        """The patients that have both an outcome and a profile, matched as exact text. There may be none.
+
+        Profiles are picked as ``pick_profiles`` does; without ``primary_tumor_only``, from all sample types.
+        """
         require_columns(outcomes, "patient", "duration", "event")
         profiles = expression_cells(expression).select(*PROFILE).distinct()
-        picked = pick_profiles(profiles, primary_tumor_only=primary_tumor_only)
-        stored = materialize(outcomes.join(picked.select("patient", *PROFILE), "patient"))
-        return cls(stored.frame, stored.n_rows, expression)
+        is_primary = is_primary_tumor("sample_barcode") if primary_tumor_only else F.lit(False)
+        firsts = _first_profiles(profiles, (), is_primary).drop("n_candidates")
+        stored = materialize(outcomes.join(firsts, "patient"), n_primary="count_if(is_primary)")
+        n_primary = stored.measures["n_primary"]
+        if n_primary or not profiles.where(is_primary).isEmpty():
+            return cls(stored.frame.where("is_primary").drop("is_primary"), n_primary, expression)
+        return cls(stored.frame.drop("is_primary"), stored.n_rows, expression)
 
     def where(self, condition: Column | str) -> Cohort:
         patients = self.patients.where(condition)
@@ -82,7 +95,7 @@ class Cohort:
 
     def all_genes(self) -> tuple[str, ...]:
         """Every gene of the expression table, in code-point order."""
-        return collect_names(self.expression.select("gene_id").distinct(), "gene_id", "gene_id")
+        return tuple(sorted(row.gene_id for row in collect_features(self.expression.select("gene_id").distinct())))
 
     def profile_genes(self, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = ()) -> DataFrame:
         """Moments and verdict of each gene among these patients, or within each of their groups."""
@@ -95,7 +108,7 @@ class Cohort:
 
     def feature_table(self, genes: Sequence[str] | DataFrame) -> FeatureTable:
         """Every patient with the values of ``genes``, which is a list of names or a ranked table of them."""
-        names = collect_names(genes, "feature", "feature_rank") if isinstance(genes, DataFrame) else tuple(genes)
+        names = ranked_names(genes) if isinstance(genes, DataFrame) else tuple(genes)
         empty = f"array_repeat(double(NULL), {len(names)})"
         # The list is bounded by MAX_VECTOR_LENGTH.
         places = F.broadcast(small_table(self.patients.sparkSession, enumerate(names), "position int, feature string"))

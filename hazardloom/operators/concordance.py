@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from hazardloom.errors import require_columns
 from hazardloom.functions.numbers import finite_sql
@@ -30,10 +29,10 @@ from hazardloom.functions.sql import array_literal, named, quoted, quoted_list
 from hazardloom.kernels.pairs import count_pairs
 from hazardloom.operators.clinical import valid_outcomes
 from hazardloom.plans import sizing
+from hazardloom.plans.groups import apply_per_group
 from hazardloom.plans.joins import attach, null_safe_join
 from hazardloom.plans.scratch import materialize
-from hazardloom.plans.slices import Cuts, find_cuts, with_group_hash
-from hazardloom.plans.workers import ship_package
+from hazardloom.plans.slices import Cuts, find_cuts, strides_sql, with_group_hash
 
 _COUNTS = ("n_cases", "n_events", "n_pairs", "n_concordant", "n_tied")
 _WHOLE, _TIME_SLICE, _SCORE_SLICE = range(3)
@@ -122,30 +121,24 @@ def _grid(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _count(parts: list[DataFrame], by: Sequence[str], n_rows: int) -> DataFrame:
     points = reduce(DataFrame.union, parts)
-    task = [*by, "_kind", "_level", "_number"]
-    schema = StructType([*(points.schema[name] for name in by), *(StructField(name, LongType()) for name in _COUNTS)])
-    ship_package(points.sparkSession)
+    result, n_tasks = ", ".join(f"{name} bigint" for name in _COUNTS), sizing.task_count(points.sparkSession, n_rows)
     return (
-        points.repartition(sizing.task_count(points.sparkSession, n_rows), *task)
-        .groupBy(*task)
-        .applyInArrow(lambda table: _count_task(table, by), schema)
+        apply_per_group(points, ["_kind", "_level", "_number", *by], _count_task, result, n_tasks)
         .groupBy(*by)
         .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}))
         .withColumn("c_index", F.expr("try_divide(n_concordant + n_tied / 2, n_pairs)"))
     )
 
 
-def _count_task(points: pa.Table, by: Sequence[str]) -> pa.Table:
+def _count_task(task: tuple, points: pa.Table) -> Iterator[tuple]:
     time, event, score, weight = (points[name].to_numpy() for name in ("_time", "_event", "_score", "_weight"))
-    kind = points["_kind"][0].as_py()
-    pairs = count_pairs(time, event, score, weight)
-    if kind == _TIME_SLICE:
-        pairs -= count_pairs(np.zeros_like(time), event, score, weight)
-    elif kind == _SCORE_SLICE:
-        pairs -= count_pairs(time, event, np.zeros_like(score), weight)
-    sizes = (weight.sum(), weight @ event) if kind == _WHOLE else (0, 0)
-    counts = {name: pa.array([count], pa.int64()) for name, count in zip(_COUNTS, (*sizes, *pairs), strict=True)}
-    return pa.table({name: points[name].slice(0, 1) for name in by} | counts)
+    kind, pairs = task[0], count_pairs(time, event, score, weight)
+    if kind == _WHOLE:
+        yield weight.sum(), weight @ event, *pairs
+    elif kind == _TIME_SLICE:
+        yield 0, 0, *(pairs - count_pairs(np.zeros_like(time), event, score, weight))
+    else:
+        yield 0, 0, *(pairs - count_pairs(time, event, np.zeros_like(score), weight))
 
 
 def approximate_concordance(
@@ -195,7 +188,7 @@ def approximate_concordance(
 
 def _cell_sql(axis: str, n_cuts: int) -> str:
     """The grid line of a value: odd if it equals a cut, and even if it lies between two."""
-    strides = array_literal([1 << bit for bit in reversed(range(n_cuts.bit_length()))], "int")
+    strides = strides_sql(n_cuts)
     advance = f"(passed, stride) -> if(get({axis}_cuts, passed + stride - 1) < {axis}, passed + stride, passed)"
     return f"aggregate({strides}, 0, {advance}, passed -> 2 * passed + int(get({axis}_cuts, passed) <=> {axis}))"
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.numbers import finite_sql
-from hazardloom.functions.sql import array_literal, named, quoted
-from hazardloom.functions.text import text_literal
+from hazardloom.functions.sql import array_literal, named, quoted, text_literal
 from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import quantiles
 from hazardloom.plans.scratch import materialize, small_table
@@ -36,10 +35,10 @@ NEVER_FEATURES = (
     "profile_id",
     "row_no",
 )
-# The longest feature vector. Names of features are the only list that is ever collected, and only up to this.
+# The longest feature vector, and so the longest list of features that is ever collected or broadcast.
 MAX_VECTOR_LENGTH = 1 << 20
 
-_LANE = 8
+_LANE = 16
 
 
 @dataclass(frozen=True)
@@ -120,17 +119,21 @@ class FeatureTable:
     def to_columns(self) -> DataFrame:
         """The wide form, with one column per feature after the other columns."""
         others = [name for name in self.frame.columns if name != "features"]
-        headers = distinct_names([*others, *self.names])[len(others) :]
-        entries = [f"features[{position}] AS {quoted(name)}" for position, name in enumerate(headers)]
-        return self.frame.selectExpr(*map(quoted, others), *entries)
+        entries = [f"features[{position}]" for position in range(len(self.names))]
+        return self.frame.selectExpr(*map(quoted, others), *entries).toDF(*distinct_names([*others, *self.names]))
 
 
-def collect_names(frame: DataFrame, name: str, order: str) -> tuple[str, ...]:
-    """The feature names in a table, by ``order``; refused if they are too many to form a vector."""
-    rows = frame.selectExpr(f"{order} AS place", f"{name} AS name").limit(MAX_VECTOR_LENGTH + 1).collect()
+def collect_features(features: DataFrame) -> list[Row]:
+    """The rows of a table that has one per feature; refused if they are too many to form a vector."""
+    rows = features.limit(MAX_VECTOR_LENGTH + 1).collect()
     if len(rows) > MAX_VECTOR_LENGTH:
         raise DataValidationError(f"A vector holds at most {MAX_VECTOR_LENGTH} features; select some first.")
-    return tuple(row.name for row in sorted(rows))
+    return rows
+
+
+def ranked_names(features: DataFrame) -> tuple[str, ...]:
+    """The names in a table of ``feature`` and ``feature_rank``, best first."""
+    return tuple(name for _, name in sorted(collect_features(features.select("feature_rank", "feature"))))
 
 
 def collect_vectors(cells: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
@@ -154,7 +157,7 @@ def collect_vectors(cells: DataFrame, keys: Sequence[str], length: int) -> DataF
 
 def feature_medians(table: FeatureTable, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``medians``: the exact median of each feature, null where the group has no value."""
-    medians = quantiles(table.cells(*by), [*by, "position"], "value", value=0.5)
+    medians = quantiles(table.cells(*by), [*by, "position"], "value", {"value": 0.5})
     return collect_vectors(medians, by, len(table.names)).withColumnRenamed("features", "medians")
 
 
@@ -185,9 +188,10 @@ def learn_scaling(train: FeatureTable) -> DataFrame:
 
 def standardize(table: FeatureTable, scaling: DataFrame) -> FeatureTable:
     """Centre and scale the features by a table from ``learn_scaling``. Features that it couldn't learn become null."""
-    names, means, scales = zip(*scaling.select("feature", "mean", "scale").collect(), strict=True)
-    order = sorted(range(len(names)), key=table.positions(names).__getitem__)
-    mean, scale = (array_literal(values[index] for index in order) for values in (means, scales))
-    chosen = table.select([names[index] for index in order])
-    scaled = F.expr(f"transform(features, (value, i) -> try_divide(value - {mean}[i], {scale}[i]))")
-    return chosen.with_frame(chosen.frame.withColumn("features", scaled))
+    learned = {row.feature: row for row in collect_features(scaling)}
+    means, scales = (
+        array_literal(learned[name][field] if name in learned else None for name in table.names)
+        for field in ("mean", "scale")
+    )
+    scaled = F.expr(f"transform(features, (value, i) -> try_divide(value - {means}[i], {scales}[i]))")
+    return table.with_frame(table.frame.withColumn("features", scaled))

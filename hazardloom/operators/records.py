@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
-from hazardloom.functions.sql import named, quoted, quoted_list
-from hazardloom.functions.text import UNKNOWN_MARKS, text_literal
+from hazardloom.functions.sql import named, quoted, quoted_list, text_literal
+from hazardloom.functions.text import UNKNOWN_MARKS
 
 
 def nullify_unknown(frame: DataFrame, marks: Sequence[str] = UNKNOWN_MARKS) -> DataFrame:

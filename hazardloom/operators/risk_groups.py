@@ -26,16 +26,18 @@ def split_risk_groups(
     method: str = "median",
     cutoff: float | Column | None = None,
     rank_error: float = 0.001,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``threshold`` and ``risk_group``: 'high' from the threshold upward, and 'low' below or without a score.
 
     The threshold is the group's exact ``median``, an ``approximate_median`` whose rank is within ``rank_error``,
-    or a fixed ``cutoff``. Scores that aren't finite become null.
+    or a fixed ``cutoff``. Scores that aren't finite become null. See ``Ordered.of`` for ``small_groups``.
     """
     require_columns(frame, score, *by)
     scored = frame.withColumn(score, finite(score))
     if method == "median":
-        scored = attach(scored, quantiles(scored, by, score, threshold=0.5).drop("n"), by, "left")
+        medians = quantiles(scored, by, score, {"threshold": 0.5}, small_groups=small_groups)
+        scored = attach(scored, medians.drop("n"), by, "left")
     elif method == "approximate_median":
         sketch = f"percentile_approx({quoted(score)}, 0.5, {int(2 / rank_error)})"
         scored = attach(scored, scored.groupBy(*by).agg(*named(threshold=sketch)), by, "left")
@@ -52,7 +54,7 @@ def score_distribution(frame: DataFrame, score: str = "risk_score", by: Sequence
     """The box plot of each group's finite scores: exact quartiles, whiskers and the number of outliers."""
     require_columns(frame, score, *by)
     scores = frame.select(*by, *named(_score=finite_sql(quoted(score)))).where("_score IS NOT NULL")
-    boxes = quantiles(scores, by, "_score", score_q1=0.25, score_median=0.5, score_q3=0.75)
+    boxes = quantiles(scores, by, "_score", {"score_q1": 0.25, "score_median": 0.5, "score_q3": 0.75})
     reach = f"{_WHISKER_REACH}d * (score_q3 - score_q1)"
     inside = f"_score BETWEEN score_q1 - {reach} - {_FENCE_SLACK} AND score_q3 + {reach} + {_FENCE_SLACK}"
     return (

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import double_literal, named, quoted_list
+from hazardloom.operators.features import collect_features
 from hazardloom.plans.joins import attach
-from hazardloom.plans.scratch import materialize
+from hazardloom.plans.scratch import small_table
 
 # Variances are compared at this many decimals, so that the order of summation cannot change a ranking.
 VARIANCE_DECIMALS = 9
@@ -116,11 +117,12 @@ def top_features(profile: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequen
 
 
 def select_features(profile: DataFrame, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
-    """``top_features`` of a single population, stored, and refused if no feature is usable."""
-    selected = materialize(top_features(profile, rule))
-    if not selected.n_rows:
+    """``top_features`` of a single population, computed now, and refused if no feature is usable."""
+    ranked = top_features(profile, rule)
+    selected = collect_features(ranked)
+    if not selected:
         raise DataValidationError("No usable feature: all are empty, constant or too rarely expressed.")
-    return selected.frame
+    return small_table(profile.sparkSession, selected, ranked.schema)
 
 
 def log_transform(cells: DataFrame, pseudo_count: float = 1.0) -> DataFrame:
@@ -140,4 +142,6 @@ def approximate_quartiles(cells: DataFrame, rank_error: float = 0.001) -> DataFr
     # Half of the error is kept in reserve for the merging of many partial sketches.
     sketch = f"percentile_approx(value, array(0.25, 0.5, 0.75), {int(2 / rank_error)})"
     quartiles = named(value_q1=f"{sketch}[0]", value_median=f"{sketch}[1]", value_q3=f"{sketch}[2]")
-    return _finite_cells(cells).groupBy("feature").agg(*named(n_values="count(value)"), *quartiles)
+    # Spark sorts the input of many sketches, and compares hashes much faster than names with a common prefix.
+    features = _finite_cells(cells).groupBy(*named(_hash="xxhash64(feature)"), "feature")
+    return features.agg(*named(n_values="count(value)"), *quartiles).drop("_hash")

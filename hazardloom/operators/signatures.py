@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.numbers import with_wald_statistics
-from hazardloom.functions.sql import array_literal, named, quoted, quoted_list
-from hazardloom.functions.text import text_literal
+from hazardloom.functions.sql import array_literal, named, quoted, quoted_list, text_literal
 from hazardloom.operators.cohort import Cohort, expression_cells
 from hazardloom.operators.concordance import concordance
 from hazardloom.operators.features import FeatureTable, impute_medians
@@ -77,7 +76,8 @@ def score_profiles(expression: DataFrame, saved: DataFrame) -> ScoredProfiles:
     genes = _all_genes(signatures)
     wanted = F.broadcast(small_table(spark, enumerate(genes), "gene_no int, feature string"))
     cells = expression_cells(expression).where("value IS NOT NULL").join(wanted, "feature")
-    medians = {genes[row.gene_no]: row.median for row in quantiles(cells, ["gene_no"], "value", median=0.5).collect()}
+    middles = quantiles(cells, ["gene_no"], "value", {"median": 0.5})
+    medians = {genes[row.gene_no]: row.median for row in middles.collect()}
 
     missing = {model: [gene for gene in own.features if gene not in medians] for model, own in signatures.items()}
     usable = [model for model in signatures if not missing[model]]

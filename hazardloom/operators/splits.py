@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.sql import double_literal, named, quoted
+from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import order_statistics
 from hazardloom.plans.scratch import materialize
@@ -45,20 +46,24 @@ def _classes(frame: DataFrame, stratify: str | None) -> list[str]:
     return [stratify] if stratify in frame.columns else []
 
 
-def _mark_drawn(frame: DataFrame, pool: DataFrame, classes: Sequence[str], draw: str, share: float) -> DataFrame:
+def _mark_drawn(
+    frame: DataFrame, pool: DataFrame, classes: Sequence[str], largest: int, draw: str, share: float
+) -> DataFrame:
     """Add ``_drawn``, true for ``share`` of each class of the pool: rounded half to even, and never none or all."""
     size = f"greatest(1, least(n - 1, bigint(rint(n * {double_literal(share)}))))"
-    limits = order_statistics(pool.select(*classes, *named(_draw=draw)), classes, "_draw", _limit=size).drop("n")
+    is_small = sizing.fits_one_task(frame.sparkSession, largest)
+    limits = order_statistics(pool, classes, draw, {"_limit": size}, small_groups=is_small).drop("n")
     return attach(frame, limits, classes, "left").withColumn("_drawn", F.expr(f"{draw} <= _limit")).drop("_limit")
 
 
-def _usable_classes(pool: DataFrame, stratify: str | None) -> list[str]:
-    """The columns to stratify by: none if a class has a single row."""
+def _usable_classes(pool: DataFrame, stratify: str | None) -> tuple[list[str], int]:
+    """The columns to stratify by, which are none if a class has a single row, and the size of the largest class."""
     classes = _classes(pool, stratify)
-    smallest, n_rows = pool.groupBy(*classes).count().selectExpr("min(count)", "sum(count)").first()
-    if (n_rows or 0) < 2:
+    sizes = pool.groupBy(*classes).count().selectExpr("min(count)", "max(count)", "coalesce(sum(count), 0)")
+    smallest, largest, n_rows = sizes.first()
+    if n_rows < 2:
         raise DataValidationError("Too few rows to split: every subset needs at least one.")
-    return classes if smallest > 1 else []
+    return (classes, largest) if smallest > 1 else ([], n_rows)
 
 
 def split_train_test(
@@ -75,7 +80,7 @@ def split_train_test(
     """
     require_share(test_size, "test_size")
     require_columns(frame, key)
-    marked = _mark_drawn(frame, frame, _usable_classes(frame, stratify), draw_sql(key, seed), test_size)
+    marked = _mark_drawn(frame, frame, *_usable_classes(frame, stratify), draw_sql(key, seed), test_size)
     return marked.withColumn("subset", F.expr("if(_drawn, 'test', 'train')")).drop("_drawn")
 
 
@@ -94,7 +99,7 @@ def split_train_val_test(
         require_share(share, name)
     first = split_train_test(frame, key, test_size=held_share, stratify=stratify, seed=seed)
     held = first.where("subset = 'test'")
-    marked = _mark_drawn(first, held, _usable_classes(held, stratify), draw_sql(key, seed, 1), test_size / held_share)
+    marked = _mark_drawn(first, held, *_usable_classes(held, stratify), draw_sql(key, seed, 1), test_size / held_share)
     subset = "CASE WHEN subset = 'train' THEN 'train' WHEN _drawn THEN 'test' ELSE 'val' END"
     return marked.withColumn("subset", F.expr(subset)).drop("_drawn")
 
@@ -112,10 +117,11 @@ def split_within_groups(
     require_share(test_size, "test_size")
     require_columns(frame, key, stratify, *by)
     classes = frame.groupBy(*by, stratify).count()
-    groups = materialize(classes.groupBy(*by).agg(*named(n_rows="sum(count)", stratified="min(count) > 1")))
+    sizes = classes.groupBy(*by).agg(*named(n_rows="sum(count)", stratified="min(count) > 1"))
+    groups = materialize(sizes, largest="coalesce(max(n_rows), 0)")
     large_enough = groups.narrowed(groups.frame.where("n_rows > 1").drop("n_rows"))
     rows = attach(frame, large_enough, by).withColumn("_class", F.expr(f"if(stratified, {quoted(stratify)}, NULL)"))
-    marked = _mark_drawn(rows, rows, [*by, "_class"], draw_sql(key, seed), test_size)
+    marked = _mark_drawn(rows, rows, [*by, "_class"], groups.measures["largest"], draw_sql(key, seed), test_size)
     labelled = marked.withColumn("subset", F.expr("if(_drawn, 'test', 'train')")).drop("_drawn", "_class")
     return GroupSplit(labelled, groups.frame.where("n_rows < 2").select(*by, "n_rows"))
 
@@ -136,6 +142,9 @@ def with_folds(
     if n_folds < 2 or n_repeats < 1:
         raise ValueError("Cross-validation needs at least two folds and one repeat.")
     require_columns(frame, key)
+    n_rows = frame.count()
+    if n_rows < n_folds:
+        raise DataValidationError(f"Too few rows for {n_folds} folds.")
     classes = _classes(frame, stratify)
     draws = [draw_sql(key, seed + repeat) for repeat in range(n_repeats)]
     folds = range(1, n_folds)
@@ -146,13 +155,12 @@ def with_folds(
         for repeat in range(n_repeats)
         for fold in folds
     }
-    per_class = order_statistics(drawn, [*classes, "_repeat"], "_draw", **ranks).groupBy(*classes)
-    limits = materialize(per_class.agg(*named(_size="max(n)", **ends)), total="sum(_size)")
-    if (limits.measures["total"] or 0) < n_folds:
-        raise DataValidationError(f"Too few rows for {n_folds} folds.")
+    is_small = sizing.fits_one_task(frame.sparkSession, n_rows)
+    per_repeat = order_statistics(drawn, [*classes, "_repeat"], "_draw", ranks, small_groups=is_small)
+    limits = per_repeat.groupBy(*classes).agg(*named(**ends))
     numbers = [" + ".join(f"int({draw} > _end_{repeat}_{fold})" for fold in folds) for repeat, draw in enumerate(draws)]
     labelled = attach(frame, limits, classes).withColumn("folds", F.expr(f"array({', '.join(numbers)})"))
-    return labelled.drop("_size", *ends)
+    return labelled.drop(*ends)
 
 
 def assign_folds(frame: DataFrame, key: str, **options) -> DataFrame:

@@ -116,7 +116,9 @@ class Blocks:
         """Random shards. Their number depends on the data alone, so training repeats on any cluster."""
         n_rows = cls._count(rows)
         fewest = math.ceil(n_rows / sizing.max_slice_rows(rows.sparkSession, n_rows, width))
-        n_parts = max(fewest, min(n_rows // _MIN_SHARD_ROWS, math.isqrt(8 * n_rows // _MIN_SHARD_ROWS)))
+        # Beyond eight shards, their number and their size grow alike. A power of two fills the cores evenly.
+        wanted = max(1, min(n_rows // _MIN_SHARD_ROWS, math.isqrt(8 * n_rows // _MIN_SHARD_ROWS)))
+        n_parts = max(fewest, 1 << (wanted.bit_length() - 1))
         return cls(rows, f"pmod(draw, {n_parts})", n_parts, {})
 
     @staticmethod

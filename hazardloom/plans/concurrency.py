@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,5 +18,5 @@ _MAX_THREADS = 8
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions side by side, under the caller's job group and pool, and return their results in order."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

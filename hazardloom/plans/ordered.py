@@ -23,7 +23,10 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in ascending order of a numeric ``key`` within the groups ``by``. Keys are distinct in a group."""
+    """Rows in ascending order of a numeric ``key`` within the groups ``by``.
+
+    Rows with equal keys stay in one slice, in no particular order, so large ties should be aggregated first.
+    """
 
     _rows: DataFrame
     by: Sequence[str]
@@ -70,7 +73,8 @@ class Ordered:
             carried[f"_all_{name}"] = f"sum({name}) OVER ({own_group})"
             corrected[name] = F.expr(f"{name} + coalesce(_before_{name}, 0)")
             corrected[f"{name}_total"] = F.expr(f"coalesce(_all_{name}, {name}_total)")
-        totals = self._rows.where(f"{_SLICE} != {UNCUT}").groupBy(*group, _SLICE).agg(*named(**terms))
+        slices = self._rows.where(f"{_SLICE} != {UNCUT}").groupBy(*group, _SLICE)
+        totals = slices.agg(*named(**{name: f"sum({term})" for name, term in terms.items()}))
         # One row per slice of a large group, and the number of slices is bounded by MAX_SLICES.
         offsets = F.broadcast(totals.select(*group, _SLICE, *named(**carried)))
         joined = null_safe_join(summed, offsets, [*group, _SLICE], "left")

@@ -6,7 +6,7 @@ keeps the values of those bins alone, and only these are put in order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,49 +22,68 @@ from hazardloom.plans.scratch import materialize
 _BIN = "if(_value = 0, 0, int(sign(_value) * (floor(48 * ln(abs(double(_value)))) + 40000)))"
 
 
-def order_statistics(frame: DataFrame, by: Sequence[str], value: str, /, **ranks: str) -> DataFrame:
-    """One row per group that has values: their number ``n`` and, for each keyword, the value at that rank.
+def _holds(rank: str, last: str, size: str) -> str:
+    """Whether ``rank`` is among the ``size`` ranks that end at ``last``."""
+    return f"({rank}) BETWEEN {last} - {size} + 1 AND {last}"
 
-    A rank is a SQL formula of ``n`` and counts from 1. Null values are ignored.
-    """
-    values = frame.select(*by, *named(_value=quoted(value), _present=f"isnotnull({quoted(value)})")).where("_present")
-    values = values.withColumn("_bin", F.expr(_BIN))
-    group = list(by) or ["_present"]
 
-    def holds(rank: str, last: str, size: str) -> str:
-        return f"({rank}) BETWEEN {last} - {size} + 1 AND {last}"
-
-    own_group = f"PARTITION BY {quoted_list(group)}"
-    bins = (
-        values.groupBy(*group, "_bin")
-        .agg(*named(_size="count(1)"))
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER ({own_group} ORDER BY _bin ROWS UNBOUNDED PRECEDING) - _size AS _below",
-            f"sum(_size) OVER ({own_group}) AS n",
-        )
-    )
-    wanted = materialize(
-        bins.where(" OR ".join(holds(rank, "_below + _size", "_size") for rank in ranks.values())),
-        largest="max(_size)",
+def _rank_wanted_bins(values: DataFrame, group: Sequence[str], ranks: Iterable[str]) -> DataFrame:
+    """The distinct values of the bins that hold the ranks, with their ``_copies`` and their ``_last`` rank."""
+    binned = values.withColumn("_bin", F.expr(_BIN))
+    own_group, own_bin = f"PARTITION BY {quoted_list(group)}", [*group, "_bin"]
+    bins = binned.groupBy(*own_bin).agg(*named(_size="sum(_copies)"))
+    placed = bins.selectExpr(
+        "*",
+        f"sum(_size) OVER ({own_group} ORDER BY _bin ROWS UNBOUNDED PRECEDING) - _size AS _below",
+        f"sum(_size) OVER ({own_group}) AS n",
     )
-    small_bins = sizing.fits_one_task(frame.sparkSession, wanted.measures["largest"] or 0)
-    candidates = attach(values, wanted, [*group, "_bin"])
+    is_wanted = " OR ".join(_holds(rank, "_below + _size", "_size") for rank in ranks)
+    wanted = materialize(placed.where(is_wanted), largest="coalesce(max(_size), 0)")
+    small_bins = sizing.fits_one_task(values.sparkSession, wanted.measures["largest"])
+    candidates = attach(binned, wanted, own_bin)
     if small_bins:
-        candidates = candidates.repartition(*group, "_bin")
-    distinct = candidates.groupBy(*group, "_bin", "_below", "n", "_value").agg(*named(_copies="count(1)"))
-    ranked = Ordered.of(distinct, [*group, "_bin"], "_value", small_groups=small_bins).accumulate(_through="_copies")
-    picks = {name: f"max(if({holds(rank, '_below + _through', '_copies')}, _value, NULL))" for name, rank in ranks.items()}
-    return ranked.frame.groupBy(*by, "n").agg(*named(**picks))
+        candidates = candidates.repartition(*own_bin)
+    distinct = candidates.groupBy(*own_bin, "_below", "n", "_value").agg(*named(_copies="sum(_copies)"))
+    ranked = Ordered.of(distinct, own_bin, "_value", small_groups=small_bins).accumulate(_within="_copies")
+    return ranked.with_columns(_last="_below + _within").frame
+
+
+def order_statistics(
+    frame: DataFrame,
+    by: Sequence[str],
+    value: str,
+    ranks: Mapping[str, str],
+    *,
+    copies: str = "1L",
+    small_groups: bool = False,
+) -> DataFrame:
+    """One row per group that has values: their number ``n`` and, under each name of ``ranks``, the value there.
+
+    A rank is a SQL formula of ``n`` and counts from 1. ``value`` and the number of its ``copies`` are SQL too,
+    and null values are ignored. Groups that the caller has checked to be small are simply sorted.
+    """
+    values = frame.select(*by, *named(_value=value, _copies=copies, _present=f"isnotnull({value})")).where("_present")
+    # Windows need a column to partition by, also when all rows are one group.
+    group = list(by) or ["_present"]
+    if small_groups:
+        summed = Ordered.of(values, group, "_value", small_groups=True).accumulate(_last="_copies")
+        ranked = summed.with_columns(n="_last_total").frame
+    else:
+        ranked = _rank_wanted_bins(values, group, ranks.values())
+    picks = {name: f"max(if({_holds(rank, '_last', '_copies')}, _value, NULL))" for name, rank in ranks.items()}
+    return ranked.groupBy(*group, "n").agg(*named(**picks)).drop("_present")
 
 
-def quantiles(frame: DataFrame, by: Sequence[str], value: str, /, **shares: float) -> DataFrame:
-    """One row per group that has finite values: their number ``n`` and the linearly interpolated quantiles."""
+def quantiles(frame: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, float], **options) -> DataFrame:
+    """One row per group that has finite values: their number ``n`` and the linearly interpolated quantiles.
+
+    ``options`` are those of ``order_statistics``.
+    """
     ranks, formulas = {}, {}
     for name, share in shares.items():
         position = f"({double_literal(share)} * (n - 1))"
         low, high, weight = f"_low_{name}", f"_high_{name}", f"({position} - floor({position}))"
         ranks[low], ranks[high] = f"floor({position}) + 1", f"ceil({position}) + 1"
         formulas[name] = f"if({low} = {high}, {low}, {low} * (1 - {weight}) + {high} * {weight})"
-    numbers = frame.select(*by, *named(_number=finite_sql(quoted(value))))
-    return order_statistics(numbers, by, "_number", **ranks).select(*by, "n", *named(**formulas))
+    picked = order_statistics(frame, by, finite_sql(quoted(column)), ranks, **options)
+    return picked.select(*by, "n", *named(**formulas))

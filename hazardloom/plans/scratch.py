@@ -6,10 +6,13 @@ lets the same job measure the table, so later steps can be planned by its real s
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
@@ -25,6 +28,8 @@ from hazardloom.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -53,12 +58,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    return storage.make_temporary_folder(spark, parent)
+    cleanup = ExitStack()
+    atexit.register(cleanup.close)
+    return cleanup.enter_context(storage.temporary_folder(spark, parent))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until this program ends."""
-    return storage.join(_session_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder. It lasts until the program, or the enclosing ``scratch_scope``, ends."""
+    folder = _scope_folder.get() or _session_folder(spark, shared_folder(spark))
+    return storage.join(folder, f"{label}-{uuid.uuid4().hex}")
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that lasts until the program ends, even within a ``scratch_scope``."""
+    return storage.join(_session_folder(spark, shared_folder(spark)), name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """For long-running programs: remove, on leaving, the intermediate tables that were written inside.
+
+    Results must be written or collected inside too, since they read from those tables.
+    """
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def _size_formula(field: StructField) -> str:

@@ -14,13 +14,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardloom.functions.sql import array_literal, quoted, quoted_list
+from hazardloom.functions.sql import array_literal, double_literal, quoted, quoted_list
 
 GROUP = "_group"
 UNCUT = -1
 
 _SAMPLE_PER_SLICE = 48
 _SAMPLE_SEED = 7
+# Up to this many cuts the search is written out, so that Spark compiles it; a loop is interpreted.
+_MAX_UNROLLED = 24
 
 
 def with_group_hash(frame: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,13 +55,29 @@ class Cuts:
         """A number that rises with the key within a group, found by binary search; ``UNCUT`` in small groups."""
         if not self:
             return F.lit(UNCUT)
-        group = f"get({array_literal(self.groups, 'bigint')}, passed + stride - 1)"
-        start = f"get({array_literal(self.starts)}, passed + stride - 1)"
-        reached = f"{group} < {GROUP} OR ({group} = {GROUP} AND {start} <= double({quoted(self.key)}))"
-        strides = array_literal([1 << bit for bit in reversed(range(len(self).bit_length()))], "int")
-        search = f"aggregate({strides}, 0, (passed, stride) -> if({reached}, passed + stride, passed))"
+        search = self._unrolled_search(0, len(self)) if len(self) <= _MAX_UNROLLED else self._looping_search()
         return F.when(self.is_cut(), F.expr(search)).otherwise(UNCUT)
 
+    def _has_reached(self, group: str, start: str) -> str:
+        return f"{group} < {GROUP} OR ({group} = {GROUP} AND {start} <= double({quoted(self.key)}))"
+
+    def _unrolled_search(self, low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        reached = self._has_reached(f"{self.groups[middle]}L", double_literal(self.starts[middle]))
+        return f"if({reached}, {self._unrolled_search(middle + 1, high)}, {self._unrolled_search(low, middle)})"
+
+    def _looping_search(self) -> str:
+        arrays = (array_literal(self.groups, "bigint"), array_literal(self.starts))
+        reached = self._has_reached(*(f"get({array}, passed + stride - 1)" for array in arrays))
+        return f"aggregate({strides_sql(len(self))}, 0, (passed, stride) -> if({reached}, passed + stride, passed))"
+
+
+def strides_sql(length: int) -> str:
+    """The falling powers of two by which a binary search steps through an array of this length."""
+    return array_literal([1 << bit for bit in reversed(range(length.bit_length()))], "int")
+
 
 def find_cuts(frame: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int) -> list[Cuts]:
     """Cut the same large groups along each of ``keys``. ``frame`` needs the column of ``with_group_hash``."""

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from hazardloom.plans.scratch import scratch_path
+from hazardloom.plans.scratch import lasting_path
 from hazardloom.sources import storage
 
 _PACKAGE = Path(__file__).parents[1]
@@ -30,7 +30,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        path = scratch_path(spark, _PACKAGE.name) + ".zip"
+        path = lasting_path(spark, f"{_PACKAGE.name}-sources.zip")
         storage.write_bytes(spark, path, content.getvalue())
         context.addPyFile(storage.uri(spark, path))
         _served_applications.add(context.applicationId)

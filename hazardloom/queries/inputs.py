@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardloom.operators.clinical import normalize_clinical
+from hazardloom.operators.clinical import clinical_outcomes
 from hazardloom.operators.cohort import Cohort, build_cohort
 from hazardloom.operators.features import FeatureTable
 from hazardloom.sources.tables import MARKERS, read_table
@@ -15,7 +15,7 @@ IS_EARLY = "coalesce(diagnosis_year < 2018, false)"
 
 def patient_cohort(spark: SparkSession, data_dir: str) -> Cohort:
     """The patients of the clinical export that have a primary-tumour profile."""
-    outcomes = normalize_clinical(read_table(spark, data_dir, "clinical"))
+    outcomes = clinical_outcomes(read_table(spark, data_dir, "clinical"))
     return build_cohort(outcomes, read_table(spark, data_dir, "gene_expression"))
 
 

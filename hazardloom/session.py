@@ -21,5 +21,7 @@ RECOMMENDED_SETTINGS = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with the recommended settings overlaid by ``settings``."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("hazardloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

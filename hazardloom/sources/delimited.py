@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError, require_columns
-from hazardloom.functions.sql import named, quoted
-from hazardloom.functions.text import text_literal
+from hazardloom.functions.sql import named, text_literal
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import Stored, materialize
 from hazardloom.sources.tables import distinct_names
@@ -26,9 +25,33 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None
 
 _TAB_FILE = r"(?i)\.(?:tsv|txt)\z"
 _COMPRESSED = r"(?i)\.(?:gz|bz2|zst)\z"
-_BYTE_ORDER_MARK = "﻿"
-# Possessive throughout, so that Java's matcher neither backtracks nor recurses on very long fields.
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# SQL formulas over a line's ``text`` and its ``mark``, which is the separator escaped for use in a pattern. The
+# patterns are possessive, so that Java's matcher neither backtracks nor recurses on very long fields.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_SEPARATOR = "right(mark, 1)"
+_HAS_QUOTE = """contains(text, '"')"""
+_UNCOMMENTED = "substring_index(text, '#', 1)"
+# Fields that still carry their quotes, with ~ standing for the mark. An unclosed quote takes the rest of the line.
+_RAW_FIELD = text_literal(rf'(?s)\G~("{_INSIDE_QUOTES}"[^~#]*+|".*+|[^~#]*+)')
+_RAW_FIELDS = f"regexp_extract_all(concat({_SEPARATOR}, text), replace({_RAW_FIELD}, '~', mark), 1)"
+_CLOSED = text_literal(f'(?s)^"({_INSIDE_QUOTES})"(.*)')
+_UNCLOSED = text_literal(rf'^"{_INSIDE_QUOTES}\z')
+_UNQUOTED = f"""concat(replace(regexp_extract(f, {_CLOSED}, 1), '""', '"'), regexp_extract(f, {_CLOSED}, 2))"""
+_FIELDS = f"""if({_HAS_QUOTE}, transform({_RAW_FIELDS}, f -> if(startswith(f, '"'), {_UNQUOTED}, f)),
+                 split({_UNCOMMENTED}, mark))"""
+_N_FIELDS = f"""if({_HAS_QUOTE}, size({_RAW_FIELDS}),
+                   1 + length({_UNCOMMENTED}) - length(replace({_UNCOMMENTED}, {_SEPARATOR})))"""
+_IS_UNCLOSED = f"{_HAS_QUOTE} AND try_element_at({_RAW_FIELDS}, -1) RLIKE {_UNCLOSED}"
+# The first field of a line, found without splitting the rest.
+FIRST_FIELD = f"""if(startswith(text, '"'), {_FIELDS}[0],
+                     substring_index(substring_index(text, {_SEPARATOR}, 1), '#', 1))"""
+
+
+def split_fields(texts: DataFrame) -> DataFrame:
+    """Replace the unsplit lines of ``DelimitedFiles.texts`` by their unquoted ``fields``."""
+    return texts.withColumn("fields", F.expr(_FIELDS)).drop("text", "mark")
 
 
 def cell_sql(position: str) -> str:
@@ -42,7 +65,7 @@ class DelimitedFiles:
     """Parsed files, each identified by ``keys``.
 
     ``files`` has a row per file: ``header``, ``header_line``, ``n_lines`` of data, and the ``reason`` if the
-    file is rejected. ``lines`` has ``line_no`` and ``fields`` for every line that isn't empty or a comment.
+    file is rejected. ``lines`` has every line that isn't empty or a comment; it is split only when needed.
     """
 
     keys: Sequence[str]
@@ -57,11 +80,15 @@ class DelimitedFiles:
         """The accepted files that have data."""
         return self.files.frame.where("reason IS NULL AND n_lines > 0").drop("reason")
 
-    def records(self, headers: DataFrame | None = None) -> DataFrame:
-        """The data lines, each with its file's row of ``headers()`` or of a projection of that table."""
+    def texts(self, headers: DataFrame | None = None) -> DataFrame:
+        """The unsplit data lines, each with its file's row of ``headers()`` or of a projection of that table."""
         facts = self.files.narrowed(self.headers() if headers is None else headers)
         return attach(self.lines, facts, self.keys).where("line_no > header_line")
 
+    def records(self, headers: DataFrame | None = None) -> DataFrame:
+        """``texts``, split into ``fields``."""
+        return split_fields(self.texts(headers))
+
     def cells(self) -> DataFrame:
         """One row per data line and header position, with ``column_pos``, ``column_name`` and ``cell``."""
         spread = self.records().selectExpr(*self.keys, "line_no", "fields", "posexplode(header) AS (_at, column_name)")
@@ -70,40 +97,17 @@ class DelimitedFiles:
         )
 
 
-def _raw_fields_sql(separator: str) -> str:
-    """Split ``text`` into fields that still carry their quotes. An unclosed quote takes the rest of the line."""
-    mark = re.escape(separator)
-    plain = f"[^{mark}#]*+"
-    field = text_literal(rf'(?s)\G{mark}("{_INSIDE_QUOTES}"{plain}|".*+|{plain})')
-    with_quotes = f"regexp_extract_all(concat({text_literal(separator)}, text), {field}, 1)"
-    without_quotes = f"split(substring_index(text, '#', 1), {text_literal(mark)})"
-    return f"if(has_quote, {with_quotes}, {without_quotes})"
-
-
-def _split_lines(lines: DataFrame, keys: Sequence[str], separator: str | None) -> DataFrame:
-    if separator is None:
-        tabs, commas = _raw_fields_sql("\t"), _raw_fields_sql(",")
-        raw = f"if(file_name RLIKE {text_literal(_TAB_FILE)}, {tabs}, {commas})"
-    else:
-        raw = _raw_fields_sql(separator)
-    closed = text_literal(f'(?s)^"({_INSIDE_QUOTES})"(.*)')
-    unclosed = text_literal(rf'^"{_INSIDE_QUOTES}\z')
-    unquoted = f"""concat(replace(regexp_extract(f, {closed}, 1), '""', '"'), regexp_extract(f, {closed}, 2))"""
-    without_mark = f"if(startswith(line_text, '{_BYTE_ORDER_MARK}'), substr(line_text, 2), line_text)"
+def _clean_lines(lines: DataFrame, keys: Sequence[str], separator: str | None) -> DataFrame:
+    by_name = rf"if(file_name RLIKE {text_literal(_TAB_FILE)}, '\t', ',')"
+    unmarked = f"if(startswith(line_text, '{_BYTE_ORDER_MARK}'), substr(line_text, 2), line_text)"
+    cleaned = named(
+        mark=by_name if separator is None else text_literal(re.escape(separator)),
+        text=r"if(endswith(text, '\r'), left(text, length(text) - 1), text)",
+    )
     return (
-        lines.withColumn("text", F.expr(without_mark))
-        .withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-        .where("text != '' AND NOT startswith(text, '#')")
-        .withColumn("has_quote", F.expr("""contains(text, '"')"""))
-        .withColumn("raw", F.expr(raw))
-        .select(
-            *keys,
-            "line_no",
-            *named(
-                fields=f"""if(has_quote, transform(raw, f -> if(startswith(f, '"'), {unquoted}, f)), raw)""",
-                is_unclosed=f"has_quote AND try_element_at(raw, -1) RLIKE {unclosed}",
-            ),
-        )
+        lines.withColumn("text", F.expr(unmarked))
+        .where(r"text NOT IN ('', '\r') AND NOT startswith(text, '#')")
+        .select(*keys, "line_no", *cleaned)
     )
 
 
@@ -116,17 +120,17 @@ def parse_delimited(lines: DataFrame, keys: Sequence[str], separator: str | None
     require_columns(lines, *keys, "file_name", "line_no", "line_text")
     if separator is not None and (len(separator) != 1 or separator in '"#'):
         raise ValueError("The separator must be one character, and neither a quote nor '#'.")
-    split = _split_lines(lines, keys, separator)
-    files = split.groupBy(*keys).agg(
-        *named(
-            header="min_by(fields, line_no)",
-            header_line="min(line_no)",
-            n_lines="count(1) - 1",
-            reason="""CASE WHEN bool_or(is_unclosed) THEN 'unclosed_quote'
-                           WHEN max(size(fields)) > min_by(size(fields), line_no) THEN 'too_many_fields' END""",
-        )
+    cleaned = _clean_lines(lines, keys, separator)
+    summary = named(
+        text="min_by(text, line_no)",
+        mark="min(mark)",
+        header_line="min(line_no)",
+        n_lines="count(1) - 1",
+        reason="""CASE WHEN bool_or(is_unclosed) THEN 'unclosed_quote'
+                       WHEN max(n_fields) > min_by(n_fields, line_no) THEN 'too_many_fields' END""",
     )
-    return DelimitedFiles(tuple(keys), materialize(files), split.drop("is_unclosed"))
+    files = cleaned.select("*", *named(n_fields=_N_FIELDS, is_unclosed=_IS_UNCLOSED)).groupBy(*keys).agg(*summary)
+    return DelimitedFiles(tuple(keys), materialize(split_fields(files).withColumnRenamed("fields", "header")), cleaned)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -175,6 +179,6 @@ def read_delimited_table(spark: SparkSession, path: str, separator: str | None =
     headers = parsed.files.frame.select("header").take(2)
     if len(headers) != 1:
         raise DataValidationError(f"Expected exactly one file with a header at {path}")
-    names = distinct_names(["row_no", *headers[0].header])[1:]
-    cells = [f"{cell_sql(str(position))} AS {quoted(name)}" for position, name in enumerate(names, 1)]
-    return parsed.records().selectExpr("line_no AS row_no", *cells)
+    names = distinct_names(["row_no", *headers[0].header])
+    cells = [cell_sql(str(position)) for position in range(1, len(names))]
+    return parsed.records().selectExpr("line_no", *cells).toDF(*names)

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError
 from hazardloom.functions.barcodes import is_gene_id, is_sample_id, patient_from_barcode
-from hazardloom.functions.sql import named
-from hazardloom.functions.text import text_literal, to_number
+from hazardloom.functions.sql import named, text_literal
+from hazardloom.functions.text import to_number
+from hazardloom.plans.concurrency import in_parallel
 from hazardloom.plans.joins import attach
 from hazardloom.plans.ordered import Ordered
 from hazardloom.plans.scratch import Stored, materialize
-from hazardloom.sources.delimited import DelimitedFiles, cell_sql, read_delimited
+from hazardloom.sources.delimited import FIRST_FIELD, DelimitedFiles, cell_sql, read_delimited, split_fields
 
 # The shares of first cells that must look like genes, or like samples, to settle what the rows are.
 MIN_GENE_SHARE = 0.3
@@ -28,9 +30,9 @@ def _gene_position_sql(gene_column: str | None) -> str:
 
 def detect_orientation(parsed: DelimitedFiles, gene_column: str | None = None) -> DataFrame:
     """For each file with data, whether it has ``gene_rows`` or ``sample_rows``, and the evidence for it."""
-    first_cell = F.expr("fields[0]")
+    first_cell = F.expr(FIRST_FIELD)
     shares = (
-        parsed.records()
+        parsed.texts()
         .groupBy(*parsed.keys)
         .agg(
             F.avg(is_gene_id(first_cell).cast("double")).alias("gene_share"),
@@ -61,7 +63,7 @@ class Matrices:
     def values(self) -> DataFrame:
         """One row per sample and gene, with ``patient`` and ``expr_value``, which is null for a non-number."""
         cells = (
-            attach(self._lines, self._files, self.keys)
+            split_fields(attach(self._lines, self._files, self.keys))
             .selectExpr("*", "posexplode(header) AS (_at, column_name)")
             .where("_at + 1 != label_pos")
         )
@@ -86,7 +88,7 @@ class Matrices:
         return self._axis("has_gene_rows").toDF(*self.keys, "gene_pos", "gene_id")
 
     def _axis(self, runs_down: str) -> DataFrame:
-        down = attach(self._lines, self._files, self.keys).where(runs_down)
+        down = split_fields(attach(self._lines, self._files, self.keys).where(runs_down))
         across = self._files.frame.where(f"NOT ({runs_down})").selectExpr(
             *self.keys, "posexplode(filter(header, (name, i) -> i + 1 != label_pos)) AS (_at, name)"
         )
@@ -112,9 +114,10 @@ def parse_matrices(parsed: DelimitedFiles, gene_column: str | None = None) -> Ma
             ),
         )
     )
-    records = parsed.records().select(*parsed.keys, "line_no", "fields")
-    lines = Ordered.of(records, parsed.keys, "line_no").accumulate(line_pos="1").frame
-    return Matrices(parsed.keys, materialize(files), lines)
+    texts = parsed.texts().select(*parsed.keys, "line_no", "mark", "text")
+    steps = [partial(materialize, files), partial(Ordered.of, texts, parsed.keys, "line_no")]
+    oriented, ordered = in_parallel(texts.sparkSession, steps)
+    return Matrices(parsed.keys, oriented, ordered.accumulate(line_pos="1").frame)
 
 
 def read_matrices(spark: SparkSession, paths: str | Sequence[str], gene_column: str | None = None) -> Matrices:

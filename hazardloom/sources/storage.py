@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import atexit
 import contextlib
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
@@ -61,15 +61,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when Python exits."""
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent``, and remove that folder, and nothing else, afterwards."""
     path = join(parent, f"hazardloom-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
     system.mkdirs(location)
-
-    @atexit.register
-    def remove() -> None:
+    try:
+        yield path
+    finally:
+        # At the end of the program the JVM may be gone already.
         with contextlib.suppress(Py4JError, OSError):
             system.delete(location, True)
-
-    return path

@@ -52,6 +52,11 @@ class VersionedTable:
         rows = self._read_versions(current)
         return (self._merge(rows) if self._merge and len(current) > 1 else rows).drop(VERSION)
 
+    def obsolete_folders(self) -> list[str]:
+        """The versions that are no longer read, for a retention job to remove once their readers have finished."""
+        commits = self.commits()
+        return [self._folder(commit) for commit in commits[: len(commits) - len(self._since_snapshot(commits))]]
+
     def commit(self, changes: DataFrame, version: int | None = None, label: str = "") -> bool:
         """Add changes that are merged among themselves. False, and nothing done, if ``version`` isn't new."""
         commits = self.commits()

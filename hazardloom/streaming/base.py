@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hazardloom.plans.scratch import scratch_scope
 from hazardloom.sources import storage
 from hazardloom.sources.tables import SCHEMAS
 from hazardloom.sources.versioned import Merge, VersionedTable
@@ -44,11 +45,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run on any stream of ``source_table`` rows. ``trigger`` goes to Spark's ``DataStreamWriter.trigger``."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, batch_id)
+
         writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", storage.join(self.folder, "checkpoint"))
-            .foreachBatch(self.store)
+            .foreachBatch(process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -1,0 +1,19 @@
+"""Running the queries of a test module side by side, since each of them alone leaves most cores idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+
+@contextmanager
+def prefetched(work: Mapping[Hashable, Callable[[], Any]]) -> Iterator[Callable[[Hashable], Any]]:
+    """Start all the work, and yield a function that waits for one result or raises its error."""
+    pool = ThreadPoolExecutor(6)
+    futures = {key: pool.submit(action) for key, action in work.items()}
+    try:
+        yield lambda key: futures[key].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
