@@ -15,7 +15,8 @@ from hazardloom.operators.cohort import Cohort, build_cohort
 from hazardloom.operators.concordance import approximate_concordance, concordance
 from hazardloom.operators.features import FeatureTable
 from hazardloom.operators.kaplan_meier import event_table, kaplan_meier, summarize_curves, survival_at
-from hazardloom.operators.logrank import logrank_test, logrank_tests, pairwise_logrank
+from hazardloom.operators.logrank import logrank_test, logrank_tests
+from hazardloom.operators.pairwise import pairwise_logrank
 from hazardloom.operators.risk_groups import score_distribution, split_risk_groups
 from hazardloom.operators.screening import FeatureRule
 from hazardloom.operators.splits import assign_folds, split_train_test, split_train_val_test

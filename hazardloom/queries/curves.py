@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardloom.models.gene_screens import logrank_screen
 from hazardloom.operators import kaplan_meier as curves
 from hazardloom.operators import logrank
+from hazardloom.operators.pairwise import pairwise_logrank
 from hazardloom.queries.inputs import as_genes, patient_cohort
 from hazardloom.sources.tables import read_table
 
@@ -67,7 +68,7 @@ def logrank_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_logrank_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test between every two cohorts, without correction for multiple tests."""
-    tests = logrank.pairwise_logrank(read_table(spark, data_dir, "subjects"), "cohort")
+    tests = pairwise_logrank(read_table(spark, data_dir, "subjects"), "cohort")
     return tests.withColumnsRenamed({"group_a": "cohort_a", "group_b": "cohort_b"}).drop("observed_b")
 
 

@@ -80,6 +80,7 @@ def test_missing_columns_and_empty_arms_are_refused(six):
 
 def test_pairwise_tests_in_tiles_equal_the_tests_of_each_pair(sliced_spark):
     rows = brute_force.simulate(400, [0.5]).assign(grp=lambda own: own.id**2 % 11)
+    rows.loc[rows.grp == 3, "duration"] /= 50
     frame = brute_force.feature_table(sliced_spark, rows).frame
     found = hl.pairwise_logrank(frame, "grp", groups_per_tile=2).toPandas().set_index(["group_a", "group_b"])
     pairs = combinations(sorted(set(rows.grp)), 2)
