@@ -72,7 +72,8 @@ class Ascent:
         """The inverse curvature of the penalised objective; zero for the features that an L1 penalty dropped."""
         free = np.ix_(*[self.trial != 0] * 2) if self._l1 else ...
         result = np.zeros_like(self._information)
-        result[free] = np.linalg.inv(self._curvature()[free])
+        # Not np.linalg.inv: OpenBLAS 0.3.30 deadlocks in it after a fork, and PySpark forks to start the JVM.
+        result[free] = np.linalg.pinv(self._curvature()[free], hermitian=True)
         return result
 
     def _curvature(self) -> np.ndarray:

@@ -103,7 +103,7 @@ class Cases:
         coefs, weight = self.scale * 0, len(self.rows) * penalizer
         for _ in range(30):
             _, residuals, information = self.at(coefs)
-            covariance = np.linalg.inv(information + weight * np.eye(len(coefs)))
+            covariance = np.linalg.pinv(information + weight * np.eye(len(coefs)), hermitian=True)
             step = covariance @ (residuals.sum(axis=0) - weight * coefs * self.scale)
             coefs = coefs + step / self.scale
             if np.abs(step).max() < 1e-10:

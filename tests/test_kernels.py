@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -81,6 +84,17 @@ def test_lasso_solution_is_optimal_even_with_twins_and_too_few_rows(n_rows, l1):
         assert (np.abs(slope[b == 0]) <= l1 + 1e-6).all()
 
 
+def test_a_large_covariance_does_not_hang_in_a_process_that_has_forked():
+    program = """if True:
+        import subprocess, numpy as np
+        from hazardloom.kernels.newton import Ascent, Penalty
+        subprocess.run(["true"], preexec_fn=lambda: None)
+        ascent = Ascent(Penalty(1.0), 10, np.zeros(200), precise=True)
+        ascent.observe(0.0, np.zeros(200), np.eye(200))
+        ascent.covariance()"""
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
 @pytest.mark.parametrize(("penalizer", "l1_ratio"), [(-1, 0), (1, 2), (float("nan"), 0)])
 def test_impossible_penalties_are_refused(penalizer, l1_ratio):
     with pytest.raises(ValueError, match="penalizer"):
