@@ -6,10 +6,14 @@ import numpy as np
 
 
 def _run_ends(*keys: np.ndarray) -> np.ndarray:
-    """For each position, the last position of its run of equal keys."""
+    """The last position of every run of equal keys."""
     changes = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    ends = np.append(np.flatnonzero(changes), len(keys[0]) - 1)
-    return np.repeat(ends, np.diff(ends, prepend=-1))
+    return np.append(np.flatnonzero(changes), len(keys[0]) - 1)
+
+
+def _sum_at_run_end(weight: np.ndarray, values: np.ndarray, ends: np.ndarray) -> int:
+    """The sum over all positions of their weight times the value at the end of their run."""
+    return np.add.reduceat(weight, np.append(0, ends[:-1] + 1)) @ values[ends]
 
 
 def count_pairs(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -24,17 +28,17 @@ def count_pairs(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weig
     rank, moment, weight = rank[order].astype(np.int32), moment[order].astype(np.int32), weight[order]
 
     through = np.cumsum(weight)
-    comparable = (weight * (~moment & 1)) @ (through[-1] - through[_run_ends(moment)])
+    comparable = _sum_at_run_end(weight * (~moment & 1), through[-1] - through, _run_ends(moment))
 
     concordant = 0
     for bit in reversed(range((len(levels) - 1).bit_length())):
-        is_high = (rank & (1 << bit)) > 0
-        lower = np.cumsum(weight * ~is_high)
-        concordant += (weight * (~moment & is_high)) @ (lower[_run_ends(rank >> (bit + 1))] - lower)
-        order = np.concatenate([np.flatnonzero(~is_high), np.flatnonzero(is_high)])
-        rank, moment, weight = rank[order], moment[order], weight[order]
+        is_low = (rank & (1 << bit)) == 0
+        lower, high_events = np.cumsum(weight * is_low), weight * (~(moment | is_low) & 1)
+        concordant += _sum_at_run_end(high_events, lower, _run_ends(rank >> (bit + 1))) - high_events @ lower
+        order = np.concatenate([np.flatnonzero(is_low), np.flatnonzero(~is_low)])
+        rank, moment, weight = rank.take(order), moment.take(order), weight.take(order)
 
     # The stable partitions above have left equal scores side by side, still in time order.
-    through = np.cumsum(weight)
-    tied = (weight * (~moment & 1)) @ (through[_run_ends(rank)] - through[_run_ends(rank, moment)])
+    events, through = weight * (~moment & 1), np.cumsum(weight)
+    tied = _sum_at_run_end(events, through, _run_ends(rank)) - _sum_at_run_end(events, through, _run_ends(rank, moment))
     return np.array([comparable, concordant, tied], dtype=np.int64)

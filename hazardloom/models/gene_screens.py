@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,28 +26,44 @@ def _measured_cells(cohort: Cohort) -> DataFrame:
     return cohort.cells("duration", "event").where("value IS NOT NULL")
 
 
+def _by_panel(cells: DataFrame, n_patients: int, n_genes: int, screen: Callable[..., DataFrame]) -> DataFrame:
+    """Apply ``screen(cells, group_bound)``. If slices of all cells would outgrow a task, take the genes in panels."""
+    n_panels = min(n_genes, math.ceil(n_patients * n_genes / sizing.capacity(cells.sparkSession)))
+    if n_panels <= 1:
+        return screen(cells, (n_patients, n_genes))
+    dealt = materialize(cells.withColumn("panel", F.expr(f"pmod(xxhash64(feature), {n_panels})")), ["panel"]).frame
+    panels = (screen(dealt.where(f"panel = {panel}"), None) for panel in range(n_panels))
+    return reduce(DataFrame.union, (materialize(panel).frame for panel in panels))
+
+
 def logrank_screen(cohort: Cohort) -> DataFrame:
     """Per gene, the log-rank test of the patients at or above its ``median_value`` (arm a) against the rest."""
     cells = _measured_cells(cohort)
     medians = materialize(quantiles(cells, ["feature"], "value", {"median_value": 0.5}).drop("n"))
-    by = ["feature", "median_value"]
-    counts = count_arms(attach(cells, medians, ["feature"]), F.expr("value >= median_value"), by)
+    counts = count_arms(attach(cells, medians, ["feature"]), F.expr("value >= median_value"), ["feature"])
     small_groups = sizing.fits_one_task(cells.sparkSession, cohort.n_patients, medians.n_rows)
-    return logrank_from_counts(counts, by, small_groups=small_groups)
+    return attach(logrank_from_counts(counts, ["feature"], small_groups=small_groups), medians, ["feature"])
 
 
 def concordance_screen(cohort: Cohort) -> DataFrame:
     """Per gene, the exact concordance of its values taken as risk scores. Protective genes lie below one half."""
+
+    def screen(cells: DataFrame, group_bound: tuple[int, int] | None) -> DataFrame:
+        return concordance(cells, "value", ["feature"], group_bound=group_bound)
+
     n_genes = cohort.expression.select("gene_id").distinct().count()
-    return concordance(_measured_cells(cohort), "value", ["feature"], group_bound=(cohort.n_patients, n_genes))
+    return _by_panel(_measured_cells(cohort), cohort.n_patients, n_genes, screen)
 
 
 def cox_screen(cohort: Cohort, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
     """One unpenalised single-gene Cox model per usable gene, with null results where it has no finite optimum."""
+
+    def screen(cells: DataFrame, group_bound: tuple[int, int] | None) -> DataFrame:
+        rows = cells.selectExpr("feature AS gene", "profile_id", "duration", "event", "array(value) AS features")
+        table = FeatureTable(rows, ("value",), "profile_id")
+        fits = fit_cox_by_group(table, ["gene"], rule=None, needs_censored=False, group_bound=group_bound)
+        return fits.results.drop("feature").withColumnRenamed("gene", "feature")
+
     usable = materialize(cohort.profile_genes(rule).where("verdict = 'kept'").select("feature"))
-    rows = attach(_measured_cells(cohort), usable, ["feature"]).selectExpr(
-        "feature AS gene", "profile_id", "duration", "event", "array(value) AS features"
-    )
-    table, bound = FeatureTable(rows, ("value",), "profile_id"), (cohort.n_patients, usable.n_rows)
-    fits = fit_cox_by_group(table, ["gene"], rule=None, needs_censored=False, group_bound=bound)
-    return with_wald_statistics(fits.results.drop("feature").withColumnRenamed("gene", "feature"))
+    cells = attach(_measured_cells(cohort), usable, ["feature"])
+    return with_wald_statistics(_by_panel(cells, cohort.n_patients, usable.n_rows, screen))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
 from hazardloom.functions.sql import named, quoted_list
-from hazardloom.plans.joins import null_safe_join
+from hazardloom.plans.joins import attach, null_safe_join
 from hazardloom.plans.scratch import small_table
 
 # The default coarse grids.
@@ -141,7 +141,7 @@ def feature_frequency(log: DataFrame, by: Sequence[str], *, one_se: bool = True)
     """``count_selections`` at each search's ``selected_penalizer``."""
     candidate = [*by, "penalizer"]
     chosen = rank_penalizers(log, by, one_se=one_se).where("is_selected").select(*candidate)
-    counted = count_selections(null_safe_join(log, chosen, candidate), candidate)
+    counted = count_selections(attach(log, chosen, candidate), candidate)
     return counted.withColumnRenamed("penalizer", "selected_penalizer")
 
 

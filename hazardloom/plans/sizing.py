@@ -46,6 +46,11 @@ def fits_one_task(spark: SparkSession, group_rows: int, n_groups: int = 1, width
     return group_rows <= slice_rows(spark, group_rows * n_groups, width)
 
 
+def capacity(spark: SparkSession) -> int:
+    """The most rows that can be cut into slices without any of them exceeding the limit."""
+    return MAX_SLICES * limit(spark, MAX_SLICE_ROWS)
+
+
 def task_count(spark: SparkSession, n_rows: int, width: int = _NOMINAL_WIDTH) -> int:
     """Partitions for a compute-bound stage, which adaptive execution would merge as it looks at bytes alone."""
     return max(spark.sparkContext.defaultParallelism, n_rows // slice_rows(spark, n_rows, width))

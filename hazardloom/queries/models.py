@@ -22,9 +22,9 @@ from hazardloom.sources.tables import write_tables
 
 # The penalizers at which gene stability is measured: from a broad signature to a very sparse one.
 STABILITY_PENALIZERS = (0.01, 0.03, 0.1)
-# Twenty markers call for a smaller search than 120 genes do.
+# Twenty markers call for a smaller grid than 120 genes do, and a registry's many subjects for larger batches.
 MARKER_NETWORKS = NetworkGrid(
-    hidden_dim1=(16, 32), hidden_dim2=(16,), dropout=(0.0, 0.1), learning_rate=(0.001, 0.003), batch_size=(64,)
+    hidden_dim1=(16, 32), hidden_dim2=(16,), dropout=(0.0, 0.1), learning_rate=(0.003, 0.01), batch_size=(128,)
 )
 
 _EFFECT = ("coef", "coef_se", "hazard_ratio", "ci_lower", "ci_upper", "p_value")
