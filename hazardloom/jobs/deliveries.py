@@ -47,7 +47,8 @@ class FirstRecords:
         if name in self.merged_deliveries():
             return False
         rows = delivery.select(*RECORD_COLUMNS).where(~F.col("submitter_id").isin(*UNKNOWN_MARKS))
-        return self._table.commit(first_rows(rows, ["submitter_id"], n_records="count(1)", n_deliveries="1"), label=name)
+        records = first_rows(rows, ["submitter_id"], n_records="count(1)", n_deliveries="1")
+        return self._table.commit(records, label=name)
 
     def merge_by_year(self, clinical: DataFrame) -> list[str]:
         """Merge each calendar year of ``updated_at`` as a delivery, undated rows last. Returns the new ones."""

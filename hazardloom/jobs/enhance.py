@@ -48,7 +48,7 @@ class EnhancedExport:
 
 
 def enhance_samples(clinical: DataFrame, survival: DataFrame) -> DataFrame:
-    """Each survival row with the covariates of its patient's first clinical row; rows without a patient are left out."""
+    """The survival rows of known patients, each with the covariates of the patient's first clinical row."""
     sources = {name: first_present(clinical.columns, candidates) for name, candidates in _SOURCES.items()}
     sample = first_present(survival.columns, ("sample_barcode", "sample")) or "sample_barcode"
     require_columns(clinical, "row_no", sources["patient_id"] or "submitter_id")

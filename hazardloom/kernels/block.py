@@ -35,9 +35,11 @@ class Block:
 
     @classmethod
     def from_arrow(cls, rows: pa.Table) -> Block:
+        """``labels`` are optional, and so is ``draw``, a number that puts rows with equal outcomes in a fixed order."""
         duration, event = rows["duration"].to_numpy(), rows["event"].to_numpy()
-        block = cls(duration, event, to_matrix(rows["features"]), to_matrix(rows["labels"]))
-        return block.take(np.lexsort((rows["draw"].to_numpy(), event, -duration)))
+        labels = to_matrix(rows["labels"]) if "labels" in rows.column_names else np.empty((len(rows), 0))
+        draws = [rows["draw"].to_numpy()] if "draw" in rows.column_names else []
+        return cls(duration, event, to_matrix(rows["features"]), labels).take(np.lexsort((*draws, event, -duration)))
 
     def take(self, rows: np.ndarray) -> Block:
         arrays = ("duration", "event", "features", "labels")

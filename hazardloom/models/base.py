@@ -134,7 +134,8 @@ class HeldOutSets:
         gaps = [np.flatnonzero((own.count > 0) & (own.count < own.n_rows)) for own in moments]
         medians = np.full(len(held_out) * width, np.nan)
         if any(map(len, gaps)):
-            with blocks.rows(partial(_count_values, held_out, gaps), "slot bigint, value double, copies bigint") as counts:
+            count_values = partial(_count_values, held_out, gaps)
+            with blocks.rows(count_values, "slot bigint, value double, copies bigint") as counts:
                 # At most one row per held-out set and feature.
                 for row in quantiles(counts, ["slot"], "value", {"median": 0.5}, copies="copies").collect():
                     medians[row.slot] = row.median

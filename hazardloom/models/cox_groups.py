@@ -120,5 +120,5 @@ def fit_cox_by_group(
         places = F.broadcast(small_table(spark, numbered, StructType([*key_fields]).add("_place", "integer")))
         parts += _fit_large_groups(null_safe_join(rows, places, by), large, fit, schema, width)
         rows = null_safe_join(rows, places, by, "left_anti")
-    parts.append(apply_per_group(rows, by, partial(_fit_small_group, fit), _RESULT, n_tasks))
+    parts.append(apply_per_group(rows.drop("labels", "draw"), by, partial(_fit_small_group, fit), _RESULT, n_tasks))
     return GroupFits(materialize(reduce(DataFrame.union, parts)).frame, by)

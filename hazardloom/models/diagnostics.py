@@ -34,7 +34,7 @@ def proportional_hazards_test(model: CoxModel, table: FeatureTable, alpha: float
     fitted = table.select(model.required_features).complete_cases()
     rows = valid_outcomes(fitted.frame).select(table.key, "duration", "event", "features")
     steps = Ordered.of(kaplan_meier(rows).where("n_events > 0"), (), "duration").accumulate(_events="n_events").frame
-    powers = {f"{name}_{power}": f"sum(n_events * pow({name}, {power}))" for name in _TIME_TRANSFORMS for power in (1, 2)}
+    powers = {f"{name}_{k}": f"sum(n_events * pow({name}, {k}))" for name in _TIME_TRANSFORMS for k in (1, 2)}
     times = materialize(steps.select("duration", "n_events", *named(**_TIME_TRANSFORMS)), **powers)
     n_events = fit.design.n_events
     means = {name: times.measures[f"{name}_1"] / n_events for name in _TIME_TRANSFORMS}

@@ -78,12 +78,13 @@ class Cohort:
         require_columns(outcomes, "patient", "duration", "event")
         profiles = expression_cells(expression).select(*PROFILE).distinct()
         is_primary = is_primary_tumor("sample_barcode") if primary_tumor_only else F.lit(False)
-        firsts = _first_profiles(profiles, (), is_primary).drop("n_candidates")
-        stored = materialize(outcomes.join(firsts, "patient"), n_primary="count_if(is_primary)")
-        n_primary = stored.measures["n_primary"]
-        if n_primary or not profiles.where(is_primary).isEmpty():
-            return cls(stored.frame.where("is_primary").drop("is_primary"), n_primary, expression)
-        return cls(stored.frame.drop("is_primary"), stored.n_rows, expression)
+        # n_candidates is stored too: without that count Spark would skip the distinct and parse every cell's barcode.
+        matched = outcomes.join(_first_profiles(profiles, (), is_primary), "patient")
+        stored = materialize(matched, n_primary="count_if(is_primary)")
+        patients, n_patients = stored.frame, stored.n_rows
+        if stored.measures["n_primary"] or not profiles.where(is_primary).isEmpty():
+            patients, n_patients = patients.where("is_primary"), stored.measures["n_primary"]
+        return cls(patients.drop("is_primary", "n_candidates"), n_patients, expression)
 
     def where(self, condition: Column | str) -> Cohort:
         patients = self.patients.where(condition)

@@ -35,7 +35,7 @@ from hazardloom.plans.scratch import materialize
 from hazardloom.plans.slices import Cuts, find_cuts, strides_sql, with_group_hash
 
 _COUNTS = ("n_cases", "n_events", "n_pairs", "n_concordant", "n_tied")
-_WHOLE, _TIME_SLICE, _SCORE_SLICE = range(3)
+_KINDS = _WHOLE, _TIME_SLICE, _SCORE_SLICE = range(3)
 # A grid too large for one task is cut again, into slices of this many of its lines.
 _GRID_STRIDE = 16
 
@@ -85,10 +85,13 @@ def compare_models(
 
 
 def _part(points: DataFrame, by: Sequence[str], kind: int, level: int = 0) -> DataFrame:
-    """The points of one term, labelled with the task that counts them."""
+    """The points of one term with the ``_task`` that counts them, in few columns, as each is costly to hand over.
+
+    ``_cases`` is a point's weight, negated if it is censored.
+    """
     time, number = {_WHOLE: ("_time", "0"), _TIME_SLICE: ("_time", "_t"), _SCORE_SLICE: ("double(_t)", "_s")}[kind]
-    labels = named(_kind=str(kind), _level=str(level), _number=f"int({number})", _time=time)
-    return points.select(*by, *labels, "_event", "_score", "_weight")
+    task = f"(bigint({number}) + {level << 32}L) * {len(_KINDS)} + {kind}"
+    return points.select(*by, "_score", *named(_task=task, _time=time, _cases="if(_event = 1, _weight, -_weight)"))
 
 
 def _parts(points: DataFrame, by: Sequence[str], time_cuts: Cuts, score_cuts: Cuts) -> Iterator[DataFrame]:
@@ -123,7 +126,7 @@ def _count(parts: list[DataFrame], by: Sequence[str], n_rows: int) -> DataFrame:
     points = reduce(DataFrame.union, parts)
     result, n_tasks = ", ".join(f"{name} bigint" for name in _COUNTS), sizing.task_count(points.sparkSession, n_rows)
     return (
-        apply_per_group(points, ["_kind", "_level", "_number", *by], _count_task, result, n_tasks)
+        apply_per_group(points, ["_task", *by], _count_task, result, n_tasks)
         .groupBy(*by)
         .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}))
         .withColumn("c_index", F.expr("try_divide(n_concordant + n_tied / 2, n_pairs)"))
@@ -131,8 +134,9 @@ def _count(parts: list[DataFrame], by: Sequence[str], n_rows: int) -> DataFrame:
 
 
 def _count_task(task: tuple, points: pa.Table) -> Iterator[tuple]:
-    time, event, score, weight = (points[name].to_numpy() for name in ("_time", "_event", "_score", "_weight"))
-    kind, pairs = task[0], count_pairs(time, event, score, weight)
+    time, score, cases = (points[name].to_numpy() for name in ("_time", "_score", "_cases"))
+    kind, event, weight = task[0] % len(_KINDS), cases > 0, np.abs(cases)
+    pairs = count_pairs(time, event, score, weight)
     if kind == _WHOLE:
         yield weight.sum(), weight @ event, *pairs
     elif kind == _TIME_SLICE:

@@ -49,7 +49,11 @@ class ScoredProfiles:
 
 
 def load_signatures(saved: DataFrame) -> dict[str, Signature]:
-    """The signatures in a table, by model name, each with its genes in code-point order."""
+    """The signatures in a table, by model name, each with its genes in code-point order.
+
+    The ``hazard_ratios`` table of a trained model will do as well.
+    """
+    saved = saved.withColumnRenamed("feature", "gene_id")
     columns = ("model", "gene_id", "coef", "train_mean")
     require_columns(saved, *columns)
     rows = saved.select(*columns).limit(MAX_COEFFICIENTS + 1).collect()

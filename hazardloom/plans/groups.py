@@ -39,12 +39,17 @@ def _pack(keys: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         members = groups["_row_list"].combine_chunks()
         values, packed = chunk.drop_columns(keys).take(members.values), groups.select(keys)
         for name in values.column_names:
-            packed = packed.append_column(name, pa.ListArray.from_arrays(members.offsets, values[name].combine_chunks()))
+            lists = pa.ListArray.from_arrays(members.offsets, values[name].combine_chunks())
+            packed = packed.append_column(name, lists)
         yield from packed.to_batches()
 
 
 def apply_per_group(
-    frame: DataFrame, keys: Sequence[str], function: Callable[[tuple, pa.Table], Iterable[tuple]], result: str, n_tasks: int
+    frame: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[tuple, pa.Table], Iterable[tuple]],
+    result: str,
+    n_tasks: int,
 ) -> DataFrame:
     """The ``keys`` followed by the ``result`` columns that ``function(key, other columns)`` yields for each group.
 

@@ -25,7 +25,8 @@ def average_risk() -> Column:
 
 
 def _risk_groups(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    return split_risk_groups(materialize(scored_cases(spark, data_dir, "risk_score")).frame, by=["model"], method=method)
+    cases = materialize(scored_cases(spark, data_dir, "risk_score")).frame
+    return split_risk_groups(cases, by=["model"], method=method)
 
 
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:

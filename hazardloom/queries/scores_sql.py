@@ -58,7 +58,8 @@ _GROUP_TESTS = logrank(f"SELECT model AS grp, risk_group = 'low' AS in_a, * FROM
 
 RISK_GROUP_CURVES = f"""
 SELECT c.grp[1] AS model, c.grp[2] AS risk_group, c.* EXCLUDE (grp, n_censored), p_value
-FROM ({curves(f"SELECT [model, risk_group] AS grp, * FROM ({_GROUPED})")}) c JOIN ({_GROUP_TESTS}) t ON t.grp = c.grp[1]"""
+FROM ({curves(f"SELECT [model, risk_group] AS grp, * FROM ({_GROUPED})")}) c
+JOIN ({_GROUP_TESTS}) t ON t.grp = c.grp[1]"""
 
 TOP_EFFECTS = f"""
 WITH tested AS (SELECT *, CASE WHEN isfinite(coef_se) AND coef_se > 0 THEN coef_se END AS se FROM saved_models)

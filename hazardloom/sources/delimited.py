@@ -51,7 +51,8 @@ FIRST_FIELD = f"""if(startswith(text, '"'), {_FIELDS}[0],
 
 def split_fields(texts: DataFrame) -> DataFrame:
     """Replace the unsplit lines of ``DelimitedFiles.texts`` by their unquoted ``fields``."""
-    return texts.withColumn("fields", F.expr(_FIELDS)).drop("text", "mark")
+    # Filters cannot be pushed through an explode, so the line isn't split again for each field that one tests.
+    return texts.withColumn("fields", F.expr(f"explode_outer(array({_FIELDS}))")).drop("text", "mark")
 
 
 def cell_sql(position: str) -> str:

@@ -1,8 +1,15 @@
-"""One Spark session for all tests, and a twin of it that treats a few dozen rows as too many for one task."""
+"""One Spark session for all tests, and a twin of it that treats a few dozen rows as too many for one task.
+
+A job on tiny data leaves most cores idle. So a module's tests run side by side, as far as they use only the
+fixtures of this file and ``tmp_path``; pytest then reports each outcome in the usual order.
+"""
 
 from __future__ import annotations
 
+import inspect
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +19,9 @@ from hazardloom.plans import sizing
 from hazardloom.session import get_session
 from tests.odd_tables import write_odd_tables
 
+SHARED_FIXTURES = {"spark", "sliced_spark", "small_dir", "medium_dir", "odd_dir", "tmp_path"}
+STARTED = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -57,3 +67,30 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[None]:
+    def argument(name: str, parameters: dict) -> object:
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "any_spark":
+            return request.getfixturevalue(parameters[name])
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
+    for item in request.session.items:
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        names = set(inspect.signature(item.function).parameters)
+        if item.module is request.module and names and names <= SHARED_FIXTURES | set(parameters):
+            item.stash[STARTED] = pool.submit(item.function, **{name: argument(name, parameters) for name in names})
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for a test that is running already, and raise whatever it raised."""
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True

@@ -19,10 +19,11 @@ NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 _TYPES = {"bigint": "int64", "int": "int32", "boolean": "bool", "timestamp_ntz": "timestamp[us]"}
 _UNKNOWN = [None, "", "'--", "--"]
 _JUNK = ["30d", "1,204", "NaN", "Infinity", "0x10", "1e999", "١٢", "1 2", " -- ", "5f"]
-_NUMBERS = ["0", "-0", "-5", "+7", "412.0", "1.2e+03", " 90\t", " 365　", "12.", ".5", "365\n"]
-_STATUSES = ["Alive", "Dead", " Dead ", "alive", "0", "1", "1:DECEASED", "LWT", "DEAD", "1.0", "Unknown"]
+_NUMBERS = ["0", "-0", "-5", "+7", "412.0", "1.2e+03", " 90\t", "\u00a0365\u3000", "12.", ".5", "365\n"]
+_STATUSES = ["Alive", "Dead", " Dead\u00a0", "alive", "0", "1", "1:DECEASED", "LWT", "DEAD", "1.0", "Unknown"]
 _STAGES = ["Stage 0", "Stage I", "Stage IC", "stage iia", " STAGE IIIB ", "Stage IV", "Stage IVC", "Stage X"]
-_PATIENTS = [f"TCGA-OD-P{number}" for number in range(60)] + ["tcga-od-p1", " TCGA-OD-P2", "TCGA-OD", 'a,"b"\nc', "😀", "￮"]
+_PATIENTS = [f"TCGA-OD-P{number}" for number in range(60)]
+_PATIENTS += ["tcga-od-p1", " TCGA-OD-P2", "TCGA-OD", 'a,"b"\nc', "😀", "￮"]
 _GENES = [f"ENSG{number}.1" for number in range(6)] + ["ensg0.1", "duration", "it's `odd`", "A_signed", "twin"]
 
 
@@ -126,7 +127,8 @@ def _fit(random: Random, is_hopeless: bool) -> tuple:
 
 def _penalizer_folds(random: Random) -> Iterator[tuple]:
     penalizers = (0.01, 0.05, 0.1, 0.5, 1.0, 0.03, 0.3000000001)
-    for run, model, penalizer, repeat, fold in product(range(4), ("cox", "lasso", "other"), penalizers, range(3), range(5)):
+    models = ("cox", "lasso", "other")
+    for run, model, penalizer, repeat, fold in product(range(4), models, penalizers, range(3), range(5)):
         if run == 3 and random.random() < 0.8:
             continue
         names = _sometimes(random, ";".join(random.choices(["a", "b", " b", "", "😀", "￮"], k=3)), [None, ""])
@@ -145,7 +147,7 @@ def _file_lines(random: Random, separator: str, table: list[list[str]]) -> list[
         is_quoted = any(mark in text for mark in (separator, '"', "#")) or random.random() < 0.05
         return '"' + text.replace('"', '""') + '"' if is_quoted else text
 
-    lines = [_sometimes(random, "﻿# made up", ["", "﻿", "\r"], 0.5)]
+    lines = [_sometimes(random, "\ufeff# made up", ["", "\ufeff", "\r"], 0.5)]
     for number, row in enumerate(table):
         line = separator.join(map(field, row[:-1] if number and random.random() < 0.05 else row))
         line += _sometimes(random, "", ["\r", '# a "note', "#"], 0.2) or _sometimes(random, "", [separator * 2], 0.005)

@@ -28,7 +28,6 @@ def expression(spark, *barcodes: str):
     return small_table(spark, cells, SCHEMAS["gene_expression"])
 
 
-@pytest.fixture
 def outcomes(spark):
     rows = [("TCGA-A", "junk", "0"), ("TCGA-A", "10", "1"), ("TCGA-A", "99", "0"), ("TCGA-B", "20", "0")]
     return hl.patient_outcomes(export(spark, "_PATIENT OS.time OS", *rows))
@@ -44,7 +43,7 @@ def test_survival_rows_keep_their_other_columns(spark):
 
 def test_a_portal_export_of_samples_is_read_by_its_primary_tumours(spark):
     header = "sample vital_status.demographic days_to_death.demographic days_to_last_follow_up.diagnoses"
-    rows = [("P-11A", "Alive", "", "1"), ("P-01A", "'--", "7", "5"), ("Q-01", "?", "--", "9"), ("R-11A", "Dead", "3", "")]
+    rows = [("P-11A", "Alive", "", "1"), ("P-01A", "'--", "7", "5"), ("Q-01", "?", "--", "9"), ("R-11", "1", "3", "")]
     found = hl.patient_outcomes(export(spark, header, *rows)).select("patient", "duration", "event")
     assert sorted(found.collect()) == [("P", 7, 1), ("Q", 9, 0)]
 
@@ -74,17 +73,17 @@ def test_unusable_exports_are_refused(spark, operator, header, row, message):
     ],
     ids=["first primary tumour", "all sample types", "no primary tumour at all"],
 )
-def test_one_profile_stands_for_each_patient(spark, outcomes, barcodes, options, expected):
-    cohort = hl.build_cohort(outcomes, expression(spark, *barcodes), **options)
+def test_one_profile_stands_for_each_patient(spark, barcodes, options, expected):
+    cohort = hl.build_cohort(outcomes(spark), expression(spark, *barcodes), **options)
     assert cohort.n_patients == len(expected)
     assert sorted(cohort.feature_table(["gene1"]).frame.select("patient", "duration", "features").collect()) == expected
 
 
-def test_cohorts_without_patients_or_genes_are_refused(spark, outcomes):
+def test_cohorts_without_patients_or_genes_are_refused(spark):
     with pytest.raises(hl.DataValidationError, match="No patient is in both"):
-        hl.build_cohort(outcomes, expression(spark, "TCGA-A-11A", "TCGA-Z-01A"))
+        hl.build_cohort(outcomes(spark), expression(spark, "TCGA-A-11A", "TCGA-Z-01A"))
     with pytest.raises(hl.DataValidationError, match="No usable feature"):
-        hl.build_cohort(outcomes, expression(spark, "TCGA-A-01A")).model_matrix()
+        hl.build_cohort(outcomes(spark), expression(spark, "TCGA-A-01A")).model_matrix()
 
 
 def test_vectors_have_nulls_for_absent_cells(spark):

@@ -9,9 +9,16 @@ import pandas as pd
 import pytest
 
 import hazardloom as hl
+from hazardloom.kernels.block import Rows
+from hazardloom.kernels.newton import Penalty
 from hazardloom.models import cox_groups, cox_search
+from hazardloom.models.cox_fitting import fit_designs, make_designs
+from hazardloom.models.gene_screens import cox_screen
 from hazardloom.operators import search_logs
+from hazardloom.plans import sizing
+from hazardloom.plans.blocks import Blocks, block_rows
 from hazardloom.plans.scratch import small_table
+from hazardloom.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.brute_force import Cases, feature_table, simulate
 
@@ -85,6 +92,33 @@ def test_hopeless_fits_raise_instead_of_returning_numbers(spark, change, error,
         hl.CoxModel().fit(feature_table(spark, simulate(40, [0.5, 0.5]).assign(**change)))
 
 
+def test_losing_every_cached_block_during_a_fit_changes_nothing(sliced_spark):
+    class LosesItsCache(Blocks):
+        def reduce(self, *arguments):
+            self._frame.unpersist(blocking=True)
+            return super().reduce(*arguments)
+
+    rows = odd_rows(160)
+    table = feature_table(sliced_spark, rows)
+    with LosesItsCache.by_time(block_rows(table.frame, "id"), len(table.names)) as blocks:
+        designs = make_designs(blocks, [Rows()], table.names, hl.FeatureRule())
+        [[fit]] = fit_designs(blocks, designs, [Penalty(1.0)], precise=True)
+    coefs = pd.Series(fit.coefs, np.array(table.names)[fit.design.columns])
+    Cases(rows, NAMES).assert_optimal(coefs, 1.0, 0.0)
+
+
+@pytest.mark.parametrize("capacity", [10**9, 100], ids=["at once", "in panels"])
+def test_a_gene_without_a_finite_optimum_gets_nulls_and_spares_the_others(spark, monkeypatch, capacity):
+    monkeypatch.setattr(sizing, "capacity", lambda _: capacity)
+    rows = simulate(60, [0.8, -0.4]).assign(event=1, x2=lambda own: -own.duration, barcode="P")
+    cells = rows.melt(["id", "barcode"], NAMES).itertuples(index=False)
+    outcomes = rows[["id", "barcode", "duration", "event"]].itertuples(index=False)
+    patients = small_table(spark, outcomes, "profile_id bigint, sample_barcode string, duration double, event int")
+    cohort = hl.Cohort(patients, len(rows), small_table(spark, cells, SCHEMAS["gene_expression"]))
+    expected = {name: Cases(rows, [name]).ridge(0.0)[0][name] for name in NAMES[:2]} | {"x2": None}
+    assert dict(cox_screen(cohort).select("feature", "coef").collect()) == pytest.approx(expected)
+
+
 def test_an_unfitted_model_refuses_to_score(spark):
     for model in (hl.CoxModel(), hl.NeuralCoxModel()):
         with pytest.raises(hl.ModelNotFittedError):
@@ -154,7 +188,8 @@ def test_the_fine_grid_spans_a_factor_of_ten():
 @pytest.mark.parametrize(("weakest", "one_se", "chosen"), [(0.79, True, 0.3), (0.74, True, 0.1), (0.79, False, 0.03)])
 def test_the_simplest_candidate_within_one_standard_error_is_chosen(spark, weakest, one_se, chosen):
     fits = [(0.03, 0.79, 12), (0.03, 0.83, 12), (0.1, 0.80, 6), (0.3, weakest, 2)]
-    schema = "run int, repeat_no int, fold_no int, status string, penalizer double, c_index double, n_selected_features int"
+    schema = "run int, repeat_no int, fold_no int, status string, "
+    schema += "penalizer double, c_index double, n_selected_features int"
     log = small_table(spark, [(0, 0, fold, "ok", *fit) for fold, fit in enumerate(fits)], schema)
     choice = search_logs.choose_penalizers(log, ["run"], one_se=one_se).first()
     assert (choice.best_penalizer, choice.selected_penalizer) == (0.03, chosen)

@@ -18,12 +18,12 @@ SIX_ROWS = [(5, 1, "A", 0.1), (6, 0, "A", 0.3), (6, 1, "B", 0.2), (2, 1, "B", 0.
 OUTCOME = {"duration": "OS.time", "event": "OS"}
 
 
-@pytest.fixture
-def six(spark):
+def six_rows(spark):
     return small_table(spark, SIX_ROWS, "`OS.time` int, OS int, arm string, risk double")
 
 
-def test_curves_by_hand(six):
+def test_curves_by_hand(spark):
+    six = six_rows(spark)
     curves = hl.kaplan_meier(six, ["arm"], **OUTCOME).toPandas().sort_values(["arm", "duration"])
     assert curves.duration.tolist() == [0, 4, 5, 6, 0, 2, 3, 6]
     assert curves.at_risk.tolist() == [3, 3, 2, 1, 3, 3, 2, 1]
@@ -33,7 +33,8 @@ def test_curves_by_hand(six):
     assert curves.iloc[2].ci_lower == pytest.approx(0.5 ** math.exp(spread))
 
 
-def test_median_counts_exactly_one_half_and_horizons_keep_the_last_value(six):
+def test_median_counts_exactly_one_half_and_horizons_keep_the_last_value(spark):
+    six = six_rows(spark)
     curves = hl.kaplan_meier(six, ["arm"], **OUTCOME)
     assert dict(hl.summarize_curves(curves, ["arm"]).select("arm", "median_survival").collect()) == {"A": 5, "B": 3}
     readings = hl.survival_at(curves.where("arm = 'A'"), [-1, 5, 99]).orderBy("horizon").collect()
@@ -61,14 +62,16 @@ def test_a_thinned_curve_stays_within_its_bound(spark):
     assert (drawn - exact).abs().max() <= 1 / 20
 
 
-def test_logrank_by_hand_is_symmetric(six):
+def test_logrank_by_hand_is_symmetric(spark):
+    six = six_rows(spark)
     forward, backward = (hl.logrank_test(six, "arm", *arms, **OUTCOME).first() for arms in ("AB", "BA"))
     found = (forward.observed_a, forward.expected_a, forward.logrank_variance, forward.chi2, forward.p_value)
     assert found == pytest.approx((1, 2.266667, 0.962222, 1.667436, 0.196602), abs=1e-6)
     assert backward.chi2 == pytest.approx(forward.chi2)
 
 
-def test_missing_columns_and_empty_arms_are_refused(six):
+def test_missing_columns_and_empty_arms_are_refused(spark):
+    six = six_rows(spark)
     for estimator in (hl.kaplan_meier, hl.event_table, hl.concordance):
         with pytest.raises(hl.DataValidationError, match="Missing column"):
             estimator(six)
@@ -90,7 +93,8 @@ def test_pairwise_tests_in_tiles_equal_the_tests_of_each_pair(sliced_spark):
     pd.testing.assert_frame_equal(found.sort_index(), expected.set_index(["group_a", "group_b"]).sort_index())
 
 
-def test_concordance_by_hand(six):
+def test_concordance_by_hand(spark):
+    six = six_rows(spark)
     found = hl.concordance(six, "risk", **OUTCOME).first()
     assert (found.n_cases, found.n_pairs, found.n_concordant, found.c_index) == (6, 12, 9, 0.75)
     assert hl.concordance(six.where("OS = 0"), "risk", **OUTCOME).first().c_index is None

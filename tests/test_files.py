@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ import hazardloom as hl
 from hazardloom.jobs.study_cohorts import StudyFiles, StudyStore
 from hazardloom.sources.clinical_files import harmonize_clinical
 from hazardloom.sources.delimited import read_delimited, read_lines
+from hazardloom.sources.matrices import read_matrices
 from hazardloom.sources.tables import distinct_names
 
 SURVIVAL = "_PATIENT,OS,OS.time\nTCGA-A,1,10\nTCGA-B,0,20\n"
@@ -17,44 +19,40 @@ GENE_ROWS = "id,TCGA-A-11A,TCGA-A-01A,TCGA-B-01A\ngene1,2,1,3\ngene2,5,junk,6\n"
 SAMPLE_ROWS = "id,gene1,gene2\nTCGA-A-11A,2,5\nTCGA-A-01A,1,junk\nTCGA-B-01A,3,6\n"
 
 
-@pytest.fixture
-def write(tmp_path):
-    def write_file(name: str, text: str) -> str:
-        path = tmp_path / "a study (1)" / name
-        path.parent.mkdir(exist_ok=True)
-        path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
-        return str(path)
+def write(folder: Path, name: str, text: str) -> str:
+    path = folder / "a study (1)" / name
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(path)
 
-    return write_file
 
-
-def test_comments_quotes_and_missing_spellings(spark, write):
-    text = '﻿# made up\r\nsample\tOS.time\tnote\r\n\r\nA\t1 # late\r\n"B\t#"\tNA\t"a ""b"""c\r\n'
-    table = hl.load_table(spark, write("export.TSV.gz", text)).orderBy("row_no")
+def test_comments_quotes_and_missing_spellings(spark, tmp_path):
+    text = '\ufeff# made up\r\nsample\tOS.time\tnote\r\n\r\nA\t1 # late\r\n"B\t#"\tNA\t"a ""b"""c\r\n'
+    table = hl.load_table(spark, write(tmp_path, "export.TSV.gz", text)).orderBy("row_no")
     assert table.columns == ["row_no", "sample", "OS.time", "note"]
     assert table.collect() == [(4, "A", "1 ", None), (5, "B\t#", None, 'a "b"c')]
 
 
 @pytest.mark.parametrize("separator", ["|", "]", "~"])
-def test_any_separator_can_be_named(spark, write, separator):
-    path = write("export.tsv", 'a;b\n1,5;2\n"x;y";3\n'.replace(";", separator))
+def test_any_separator_can_be_named(spark, tmp_path, separator):
+    path = write(tmp_path, "export.tsv", 'a;b\n1,5;2\n"x;y";3\n'.replace(";", separator))
     assert sorted(hl.load_table(spark, path, separator).collect()) == [(2, "1,5", "2"), (3, f"x{separator}y", "3")]
 
 
-def test_a_very_long_quoted_field_is_read_whole(spark, write):
+def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     text = 'he said "no", # twice ' * 20_000
-    path = write("long.csv", 'id,note\n1,"' + text.replace('"', '""') + '"\n')
+    path = write(tmp_path, "long.csv", 'id,note\n1,"' + text.replace('"', '""') + '"\n')
     assert hl.load_table(spark, path).first().note == text
 
 
-def test_lines_keep_their_numbers_across_splits(spark, write):
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = read_lines(session, write("numbers.txt", "".join(f"{number}\n" for number in range(1, 2001))))
+    lines = read_lines(session, write(tmp_path, "numbers.txt", "".join(f"{number}\n" for number in range(1, 2001))))
     assert sorted(lines.selectExpr("line_no", "int(line_text)").collect()) == [(n, n) for n in range(1, 2001)]
 
 
-def test_every_refused_file_is_reported_with_its_reason(spark, write):
+def test_every_refused_file_is_reported_with_its_reason(spark, tmp_path):
     wide = "submitter_id,vital_status,days_to_death.demographic\n"
     files = {
         "ok": SURVIVAL,
@@ -64,52 +62,52 @@ def test_every_refused_file_is_reported_with_its_reason(spark, write):
         "no_valid_row": "_PATIENT,OS,OS.time\nTCGA-A,1,soon\n",
         "one_event_class": wide + "TCGA-A,Dead,5\n",
     }
-    harmonized = harmonize_clinical(read_delimited(spark, [write(f"{name}.csv", text) for name, text in files.items()]))
+    paths = [write(tmp_path, f"{name}.csv", text) for name, text in files.items()]
+    harmonized = harmonize_clinical(read_delimited(spark, paths))
     refused = {row.file_path.rpartition("/")[2]: row.reason for row in harmonized.refused.collect()}
     assert refused == {f"{name}.csv": name for name in files if name != "ok"}
     assert harmonized.outcomes.count() == 2
 
 
-def test_a_matrix_and_its_transpose_give_the_same_cells(spark, write):
-    down, across = (
-        sorted(hl.load_expression(spark, write(f"{name}.csv", text)).collect())
-        for name, text in (("down", GENE_ROWS), ("across", SAMPLE_ROWS))
-    )
+def test_a_matrix_and_its_transpose_give_the_same_cells(spark, tmp_path):
+    paths = [write(tmp_path, "down.csv", GENE_ROWS), write(tmp_path, "across.csv", SAMPLE_ROWS)]
+    cells = read_matrices(spark, paths).values().collect()
+    down, across = (sorted(row[1:] for row in cells if row.file_path.endswith(Path(path).name)) for path in paths)
     assert down == across
-    assert down[2:4] == [(2, "TCGA-A-01A", "gene1", 1.0), (2, "TCGA-A-01A", "gene2", None)]
+    assert down[2:4] == [(2, 1, "TCGA-A-01A", "gene1", 1.0, "TCGA-A"), (2, 2, "TCGA-A-01A", "gene2", None, "TCGA-A")]
 
 
-def test_genes_can_be_named_by_another_column(spark, write):
-    path = write("named.csv", "TCGA-A-01A,symbol,TCGA-B-01A\n1,TP53,2\n")
+def test_genes_can_be_named_by_another_column(spark, tmp_path):
+    path = write(tmp_path, "named.csv", "TCGA-A-01A,symbol,TCGA-B-01A\n1,TP53,2\n")
     cells = hl.load_expression(spark, path, gene_column="symbol").collect()
     assert sorted(cells) == [(1, "TCGA-A-01A", "TP53", 1.0), (2, "TCGA-B-01A", "TP53", 2.0)]
     with pytest.raises(hl.DataValidationError, match="Missing gene column"):
         hl.load_expression(spark, path, gene_column="probe")
 
 
-def test_unusable_inputs_are_refused(spark, write, tmp_path):
+def test_unusable_inputs_are_refused(spark, tmp_path):
     for name in ("absent.csv", "absent.parquet"):
         with pytest.raises(hl.DataValidationError, match="Cannot read"):
             hl.load_table(spark, str(tmp_path / name))
     with pytest.raises(hl.DataValidationError, match="too_many_fields"):
-        hl.load_table(spark, write("ragged.csv", "a\n1,2\n"))
+        hl.load_table(spark, write(tmp_path, "ragged.csv", "a\n1,2\n"))
     with pytest.raises(hl.DataValidationError, match="gene1 occurs more than once"):
-        hl.load_expression(spark, write("twice.csv", GENE_ROWS + "gene1,0,0,0\n"))
+        hl.load_expression(spark, write(tmp_path, "twice.csv", GENE_ROWS + "gene1,0,0,0\n"))
 
 
 def test_names_are_made_distinct_in_any_case():
     assert distinct_names(["a", "A", "a.1", ""]) == ["a", "A.1", "a.1.1", ".1"]
 
 
-def test_loading_a_study_again_replaces_only_that_study(spark, write, tmp_path):
-    clinical, down, across = write("c.csv", SURVIVAL), write("down.csv", GENE_ROWS), write("across.csv", SAMPLE_ROWS)
-    absent = str(tmp_path / "absent.csv")
+def test_loading_a_study_again_replaces_only_that_study(spark, tmp_path):
+    clinical, absent = write(tmp_path, "clinical.csv", SURVIVAL), str(tmp_path / "absent.csv")
+    down, across = write(tmp_path, "down.csv", GENE_ROWS), write(tmp_path, "across.csv", SAMPLE_ROWS)
     store = StudyStore(spark, str(tmp_path / "store"))
     store.load_files([StudyFiles(1, clinical, down), StudyFiles(2, clinical, across), StudyFiles(3, absent, absent)])
     assert sorted(store.studies().collect())[:2] == [(1, "ok", 2, 1, 2, 3, 10 / 3), (2, "ok", 2, 1, 2, 3, 10 / 3)]
     untouched = sorted(store.values().where("study_id = 1").collect())
 
-    store.load_files([StudyFiles(2, clinical, write("others.csv", GENE_ROWS.replace("TCGA-", "TCGA-X")))])
+    store.load_files([StudyFiles(2, clinical, write(tmp_path, "others.csv", GENE_ROWS.replace("TCGA-", "TCGA-X")))])
     assert sorted(store.refused().collect()) == [(2, "no_overlap"), (3, "missing_file")]
     assert sorted(store.values().collect()) == untouched and len(untouched) == 4
     assert sorted(store.patients().select("study_id", "patient").collect()) == [(1, "TCGA-A"), (1, "TCGA-B")]

@@ -17,7 +17,7 @@ from hazardloom.plans.scratch import small_table
 TEXT_CASES = {
     "number": (
         to_number,
-        {"412.0": 412, " -1.2e+03\t": -1200, ".5": 0.5}
+        {"412.0": 412, "\u00a0-1.2e+03\t": -1200, ".5": 0.5}
         | dict.fromkeys(["30d", "1,204", "NaN", "Infinity", "1e999", "0x10", "١٢", "", None]),
     ),
     "event": (codes.encode_event, {" Dead ": 1, "0:LIVING": 0, "DEAD": None, "1.0": None, None: None}),
@@ -26,7 +26,7 @@ TEXT_CASES = {
     "gender": (codes.encode_gender, {"MALE": 0, " female": 1, "unknown": None}),
     "grade": (codes.encode_grade, {"G3": 3, "g3": None, "GX": None}),
     "patient": (barcodes.patient_from_barcode, {"T-A-B-01A": "T-A-B", "T-A-6452": "T-A", "T-01A\n": "T-01A\n"}),
-    "strict patient": (partial(barcodes.patient_from_barcode, strict=True), {"T-A-64-01": "T-A-64", "T-A-64": "T-A-64"}),
+    "strict": (partial(barcodes.patient_from_barcode, strict=True), {"T-A-64-01": "T-A-64", "T-A-64": "T-A-64"}),
     "vial": (partial(barcodes.patient_from_barcode, require_vial=True), {"T-01AB": "T", "T-01": "T-01"}),
     "primary": (barcodes.is_primary_tumor, {"T-01": True, "T-01Z": True, "T-01AB": False, "T-101": False, None: False}),
     "sample": (barcodes.is_sample_id, {" TCGA-A": True, "TCGA-a": False, "TCGA-": False, None: False}),

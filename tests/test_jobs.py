@@ -14,6 +14,7 @@ from hazardloom.jobs import reports, stages
 from hazardloom.jobs.deliveries import FirstRecords
 from hazardloom.jobs.prepare import read_split_tables
 from hazardloom.jobs.settings import load_settings
+from hazardloom.operators.signatures import score_profiles
 from hazardloom.plans.scratch import small_table
 from hazardloom.sources.tables import read_table, table_path
 from hazardloom.sources.versioned import VersionedTable, latest_per_key
@@ -39,15 +40,13 @@ def test_split_tables_survive_the_trip_through_csv_and_a_rerun_replaces_them(spa
     assert (len(train), len(test)) == ((merged.subset == "train").sum(), (merged.subset == "test").sum())
 
 
-def test_a_study_from_raw_files_on_the_command_line(spark, tmp_path, capsys):
+def test_a_study_from_raw_files_on_the_command_line(spark, tmp_path):
     rows = brute_force.simulate(80, [1.5, 0.0, 0.0]).assign(patient=lambda own: "TCGA-AA-P" + own.id.astype(str))
     clinical, expression, output = (str(tmp_path / name) for name in ("survival.tsv", "matrix.csv", "out"))
     names = {"patient": "_PATIENT", "duration": "OS.time", "event": "OS"}
     rows[list(names)].rename(columns=names).to_csv(clinical, sep="\t", index=False)
     rows.set_index(rows.patient + "-01A").filter(like="x").add_prefix("gene.").T.to_csv(expression)
 
-    assert cli.main(["summary", "--output", output]) == cli.main(["report", "--output", output]) == 1
-    assert "no scored table" in capsys.readouterr().err
     assert cli.main(["prepare", "--clinical", clinical, "--expression", expression, "--output", output]) == 0
     assert cli.main(["train", "lasso", "--output", output, "--penalizers", "0.1", "--no-one-se"]) == 0
     assert cli.main(["report", "--output", output, "--model", "lasso", "--top-n", "1"]) == 0
@@ -64,12 +63,23 @@ def test_a_study_from_raw_files_on_the_command_line(spark, tmp_path, capsys):
     comparison = pd.read_parquet(final / "report" / "comparison")
     assert comparison.n_cases.sum() == len(scored) and comparison.top_genes[0].tolist() == ["gene.x0"]
 
+    signature = hl.load_table(spark, str(final / "lasso_hazard_ratios"))
+    reapplied = score_profiles(hl.load_expression(spark, expression), signature).scores.toPandas()
+    by_patient = reapplied.sort_values("profile_id").set_index(rows.patient).risk_score
+    assert by_patient[scored.patient].tolist() == pytest.approx(scored.risk_score.tolist())
+
+
+@pytest.mark.parametrize(("command", "message"), [("summary", "no model summary"), ("report", "no scored table")])
+def test_commands_explain_what_they_lack(spark, tmp_path, capsys, command, message):
+    assert cli.main([command, "--output", str(tmp_path)]) == 1
+    assert message in capsys.readouterr().err
+
 
 def test_covariates_that_a_portal_export_lacks_are_left_out(spark, tmp_path):
     clinical, survival = tmp_path / "clinical.tsv", tmp_path / "survival.tsv"
     clinical.write_text("cases.submitter_id\tdemographic.gender\nP\tmale\nP\tfemale\nQ\t'--\n")
     survival.write_text("sample\tOS\nP-01A\t1\nQ-01A\t0\nQ-01\t0\n")
-    assert cli.main(["enhance", "--clinical", str(clinical), "--survival", str(survival), "--output", str(tmp_path)]) == 0
+    assert cli.main(["enhance", f"--clinical={clinical}", f"--survival={survival}", f"--output={tmp_path}"]) == 0
     samples = read_csv(tmp_path / "enhanced", sep="\t")
     assert list(samples) == ["row_no", "sample", "OS", "patient_id", "gender", "gender_num"]
     assert pd.read_parquet(tmp_path / "missing_rates").to_numpy().tolist() == [["gender_num", 2, 1, 0.5]]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,37 +11,13 @@ from hazardloom.sources.tables import MARKERS
 from tests import brute_force
 from tests.brute_force import Cases, c_index, load, usable_features, with_outcome
 from tests.compare import run_sql
-from tests.prefetch import prefetched
-
-
-def runs(*queries, on: str):
-    """Give a test the ``result`` of each query, and the ``folder`` (small, medium or odd) that it was run on."""
-    names = [query.__name__ for query in queries]
-    return pytest.mark.parametrize("case", [(query, f"{on}_dir") for query in queries], ids=names)
-
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    def run(query, data_dir):
-        return query(spark, data_dir).toArrow().to_pandas()
-
-    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    with prefetched({case: partial(run, case[0], request.getfixturevalue(case[1])) for case in cases}) as result:
-        yield result
-
-
-@pytest.fixture
-def result(results, case) -> pd.DataFrame:
-    return results(case)
 
 
-@pytest.fixture
-def folder(request, case) -> str:
-    return request.getfixturevalue(case[1])
+def run(query, spark, folder: str) -> pd.DataFrame:
+    return query(spark, folder).toArrow().to_pandas()
 
 
-@pytest.fixture
-def subjects(folder) -> pd.DataFrame:
+def load_subjects(folder: str) -> pd.DataFrame:
     return load(folder, "subjects").set_index("subject_id")
 
 
@@ -68,9 +42,9 @@ def assert_test_share(rows: pd.DataFrame, classes: list[str]) -> None:
         assert (own.subset == "test").sum() == max(1, min(len(own) - 1, round(0.3 * len(own))))
 
 
-@runs(studies.train_neural_model, on="medium")
-def test_the_chosen_network_is_nearly_as_good_as_a_ridge_model(result, folder):
-    (patients, genes), rows = patient_genes(folder), result.set_index("patient")
+def test_the_chosen_network_is_nearly_as_good_as_a_ridge_model(spark, medium_dir):
+    result = run(studies.train_neural_model, spark, medium_dir)
+    (patients, genes), rows = patient_genes(medium_dir), result.set_index("patient")
     train, test = (patients.loc[rows.index[rows.subset == name]] for name in ("train", "test"))
     cases = Cases(train, usable_features(patients.drop(test.index), genes)[:200])
     ridge = c_index(test, cases.log_risk(cases.ridge(0.1)[0], test))
@@ -79,23 +53,23 @@ def test_the_chosen_network_is_nearly_as_good_as_a_ridge_model(result, folder):
     assert_split_at_median(rows.loc[test.index], "deep_risk_score")
 
 
-@runs(studies.staged_analysis_with_restart, on="odd")
-def test_a_restart_reuses_only_the_finished_model(result):
+def test_a_restart_reuses_only_the_finished_model(spark, odd_dir):
+    result = run(studies.staged_analysis_with_restart, spark, odd_dir)
     assert dict(zip(result.model, result.reused, strict=True)) == {"cox": True, "lasso": False, "deep": False}
     assert (result.n_high + result.n_low).tolist() == result.n_test.tolist()
 
 
-@runs(studies.run_cohort_analysis, on="small")
-def test_a_study_with_far_more_genes_than_patients_still_runs(result, folder):
+def test_a_study_with_far_more_genes_than_patients_still_runs(spark, small_dir):
+    result = run(studies.run_cohort_analysis, spark, small_dir)
     rows = result.set_index("model").sort_index()
-    assert set(rows.n_patients) == {len(patient_genes(folder)[0])}
+    assert set(rows.n_patients) == {len(patient_genes(small_dir)[0])}
     assert rows.selected_penalizer.notna().to_dict() == {"cox": True, "deep": False, "lasso": False}
     assert rows.selected_features.notna().to_dict() == {"cox": False, "deep": False, "lasso": True}
     assert rows.train_c_index["cox"] > 0.8 and rows.test_c_index.between(0, 1).all()
 
 
-@runs(models.train_baseline_models, on="medium")
-def test_baselines_report_the_concordance_of_their_refits(result, subjects):
+def test_baselines_report_the_concordance_of_their_refits(spark, medium_dir):
+    result, subjects = run(models.train_baseline_models, spark, medium_dir), load_subjects(medium_dir)
     rows, (cases, train, test) = result.set_index("model"), early_and_late(with_outcome(subjects))
     coefs, _ = cases.ridge(rows.selected_penalizer["cox"])
     expected = [len(train), len(test), *(c_index(own, cases.log_risk(coefs, own)) for own in (train, test))]
@@ -103,22 +77,23 @@ def test_baselines_report_the_concordance_of_their_refits(result, subjects):
     assert rows.test_c_index.min() > rows.test_c_index["cox"] - 0.02
 
 
-@runs(studies.train_cox_model, studies.train_lasso_model, on="odd")
-def test_scores_come_from_an_optimal_fit_on_the_train_patients(result, folder, case):
-    (patients, genes), rows = patient_genes(folder), result.set_index("patient")
+@pytest.mark.parametrize("query", [studies.train_cox_model, studies.train_lasso_model])
+def test_scores_come_from_an_optimal_fit_on_the_train_patients(spark, odd_dir, query):
+    result = run(query, spark, odd_dir)
+    (patients, genes), rows = patient_genes(odd_dir), result.set_index("patient")
     train, test = (patients.loc[rows.index[rows.subset == name]] for name in ("train", "test"))
     cases = Cases(train, usable_features(patients.drop(test.index), genes))
     recovered = np.linalg.lstsq(train[cases.names] - cases.mean, np.log(rows.risk_score[train.index]))[0]
     coefs = pd.Series(recovered, cases.names).round(12)
-    cases.assert_optimal(coefs, rows.selected_penalizer.iloc[0], l1_ratio=case[0] is studies.train_lasso_model)
+    cases.assert_optimal(coefs, rows.selected_penalizer.iloc[0], l1_ratio=query is studies.train_lasso_model)
     np.testing.assert_allclose(np.log(rows.risk_score[test.index]), cases.log_risk(coefs, test), atol=1e-6)
     assert rows.risk_group.notna().tolist() == (rows.subset == "test").tolist()
     assert_split_at_median(rows.loc[test.index], "risk_score")
 
 
-@runs(studies.prepare_split_tables, on="odd")
-def test_genes_are_chosen_without_the_test_patients(result, folder):
-    (patients, genes), rows = patient_genes(folder), result.set_index("patient")
+def test_genes_are_chosen_without_the_test_patients(spark, odd_dir):
+    result = run(studies.prepare_split_tables, spark, odd_dir)
+    (patients, genes), rows = patient_genes(odd_dir), result.set_index("patient")
     values = patients.loc[rows.index, usable_features(patients.loc[rows.index[rows.subset != "test"]], genes)]
     assert len(rows) == len(patients)
     assert_test_share(rows, ["event"])
@@ -126,16 +101,16 @@ def test_genes_are_chosen_without_the_test_patients(result, folder):
     assert (rows.subset == "dropped").tolist() == (values.isna().any(axis=1) & (rows.subset != "test")).tolist()
 
 
-@runs(studies.prepare_split_from_survival, on="odd")
-def test_the_narrow_export_gives_each_patients_first_valid_outcome(result, folder):
+def test_the_narrow_export_gives_each_patients_first_valid_outcome(spark, odd_dir):
+    result = run(studies.prepare_split_from_survival, spark, odd_dir)
     first, profiles = patients_sql.FIRST_SURVIVAL_OUTCOMES, patients_sql.PRIMARY_PROFILES
-    expected = run_sql(folder, f"SELECT * FROM ({first}) SEMI JOIN ({profiles}) USING (patient)").to_pandas()
+    expected = run_sql(odd_dir, f"SELECT * FROM ({first}) SEMI JOIN ({profiles}) USING (patient)").to_pandas()
     assert sorted(result[expected.columns].to_numpy().tolist()) == sorted(expected.to_numpy().tolist())
     assert_test_share(result, ["event"])
 
 
-@runs(models.neural_cox_scores, on="medium")
-def test_the_network_is_at_least_as_good_as_the_ridge_model_on_later_subjects(result, subjects):
+def test_the_network_is_at_least_as_good_as_the_ridge_model_on_later_subjects(spark, medium_dir):
+    result, subjects = run(models.neural_cox_scores, spark, medium_dir), load_subjects(medium_dir)
     cases, _, test = early_and_late(subjects)
     ridge = cases.log_risk(cases.ridge(0.1)[0], test)
     rows, known = result.set_index("subject_id"), with_outcome(test)
@@ -144,8 +119,8 @@ def test_the_network_is_at_least_as_good_as_the_ridge_model_on_later_subjects(re
     assert_split_at_median(rows, "deep_risk_score")
 
 
-@runs(models.cox_holdout_scores, on="odd")
-def test_held_out_scores(result, subjects):
+def test_held_out_scores(spark, odd_dir):
+    result, subjects = run(models.cox_holdout_scores, spark, odd_dir), load_subjects(odd_dir)
     cases, _, test = early_and_late(subjects)
     rows = result.set_index("subject_id").loc[test.index]
     np.testing.assert_allclose(np.log(rows.risk_score), cases.log_risk(cases.ridge(0.1)[0], test), atol=1e-9)
@@ -153,31 +128,32 @@ def test_held_out_scores(result, subjects):
     assert_split_at_median(rows, "risk_score")
 
 
-@runs(models.cox_summary, on="odd")
-def test_unpenalised_coefficients(result, subjects):
+def test_unpenalised_coefficients(spark, odd_dir):
+    result, subjects = run(models.cox_summary, spark, odd_dir), load_subjects(odd_dir)
     cases = Cases(subjects, usable_features(subjects, MARKERS))
     assert result.feature.tolist() == cases.names and set(result.n_subjects) == {len(cases.rows)}
     np.testing.assert_allclose(result[["coef", "coef_se"]].T, cases.ridge(0.0), rtol=1e-6)
 
 
-@runs(models.ridge_cox_genes, on="small")
-def test_ridge_coefficients_of_the_top_genes(result, folder):
-    patients, genes = patient_genes(folder)
+def test_ridge_coefficients_of_the_top_genes(spark, small_dir):
+    result = run(models.ridge_cox_genes, spark, small_dir)
+    patients, genes = patient_genes(small_dir)
     cases = Cases(patients, usable_features(patients, genes)[:200])
     assert ("g " + result.gene_id).tolist() == cases.names
     np.testing.assert_allclose(result[["coef", "coef_se"]].T, cases.ridge(3.0), rtol=1e-6)
 
 
-@runs(models.elastic_net_cox, models.lasso_cox_path, on="small")
-def test_sparse_coefficients_are_optimal(result, subjects):
+@pytest.mark.parametrize("query", [models.elastic_net_cox, models.lasso_cox_path])
+def test_sparse_coefficients_are_optimal(spark, small_dir, query):
+    result, subjects = run(query, spark, small_dir), load_subjects(small_dir)
     cases, l1_ratio = Cases(subjects, usable_features(subjects, MARKERS)), 1.0 if "penalizer" in result else 0.5
     for penalizer, own in result.groupby(result.get("penalizer", np.full(len(result), 0.1))):
         cases.assert_optimal(own.set_index("feature").coef, penalizer, l1_ratio)
     assert 0 < result.is_selected.sum() < len(result)
 
 
-@runs(models.cox_by_cohort, on="odd")
-def test_each_cohort_has_a_fit_of_its_own(result, subjects):
+def test_each_cohort_has_a_fit_of_its_own(spark, odd_dir):
+    result, subjects = run(models.cox_by_cohort, spark, odd_dir), load_subjects(odd_dir)
     for cohort, own in subjects.groupby("cohort"):
         cases, rows = Cases(own, usable_features(own, MARKERS)), result[result.cohort == cohort].set_index("feature")
         if cases.rows.event.nunique() < 2:
@@ -186,8 +162,8 @@ def test_each_cohort_has_a_fit_of_its_own(result, subjects):
             np.testing.assert_allclose(rows.loc[cases.names, ["coef", "coef_se"]].T, cases.ridge(0.1), rtol=1e-6)
 
 
-@runs(models.leave_one_cohort_out, on="odd")
-def test_each_cohort_is_scored_by_a_fit_on_the_others(result, subjects):
+def test_each_cohort_is_scored_by_a_fit_on_the_others(spark, odd_dir):
+    result, subjects = run(models.leave_one_cohort_out, spark, odd_dir), load_subjects(odd_dir)
     known = with_outcome(subjects).dropna(subset="cohort")
     assert sorted(result.cohort) == sorted(set(known.cohort))
     for row in result.itertuples():
@@ -198,9 +174,9 @@ def test_each_cohort_is_scored_by_a_fit_on_the_others(result, subjects):
         assert row.status == "failed" if expected is None else row.c_index == pytest.approx(expected)
 
 
-@runs(models.gene_cox_screen, on="odd")
-def test_each_gene_has_a_fit_of_its_own(result, folder):
-    patients, genes = patient_genes(folder)
+def test_each_gene_has_a_fit_of_its_own(spark, odd_dir):
+    result = run(models.gene_cox_screen, spark, odd_dir)
+    patients, genes = patient_genes(odd_dir)
     assert sorted("g " + result.gene_id) == sorted(usable_features(patients, genes))
     for row in result.itertuples():
         cases = Cases(patients, [f"g {row.gene_id}"])
@@ -208,66 +184,69 @@ def test_each_gene_has_a_fit_of_its_own(result, folder):
         np.testing.assert_allclose([[row.coef], [row.coef_se]], cases.ridge(0.0), rtol=1e-6)
 
 
-@runs(models.proportional_hazards_test, on="medium")
-def test_only_a_few_markers_violate_proportional_hazards(result, subjects):
+def test_only_a_few_markers_violate_proportional_hazards(spark, medium_dir):
+    result, subjects = run(models.proportional_hazards_test, spark, medium_dir), load_subjects(medium_dir)
     assert len(result) == 2 * len(usable_features(subjects, MARKERS))
     assert result.p_value.min() < 1e-4 < result.p_value.median()
     assert result.is_violated.tolist() == (result.p_value < 0.05).tolist()
 
 
-@runs(models.cox_penalizer_search, models.neural_cross_validation, on="small")
-def test_every_candidate_is_scored_on_every_subject_in_every_repeat(result, subjects):
+@pytest.mark.parametrize("query", [models.cox_penalizer_search, models.neural_cross_validation])
+def test_every_candidate_is_scored_on_every_subject_in_every_repeat(spark, small_dir, query):
+    result, subjects = run(query, spark, small_dir), load_subjects(small_dir)
     candidate = list(result.columns[: result.columns.get_loc("fold_no")])
     assert set(result.groupby(candidate).n_held_out.sum()) == {len(with_outcome(subjects))}
     assert set(result.status) == {"ok"} and result.c_index.mean() > 0.6
 
 
-@runs(models.lasso_gene_stability, on="medium")
-def test_a_stronger_penalty_keeps_fewer_genes(result):
+def test_a_stronger_penalty_keeps_fewer_genes(spark, medium_dir):
+    result = run(models.lasso_gene_stability, spark, medium_dir)
     assert result.groupby("penalizer").frequency.sum().is_monotonic_decreasing
     assert (result.selection_rate == result.frequency / 15).all()
     assert 0 < result.is_stable.sum() < len(result)
 
 
-@runs(splits.stratified_train_test_split, on="odd")
-def test_every_subject_is_in_train_or_test(result, subjects):
+def test_every_subject_is_in_train_or_test(spark, odd_dir):
+    result, subjects = run(splits.stratified_train_test_split, spark, odd_dir), load_subjects(odd_dir)
     assert sorted(result.subject_id) == sorted(subjects.index)
     assert_test_share(result, ["event"])
 
 
-@runs(splits.split_within_sites, on="odd")
-def test_every_site_is_split_on_its_own(result, subjects):
+def test_every_site_is_split_on_its_own(spark, odd_dir):
+    result, subjects = run(splits.split_within_sites, spark, odd_dir), load_subjects(odd_dir)
     assert sorted(result.subject_id) == sorted(subjects.groupby("site_id").filter(lambda own: len(own) > 1).index)
     for _, own in result.groupby("site_id"):
         assert set(own.stratified) == {own.event.value_counts(dropna=False).min() > 1}
         assert_test_share(own, ["event"] if own.stratified.all() else ["site_id"])
 
 
-@runs(splits.train_val_test_split, on="odd")
-def test_the_held_out_subjects_are_halved(result):
+def test_the_held_out_subjects_are_halved(spark, odd_dir):
+    result = run(splits.train_val_test_split, spark, odd_dir)
     for _, own in result.groupby("event", dropna=False):
         held = round(0.3 * len(own))
         assert [(own.subset == name).sum() for name in ("train", "test")] == [len(own) - held, round(held / 2)]
 
 
-@runs(splits.repeated_stratified_folds, splits.unstratified_folds, on="odd")
-def test_folds_have_exact_sizes(result, subjects):
+@pytest.mark.parametrize("query", [splits.repeated_stratified_folds, splits.unstratified_folds])
+def test_folds_have_exact_sizes(spark, odd_dir, query):
+    result, subjects = run(query, spark, odd_dir), load_subjects(odd_dir)
     assert set(result.subject_id) == set(subjects.index)
-    for _, own in result.reindex(columns=["repeat_no", "event", "fold_no"]).groupby(["repeat_no", "event"], dropna=False):
+    classes = ["repeat_no", "event"]
+    for _, own in result.reindex(columns=[*classes, "fold_no"]).groupby(classes, dropna=False):
         assert np.bincount(own.fold_no, minlength=5).tolist() == list(map(len, np.array_split(range(len(own)), 5)))
 
 
-@runs(curves.approx_km_curve, on="medium")
-def test_drawn_curves_stay_close(result, subjects):
+def test_drawn_curves_stay_close(spark, medium_dir):
+    result, subjects = run(curves.approx_km_curve, spark, medium_dir), load_subjects(medium_dir)
     for cohort, own in with_outcome(subjects).groupby("cohort"):
         exact, points = brute_force.survival_curve(own), result[result.cohort == cohort].sort_values("duration")
         drawn = points.set_index("duration").survival_prob.reindex(exact.index, method="ffill").fillna(1)
         assert len(points) <= 200 and set(points.n_subjects) == {len(own)} and (drawn - exact).abs().max() < 0.0051
 
 
-@runs(features.approx_gene_quartiles, on="odd")
-def test_approximate_quartiles_have_nearly_the_right_rank(result, folder):
-    cells = load(folder, "gene_expression")
+def test_approximate_quartiles_have_nearly_the_right_rank(spark, odd_dir):
+    result = run(features.approx_gene_quartiles, spark, odd_dir)
+    cells = load(odd_dir, "gene_expression")
     for row in result.itertuples():
         values = cells.expr_value[cells.gene_id == row.gene_id].dropna()
         assert row.n_values == len(values)
@@ -277,8 +256,8 @@ def test_approximate_quartiles_have_nearly_the_right_rank(result, folder):
             assert (values > found).sum() <= (1 - share) * len(values) + 1
 
 
-@runs(scores.approx_median_risk_groups, on="medium")
-def test_the_approximate_median_has_nearly_the_right_rank(result):
+def test_the_approximate_median_has_nearly_the_right_rank(spark, medium_dir):
+    result = run(scores.approx_median_risk_groups, spark, medium_dir)
     for _, own in result.groupby("model"):
         (threshold,) = set(own.threshold)
         larger_side = max((own.risk_score < threshold).sum(), (own.risk_score > threshold).sum())
@@ -286,9 +265,9 @@ def test_the_approximate_median_has_nearly_the_right_rank(result):
         assert (own.risk_group == "high").tolist() == (own.risk_score >= threshold).tolist()
 
 
-@runs(scores.approx_concordance, on="medium")
-def test_the_approximate_concordance_is_close(result, folder):
-    cases = with_outcome(load(folder, "scored_cases").drop_duplicates()).dropna(subset="risk_score")
+def test_the_approximate_concordance_is_close(spark, medium_dir):
+    result = run(scores.approx_concordance, spark, medium_dir)
+    cases = with_outcome(load(medium_dir, "scored_cases").drop_duplicates()).dropna(subset="risk_score")
     expected = [
         [model, len(own), own.event.sum(), pytest.approx(c_index(own, own.risk_score), abs=0.005)]
         for model, own in cases.groupby("model")
@@ -296,8 +275,8 @@ def test_the_approximate_concordance_is_close(result, folder):
     assert result.sort_values("model").to_numpy().tolist() == expected
 
 
-@runs(files.refused_clinical_files, on="odd")
-def test_each_clinical_file_gives_outcomes_or_is_refused(result, folder):
+def test_each_clinical_file_gives_outcomes_or_is_refused(spark, odd_dir):
+    result = run(files.refused_clinical_files, spark, odd_dir)
     clinical = "SELECT study_id, file_name FROM study_files WHERE file_name LIKE 'clinical.%'"
-    expected = run_sql(folder, f"{clinical} EXCEPT SELECT study_id, file_name FROM ({files_sql.FILE_OUTCOMES})")
+    expected = run_sql(odd_dir, f"{clinical} EXCEPT SELECT study_id, file_name FROM ({files_sql.FILE_OUTCOMES})")
     assert sorted(result.iloc[:, :2].to_numpy().tolist()) == sorted(expected.to_pandas().to_numpy().tolist())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pytest
 
 from hazardloom.queries import (
@@ -21,7 +19,6 @@ from hazardloom.queries import (
     searches_sql,
 )
 from tests.compare import assert_same_rows, run_sql
-from tests.prefetch import prefetched
 
 STATEMENTS = {
     files.read_delimited_files: files_sql.CELLS,
@@ -79,22 +76,13 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, sliced_spark, small_dir, odd_dir):
-    setups = {"ordinary": (spark, small_dir), "odd": (sliced_spark, odd_dir)}
-
-    def both(query, tables):
-        session, folder = setups[tables]
-        return query(session, folder).toArrow(), run_sql(folder, STATEMENTS[query])
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with prefetched({(case["query"], case["tables"]): partial(both, **case) for case in selected}) as result:
-        yield result
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_ordinary_tables(spark, small_dir, query):
+    assert_same_rows(query(spark, small_dir).toArrow(), run_sql(small_dir, STATEMENTS[query]))
 
 
-@pytest.mark.parametrize("tables", ["ordinary", "odd"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(results, query, tables):
-    actual, expected = results((query, tables))
-    assert expected.num_rows or tables == "ordinary"
-    assert_same_rows(actual, expected)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_odd_tables_in_tiny_slices(sliced_spark, odd_dir, query):
+    expected = run_sql(odd_dir, STATEMENTS[query])
+    assert expected.num_rows
+    assert_same_rows(query(sliced_spark, odd_dir).toArrow(), expected)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,20 +20,9 @@ from hazardloom.streaming.outcomes import ClinicalUpsert, SurvivalIntake
 from tests.brute_force import load
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import write_table
-from tests.prefetch import prefetched
 
-SIGNATURE = Signature(("ENSG0.1", "A_signed", "nope"), (0.5, -1.0, 9.0), (1.0, 0.25, 9.0))
-OPTIONS = {
-    ClinicalUpsert: (),
-    SurvivalIntake: (),
-    GeneProfile: (hl.FeatureRule(max_features=3),),
-    ProfileScores: (SIGNATURE,),
-    CurveMonitor: (),
-    LogRankMonitor: (1.0,),
-}
 
-
-def run_with_a_crash(spark, data_dir: str, folder: Path, kind: type):
+def run_with_a_crash(spark, data_dir: str, folder: Path, kind: type, *options):
     """Stream a table in two batches. The job dies after storing the first, so Spark replays it on the restart."""
     table = pq.read_table(table_path(data_dir, kind.source_table))
     (folder / "landing").mkdir()
@@ -47,26 +35,20 @@ def run_with_a_crash(spark, data_dir: str, folder: Path, kind: type):
             raise RuntimeError("power cut")
 
     with pytest.raises(StreamingQueryException, match="power cut"):
-        Crashing(spark, folder / "job", *OPTIONS[kind]).catch_up(folder / "landing", 1)
-    job = kind(spark, folder / "job", *OPTIONS[kind])
+        Crashing(spark, folder / "job", *options).catch_up(folder / "landing", 1)
+    job = kind(spark, folder / "job", *options)
     assert not job.result().isEmpty()
     job.catch_up(folder / "landing", 1)
     return job
 
 
-@pytest.fixture(scope="module")
-def finished(spark, odd_dir, tmp_path_factory):
-    runs = {kind: partial(run_with_a_crash, spark, odd_dir, tmp_path_factory.mktemp("stream"), kind) for kind in OPTIONS}
-    with prefetched(runs) as job:
-        yield job
-
-
-def test_clinical_outcomes(finished, odd_dir):
-    assert_same_rows(finished(ClinicalUpsert).result().toArrow(), run_sql(odd_dir, patients_sql.CLINICAL_OUTCOMES))
+def test_clinical_outcomes(spark, odd_dir, tmp_path):
+    job = run_with_a_crash(spark, odd_dir, tmp_path, ClinicalUpsert)
+    assert_same_rows(job.result().toArrow(), run_sql(odd_dir, patients_sql.CLINICAL_OUTCOMES))
 
 
-def test_survival_intake(finished, odd_dir):
-    job = finished(SurvivalIntake)
+def test_survival_intake(spark, odd_dir, tmp_path):
+    job = run_with_a_crash(spark, odd_dir, tmp_path, SurvivalIntake)
     accepted = job.accepted().selectExpr("patient_barcode AS patient", "duration", "event").toArrow()
     assert_same_rows(accepted, run_sql(odd_dir, patients_sql.FIRST_SURVIVAL_OUTCOMES))
     rows = job.result().toPandas()
@@ -78,33 +60,37 @@ def test_survival_intake(finished, odd_dir):
     assert job.quarantine().count() == rows.isna().any(axis=1).sum()
 
 
-def test_gene_profile(finished, odd_dir):
+def test_gene_profile(spark, odd_dir, tmp_path):
     selected = "*, coalesce(feature_rank <= 3, false) AS is_selected"
     expected = run_sql(odd_dir, f"SELECT {selected} FROM ({features_sql.RANKED_GENE_PROFILE})")
-    genes = finished(GeneProfile).result().withColumnRenamed("feature", "gene_id")
+    job = run_with_a_crash(spark, odd_dir, tmp_path, GeneProfile, hl.FeatureRule(max_features=3))
+    genes = job.result().withColumnRenamed("feature", "gene_id")
     assert_same_rows(genes.select(*expected.column_names).toArrow(), expected)
 
 
-def test_profile_scores(finished, odd_dir):
+def test_profile_scores(spark, odd_dir, tmp_path):
     term = "CASE gene_id WHEN 'ENSG0.1' THEN 0.5 * (expr_value - 1) WHEN 'A_signed' THEN 0.25 - expr_value END"
     statement = f"""
         SELECT profile_id, sample_barcode, count(*) FILTER (isfinite({term}))::INT AS n_genes,
                exp(coalesce(sum({term}) FILTER (isfinite({term})), 0)) AS risk_score
         FROM gene_expression WHERE regexp_matches(sample_barcode, '-01[A-Z]?$') GROUP BY ALL"""
-    scores = finished(ProfileScores).result()
+    signature = Signature(("ENSG0.1", "A_signed", "nope"), (0.5, -1.0, 9.0), (1.0, 0.25, 9.0))
+    scores = run_with_a_crash(spark, odd_dir, tmp_path, ProfileScores, signature).result()
     assert_same_rows(scores.drop("risk_group").toArrow(), run_sql(odd_dir, statement))
     assert scores.where("(risk_group = 'high') != (risk_score >= 1)").isEmpty()
 
 
-def test_curves(finished, odd_dir):
-    assert_same_rows(finished(CurveMonitor).result().toArrow(), run_sql(odd_dir, curves_sql.COHORT_CURVES))
+def test_curves(spark, odd_dir, tmp_path):
+    job = run_with_a_crash(spark, odd_dir, tmp_path, CurveMonitor)
+    assert_same_rows(job.result().toArrow(), run_sql(odd_dir, curves_sql.COHORT_CURVES))
 
 
-def test_cases_sent_twice_count_once(spark, finished, odd_dir):
+def test_cases_sent_twice_count_once(spark, odd_dir, tmp_path):
     cases = scored_cases(spark, odd_dir, "duration", "event", "risk_score")
     grouped = hl.split_risk_groups(cases, method="cutoff", cutoff=1.0)
     expected = hl.logrank_tests(grouped, "risk_group", "high", "low", ["model"])
-    assert_same_rows(finished(LogRankMonitor).result().toArrow(), expected.toArrow())
+    job = run_with_a_crash(spark, odd_dir, tmp_path, LogRankMonitor, 1.0)
+    assert_same_rows(job.result().toArrow(), expected.toArrow())
 
 
 def test_a_late_row_can_change_add_and_remove_patients(spark, tmp_path):
