@@ -42,17 +42,19 @@ def _attach_constants(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = F.expr(f"xxhash64({quoted_list(keys)})")
-    sizes = materialize(rows.groupBy(key_hash.alias("_key")).count(), total="sum(count)")
-    per_task = sizing.slice_rows(rows.sparkSession, sizes.measures["total"] or 0)
+    counts = rows.groupBy(key_hash.alias("_key")).count()
+    sizes = materialize(counts, total="coalesce(sum(count), 0)", largest="coalesce(max(count), 0)")
+    per_task = sizing.slice_rows(rows.sparkSession, sizes.measures["total"])
+    if sizes.measures["largest"] <= per_task:
+        return null_safe_join(rows, facts, keys, how)
     # Each hot key holds more than one slice of the rows, so there are at most MAX_SLICES of them.
     hot = F.broadcast(sizes.frame.where(f"count > {per_task}").selectExpr("_key", f"ceil(count / {per_task}) AS _ways"))
 
-    def with_ways(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_ways": 1})
+    def with_salt(frame: DataFrame, salt: str) -> DataFrame:
+        counted = frame.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_ways": 1})
+        return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_ways")
 
-    # Copies of a row must spread too, so the salt comes from the position and not from the content. Writing it
-    # down keeps each row in its place when a lost task is run again.
-    salted = materialize(with_ways(rows).withColumn("_salt", F.expr("pmod(monotonically_increasing_id(), _ways)")))
-    copies = with_ways(facts).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
-    joined = null_safe_join(salted.frame, copies.drop("_key", "_ways"), [*keys, "_salt"], how)
-    return joined.drop("_key", "_ways", "_salt")
+    # Salting by input partition also spreads exact copies, and a task that is run again deals its rows the same way.
+    salted = with_salt(rows, "spark_partition_id() % _ways")
+    copies = with_salt(facts, "explode(sequence(0, _ways - 1))")
+    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
