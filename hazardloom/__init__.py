@@ -12,8 +12,9 @@ from hazardloom.models.neural import NetworkGrid, NeuralCoxModel, tune_network
 from hazardloom.models.neural_fitting import Network, Training
 from hazardloom.operators.clinical import normalize_clinical, normalize_survival, patient_outcomes
 from hazardloom.operators.cohort import Cohort, build_cohort
-from hazardloom.operators.concordance import approximate_concordance, concordance
+from hazardloom.operators.concordance import concordance
 from hazardloom.operators.features import FeatureTable
+from hazardloom.operators.grid_concordance import approximate_concordance
 from hazardloom.operators.kaplan_meier import event_table, kaplan_meier, summarize_curves, survival_at
 from hazardloom.operators.logrank import logrank_test, logrank_tests
 from hazardloom.operators.pairwise import pairwise_logrank

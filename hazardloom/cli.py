@@ -77,7 +77,7 @@ def _stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _curves(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write Kaplan-Meier curves for any table, with a log-rank test if they are drawn by group or score."""
-    columns = {name: getattr(options, name) for name in ("duration", "event", "score", "group")}
+    columns = {name: getattr(options, name) for name in ("duration", "event", "score", "group", "separator")}
     report = write_survival_report(spark, options.table, options.output, arms=tuple(options.arms), **columns)
     return report.tests or summarize_curves(report.curves)
 
@@ -122,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     curves.add_argument("--event", default="event", metavar="COLUMN")
     curves.add_argument("--score", metavar="COLUMN")
     curves.add_argument("--group", metavar="COLUMN")
+    curves.add_argument("--separator")
     curves.add_argument("--arms", nargs=2, default=["low", "high"], help="the two groups to test")
     command(_enhance, "clinical", "survival", "output")
     return parser

@@ -20,6 +20,7 @@ from hazardloom.operators.features import FeatureTable, impute_medians
 from hazardloom.operators.screening import VARIANCE_DECIMALS, FeatureRule
 from hazardloom.plans.blocks import Blocks, OneBlock
 from hazardloom.plans.quantiles import quantiles
+from hazardloom.plans.sizing import GroupBound
 
 NO_FEATURE = "no_usable_feature"
 NO_ROW = "no_complete_row"
@@ -146,7 +147,7 @@ class HeldOutSets:
         *firsts, n_models = np.cumsum([0, *(scorer.n_models for scorer in scorers)]).tolist()
         work = partial(_score_block, list(zip(firsts, scorers, strict=True)), self._medians)
         with self._blocks.rows(work, "fit int, duration double, event int, score double") as scores:
-            counted = concordance(scores, "score", ["fit"], group_bound=(max(self.sizes.values()), n_models))
+            counted = concordance(scores, "score", ["fit"], group_bound=GroupBound(max(self.sizes.values()), n_models))
             found = dict(counted.select("fit", "c_index").collect())
         spans = zip(firsts, scorers, strict=True)
         return [[found.get(first + index) for index in range(scorer.n_models)] for first, scorer in spans]

@@ -27,6 +27,7 @@ MAX_FEATURES = 2048
 SELECTION_THRESHOLD = 1e-4
 # Under an L1 penalty, a standardised coefficient below this is zero.
 _NEGLIGIBLE = 1e-6
+_EASY_L1 = 0.03
 
 
 @dataclass(frozen=True)
@@ -232,8 +233,11 @@ def _fit_path(
 ) -> list[CoxFit]:
     """Within a task passes are free, so go from the strongest penalty down, each fit starting at the last."""
     design, start = item
-    fits = {}
-    for penalty in sorted(penalties, key=lambda own: -own.penalizer):
+    path, fits = sorted(penalties, key=lambda own: -own.penalizer), {}
+    # With few rows, a weak L1 penalty is hard to reach from zero and easy from a stronger one.
+    while not start.any() and 0 < path[0].penalizer * path[0].l1_ratio < _EASY_L1:
+        path.insert(0, replace(path[0], penalizer=4 * path[0].penalizer))
+    for penalty in path:
         [[fits[penalty]]] = _fit_in_step(block, [design], [start], [penalty], precise)
         start = start if fits[penalty].failure else fits[penalty].standardized
     return [fits[penalty] for penalty in penalties]

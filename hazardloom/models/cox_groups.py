@@ -91,12 +91,11 @@ def fit_cox_by_group(
     rule: FeatureRule | None = LINEAR_RULE,
     *,
     needs_censored: bool = True,
-    group_bound: tuple[int, int] | None = None,
+    group_bound: sizing.GroupBound | None = None,
 ) -> GroupFits:
     """Fit each group as ``CoxModel`` would fit it alone; without a ``rule``, on all features.
 
-    A group in which everyone has an event is refused unless ``needs_censored`` is off. For ``group_bound``,
-    see ``concordance``.
+    A group in which everyone has an event is refused unless ``needs_censored`` is off.
     """
     require_columns(table.frame, *by)
     spark, width = table.frame.sparkSession, len(table.names)
@@ -106,7 +105,7 @@ def fit_cox_by_group(
     fit = partial(_fit_groups, table.names, Penalty(penalizer, l1_ratio), rule, needs_censored)
 
     if group_bound and sizing.fits_one_task(spark, *group_bound, width):
-        n_rows, large = group_bound[0] * group_bound[1], []
+        n_rows, large = group_bound.n_rows, []
     else:
         sizes = materialize(table.frame.groupBy(*by).count(), total="coalesce(sum(count), 0)")
         n_rows = sizes.measures["total"]

@@ -30,7 +30,7 @@ def _by_panel(cells: DataFrame, n_patients: int, n_genes: int, screen: Callable[
     """Apply ``screen(cells, group_bound)``. If slices of all cells would outgrow a task, take the genes in panels."""
     n_panels = min(n_genes, math.ceil(n_patients * n_genes / sizing.capacity(cells.sparkSession)))
     if n_panels <= 1:
-        return screen(cells, (n_patients, n_genes))
+        return screen(cells, sizing.GroupBound(n_patients, n_genes))
     dealt = materialize(cells.withColumn("panel", F.expr(f"pmod(xxhash64(feature), {n_panels})")), ["panel"]).frame
     panels = (screen(dealt.where(f"panel = {panel}"), None) for panel in range(n_panels))
     return reduce(DataFrame.union, (materialize(panel).frame for panel in panels))
@@ -48,7 +48,7 @@ def logrank_screen(cohort: Cohort) -> DataFrame:
 def concordance_screen(cohort: Cohort) -> DataFrame:
     """Per gene, the exact concordance of its values taken as risk scores. Protective genes lie below one half."""
 
-    def screen(cells: DataFrame, group_bound: tuple[int, int] | None) -> DataFrame:
+    def screen(cells: DataFrame, group_bound: sizing.GroupBound | None) -> DataFrame:
         return concordance(cells, "value", ["feature"], group_bound=group_bound)
 
     n_genes = cohort.expression.select("gene_id").distinct().count()
@@ -58,7 +58,7 @@ def concordance_screen(cohort: Cohort) -> DataFrame:
 def cox_screen(cohort: Cohort, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
     """One unpenalised single-gene Cox model per usable gene, with null results where it has no finite optimum."""
 
-    def screen(cells: DataFrame, group_bound: tuple[int, int] | None) -> DataFrame:
+    def screen(cells: DataFrame, group_bound: sizing.GroupBound | None) -> DataFrame:
         rows = cells.selectExpr("feature AS gene", "profile_id", "duration", "event", "array(value) AS features")
         table = FeatureTable(rows, ("value",), "profile_id")
         fits = fit_cox_by_group(table, ["gene"], rule=None, needs_censored=False, group_bound=group_bound)

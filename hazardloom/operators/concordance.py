@@ -25,14 +25,13 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
 from hazardloom.functions.numbers import finite_sql
-from hazardloom.functions.sql import array_literal, named, quoted, quoted_list
+from hazardloom.functions.sql import named, quoted, quoted_list
 from hazardloom.kernels.pairs import count_pairs
 from hazardloom.operators.clinical import valid_outcomes
 from hazardloom.plans import sizing
 from hazardloom.plans.groups import apply_per_group
-from hazardloom.plans.joins import attach, null_safe_join
 from hazardloom.plans.scratch import materialize
-from hazardloom.plans.slices import Cuts, find_cuts, strides_sql, with_group_hash
+from hazardloom.plans.slices import Cuts, find_cuts, with_group_hash
 
 _COUNTS = ("n_cases", "n_events", "n_pairs", "n_concordant", "n_tied")
 _KINDS = _WHOLE, _TIME_SLICE, _SCORE_SLICE = range(3)
@@ -40,7 +39,8 @@ _KINDS = _WHOLE, _TIME_SLICE, _SCORE_SLICE = range(3)
 _GRID_STRIDE = 16
 
 
-def _points(frame: DataFrame, by: Sequence[str], score: str, duration: str, event: str) -> DataFrame:
+def scored_points(frame: DataFrame, by: Sequence[str], score: str, duration: str, event: str) -> DataFrame:
+    """The rows that count, as ``_time``, ``_event`` and ``_score``."""
     require_columns(frame, score, *by)
     scored = valid_outcomes(frame.withColumn("_score", F.expr(finite_sql(quoted(score)))), duration, event)
     return scored.where("_score IS NOT NULL").select(*by, *named(_time="duration", _event="event"), "_score")
@@ -53,17 +53,16 @@ def concordance(
     *,
     duration: str = "duration",
     event: str = "event",
-    group_bound: tuple[int, int] | None = None,
+    group_bound: sizing.GroupBound | None = None,
 ) -> DataFrame:
     """Per group, the exact pair counts and ``c_index``, which is null if no pair is comparable.
 
-    Rows without a valid outcome or a finite score are left out. A caller that already knows the most rows a
-    group can have, and the number of groups, passes them as ``group_bound`` and spares a measuring job.
+    Rows without a valid outcome or a finite score are left out. A ``group_bound`` spares a measuring job.
     """
     spark = frame.sparkSession
-    points = _points(frame, by, score, duration, event).withColumn("_weight", F.expr("1L"))
+    points = scored_points(frame, by, score, duration, event).withColumn("_weight", F.expr("1L"))
     if group_bound and sizing.fits_one_task(spark, *group_bound):
-        return _count([_part(points, by, _WHOLE)], by, group_bound[0] * group_bound[1])
+        return _count([_part(points, by, _WHOLE)], by, group_bound.n_rows)
     stored = materialize(with_group_hash(points, by))
     cuts = find_cuts(stored.frame, ["_time", "_score"], stored.n_rows, sizing.slice_rows(spark, stored.n_rows))
     return _count(list(_parts(stored.frame, by, *cuts)), by, stored.n_rows)
@@ -76,7 +75,7 @@ def compare_models(
 
     ``scored`` has at most one row per case and model.
     """
-    points = _points(scored, [*by, model, case], score, "duration", "event")
+    points = scored_points(scored, [*by, model, case], score, "duration", "event")
     counted = materialize(points.withColumn("_n_models", F.expr(f"count(1) OVER (PARTITION BY {quoted(case)})"))).frame
     shared = counted.where(f"_n_models = {counted.select(model).distinct().count()}")
     rank = f"rank() OVER ({f'PARTITION BY {quoted_list(by)}' if by else ''} ORDER BY c_index DESC NULLS LAST)"
@@ -95,6 +94,7 @@ def _part(points: DataFrame, by: Sequence[str], kind: int, level: int = 0) -> Da
 
 
 def _parts(points: DataFrame, by: Sequence[str], time_cuts: Cuts, score_cuts: Cuts) -> Iterator[DataFrame]:
+    """The small groups whole, and for the large ones each term of the sum in this module's description."""
     if not time_cuts:
         yield _part(points, by, _WHOLE)
         return
@@ -106,22 +106,27 @@ def _parts(points: DataFrame, by: Sequence[str], time_cuts: Cuts, score_cuts: Cu
         is_mixed = f"{number} NOT IN ({', '.join(map(str, cuts.ties))})" if cuts.ties else "true"
         yield _part(sliced.where(is_mixed), by, kind)
 
-    grid, side, level = _grid(sliced, by), max(len(time_cuts), len(score_cuts)) + 1, 1
+    grid, side, level = to_grid(sliced, by), max(len(time_cuts), len(score_cuts)) + 1, 1
     while side > 1 and side * side > sizing.limit(points.sparkSession, sizing.MAX_SLICE_ROWS):
         strides = named(_t=f"floor(_time / {_GRID_STRIDE})", _s=f"floor(_score / {_GRID_STRIDE})")
         sliced = materialize(grid).frame.select("*", *strides)
         yield _part(sliced, by, _TIME_SLICE, level)
         yield _part(sliced, by, _SCORE_SLICE, level)
-        grid, side, level = _grid(sliced, by), -(-side // _GRID_STRIDE), level + 1
+        grid, side, level = to_grid(sliced, by), -(-side // _GRID_STRIDE), level + 1
     yield _part(grid, by, _WHOLE, level)
 
 
-def _grid(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The points with their slice numbers in place of their values."""
+def to_grid(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Points with a ``_weight``, added up with their slice numbers ``_t`` and ``_s`` in place of their values."""
     cells = sliced.groupBy(*by, "_t", "_s", "_event").agg(*named(_weight="sum(_weight)"))
     return cells.select(*by, *named(_time="double(_t)", _score="double(_s)"), "_event", "_weight")
 
 
+def count_grid(grid: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """The counts of a table from ``to_grid`` whose groups each fit one task."""
+    return _count([_part(grid, by, _WHOLE)], by, n_rows)
+
+
 def _count(parts: list[DataFrame], by: Sequence[str], n_rows: int) -> DataFrame:
     points = reduce(DataFrame.union, parts)
     result, n_tasks = ", ".join(f"{name} bigint" for name in _COUNTS), sizing.task_count(points.sparkSession, n_rows)
@@ -143,68 +148,3 @@ def _count_task(task: tuple, points: pa.Table) -> Iterator[tuple]:
         yield 0, 0, *(pairs - count_pairs(np.zeros_like(time), event, score, weight))
     else:
         yield 0, 0, *(pairs - count_pairs(time, event, np.zeros_like(score), weight))
-
-
-def approximate_concordance(
-    frame: DataFrame,
-    score: str = "risk_score",
-    by: Sequence[str] = (),
-    *,
-    duration: str = "duration",
-    event: str = "event",
-    tolerance: float = 0.005,
-) -> DataFrame:
-    """Per group, exact ``n_cases`` and ``n_events`` and a ``c_index`` that is sure to be within ``tolerance``.
-
-    Cases are counted into a grid of time and score quantiles, so that only the grid is shuffled. The pairs
-    that the grid cannot order give a bound on the error; a group that misses the bound is counted exactly.
-    """
-    if not 0.002 <= tolerance < 1:
-        raise ValueError("tolerance must be at least 0.002; for less, the exact count is cheaper.")
-    n_cuts = int(2 / tolerance)
-    group = [*by, "_all"]
-    stored = materialize(_points(frame, by, score, duration, event).withColumn("_all", F.lit(True)))
-    shares = array_literal(np.arange(1, n_cuts + 1) / n_cuts)
-    sketches = {
-        f"{axis}_cuts": f"array_distinct(percentile_approx({axis}, {shares}, {4 * n_cuts}))"
-        for axis in ("_time", "_score")
-    }
-    placed = attach(stored.frame, stored.frame.groupBy(*group).agg(*named(**sketches)), group).select(
-        *group, "_event", *named(_t=_cell_sql("_time", n_cuts), _s=_cell_sql("_score", n_cuts), _weight="1L")
-    )
-    grid = materialize(_grid(placed, group))
-
-    bound = "(_unordered * greatest(c_index, 1 - c_index) + least(_blurred, n_tied) / 2) / n_pairs"
-    estimates = _count([_part(grid.frame, group, _WHOLE)], group, grid.n_rows)
-    checked = materialize(
-        null_safe_join(estimates, _doubtful_pairs(grid.frame, group), group).withColumn(
-            "_is_close", F.expr(f"if(n_pairs = 0, _unordered = 0, {bound} <= {tolerance})")
-        ),
-        all_close="bool_and(_is_close)",
-    )
-    result = checked.frame.where("_is_close").select(*by, "n_cases", "n_events", "c_index")
-    if checked.measures["all_close"] is not False:
-        return result
-    missed = checked.narrowed(checked.frame.where("NOT _is_close").select(*group))
-    exact = concordance(attach(stored.frame, missed, group), "_score", by, duration="_time", event="_event")
-    return result.union(exact.select(*result.columns))
-
-
-def _cell_sql(axis: str, n_cuts: int) -> str:
-    """The grid line of a value: odd if it equals a cut, and even if it lies between two."""
-    strides = strides_sql(n_cuts)
-    advance = f"(passed, stride) -> if(get({axis}_cuts, passed + stride - 1) < {axis}, passed + stride, passed)"
-    return f"aggregate({strides}, 0, {advance}, passed -> 2 * passed + int(get({axis}_cuts, passed) <=> {axis}))"
-
-
-def _doubtful_pairs(grid: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Upper bounds on the pairs that share a line between two cuts: ``_unordered`` in time, ``_blurred`` in score."""
-    lines = (
-        grid.selectExpr(*by, "_event", "_weight", "stack(2, true, _time, false, _score) AS (is_time, line)")
-        .groupBy(*by, "is_time", "line")
-        .agg(*named(size="double(sum(_weight))", censored="double(sum(_weight * (1 - _event)))"))
-    )
-    with_event = "if(line % 2 = 0, (size * (size - 1) - censored * (censored - 1)) / 2, 0d)"
-    return lines.groupBy(*by).agg(
-        *named(_unordered=f"sum(if(is_time, {with_event}, 0d))", _blurred=f"sum(if(is_time, 0d, {with_event}))")
-    )

@@ -65,7 +65,8 @@ class FeatureTable:
     ) -> FeatureTable:
         """Pack the ``features`` of a wide table; by default every column that may hold numbers.
 
-        Outcome columns may be absent from a table that is only to be scored.
+        That includes text columns, so ``exclude`` those that you want to group by later. Outcome columns may be
+        absent from a table that is only to be scored.
         """
         left_out = {key, duration, event, *exclude}
         if features is None:

@@ -17,6 +17,7 @@ from hazardloom.operators.concordance import concordance
 from hazardloom.operators.features import FeatureTable, impute_medians
 from hazardloom.plans.quantiles import quantiles
 from hazardloom.plans.scratch import small_table
+from hazardloom.plans.sizing import GroupBound
 
 # Signatures travel with the plan. A larger collection has to be applied in several calls.
 MAX_COEFFICIENTS = 250_000
@@ -124,7 +125,7 @@ def validate_signatures(cohort: Cohort, saved: DataFrame, by: Sequence[str] = ()
     scored = impute_medians(table, by).frame.selectExpr(
         *by, "duration", "event", f"explode(cast(map({scores}) AS map<string, double>)) AS (model, log_risk)"
     )
-    return concordance(scored, "log_risk", ["model", *by], group_bound=(cohort.n_patients, len(signatures)))
+    return concordance(scored, "log_risk", ["model", *by], group_bound=GroupBound(cohort.n_patients, len(signatures)))
 
 
 def top_effects(

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -28,10 +28,12 @@ from hazardloom.plans.slices import find_cuts, with_group_hash
 from hazardloom.plans.workers import ship_package
 
 _PACKED = "number int, payload binary"
-_MAX_FAN_IN = 128
+_MIN_FAN_IN, _MAX_FAN_IN = 4, 128
 # A random shard gives at least this many rows to an epoch of mini-batch training.
 _MIN_SHARD_ROWS = 4096
 
+SharedTies = dict[int, tuple[int, int]]
+
 
 def block_rows(frame: DataFrame, key: str, labels: str = "array()", keep: Sequence[str] = ()) -> DataFrame:
     """The columns that ``Block.from_arrow`` takes. Rows without a valid outcome stay, for feature screening."""
@@ -60,13 +62,17 @@ def _collect(results: DataFrame) -> list:
     return [value for _, value in sorted(_unpack(results.toArrow().to_batches()), key=lambda item: item[0])]
 
 
-def _pack_partition(shared_ties: dict[int, tuple[int, int]], batches: Iterator[pa.RecordBatch]):
-    """Make a partition's block. Part of a large tie becomes two: its events, and the rows that outlive them."""
+def _pack_partition(shared_ties: SharedTies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make a partition's block. Part of a large tie becomes two: its events, and the rows that outlive them.
+
+    ``shared_ties`` maps each such partition to the first partition of its tie and their number. If there are
+    any, every partition owns two block numbers, and all of a tie's events come before its other rows.
+    """
     present = list(batches)
     if not present:
         return
     part, block = present[0]["part"][0].as_py(), Block.from_arrow(pa.Table.from_batches(present))
-    pieces = [replace(block, number=2 * part)]
+    pieces = [replace(block, number=2 * part if shared_ties else part)]
     if part in shared_ties:
         first, n_parts = shared_ties[part]
         events = replace(block.take(block.event == 1), number=first + part, tie=first)
@@ -88,9 +94,9 @@ class OneBlock:
 class Blocks:
     """Cached blocks of a table. Use it in a ``with`` statement, which frees the cache."""
 
-    def __init__(self, rows: DataFrame, part: str, n_parts: int, shared_ties: dict[int, tuple[int, int]]) -> None:
-        self._spark, self._n_parts = rows.sparkSession, n_parts
-        ship_package(self._spark)
+    def __init__(self, rows: DataFrame, part: str, n_parts: int, shared_ties: SharedTies) -> None:
+        self.spark, self._n_numbers = rows.sparkSession, 2 * n_parts if shared_ties else n_parts
+        ship_package(self.spark)
         placed = rows.selectExpr("duration", "event", "features", "labels", "draw", f"int({part}) AS part")
         packed = placed.repartitionById(n_parts, "part").mapInArrow(partial(_pack_partition, shared_ties), _PACKED)
         self._frame = packed.persist()
@@ -136,7 +142,7 @@ class Blocks:
 
     @property
     def is_single(self) -> bool:
-        return self._n_parts == 1
+        return self._n_numbers == 1
 
     def each(self, work: Callable[[Block], Any]) -> list:
         """The small result of ``work`` for every block, in block order."""
@@ -145,15 +151,16 @@ class Blocks:
 
     def reduce(self, work: Callable[[Block], Any], merge: Callable[[list], Any], result_bytes: int = 0) -> Any:
         """Merge the results of ``work``. ``merge`` always gets the results of consecutive blocks, in order."""
-        fan_in = max(2, min(_MAX_FAN_IN, sizing.limit(self._spark, sizing.MAX_MERGE_BYTES) // max(result_bytes, 1)))
+        affordable = sizing.limit(self.spark, sizing.MAX_MERGE_BYTES) // max(result_bytes, 1)
+        fan_in = max(_MIN_FAN_IN, min(affordable, _MAX_FAN_IN))
 
         def merge_group(group: pa.Table) -> pa.Table:
             numbers, values = zip(*_unpack(group.sort_by("number").to_batches()), strict=True)
             return pa.Table.from_batches([_pack(numbers[0] // fan_in, merge(list(values)))])
 
         with self._results(work) as results:
-            n_numbers = 2 * self._n_parts
-            while n_numbers > 2 * fan_in:
+            n_numbers = self._n_numbers
+            while n_numbers > fan_in:
                 n_numbers = math.ceil(n_numbers / fan_in)
                 grouped = results.withColumn("parent", F.expr(f"number div {fan_in}")).repartition(n_numbers, "parent")
                 results = grouped.groupBy("parent").applyInArrow(merge_group, _PACKED)
@@ -161,7 +168,7 @@ class Blocks:
 
     def spread(self, work: Callable[[OneBlock, Any], Any], items: Sequence) -> list:
         """For a single block: work through independent ``items`` in parallel tasks, each with a copy of it."""
-        n_lanes = max(1, min(len(items), 2 * self._spark.sparkContext.defaultParallelism))
+        n_lanes = max(1, min(len(items), 2 * self.spark.sparkContext.defaultParallelism))
 
         def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lane, block in _unpack(batches):
@@ -175,7 +182,7 @@ class Blocks:
     def rows(self, work: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> Iterator[DataFrame]:
         """The rows that ``work`` makes of every block, as a table that can be used inside the ``with`` statement."""
         # ``work`` carries model parameters and a few numbers per block, never rows.
-        shared = self._spark.sparkContext.broadcast(work)
+        shared = self.spark.sparkContext.broadcast(work)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, block in _unpack(batches):
@@ -186,7 +193,7 @@ class Blocks:
         finally:
             shared.destroy()
 
-    def _results(self, work: Callable[[Block], Any]):
+    def _results(self, work: Callable[[Block], Any]) -> AbstractContextManager[DataFrame]:
         return self.rows(partial(_packed_result, work), _PACKED)
 
 

@@ -62,8 +62,9 @@ def order_statistics(
     A rank is a SQL formula of ``n`` and counts from 1. ``value`` and the number of its ``copies`` are SQL too,
     and null values are ignored. Groups that the caller has checked to be small are simply sorted.
     """
-    values = frame.select(*by, *named(_value=value, _copies=copies, _present=f"isnotnull({value})")).where("_present")
-    # Windows need a column to partition by, also when all rows are one group.
+    values = frame.select(*by, *named(_value=value, _copies=copies))
+    # True for every value. It gives the windows below something to partition by when all rows are one group.
+    values = values.withColumn("_present", F.expr("abs(double(_value)) >= 0")).where("_present")
     group = list(by) or ["_present"]
     if small_groups:
         summed = Ordered.of(values, group, "_value", small_groups=True).accumulate(_last="_copies")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.hazardloom.minSliceRows"
@@ -13,7 +15,7 @@ _DEFAULTS = {
     MIN_SLICE_ROWS: 32_768,
     MAX_SLICE_ROWS: 1_048_576,
     MAX_BROADCAST_BYTES: 32 << 20,
-    MAX_MERGE_BYTES: 256 << 20,
+    MAX_MERGE_BYTES: 64 << 20,
 }
 
 # Beyond this many slices, slices grow instead. That bounds everything kept per slice: samples, cuts, offsets.
@@ -22,6 +24,17 @@ MAX_SLICES = 32_768
 _NOMINAL_WIDTH = 8
 
 
+class GroupBound(NamedTuple):
+    """What a caller already knows of a table's groups, so that an operator need not measure them."""
+
+    largest: int
+    n_groups: int = 1
+
+    @property
+    def n_rows(self) -> int:
+        return self.largest * self.n_groups
+
+
 def limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 

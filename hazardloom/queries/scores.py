@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hazardloom.jobs.reports import write_model_report, write_survival_report
 from hazardloom.models.gene_screens import concordance_screen
 from hazardloom.operators import signatures
-from hazardloom.operators.concordance import approximate_concordance, compare_models, concordance
+from hazardloom.operators.concordance import compare_models, concordance
+from hazardloom.operators.grid_concordance import approximate_concordance
 from hazardloom.operators.risk_groups import score_distribution, split_risk_groups
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import materialize, scratch_path

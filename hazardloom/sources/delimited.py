@@ -24,7 +24,7 @@ from hazardloom.sources.tables import distinct_names
 MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>")
 
 _TAB_FILE = r"(?i)\.(?:tsv|txt)\z"
-_COMPRESSED = r"(?i)\.(?:gz|bz2|zst)\z"
+_COMPRESSED = r"(?i)\.(?:gz|bz2)\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # SQL formulas over a line's ``text`` and its ``mark``, which is the separator escaped for use in a pattern. The

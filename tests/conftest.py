@@ -43,7 +43,7 @@ def sliced_spark(spark: SparkSession) -> SparkSession:
     """Takes the paths meant for large data: many slices and blocks, and merges in a tree."""
     session = spark.newSession()
     session.conf.set(sizing.MAX_SLICE_ROWS, "48")
-    session.conf.set(sizing.MAX_MERGE_BYTES, "20000")
+    session.conf.set(sizing.MAX_MERGE_BYTES, "1000")
     return session
 
 
