@@ -20,7 +20,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType, StructField, StructType
 
 from hazardloom.errors import HazardloomError
 from hazardloom.functions.sql import named, quoted
@@ -92,6 +92,8 @@ def _size_formula(field: StructField) -> str:
     name, kind = quoted(field.name), field.dataType
     if isinstance(kind, NumericType | BooleanType):
         return "8"
+    if isinstance(kind, BinaryType):
+        return f"16 + coalesce(octet_length({name}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"16 + 8 * coalesce(array_size({name}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
