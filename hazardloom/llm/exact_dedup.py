@@ -116,7 +116,7 @@ def _resolve(records: DataFrame, bucket_bytes: int, only_kept: bool, level: int
     verdicts = store(leaders.select(F.col("record").alias("leader"), *outcome))
     followers = spill.withColumn("leader", F.col("keep_record")).drop(*outcome).join(lookup(verdicts), "leader")
     is_kept = F.col("record") == F.col("keep_record")
-    return fitting.unionByName(followers.withColumns({"kept": is_kept, "text": F.lit("")}))
+    return fitting.unionByName(followers.withColumns({"kept": is_kept, "text": F.lit("")}).drop("leader"))
 
 
 def _records(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
