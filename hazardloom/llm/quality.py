@@ -135,7 +135,8 @@ def _repeat_words(all_words: Column) -> Column:
     return F.size(F.array_distinct(covered))
 
 
-def _measures(text: Column) -> Column:
+def measure_text(text: Column) -> Column:
+    """A struct of the counts that ``judge_quality`` describes."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
 
     def measure(all_words: Column) -> Column:
@@ -154,7 +155,7 @@ def _measures(text: Column) -> Column:
 def _judged(docs: DataFrame, carried: Column, model: NgramRatios, rules: QualityRules) -> DataFrame:
     require_columns(docs, "text")
     text = text_or_empty()
-    findings = F.struct(_measures(text).alias("counts"), model.score(text).alias("score"))
+    findings = F.struct(measure_text(text).alias("counts"), model.score(text).alias("score"))
     # A generator computes the findings once; through a projection, a later filter would copy their formulas.
     measured = docs.select(carried, F.inline(F.array(findings)))
     flat = measured.select(measured.columns[0], "counts.*", "score")

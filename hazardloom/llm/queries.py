@@ -8,9 +8,28 @@ from pyspark.sql import functions as F
 from hazardloom.llm import recipe
 from hazardloom.llm.columns import text_or_empty
 from hazardloom.llm.exact_dedup import mark_copies
+from hazardloom.llm.html_extraction import extract_main_text
+from hazardloom.llm.near_dedup import Similarity, near_duplicate_components
+from hazardloom.llm.pii import PATTERN_KINDS, find_personal_data
 from hazardloom.llm.quality import judge_quality
 from hazardloom.llm.recipe import read_corpus_table
+from hazardloom.llm.suffix_dedup import remove_repeats
 from hazardloom.llm.tokens import count_tokens, tokenizer_file
+from hazardloom.llm.url_filters import UrlRule, judge_urls, label_by_content
+
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +43,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, recipe.quality_model(docs, data_dir))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's matches of the validated patterns, as counts and a digest, and a list of all its spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    return found.selectExpr("*", "filter(spans, span -> span.is_pattern) AS matches").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(matches, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed('matches')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by 85% of their four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_components(docs, Similarity(shingle_words=4, threshold=0.85)).drop("set_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
     counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(recipe.TOKENIZER))
@@ -36,6 +76,22 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(docs.withColumn("text_sha256", F.sha2(text_or_empty(), 256)), carry=["text_sha256"])
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is worth fetching, by the rules or else by the junk found under its template."""
+    return judge_urls(label_by_content(read_corpus_table(spark, data_dir, "pages")), URL_RULES)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum instead of its ids."""
     return recipe.training_pieces(read_corpus_table(spark, data_dir, "documents"), with_ids=False)
