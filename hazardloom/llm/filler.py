@@ -8,7 +8,7 @@ _CONSONANTS, _VOWELS = "bcdfghklmnprstvw", "aeiouaeioué"
 
 
 def word(draw: random.Random) -> str:
-    return "".join(draw.choice(_CONSONANTS) + draw.choice(_VOWELS) for _ in range(draw.choice((1, 1, 2, 2, 3, 4, 6))))
+    return "".join(draw.choice(_CONSONANTS) + draw.choice(_VOWELS) for _ in range(draw.choice((1, 1, 1, 1, 2, 2, 2, 3, 3, 4, 5, 6, 8, 11))))
 
 
 def phrase(draw: random.Random, n_words: int) -> str:

@@ -72,7 +72,7 @@ def starter_sentences(n: int = 1200, seed: int = 0) -> list[tuple[str, list[Span
     for _ in range(n):
         text, spans = "", []
         for _ in range(3):
-            prose = sentence(draw, draw.randint(1, 6))
+            prose = " ".join(sentence(draw, draw.randint(1, 4)) for _ in range(draw.randint(1, 3)))
             text += draw.choice([f"{prose} ", f"{prose}\n", f"{prose[:-1]} ", f"{prose[:-1].lower()} ", ""])
             if draw.random() < 0.45:
                 text += _fill(draw.choice(_HARMLESS), draw)
