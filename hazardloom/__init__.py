@@ -1,8 +1,11 @@
 """Survival analysis on Apache Spark: cohorts, estimators, risk models and their validation."""
 
 from hazardloom.errors import ConvergenceError, DataValidationError, HazardloomError, ModelNotFittedError
-from hazardloom.jobs.prepare import SplitSettings, prepare_split_tables
+from hazardloom.jobs.own_tables import run_endpoint_study, train_from_files
+from hazardloom.jobs.prepare import SplitSettings, load_cohort, prepare_split_tables
 from hazardloom.jobs.stages import run_stages
+from hazardloom.jobs.study_cohorts import StudyFiles
+from hazardloom.jobs.study_models import train_study_models
 from hazardloom.jobs.training import run_study, train_baselines
 from hazardloom.models.cox import CoxModel, regularization_path
 from hazardloom.models.cox_groups import fit_cox_by_group
@@ -15,7 +18,13 @@ from hazardloom.operators.cohort import Cohort, build_cohort
 from hazardloom.operators.concordance import concordance
 from hazardloom.operators.features import FeatureTable
 from hazardloom.operators.grid_concordance import approximate_concordance
-from hazardloom.operators.kaplan_meier import event_table, kaplan_meier, summarize_curves, survival_at
+from hazardloom.operators.kaplan_meier import (
+    approximate_curves,
+    event_table,
+    kaplan_meier,
+    summarize_curves,
+    survival_at,
+)
 from hazardloom.operators.logrank import logrank_test, logrank_tests
 from hazardloom.operators.pairwise import pairwise_logrank
 from hazardloom.operators.risk_groups import score_distribution, split_risk_groups
@@ -25,7 +34,7 @@ from hazardloom.plans.scratch import scratch_scope
 from hazardloom.session import get_session
 from hazardloom.sources.inputs import load_clinical, load_expression, load_table
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "LASSO_SEARCH",
@@ -43,8 +52,10 @@ __all__ = [
     "NeuralCoxModel",
     "SearchSettings",
     "SplitSettings",
+    "StudyFiles",
     "Training",
     "approximate_concordance",
+    "approximate_curves",
     "assign_folds",
     "build_cohort",
     "concordance",
@@ -54,6 +65,7 @@ __all__ = [
     "kaplan_meier",
     "leave_one_group_out",
     "load_clinical",
+    "load_cohort",
     "load_expression",
     "load_table",
     "logrank_test",
@@ -65,6 +77,7 @@ __all__ = [
     "prepare_split_tables",
     "proportional_hazards_test",
     "regularization_path",
+    "run_endpoint_study",
     "run_stages",
     "run_study",
     "score_distribution",
@@ -75,6 +88,8 @@ __all__ = [
     "summarize_curves",
     "survival_at",
     "train_baselines",
+    "train_from_files",
+    "train_study_models",
     "tune_cox",
     "tune_network",
 ]

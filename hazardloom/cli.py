@@ -13,17 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardloom import __version__
 from hazardloom.errors import HazardloomError
 from hazardloom.jobs.enhance import enhance_export
+from hazardloom.jobs.own_tables import train_from_files
 from hazardloom.jobs.prepare import SplitSettings, prepare_split_tables
 from hazardloom.jobs.reports import MODEL_NAMES, write_model_summary, write_study_report, write_survival_report
 from hazardloom.jobs.settings import StudySettings
 from hazardloom.jobs.stages import STAGE_NAMES, run_stages
 from hazardloom.jobs.training import run_study, train_from_split_tables
+from hazardloom.models.cox_search import SearchSettings
+from hazardloom.models.neural import NetworkGrid
 from hazardloom.operators.kaplan_meier import summarize_curves
 from hazardloom.plans.scratch import small_table
 from hazardloom.session import get_session
 
 _SHOWN_ROWS = 30
 _WIDEST_TABLE = 6
+_TEXT_SETTINGS = (
+    "clinical_separator",
+    "patient_column",
+    "time_column",
+    "status_column",
+    "stratify",
+    "gene_column",
+    "comment",
+)
 
 
 def _study_arguments(options: argparse.Namespace) -> tuple[str, str, str, SplitSettings]:
@@ -32,7 +44,8 @@ def _study_arguments(options: argparse.Namespace) -> tuple[str, str, str, SplitS
         max_features=options.max_features or None,
         seed=options.seed,
         primary_tumor_only=not options.all_sample_types,
-        clinical_separator=options.clinical_separator,
+        keep_columns=options.keep_columns,
+        **{name: getattr(options, name) or None for name in _TEXT_SETTINGS},
     )
     output = options.output or f"output/{PurePosixPath(options.clinical).parent.name}"
     return options.clinical, options.expression, output, settings
@@ -49,14 +62,22 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return prepare_split_tables(spark, *_study_arguments(options)).merged.frame.groupBy("subset").count()
 
 
+def _search_settings(options: argparse.Namespace) -> SearchSettings | NetworkGrid:
+    grids = {name: getattr(options, name) for name in ("penalizers", "fine_penalizers") if getattr(options, name)}
+    if grids and options.model == "deep":
+        raise ValueError("A network has no penalizers; give its grid in a settings file.")
+    return replace(getattr(StudySettings(()), options.model), one_se=not options.no_one_se, **grids)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Tune and fit one model on stored split tables."""
-    settings = replace(getattr(StudySettings(()), options.model), one_se=not options.no_one_se)
-    if options.penalizers:
-        if options.model == "deep":
-            raise ValueError("A network has no penalizers; give its grid in a settings file.")
-        settings = replace(settings, penalizers=options.penalizers)
-    return train_from_split_tables(spark, options.output, settings).tables["summary"]
+    return train_from_split_tables(spark, options.output, _search_settings(options)).tables["summary"]
+
+
+def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Tune and fit one model on your own train and test CSV files."""
+    paths = options.train, options.test, options.output
+    return train_from_files(spark, *paths, _search_settings(options), sort_by=options.sort_by).tables["summary"]
 
 
 def _summary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,13 +126,18 @@ def _parser() -> argparse.ArgumentParser:
         study.add_argument("--test-size", type=float, default=defaults.test_size)
         study.add_argument("--max-features", type=int, default=defaults.max_features, help="0 keeps everything")
         study.add_argument("--seed", type=int, default=defaults.seed)
-        study.add_argument("--clinical-separator")
+        for name in _TEXT_SETTINGS:
+            study.add_argument(f"--{name.replace('_', '-')}", default=getattr(defaults, name))
+        study.add_argument("--keep-columns", action="store_true", help="let further columns compete with the genes")
         study.add_argument("--all-sample-types", action="store_true", help="admit more than primary tumours")
 
-    train = command(_train, "output")
-    train.add_argument("model", choices=MODEL_NAMES)
-    train.add_argument("--penalizers", type=float, nargs="+", help="the coarse grid")
-    train.add_argument("--no-one-se", action="store_true", help="choose the best mean, not the simplest near it")
+    fit = command(_fit, "train", "test", "output")
+    fit.add_argument("--sort-by", default="p_value", metavar="COLUMN", help="orders the top effects")
+    for search in (command(_train, "output"), fit):
+        search.add_argument("model", choices=MODEL_NAMES)
+        search.add_argument("--penalizers", type=float, nargs="+", help="the coarse grid")
+        search.add_argument("--fine-penalizers", type=float, nargs="+", help="instead of steps around the best")
+        search.add_argument("--no-one-se", action="store_true", help="choose the best mean, not the simplest near it")
     command(_summary, "output")
     report = command(_report, "output")
     report.add_argument("--model", choices=MODEL_NAMES)

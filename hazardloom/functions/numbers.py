@@ -24,6 +24,11 @@ def finite_sql(formula: str) -> str:
     return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
+def log_bin_sql(value: str, unit: float, per_factor_e: int, outermost: int) -> str:
+    """A bin number that rises with the value: evenly within ``unit`` of zero, and with the logarithm beyond."""
+    return f"int(sign({value}) * least(ceil({per_factor_e} * log1p(least(abs({value}), 1e200) / {unit})), {outermost}))"
+
+
 def chi_square_tail_sql(statistic: str) -> str:
     """Upper tail of the chi-square distribution with one degree of freedom, to about 13 digits.
 

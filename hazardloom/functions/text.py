@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardloom.functions.numbers import finite
-from hazardloom.functions.sql import column
+from hazardloom.functions.numbers import finite, finite_sql
+from hazardloom.functions.sql import column, quoted, text_literal
 
 # What clinical exports write into a cell whose value is unknown.
 UNKNOWN_MARKS = ("", "'--", "--")
@@ -14,6 +16,8 @@ UNKNOWN_MARKS = ("", "'--", "--")
 WHITE_SPACE = r"\p{IsWhite_Space}"
 _PADDING = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"^{WHITE_SPACE}*+({_DECIMAL}){WHITE_SPACE}*+\z"
+_NUMERIC_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
 
 def trimmed(cell: Column | str) -> Column:
@@ -23,4 +27,13 @@ def trimmed(cell: Column | str) -> Column:
 
 def to_number(cell: Column | str) -> Column:
     """The cell as a finite double, or null. Stricter than a cast, which would read ``30d`` as 30."""
-    return finite(F.regexp_extract(column(cell), rf"^{WHITE_SPACE}*+({_DECIMAL}){WHITE_SPACE}*+\z", 1))
+    return finite(F.regexp_extract(column(cell), _NUMBER, 1))
+
+
+def numbers_sql(frame: DataFrame, names: Sequence[str]) -> str:
+    """The named columns as one array of finite doubles and nulls. Text is read as ``to_number`` reads it."""
+    texts = {name for name, kind in frame.dtypes if not kind.startswith(_NUMERIC_TYPES)}
+    pattern = text_literal(_NUMBER)
+    cells = (f"regexp_extract(string({quoted(name)}), {pattern}, 1)" if name in texts else quoted(name) for name in names)
+    numbers = ", ".join(f"try_cast({cell} AS double)" for cell in cells)
+    return f"transform(cast(array({numbers}) AS array<double>), number -> {finite_sql('number')})"

@@ -53,10 +53,12 @@ class FirstRecords:
     def merge_by_year(self, clinical: DataFrame) -> list[str]:
         """Merge each calendar year of ``updated_at`` as a delivery, undated rows last. Returns the new ones."""
         require_columns(clinical, "updated_at")
-        year = F.year("updated_at")
-        years = [row[0] for row in clinical.select(year).distinct().collect()]
+        years = [row[0] for row in clinical.select(F.year("updated_at")).distinct().collect()]
+        # A range of the column itself reaches the scan, which a condition on its year would not.
         deliveries = {
-            "undated" if number is None else str(number): clinical.where(year.eqNullSafe(number))
-            for number in sorted(years, key=lambda number: (number is None, number))
+            str(year): clinical.where(f"updated_at >= make_date({year}, 1, 1) AND updated_at < make_date({year + 1}, 1, 1)")
+            for year in sorted(set(years) - {None})
         }
+        if None in years:
+            deliveries["undated"] = clinical.where("updated_at IS NULL")
         return [name for name, rows in (deliveries or {"empty": clinical}).items() if self.merge(name, rows)]

@@ -22,27 +22,28 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 class Block:
     """Rows from the longest duration to the shortest, censored before events, so that risk sets are prefixes.
 
-    ``labels`` holds further numbers per row, such as its folds. Blocks that share a ``tie`` hold nothing but
-    parts of the events at one and the same duration.
+    ``labels`` holds further numbers per row, such as its folds, and ``draw`` is a hash of its key. Blocks that share
+    a ``tie`` hold nothing but parts of the events at one and the same duration.
     """
 
     duration: np.ndarray
     event: np.ndarray
     features: np.ndarray
     labels: np.ndarray
+    draw: np.ndarray
     number: int = 0
-    tie: int | None = None
+    tie: float | None = None
 
     @classmethod
     def from_arrow(cls, rows: pa.Table) -> Block:
         """``labels`` are optional, and so is ``draw``, a number that puts rows with equal outcomes in a fixed order."""
         duration, event = rows["duration"].to_numpy(), rows["event"].to_numpy()
         labels = to_matrix(rows["labels"]) if "labels" in rows.column_names else np.empty((len(rows), 0))
-        draws = [rows["draw"].to_numpy()] if "draw" in rows.column_names else []
-        return cls(duration, event, to_matrix(rows["features"]), labels).take(np.lexsort((*draws, event, -duration)))
+        draw = rows["draw"].to_numpy() if "draw" in rows.column_names else np.arange(len(rows))
+        return cls(duration, event, to_matrix(rows["features"]), labels, draw).take(np.lexsort((draw, event, -duration)))
 
     def take(self, rows: np.ndarray) -> Block:
-        arrays = ("duration", "event", "features", "labels")
+        arrays = ("duration", "event", "features", "labels", "draw")
         return replace(self, **{name: getattr(self, name)[rows] for name in arrays})
 
 
@@ -72,7 +73,10 @@ class Rows:
 
 @dataclass(frozen=True)
 class Moments:
-    """Per column of a matrix with gaps: count, mean, sum of squared deviations, range and number above zero."""
+    """Per column of a matrix with gaps: count, mean, sum of squared deviations, range and number above zero.
+
+    ``checksum`` is a sum with random weights for the rows, which only columns with equal values have in common.
+    """
 
     n_rows: int
     n_events: int
@@ -82,6 +86,7 @@ class Moments:
     low: np.ndarray
     high: np.ndarray
     positive: np.ndarray
+    checksum: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray, event: np.ndarray) -> Moments:
@@ -98,6 +103,7 @@ class Moments:
             low=np.fmin.reduce(values, axis=0, initial=np.inf),
             high=np.fmax.reduce(values, axis=0, initial=-np.inf),
             positive=(values > 0).sum(axis=0),
+            checksum=(deviations * np.random.default_rng(0).random((len(values), 1))).sum(axis=0),
         )
 
     def __add__(self, other: Moments) -> Moments:
@@ -112,6 +118,7 @@ class Moments:
             low=np.minimum(self.low, other.low),
             high=np.maximum(self.high, other.high),
             positive=self.positive + other.positive,
+            checksum=self.checksum + other.checksum,
         )
 
     def variance(self, ddof: int = 1) -> np.ndarray:

@@ -21,7 +21,7 @@ class Surroundings:
     """What a block must know of the others: the risk of all later rows, and about the tie it is a part of."""
 
     later_risk: np.ndarray
-    tie: int | None = None
+    tie: float | None = None
     tie_risk: np.ndarray | None = None
     tie_size: int = 0
     steps_before: int = 0
@@ -36,7 +36,7 @@ class RiskSums:
     and ``c`` the share of its tie that is still at risk. ``cross`` sums the risk sets' ``first`` over ``r²``.
     """
 
-    tie: int | None
+    tie: float | None
     log_likelihood: np.ndarray
     gradient: np.ndarray
     first: np.ndarray

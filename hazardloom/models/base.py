@@ -1,14 +1,12 @@
-"""What the risk models share: screening features per fit, scoring, and measuring held-out concordance."""
+"""What the risk models share: screening features per fit, and scoring."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from hazardloom.operators.concordance import concordance
 from hazardloom.operators.features import FeatureTable, impute_medians
 from hazardloom.operators.screening import VARIANCE_DECIMALS, FeatureRule
 from hazardloom.plans.blocks import Blocks, OneBlock
-from hazardloom.plans.quantiles import quantiles
-from hazardloom.plans.sizing import GroupBound
 
 NO_FEATURE = "no_usable_feature"
 NO_ROW = "no_complete_row"
@@ -33,7 +29,7 @@ _EXPLANATIONS = {
     ONE_CLASS: "Only one event class is among the rows to fit on.",
     NOT_CONVERGED: "The fit did not converge. Features may be collinear or separate the outcomes; try a penalizer.",
 }
-_MOMENT_BYTES = 48
+_MOMENT_BYTES = 56
 
 
 def raise_failure(reason: str | None) -> None:
@@ -60,7 +56,7 @@ def _for_each(measure: Callable, items: Sequence, block: Block) -> list:
     return [measure(item, block) for item in items]
 
 
-def _profile(rule: FeatureRule, rows: Rows, block: Block) -> Moments:
+def profile_rows(rule: FeatureRule, rows: Rows, block: Block) -> Moments:
     mask = rows.mask(block)
     values = block.features.compress(mask, axis=0)
     if rule.log_transform:
@@ -74,7 +70,8 @@ def screen_features(
     """Apply the rule to every subset of rows in one pass: the chosen columns by rank, and which are logged."""
     distinct, width = list(dict.fromkeys(subsets)), len(names)
     chosen = {}
-    for rows, moments in zip(distinct, sum_moments(blocks, partial(_profile, rule), distinct, 2 * width), strict=True):
+    profiles = sum_moments(blocks, partial(profile_rows, rule), distinct, 2 * width)
+    for rows, moments in zip(distinct, profiles, strict=True):
         is_signed = moments.low[:width] < 0
         is_logged = ~is_signed & rule.log_transform
         source = np.arange(width) + width * is_logged
@@ -87,9 +84,10 @@ def screen_features(
 
 
 class RiskModel(ABC):
-    """A model whose scores rise with the hazard."""
+    """A model whose scores rise with the hazard. Cases are ranked by the log-risk, which cannot overflow."""
 
     score_column = "risk_score"
+    log_risk_column = "log_risk"
 
     @property
     @abstractmethod
@@ -98,7 +96,7 @@ class RiskModel(ABC):
 
     @abstractmethod
     def _with_scores(self, table: FeatureTable) -> DataFrame:
-        """Add ``score_column`` to a table that has exactly the model's features."""
+        """Add the score and the log-risk to a table that has exactly the model's features."""
 
     def predict(self, table: FeatureTable, batch_by: Sequence[str] = (), medians: DataFrame | None = None) -> DataFrame:
         """The table's rows with their score and ``n_imputed``. Gaps are filled as ``impute_medians`` does.
@@ -112,70 +110,4 @@ class RiskModel(ABC):
     def concordance(self, table: FeatureTable) -> float | None:
         """Harrell's concordance on the rows that have an outcome; None if no pair is comparable."""
         scored = self.predict(table.with_frame(valid_outcomes(table.frame)))
-        return concordance(scored, self.score_column).first().c_index
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """Models fitted without the ``held_out`` rows. ``log_risks`` maps their ``columns`` to one row per model."""
-
-    held_out: Rows
-    columns: np.ndarray
-    n_models: int
-    log_risks: Callable[[np.ndarray], np.ndarray]
-
-
-class HeldOutSets:
-    """The held-out sets of a validation, each of which is scored as a batch of its own."""
-
-    def __init__(self, blocks: Blocks, held_out: Sequence[Rows], width: int) -> None:
-        self._blocks = blocks
-        moments = sum_moments(blocks, partial(_profile, FeatureRule()), held_out, width)
-        self.sizes = {subset: own.n_rows for subset, own in zip(held_out, moments, strict=True)}
-        gaps = [np.flatnonzero((own.count > 0) & (own.count < own.n_rows)) for own in moments]
-        medians = np.full(len(held_out) * width, np.nan)
-        if any(map(len, gaps)):
-            count_values = partial(_count_values, held_out, gaps)
-            with blocks.rows(count_values, "slot bigint, value double, copies bigint") as counts:
-                # At most one row per held-out set and feature.
-                for row in quantiles(counts, ["slot"], "value", {"median": 0.5}, copies="copies").collect():
-                    medians[row.slot] = row.median
-        self._medians = dict(zip(held_out, medians.reshape(len(held_out), width), strict=True))
-
-    def concordances(self, scorers: Sequence[Scorer]) -> list[list[float | None]]:
-        """For each scorer, the held-out concordance of each of its models; None where there is none."""
-        *firsts, n_models = np.cumsum([0, *(scorer.n_models for scorer in scorers)]).tolist()
-        work = partial(_score_block, list(zip(firsts, scorers, strict=True)), self._medians)
-        with self._blocks.rows(work, "fit int, duration double, event int, score double") as scores:
-            counted = concordance(scores, "score", ["fit"], group_bound=GroupBound(max(self.sizes.values()), n_models))
-            found = dict(counted.select("fit", "c_index").collect())
-        spans = zip(firsts, scorers, strict=True)
-        return [[found.get(first + index) for index in range(scorer.n_models)] for first, scorer in spans]
-
-
-def _count_values(held_out: Sequence[Rows], gaps: Sequence[np.ndarray], block: Block) -> Iterator[pa.RecordBatch]:
-    """The distinct values of each set's features that have gaps. ``slot`` numbers the pairs of set and feature."""
-    for number, (subset, columns) in enumerate(zip(held_out, gaps, strict=True)):
-        features = block.features.compress(subset.mask(block), axis=0)
-        counted = [np.unique(features[:, column], return_counts=True) for column in columns]
-        if counted:
-            values, copies = zip(*counted, strict=True)
-            slots = (number * features.shape[1] + columns).repeat(list(map(len, values)))
-            yield pa.record_batch({"slot": slots, "value": np.concatenate(values), "copies": np.concatenate(copies)})
-
-
-def _score_block(
-    scorers: Sequence[tuple[int, Scorer]], medians: dict[Rows, np.ndarray], block: Block
-) -> Iterator[pa.RecordBatch]:
-    for first, scorer in scorers:
-        own = block.take(scorer.held_out.mask(block))
-        values = own.features.take(scorer.columns, axis=1)
-        scores = scorer.log_risks(np.where(np.isnan(values), medians[scorer.held_out][scorer.columns], values))
-        yield pa.record_batch(
-            {
-                "fit": np.arange(first, first + scorer.n_models, dtype=np.int32).repeat(len(values)),
-                "duration": np.tile(own.duration, scorer.n_models),
-                "event": np.tile(own.event.astype(np.int32), scorer.n_models),
-                "score": scores.astype(np.float64).ravel(),
-            }
-        )
+        return concordance(scored, self.log_risk_column).first().c_index

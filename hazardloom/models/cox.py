@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardloom.errors import ModelNotFittedError
+from hazardloom.errors import DataValidationError, ModelNotFittedError
 from hazardloom.functions.numbers import with_wald_statistics
 from hazardloom.functions.sql import named
 from hazardloom.kernels.block import Rows
@@ -35,7 +35,8 @@ class CoxModel(RiskModel):
 
     ``fit`` chooses features by the ``rule`` on all rows (without a rule it takes them all), then fits on the rows
     that have an outcome and every chosen feature. The penalty acts on standardised features; coefficients are
-    reported per original unit.
+    reported per original unit. A feature that proves constant on those rows is left out of a penalised model, and
+    refused by an unpenalised one. A score too large for a double is Infinity; its ``log_risk`` stays finite.
     """
 
     def __init__(self, penalizer: float = 0.0, l1_ratio: float = 0.0, rule: FeatureRule | None = LINEAR_RULE) -> None:
@@ -54,6 +55,9 @@ class CoxModel(RiskModel):
     def adopt(self, result: CoxFit, table: FeatureTable) -> CoxModel:
         """Take over a precise fit that was made on ``table`` as part of a larger job."""
         raise_failure(result.failure)
+        constant = [table.names[column] for column in result.design.screened[~result.design.varies]]
+        if constant and not self.penalty.penalizer:
+            raise DataValidationError(f"Constant on the fitted rows, so without an estimate: {', '.join(constant)}")
         self._result, self._names, self._spark = result, table.names, table.frame.sparkSession
         return self
 
@@ -94,7 +98,8 @@ class CoxModel(RiskModel):
 
     def _with_scores(self, table: FeatureTable) -> DataFrame:
         signature = Signature(self.features, self.result.coefs.tolist(), self.result.design.mean.tolist())
-        return table.frame.withColumn(self.score_column, F.expr(f"exp({signature.log_risk_sql(table)})"))
+        linear = table.frame.withColumn(self.log_risk_column, F.expr(signature.log_risk_sql(table)))
+        return linear.withColumn(self.score_column, F.exp(self.log_risk_column))
 
 
 def regularization_path(

@@ -6,7 +6,7 @@ risk, which tells every block how much risk outlives it. The second sums the lik
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,26 +19,30 @@ from hazardloom.kernels.newton import Ascent, Penalty
 from hazardloom.kernels.risk_sets import RiskSums, Surroundings, condense, sum_risk_sets
 from hazardloom.models.base import NO_FEATURE, NOT_CONVERGED, refusal, screen_features, sum_moments
 from hazardloom.operators.screening import FeatureRule
+from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, OneBlock
 
-# Every block reports a matrix with this many rows and columns, so the number of features needs a bound.
-MAX_FEATURES = 2048
 # A feature counts as selected if its coefficient per original unit is larger than this.
 SELECTION_THRESHOLD = 1e-4
 # Under an L1 penalty, a standardised coefficient below this is zero.
 _NEGLIGIBLE = 1e-6
-_EASY_L1 = 0.03
+# With fewer events for each feature, a weak L1 penalty is hard to reach from zero, but easy from this one down.
+_EASY_EVENTS, _EASY_L1 = 3, 0.03
 
 
 @dataclass(frozen=True)
 class Design:
-    """The rows and standardised columns of a fit. Rows need all ``screened`` columns; constant ones aren't fitted."""
+    """The rows and standardised columns of a fit. Rows need all ``screened`` columns; constant ones aren't fitted.
+
+    Fitted columns with equal values have the same number in ``twins``.
+    """
 
     rows: Rows
     screened: np.ndarray
     varies: np.ndarray
     mean: np.ndarray
     scale: np.ndarray
+    twins: np.ndarray
     n_rows: int
     n_events: int
     refusal: str | None
@@ -109,8 +113,9 @@ def make_designs(
     else:
         judged = [Rows()] * len(subsets) if screen_once else subsets
         screened = [columns for columns, _ in screen_features(blocks, judged, names, rule)]
-    if max(map(len, screened)) > MAX_FEATURES:
-        raise DataValidationError(f"A Cox model takes at most {MAX_FEATURES} features; lower max_features.")
+    # Every block reports a square matrix of the features.
+    if isinstance(blocks, Blocks) and max(map(len, screened)) > sizing.limit(blocks.spark, sizing.MAX_COX_FEATURES):
+        raise DataValidationError(f"Too many features for one fit; lower max_features or raise {sizing.MAX_COX_FEATURES}.")
     items = list(zip(subsets, screened, strict=True))
     designs = []
     for (rows, columns), cases in zip(items, sum_moments(blocks, _case_moments, items, len(names)), strict=True):
@@ -118,12 +123,13 @@ def make_designs(
         varies = scale > 0
         reason = refusal(len(columns), cases) or (None if varies.any() else NO_FEATURE)
         sizes = (cases.n_rows, cases.n_events)
-        designs.append(Design(rows, columns, varies, cases.mean[varies], scale[varies], *sizes, reason))
+        _, twins = np.unique(np.column_stack([cases.mean, scale, cases.checksum])[varies], axis=0, return_inverse=True)
+        designs.append(Design(rows, columns, varies, cases.mean[varies], scale[varies], twins, *sizes, reason))
     return designs
 
 
 @np.errstate(over="ignore")
-def _block_totals(requests: Sequence[Request], block: Block) -> tuple[int, int | None, list[np.ndarray]]:
+def _block_totals(requests: Sequence[Request], block: Block) -> tuple[int, float | None, list[np.ndarray]]:
     """The block's number and tie and, per request, its number of rows followed by its risk at each point."""
     totals = []
     for request in requests:
@@ -134,24 +140,33 @@ def _block_totals(requests: Sequence[Request], block: Block) -> tuple[int, int |
 
 @dataclass(frozen=True)
 class _Timeline:
-    """The totals of all blocks, by unit of time: a unit is one block, or all the blocks of a shared tie."""
+    """The totals of all blocks, by unit of time: a unit is one block, or all the blocks of a shared tie.
+
+    Per request, ``own`` and ``later`` have a row for each unit, and ``before`` has each block's earlier rows in its unit.
+    """
 
     places: dict[int, int]
     units: np.ndarray
-    totals: list[np.ndarray]
+    own: list[np.ndarray]
+    later: list[np.ndarray]
+    before: list[np.ndarray]
 
     @classmethod
     def measure(cls, blocks: Blocks, requests: Sequence[Request]) -> _Timeline:
-        numbers, ties, totals = zip(*blocks.each(partial(_block_totals, requests)), strict=True)
+        numbers, ties, by_block = zip(*blocks.each(partial(_block_totals, requests)), strict=True)
         is_new = [tie is None or tie != before for tie, before in zip(ties, (None, *ties[:-1]), strict=True)]
+        units, firsts = np.cumsum(is_new) - 1, np.flatnonzero(is_new)
+        totals = [np.array(request) for request in zip(*by_block, strict=True)]
+        own = [np.add.reduceat(request, firsts) for request in totals]
+        later = [np.vstack([request[:0:-1].cumsum(axis=0)[::-1], np.zeros_like(request[:1])]) for request in own]
+        earlier = [request[:, 0].cumsum() - request[:, 0] for request in totals]
         places = {number: place for place, number in enumerate(numbers)}
-        return cls(places, np.cumsum(is_new), [np.array(own) for own in zip(*totals, strict=True)])
+        return cls(places, units, own, later, [rows - rows[firsts][units] for rows in earlier])
 
     def around(self, block: Block, request_no: int) -> Surroundings:
-        place, totals = self.places[block.number], self.totals[request_no]
-        first, end = (np.searchsorted(self.units, self.units[place], side) for side in ("left", "right"))
-        own, later = totals[first:end].sum(axis=0), totals[end:].sum(axis=0)
-        return Surroundings(later[1:], block.tie, own[1:], int(own[0]), int(totals[first:place, 0].sum()))
+        place = self.places[block.number]
+        own, later = self.own[request_no][self.units[place]], self.later[request_no][self.units[place]]
+        return Surroundings(later[1:], block.tie, own[1:], int(own[0]), int(self.before[request_no][place]))
 
 
 def _block_sums(requests: Sequence[Request], timeline: _Timeline | None, block: Block) -> list[list[RiskSums]]:
@@ -217,6 +232,8 @@ def _fit_in_step(
     def outcome(design: Design, penalty: Penalty, ascent: Ascent) -> CoxFit:
         if not ascent.has_converged:
             return CoxFit(design, penalty, NOT_CONVERGED)
+        # Under an L1 penalty equal columns can divide their effect in any way. They get equal parts.
+        ascent.trial = (np.bincount(design.twins, ascent.trial) / np.bincount(design.twins))[design.twins]
         is_zero = np.abs(ascent.trial) < (_NEGLIGIBLE if penalty.penalizer * penalty.l1_ratio else 0)
         covariance = ascent.covariance() if precise else None
         coefs = np.where(is_zero, 0.0, ascent.trial)
@@ -228,19 +245,33 @@ def _fit_in_step(
     ]
 
 
-def _fit_path(
-    penalties: Sequence[Penalty], precise: bool, block: OneBlock, item: tuple[Design, np.ndarray]
-) -> list[CoxFit]:
-    """Within a task passes are free, so go from the strongest penalty down, each fit starting at the last."""
-    design, start = item
+def _fit_along_path(
+    blocks: Blocks | OneBlock,
+    designs: Sequence[Design],
+    starts: Sequence[np.ndarray],
+    penalties: Sequence[Penalty],
+    precise: bool,
+) -> list[list[CoxFit]]:
+    """Go from the strongest penalty down, each fit starting where the last one ended."""
     path, fits = sorted(penalties, key=lambda own: -own.penalizer), {}
-    # With few rows, a weak L1 penalty is hard to reach from zero and easy from a stronger one.
-    while not start.any() and 0 < path[0].penalizer * path[0].l1_ratio < _EASY_L1:
+    while not all(map(np.any, starts)) and 0 < path[0].penalizer * path[0].l1_ratio < _EASY_L1:
         path.insert(0, replace(path[0], penalizer=4 * path[0].penalizer))
     for penalty in path:
-        [[fits[penalty]]] = _fit_in_step(block, [design], [start], [penalty], precise)
-        start = start if fits[penalty].failure else fits[penalty].standardized
-    return [fits[penalty] for penalty in penalties]
+        fits[penalty] = [fit for (fit,) in _fit_in_step(blocks, designs, starts, [penalty], precise)]
+        starts = [start if fit.failure else fit.standardized for start, fit in zip(starts, fits[penalty], strict=True)]
+    return [list(own) for own in zip(*(fits[penalty] for penalty in penalties), strict=True)]
+
+
+def _fit_all(
+    penalties: Sequence[Penalty], precise: bool, blocks: Blocks | OneBlock, items: dict[int, tuple[Design, np.ndarray]]
+) -> dict[int, list[CoxFit]]:
+    """The schedule depends on the design alone: all penalties at once, or one by one where events are scarce."""
+    fitted = {}
+    for is_easy, fit in ((True, _fit_in_step), (False, _fit_along_path)):
+        own = {no: item for no, item in items.items() if (item[0].n_events >= _EASY_EVENTS * len(item[1])) == is_easy}
+        if own:
+            fitted |= zip(own, fit(blocks, *zip(*own.values(), strict=True), penalties, precise), strict=True)
+    return fitted
 
 
 def fit_designs(
@@ -255,17 +286,17 @@ def fit_designs(
 
     Only ``precise`` fits come with a covariance. ``near`` gives each design an earlier fit to start from.
     """
-    usable = [number for number, design in enumerate(designs) if not design.refusal]
-    own = [designs[number] for number in usable]
-    starts = [
-        near[number].standardized if near and not near[number].failure else np.zeros(len(designs[number].columns))
-        for number in usable
-    ]
+    earlier = [None if fit.failure else fit.standardized for fit in near] if near else [None] * len(designs)
+    items = {
+        number: (design, np.zeros(len(design.columns)) if start is None else start)
+        for number, (design, start) in enumerate(zip(designs, earlier, strict=True))
+        if not design.refusal
+    }
+    fit_all = partial(_fit_all, penalties, precise)
     if isinstance(blocks, Blocks) and blocks.is_single:
-        fitted = blocks.spread(partial(_fit_path, penalties, precise), list(zip(own, starts, strict=True)))
+        found = ChainMap(*blocks.spread(fit_all, [{number: item} for number, item in items.items()]))
     else:
-        fitted = _fit_in_step(blocks, own, starts, penalties, precise)
-    found = dict(zip(usable, fitted, strict=True))
+        found = fit_all(blocks, items)
     return [
         found.get(number) or [CoxFit(design, penalty, design.refusal) for penalty in penalties]
         for number, design in enumerate(designs)

@@ -23,7 +23,7 @@ from hazardloom.plans.scratch import materialize
 
 
 def _measured_cells(cohort: Cohort) -> DataFrame:
-    return cohort.cells("duration", "event").where("value IS NOT NULL")
+    return cohort.cells("profile_id", "duration", "event").where("value IS NOT NULL")
 
 
 def _by_panel(cells: DataFrame, n_patients: int, n_genes: int, screen: Callable[..., DataFrame]) -> DataFrame:
@@ -51,8 +51,7 @@ def concordance_screen(cohort: Cohort) -> DataFrame:
     def screen(cells: DataFrame, group_bound: sizing.GroupBound | None) -> DataFrame:
         return concordance(cells, "value", ["feature"], group_bound=group_bound)
 
-    n_genes = cohort.expression.select("gene_id").distinct().count()
-    return _by_panel(_measured_cells(cohort), cohort.n_patients, n_genes, screen)
+    return _by_panel(_measured_cells(cohort), cohort.n_patients, len(cohort.matrix.names), screen)
 
 
 def cox_screen(cohort: Cohort, rule: FeatureRule = LINEAR_RULE) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ from hazardloom.operators import layouts
 from hazardloom.operators.records import first_known_values, first_rows, nullify_unknown
 from hazardloom.plans.scratch import materialize
 
+# The columns that are made on the way from an export to the split tables.
+COHORT_COLUMNS = (
+    *("row_no", "patient", "duration", "event", "subset", "features"),
+    *("profile_id", "sample_barcode", "n_candidates", "is_primary"),
+)
+
 
 def valid_outcomes(frame: DataFrame, duration: str = "duration", event: str = "event") -> DataFrame:
     """The rows with a finite duration and an event of 0 or 1, which become columns ``duration`` and ``event``."""
@@ -103,29 +111,36 @@ def normalize_survival(survival: DataFrame, time: str = "os_time", status: str =
     return valid
 
 
-def first_valid_outcomes(parsed: DataFrame, patient: str, order: str = "row_no") -> DataFrame:
-    """Per ``patient`` of a parsed survival export, the duration and event of the first valid row."""
+def first_valid_outcomes(parsed: DataFrame, patient: str, order: str = "row_no", keep: Sequence[str] = ()) -> DataFrame:
+    """Per ``patient`` of a parsed survival export, the duration, event and ``keep`` columns of the first valid row."""
     require_columns(parsed, patient, order)
-    rows = parsed.selectExpr(f"{quoted(patient)} AS patient", quoted(order), "duration", "event").dropna()
-    return first_rows(rows, ["patient"], order).drop(order)
+    rows = parsed.selectExpr(f"{quoted(patient)} AS patient", quoted(order), "duration", "event", *map(quoted, keep))
+    return first_rows(rows.dropna(subset=["patient", "duration", "event"]), ["patient"], order).drop(order)
 
 
 def patient_outcomes(
-    export: DataFrame, *, patient: str | None = None, time: str | None = None, status: str | None = None
+    export: DataFrame,
+    *,
+    patient: str | None = None,
+    time: str | None = None,
+    status: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One outcome per patient from either export; the columns tell which one it is.
 
-    ``patient``, ``time`` and ``status`` name the columns of a survival export that doesn't use the usual ones.
+    ``patient``, ``time`` and ``status`` name the columns of any other endpoint. A table with such columns also gives
+    those of ``keep`` that it has, unless a cohort has a column of that name itself.
     """
-    columns = export.columns
+    columns, is_named = export.columns, bool(time or status)
     usual_times, usual_statuses = zip(layouts.PORTAL_SURVIVAL, layouts.PLAIN_SURVIVAL, strict=True)
     time = time or layouts.first_present(columns, usual_times)
     status = status or layouts.first_present(columns, usual_statuses)
-    if layouts.wide_layout(columns) is layouts.PORTAL_LAYOUT or not (time or status):
+    if (layouts.wide_layout(columns) is layouts.PORTAL_LAYOUT and not is_named) or not (time or status):
         return clinical_outcomes(export)
     patient = patient or layouts.first_present(columns, ("patient_barcode", *layouts.SURVIVAL_PATIENT))
     valid = normalize_survival(export, time or usual_times[0], status or usual_statuses[0])
-    return first_valid_outcomes(valid, patient or "patient_barcode")
+    further = [name for name in valid.columns if name in keep and name != patient and name.lower() not in COHORT_COLUMNS]
+    return first_valid_outcomes(valid, patient or "patient_barcode", keep=further)
 
 
 def reconcile_outcomes(clinical: DataFrame, survival: DataFrame) -> DataFrame:

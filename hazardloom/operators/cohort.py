@@ -1,13 +1,15 @@
 """Joining patients' outcomes one to one with their expression profiles.
 
-A cohort is a narrow table of patients beside the long table of expression cells. Cells are gathered into
-vectors only after the genes have been chosen, so the matrix is never shuffled as a whole.
+A cohort is a narrow table of patients beside the long table of expression cells. No single cell is shuffled or
+joined to a patient: the wanted genes are filtered at the scan and packed per profile, and only packed rows move.
+Whatever needs all genes packs them once, and reads the stored result from then on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +17,18 @@ from pyspark.sql import functions as F
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.barcodes import is_primary_tumor, patient_from_barcode
 from hazardloom.functions.numbers import finite_sql
-from hazardloom.functions.sql import named, quoted_list
+from hazardloom.functions.sql import named, quoted, quoted_list
 from hazardloom.operators.clinical import require_both_classes
 from hazardloom.operators.features import FeatureTable, collect_features, collect_vectors, ranked_names
 from hazardloom.operators.screening import LINEAR_RULE, FeatureRule, profile_features, select_features
+from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import materialize, small_table
 
 PROFILE = ["profile_id", "sample_barcode"]
 
+_ID_BYTES = 16
+
 
 def expression_cells(expression: DataFrame) -> DataFrame:
     """The expression table as the cells that feature operators take: ``feature`` and a finite or null ``value``."""
@@ -35,6 +40,18 @@ def count_profiles(expression: DataFrame) -> int:
     return expression.select("profile_id").distinct().count()
 
 
+def all_genes(expression: DataFrame) -> tuple[str, ...]:
+    """Every gene of the expression table, in code-point order."""
+    return tuple(sorted(row.gene_id for row in collect_features(expression.select("gene_id").dropna().distinct())))
+
+
+def profile_vectors(expression: DataFrame, genes: Sequence[str]) -> DataFrame:
+    """The values of ``genes`` as ``features``, for every profile that has a cell of one."""
+    # The list is bounded by the length of a vector.
+    places = F.broadcast(small_table(expression.sparkSession, enumerate(genes), "position int, feature string"))
+    return collect_vectors(expression_cells(expression).join(places, "feature"), PROFILE, len(genes))
+
+
 def _first_profiles(profiles: DataFrame, by: Sequence[str], is_primary: Column) -> DataFrame:
     """Each patient's first primary-tumour profile and first other profile, with the number of either kind."""
     others = [name for name in profiles.columns if name not in (*by, *PROFILE)]
@@ -90,13 +107,14 @@ class Cohort:
         patients = self.patients.where(condition)
         return Cohort(patients, patients.count(), self.expression)
 
-    def cells(self, *columns: str) -> DataFrame:
-        """The cells of the patients' profiles, each with the named ``columns`` of its patient."""
-        return expression_cells(self.expression).join(self.patients.select(*PROFILE, *columns), PROFILE)
+    @cached_property
+    def matrix(self) -> FeatureTable:
+        """Every patient with all genes, stored."""
+        return self.feature_table(all_genes(self.expression)).stored()
 
-    def all_genes(self) -> tuple[str, ...]:
-        """Every gene of the expression table, in code-point order."""
-        return tuple(sorted(row.gene_id for row in collect_features(self.expression.select("gene_id").distinct())))
+    def cells(self, *columns: str) -> DataFrame:
+        """A cell for every patient and gene, with the named ``columns`` of its patient."""
+        return self.matrix.cells(*columns).drop("position")
 
     def profile_genes(self, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = ()) -> DataFrame:
         """Moments and verdict of each gene among these patients, or within each of their groups."""
@@ -110,17 +128,16 @@ class Cohort:
     def feature_table(self, genes: Sequence[str] | DataFrame) -> FeatureTable:
         """Every patient with the values of ``genes``, which is a list of names or a ranked table of them."""
         names = ranked_names(genes) if isinstance(genes, DataFrame) else tuple(genes)
-        empty = f"array_repeat(double(NULL), {len(names)})"
-        # The list is bounded by MAX_VECTOR_LENGTH.
-        places = F.broadcast(small_table(self.patients.sparkSession, enumerate(names), "position int, feature string"))
-        vectors = collect_vectors(self.cells().join(places, "feature"), PROFILE, len(names))
-        frame = self.patients.join(vectors, PROFILE, "left")
-        filled = frame.select(*self.patients.columns, *named(features=f"coalesce(features, {empty})"))
+        expression, empty = self.expression, f"array_repeat(double(NULL), {len(names)})"
+        if _ID_BYTES * self.n_patients <= sizing.limit(expression.sparkSession, sizing.MAX_BROADCAST_BYTES):
+            expression = expression.join(F.broadcast(self.patients.select("profile_id")), "profile_id", "left_semi")
+        frame = self.patients.join(profile_vectors(expression, names), PROFILE, "left")
+        filled = frame.select(*map(quoted, self.patients.columns), *named(features=f"coalesce(features, {empty})"))
         return FeatureTable(filled, names, "patient")
 
     def model_matrix(self, rule: FeatureRule = LINEAR_RULE) -> FeatureTable:
         """The patients that have every chosen gene; refused unless both event classes are among them."""
-        table = self.feature_table(self.select_genes(rule)).complete_cases()
+        table = self.matrix.select(ranked_names(self.select_genes(rule))).complete_cases()
         stored = materialize(table.frame.select("patient", "duration", "event", "features"), n_events="sum(event)")
         require_both_classes(stored.n_rows, stored.measures["n_events"], "the model matrix")
         return table.with_frame(stored.frame)

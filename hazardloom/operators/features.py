@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import array_literal, named, quoted, text_literal
+from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import quantiles
 from hazardloom.plans.scratch import materialize, small_table
@@ -35,10 +36,9 @@ NEVER_FEATURES = (
     "profile_id",
     "row_no",
 )
-# The longest feature vector, and so the longest list of features that is ever collected or broadcast.
-MAX_VECTOR_LENGTH = 1 << 20
 
 _LANE = 16
+_HAS_GAP = "exists(features, value -> value IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,8 @@ class FeatureTable:
         if tuple(names) == self.names:
             return self
         picks = ", ".join(f"features[{position}]" for position in self.positions(names))
-        return FeatureTable(self.frame.withColumn("features", F.expr(f"array({picks})")), tuple(names), self.key)
+        picked = F.expr(f"cast(array({picks}) AS array<double>)")
+        return FeatureTable(self.frame.withColumn("features", picked), tuple(names), self.key)
 
     def cells(self, *columns: str) -> DataFrame:
         """The long form: ``columns``, ``position``, ``feature`` and ``value`` for every entry of every row."""
@@ -126,9 +127,10 @@ class FeatureTable:
 
 def collect_features(features: DataFrame) -> list[Row]:
     """The rows of a table that has one per feature; refused if they are too many to form a vector."""
-    rows = features.limit(MAX_VECTOR_LENGTH + 1).collect()
-    if len(rows) > MAX_VECTOR_LENGTH:
-        raise DataValidationError(f"A vector holds at most {MAX_VECTOR_LENGTH} features; select some first.")
+    most = sizing.limit(features.sparkSession, sizing.MAX_VECTOR_LENGTH)
+    rows = features.limit(most + 1).collect()
+    if len(rows) > most:
+        raise DataValidationError(f"More than {most} features; select some first, or raise {sizing.MAX_VECTOR_LENGTH}.")
     return rows
 
 
@@ -156,10 +158,18 @@ def collect_vectors(cells: DataFrame, keys: Sequence[str], length: int) -> DataF
     )
 
 
-def feature_medians(table: FeatureTable, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``medians``: the exact median of each feature, null where the group has no value."""
-    medians = quantiles(table.cells(*by), [*by, "position"], "value", {"value": 0.5})
-    return collect_vectors(medians, by, len(table.names)).withColumnRenamed("features", "medians")
+def feature_medians(table: FeatureTable, by: Sequence[str] = (), positions: Sequence[int] | None = None) -> DataFrame:
+    """Per group, ``medians``: the exact median of each feature, or of those at ``positions``; null without a value."""
+    positions = range(len(table.names)) if positions is None else positions
+    cells = table.select([table.names[position] for position in positions]).cells(*by)
+    medians = quantiles(cells, [*by, "position"], "value", {"value": 0.5})
+    placed = medians.withColumn("position", F.expr(f"{array_literal(positions, 'int')}[position]"))
+    return collect_vectors(placed, by, len(table.names)).withColumnRenamed("features", "medians")
+
+
+def _gap_positions(table: FeatureTable) -> list[int]:
+    gaps = "explode(array_compact(transform(features, (value, i) -> if(value IS NULL, i, NULL))))"
+    return sorted(row[0] for row in table.frame.where(_HAS_GAP).selectExpr(gaps).distinct().collect())
 
 
 def impute_medians(table: FeatureTable, by: Sequence[str] = (), medians: DataFrame | None = None) -> FeatureTable:
@@ -167,8 +177,12 @@ def impute_medians(table: FeatureTable, by: Sequence[str] = (), medians: DataFra
 
     Each group of ``by`` is a batch. Pass the ``feature_medians`` of the training rows to fill from those instead.
     """
-    joined = attach(table.frame, feature_medians(table, by) if medians is None else medians, by, "left")
-    has_gap = "exists(features, value -> value IS NULL) AND medians IS NOT NULL"
+    if medians is None:
+        if not (gaps := _gap_positions(table)):
+            return table.with_frame(table.frame.withColumn("n_imputed", F.lit(0)))
+        medians = feature_medians(table, by, gaps)
+    joined = attach(table.frame, medians, by, "left")
+    has_gap = f"{_HAS_GAP} AND medians IS NOT NULL"
     filled = f"if({has_gap}, zip_with(features, medians, (value, median) -> coalesce(value, median)), features)"
     return table.with_frame(
         joined.withColumn("_filled", F.expr(filled))

@@ -1,24 +1,28 @@
 """Concordance within a guaranteed error, from a grid whose size doesn't grow with the cases.
 
-Cases are counted into a grid of time and score quantiles, so that only the grid is shuffled. The pairs that
-the grid cannot order give a bound on the error, and a group that misses the bound is counted exactly.
+One aggregation counts the cases into a fixed, nearly logarithmic grid of time and score, so only the grid is
+shuffled. The pairs that it cannot order give a bound on the error, and a group that misses the bound, because the grid
+doesn't suit the scale of its values, is counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hazardloom.functions.sql import array_literal, named
-from hazardloom.operators.concordance import concordance, count_grid, scored_points, to_grid
-from hazardloom.plans.joins import attach, null_safe_join
+from hazardloom.functions.numbers import log_bin_sql
+from hazardloom.functions.sql import named
+from hazardloom.kernels.pairs import count_pairs
+from hazardloom.operators.concordance import concordance, scored_points
+from hazardloom.plans.groups import apply_per_group
+from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import materialize
-from hazardloom.plans.slices import strides_sql
 
-# At this tolerance a group's grid has a thousand cuts along each side, which is as much as one task should hold.
-_SMALLEST_TOLERANCE = 0.002
+# Lines are half a percent apart, from a few days and a score of 0.1 on. The outermost take all that lies beyond.
+_LINES = {"_time": log_bin_sql("_time", 5, 200, 1600), "_score": log_bin_sql("_score", 0.1, 200, 1600)}
 
 
 def approximate_concordance(
@@ -31,46 +35,41 @@ def approximate_concordance(
     tolerance: float = 0.005,
 ) -> DataFrame:
     """Per group, exact ``n_cases`` and ``n_events`` and a ``c_index`` that is sure to be within ``tolerance``."""
-    if not _SMALLEST_TOLERANCE <= tolerance < 1:
-        raise ValueError(f"tolerance must lie in [{_SMALLEST_TOLERANCE}, 1); for less, count exactly.")
-    # The constant column lets a single population be joined like any other group.
+    if not 0 < tolerance < 1:
+        raise ValueError("tolerance must lie between 0 and 1.")
+    # The constant column lets a single population be treated like any other group.
     group = [*by, "_all"]
-    points = materialize(scored_points(frame, by, score, duration, event).withColumn("_all", F.lit(True))).frame
-    grid = materialize(_quantile_grid(points, group, n_cuts=int(2 / tolerance)))
-
-    estimates = null_safe_join(count_grid(grid.frame, group, grid.n_rows), _doubtful_pairs(grid.frame, group), group)
-    bound = "(_unordered * greatest(c_index, 1 - c_index) + least(_blurred, n_tied) / 2) / n_pairs"
-    is_close = F.expr(f"if(n_pairs = 0, _unordered = 0, {bound} <= {tolerance})")
-    checked = materialize(estimates.withColumn("_is_close", is_close), n_missed="count_if(NOT _is_close)")
-    result = checked.frame.where("_is_close").select(*by, "n_cases", "n_events", "c_index")
-    if not checked.measures["n_missed"]:
-        return result
-    missed = checked.narrowed(checked.frame.where("NOT _is_close").select(*group))
+    points = scored_points(frame, by, score, duration, event).select("*", *named(_all="true"))
+    ranges = {f"{axis}_{end}": f"{end}({axis})" for axis in _LINES for end in ("min", "max")}
+    cells = points.groupBy(*group, "_event", *named(**{f"{axis}_line": line for axis, line in _LINES.items()}))
+    grid = cells.agg(*named(_weight="count(1)", **ranges))
+    result, n_tasks = "n_cases bigint, n_events bigint, c_index double, _error double", frame.sparkSession.sparkContext.defaultParallelism
+    estimates = materialize(apply_per_group(grid, group, _estimate, result, n_tasks), n_missed=f"count_if(_error > {tolerance})")
+    close = estimates.frame.where(f"_error <= {tolerance}").drop("_all", "_error")
+    if not estimates.measures["n_missed"]:
+        return close
+    missed = estimates.narrowed(estimates.frame.where(f"_error > {tolerance}").select(*group))
     exact = concordance(attach(points, missed, group), "_score", by, duration="_time", event="_event")
-    return result.union(exact.select(*result.columns))
+    return close.union(exact.select(*close.columns))
 
 
-def _quantile_grid(points: DataFrame, by: Sequence[str], n_cuts: int) -> DataFrame:
-    """A value's grid line is odd if it equals a cut, and even if it lies between two. So large ties stay exact."""
-    shares = array_literal(step / n_cuts for step in range(1, n_cuts + 1))
-    cuts, lines = {}, {}
-    for axis, line in (("_time", "_t"), ("_score", "_s")):
-        cuts[f"{axis}_cuts"] = f"array_distinct(percentile_approx({axis}, {shares}, {4 * n_cuts}))"
-        advance = f"(passed, stride) -> if(get({axis}_cuts, passed + stride - 1) < {axis}, passed + stride, passed)"
-        finish = f"passed -> 2 * passed + int(get({axis}_cuts, passed) <=> {axis})"
-        lines[line] = f"aggregate({strides_sql(n_cuts)}, 0, {advance}, {finish})"
-    with_cuts = attach(points, points.groupBy(*by).agg(*named(**cuts)), by)
-    return to_grid(with_cuts.select(*by, "_event", *named(**lines, _weight="1L")), by)
+def _estimate(_key: tuple, grid: pa.Table) -> Iterator[tuple]:
+    """A group's counts, the concordance of its grid, and the most by which the true one can differ."""
+    cells = {name: grid[name].to_numpy() for name in grid.column_names}
+    event, weight = cells["_event"], cells["_weight"]
 
+    def doubtful_pairs(axis: str) -> float:
+        """The pairs with an event that share a line on which several values lie."""
+        lines = cells[f"{axis}_line"] - cells[f"{axis}_line"].min()
+        some_value = np.zeros(lines.max() + 1)
+        some_value[lines] = cells[f"{axis}_min"]
+        is_mixed = np.bincount(lines, (cells[f"{axis}_min"] != some_value[lines]) | (cells[f"{axis}_max"] != some_value[lines])) > 0
+        size, censored = np.bincount(lines, weight), np.bincount(lines, weight * (1 - event))
+        return (size * (size - 1) - censored * (censored - 1)) @ is_mixed / 2
 
-def _doubtful_pairs(grid: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Upper bounds on the pairs that share a line between two cuts: ``_unordered`` in time, ``_blurred`` in score."""
-    lines = (
-        grid.selectExpr(*by, "_event", "_weight", "stack(2, true, _time, false, _score) AS (is_time, line)")
-        .groupBy(*by, "is_time", "line")
-        .agg(*named(size="double(sum(_weight))", censored="double(sum(_weight * (1 - _event)))"))
-    )
-    with_event = "if(line % 2 = 0, (size * (size - 1) - censored * (censored - 1)) / 2, 0d)"
-    return lines.groupBy(*by).agg(
-        *named(_unordered=f"sum(if(is_time, {with_event}, 0d))", _blurred=f"sum(if(is_time, 0d, {with_event}))")
-    )
+    n_pairs, n_concordant, n_tied = count_pairs(cells["_time_line"], event, cells["_score_line"], weight).tolist()
+    unordered, c_index = doubtful_pairs("_time"), (n_concordant + n_tied / 2) / n_pairs if n_pairs else None
+    error = float(unordered > 0)
+    if n_pairs:
+        error = (unordered * max(c_index, 1 - c_index) + min(doubtful_pairs("_score"), n_tied) / 2) / n_pairs
+    yield weight.sum(), weight @ event, c_index, error

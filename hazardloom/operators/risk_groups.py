@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
 from hazardloom.functions.numbers import finite, finite_sql
-from hazardloom.functions.sql import named, quoted
+from hazardloom.functions.sql import column, named, quoted
 from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import quantiles
 
@@ -27,13 +28,21 @@ def split_risk_groups(
     cutoff: float | Column | None = None,
     rank_error: float = 0.001,
     small_groups: bool = False,
+    may_overflow: bool = False,
 ) -> DataFrame:
     """Add ``threshold`` and ``risk_group``: 'high' from the threshold upward, and 'low' below or without a score.
 
     The threshold is the group's exact ``median``, an ``approximate_median`` whose rank is within ``rank_error``,
-    or a fixed ``cutoff``. Scores that aren't finite become null. See ``Ordered.of`` for ``small_groups``.
+    or a fixed ``cutoff``. Scores that aren't finite become null. But scores that ``may_overflow``, as a
+    model's own do, stay Infinity and rank highest. See ``Ordered.of`` for ``small_groups``.
     """
     require_columns(frame, score, *by)
+    if may_overflow:
+        is_infinite = column(score) == float("inf")
+        bounded = frame.withColumn("_bounded", F.when(is_infinite, sys.float_info.max).otherwise(column(score)))
+        options = {"method": method, "cutoff": cutoff, "rank_error": rank_error, "small_groups": small_groups}
+        grouped = split_risk_groups(bounded, "_bounded", by, **options)
+        return grouped.withColumn(score, F.when(F.col("_bounded").isNotNull(), column(score))).drop("_bounded")
     scored = frame.withColumn(score, finite(score))
     if method == "median":
         medians = quantiles(scored, by, score, {"threshold": 0.5}, small_groups=small_groups)

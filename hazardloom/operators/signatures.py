@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardloom.errors import DataValidationError, require_columns
+from hazardloom.errors import require_columns
 from hazardloom.functions.numbers import with_wald_statistics
-from hazardloom.functions.sql import array_literal, named, quoted, quoted_list, text_literal
+from hazardloom.functions.sql import array_literal, named, quoted, quoted_list
 from hazardloom.operators.cohort import Cohort, expression_cells
 from hazardloom.operators.concordance import concordance
-from hazardloom.operators.features import FeatureTable, impute_medians
+from hazardloom.operators.features import FeatureTable, collect_features, impute_medians
+from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import quantiles
-from hazardloom.plans.scratch import small_table
+from hazardloom.plans.scratch import materialize
 from hazardloom.plans.sizing import GroupBound
 
-# Signatures travel with the plan. A larger collection has to be applied in several calls.
-MAX_COEFFICIENTS = 250_000
+# Terms are added as whole multiples of 2^-42. Doubles add those exactly, so equal values give equal scores in any order.
+TERM_UNIT = "pow(2, 42)"
 
 
 @dataclass(frozen=True)
@@ -49,69 +49,46 @@ class ScoredProfiles:
     refused: DataFrame
 
 
-def load_signatures(saved: DataFrame) -> dict[str, Signature]:
-    """The signatures in a table, by model name, each with its genes in code-point order.
-
-    The ``hazard_ratios`` table of a trained model will do as well.
-    """
-    saved = saved.withColumnRenamed("feature", "gene_id")
-    columns = ("model", "gene_id", "coef", "train_mean")
-    require_columns(saved, *columns)
-    rows = saved.select(*columns).limit(MAX_COEFFICIENTS + 1).collect()
-    if len(rows) > MAX_COEFFICIENTS:
-        raise DataValidationError(f"More than {MAX_COEFFICIENTS} coefficients; apply the models in several calls.")
-    terms = defaultdict(list)
-    for model, *term in sorted(rows):
-        terms[model].append(term)
-    return {model: Signature(*zip(*own, strict=True)) for model, own in terms.items()}
+def _terms(saved: DataFrame) -> DataFrame:
+    """The ``hazard_ratios`` table of a trained model will do as well as a table of signatures."""
+    saved = saved.withColumnRenamed("gene_id", "feature")
+    require_columns(saved, "model", "feature", "coef", "train_mean")
+    return saved.select("model", "feature", "coef", "train_mean")
 
 
-def _all_genes(signatures: dict[str, Signature]) -> list[str]:
-    return sorted({gene for signature in signatures.values() for gene in signature.features})
+def load_signature(saved: DataFrame, model: str) -> Signature:
+    """One model of a table, with its genes in code-point order; without any if the table lacks it."""
+    terms = sorted(collect_features(_terms(saved).where(F.col("model") == model)))
+    return Signature(*([term[name] for term in terms] for name in ("feature", "coef", "train_mean")))
 
 
 def score_profiles(expression: DataFrame, saved: DataFrame) -> ScoredProfiles:
     """Score every profile with every signature, a gap counting as the gene's median over all profiles.
 
     A model with a gene that has no value anywhere is refused. Scores are summed straight from the cells, as
-    departures from the score of a profile that is at the median in every gene.
+    departures from the score of a profile that is at the median in every gene. ``saved`` may be of any size.
     """
-    spark = expression.sparkSession
-    signatures = load_signatures(saved)
-    genes = _all_genes(signatures)
-    wanted = F.broadcast(small_table(spark, enumerate(genes), "gene_no int, feature string"))
-    cells = expression_cells(expression).where("value IS NOT NULL").join(wanted, "feature")
-    middles = quantiles(cells, ["gene_no"], "value", {"median": 0.5})
-    medians = {genes[row.gene_no]: row.median for row in middles.collect()}
-
-    missing = {model: [gene for gene in own.features if gene not in medians] for model, own in signatures.items()}
-    usable = [model for model in signatures if not missing[model]]
-    gene_numbers = {gene: number for number, gene in enumerate(genes)}
-    terms, models = [], []
-    for number, model in enumerate(usable):
-        own = signatures[model]
-        entries = list(zip(own.features, own.coefs, own.means, strict=True))
-        terms += [(number, gene_numbers[gene], coef, medians[gene]) for gene, coef, _ in entries]
-        at_medians = sum(coef * (medians[gene] - mean) for gene, coef, mean in entries)
-        models.append((number, model, len(entries), at_medians))
-    term_table = small_table(spark, terms, "model_no int, gene_no int, coef double, median double")
-    model_table = small_table(spark, models, "model_no int, model string, n_genes int, at_medians double")
-
-    departures = cells.join(F.broadcast(term_table), "gene_no").selectExpr(
-        "profile_id", "model_no", "coef * (value - median) AS departure"
+    terms = _terms(saved)
+    cells = attach(expression_cells(expression).where("value IS NOT NULL"), terms.select("feature").distinct(), ["feature"])
+    centred = materialize(terms.join(quantiles(cells, ["feature"], "value", {"median": 0.5}).drop("n"), "feature", "left"))
+    described = named(
+        n_genes="count(1)",
+        at_medians="sum(coef * (median - train_mean))",
+        missing_genes="sort_array(collect_list(if(median IS NULL, feature, NULL)))",
     )
-    # A profile gets a score even from a model of whose genes it has none.
-    each_model = f"explode({array_literal(range(len(usable)), 'int')})"
-    blanks = expression.select("profile_id").distinct().selectExpr("profile_id", each_model, "double(NULL)")
-    scores = (
-        departures.union(blanks)
-        .groupBy("model_no", "profile_id")
-        .agg(*named(total="coalesce(sum(departure), 0d)", n_found="count(departure)"))
-        .join(F.broadcast(model_table), "model_no")
-        .select("model", "profile_id", *named(risk_score="exp(at_medians + total)", n_imputed="int(n_genes - n_found)"))
+    models = materialize(centred.frame.groupBy("model").agg(*described))
+    usable = models.narrowed(models.frame.where("size(missing_genes) = 0").drop("missing_genes"))
+
+    # Every profile and every model also gets an entry without a gene, so that they meet even if they share none.
+    blanks = expression.select("profile_id").distinct()
+    entries = cells.drop("sample_barcode").unionByName(blanks, allowMissingColumns=True)
+    all_terms = centred.narrowed(centred.frame.unionByName(usable.frame.select("model"), allowMissingColumns=True))
+    totals = named(total="coalesce(sum(coef * (value - median)), 0d)", n_found="count(value)")
+    summed = attach(entries, all_terms, ["feature"]).groupBy("model", "profile_id").agg(*totals)
+    scores = attach(summed, usable, ["model"]).select(
+        "model", "profile_id", *named(risk_score="exp(at_medians + total)", n_imputed="int(n_genes - n_found)")
     )
-    refused = [(model, lacking) for model, lacking in missing.items() if lacking]
-    return ScoredProfiles(scores, small_table(spark, refused, "model string, missing_genes array<string>"))
+    return ScoredProfiles(scores, models.frame.where("size(missing_genes) > 0").select("model", "missing_genes"))
 
 
 def validate_signatures(cohort: Cohort, saved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,24 +96,31 @@ def validate_signatures(cohort: Cohort, saved: DataFrame, by: Sequence[str] = ()
 
     A model gives no row for a group in which one of its genes has no value.
     """
-    signatures = load_signatures(saved)
-    table = cohort.feature_table(_all_genes(signatures)).stored()
-    scores = ", ".join(f"{text_literal(model)}, {own.log_risk_sql(table)}" for model, own in signatures.items())
-    scored = impute_medians(table, by).frame.selectExpr(
-        *by, "duration", "event", f"explode(cast(map({scores}) AS map<string, double>)) AS (model, log_risk)"
-    )
-    return concordance(scored, "log_risk", ["model", *by], group_bound=GroupBound(cohort.n_patients, len(signatures)))
+    terms = materialize(_terms(saved))
+    genes = sorted(row.feature for row in collect_features(terms.frame.select("feature").distinct()))
+    patient = [*by, "profile_id", "patient", "duration", "event"]
+    cells = impute_medians(cohort.feature_table(genes).stored(), by).cells(*patient)
+    log_risk = f"if(count(value) = count(1), sum(rint(coef * (value - train_mean) * {TERM_UNIT})), NULL)"
+    scored = attach(cells, terms, ["feature"]).groupBy("model", *patient).agg(*named(log_risk=log_risk))
+    bound = GroupBound(cohort.n_patients, terms.frame.select("model").distinct().count())
+    return concordance(scored, "log_risk", ["model", *by], group_bound=bound)
 
 
 def top_effects(
-    coefficients: DataFrame, feature: str = "gene_id", by: Sequence[str] = ("model",), top_n: int = 12
+    coefficients: DataFrame,
+    feature: str = "gene_id",
+    by: Sequence[str] = ("model",),
+    top_n: int = 12,
+    sort_by: str = "p_value",
 ) -> DataFrame:
-    """The data of a forest plot: each model's ``top_n`` most significant features, by ``effect_rank``.
+    """The data of a forest plot: each model's ``top_n`` features with the lowest ``sort_by``, by ``effect_rank``.
 
-    Features without a standard error come last, the largest effect first.
+    Features that lack that value come last, the largest effect first. So do all if there is no such column.
     """
     require_columns(coefficients, *by, feature, "coef", "coef_se")
     effects = with_wald_statistics(coefficients.select(*by, feature, "coef", "coef_se"))
     partition = f"PARTITION BY {quoted_list(by)}" if by else ""
-    rank = f"row_number() OVER ({partition} ORDER BY abs(z) DESC NULLS LAST, abs(coef) DESC, {quoted(feature)})"
+    # The smallest p-values are all 0, but their z still differ.
+    leading = "-abs(z)" if sort_by == "p_value" else quoted(sort_by) if sort_by in effects.columns else "-abs(coef)"
+    rank = f"row_number() OVER ({partition} ORDER BY {leading} NULLS LAST, abs(coef) DESC, {quoted(feature)})"
     return effects.withColumn("effect_rank", F.expr(rank)).where(f"effect_rank <= {int(top_n)}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError, require_columns
@@ -18,7 +18,7 @@ from hazardloom.functions.sql import double_literal, named, quoted
 from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import order_statistics
-from hazardloom.plans.scratch import materialize
+from hazardloom.plans.scratch import keep_facts, materialize
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_SIZE = 0.3
@@ -47,23 +47,29 @@ def _classes(frame: DataFrame, stratify: str | None) -> list[str]:
 
 
 def _mark_drawn(
-    frame: DataFrame, pool: DataFrame, classes: Sequence[str], largest: int, draw: str, share: float
+    frame: DataFrame, pool: DataFrame, classes: Sequence[str], bound: sizing.GroupBound, draw: str, share: float
 ) -> DataFrame:
     """Add ``_drawn``, true for ``share`` of each class of the pool: rounded half to even, and never none or all."""
     size = f"greatest(1, least(n - 1, bigint(rint(n * {double_literal(share)}))))"
-    is_small = sizing.fits_one_task(frame.sparkSession, largest)
-    limits = order_statistics(pool, classes, draw, {"_limit": size}, small_groups=is_small).drop("n")
+    is_small = sizing.fits_one_task(frame.sparkSession, bound.largest)
+    found = order_statistics(pool, classes, draw, {"_limit": size}, small_groups=is_small).drop("n")
+    limits = keep_facts(found, bound.n_groups)
     return attach(frame, limits, classes, "left").withColumn("_drawn", F.expr(f"{draw} <= _limit")).drop("_limit")
 
 
-def _usable_classes(pool: DataFrame, stratify: str | None) -> tuple[list[str], int]:
-    """The columns to stratify by, which are none if a class has a single row, and the size of the largest class."""
+def _usable_classes(pool: DataFrame, stratify: str | None) -> tuple[list[str], sizing.GroupBound]:
+    """The columns to stratify by, which are none if a class has a single row, and the sizes of the classes."""
     classes = _classes(pool, stratify)
-    sizes = pool.groupBy(*classes).count().selectExpr("min(count)", "max(count)", "coalesce(sum(count), 0)")
-    smallest, largest, n_rows = sizes.first()
+    smallest, largest, n_classes, n_rows = _class_sizes(pool, classes)
     if n_rows < 2:
         raise DataValidationError("Too few rows to split: every subset needs at least one.")
-    return (classes, largest) if smallest > 1 else ([], n_rows)
+    return (classes, sizing.GroupBound(largest, n_classes)) if smallest > 1 else ([], sizing.GroupBound(n_rows))
+
+
+def _class_sizes(frame: DataFrame, classes: Sequence[str]) -> Row:
+    """The smallest and the largest class, their number and their total."""
+    sizes = frame.groupBy(*map(quoted, classes)).agg(*named(_size="count(1)"))
+    return sizes.selectExpr("min(_size)", "coalesce(max(_size), 0)", "count(1)", "coalesce(sum(_size), 0)").first()
 
 
 def split_train_test(
@@ -117,11 +123,12 @@ def split_within_groups(
     require_share(test_size, "test_size")
     require_columns(frame, key, stratify, *by)
     classes = frame.groupBy(*by, stratify).count()
-    sizes = classes.groupBy(*by).agg(*named(n_rows="sum(count)", stratified="min(count) > 1"))
-    groups = materialize(sizes, largest="coalesce(max(n_rows), 0)")
-    large_enough = groups.narrowed(groups.frame.where("n_rows > 1").drop("n_rows"))
+    sizes = classes.groupBy(*by).agg(*named(n_rows="sum(count)", stratified="min(count) > 1", n_classes="count(1)"))
+    groups = materialize(sizes, largest="coalesce(max(n_rows), 0)", n_groups="coalesce(sum(n_classes), 0)")
+    large_enough = groups.narrowed(groups.frame.where("n_rows > 1").drop("n_rows", "n_classes"))
     rows = attach(frame, large_enough, by).withColumn("_class", F.expr(f"if(stratified, {quoted(stratify)}, NULL)"))
-    marked = _mark_drawn(rows, rows, [*by, "_class"], groups.measures["largest"], draw_sql(key, seed), test_size)
+    bound = sizing.GroupBound(**groups.measures)
+    marked = _mark_drawn(rows, rows, [*by, "_class"], bound, draw_sql(key, seed), test_size)
     labelled = marked.withColumn("subset", F.expr("if(_drawn, 'test', 'train')")).drop("_drawn", "_class")
     return GroupSplit(labelled, groups.frame.where("n_rows < 2").select(*by, "n_rows"))
 
@@ -134,18 +141,20 @@ def with_folds(
     n_repeats: int = 1,
     stratify: str | None = "event",
     seed: int = DEFAULT_SEED,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``folds``: for each repeat, the fold in which the row is held out. Repeat ``r`` uses ``seed + r``.
 
-    Each class is divided evenly, and the lowest folds take what is left over.
+    Each class is divided evenly, and the lowest folds take what is left over. Each group of ``by`` is divided on its
+    own, however small it is.
     """
     if n_folds < 2 or n_repeats < 1:
         raise ValueError("Cross-validation needs at least two folds and one repeat.")
     require_columns(frame, key)
-    n_rows = frame.count()
-    if n_rows < n_folds:
+    classes = [*by, *_classes(frame, stratify)]
+    _, largest, n_classes, n_rows = _class_sizes(frame, classes)
+    if n_rows < n_folds and not by:
         raise DataValidationError(f"Too few rows for {n_folds} folds.")
-    classes = _classes(frame, stratify)
     draws = [draw_sql(key, seed + repeat) for repeat in range(n_repeats)]
     folds = range(1, n_folds)
     ranks = {f"_end_{fold}": f"{fold} * (n div {n_folds}) + least({fold}, n % {n_folds})" for fold in folds}
@@ -155,9 +164,9 @@ def with_folds(
         for repeat in range(n_repeats)
         for fold in folds
     }
-    is_small = sizing.fits_one_task(frame.sparkSession, n_rows)
+    is_small = sizing.fits_one_task(frame.sparkSession, largest)
     per_repeat = order_statistics(drawn, [*classes, "_repeat"], "_draw", ranks, small_groups=is_small)
-    limits = per_repeat.groupBy(*classes).agg(*named(**ends))
+    limits = keep_facts(per_repeat.groupBy(*classes).agg(*named(**ends)), n_classes)
     numbers = [" + ".join(f"int({draw} > _end_{repeat}_{fold})" for fold in folds) for repeat, draw in enumerate(draws)]
     labelled = attach(frame, limits, classes).withColumn("folds", F.expr(f"array({', '.join(numbers)})"))
     return labelled.drop(*ends)

@@ -10,8 +10,9 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import chain, count, groupby
 from typing import Any
 
 import numpy as np
@@ -27,15 +28,17 @@ from hazardloom.plans import sizing
 from hazardloom.plans.slices import find_cuts, with_group_hash
 from hazardloom.plans.workers import ship_package
 
-_PACKED = "number int, payload binary"
+_PACKED = "number bigint, payload binary"
 _MIN_FAN_IN, _MAX_FAN_IN = 4, 128
-# A random shard gives at least this many rows to an epoch of mini-batch training.
-_MIN_SHARD_ROWS = 4096
+# A partition that must be cut into blocks owns this many times the block numbers that it should need.
+_SPARE_NUMBERS = 64
 
 SharedTies = dict[int, tuple[int, int]]
 
 
-def block_rows(frame: DataFrame, key: str, labels: str = "array()", keep: Sequence[str] = ()) -> DataFrame:
+def block_rows(
+    frame: DataFrame, key: str, labels: str = "array()", keep: Sequence[str] = (), seed: int = 0
+) -> DataFrame:
     """The columns that ``Block.from_arrow`` takes. Rows without a valid outcome stay, for feature screening."""
     require_columns(frame, key, "duration", "event", "features")
     has_outcome = f"{finite_sql('duration')} IS NOT NULL AND try_cast(event AS double) IN (0, 1)"
@@ -43,13 +46,19 @@ def block_rows(frame: DataFrame, key: str, labels: str = "array()", keep: Sequen
         duration=f"if({has_outcome}, double(duration), NULL)",
         event=f"tinyint(if({has_outcome}, double(event), {NO_OUTCOME}))",
         labels=f"cast({labels} AS array<double>)",
-        draw=f"xxhash64({quoted(key)})",
+        draw=f"xxhash64({quoted(key)}, 'block', {int(seed)}L)",
     )
     return frame.select(*keep, *columns, "features")
 
 
+def require_rows(n_rows: int) -> int:
+    if not n_rows:
+        raise DataValidationError("There are no rows to fit on.")
+    return n_rows
+
+
 def _pack(number: int, value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"number": pa.array([number], pa.int32()), "payload": [pickle.dumps(value, protocol=5)]})
+    return pa.record_batch({"number": pa.array([number], pa.int64()), "payload": [pickle.dumps(value, protocol=5)]})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
@@ -62,22 +71,69 @@ def _collect(results: DataFrame) -> list:
     return [value for _, value in sorted(_unpack(results.toArrow().to_batches()), key=lambda item: item[0])]
 
 
-def _pack_partition(shared_ties: SharedTies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make a partition's block. Part of a large tie becomes two: its events, and the rows that outlive them.
+def _finish_groups(finish: Callable[[list], Any], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, parts in groupby(_unpack(batches), key=lambda item: item[0]):
+        yield _pack(number, finish([value for _, value in parts]))
+
+
+def _cut_by_time(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Rows that come by rising duration, in chunks of at most ``most_rows``, and whether each is part of a tie.
+
+    A chunk ends with a duration, unless that duration alone has too many rows. Its chunks then hold nothing else.
+    """
+    held, tied = None, None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+        while held and len(held) > (0 if batch is None else most_rows):
+            durations = held["duration"][: most_rows + 1].to_numpy()
+            if len(held) > most_rows and durations[0] == durations[-1]:
+                tied = durations[0]
+            if durations[0] == tied:
+                size = np.searchsorted(durations[:most_rows], tied, side="right")
+            else:
+                is_cut = len(held) > most_rows and not np.isnan(durations[-1])
+                size = np.searchsorted(durations, durations[-1]) if is_cut else most_rows
+            yield held[:size], durations[0] == tied
+            held = held[size:]
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How partitions become numbered blocks.
 
-    ``shared_ties`` maps each such partition to the first partition of its tie and their number. If there are
-    any, every partition owns two block numbers, and all of a tie's events come before its other rows.
+    A partition is one block, unless it has ``n_each`` block numbers and is cut into blocks of ``most_rows``.
+    ``shared_ties`` maps each partition that holds part of a large tie to the first partition of that tie and their
+    number. If there are any, partitions own twice the numbers. All of a tie's events come before its other rows.
     """
-    present = list(batches)
-    if not present:
-        return
-    part, block = present[0]["part"][0].as_py(), Block.from_arrow(pa.Table.from_batches(present))
-    pieces = [replace(block, number=2 * part if shared_ties else part)]
-    if part in shared_ties:
-        first, n_parts = shared_ties[part]
-        events = replace(block.take(block.event == 1), number=first + part, tie=first)
-        pieces = [events, replace(block.take(block.event != 1), number=first + part + n_parts)]
-    yield from (_pack(piece.number, piece) for piece in pieces)
+
+    n_parts: int
+    shared_ties: SharedTies = field(default_factory=dict)
+    n_each: int = 1
+    most_rows: int | None = None
+
+    @property
+    def n_numbers(self) -> int:
+        return self.n_parts * self.n_each * (2 if self.shared_ties else 1)
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (leading := next(batches, None)) is None:
+            return
+        part, batches = leading["part"][0].as_py(), chain([leading], batches)
+        chunks = _cut_by_time(batches, self.most_rows) if self.most_rows else [(pa.Table.from_batches(batches), False)]
+        first, n_parts = self.shared_ties.get(part, (part if self.shared_ties else 0, 0))
+        for_events = count((first + part) * self.n_each)
+        for_others = count((first + part + n_parts) * self.n_each) if n_parts else for_events
+        for rows, is_tied in chunks:
+            block = Block.from_arrow(rows)
+            pieces = [(block, for_events)]
+            if is_tied or n_parts:
+                events = replace(block.take(block.event == 1), tie=float(block.duration[0]))
+                pieces = [(events, for_events), (block.take(block.event != 1), for_others)]
+            for piece, numbers in pieces:
+                if len(piece.event):
+                    number = next(numbers)
+                    yield _pack(number, replace(piece, number=number))
 
 
 @dataclass(frozen=True)
@@ -90,49 +146,59 @@ class OneBlock:
     def reduce(self, work: Callable[[Block], Any], merge: Callable[[list], Any], result_bytes: int = 0) -> Any:
         return merge([work(self.block)])
 
+    def can_gather(self, n_rows: int, width: int) -> bool:
+        return True
+
+    def gather(self, work: Callable[[Block], Iterable[tuple]], finish: Callable[[list], Any], n_groups: int) -> dict:
+        return {number: finish([value]) for number, value in work(self.block)}
+
 
 class Blocks:
-    """Cached blocks of a table. Use it in a ``with`` statement, which frees the cache."""
+    """Cached blocks of a table of ``n_rows`` with ``width`` features. Use it in a ``with`` statement, which frees them."""
 
-    def __init__(self, rows: DataFrame, part: str, n_parts: int, shared_ties: SharedTies) -> None:
-        self.spark, self._n_numbers = rows.sparkSession, 2 * n_parts if shared_ties else n_parts
+    def __init__(self, rows: DataFrame, n_rows: int, width: int, part: str, layout: _Layout) -> None:
+        self.spark, self.n_rows, self.width, self._n_numbers = rows.sparkSession, n_rows, width, layout.n_numbers
         ship_package(self.spark)
         placed = rows.selectExpr("duration", "event", "features", "labels", "draw", f"int({part}) AS part")
-        packed = placed.repartitionById(n_parts, "part").mapInArrow(partial(_pack_partition, shared_ties), _PACKED)
-        self._frame = packed.persist()
+        dealt = placed.repartitionById(layout.n_parts, "part")
+        if layout.most_rows:
+            dealt = dealt.sortWithinPartitions(F.asc_nulls_last("duration"), F.desc("event"), "draw")
+        self._frame = dealt.mapInArrow(layout.pack, _PACKED).persist()
 
     @classmethod
-    def by_time(cls, rows: DataFrame, width: int) -> Blocks:
-        """Blocks of consecutive durations, numbered in time order. A large tie is spread over several."""
-        n_rows = cls._count(rows)
-        slice_rows = sizing.slice_rows(rows.sparkSession, n_rows, width)
+    def by_time(cls, rows: DataFrame, width: int, n_rows: int | None = None) -> Blocks:
+        """Blocks of consecutive durations, numbered in time order. A large tie is spread over several.
+
+        Unless ``n_rows`` is given, the rows are counted and a table without any is refused.
+        """
+        n_rows = require_rows(rows.count()) if n_rows is None else n_rows
+        spark = rows.sparkSession
+        slice_rows, most_rows = sizing.slice_rows(spark, n_rows, width), sizing.memory_rows(spark, width)
         hashed = with_group_hash(rows, ())
         (cuts,) = find_cuts(hashed, ["duration"], n_rows, slice_rows)
         widths = [cuts.ties.get(number, 1) for number in range(len(cuts) + 1)]
         *firsts, n_timed = np.cumsum([0, *widths]).tolist()
         n_parts = max(n_timed, n_rows // slice_rows)
         spans = [(first, n) for first, n in zip(firsts, widths, strict=True) if n > 1]
-        shared_ties = {first + index: (first, n) for first, n in spans for index in range(n)}
+        layout = _Layout(n_parts, {first + index: (first, n) for first, n in spans for index in range(n)})
+        if slice_rows > most_rows:
+            layout = replace(layout, n_each=_SPARE_NUMBERS * math.ceil(slice_rows / most_rows), most_rows=most_rows)
         timed = f"{array_literal(firsts, 'int')}[_slice] + pmod(draw, {array_literal(widths, 'int')}[_slice])"
         sliced = hashed.withColumn("_slice", F.greatest(cuts.slice_number(), F.lit(0)))
-        return cls(sliced, f"if(duration IS NULL, pmod(draw, {n_parts}), {timed})", n_parts, shared_ties)
+        return cls(sliced, n_rows, width, f"if(duration IS NULL, pmod(draw, {n_parts}), {timed})", layout)
 
     @classmethod
-    def at_random(cls, rows: DataFrame, width: int) -> Blocks:
-        """Random shards. Their number depends on the data alone, so training repeats on any cluster."""
-        n_rows = cls._count(rows)
-        fewest = math.ceil(n_rows / sizing.max_slice_rows(rows.sparkSession, n_rows, width))
-        # Beyond eight shards, their number and their size grow alike. A power of two fills the cores evenly.
-        wanted = max(1, min(n_rows // _MIN_SHARD_ROWS, math.isqrt(8 * n_rows // _MIN_SHARD_ROWS)))
-        n_parts = max(fewest, 1 << (wanted.bit_length() - 1))
-        return cls(rows, f"pmod(draw, {n_parts})", n_parts, {})
-
-    @staticmethod
-    def _count(rows: DataFrame) -> int:
-        n_rows = rows.count()
-        if not n_rows:
-            raise DataValidationError("There are no rows to fit on.")
-        return n_rows
+    def by_shard(cls, rows: DataFrame, width: int, n_rows: int, n_shards: int, n_fits: int) -> Blocks:
+        """Blocks of whole shards, a row's shard being its draw modulo ``n_shards``.
+
+        Where there are more fits than shards and a task can hold all rows, they make one block for ``spread``.
+        """
+        spark = rows.sparkSession
+        is_shared = n_fits >= n_shards and n_rows <= sizing.memory_rows(spark, width)
+        n_parts = 1 if is_shared or sizing.fits_one_task(spark, n_rows, 1, width) else sizing.task_count(spark, n_rows, width)
+        n_parts = max(n_parts, n_rows // sizing.memory_rows(spark, width))
+        part = f"pmod(if(event = {NO_OUTCOME}, draw, pmod(draw, {n_shards})), {n_parts})"
+        return cls(rows, n_rows, width, part, _Layout(n_parts))
 
     def __enter__(self) -> Blocks:
         return self
@@ -166,6 +232,16 @@ class Blocks:
                 results = grouped.groupBy("parent").applyInArrow(merge_group, _PACKED)
             return merge(_collect(results))
 
+    def can_gather(self, n_rows: int, width: int) -> bool:
+        return n_rows <= sizing.memory_rows(self.spark, width)
+
+    def gather(self, work: Callable[[Block], Iterable[tuple]], finish: Callable[[list], Any], n_groups: int) -> dict:
+        """``work`` gives pairs of a group's number and a part. One task turns all parts of a group into a small result."""
+        with self.rows(partial(_packed_parts, work), _PACKED) as parts:
+            n_tasks = max(1, min(n_groups, self.spark.sparkContext.defaultParallelism))
+            dealt = parts.repartitionById(n_tasks, F.col("number").cast("int")).sortWithinPartitions("number")
+            return dict(_unpack(dealt.mapInArrow(partial(_finish_groups, finish), _PACKED).toArrow().to_batches()))
+
     def spread(self, work: Callable[[OneBlock, Any], Any], items: Sequence) -> list:
         """For a single block: work through independent ``items`` in parallel tasks, each with a copy of it."""
         n_lanes = max(1, min(len(items), 2 * self.spark.sparkContext.defaultParallelism))
@@ -197,5 +273,9 @@ class Blocks:
         return self.rows(partial(_packed_result, work), _PACKED)
 
 
+def _packed_parts(work: Callable[[Block], Iterable[tuple]], block: Block) -> Iterator[pa.RecordBatch]:
+    return (_pack(number, part) for number, part in work(block))
+
+
 def _packed_result(work: Callable[[Block], Any], block: Block) -> list[pa.RecordBatch]:
     return [_pack(block.number, work(block))]

@@ -28,6 +28,7 @@ from hazardloom.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FEW_ROWS = 1024
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -114,6 +115,14 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = (), **measures:
     return Stored(stored, found["n_rows"], found["n_bytes"] or 0, {name: found[name] for name in measures})
 
 
+def keep_facts(frame: DataFrame, most_rows: int) -> Stored:
+    """``materialize`` for narrow rows whose number has a known bound. A few go into the plan instead of a file."""
+    if most_rows > _FEW_ROWS:
+        return materialize(frame)
+    rows = frame.toArrow()
+    return Stored(frame.sparkSession.createDataFrame(rows, frame.schema), len(rows), rows.nbytes, {})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Settings or model coefficients as a DataFrame. Arrow puts them into the plan, so no Python task runs."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,16 +10,21 @@ MIN_SLICE_ROWS = "spark.hazardloom.minSliceRows"
 MAX_SLICE_ROWS = "spark.hazardloom.maxSliceRows"
 MAX_BROADCAST_BYTES = "spark.hazardloom.maxBroadcastBytes"
 MAX_MERGE_BYTES = "spark.hazardloom.maxMergeBytes"
+MAX_COX_FEATURES = "spark.hazardloom.maxCoxFeatures"
+MAX_VECTOR_LENGTH = "spark.hazardloom.maxVectorLength"
+# Beyond this many slices, slices grow instead. That bounds everything kept per slice: samples, cuts, offsets.
+MAX_SLICES = "spark.hazardloom.maxSlices"
 
 _DEFAULTS = {
     MIN_SLICE_ROWS: 32_768,
     MAX_SLICE_ROWS: 1_048_576,
     MAX_BROADCAST_BYTES: 32 << 20,
     MAX_MERGE_BYTES: 64 << 20,
+    MAX_COX_FEATURES: 2048,
+    MAX_VECTOR_LENGTH: 1 << 20,
+    MAX_SLICES: 32_768,
 }
 
-# Beyond this many slices, slices grow instead. That bounds everything kept per slice: samples, cuts, offsets.
-MAX_SLICES = 32_768
 # The row limits are meant for rows of this many numbers; wider rows get proportionally smaller slices.
 _NOMINAL_WIDTH = 8
 
@@ -43,9 +48,14 @@ def _scaled_limit(spark: SparkSession, setting: str, width: int) -> int:
     return limit(spark, setting) * _NOMINAL_WIDTH // max(width, _NOMINAL_WIDTH)
 
 
+def memory_rows(spark: SparkSession, width: int = _NOMINAL_WIDTH) -> int:
+    """The most rows that one task is meant to hold at a time."""
+    return max(_scaled_limit(spark, MAX_SLICE_ROWS, width), 1)
+
+
 def max_slice_rows(spark: SparkSession, n_rows: int, width: int = _NOMINAL_WIDTH) -> int:
-    """The most rows of a table that one task is meant to hold."""
-    return max(_scaled_limit(spark, MAX_SLICE_ROWS, width), n_rows // MAX_SLICES, 1)
+    """The most rows of a table that one task is meant to work through."""
+    return max(memory_rows(spark, width), n_rows // limit(spark, MAX_SLICES))
 
 
 def slice_rows(spark: SparkSession, n_rows: int, width: int = _NOMINAL_WIDTH) -> int:
@@ -61,7 +71,7 @@ def fits_one_task(spark: SparkSession, group_rows: int, n_groups: int = 1, width
 
 def capacity(spark: SparkSession) -> int:
     """The most rows that can be cut into slices without any of them exceeding the limit."""
-    return MAX_SLICES * limit(spark, MAX_SLICE_ROWS)
+    return limit(spark, MAX_SLICES) * limit(spark, MAX_SLICE_ROWS)
 
 
 def task_count(spark: SparkSession, n_rows: int, width: int = _NOMINAL_WIDTH) -> int:

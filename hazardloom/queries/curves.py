@@ -49,8 +49,8 @@ def survival_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_km_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cohort's curve in at most 200 points, small enough to draw and within 0.0051 of the full curve."""
-    thinned = curves.thin_curves(_curves(spark, data_dir, "cohort"), ["cohort"])
+    """Each cohort's curve in at most 200 points, small enough to draw and within 0.01 of the full curve."""
+    thinned = curves.approximate_curves(read_table(spark, data_dir, "subjects").dropna(subset="cohort"), ["cohort"])
     return thinned.select("cohort", "duration", "n_subjects", "survival_prob")
 
 

@@ -22,9 +22,8 @@ from hazardloom.sources.tables import write_tables
 
 # The penalizers at which gene stability is measured: from a broad signature to a very sparse one.
 STABILITY_PENALIZERS = (0.01, 0.03, 0.1)
-# Twenty markers call for a smaller grid than 120 genes do, and a registry's many subjects for larger batches.
 MARKER_NETWORKS = NetworkGrid(
-    hidden_dim1=(16, 32), hidden_dim2=(16,), dropout=(0.0, 0.1), learning_rate=(0.003, 0.01), batch_size=(128,)
+    hidden_dim1=(16, 32), hidden_dim2=(16,), learning_rate=(0.001, 0.003, 0.01), batch_size=(64, 128)
 )
 
 _EFFECT = ("coef", "coef_se", "hazard_ratio", "ci_lower", "ci_upper", "p_value")
@@ -79,7 +78,7 @@ def cox_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a ridge Cox model on the early diagnoses; write and return the other subjects' scores and risk groups."""
     train, test = _early_and_late(subject_markers(spark, data_dir))
     scores = CoxModel(penalizer=0.1).fit(train).predict(test).select("subject_id", "n_imputed", "risk_score")
-    grouped = split_risk_groups(materialize(scores).frame).drop("threshold")
+    grouped = split_risk_groups(materialize(scores).frame, may_overflow=True).drop("threshold")
     return write_tables(spark, scratch_path(spark, "holdout"), {"test_scored": grouped})["test_scored"]
 
 
@@ -121,5 +120,5 @@ def lasso_gene_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out concordance of eight networks on all subjects, in three folds with two seeds each."""
+    """The held-out concordance of 36 networks on all subjects, in three folds with two seeds each."""
     return search_networks(subject_markers(spark, data_dir), MARKER_NETWORKS).folds.drop("model")

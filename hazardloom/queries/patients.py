@@ -8,7 +8,7 @@ from hazardloom.functions.sql import named
 from hazardloom.jobs.deliveries import FirstRecords
 from hazardloom.jobs.enhance import enhance_export
 from hazardloom.operators import attrition, clinical
-from hazardloom.operators.cohort import PROFILE, expression_cells, pick_profiles
+from hazardloom.operators.cohort import PROFILE, all_genes, expression_cells, pick_profiles
 from hazardloom.operators.records import first_known_values, missing_rates, nullify_unknown
 from hazardloom.plans.scratch import scratch_path
 from hazardloom.queries.inputs import patient_cohort
@@ -68,7 +68,7 @@ def primary_tumor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's outcome and covariates, with the values of all genes in order of their names."""
     cohort = patient_cohort(spark, data_dir)
-    return cohort.feature_table(cohort.all_genes()).frame.withColumnRenamed("features", "expr_values")
+    return cohort.feature_table(all_genes(cohort.expression)).frame.withColumnRenamed("features", "expr_values")
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

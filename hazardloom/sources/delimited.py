@@ -27,15 +27,16 @@ _TAB_FILE = r"(?i)\.(?:tsv|txt)\z"
 _COMPRESSED = r"(?i)\.(?:gz|bz2)\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# SQL formulas over a line's ``text`` and its ``mark``, which is the separator escaped for use in a pattern. The
-# patterns are possessive, so that Java's matcher neither backtracks nor recurses on very long fields.
+# SQL formulas over a line's ``text``, its separator ``mark`` and its ``comment`` character, both escaped for use in a
+# pattern. The patterns are possessive, so that Java's matcher neither backtracks nor recurses on very long fields.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _SEPARATOR = "right(mark, 1)"
 _HAS_QUOTE = """contains(text, '"')"""
-_UNCOMMENTED = "substring_index(text, '#', 1)"
-# Fields that still carry their quotes, with ~ standing for the mark. An unclosed quote takes the rest of the line.
-_RAW_FIELD = text_literal(rf'(?s)\G~("{_INSIDE_QUOTES}"[^~#]*+|".*+|[^~#]*+)')
-_RAW_FIELDS = f"regexp_extract_all(concat({_SEPARATOR}, text), replace({_RAW_FIELD}, '~', mark), 1)"
+_UNCOMMENTED = "substring_index(text, right(comment, 1), 1)"
+# Fields that still carry their quotes, with ~ and # standing for those two. An unclosed quote takes the whole rest.
+_RAW_FIELD = rf'(?s)\G~("{_INSIDE_QUOTES}"[^~#]*+|".*+|[^~#]*+)'.replace("~", "%1$s").replace("#", "%2$s")
+_RAW_PATTERN = f"format_string({text_literal(_RAW_FIELD)}, mark, comment)"
+_RAW_FIELDS = f"regexp_extract_all(concat({_SEPARATOR}, text), {_RAW_PATTERN}, 1)"
 _CLOSED = text_literal(f'(?s)^"({_INSIDE_QUOTES})"(.*)')
 _UNCLOSED = text_literal(rf'^"{_INSIDE_QUOTES}\z')
 _UNQUOTED = f"""concat(replace(regexp_extract(f, {_CLOSED}, 1), '""', '"'), regexp_extract(f, {_CLOSED}, 2))"""
@@ -46,13 +47,13 @@ _N_FIELDS = f"""if({_HAS_QUOTE}, size({_RAW_FIELDS}),
 _IS_UNCLOSED = f"{_HAS_QUOTE} AND try_element_at({_RAW_FIELDS}, -1) RLIKE {_UNCLOSED}"
 # The first field of a line, found without splitting the rest.
 FIRST_FIELD = f"""if(startswith(text, '"'), {_FIELDS}[0],
-                     substring_index(substring_index(text, {_SEPARATOR}, 1), '#', 1))"""
+                     substring_index(substring_index(text, {_SEPARATOR}, 1), right(comment, 1), 1))"""
 
 
 def split_fields(texts: DataFrame) -> DataFrame:
     """Replace the unsplit lines of ``DelimitedFiles.texts`` by their unquoted ``fields``."""
     # Filters cannot be pushed through an explode, so the line isn't split again for each field that one tests.
-    return texts.withColumn("fields", F.expr(f"explode_outer(array({_FIELDS}))")).drop("text", "mark")
+    return texts.withColumn("fields", F.expr(f"explode_outer(array({_FIELDS}))")).drop("text", "mark", "comment")
 
 
 def cell_sql(position: str) -> str:
@@ -65,8 +66,8 @@ def cell_sql(position: str) -> str:
 class DelimitedFiles:
     """Parsed files, each identified by ``keys``.
 
-    ``files`` has a row per file: ``header``, ``header_line``, ``n_lines`` of data, and the ``reason`` if the
-    file is rejected. ``lines`` has every line that isn't empty or a comment; it is split only when needed.
+    ``files`` has a row per file: ``header``, ``header_line``, ``last_line``, ``n_lines`` of data, and the ``reason``
+    if it is rejected. ``lines`` has every line that isn't empty or a comment; it is split only when needed.
     """
 
     keys: Sequence[str]
@@ -98,40 +99,50 @@ class DelimitedFiles:
         )
 
 
-def _clean_lines(lines: DataFrame, keys: Sequence[str], separator: str | None) -> DataFrame:
+def _clean_lines(lines: DataFrame, keys: Sequence[str], separator: str | None, comment: str) -> DataFrame:
     by_name = rf"if(file_name RLIKE {text_literal(_TAB_FILE)}, '\t', ',')"
     unmarked = f"if(startswith(line_text, '{_BYTE_ORDER_MARK}'), substr(line_text, 2), line_text)"
     cleaned = named(
         mark=by_name if separator is None else text_literal(re.escape(separator)),
+        comment=text_literal(re.escape(comment)),
         text=r"if(endswith(text, '\r'), left(text, length(text) - 1), text)",
     )
     return (
         lines.withColumn("text", F.expr(unmarked))
-        .where(r"text NOT IN ('', '\r') AND NOT startswith(text, '#')")
+        .where(rf"text NOT IN ('', '\r') AND NOT startswith(text, {text_literal(comment)})")
         .select(*keys, "line_no", *cleaned)
     )
 
 
-def parse_delimited(lines: DataFrame, keys: Sequence[str], separator: str | None = None) -> DelimitedFiles:
+def parse_delimited(
+    lines: DataFrame, keys: Sequence[str], separator: str | None = None, comment: str | None = "#"
+) -> DelimitedFiles:
     """Parse a table of ``file_name``, ``line_no`` and ``line_text`` in which ``keys`` identify a file.
 
     Without a ``separator``, names ending in .tsv or .txt are split at tabs and all others at commas. Outside
-    quotes, ``#`` ends a line. A file with an unclosed quote or a line longer than its header is rejected.
+    quotes, the ``comment`` character, if there is one, ends a line. A file with an unclosed quote or a line longer
+    than its header is rejected.
     """
     require_columns(lines, *keys, "file_name", "line_no", "line_text")
-    if separator is not None and (len(separator) != 1 or separator in '"#'):
-        raise ValueError("The separator must be one character, and neither a quote nor '#'.")
-    cleaned = _clean_lines(lines, keys, separator)
+    if separator is not None and (len(separator) != 1 or separator in ('"', comment)):
+        raise ValueError("The separator must be one character, and neither a quote nor the comment character.")
+    if comment and (len(comment) != 1 or comment in '"' + (separator or ",\t")):
+        raise ValueError("A comment must begin with one character that is neither a quote nor a separator.")
+    # No line has a line feed in it.
+    cleaned = _clean_lines(lines, keys, separator, comment or "\n")
     summary = named(
         text="min_by(text, line_no)",
         mark="min(mark)",
+        comment="min(comment)",
         header_line="min(line_no)",
+        last_line="max(line_no)",
         n_lines="count(1) - 1",
         reason="""CASE WHEN bool_or(is_unclosed) THEN 'unclosed_quote'
                        WHEN max(n_fields) > min_by(n_fields, line_no) THEN 'too_many_fields' END""",
     )
     files = cleaned.select("*", *named(n_fields=_N_FIELDS, is_unclosed=_IS_UNCLOSED)).groupBy(*keys).agg(*summary)
-    return DelimitedFiles(tuple(keys), materialize(split_fields(files).withColumnRenamed("fields", "header")), cleaned)
+    headers = split_fields(files).withColumnRenamed("fields", "header")
+    return DelimitedFiles(tuple(keys), materialize(headers, most_lines="coalesce(max(n_lines), 0)"), cleaned)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -161,9 +172,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return numbered.selectExpr("file_path", "file_name", "serial + shift AS line_no", "line_text")
 
 
-def read_delimited(spark: SparkSession, paths: str | Sequence[str], separator: str | None = None) -> DelimitedFiles:
+def read_delimited(
+    spark: SparkSession, paths: str | Sequence[str], separator: str | None = None, comment: str | None = "#"
+) -> DelimitedFiles:
     """Parse the files at ``paths``, which may be folders or patterns. Files are identified by ``file_path``."""
-    return parse_delimited(read_lines(spark, paths), ["file_path"], separator)
+    return parse_delimited(read_lines(spark, paths), ["file_path"], separator, comment)
 
 
 def require_readable(parsed: DelimitedFiles) -> None:
@@ -173,9 +186,11 @@ def require_readable(parsed: DelimitedFiles) -> None:
         raise DataValidationError(f"Cannot read {', '.join(map(str, rejected[:-1]))}: {rejected.reason}")
 
 
-def read_delimited_table(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+def read_delimited_table(
+    spark: SparkSession, path: str, separator: str | None = None, comment: str | None = "#"
+) -> DataFrame:
     """One delimited file as a table of text columns, led by ``row_no``, which keeps the order of the lines."""
-    parsed = read_delimited(spark, path, separator)
+    parsed = read_delimited(spark, path, separator, comment)
     require_readable(parsed)
     headers = parsed.files.frame.select("header").take(2)
     if len(headers) != 1:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,11 @@ from hazardloom.errors import DataValidationError
 from hazardloom.functions.barcodes import is_gene_id, is_sample_id, patient_from_barcode
 from hazardloom.functions.sql import named, text_literal
 from hazardloom.functions.text import to_number
-from hazardloom.plans.concurrency import in_parallel
+from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.ordered import Ordered
 from hazardloom.plans.scratch import Stored, materialize
+from hazardloom.plans.slices import strides_sql
 from hazardloom.sources.delimited import FIRST_FIELD, DelimitedFiles, cell_sql, read_delimited, split_fields
 
 # The shares of first cells that must look like genes, or like samples, to settle what the rows are.
@@ -60,13 +60,17 @@ class Matrices:
     _files: Stored
     _lines: DataFrame
 
+    def _records(self, condition: str = "true") -> DataFrame:
+        """The data lines with their ``line_pos``: the line's number less the ``shift`` of the last run that it reaches."""
+        step = "(passed, stride) -> if(get(runs, passed + stride - 1).first <= line_no, passed + stride, passed)"
+        shift = f"if(runs IS NULL, header_line, aggregate({strides_sql(2**30)}, 0, {step}, n -> runs[n - 1].shift))"
+        lines = attach(self._lines, self._files, self.keys).where(f"line_no > header_line AND {condition}")
+        return split_fields(lines.withColumn("line_pos", F.expr(f"line_no - {shift}")).drop("runs"))
+
     def values(self) -> DataFrame:
         """One row per sample and gene, with ``patient`` and ``expr_value``, which is null for a non-number."""
-        cells = (
-            split_fields(attach(self._lines, self._files, self.keys))
-            .selectExpr("*", "posexplode(header) AS (_at, column_name)")
-            .where("_at + 1 != label_pos")
-        )
+        spread = self._records().selectExpr("*", "posexplode(header) AS (_at, column_name)")
+        cells = spread.where("_at + 1 != label_pos")
         column_pos, label = "if(_at < label_pos, _at + 1, _at)", cell_sql("label_pos")
         return cells.select(
             *self.keys,
@@ -88,7 +92,7 @@ class Matrices:
         return self._axis("has_gene_rows").toDF(*self.keys, "gene_pos", "gene_id")
 
     def _axis(self, runs_down: str) -> DataFrame:
-        down = split_fields(attach(self._lines, self._files, self.keys).where(runs_down))
+        down = self._records(runs_down)
         across = self._files.frame.where(f"NOT ({runs_down})").selectExpr(
             *self.keys, "posexplode(filter(header, (name, i) -> i + 1 != label_pos)) AS (_at, name)"
         )
@@ -97,6 +101,16 @@ class Matrices:
         )
 
 
+def _line_runs(parsed: DelimitedFiles) -> DataFrame:
+    """For the files that skip lines among their data, the ``runs`` of consecutive ones. Only line numbers are moved."""
+    gapped = parsed.headers().where("last_line - header_line > n_lines").select(*parsed.keys, "header_line")
+    numbers = parsed.texts(gapped).select(*parsed.keys, "line_no")
+    is_small = sizing.fits_one_task(numbers.sparkSession, parsed.files.measures["most_lines"])
+    placed = Ordered.of(numbers, parsed.keys, "line_no", small_groups=is_small).accumulate(line_pos="1").frame
+    runs = placed.groupBy(*parsed.keys, *named(shift="line_no - line_pos")).agg(*named(first="min(line_no)"))
+    return runs.groupBy(*parsed.keys).agg(*named(runs="sort_array(collect_list(struct(first, shift)))"))
+
+
 def parse_matrices(parsed: DelimitedFiles, gene_column: str | None = None) -> Matrices:
     """Orient every file. Gene rows are named by ``gene_column``, by default the first column."""
     gene_position = _gene_position_sql(gene_column)
@@ -108,16 +122,14 @@ def parse_matrices(parsed: DelimitedFiles, gene_column: str | None = None) -> Ma
         .select(
             *parsed.keys,
             "header",
+            "header_line",
             *named(
                 has_gene_rows="orientation = 'gene_rows'",
                 label_pos=f"if(orientation = 'gene_rows', {gene_position}, 1)",
             ),
         )
     )
-    texts = parsed.texts().select(*parsed.keys, "line_no", "mark", "text")
-    steps = [partial(materialize, files), partial(Ordered.of, texts, parsed.keys, "line_no")]
-    oriented, ordered = in_parallel(texts.sparkSession, steps)
-    return Matrices(parsed.keys, oriented, ordered.accumulate(line_pos="1").frame)
+    return Matrices(parsed.keys, materialize(files.join(_line_runs(parsed), list(parsed.keys), "left")), parsed.lines)
 
 
 def read_matrices(spark: SparkSession, paths: str | Sequence[str], gene_column: str | None = None) -> Matrices:

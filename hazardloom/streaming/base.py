@@ -12,6 +12,12 @@ from hazardloom.sources import storage
 from hazardloom.sources.tables import SCHEMAS
 from hazardloom.sources.versioned import Merge, VersionedTable
 
+# State is never evicted, so it belongs on disk and not on the heap, and a batch should store only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in one ``folder``. Starting it there again resumes it.
@@ -44,7 +50,12 @@ class StreamJob(ABC):
         return reader.parquet(str(landing_dir))
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run on any stream of ``source_table`` rows. ``trigger`` goes to Spark's ``DataStreamWriter.trigger``."""
+        """Run on any stream of ``source_table`` rows. ``trigger`` goes to Spark's ``DataStreamWriter.trigger``.
+
+        State is kept in RocksDB, unless the session names a state store of its own.
+        """
+        for setting, value in _STATE_SETTINGS.items():
+            self.spark.conf.set(setting, self.spark.conf.get(setting, value))
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +10,12 @@ from hazardloom.functions.sql import named
 from hazardloom.operators.cohort import PROFILE, expression_cells
 from hazardloom.operators.risk_groups import split_risk_groups
 from hazardloom.operators.screening import LINEAR_RULE, FeatureRule, feature_moments, judge_features, rank_features
-from hazardloom.operators.signatures import Signature
-from hazardloom.plans.concurrency import in_parallel
+from hazardloom.operators.signatures import TERM_UNIT, Signature
+from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import small_table
 from hazardloom.sources.versioned import latest_per_key
 from hazardloom.streaming.base import StreamJob, upsert
 
-# Terms are added as whole multiples of 2^-42. Doubles add those exactly, whatever the order of arrival.
-_TERM_UNIT = "pow(2, 42)"
-
 
 def _pool_moments(parts: DataFrame) -> DataFrame:
     """Combine the moments of several batches, adding the spread between their means to the spread within."""
@@ -53,22 +48,22 @@ class GeneProfile(StreamJob):
             raise ValueError("A stream cannot know in advance which genes will stay free of negative values.")
         self._rule = rule
         self._moments = self._table("moments", _pool_moments)
-        self._profiles = self._table("profiles", lambda seen: seen.select("profile_id").distinct())
-        self._genes = self._table("genes")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return expression_cells(stream).drop("sample_barcode")
+        """The cells, and one without a gene for each profile that is new. Their count is then the number of profiles."""
+        cells = expression_cells(stream)
+        newcomers = cells.select("profile_id").dropDuplicates().selectExpr("string(NULL)", "1d")
+        return cells.select("feature", "value").dropna(subset="feature").union(newcomers)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        writes = ((self._moments, feature_moments(batch)), (self._profiles, batch.select("profile_id").distinct()))
-        in_parallel(self.spark, [partial(table.commit, rows, batch_id) for table, rows in writes])
-        moments = self._moments.read().withColumn("n_rows", F.lit(self._profiles.read().count()).cast("bigint"))
-        is_selected = f"coalesce(feature_rank <= {self._rule.max_features or 'feature_rank'}, false)"
-        genes = rank_features(judge_features(moments, self._rule)).withColumn("is_selected", F.expr(is_selected))
-        self._genes.replace(genes, batch_id)
+        upsert(self._moments, feature_moments(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._genes.read()
+        pooled = self._moments.read()
+        n_profiles = pooled.where("feature IS NULL").selectExpr("n_values AS n_rows")
+        moments = attach(pooled.dropna(subset="feature"), n_profiles, ())
+        is_selected = f"coalesce(feature_rank <= {self._rule.max_features or 'feature_rank'}, false)"
+        return rank_features(judge_features(moments, self._rule)).withColumn("is_selected", F.expr(is_selected))
 
 
 class ProfileScores(StreamJob):
@@ -87,12 +82,12 @@ class ProfileScores(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         terms = zip(self._signature.features, self._signature.coefs, self._signature.means, strict=True)
         genes = F.broadcast(small_table(self.spark, terms, "feature string, coef double, mean double"))
-        term = f"rint(coef * (value - mean) * {_TERM_UNIT})"
+        term = f"rint(coef * (value - mean) * {TERM_UNIT})"
         scores = (
             expression_cells(stream)
             .join(genes, "feature", "left")
             .groupBy(*PROFILE)
-            .agg(*named(n_genes=f"int(count({term}))", risk_score=f"exp(coalesce(sum({term}), 0) / {_TERM_UNIT})"))
+            .agg(*named(n_genes=f"int(count({term}))", risk_score=f"exp(coalesce(sum({term}), 0) / {TERM_UNIT})"))
             .where(is_primary_tumor("sample_barcode"))
         )
         return split_risk_groups(scores, method="cutoff", cutoff=1.0).drop("threshold")

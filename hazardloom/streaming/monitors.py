@@ -1,7 +1,7 @@
-"""Survival curves and log-rank tests that are brought up to date after every batch.
+"""Survival curves and log-rank tests that are current after every batch.
 
-The state is the count of outcomes per distinct duration. The estimators work from these counts, so no batch
-reads the earlier subjects again.
+The state is the count of outcomes per distinct duration, and a batch stores only the counts that it changed. The
+estimators work from these counts when they are asked for, so neither they nor a batch read earlier subjects again.
 """
 
 from __future__ import annotations
@@ -26,17 +26,16 @@ class CurveMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ("cohort",)) -> None:
         super().__init__(spark, folder)
         self._by = list(by)
-        self._counts, self._curves = self._table("counts", latest_per_key([*by, "duration"])), self._table("curves")
+        self._counts = self._table("counts", latest_per_key([*by, "duration"]))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return count_outcomes(stream.dropna(subset=self._by), self._by)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         upsert(self._counts, batch, batch_id)
-        self._curves.replace(curves_from_counts(self._counts.read(), self._by), batch_id)
 
     def result(self) -> DataFrame:
-        return self._curves.read()
+        return curves_from_counts(self._counts.read(), self._by)
 
 
 class LogRankMonitor(StreamJob):
@@ -50,7 +49,7 @@ class LogRankMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cutoff: float | Column) -> None:
         super().__init__(spark, folder)
         self._cutoff = cutoff
-        self._counts, self._tests = self._table("counts", latest_per_key(["model", "duration"])), self._table("tests")
+        self._counts = self._table("counts", latest_per_key(["model", "duration"]))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         cases = split_risk_groups(stream.dropDuplicates(["case_id", "model"]), method="cutoff", cutoff=self._cutoff)
@@ -58,7 +57,6 @@ class LogRankMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         upsert(self._counts, batch, batch_id)
-        self._tests.replace(logrank_from_counts(self._counts.read(), ["model"]), batch_id)
 
     def result(self) -> DataFrame:
-        return self._tests.read()
+        return logrank_from_counts(self._counts.read(), ["model"])

@@ -12,9 +12,10 @@ from hazardloom.kernels.block import Rows
 from hazardloom.models.base import screen_features
 from hazardloom.operators import screening
 from hazardloom.operators.features import collect_vectors, feature_medians, impute_medians, ranked_names
+from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, block_rows
 from hazardloom.plans.scratch import small_table
-from hazardloom.queries.inputs import subject_markers
+from hazardloom.queries.inputs import patient_cohort, subject_markers
 from hazardloom.sources.tables import SCHEMAS
 
 
@@ -119,3 +120,14 @@ def test_fits_screen_features_by_the_same_rule_as_the_tables(spark, odd_dir, rul
     with Blocks.by_time(block_rows(table.frame, table.key), len(table.names)) as blocks:
         [(columns, _)] = screen_features(blocks, [Rows()], table.names, rule)
     assert tuple(np.array(table.names)[columns]) == ranked_names(screening.top_features(profile, rule))
+
+
+def test_without_broadcasts_cells_are_filtered_and_packed_before_any_shuffle(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(sizing.MAX_BROADCAST_BYTES, "0")
+    cohort = patient_cohort(session, small_dir)
+    plan = cohort.feature_table(cohort.matrix.names[:3]).frame._jdf.queryExecution().executedPlan().toString()
+    first_stage = plan[: plan.index("gene_id:string")].rpartition("Exchange hashpartitioning")[2]
+    assert "partial_max" in first_stage and "BroadcastHashJoin [feature" in first_stage
+    assert not any("gene_expression" in path for path in cohort.cells("patient").inputFiles())

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 import hazardloom as hl
+from hazardloom.jobs.training import train_fixed_cox
 from hazardloom.kernels.block import Rows
 from hazardloom.kernels.newton import Penalty
 from hazardloom.models import cox_groups, cox_search
@@ -72,7 +73,7 @@ def test_l1_fits_are_optimal_with_exact_zeros(any_spark, l1_ratio):
     path = hl.regularization_path(feature_table(any_spark, rows), [0.001, 0.15, 5, -1, 5], l1_ratio).toPandas()
     for penalizer, own in path.groupby("penalizer"):
         Cases(rows, [*NAMES, "x5"]).assert_optimal(own.set_index("feature").coef, penalizer, l1_ratio)
-    assert len(path) == 12
+    assert len(path) == 12 and path.coef[path.feature == "x0"].tolist() == path.coef[path.feature == "x5"].tolist()
     assert set(path.coef[(path.penalizer == 5) | ((path.penalizer == 0.15) & (path.feature == "x2"))]) == {0}
 
 
@@ -92,6 +93,37 @@ def test_hopeless_fits_raise_instead_of_returning_numbers(spark, change, error,
         hl.CoxModel().fit(feature_table(spark, simulate(40, [0.5, 0.5]).assign(**change)))
 
 
+def test_a_feature_that_is_constant_on_the_fitted_rows_is_named_unless_there_is_a_penalty(spark):
+    rows = odd_rows().assign(x2=lambda own: 1.0 + own.duration.isna())
+    with pytest.raises(hl.DataValidationError, match="Constant on the fitted rows.*x2"):
+        hl.CoxModel().fit(feature_table(spark, rows))
+    assert sorted(hl.CoxModel(0.1).fit(feature_table(spark, rows)).features) == NAMES[:2]
+
+
+def test_a_score_that_overflows_is_high_and_counts_in_the_concordance(spark):
+    test = simulate(21, [1.0], seed=1)
+    test.loc[:2, "x0"] = 99999, -99999, -88888
+    trained = train_fixed_cox(feature_table(spark, simulate(80, [1.0])), feature_table(spark, test), hl.CoxModel(0.1))
+    scored = trained.tables["test_scored"].toPandas().sort_values("id")
+    assert scored.risk_score[:3].tolist() == [np.inf, 0, 0] and scored.x0.tolist() == test.x0.tolist()
+    assert (scored.risk_group == "high").tolist() == (test.x0 >= test.x0.median()).tolist()
+    found = trained.tables["summary"].first().test_c_index, trained.model.concordance(feature_table(spark, test))
+    assert found == pytest.approx([brute_force.c_index(test, test.x0)] * 2)
+
+
+@pytest.mark.parametrize("max_slices", [1, 4])
+def test_blocks_stay_bounded_when_slices_can_no_longer_multiply(spark, max_slices):
+    session, rows = spark.newSession(), odd_rows(400)
+    session.conf.set(sizing.MAX_SLICE_ROWS, "16")
+    session.conf.set(sizing.MAX_SLICES, str(max_slices))
+    table = feature_table(session, rows)
+    with Blocks.by_time(block_rows(table.frame, "id"), len(table.names)) as blocks:
+        sizes = [len(block["event"]) for block in blocks.each(vars)]
+    assert sum(sizes) == 400 and max(sizes) <= 16
+    coefs = pd.Series(dict(hl.CoxModel(1.0).fit(table).coefficients().select("feature", "coef").collect()))
+    Cases(rows, NAMES).assert_optimal(coefs, 1.0, 0.0)
+
+
 def test_losing_every_cached_block_during_a_fit_changes_nothing(sliced_spark):
     class LosesItsCache(Blocks):
         def reduce(self, *arguments):

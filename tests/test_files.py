@@ -77,6 +77,19 @@ def test_a_matrix_and_its_transpose_give_the_same_cells(spark, tmp_path):
     assert down[2:4] == [(2, 1, "TCGA-A-01A", "gene1", 1.0, "TCGA-A"), (2, 2, "TCGA-A-01A", "gene2", None, "TCGA-A")]
 
 
+def test_lines_are_numbered_past_comments_and_blanks_without_being_moved(any_spark, tmp_path):
+    lines = [f"gene{number},{number}\n" + "# note\n" * (number % 7 == 0) + "\n\r\n" * (number % 5 == 0) for number in range(1, 200)]
+    cells = read_matrices(any_spark, write(tmp_path, "gaps.csv", "# first\nid,TCGA-A-01A\n\n" + "".join(lines))).values()
+    assert "Exchange hash" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert sorted(cells.select("gene_pos", "expr_value").collect()) == [(number, number) for number in range(1, 200)]
+
+
+@pytest.mark.parametrize(("comment", "cells"), [(None, ["1#2^3", "4#5^6"]), ("^", ["1#2", "4#5"])])
+def test_another_comment_character_or_none(spark, tmp_path, comment, cells):
+    table = hl.load_table(spark, write(tmp_path, "marks.csv", 'a,b\n#x,1#2^3\n"y^",4#5^6\n'), comment=comment)
+    assert sorted(table.select("a", "b").collect()) == list(zip(["#x", "y^"], cells, strict=True))
+
+
 def test_genes_can_be_named_by_another_column(spark, tmp_path):
     path = write(tmp_path, "named.csv", "TCGA-A-01A,symbol,TCGA-B-01A\n1,TP53,2\n")
     cells = hl.load_expression(spark, path, gene_column="symbol").collect()

@@ -114,7 +114,7 @@ def _training_loss(weights, batch_norm, x, event):
         if batch_norm:
             scale, shift, weights = np.split(weights, [units, 2 * units])
             x = (x - x.mean(axis=0)) / np.sqrt(x.var(axis=0) + 1e-5) * scale + shift
-    return cox_loss((x @ weights[:2])[None], event)[0] / event.sum()
+    return cox_loss((x @ weights[:2])[None], event, -np.arange(len(event)), np.zeros(1))[0] / event.sum()
 
 
 @pytest.mark.parametrize("batch_norm", [False, True])

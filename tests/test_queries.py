@@ -53,10 +53,22 @@ def test_the_chosen_network_is_nearly_as_good_as_a_ridge_model(spark, medium_dir
     assert_split_at_median(rows.loc[test.index], "deep_risk_score")
 
 
-def test_a_restart_reuses_only_the_finished_model(spark, odd_dir):
-    result = run(studies.staged_analysis_with_restart, spark, odd_dir)
-    assert dict(zip(result.model, result.reused, strict=True)) == {"cox": True, "lasso": False, "deep": False}
+def test_a_restart_reuses_only_the_finished_model_and_equals_an_uninterrupted_run(spark, odd_dir):
+    result = run(studies.staged_analysis_with_restart, spark, odd_dir).set_index("model").sort_index()
+    assert result.pop("reused").to_dict() == {"cox": True, "lasso": False, "deep": False}
     assert (result.n_high + result.n_low).tolist() == result.n_test.tolist()
+    whole = run(studies.staged_analysis, spark, odd_dir).set_index("model").sort_index()
+    assert not whole.pop("reused").any()
+    pd.testing.assert_frame_equal(result, whole)
+
+
+def test_each_model_of_a_study_is_about_as_good_as_a_plain_ridge_model(spark, medium_dir):
+    result, split = run(studies.run_cohort_analysis, spark, medium_dir), run(studies.prepare_split_tables, spark, medium_dir)
+    rows = split.join(pd.DataFrame(np.stack(split.features)).add_prefix("x"))
+    train, test = (rows[rows.subset == name] for name in ("train", "test"))
+    cases = Cases(train, list(rows.filter(regex="^x")))
+    assert len(train) >= 300 and set(result.n_test) == {len(test)}
+    assert result.test_c_index.tolist() == pytest.approx([c_index(test, cases.log_risk(cases.ridge(0.1)[0], test))] * 3, abs=0.1)
 
 
 def test_a_study_with_far_more_genes_than_patients_still_runs(spark, small_dir):
@@ -241,7 +253,8 @@ def test_drawn_curves_stay_close(spark, medium_dir):
     for cohort, own in with_outcome(subjects).groupby("cohort"):
         exact, points = brute_force.survival_curve(own), result[result.cohort == cohort].sort_values("duration")
         drawn = points.set_index("duration").survival_prob.reindex(exact.index, method="ffill").fillna(1)
-        assert len(points) <= 200 and set(points.n_subjects) == {len(own)} and (drawn - exact).abs().max() < 0.0051
+        assert len(points) <= 200 and set(points.n_subjects) == {len(own)} and (drawn - exact).abs().max() <= 0.01
+        assert points.survival_prob.is_monotonic_decreasing and points.duration.max() == own.duration.max()
 
 
 def test_approximate_quartiles_have_nearly_the_right_rank(spark, odd_dir):

@@ -17,7 +17,7 @@ from hazardloom.sources.tables import CLINICAL_FIELDS, table_path
 from hazardloom.streaming.expression import GeneProfile, ProfileScores
 from hazardloom.streaming.monitors import CurveMonitor, LogRankMonitor
 from hazardloom.streaming.outcomes import ClinicalUpsert, SurvivalIntake
-from tests.brute_force import load
+from tests.brute_force import load, with_outcome
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import write_table
 
@@ -103,3 +103,13 @@ def test_a_late_row_can_change_add_and_remove_patients(spark, tmp_path):
 
     assert deliver("first", (11, "A", "10"), (12, "B", "20"), (13, "C", "--")) == {"A": 10, "B": 20}
     assert deliver("late", (1, "A", "15"), (2, "B", "unreadable"), (30, "C", "5")) == {"A": 15, "C": 5}
+
+
+def test_a_small_batch_stores_only_what_it_changes_and_state_is_in_rocksdb(spark, odd_dir, tmp_path):
+    subjects, job = with_outcome(load(odd_dir, "subjects")).dropna(subset="cohort"), CurveMonitor(spark, tmp_path / "job")
+    (tmp_path / "landing").mkdir()
+    for name, rows in (("history", subjects.index[1:]), ("news", subjects.index[:1])):
+        pq.write_table(pq.read_table(table_path(odd_dir, "subjects")).take(list(rows)), tmp_path / "landing" / f"{name}.parquet")
+        job.catch_up(tmp_path / "landing")
+    assert [len(pq.read_table(folder)) for folder in (tmp_path / "job").glob("*/version=1")] == [1]
+    assert any((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
