@@ -13,7 +13,7 @@ _ROW_SHARE, _FEATURE_SHARE = 0.3, 0.5
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one to a row. Node ``i`` has the children ``2i`` and ``2i + 1``, and the root is node 1."""
+    """Complete binary trees, one to a row. The root is node 1, and node ``i`` leads to ``2i`` and ``2i + 1``."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -42,16 +42,16 @@ def _grow(bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth:
     nodes = np.zeros(n, np.int64)
     for width in (1 << level for level in range(depth)):
         cells = ((nodes * n_features + np.arange(n_features)[:, None]) * _N_BINS + bins).ravel()
-        left_g, left_h = (
-            np.bincount(cells, np.tile(values, n_features), width * n_features * _N_BINS).reshape(width, -1, _N_BINS).cumsum(2)
-            for values in (gradients, hessians)
-        )
+        n_cells = width * n_features * _N_BINS
+        histograms = [np.bincount(cells, np.tile(values, n_features), n_cells) for values in (gradients, hessians)]
+        left_g, left_h = np.reshape(histograms, (2, width, n_features, _N_BINS)).cumsum(axis=3)
         right_g, right_h = left_g[..., -1:] - left_g, left_h[..., -1:] - left_h
         gains = left_g**2 / (left_h + _L2) + right_g**2 / (right_h + _L2)
         chosen, last = np.divmod(gains.reshape(width, -1).argmax(axis=1), _N_BINS)
         features[width : 2 * width], last_bins[width : 2 * width] = chosen, last
         nodes = 2 * nodes + (bins[chosen[nodes], np.arange(n)] > last[nodes])
-    return features, last_bins, -np.bincount(nodes, gradients, 1 << depth) / (np.bincount(nodes, hessians, 1 << depth) + _L2)
+    leaf_g, leaf_h = (np.bincount(nodes, values, 1 << depth) for values in (gradients, hessians))
+    return features, last_bins, -leaf_g / (leaf_h + _L2)
 
 
 def fit_boosted_trees(
@@ -67,7 +67,9 @@ def fit_boosted_trees(
         cases = np.flatnonzero(draw.random(len(labels)) < _ROW_SHARE)
         offered = draw.permutation(len(columns))[: int(len(columns) * _FEATURE_SHARE) + 1]
         chances = 0.5 + 0.5 * np.tanh(log_odds[cases] / 2)
-        chosen, last_bins, steps = _grow(bins[offered][:, cases], chances - labels[cases], chances * (1 - chances), depth)
+        chosen, last_bins, steps = _grow(
+            bins[offered][:, cases], chances - labels[cases], chances * (1 - chances), depth
+        )
         trees.append((offered[chosen], edges[offered[chosen], last_bins], rate * steps))
         log_odds += _apply(columns, *trees[-1])
     return BoostedTrees(*map(np.array, zip(*trees, strict=True)))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardloom.functions.sql import named
 from hazardloom.llm.staging import lookup, store
 from hazardloom.plans.scratch import Stored
 
 
 def _store_edges(edges: DataFrame) -> Stored:
     """Distinct edges without loops, each from its larger end."""
-    directed = edges.where("one != other").groupBy(F.expr("greatest(one, other) AS node"), F.expr("least(one, other) AS root"))
+    directed = edges.where("one != other").groupBy(*named(node="greatest(one, other)", root="least(one, other)"))
     return store(directed.agg(F.max("moved").alias("moved")), n_moved="count_if(moved)")
 
 
@@ -25,8 +26,8 @@ def connected_components(edges: DataFrame) -> Stored:
     current = _store_edges(edges.toDF("one", "other").withColumn("moved", F.lit(True)))
     while current.measures["n_moved"]:
         parents = lookup(store(current.frame.groupBy("node").agg(F.min("root"))))
-        known = current.frame.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "next"), "root", "left")
-        moved = known.selectExpr(
+        known = current.frame.join(parents.toDF("node", "parent"), "node")
+        moved = known.join(parents.toDF("root", "next"), "root", "left").selectExpr(
             "if(root = parent, node, parent) AS one",
             "coalesce(next, root) AS other",
             "root != parent OR next IS NOT NULL AS moved",

@@ -49,7 +49,9 @@ _IMPLIED_ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""  # a tag and its attributes
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))"  # a comment
+    r"|[!?/][^>]*+>?)",  # a declaration
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -83,7 +85,7 @@ class Forest:
 
 
 class _Open(NamedTuple):
-    """An open element. ``block`` is its own node or the nearest one above, and ``cues`` are those of inline elements."""
+    """An open element. ``block`` is its node or the nearest one above; ``cues`` are those of inline elements."""
 
     tag: str
     block: int
@@ -109,6 +111,11 @@ def _read_attributes(source: str) -> tuple[int, bool]:
     return _cues(names), "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
 
 
+def _is_block(tag: str) -> bool:
+    """Custom elements, whose names have a hyphen, count as blocks."""
+    return tag in _BLOCKS or "-" in tag
+
+
 def _decoded(text: str) -> str:
     """Python refuses to read a number of thousands of digits, so such references are shortened first."""
     return html.unescape(_LONG_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
@@ -169,8 +176,7 @@ class _PageReader:
                 self._add_text(" ")
                 self._after_break = True
             return
-        is_block = tag in _BLOCKS or "-" in tag
-        if is_block:
+        if is_block := _is_block(tag):
             self._end_run()
             while (current := self._forest.tags[self._stack[-1].block]) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
                 self._close_from(self._places[current][-1])
@@ -192,7 +198,7 @@ class _PageReader:
         if not places:
             if tag == "p":
                 self._end_run()
-        elif tag in _BLOCKS or tag in _NEVER_PROSE or "-" in tag or self._stack[places[-1]].block == self._stack[-1].block:
+        elif _is_block(tag) or tag in _NEVER_PROSE or self._stack[places[-1]].block == self._stack[-1].block:
             self._close_from(places[-1])
 
     def _close_from(self, place: int) -> None:
@@ -213,5 +219,5 @@ def parse_pages(pages: list[str]) -> Forest:
     """
     forest = Forest()
     for page in pages:
-        _PageReader(forest).read(page.removeprefix("﻿"))
+        _PageReader(forest).read(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     return forest

@@ -84,7 +84,11 @@ def node_features(forest: Forest) -> np.ndarray:
     n_marginal, n_firmly_marginal = tree.above(is_marginal), tree.above(is_marginal & ~has_headline)
     attributes = [*has_cue.values(), is_marginal, n_marginal, n_firmly_marginal]
     attributes += [tree.above(has_cue[name]) for name in ("content", "banner", "comment")]
-    tags = [is_a["text"], has_headline, *(tree.above(is_a[name]) > 0 for name in _TAG_GROUPS if name not in ("text", "root"))]
+    tags = [
+        is_a["text"],
+        has_headline,
+        *(tree.above(is_a[name]) > 0 for name in _TAG_GROUPS if name not in ("text", "root")),
+    ]
 
     # The core is the element whose own paragraphs have the most plain text, and the headline the heading nearest it.
     is_plain, depth = n_firmly_marginal == 0, tree.above(ones)
@@ -95,9 +99,19 @@ def node_features(forest: Forest) -> np.ndarray:
     headline = tree.best_of_page((is_a["headline"] & is_plain) * common_depth)
     is_marked = (is_a["article"] | is_a["main"]) & is_plain
     in_marked = np.where(tree.below(is_marked)[tree.root_of] > 0, tree.above(is_marked) > 0, 0.5)
-    place = [depth, tree.side_of(core), depth[core] - common_depth, depth - common_depth, in_marked, tree.side_of(headline)]
+    place = [
+        depth,
+        tree.side_of(core),
+        depth[core] - common_depth,
+        depth - common_depth,
+        in_marked,
+        tree.side_of(headline),
+    ]
     place += [depth[headline] - tree.above(tree.holds(headline)), _share(plain_prose, plain_prose[tree.root_of])]
-    place += [_share(tree.between(own_chars, tree.root_of, tree.nodes), chars[tree.root_of]), has_headline[tree.root_of]]
+    place += [
+        _share(tree.between(own_chars, tree.root_of, tree.nodes), chars[tree.root_of]),
+        has_headline[tree.root_of],
+    ]
     place.append(tree.between(is_a["text"], tree.ends, tree.ends[tree.root_of]))
 
     # A run that fills its element has that element's siblings.

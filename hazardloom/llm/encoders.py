@@ -26,7 +26,11 @@ ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 4 << 20
 
 # The text handling of the tokenizers that lower-case, drop white space and encode each word alone.
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -63,7 +67,8 @@ class Encoder:
         if pc.max(pc.binary_length(segments)).as_py() > limit:
             parts = [list(self._cut(text, limit)) for text in segments.to_pylist()]
             segments, per_text = pa.array(chain(*parts), pa.large_binary()), np.fromiter(map(len, parts), np.int64)
-        counts, ids = zip(*(self._encode_batch(segments[rows], with_ids) for rows in by_bytes(segments, limit)), strict=True)
+        batches = [self._encode_batch(segments[rows], with_ids) for rows in by_bytes(segments, limit)]
+        counts, ids = zip(*batches, strict=True)
         return np.diff(offsets_of(np.concatenate(counts))[offsets_of(per_text)]), np.concatenate(ids)
 
 
@@ -136,7 +141,8 @@ class WordEncoder(JsonEncoder):
             is_latin = list(map(self._is_latin, texts))
             spelled = [text.translate(self._spelling) for text, latin in zip(texts, is_latin, strict=True) if latin]
             direct = iter(self._bare_model.encode_batch_fast(spelled, add_special_tokens=False))
-            others = iter(self._encode_strings([text for text, latin in zip(texts, is_latin, strict=True) if not latin]))
+            unusual = [text for text, latin in zip(texts, is_latin, strict=True) if not latin]
+            others = iter(self._encode_strings(unusual))
             yield from (array("I", next(direct).ids if latin else next(others)).tobytes() for latin in is_latin)
 
     def _look_up(self, words: pa.Array) -> pa.Array:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 _CONSONANTS, _VOWELS = "bcdfghklmnprstvw", "aeiouaeioué"
+_SYLLABLE_COUNTS = (1, 1, 1, 1, 2, 2, 2, 3, 3, 4, 5, 6, 8, 11)
 
 
 def word(draw: random.Random) -> str:
-    return "".join(draw.choice(_CONSONANTS) + draw.choice(_VOWELS) for _ in range(draw.choice((1, 1, 1, 1, 2, 2, 2, 3, 3, 4, 5, 6, 8, 11))))
+    return "".join(draw.choice(_CONSONANTS) + draw.choice(_VOWELS) for _ in range(draw.choice(_SYLLABLE_COUNTS)))
 
 
 def phrase(draw: random.Random, n_words: int) -> str:

@@ -87,4 +87,6 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     without an article, gives an empty text. No page is too long, deep or broken, and other columns are ignored.
     """
     trees = model or starter_extractor()
-    return map_texts(pages, ["page_id", "url"], "html", lambda batch: (main_texts(strings(batch), trees),), "text string")
+    return map_texts(
+        pages, ["page_id", "url"], "html", lambda batch: (main_texts(strings(batch), trees),), "text string"
+    )

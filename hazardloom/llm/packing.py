@@ -96,12 +96,14 @@ def pack_pieces(
     dealt = stored.frame.select(whole_row(), "length", drawn("stream", n_streams), drawn("wave", n_waves))
     streams = dealt.repartitionById(n_streams, "stream")
     ordered = streams.sortWithinPartitions("wave", F.desc("length"), "row.doc_id", "row.piece")
-    schema = StructType([dealt.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    schema = StructType(
+        [dealt.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())]
+    )
     return ordered.mapInArrow(pack, schema.toNullable()).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids`` in a row, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: ``sequence_id``, all its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
     return parts.selectExpr(
         "sequence_id",

@@ -77,7 +77,9 @@ class _PageMaker:
 
     def _form(self) -> str:
         fields = _element("label", self._label()) + "<input><button>Go</button>"
-        return self._box("form", self._maybe(0.4, self._heading) + self._maybe(0.6, self._note) + fields, must_tell=True)
+        return self._box(
+            "form", self._maybe(0.4, self._heading) + self._maybe(0.6, self._note) + fields, must_tell=True
+        )
 
     def _teaser(self) -> str:
         tag = "article" if self._style == "semantic" and self._draw.random() < 0.4 else "div"
@@ -85,20 +87,26 @@ class _PageMaker:
 
     def _sidebar(self) -> str:
         parts = (lambda: self._links(7), lambda: self._note(5), lambda: self._several(1, 3, self._teaser), self._advert)
-        return self._box("sidebar", self._several(1, 3, lambda: self._maybe(0.6, self._heading) + self._draw.choice(parts)()))
+        return self._box(
+            "sidebar", self._several(1, 3, lambda: self._maybe(0.6, self._heading) + self._draw.choice(parts)())
+        )
 
     def _comment(self) -> str:
         author = _element(self._draw.choice(("div", "b", "h4")), self._draw.choice((self._link, self._label))())
         text = self._several(1, 2, lambda: _element("p", self._prose(5)))
         inner = self._maybe(0.7, lambda: author) + self._draw.choice((text, _element("div", text, ' class="content"')))
-        return self._draw.choice((self._box("comment", inner), _element("div", inner), _element("article", inner), inner))
+        return self._draw.choice(
+            (self._box("comment", inner), _element("div", inner), _element("article", inner), inner)
+        )
 
     def _comments(self) -> str:
         inner = self._maybe(0.7, self._heading) + self._several(1, 6, self._comment) + self._maybe(0.3, self._form)
         return self._box("comment", inner, must_tell=True)
 
     def _footer(self) -> str:
-        return self._box("footer", self._maybe(0.5, self._links) + self._draw.choice((self._note(3), f"© {self._label(9)}")))
+        return self._box(
+            "footer", self._maybe(0.5, self._links) + self._draw.choice((self._note(3), f"© {self._label(9)}"))
+        )
 
     def _insert(self) -> str:
         """Something that interrupts or follows the article."""
@@ -168,11 +176,17 @@ class _PageMaker:
 
     def page(self) -> str:
         if self._draw.random() < 0.05:
-            return self._maybe(0.5, lambda: self._kept("h1", f"{self._label()}s")) + self._passage(self._draw.choice(("p", "")), 3)
-        top = [self._maybe(*part) for part in ((0.3, self._notice), (0.6, self._banner), (0.7, self._menu), (0.35, self._advert))]
+            head = self._maybe(0.5, lambda: self._kept("h1", f"{self._label()}s"))
+            return head + self._passage(self._draw.choice(("p", "")), 3)
+        top = [
+            self._maybe(*part)
+            for part in ((0.3, self._notice), (0.6, self._banner), (0.7, self._menu), (0.35, self._advert))
+        ]
         self._draw.shuffle(top)
         has_article = self._style == "unmarked" or self._draw.random() < 0.95
-        middle = self._wrapped((self._article() if has_article else "") + self._maybe(0.3, self._insert) + self._maybe(0.4, self._comments))
+        middle = self._wrapped(
+            (self._article() if has_article else "") + self._maybe(0.3, self._insert) + self._maybe(0.4, self._comments)
+        )
         if self._style == "semantic" and self._draw.random() < 0.4:
             middle = _element("main", middle)
         columns = [self._maybe(0.2, self._sidebar), middle, self._maybe(0.45, self._sidebar)]

@@ -96,7 +96,9 @@ def _all_spans(texts: pa.Array, tagger: SpanTagger) -> list[list[tuple[str, int,
             is_covered[span.start : span.end] = True
         fresh = [span for span in found[row] if not is_covered[span.start : span.end].any()]
         added = [span for span in fresh if _is_valid(span.kind, text[span.start : span.end])]
-        found[row] = sorted([*((*span, True) for span in matched), *((*span, False) for span in added)], key=_listing_order)
+        found[row] = sorted(
+            [*((*span, True) for span in matched), *((*span, False) for span in added)], key=_listing_order
+        )
     return found
 
 

@@ -23,7 +23,14 @@ _FORMS = {
     "email": ["{a}.##@{a}#.{a}.com", "{a}@{a}.org", "{a}.{a}@{a}.net", "{a}_{a}##@{a}.co.uk", "{A}.{A}@{a}-{a}.de"],
     "ip": ["##.1##.##.1##", "1##.1##.#.##", "##.#.#.#", "1##.##.1##.##", "##.##.1##.1##"],
     "card": ["#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
-    "phone": ["+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########"],
+    "phone": [
+        "+# (###) ###-####",
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "+## ## #### ####",
+        "+###########",
+    ],
     "id_number": ["###-##-####"],
     "account": ["^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^" + "#" * 20],
     "address": [
@@ -36,24 +43,42 @@ _FORMS = {
 }
 # Forms that are personal data only after certain words: kind, what stands before, form, what stands after.
 _ANNOUNCED = [
-    *(("name", title, form, "") for title in ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Dr ") for form in ("{A}", "{A} {A}")),
+    *(
+        ("name", title, form, "")
+        for title in ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Dr ")
+        for form in ("{A}", "{A} {A}")
+    ),
     *(("name", cue, "{A} {A}", "") for cue in ("Dear ", "my name is ", "Name: ", "signed ", "contact ")),
-    *(("phone", cue, form, "") for cue in ("phone ", "Tel: ", "call ", "fax ", "mobile: ") for form in ("###-####", "#### ######")),
+    *(
+        ("phone", cue, form, "")
+        for cue in ("phone ", "Tel: ", "call ", "fax ", "mobile: ")
+        for form in ("###-####", "#### ######")
+    ),
     *(
         ("secret", before, "~" * length, after)
-        for before, after in (("password=", ""), ("passwd: ", ""), ('token = "', '"'), ("api_key=", ""), ("Bearer ", ""), ("secret: ", ""))
+        for before, after in (
+            ("password=", ""),
+            ("passwd: ", ""),
+            ('token = "', '"'),
+            ("api_key=", ""),
+            ("Bearer ", ""),
+            ("secret: ", ""),
+        )
         for length in (12, 18, 32, 40)
     ),
 ]
+# What looks like personal data and isn't: numbers and dates, capitalised words, technical strings, junk, bare cues.
 _HARMLESS = [
     *("####", "##", "#", "#.#", "#.##.#", "##.##.####", "####-##-##", "##/##/####", "##:##", "#,###", "$##.##", "##%"),
     *("version #.#", "(####)", "####-####", "ISBN ###-#-##-######-#", "page ###", "######", "## ## ## ##", "#" * 10),
-    *("{A} {A}", "{A} {A} {A}", "^^^", "^^ ^^-^^ #.#", "{A} {A}, {A} #.#", "## {A} ####", "{A} ##", "{a}-{a}", "{A}-{A}"),
-    *("{a}.{a}.com", "https://{a}.org/{a}/###", "{a}_{a}", "{a}={a}", '{a} = "{a}"', "{a}=##", "{a}##", "^#", "commit " + "~" * 40),
+    *("{A} {A}", "{A} {A} {A}", "^^^", "^^ ^^-^^ #.#", "{A} {A}, {A} #.#", "## {A} ####", "{A} ##"),
+    *("{a}-{a}", "{A}-{A}", "{a}.{a}.com", "https://{a}.org/{a}/###", "{a}_{a}", "{a}={a}", '{a} = "{a}"', "{a}=##"),
+    *("{a}##", "^#", "commit " + "~" * 40),
     *("{U}!! {U}!! {U}.!!", "{U} {U}", "{U}{U}", "{a}*** {a}$$$ {a}%%%", "{a} | {A} | {a}", "({a})", '"{A}"', "{a}{A}"),
     *(" ".join(["{A}"] * 12), " ".join(["{U}"] * 8), "{A}. {A} {A}", "{A}. {A}. {A}. {A} {A} {A}", "{A}, {A}, {A} {A}"),
     *("It. {A} {A}", "The. {A}", "So. {A} {A} {A}", "## {A} {A} {A} {A} {A} {A}", "# {A}"),
-    *("the key {a}", "a token of {a}", "password {a}", "call {a}", "the name of {A}", "the road to {A}", "contact the {A}"),
+    *("the key {a}", "a token of {a}", "password {a}", "call {a}", "the name of {A}", "the road to {A}"),
+    "contact the {A}",
 ]
 
 
@@ -78,7 +103,9 @@ def starter_sentences(n: int = 1200, seed: int = 0) -> list[tuple[str, list[Span
                 text += _fill(draw.choice(_HARMLESS), draw)
             else:
                 kind = draw.choice(list(_FORMS))
-                kind, before, form, after = draw.choice([draw.choice(_ANNOUNCED), (kind, "", draw.choice(_FORMS[kind]), "")])
+                kind, before, form, after = draw.choice(
+                    [draw.choice(_ANNOUNCED), (kind, "", draw.choice(_FORMS[kind]), "")]
+                )
                 value, start = _fill(form, draw), len(text + before)
                 spans.append(Span(kind, start, start + len(value)))
                 # A capitalised word straight after a name would be part of it.

@@ -132,7 +132,9 @@ def _marks(texts: DataFrame, window: int, task_pieces: int) -> Iterator[DataFram
         salt = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(F.col("count") / capacity))
         flagged = pieces.withColumn("is_salted", F.col("count") > capacity)
         dealt = flagged.repartition(n_pieces // capacity + 1, "core", salt)
-        settled = store(dealt.mapInArrow(partial(_settle, window, band), dealt.schema.toNullable()), n_open="count(text)")
+        settled = store(
+            dealt.mapInArrow(partial(_settle, window, band), dealt.schema.toNullable()), n_open="count(text)"
+        )
         yield settled.frame.where("text IS NULL").select(*_TEXT, "start", "size")
         if not settled.measures["n_open"]:
             return
@@ -173,7 +175,9 @@ def remove_repeats(docs: DataFrame, window: int = 400, *, task_pieces: int = TAS
     if not MIN_WINDOW <= window <= MAX_WINDOW or task_pieces < 2:
         raise ValueError(f"A window needs {MIN_WINDOW} to {MAX_WINDOW} bytes, and a task two pieces or more.")
     texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().alias("text"))
-    spans = store_outcome(docs.sparkSession, lambda: _merged(reduce(DataFrame.union, _marks(texts, window, task_pieces))))
+    spans = store_outcome(
+        docs.sparkSession, lambda: _merged(reduce(DataFrame.union, _marks(texts, window, task_pieces)))
+    )
     joined = null_safe_join(texts, lookup(store(spans)), _TEXT, "left")
     filled = joined.withColumns({name: F.coalesce(name, F.array()) for name in ("starts", "stops")})
     return filled.select(

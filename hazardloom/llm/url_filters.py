@@ -57,7 +57,9 @@ def label_by_content(pages: DataFrame, rules: QualityRules = QualityRules()) ->
 
     def is_junk(found: Column) -> Column:
         is_repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
-        return F.when(found["n_words"] >= rules.min_words, is_repetitive | (10 * found["n_symbols"] > found["word_chars"]))
+        return F.when(
+            found["n_words"] >= rules.min_words, is_repetitive | (10 * found["n_symbols"] > found["word_chars"])
+        )
 
     visible = F.replace(F.regexp_replace(text_or_empty("html"), _MARKUP, " "), F.lit("&amp;"), F.lit("&"))
     return pages.withColumn("is_junk", let(let(visible, measure_text), is_junk))

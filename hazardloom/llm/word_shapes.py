@@ -68,11 +68,15 @@ class Tokens:
 
 
 def _classes(data: np.ndarray) -> np.ndarray:
-    """Each byte's class. Beyond ASCII, Latin capitals are known, and no-break spaces and typographic marks are blanks."""
+    """Each byte's class. Latin capitals are known too; no-break spaces and typographic marks are blanks."""
     classes = np.frombuffer(bytearray(data).translate(_CLASSES), np.uint8)
     leads = np.flatnonzero(data >= 0xC2)
     pairs = data[leads].astype(np.int32) << 8 | data[leads + 1]
-    for is_kind, n_bytes, kind in ((pairs >> 5 == 0xC380 >> 5, 2, "A"), (pairs == 0xC2A0, 2, " "), (pairs == 0xE280, 3, " ")):
+    for is_kind, n_bytes, kind in (
+        (pairs >> 5 == 0xC380 >> 5, 2, "A"),
+        (pairs == 0xC2A0, 2, " "),
+        (pairs == 0xE280, 3, " "),
+    ):
         classes[leads[is_kind & (pairs != 0xC39F), None] + np.arange(n_bytes)] = ord(kind)
     return classes
 
@@ -109,7 +113,14 @@ def shape_features(pattern: str, offset: int) -> list[str]:
     """What a token with this pattern says about the token ``offset`` places before it."""
     shape, n_digits = shape_of(pattern), pattern.count("9")
     make_up, size = "".join(sorted(set(pattern))), min(len(pattern) // 4, 8)
-    features = [f"shape {shape if len(shape) < 10 else make_up}", f"digits {pattern if 0 < n_digits < 20 > len(pattern) else ''}"]
+    features = [
+        f"shape {shape if len(shape) < 10 else make_up}",
+        f"digits {pattern if 0 < n_digits < 20 > len(pattern) else ''}",
+    ]
     if offset == 0:
-        features += [f"make-up {make_up}", f"make-up {make_up} size {size}", f"changes {min(len(shape) // 3, 4)} size {size}"]
+        features += [
+            f"make-up {make_up}",
+            f"make-up {make_up} size {size}",
+            f"changes {min(len(shape) // 3, 4)} size {size}",
+        ]
     return [f"{offset} {feature}" for feature in features]

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from hazardloom.llm.filler import sentence
 from hazardloom.plans.scratch import small_table
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "One  two", "naïve café\u00a0東京 🙂 x\x0by\x1cz\x00", "a\na\n\n \n \na", "x" * 5000]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "one",
+    "One  two",
+    "naïve café\u00a0東京 🙂 x\x0by\x1cz\x00",
+    "a\na\n\n \n \na",
+    "x" * 5000,
+]
 # Names that the operators use for results or for their own work.
 CLASHING = ("row", "key", "size", "kept", "score", "counts", "bucket", "count", "offset", "spans", "set_id", "a.b")
 
@@ -34,7 +43,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def bag(frame: DataFrame, *columns: str) -> Counter:

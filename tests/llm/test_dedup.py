@@ -98,12 +98,16 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
     sets, links = brute_force_links(rows, similarity)
     roots = smallest_reachable(sets, links)
     found = near_duplicate_components(documents(spark, rows), similarity)
-    assert bag(found, "doc_id", "n_shingles", "component_id") == Counter((one, len(sets[one]), roots[one]) for one in sets)
+    assert bag(found, "doc_id", "n_shingles", "component_id") == Counter(
+        (one, len(sets[one]), roots[one]) for one in sets
+    )
 
 
 def test_no_link_is_lost_when_blocks_are_cut_into_parts(spark):
     rows, similarity = near_copies(), Similarity(4, 0.85, 500)
-    set_of = dict(near_duplicate_components(documents(spark, rows), Similarity(4, 1)).select("doc_id", "set_id").collect())
+    set_of = dict(
+        near_duplicate_components(documents(spark, rows), Similarity(4, 1)).select("doc_id", "set_id").collect()
+    )
     _, links = brute_force_links(rows, similarity)
     expected = {(*sorted(map(set_of.get, pair)), float(ratio)) for pair, ratio in links.items() if ratio < 1}
     assert bag(near_duplicate_links(documents(spark, rows), similarity), "*") == Counter(expected)
@@ -111,7 +115,15 @@ def test_no_link_is_lost_when_blocks_are_cut_into_parts(spark):
 
 def test_one_row_of_each_group_stays_and_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(14)]
-    rows = [(2, " ".join(words)), (3, " ".join(words[:12])), (4, None), (5, ""), (6, "twice"), (6, "twice"), (None, "no id")]
+    rows = [
+        (2, " ".join(words)),
+        (3, " ".join(words[:12])),
+        (4, None),
+        (5, ""),
+        (6, "twice"),
+        (6, "twice"),
+        (None, "no id"),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and bag(kept, "doc_id") == Counter([(2,), (4,), (5,), (6,), (None,)])
@@ -166,13 +178,28 @@ def passages(window):
         shared = prose(extra + 9, window).encode("ascii", "ignore").decode()[: window + extra]
         texts += [f"{prose(100 + extra, 9)}<{shared}>", f"[{shared}]{prose(200 + extra, 9)}"]
     for unit in ("b", "ab ", "the cat é ", prose(5, window // 12)):
-        texts += [f"{draw.random()}{unit * (length // len(unit))}{draw.random()}" for length in (window - 9, window + 9, 4 * window)]
+        texts += [
+            f"{draw.random()}{unit * (length // len(unit))}{draw.random()}"
+            for length in (window - 9, window + 9, 4 * window)
+        ]
     common = prose(6, window // 4)
-    texts += ["".join(draw.choices("xy", k=6)) + common[draw.randrange(window // 2) :] + "".join(draw.choices("xy", k=6)) for _ in range(30)]
+    texts += [
+        "".join(draw.choices("xy", k=6)) + common[draw.randrange(window // 2) :] + "".join(draw.choices("xy", k=6))
+        for _ in range(30)
+    ]
     core = prose(7, window)[: window * 3 // 4]
-    texts += [("x" * draw.randrange(window // 4)).join([str(number), core, "y" * draw.randrange(window // 8)]) for number in range(20)]
+    texts += [
+        ("x" * draw.randrange(window // 4)).join([str(number), core, "y" * draw.randrange(window // 8)])
+        for number in range(20)
+    ]
     texts += [f"{prose(8, window)} {prose(30, 12_000)} {prose(8, window)}"]
-    return [*enumerate(texts), (900, prose(40, window)), (900, prose(40, window)), (900, prose(41, window)), (None, common)]
+    return [
+        *enumerate(texts),
+        (900, prose(40, window)),
+        (900, prose(40, window)),
+        (900, prose(41, window)),
+        (None, common),
+    ]
 
 
 @pytest.mark.parametrize(("window", "task_pieces"), [(400, TASK_PIECES), (400, 16), (40, TASK_PIECES), (64, 24)])
@@ -189,6 +216,8 @@ def test_periodic_text_makes_fewer_pieces_than_prose():
     assert periodic < 20 < ordinary < 1000
 
 
-@pytest.mark.parametrize("operator", [mark_copies, drop_copies, drop_near_duplicates, near_duplicate_links, remove_repeats])
+@pytest.mark.parametrize(
+    "operator", [mark_copies, drop_copies, drop_near_duplicates, near_duplicate_links, remove_repeats]
+)
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).count() == 0

@@ -21,8 +21,9 @@ TITLE, FIRST, SECOND, THIRD, OTHER = "The harbour reopens", prose(1, 60), prose(
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 LAYOUTS = {
-    "semantic": f"""<header><h1><a href=/>Daily</a></h1><nav>{MENU}</nav></header><main><article><header><h1>{TITLE}</h1>
-        </header>{BODY}</article><section id=comments><h2>Replies</h2><article><p>{OTHER * 9}</article></section></main>
+    "semantic": f"""<header><h1><a href=/>Daily</a></h1><nav>{MENU}</nav></header><main>
+        <article><header><h1>{TITLE}</h1></header>{BODY}</article>
+        <section id=comments><h2>Replies</h2><article><p>{OTHER * 9}</article></section></main>
         <aside><p>{OTHER}</aside><footer><p>{OTHER}</footer>""",
     "named": f"""<div id=cookieBar><p>{OTHER}<button>OK</button></div><div class=topnav role=navigation>{MENU}</div>
         <div class='page has-sidebar'><div class=post><h1>{TITLE}</h1><div class=entry-content><p>{FIRST}
@@ -53,7 +54,11 @@ def test_markup_is_read_as_a_browser_reads_it(page, runs):
 
 def test_decoding_finds_the_best_choice_without_a_contradiction():
     parents = [-1, 0, 1, 1, 0, 4, 5, -1, 7]
-    choices = [kept for kept in product((False, True), repeat=9) if all(kept[up] or up < 0 or not kept[at] for at, up in enumerate(parents))]
+    choices = [
+        kept
+        for kept in product((False, True), repeat=9)
+        if all(kept[up] or up < 0 or not kept[at] for at, up in enumerate(parents))
+    ]
     for log_odds in np.random.default_rng(0).normal(size=(50, 9)):
         assert tuple(decode(parents, log_odds)) == max(choices, key=log_odds.dot)
 
@@ -87,7 +92,9 @@ def test_odd_long_and_deep_pages_are_extracted_whole(spark):
         "<div>" * 20_000 + f"<article><h1>{TITLE}</h1><p>{FIRST}": f"{TITLE}\n\n{FIRST}",
     }
     rows = [(at or None, None, page) for at, page in enumerate(expected)] * 2
-    assert bag(extract_main_text(documents(spark, rows, PAGES)), "*") == Counter((*row[:2], expected[row[2]]) for row in rows)
+    assert bag(extract_main_text(documents(spark, rows, PAGES)), "*") == Counter(
+        (*row[:2], expected[row[2]]) for row in rows
+    )
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -104,7 +111,9 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     rows = [(at or None, url, None) for at, url in enumerate(expected)] * 2
     judged = judge_urls(documents(spark, rows, URLS), URL_RULES, TemplateSettings(max_depth=2))
-    assert bag(judged, "page_id", "host", "path", "rule", "verdict") == Counter((row[0], *expected[row[1]]) for row in rows)
+    assert bag(judged, "page_id", "host", "path", "rule", "verdict") == Counter(
+        (row[0], *expected[row[1]]) for row in rows
+    )
 
 
 def test_alike_branches_merge_and_only_well_attested_junk_templates_are_blocked(spark):
@@ -122,13 +131,21 @@ def test_alike_branches_merge_and_only_well_attested_junk_templates_are_blocked(
         "http://c.com/p/999": ("/p/{n}", "allow"),
     }
     rows = [*((at, url, None) for at, url in enumerate(expected)), *((None, *row) for row in labelled)]
-    judged = judge_urls(documents(spark, rows, URLS), URL_RULES).where("page_id IS NOT NULL").orderBy("page_id").collect()
+    judged = judge_urls(
+        documents(spark, rows, URLS), URL_RULES
+    ).where("page_id IS NOT NULL").orderBy("page_id").collect()
     assert [(row.template, row.verdict) for row in judged] == list(expected.values())
     assert judged[0].purity == pytest.approx((36 + 5 * 77 / 213) / (36 + 5))
 
 
 def test_pages_are_labelled_by_their_visible_text(spark):
-    pages = [f"<script>{'a ' * 900}</script>{BODY}", "<p>" + "buy now " * 40, FIRST.replace(" ", "&amp;&amp; "), "<p>short", None]
+    pages = [
+        f"<script>{'a ' * 900}</script>{BODY}",
+        "<p>" + "buy now " * 40,
+        FIRST.replace(" ", "&amp;&amp; "),
+        "<p>short",
+        None,
+    ]
     labelled = label_by_content(documents(spark, [(at, None, page) for at, page in enumerate(pages)], PAGES))
     assert [row.is_junk for row in labelled.orderBy("page_id").collect()] == [False, True, True, None, None]
 

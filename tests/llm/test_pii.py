@@ -37,7 +37,18 @@ def is_valid(kind, value):
 
 def test_patterns_find_what_their_plain_definitions_find():
     draw = random.Random(0)
-    fragments = [*"..@@  -+()aZ_é0159", "255", "256", "0001", "4111", "1111", "1.2.3", "x@y.z", "4111111111111111", "+1 "]
+    fragments = [
+        *"..@@  -+()aZ_é0159",
+        "255",
+        "256",
+        "0001",
+        "4111",
+        "1111",
+        "1.2.3",
+        "x@y.z",
+        "4111111111111111",
+        "+1 ",
+    ]
     for text in ("".join(draw.choices(fragments, k=draw.randrange(40))) for _ in range(5000)):
         matches = [(kind, found) for kind, pattern in PATTERNS.items() for found in re.finditer(pattern, text)]
         assert pattern_spans(text) == [(kind, *found.span()) for kind, found in matches if is_valid(kind, found[0])]
@@ -53,7 +64,9 @@ def test_decoding_and_marginals_agree_with_all_paths():
     best, chances, moves = [], np.zeros((7, 3)), np.zeros((3, 3))
     for rows in runs:
         paths = list(product(range(3), repeat=len(rows)))
-        weights = np.exp([scores[rows, path].sum() + sum(transitions[move] for move in pairwise((0, *path, 0))) for path in paths])
+        weights = np.exp(
+            [scores[rows, path].sum() + sum(transitions[move] for move in pairwise((0, *path, 0))) for path in paths]
+        )
         best += paths[weights.argmax()]
         for path, chance in zip(paths, weights / weights.sum(), strict=True):
             chances[rows, path] += chance
@@ -71,9 +84,12 @@ def test_held_out_spans_are_found():
 
 
 def test_the_tagger_adds_to_the_patterns_and_offsets_count_code_points(spark):
-    text = "🙂 é Write to Dr. Ann Émery at ann@example.com, call (212) 555-0147 or visit 12 Mill Road now; password=3fa94c07be51d2"
+    text = "🙂 é Write to Dr. Ann Émery at ann@example.com, call (212) 555-0147 "
+    text += "or visit 12 Mill Road now; password=3fa94c07be51d2"
     docs = documents(spark, [(1, text)])
-    assert [(span.kind, text[span.start : span.end], span.is_pattern) for span in find_personal_data(docs).first().spans] == [
+    assert [
+        (span.kind, text[span.start : span.end], span.is_pattern) for span in find_personal_data(docs).first().spans
+    ] == [
         ("email", "ann@example.com", True),
         ("phone", "(212) 555-0147", False),
         ("address", "12 Mill Road", False),
@@ -85,15 +101,24 @@ def test_the_tagger_adds_to_the_patterns_and_offsets_count_code_points(spark):
 
 
 def test_clean_and_odd_texts_have_no_spans_and_the_end_of_a_long_one_is_read(spark):
-    clean = [*ODD_TEXTS, "Licensed under the Apache License, Version 2.0.", "Buy Buy " * 500, *map(prose, range(50), [300] * 50)]
+    clean = [
+        *ODD_TEXTS,
+        "Licensed under the Apache License, Version 2.0.",
+        "Buy Buy " * 500,
+        *map(prose, range(50), [300] * 50),
+    ]
     rows = [*enumerate(clean), *[(None, f"{prose(1, 100_000)} 10.0.0.7")] * 2]
     found = find_personal_data(documents(spark, rows)).selectExpr("doc_id", "size(spans)")
     assert bag(found, "*") == Counter((doc_id, int(doc_id is None)) for doc_id, _ in rows)
 
 
 def test_a_tagger_learns_a_new_kind_from_a_labelled_table(spark):
-    rows = [(f"see file QX-{100 + at} and room {100 + at}", [("case", 9, 15)]) for at in range(40)] + [("none", None), (None, [])]
-    tagger = fit_pii_tagger(spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>"))
+    rows = [
+        (f"see file QX-{100 + at} and room {100 + at}", [("case", 9, 15)]) for at in range(40)
+    ] + [("none", None), (None, [])]
+    tagger = fit_pii_tagger(
+        spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    )
     assert tagger.tag(pa.array(["in ZB-771 or 771", ""])) == [[Span("case", 3, 9)], []]
 
 

@@ -16,10 +16,18 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_every_stage_takes_effect(spark, tmp_path):
     texts = {at: prose(at, 200) for at in range(40)}
-    texts |= {40: texts[0], 41: f"{texts[1]} more", 42: "too short", 43: "spam " * 200, 44: prose(44, 200).replace(" ", "$$$ ")}
+    texts |= {
+        40: texts[0],
+        41: f"{texts[1]} more",
+        42: "too short",
+        43: "spam " * 200,
+        44: prose(44, 200).replace(" ", "$$$ "),
+    }
     rows = [(at, text, "en", "rare" if at in (2, 3) else "common", len(text)) for at, text in texts.items()]
     small_table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
-    small_table(spark, [(at, 1, 0) for at in range(10, 30)], SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
+    small_table(
+        spark, [(at, 1, 0) for at in range(10, 30)], SCHEMAS["labels"]
+    ).write.parquet(f"{tmp_path}/labels.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     copies = Counter(piece.doc_id for piece in pieces)

@@ -28,7 +28,12 @@ def measures(text):
 def test_measures_equal_a_plain_count(spark, small_dir):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = [*ODD_TEXTS, "a a a a", "a b c a b c", half_repeated, prose(3, 49), prose(3, 50), prose(4, 60_000)]
-    rows = [*enumerate(texts, 1000), (None, "no id"), (None, "no id"), *stored_rows(small_dir, "documents", "doc_id", "text")]
+    rows = [
+        *enumerate(texts, 1000),
+        (None, "no id"),
+        (None, "no id"),
+        *stored_rows(small_dir, "documents", "doc_id", "text"),
+    ]
     found = bag(judge_quality(documents(spark, rows), INDIFFERENT), *COLUMNS)
     assert found == Counter((doc_id, *measures(text)) for doc_id, text in rows)
 

@@ -41,7 +41,9 @@ def test_cutting_at_safe_boundaries_changes_no_id(name, batch_bytes):
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(60))) for _ in range(100 if batch_bytes == 16 else 3000)]
     encoder = load_encoder.__wrapped__(Path(name).suffix, Path(tokenizer_file(name)).read_bytes())
     counts, ids = encoder.encode(pa.array(texts), with_ids=True, batch_bytes=batch_bytes)
-    assert encoder.boundary and [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == list(map(encode, texts))
+    assert encoder.boundary and [
+        part.tolist() for part in np.split(ids, counts.cumsum()[:-1])
+    ] == list(map(encode, texts))
 
 
 def test_a_full_memo_forgets_words_and_stays_right():
@@ -75,7 +77,9 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(seed, 1 + seed**2 % 47) for seed in range(150))]
     pieces = token_pieces(documents(spark, enumerate(texts)), tokenizer_file(TOKENIZER), max_length=64, end_id=1)
     packed = pack_pieces(pieces, 64, open_bins=16, stream_pieces=200)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
     read, encode = defaultdict(list), library(TOKENIZER)
     for row in sorted(packed.collect()):
         assert row.start == len(read[row.doc_id]) == 64 * row.piece
@@ -89,7 +93,9 @@ def test_packing_is_tight_and_ignores_the_partitions(spark):
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 5000).clip(1, 4096).astype(int).tolist()
     rows = [(at // 2 or None, 0, length) for at, length in enumerate(lengths)]
     pieces = documents(spark, rows + rows[:50], "doc_id long, piece int, length long")
-    packed, again = (bag(pack_pieces(frame, 4096), "sequence_id", "offset", "length") for frame in (pieces, pieces.repartition(5)))
+    packed, again = (
+        bag(pack_pieces(frame, 4096), "sequence_id", "offset", "length") for frame in (pieces, pieces.repartition(5))
+    )
     assert packed == again and len(packed) == 5050
     assert len({sequence for sequence, *_ in packed}) <= 1.005 * sum(lengths + lengths[:50]) / 4096
 
@@ -101,4 +107,6 @@ def test_an_overlong_piece_is_refused(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     docs, path = documents(spark, []), tokenizer_file(TOKENIZER)
-    assert count_tokens(docs, path).count() == pack_pieces(token_pieces(docs, path, max_length=8, end_id=1), 8).count() == 0
+    assert count_tokens(docs, path).count() == pack_pieces(
+        token_pieces(docs, path, max_length=8, end_id=1), 8
+    ).count() == 0
