@@ -34,6 +34,8 @@ def numbers_sql(frame: DataFrame, names: Sequence[str]) -> str:
     """The named columns as one array of finite doubles and nulls. Text is read as ``to_number`` reads it."""
     texts = {name for name, kind in frame.dtypes if not kind.startswith(_NUMERIC_TYPES)}
     pattern = text_literal(_NUMBER)
-    cells = (f"regexp_extract(string({quoted(name)}), {pattern}, 1)" if name in texts else quoted(name) for name in names)
+    cells = (
+        f"regexp_extract(string({quoted(name)}), {pattern}, 1)" if name in texts else quoted(name) for name in names
+    )
     numbers = ", ".join(f"try_cast({cell} AS double)" for cell in cells)
     return f"transform(cast(array({numbers}) AS array<double>), number -> {finite_sql('number')})"

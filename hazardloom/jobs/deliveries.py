@@ -56,7 +56,9 @@ class FirstRecords:
         years = [row[0] for row in clinical.select(F.year("updated_at")).distinct().collect()]
         # A range of the column itself reaches the scan, which a condition on its year would not.
         deliveries = {
-            str(year): clinical.where(f"updated_at >= make_date({year}, 1, 1) AND updated_at < make_date({year + 1}, 1, 1)")
+            str(year): clinical.where(
+                f"updated_at >= make_date({year}, 1, 1) AND updated_at < make_date({year + 1}, 1, 1)"
+            )
             for year in sorted(set(years) - {None})
         }
         if None in years:

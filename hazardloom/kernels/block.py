@@ -40,7 +40,8 @@ class Block:
         duration, event = rows["duration"].to_numpy(), rows["event"].to_numpy()
         labels = to_matrix(rows["labels"]) if "labels" in rows.column_names else np.empty((len(rows), 0))
         draw = rows["draw"].to_numpy() if "draw" in rows.column_names else np.arange(len(rows))
-        return cls(duration, event, to_matrix(rows["features"]), labels, draw).take(np.lexsort((draw, event, -duration)))
+        unsorted = cls(duration, event, to_matrix(rows["features"]), labels, draw)
+        return unsorted.take(np.lexsort((draw, event, -duration)))
 
     def take(self, rows: np.ndarray) -> Block:
         arrays = ("duration", "event", "features", "labels", "draw")

@@ -115,7 +115,9 @@ def make_designs(
         screened = [columns for columns, _ in screen_features(blocks, judged, names, rule)]
     # Every block reports a square matrix of the features.
     if isinstance(blocks, Blocks) and max(map(len, screened)) > sizing.limit(blocks.spark, sizing.MAX_COX_FEATURES):
-        raise DataValidationError(f"Too many features for one fit; lower max_features or raise {sizing.MAX_COX_FEATURES}.")
+        raise DataValidationError(
+            f"Too many features for one fit; lower max_features or raise {sizing.MAX_COX_FEATURES}."
+        )
     items = list(zip(subsets, screened, strict=True))
     designs = []
     for (rows, columns), cases in zip(items, sum_moments(blocks, _case_moments, items, len(names)), strict=True):
@@ -142,7 +144,8 @@ def _block_totals(requests: Sequence[Request], block: Block) -> tuple[int, float
 class _Timeline:
     """The totals of all blocks, by unit of time: a unit is one block, or all the blocks of a shared tie.
 
-    Per request, ``own`` and ``later`` have a row for each unit, and ``before`` has each block's earlier rows in its unit.
+    Per request, ``own`` and ``later`` have a row for each unit, and ``before`` has each block's earlier rows in its
+    unit.
     """
 
     places: dict[int, int]

@@ -139,7 +139,9 @@ def patient_outcomes(
         return clinical_outcomes(export)
     patient = patient or layouts.first_present(columns, ("patient_barcode", *layouts.SURVIVAL_PATIENT))
     valid = normalize_survival(export, time or usual_times[0], status or usual_statuses[0])
-    further = [name for name in valid.columns if name in keep and name != patient and name.lower() not in COHORT_COLUMNS]
+    further = [
+        name for name in valid.columns if name in keep and name != patient and name.lower() not in COHORT_COLUMNS
+    ]
     return first_valid_outcomes(valid, patient or "patient_barcode", keep=further)
 
 

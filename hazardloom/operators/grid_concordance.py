@@ -43,8 +43,9 @@ def approximate_concordance(
     ranges = {f"{axis}_{end}": f"{end}({axis})" for axis in _LINES for end in ("min", "max")}
     cells = points.groupBy(*group, "_event", *named(**{f"{axis}_line": line for axis, line in _LINES.items()}))
     grid = cells.agg(*named(_weight="count(1)", **ranges))
-    result, n_tasks = "n_cases bigint, n_events bigint, c_index double, _error double", frame.sparkSession.sparkContext.defaultParallelism
-    estimates = materialize(apply_per_group(grid, group, _estimate, result, n_tasks), n_missed=f"count_if(_error > {tolerance})")
+    result = "n_cases bigint, n_events bigint, c_index double, _error double"
+    counted = apply_per_group(grid, group, _estimate, result, frame.sparkSession.sparkContext.defaultParallelism)
+    estimates = materialize(counted, n_missed=f"count_if(_error > {tolerance})")
     close = estimates.frame.where(f"_error <= {tolerance}").drop("_all", "_error")
     if not estimates.measures["n_missed"]:
         return close
@@ -63,7 +64,8 @@ def _estimate(_key: tuple, grid: pa.Table) -> Iterator[tuple]:
         lines = cells[f"{axis}_line"] - cells[f"{axis}_line"].min()
         some_value = np.zeros(lines.max() + 1)
         some_value[lines] = cells[f"{axis}_min"]
-        is_mixed = np.bincount(lines, (cells[f"{axis}_min"] != some_value[lines]) | (cells[f"{axis}_max"] != some_value[lines])) > 0
+        differs = (cells[f"{axis}_min"] != some_value[lines]) | (cells[f"{axis}_max"] != some_value[lines])
+        is_mixed = np.bincount(lines, differs) > 0
         size, censored = np.bincount(lines, weight), np.bincount(lines, weight * (1 - event))
         return (size * (size - 1) - censored * (censored - 1)) @ is_mixed / 2
 

@@ -19,7 +19,7 @@ from hazardloom.plans.quantiles import quantiles
 from hazardloom.plans.scratch import materialize
 from hazardloom.plans.sizing import GroupBound
 
-# Terms are added as whole multiples of 2^-42. Doubles add those exactly, so equal values give equal scores in any order.
+# Terms are added as whole multiples of 2^-42. Doubles add those exactly, in whatever order.
 TERM_UNIT = "pow(2, 42)"
 
 
@@ -69,8 +69,12 @@ def score_profiles(expression: DataFrame, saved: DataFrame) -> ScoredProfiles:
     departures from the score of a profile that is at the median in every gene. ``saved`` may be of any size.
     """
     terms = _terms(saved)
-    cells = attach(expression_cells(expression).where("value IS NOT NULL"), terms.select("feature").distinct(), ["feature"])
-    centred = materialize(terms.join(quantiles(cells, ["feature"], "value", {"median": 0.5}).drop("n"), "feature", "left"))
+    cells = attach(
+        expression_cells(expression).where("value IS NOT NULL"), terms.select("feature").distinct(), ["feature"]
+    )
+    centred = materialize(
+        terms.join(quantiles(cells, ["feature"], "value", {"median": 0.5}).drop("n"), "feature", "left")
+    )
     described = named(
         n_genes="count(1)",
         at_medians="sum(coef * (median - train_mean))",

@@ -154,7 +154,7 @@ class OneBlock:
 
 
 class Blocks:
-    """Cached blocks of a table of ``n_rows`` with ``width`` features. Use it in a ``with`` statement, which frees them."""
+    """Cached blocks of ``n_rows`` with ``width`` features. Use it in a ``with`` statement, which frees them."""
 
     def __init__(self, rows: DataFrame, n_rows: int, width: int, part: str, layout: _Layout) -> None:
         self.spark, self.n_rows, self.width, self._n_numbers = rows.sparkSession, n_rows, width, layout.n_numbers
@@ -195,8 +195,9 @@ class Blocks:
         """
         spark = rows.sparkSession
         is_shared = n_fits >= n_shards and n_rows <= sizing.memory_rows(spark, width)
-        n_parts = 1 if is_shared or sizing.fits_one_task(spark, n_rows, 1, width) else sizing.task_count(spark, n_rows, width)
-        n_parts = max(n_parts, n_rows // sizing.memory_rows(spark, width))
+        n_parts = max(sizing.task_count(spark, n_rows, width), n_rows // sizing.memory_rows(spark, width))
+        if is_shared or sizing.fits_one_task(spark, n_rows, 1, width):
+            n_parts = 1
         part = f"pmod(if(event = {NO_OUTCOME}, draw, pmod(draw, {n_shards})), {n_parts})"
         return cls(rows, n_rows, width, part, _Layout(n_parts))
 
@@ -236,7 +237,7 @@ class Blocks:
         return n_rows <= sizing.memory_rows(self.spark, width)
 
     def gather(self, work: Callable[[Block], Iterable[tuple]], finish: Callable[[list], Any], n_groups: int) -> dict:
-        """``work`` gives pairs of a group's number and a part. One task turns all parts of a group into a small result."""
+        """``work`` gives pairs of a group's number and a part. One task turns a group's parts into a small result."""
         with self.rows(partial(_packed_parts, work), _PACKED) as parts:
             n_tasks = max(1, min(n_groups, self.spark.sparkContext.defaultParallelism))
             dealt = parts.repartitionById(n_tasks, F.col("number").cast("int")).sortWithinPartitions("number")

@@ -61,7 +61,7 @@ class Matrices:
     _lines: DataFrame
 
     def _records(self, condition: str = "true") -> DataFrame:
-        """The data lines with their ``line_pos``: the line's number less the ``shift`` of the last run that it reaches."""
+        """The data lines with their ``line_pos``: the line's number less the ``shift`` of its run."""
         step = "(passed, stride) -> if(get(runs, passed + stride - 1).first <= line_no, passed + stride, passed)"
         shift = f"if(runs IS NULL, header_line, aggregate({strides_sql(2**30)}, 0, {step}, n -> runs[n - 1].shift))"
         lines = attach(self._lines, self._files, self.keys).where(f"line_no > header_line AND {condition}")

@@ -14,7 +14,9 @@ from hazardloom.sources.versioned import Merge, VersionedTable
 
 # State is never evicted, so it belongs on disk and not on the heap, and a batch should store only what it changed.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -50,7 +50,7 @@ class GeneProfile(StreamJob):
         self._moments = self._table("moments", _pool_moments)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The cells, and one without a gene for each profile that is new. Their count is then the number of profiles."""
+        """The cells, and one without a gene for each new profile. The count of those is the number of profiles."""
         cells = expression_cells(stream)
         newcomers = cells.select("profile_id").dropDuplicates().selectExpr("string(NULL)", "1d")
         return cells.select("feature", "value").dropna(subset="feature").union(newcomers)

@@ -36,8 +36,18 @@ def test_the_smallest_network_within_one_standard_error_is_chosen(spark, tmp_pat
         for fold, score in enumerate(own)
     ]
     small_table(spark, log + log[:1], SCHEMAS["neural_folds"]).write.parquet(table_path(tmp_path, "neural_folds"))
-    fits = [(1, "cox", penalizer, 0, fold, 0.7 + penalizer / 100 + fold / 10, "ok", 5) for penalizer in (0.1, 1.0) for fold in (0, 1)]
-    store(spark, tmp_path, "penalizer_folds", "run_id model penalizer repeat_no fold_no c_index status n_selected_features", fits)
+    fits = [
+        (1, "cox", penalizer, 0, fold, 0.7 + penalizer / 100 + fold / 10, "ok", 5)
+        for penalizer in (0.1, 1.0)
+        for fold in (0, 1)
+    ]
+    store(
+        spark,
+        tmp_path,
+        "penalizer_folds",
+        "run_id model penalizer repeat_no fold_no c_index status n_selected_features",
+        fits,
+    )
 
     table = searches.neural_search_table(spark, tmp_path)
     assert rows_of(table, "display_rank", "hidden_dim1", "is_selected", "is_best", "failed_folds", "n_parameters") == [
@@ -65,7 +75,12 @@ def test_fine_fits_are_owed_only_once_the_coarse_ones_are_done(spark, tmp_path):
 
 def small_study(spark, folder: Path) -> Path:
     """D has no profile and E no outcome. C lacks the gene ``wide``, and ``flat`` is constant."""
-    clinical = [("A", "Dead", "10", None), ("A", "Dead", "99", None), ("B", "Dead", "20", None), ("C", "Alive", None, "30")]
+    clinical = [
+        ("A", "Dead", "10", None),
+        ("A", "Dead", "99", None),
+        ("B", "Dead", "20", None),
+        ("C", "Alive", None, "30"),
+    ]
     clinical += [("D", "Alive", None, "40"), ("E", "Alive", None, "--")]
     columns = "row_no project_id submitter_id vital_status days_to_death days_to_last_follow_up"
     store(spark, folder, "clinical", columns, [(at, "P", *row) for at, row in enumerate(clinical)])
@@ -85,33 +100,53 @@ def test_every_kind_of_disagreement_between_the_exports(spark, tmp_path):
     rows = [(1, "A", "1", "x"), (2, "A", "1", "10"), (3, "B", "0", "21"), (4, "C", "0", "31"), (5, "E", "1", "5")]
     store(spark, small_study(spark, tmp_path), "survival", "row_no patient_barcode os os_time", rows)
     verdicts = dict(rows_of(patients.reconcile_outcome_sources(spark, tmp_path), "patient", "verdict"))
-    assert verdicts == {"A": "agree", "B": "event_differs", "C": "duration_differs", "D": "clinical_only", "E": "survival_only"}
+    assert verdicts == {
+        "A": "agree",
+        "B": "event_differs",
+        "C": "duration_differs",
+        "D": "clinical_only",
+        "E": "survival_only",
+    }
 
 
 def test_genes_are_ranked_by_variance_and_logged_unless_they_are_signed(spark, tmp_path):
     ranked = features.top_genes_per_project(spark, small_study(spark, tmp_path))
     assert rows_of(ranked) == [("P", "signed", 2, 3, 1.0), ("P", "wide", 1, 2, 18.0)]
-    logged = rows_of(features.log2_expression(spark, tmp_path).where("profile_id = 0"), "gene_id", "log_applied", "log_value")
+    logged = rows_of(
+        features.log2_expression(spark, tmp_path).where("profile_id = 0"), "gene_id", "log_applied", "log_value"
+    )
     assert logged == [("flat", True, 2.0), ("signed", False, -1.0), ("wide", True, 3.0)]
 
 
 def test_a_gap_takes_the_median_and_a_model_with_an_absent_gene_is_refused(spark, tmp_path):
     # The scores 3, -3 and 0 order the pairs AB and AC rightly, and BC wrongly.
     assert rows_of(scores.validate_saved_models(spark, small_study(spark, tmp_path))) == [("good", "P", 3, 3, 2 / 3)]
-    scored = signatures.score_profiles(*(read_table(spark, tmp_path, name) for name in ("gene_expression", "saved_models")))
-    assert rows_of(scored.scores.selectExpr("profile_id", "round(ln(risk_score), 9)", "n_imputed")) == [(0, 3, 0), (1, -3, 0), (2, 0, 1)]
+    scored = signatures.score_profiles(
+        *(read_table(spark, tmp_path, name) for name in ("gene_expression", "saved_models"))
+    )
+    assert rows_of(
+        scored.scores.selectExpr("profile_id", "round(ln(risk_score), 9)", "n_imputed")
+    ) == [(0, 3, 0), (1, -3, 0), (2, 0, 1)]
     assert rows_of(scored.refused) == [("lacking", ["absent"])]
 
 
 def test_any_number_of_saved_coefficients_is_scored(spark, tmp_path):
-    saved = spark.range(250_001).selectExpr("string(id) AS model", "'flat' AS gene_id", "id / 1e6 AS coef", "2d AS train_mean")
+    saved = spark.range(250_001).selectExpr(
+        "string(id) AS model", "'flat' AS gene_id", "id / 1e6 AS coef", "2d AS train_mean"
+    )
     scored = signatures.score_profiles(read_table(spark, small_study(spark, tmp_path), "gene_expression"), saved).scores
     assert scored.where("abs(risk_score - exp(double(model) / 1e6)) < 1e-12").count() == 3 * 250_001
 
 
 def test_whiskers_end_at_the_last_score_within_the_fences(spark, tmp_path):
     values = [-20.0, 1.0, 2.0, 3.0, 4.0, 10.0, 11.0, 12.0, 13.0, 16.0]
-    store(spark, tmp_path, "scored_cases", "case_id model duration event risk_score", [(at, "m", 1.0, 1, own) for at, own in enumerate(values)])
+    store(
+        spark,
+        tmp_path,
+        "scored_cases",
+        "case_id model duration event risk_score",
+        [(at, "m", 1.0, 1, own) for at, own in enumerate(values)],
+    )
     boxes = [("m", "high", 5, 11, 12, 13, 10, 16, 0), ("m", "low", 5, 1, 2, 3, 1, 4, 1)]
     assert rows_of(scores.risk_score_distribution(spark, tmp_path)) == boxes
     write_model_report(spark, [table_path(tmp_path, "scored_cases")], [], str(tmp_path / "report"))
@@ -120,7 +155,9 @@ def test_whiskers_end_at_the_last_score_within_the_fences(spark, tmp_path):
 
 @pytest.mark.parametrize(("sort_by", "order"), [("p_value", "abc"), ("hazard_ratio", "bac"), ("absent", "cba")])
 def test_top_effects_follow_the_named_column(spark, sort_by, order):
-    terms = small_table(spark, [("a", 0.5, 0.01), ("b", -1.0, 1.0), ("c", 2.0, None)], "gene_id string, coef double, coef_se double")
+    terms = small_table(
+        spark, [("a", 0.5, 0.01), ("b", -1.0, 1.0), ("c", 2.0, None)], "gene_id string, coef double, coef_se double"
+    )
     ranked = signatures.top_effects(terms, by=(), sort_by=sort_by)
     assert "".join(gene for _, gene in rows_of(ranked, "effect_rank", "gene_id")) == order
 

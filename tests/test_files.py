@@ -78,8 +78,13 @@ def test_a_matrix_and_its_transpose_give_the_same_cells(spark, tmp_path):
 
 
 def test_lines_are_numbered_past_comments_and_blanks_without_being_moved(any_spark, tmp_path):
-    lines = [f"gene{number},{number}\n" + "# note\n" * (number % 7 == 0) + "\n\r\n" * (number % 5 == 0) for number in range(1, 200)]
-    cells = read_matrices(any_spark, write(tmp_path, "gaps.csv", "# first\nid,TCGA-A-01A\n\n" + "".join(lines))).values()
+    lines = [
+        f"gene{number},{number}\n" + "# note\n" * (number % 7 == 0) + "\n\r\n" * (number % 5 == 0)
+        for number in range(1, 200)
+    ]
+    cells = read_matrices(
+        any_spark, write(tmp_path, "gaps.csv", "# first\nid,TCGA-A-01A\n\n" + "".join(lines))
+    ).values()
     assert "Exchange hash" not in cells._jdf.queryExecution().executedPlan().toString()
     assert sorted(cells.select("gene_pos", "expr_value").collect()) == [(number, number) for number in range(1, 200)]
 

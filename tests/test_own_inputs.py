@@ -39,14 +39,17 @@ def assert_ridge_scores(rows: pd.DataFrame, found: pd.DataFrame, names: list[str
 def test_a_study_on_progression_free_survival_with_further_columns(spark, tmp_path):
     rows = patients(90).assign(ward=["#1", "#2", None] * 30, **{"dose.mg": np.arange(90.0) % 7})
     outcomes, matrix = tmp_path / "outcomes.csv", write_matrix(rows, tmp_path / "matrix.csv")
-    export = rows.drop(columns=rows.filter(like="gene").columns).rename(columns={"duration": "PFI.time", "event": "PFI"})
-    outcomes.write_text("% exported for the test\n" + export.assign(**{"OS": 1, "OS.time": 1}).to_csv())
-    settings = hl.SplitSettings(
-        time_column="PFI.time", status_column="PFI", stratify="ward", keep_columns=True, gene_column="symbol", comment="%"
+    export = rows.drop(columns=rows.filter(like="gene").columns).rename(
+        columns={"duration": "PFI.time", "event": "PFI"}
     )
+    outcomes.write_text("% exported for the test\n" + export.assign(**{"OS": 1, "OS.time": 1}).to_csv())
+    endpoint = {"time_column": "PFI.time", "status_column": "PFI", "stratify": "ward"}
+    settings = hl.SplitSettings(**endpoint, keep_columns=True, gene_column="symbol", comment="%")
 
     def run(**changes):
-        return hl.run_endpoint_study(spark, str(outcomes), matrix, str(tmp_path), replace(settings, **changes), penalizer=3)
+        return hl.run_endpoint_study(
+            spark, str(outcomes), matrix, str(tmp_path), replace(settings, **changes), penalizer=3
+        )
 
     found = run().scored_patients().toPandas().set_index("patient")
     assert found.subset.eq("test").groupby(found.ward, dropna=False).sum().tolist() == [9, 9, 9]
@@ -81,17 +84,26 @@ def train_and_test_files(folder: Path) -> tuple[pd.DataFrame, pd.DataFrame, list
 
 def test_own_files_need_no_id_and_the_test_table_comes_back_whole(spark, tmp_path):
     train, test, paths = train_and_test_files(tmp_path)
-    tables = {name: table.toPandas() for name, table in hl.train_from_files(spark, *paths, SHORT_SEARCH, sort_by="coef").tables.items()}
+    tables = {
+        name: table.toPandas()
+        for name, table in hl.train_from_files(spark, *paths, SHORT_SEARCH, sort_by="coef").tables.items()
+    }
     summary, scored = tables["summary"].iloc[0], tables["test_scored"].set_index("_PATIENT").loc[test.index]
     cases = Cases(train, ["gene0", "gene1", "gene2"])
-    np.testing.assert_allclose(scored.log_risk, cases.log_risk(cases.ridge(summary.selected_penalizer)[0], test), atol=1e-7)
+    np.testing.assert_allclose(
+        scored.log_risk, cases.log_risk(cases.ridge(summary.selected_penalizer)[0], test), atol=1e-7
+    )
     assert summary.n_train == 70 and summary.test_c_index == pytest.approx(c_index(test, scored.log_risk))
     assert scored.note.tolist() == test.note.tolist() and scored.gene1.eq("30d").tolist() == test.gene1.isna().tolist()
-    assert sorted(tables["penalizer_search"].penalizer) == [0.1, 0.3, 1.0] and len(tables["penalizer_search_folds"]) == 15
+    assert sorted(tables["penalizer_search"].penalizer) == [0.1, 0.3, 1.0] and len(
+        tables["penalizer_search_folds"]
+    ) == 15
     assert tables["top_effects"].sort_values("effect_rank").feature.tolist() == ["gene1", "gene2", "gene0"]
 
 
-@pytest.mark.parametrize(("dropped", "message"), [("event", "Missing column: event"), ("gene0", "Missing feature: gene0")])
+@pytest.mark.parametrize(
+    ("dropped", "message"), [("event", "Missing column: event"), ("gene0", "Missing feature: gene0")]
+)
 def test_a_test_file_that_lacks_a_column_is_refused(spark, tmp_path, dropped, message):
     _, test, paths = train_and_test_files(tmp_path)
     test.drop(columns=dropped).to_csv(paths[1])
@@ -109,9 +121,13 @@ def test_a_lasso_model_from_own_files_on_the_command_line(spark, tmp_path):
 def test_a_network_search_stores_its_ranking_its_readable_form_and_its_folds(spark, tmp_path):
     grid = hl.NetworkGrid((4, 8), (4,), (0.0,), (0.01,), (16,), training=hl.Training(epochs=3))
     tables = hl.train_from_files(spark, *train_and_test_files(tmp_path)[2], grid).tables
-    folds, search, readable = (pd.read_parquet(tmp_path / "out" / "final" / f"deep_search{kind}") for kind in ("_folds", "", "_readable"))
+    folds, search, readable = (
+        pd.read_parquet(tmp_path / "out" / "final" / f"deep_search{kind}") for kind in ("_folds", "", "_readable")
+    )
     means = folds.groupby("hidden_dim1").c_index.mean()
-    assert len(folds) == 12 and dict(zip(search.hidden_dim1, search.mean_c_index, strict=True)) == pytest.approx(dict(means))
+    assert len(folds) == 12 and dict(
+        zip(search.hidden_dim1, search.mean_c_index, strict=True)
+    ) == pytest.approx(dict(means))
     assert readable.mean_c_index.tolist() == means[readable.hidden_dim1].round(4).tolist() and readable.is_selected[0]
     assert tables["summary"].first().selected_hidden_dim1 == readable.hidden_dim1[0]
 
@@ -120,13 +136,21 @@ def test_every_study_gets_its_own_model_or_its_reason(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(sizing.MAX_SLICE_ROWS, "60")
     # The second study is too large for one task.
-    cohorts = [patients(40), patients(180, 1).drop(columns="gene2"), patients(1), patients(5), patients(20).assign(event=1)]
+    cohorts = [
+        patients(40),
+        patients(180, 1).drop(columns="gene2"),
+        patients(1),
+        patients(5),
+        patients(20).assign(event=1),
+    ]
     cohorts.append(patients(20).assign(gene0=1.0, gene1=2.0, gene2=np.nan))
     cohorts[0].iloc[::9, 2] = np.nan
     studies = [hl.StudyFiles(9, str(tmp_path / "absent.csv"), str(tmp_path / "absent.csv"))]
     for number, rows in enumerate(cohorts):
         rows[["duration", "event"]].set_axis(["OS.time", "OS"], axis=1).to_csv(tmp_path / f"{number}.csv")
-        studies.append(hl.StudyFiles(number, str(tmp_path / f"{number}.csv"), write_matrix(rows, tmp_path / f"{number}-genes.csv")))
+        studies.append(
+            hl.StudyFiles(number, str(tmp_path / f"{number}.csv"), write_matrix(rows, tmp_path / f"{number}-genes.csv"))
+        )
     models = hl.train_study_models(session, studies, str(tmp_path / "out"), SHORT_SEARCH)
 
     assert sorted(models.set_aside.collect()) == [
@@ -136,7 +160,9 @@ def test_every_study_gets_its_own_model_or_its_reason(spark, tmp_path):
         (5, "failed", "no_usable_feature"),
         (9, "refused", "missing_file"),
     ]
-    found, folds = models.patients.toPandas().set_index(["study_id", "patient"]), models.penalizer_search_folds.toPandas()
+    found, folds = models.patients.toPandas().set_index(
+        ["study_id", "patient"]
+    ), models.penalizer_search_folds.toPandas()
     assert len(found) == sum(map(len, cohorts)) == len(pd.read_parquet(tmp_path / "out" / "process" / "merged"))
     assert found.subset[2].isna().all() and found[found.status == "failed"].iloc[:, -3:].isna().all(axis=None)
     for summary in models.summary.collect():

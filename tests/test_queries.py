@@ -63,12 +63,16 @@ def test_a_restart_reuses_only_the_finished_model_and_equals_an_uninterrupted_ru
 
 
 def test_each_model_of_a_study_is_about_as_good_as_a_plain_ridge_model(spark, medium_dir):
-    result, split = run(studies.run_cohort_analysis, spark, medium_dir), run(studies.prepare_split_tables, spark, medium_dir)
+    result, split = run(studies.run_cohort_analysis, spark, medium_dir), run(
+        studies.prepare_split_tables, spark, medium_dir
+    )
     rows = split.join(pd.DataFrame(np.stack(split.features)).add_prefix("x"))
     train, test = (rows[rows.subset == name] for name in ("train", "test"))
     cases = Cases(train, list(rows.filter(regex="^x")))
     assert len(train) >= 300 and set(result.n_test) == {len(test)}
-    assert result.test_c_index.tolist() == pytest.approx([c_index(test, cases.log_risk(cases.ridge(0.1)[0], test))] * 3, abs=0.1)
+    assert result.test_c_index.tolist() == pytest.approx(
+        [c_index(test, cases.log_risk(cases.ridge(0.1)[0], test))] * 3, abs=0.1
+    )
 
 
 def test_a_study_with_far_more_genes_than_patients_still_runs(spark, small_dir):

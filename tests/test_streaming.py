@@ -106,10 +106,14 @@ def test_a_late_row_can_change_add_and_remove_patients(spark, tmp_path):
 
 
 def test_a_small_batch_stores_only_what_it_changes_and_state_is_in_rocksdb(spark, odd_dir, tmp_path):
-    subjects, job = with_outcome(load(odd_dir, "subjects")).dropna(subset="cohort"), CurveMonitor(spark, tmp_path / "job")
+    subjects, job = with_outcome(load(odd_dir, "subjects")).dropna(subset="cohort"), CurveMonitor(
+        spark, tmp_path / "job"
+    )
     (tmp_path / "landing").mkdir()
     for name, rows in (("history", subjects.index[1:]), ("news", subjects.index[:1])):
-        pq.write_table(pq.read_table(table_path(odd_dir, "subjects")).take(list(rows)), tmp_path / "landing" / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(table_path(odd_dir, "subjects")).take(list(rows)), tmp_path / "landing" / f"{name}.parquet"
+        )
         job.catch_up(tmp_path / "landing")
     assert [len(pq.read_table(folder)) for folder in (tmp_path / "job").glob("*/version=1")] == [1]
     assert any((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
