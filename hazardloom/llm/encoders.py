@@ -126,8 +126,9 @@ class WordEncoder(JsonEncoder):
         data = original.copy()
         data[data - 9 <= 4] = ord(" ")
         is_start = np.append(data == ord(" "), True)
-        capitals = np.flatnonzero(data[1:] - ord("A") < 26)
-        data[capitals[is_start[capitals]] + 1] |= 0x20
+        capitals = np.flatnonzero(data[1:-1] - ord("A") < 26) + 1
+        # Not before a combining mark: some compose with a small letter but not with its capital.
+        data[capitals[is_start[capitals - 1] & (data[capitals + 1] < 0xCC)]] |= 0x20
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_start[stops[(data[stops] | 0x20) - ord("a") < 26] + 1] = True
         is_start[offsets] = True

@@ -24,6 +24,7 @@ FILES = [TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     *"   \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003.,.,'!<|>_09²½aZsSéÉßªµÿ×İΣς\u0301\u0338\u212a東🙂\x00",
     *("'s", "'T", "'re", "The", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>", "▁"),
+    *(" J\u030c", " T\u0308"),
 ]
 
 
