@@ -55,7 +55,7 @@ def _grow(bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth:
 
 
 def fit_boosted_trees(
-    columns: np.ndarray, labels: np.ndarray, *, n_trees: int = 80, depth: int = 5, rate: float = 0.25, seed: int = 0
+    columns: np.ndarray, labels: np.ndarray, *, n_trees: int = 80, depth: int = 6, rate: float = 0.25, seed: int = 0
 ) -> BoostedTrees:
     """Minimise the logistic loss. Every tree sees a random part of the cases and of the features."""
     columns, draw = np.ascontiguousarray(columns), np.random.default_rng(seed)

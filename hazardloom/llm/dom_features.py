@@ -62,62 +62,95 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+class _Features:
+    """The features in four families, with the counts that several of them build on."""
+
+    def __init__(self, forest: Forest) -> None:
+        tree = self._tree = _Tree(forest)
+        self._groups, cues = np.array(
+            [_GROUP_OF.get(tag, len(_TAG_GROUPS)) for tag in forest.tags]
+        ), np.array(forest.cues)
+        self._is_a = {name: self._groups == number for number, name in enumerate(_TAG_GROUPS)}
+        self._has_cue = {name: cues & bit > 0 for name, bit in CUE_BITS.items()}
+        self._is_sentence = np.array([text[-1:] in (".", "!", "?", "。") for text in forest.texts])
+
+        # Prose is the text outside links.
+        self._own_chars = np.fromiter(map(len, forest.texts), np.int64)
+        self._own_prose = self._own_chars - np.array(forest.link_chars)
+        self._chars, self._n_runs = tree.below(self._own_chars), tree.below(self._is_a["text"])
+        prose = tree.below(self._own_prose)
+        self._link_density, self._page_share = 1 - _share(prose, self._chars), _share(prose, prose[tree.root_of])
+        # A run of text that fills its element has that element's parent and siblings.
+        self._holder = np.where(self._is_a["text"] & (self._n_runs[tree.parents] == 1), tree.parents, tree.nodes)
+
+        # A wrapper around the headline often has a misleading name. A heading in the site's banner is no headline.
+        self._inherited = {name: tree.above(self._has_cue[name]) for name in ("content", "banner", "comment")}
+        is_site_name = (self._inherited["banner"] > 0) & (self._inherited["content"] == 0)
+        self._has_headline = tree.below(self._is_a["headline"] & ~is_site_name) > 0
+        self._is_marginal = cues & ~CUE_BITS["content"] > 0
+        self._n_firmly_marginal = tree.above(self._is_marginal & ~self._has_headline)
+
+    def density(self) -> list[np.ndarray]:
+        tree, chars, n_runs = self._tree, self._chars, self._n_runs
+        per_node, per_run = _share(chars, tree.ends - tree.nodes), _share(chars, n_runs)
+        sentence_share = _share(tree.below(self._is_sentence), n_runs)
+        return [chars, n_runs, per_node, per_run, sentence_share, self._link_density, self._page_share]
+
+    def markup(self) -> list[np.ndarray]:
+        """The tags and attribute tokens of the node and of its ancestors."""
+        tree = self._tree
+        own = [*self._has_cue.values(), self._is_marginal, self._is_a["text"], self._has_headline]
+        within = [tree.above(is_kind) > 0 for name, is_kind in self._is_a.items() if name not in ("text", "root")]
+        own.append(self._has_cue["content"][tree.parents[self._holder]])
+        return [*own, *within, *self._inherited.values(), tree.above(self._is_marginal), self._n_firmly_marginal]
+
+    def place(self) -> list[np.ndarray]:
+        """The node's depth, and where it lies in the page and relative to three landmarks.
+
+        The *core* is the element whose own paragraphs have the most prose. The *headline* is the heading nearest to
+        it, and the *story* the smallest element that has the headline and further prose.
+        """
+        tree, is_a, is_plain = self._tree, self._is_a, self._n_firmly_marginal == 0
+        depth, prose = tree.above(np.ones(len(is_plain))), tree.below(self._own_prose * is_plain)
+        core = tree.best_of_page(tree.of_children(prose * (self._n_runs == 1)))
+        common_depth = tree.above(tree.holds(core))
+        is_candidate = np.where(self._has_headline[tree.root_of], is_a["headline"], is_a["heading"] & is_plain)
+        headline = tree.best_of_page(is_candidate * (common_depth + is_plain / 2))
+        has_more = tree.below(is_plain & (self._own_prose > 0)) > 1
+        story = tree.best_of_page(depth * (tree.holds(headline) & has_more & ~self._has_cue["banner"]))
+        is_marked = (is_a["article"] | is_a["main"]) & is_plain
+        return [
+            depth,
+            depth - common_depth,
+            depth[core] - common_depth,
+            depth[headline] - tree.above(tree.holds(headline)),
+            *(tree.side_of(landmark) for landmark in (core, headline, story)),
+            tree.side_of(story)[core],
+            (depth - depth[story]) * (tree.side_of(story) == 2),
+            prose[story],
+            self._n_runs[story],
+            self._has_headline[tree.root_of],
+            np.where(tree.below(is_marked)[tree.root_of] > 0, tree.above(is_marked) > 0, 0.5),
+            _share(prose, prose[tree.root_of]),
+            _share(tree.between(self._own_chars, tree.root_of, tree.nodes), self._chars[tree.root_of]),
+            tree.between(is_a["text"], tree.ends, tree.ends[tree.root_of]),
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        tree, chars, holder = self._tree, self._chars, self._holder
+        family, kinds = tree.parents[holder], tree.parents * (len(_TAG_GROUPS) + 1) + self._groups
+        return [
+            tree.of_children(np.ones(len(chars)))[family],
+            np.bincount(kinds)[kinds][holder],
+            _share(chars, chars[family]),
+            _share(chars, self._n_runs)[family],
+            self._page_share[family],
+            self._link_density[family],
+            self._link_density[tree.parents[family]],
+        ]
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """One row for each feature, and one column for each node."""
-    tree = _Tree(forest)
-    groups, cues = np.array([_GROUP_OF.get(tag, len(_TAG_GROUPS)) for tag in forest.tags]), np.array(forest.cues)
-    is_a = {name: groups == number for number, name in enumerate(_TAG_GROUPS)}
-    has_cue = {name: cues & bit > 0 for name, bit in CUE_BITS.items()}
-    ones = np.ones(len(groups))
-
-    own_chars = np.fromiter(map(len, forest.texts), np.int64)
-    own_prose = own_chars - np.array(forest.link_chars)
-    is_sentence = np.array([text[-1:] in (".", "!", "?", "。") for text in forest.texts])
-    chars, prose, n_runs = tree.below(own_chars), tree.below(own_prose), tree.below(is_a["text"])
-    link_density, run_length = 1 - _share(prose, chars), _share(chars, n_runs)
-    page_share = _share(prose, prose[tree.root_of])
-    density = [chars, n_runs, link_density, run_length, page_share, _share(chars, tree.ends - tree.nodes)]
-    density.append(_share(tree.below(is_sentence), n_runs))
-
-    # A wrapper around the headline often has a misleading name, so cues are also inherited without such wrappers.
-    has_headline, is_marginal = tree.below(is_a["headline"]) > 0, cues & ~CUE_BITS["content"] > 0
-    n_marginal, n_firmly_marginal = tree.above(is_marginal), tree.above(is_marginal & ~has_headline)
-    attributes = [*has_cue.values(), is_marginal, n_marginal, n_firmly_marginal]
-    attributes += [tree.above(has_cue[name]) for name in ("content", "banner", "comment")]
-    tags = [
-        is_a["text"],
-        has_headline,
-        *(tree.above(is_a[name]) > 0 for name in _TAG_GROUPS if name not in ("text", "root")),
-    ]
-
-    # The core is the element whose own paragraphs have the most plain text, and the headline the heading nearest it.
-    is_plain, depth = n_firmly_marginal == 0, tree.above(ones)
-    plain_prose = tree.below(own_prose * is_plain)
-    is_paragraph = (n_runs == 1) & (tree.ends - tree.nodes <= 2)
-    core = tree.best_of_page(tree.of_children(plain_prose * is_paragraph))
-    common_depth = tree.above(tree.holds(core))
-    headline = tree.best_of_page((is_a["headline"] & is_plain) * common_depth)
-    is_marked = (is_a["article"] | is_a["main"]) & is_plain
-    in_marked = np.where(tree.below(is_marked)[tree.root_of] > 0, tree.above(is_marked) > 0, 0.5)
-    place = [
-        depth,
-        tree.side_of(core),
-        depth[core] - common_depth,
-        depth - common_depth,
-        in_marked,
-        tree.side_of(headline),
-    ]
-    place += [depth[headline] - tree.above(tree.holds(headline)), _share(plain_prose, plain_prose[tree.root_of])]
-    place += [
-        _share(tree.between(own_chars, tree.root_of, tree.nodes), chars[tree.root_of]),
-        has_headline[tree.root_of],
-    ]
-    place.append(tree.between(is_a["text"], tree.ends, tree.ends[tree.root_of]))
-
-    # A run that fills its element has that element's siblings.
-    holder = np.where(is_a["text"] & (n_runs[tree.parents] == 1), tree.parents, tree.nodes)
-    family = tree.parents[holder]
-    kinds = tree.parents * (len(_TAG_GROUPS) + 1) + groups
-    siblings = [tree.of_children(ones)[family], np.bincount(kinds)[kinds][holder], _share(chars, chars[family])]
-    siblings += [link_density[family], run_length[family], page_share[family], link_density[tree.parents[family]]]
-    return np.array([*density, *attributes, *tags, *place, *siblings], np.float32)
+    features = _Features(forest)
+    return np.array([*features.density(), *features.markup(), *features.place(), *features.siblings()], np.float32)

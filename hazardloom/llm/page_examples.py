@@ -23,6 +23,11 @@ class _PageMaker:
     def __init__(self, draw: random.Random) -> None:
         self._draw = draw
         self._style = draw.choice(("semantic", "semantic", "named", "named", "unmarked"))
+        # Around a headed article, some parts have names that tell nothing. Within it they always tell.
+        self._has_article, self._has_headline = draw.random() < 0.96, draw.random() < 0.88
+        self._vagueness = draw.choice((0.0, 0.2, 0.6)) if self._has_headline else 0.0
+        self._must_tell = not self._has_article
+        self._headline_tag = draw.choice(("h1", "h1", "h1", "h2"))
         self.blocks: list[str] = []
 
     def _maybe(self, chance: float, make: Callable[[], str]) -> str:
@@ -52,8 +57,9 @@ class _PageMaker:
     def _heading(self) -> str:
         return _element(self._draw.choice(("h2", "h3", "h4")), self._label())
 
-    def _box(self, role: str, inner: str, must_tell: bool = False) -> str:
-        if self._style == "unmarked" and not must_tell:
+    def _box(self, role: str, inner: str) -> str:
+        is_vague = self._style == "unmarked" or (role != "content" and self._draw.random() < self._vagueness)
+        if is_vague and (role == "content" or not self._must_tell):
             return _element("div", inner, f' class="x{self._draw.randrange(99)}"')
         if self._style == "semantic" and role in _SEMANTIC_TAGS and self._draw.random() < 0.85:
             return _element(_SEMANTIC_TAGS[role], inner)
@@ -64,13 +70,14 @@ class _PageMaker:
         return self._box("menu", self._links())
 
     def _banner(self) -> str:
-        logo = _element(self._draw.choice(("div", "div", "p", "h1")), self._draw.choice((self._link, self._label))())
+        tag = self._draw.choice(("div", "div", "p", "h1") if self._headline_tag == "h1" else ("div", "h1", "h1", "h1"))
+        logo = _element(tag, self._draw.choice((self._link, self._label))())
         return self._box("banner", logo + self._maybe(0.4, lambda: self._note(1)) + self._maybe(0.6, self._menu))
 
     def _advert(self) -> str:
         if self._draw.random() < 0.15:
             return _element(self._draw.choice(("p", "span")), self._prose(2), ' class="ad"') + "<hr>"
-        return self._box("advert", self._draw.choice((self._note(3), self._link(8))), must_tell=True)
+        return self._box("advert", self._draw.choice((self._note(3), self._link(8))))
 
     def _notice(self) -> str:
         return self._box("notice", self._note(4))
@@ -78,7 +85,7 @@ class _PageMaker:
     def _form(self) -> str:
         fields = _element("label", self._label()) + "<input><button>Go</button>"
         return self._box(
-            "form", self._maybe(0.4, self._heading) + self._maybe(0.6, self._note) + fields, must_tell=True
+            "form", self._maybe(0.4, self._heading) + self._maybe(0.6, self._note) + fields
         )
 
     def _teaser(self) -> str:
@@ -101,7 +108,7 @@ class _PageMaker:
 
     def _comments(self) -> str:
         inner = self._maybe(0.7, self._heading) + self._several(1, 6, self._comment) + self._maybe(0.3, self._form)
-        return self._box("comment", inner, must_tell=True)
+        return self._box("comment", inner)
 
     def _footer(self) -> str:
         return self._box(
@@ -115,7 +122,7 @@ class _PageMaker:
             self._form,
             lambda: self._box("social", self._links()),
             lambda: self._box("sidebar", self._heading() + self._links(7)),
-            lambda: self._box(self._draw.choice(("sidebar", "notice", "footer")), self._note(3), must_tell=True),
+            lambda: self._box(self._draw.choice(("sidebar", "notice", "footer")), self._note(3)),
         )
         return self._draw.choice(makers)()
 
@@ -147,24 +154,32 @@ class _PageMaker:
         return self._draw.choice(makers)()
 
     def _passage(self, tag: str, most: int) -> str:
+        wrappers = self._draw.choice(((),) * 9 + (("div",), ("div", "div"), ("div", "section")))
+
         def paragraph() -> str:
-            text = self._kept(tag, self._prose(self._draw.choice((1, 3, 7))))
+            prose = self._prose(self._draw.choice((1, 1, 3, 3, 7, 7, 40)))
+            text = self._kept(tag, prose if self._draw.random() < 0.85 else f"{prose[:-1]}s")
+            for wrapper in wrappers:
+                text = _element(wrapper, text)
             return text + self._maybe(0.25, self._feature) + self._maybe(0.1, self._insert)
 
         return self._maybe(0.15, self._feature) + self._several(1, most, paragraph)
 
     def _article(self) -> str:
-        head = self._maybe(0.9, lambda: self._kept(self._draw.choice(("h1",) * 5 + ("h2",)), f"{self._label(10)}s"))
+        self._must_tell = True
+        head = self._maybe(self._has_headline, lambda: self._kept(self._headline_tag, f"{self._label(10)}s"))
         head += self._maybe(0.2, lambda: self._kept("p", self._prose(1)))
         head = self._draw.choice((head, head, head, self._box("banner" if "<h1" in head else "content", head)))
         tag, most = self._draw.choice(("p",) * 8 + ("div", "")), self._draw.choice((1, 3, 6, 14))
         if self._draw.random() < 0.2:
             body = self._several(2, 4, lambda: _element(self._draw.choice(("section", "div")), self._passage(tag, 3)))
         else:
-            body = self._passage(tag, max(most, 5) if self._style == "unmarked" else most)
+            body = self._passage(tag, most)
         inner = head + self._draw.choice((body, body, self._box("content", body))) + self._maybe(0.12, self._comments)
+        self._must_tell = not self._has_headline
         if self._style == "semantic":
-            return _element(self._draw.choice(("article", "article", "article", "main")), inner)
+            name = self._draw.choice(("", "", "", "", "post", *(("has-comments", "tags") if "<h1" in head else ())))
+            return _element(self._draw.choice(("article", "article", "article", "main")), inner, f' class="{name}"')
         return self._box("content", inner) if self._draw.random() < 0.8 else _element("div", inner)
 
     def _wrapped(self, inner: str) -> str:
@@ -175,18 +190,17 @@ class _PageMaker:
         return inner
 
     def page(self) -> str:
-        if self._draw.random() < 0.05:
-            head = self._maybe(0.5, lambda: self._kept("h1", f"{self._label()}s"))
-            return head + self._passage(self._draw.choice(("p", "")), 3)
+        if self._draw.random() < 0.1:
+            self._must_tell = True
+            head = self._maybe(0.5, self._menu) + self._maybe(0.6, lambda: self._kept("h1", f"{self._label(9)}s"))
+            return head + self._passage(self._draw.choice(("p", "p", "")), 5) + self._maybe(0.5, self._footer)
         top = [
             self._maybe(*part)
             for part in ((0.3, self._notice), (0.6, self._banner), (0.7, self._menu), (0.35, self._advert))
         ]
         self._draw.shuffle(top)
-        has_article = self._style == "unmarked" or self._draw.random() < 0.95
-        middle = self._wrapped(
-            (self._article() if has_article else "") + self._maybe(0.3, self._insert) + self._maybe(0.4, self._comments)
-        )
+        article = self._article() if self._has_article else ""
+        middle = self._wrapped(article + self._maybe(0.3, self._insert) + self._maybe(0.4, self._comments))
         if self._style == "semantic" and self._draw.random() < 0.4:
             middle = _element("main", middle)
         columns = [self._maybe(0.2, self._sidebar), middle, self._maybe(0.45, self._sidebar)]
@@ -196,7 +210,7 @@ class _PageMaker:
         return self._wrapped("".join(top) + self._wrapped("".join(columns)) + bottom)
 
 
-def starter_pages(n: int = 700, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(n: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
     """Pages with their main text."""
     draw = random.Random(seed)
     makers = (_PageMaker(draw) for _ in range(n))

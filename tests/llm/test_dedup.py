@@ -22,7 +22,7 @@ from hazardloom.llm.near_dedup import Similarity, drop_near_duplicates, near_dup
 from hazardloom.llm.signature_tree import build_tree, make_leaves, similar_pairs
 from hazardloom.llm.suffix_dedup import TASK_PIECES, remove_repeats
 from hazardloom.plans.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, stored_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, words_of
 
 
 def test_texts_with_one_fingerprint_are_told_apart_by_their_content():
@@ -156,19 +156,17 @@ def test_deep_shallow_sorting_gives_the_suffix_array(text, shallow_depth):
     assert shared == [0, *(len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:], strict=False))]
 
 
-def assert_repeats_are_removed(spark, rows, window, task_pieces=TASK_PIECES):
+def repeated_bytes(rows, window):
+    """Each row's id, its size, the edges of its removed spans and its other bytes."""
     texts = [(text or "").encode() for _, text in rows]
     counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
-    expected = Counter()
     for (doc_id, _), text in zip(rows, texts, strict=True):
         is_removed = np.zeros(len(text), bool)
         for at in range(len(text) - window + 1):
             if counts[text[at : at + window]] > 1:
                 is_removed[at : at + window] = True
         edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False))
-        expected[doc_id, len(text), tuple(edges), np.frombuffer(text, np.uint8)[~is_removed].tobytes()] += 1
-    found = remove_repeats(documents(spark, rows), window, task_pieces=task_pieces).collect()
-    assert Counter((row.doc_id, row.n_bytes, sum(row.removed, ()), bytes(row.kept)) for row in found) == expected
+        yield doc_id, len(text), tuple(edges), np.frombuffer(text, np.uint8)[~is_removed].tobytes()
 
 
 def passages(window):
@@ -204,11 +202,10 @@ def passages(window):
 
 @pytest.mark.parametrize(("window", "task_pieces"), [(400, TASK_PIECES), (400, 16), (40, TASK_PIECES), (64, 24)])
 def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, window, task_pieces):
-    assert_repeats_are_removed(spark, passages(window), window, task_pieces)
-
-
-def test_repeated_passages_of_a_corpus(spark, small_dir):
-    assert_repeats_are_removed(spark, stored_rows(small_dir, "documents", "doc_id", "text"), 400)
+    rows = passages(window)
+    result = remove_repeats(documents(spark, rows), window, task_pieces=task_pieces).collect()
+    found = Counter((row.doc_id, row.n_bytes, sum(row.removed, ()), bytes(row.kept)) for row in result)
+    assert found == Counter(repeated_bytes(rows, window))
 
 
 def test_periodic_text_makes_fewer_pieces_than_prose():

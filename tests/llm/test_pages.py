@@ -30,6 +30,9 @@ LAYOUTS = {
         <div class='ad-slot'>{OTHER}</div><p>{SECOND}<p>{THIRD}</div></div><ol class=commentlist><li><p>{OTHER}</ol>
         <div id=sidebar><p>{OTHER}</div></div><div id=footer>All rights reserved.</div>""",
     "unmarked": f"<div class=k1>{MENU}</div><div class=k2><h1>{TITLE}</h1>{BODY}</div><div class=k3>&copy; Daily</div>",
+    "unknown names": f"""<div class=zz>{OTHER}</div><article><h1>{TITLE}</h1>{BODY}</article>
+        <div class=ugc><div><b>Kim</b><p>{OTHER}</div><div><b>Sam</b><p>{OTHER}</div></div>""",
+    "site title": f"<header><h1>Daily</h1></header><div role=main><h2>{TITLE}</h2>{BODY}</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br><br>{THIRD}<tr><td>Imprint</table>",
     "within a form": f"<form id=page><nav>{MENU}</nav><div><h1>{TITLE}</h1>{BODY}</div><footer>{OTHER}</footer></form>",
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><aside>{OTHER}</aside><p>{SECOND}</p><form><p>{OTHER}</p>
