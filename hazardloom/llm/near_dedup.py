@@ -28,6 +28,9 @@ from hazardloom.llm.staging import fair_share, lookup, store, store_outcome
 from hazardloom.plans.joins import null_safe_join
 from hazardloom.plans.scratch import Stored
 
+# A sketch has the part of all hashes that a link may lack, and this much more. Then a set is usually put aside if a
+# third of its shingles are its own.
+_SKETCH_MARGIN = 0.3
 # What a set weighs beside its shingles. With the size of a part, that bounds the bitmaps of a task.
 _SET_WEIGHT = 128
 _LEAST_PART_SHINGLES = 32_768
@@ -88,12 +91,14 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self.ratio, width = similarity.ratio, similarity.shingle_words
-        # With this part of the hashes, a set is put aside if about half of its shingles are its own.
-        self.sketches = store(_shingled(docs, width, 2 * (1 - similarity.threshold) + 0.02)).frame
+        self.sketches = store(_shingled(docs, width, 1 - similarity.threshold + _SKETCH_MARGIN)).frame
         self.suspects = self._suspects()
         wanted = lookup(self.suspects).where("could_link")
         texts = null_safe_join(docs.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
-        self.sets = store(_shingled(texts, width).drop("doc_id").dropDuplicates(["set_id"]), total="sum(n_shingles)")
+        self.sets = store(_shingled(texts, width).drop("doc_id"), total="sum(n_shingles)")
+        if self.sets.n_rows > self.suspects.measures["n_wanted"]:
+            # Some rows share an id.
+            self.sets = store(self.sets.frame.dropDuplicates(["set_id"]), total="sum(n_shingles)")
         total, most = self.sets.measures["total"] or 0, similarity.part_shingles
         self.capacity = fair_share(docs.sparkSession, total, _LEAST_PART_SHINGLES, most)
         self.members = self._block_members()
@@ -107,7 +112,8 @@ class _Join:
         described = sets.agg(*named(doc_id="min(doc_id)", n_shingles="max(n_shingles)", n_rows="count(1)"))
         could_link = F.expr(_at_least("n_shingles - coalesce(n_own, 0)", self.ratio))
         judged = described.join(own.hint("merge"), "set_id", "left").withColumn("could_link", could_link)
-        return store(judged.where("could_link OR n_rows > 1").select("set_id", "doc_id", "could_link"))
+        suspects = judged.where("could_link OR n_rows > 1").select("set_id", "doc_id", "could_link")
+        return store(suspects, n_wanted="count_if(could_link)")
 
     def _block_members(self) -> Stored:
         """``block, set_id, weight``, with the block's ``n_sets`` and ``n_parts``."""
@@ -127,13 +133,13 @@ class _Join:
         blocks = store(sizes.where("n_sets > 1 AND is_open").drop("is_open"))
         return store(members.drop("is_close").join(lookup(blocks), "block"), n_split="count_if(n_parts > 1)")
 
-    def _with_shingles(self, members: DataFrame) -> DataFrame:
-        return members.join(self.sets.frame.select("set_id", "shingles"), "set_id")
+    def _with_shingles(self, members: Stored) -> DataFrame:
+        return self.sets.frame.select("set_id", "shingles").join(lookup(members), "set_id")
 
     def _pairs_of_parts(self, members: DataFrame) -> DataFrame:
         """Tiles in which each of a block's first ``n_open`` parts meets every part."""
         others = F.expr("explode(sequence(0, if(part < n_open, n_parts, n_open) - 1))")
-        copies = self._with_shingles(members).withColumn("other", others)
+        copies = self._with_shingles(store(members)).withColumn("other", others)
         return copies.withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
 
     def _spanning_links(self, tiles: DataFrame) -> DataFrame:
@@ -143,7 +149,9 @@ class _Join:
             links = spanning_links(*_trees(tile, ratio), ratio, tile["label"].to_pylist())
             return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
-        return tiles.select(*_TILE, "part", "label", "shingles").groupBy(*_TILE).applyInArrow(link, "node long, root long")
+        return tiles.select(*_TILE, "part", "label", "shingles").groupBy(*_TILE).applyInArrow(
+            link, "node long, root long"
+        )
 
     def roots(self) -> Stored:
         """``node, root`` for the linked sets, as ``connected_components`` gives them.
@@ -153,7 +161,7 @@ class _Join:
         """
         is_pivot = f"pmod(xxhash64(set_id, block), n_sets) < {_PIVOTS}"
         parts = F.expr(f"explode(if({is_pivot}, sequence(0, n_parts - 1), array(pmod(xxhash64(set_id), n_parts))))")
-        dealt = self._with_shingles(self.members.frame).withColumn("part", parts)
+        dealt = self._with_shingles(self.members).withColumn("part", parts)
         alone = dealt.selectExpr("*", "part AS low_part", "part AS high_part", "set_id AS label")
         roots = connected_components(self._spanning_links(alone))
         if not self.members.measures["n_split"]:
