@@ -1,7 +1,7 @@
 """A separate Cox model for every group of rows, however many and however unequal the groups are.
 
 A group that fits one block is fitted by the task that holds it. Larger groups are spread over time-ordered
-blocks, and a batch of them is fitted in shared passes.
+blocks, and a batch of them is fitted in shared passes, several batches at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from hazardloom.operators.features import FeatureTable
 from hazardloom.operators.screening import LINEAR_RULE, FeatureRule
 from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, OneBlock, block_rows
+from hazardloom.plans.concurrency import in_parallel
 from hazardloom.plans.groups import apply_per_group
 from hazardloom.plans.joins import null_safe_join
 from hazardloom.plans.scratch import materialize, small_table
@@ -71,16 +72,20 @@ def _fit_small_group(fit: Callable, _key: tuple, rows: pa.Table) -> Iterator[tup
 
 def _fit_large_groups(
     rows: DataFrame, keys: Sequence[tuple], fit: Callable, schema: StructType, width: int
-) -> Iterator[DataFrame]:
+) -> list[DataFrame]:
     """``rows`` has each group's place among the ``keys`` in ``_place``."""
     batch, label = f"int(_place div {_GROUPS_PER_BATCH})", f"array(double(_place % {_GROUPS_PER_BATCH}))"
     rows = rows.withColumns({"batch_no": F.expr(batch), "labels": F.expr(label)})
     if len(keys) > _GROUPS_PER_BATCH:
         rows = materialize(rows, partition_by=["batch_no"]).frame
-    for number, first in enumerate(range(0, len(keys), _GROUPS_PER_BATCH)):
+
+    def fit_batch(first: int) -> DataFrame:
         groups = {key: Rows(0, place) for place, key in enumerate(keys[first : first + _GROUPS_PER_BATCH])}
-        with Blocks.by_time(rows.where(f"batch_no = {number}"), width) as blocks:
-            yield small_table(rows.sparkSession, fit(blocks, groups), schema)
+        with Blocks.by_time(rows.where(f"batch_no = {first // _GROUPS_PER_BATCH}"), width) as blocks:
+            return small_table(rows.sparkSession, fit(blocks, groups), schema)
+
+    firsts = range(0, len(keys), _GROUPS_PER_BATCH)
+    return in_parallel(rows.sparkSession, [partial(fit_batch, first) for first in firsts])
 
 
 def fit_cox_by_group(

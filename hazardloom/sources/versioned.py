@@ -68,10 +68,6 @@ class VersionedTable:
             changes = self._merge(rows).select(*changes.columns)
         return self._write(changes, Commit(version, compacts, label), commits)
 
-    def replace(self, rows: DataFrame, version: int) -> bool:
-        """Make ``rows`` the whole table. False, and nothing done, if ``version`` isn't new."""
-        return self._write(rows, Commit(version, True, ""), self.commits())
-
     def _write(self, rows: DataFrame, commit: Commit, earlier: Sequence[Commit]) -> bool:
         if commit.version < self._next_version(earlier):
             return False

@@ -1,13 +1,15 @@
 """One Spark session for all tests, and a twin of it that treats a few dozen rows as too many for one task.
 
 A job on tiny data leaves most cores idle. So a module's tests run side by side, as far as they use only the
-fixtures of this file and ``tmp_path``; pytest then reports each outcome in the usual order.
+fixtures of this file and ``tmp_path``; pytest then reports each outcome in the usual order, with the time that
+the test itself took. With ``TEST_THREADS=1`` they run one by one in the ordinary way, which also keeps output apart.
 """
 
 from __future__ import annotations
 
 import inspect
 import os
+import time
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -20,7 +22,8 @@ from hazardloom.session import get_session
 from tests.odd_tables import write_odd_tables
 
 SHARED_FIXTURES = {"spark", "sliced_spark", "small_dir", "medium_dir", "odd_dir", "tmp_path"}
-STARTED = pytest.StashKey[Future]()
+STARTED, SECONDS = pytest.StashKey[Future](), pytest.StashKey[float]()
+N_THREADS = int(os.environ.get("TEST_THREADS", "6"))
 
 
 @pytest.fixture(scope="session")
@@ -78,12 +81,17 @@ def side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPa
             return request.getfixturevalue(parameters[name])
         return parameters[name] if name in parameters else request.getfixturevalue(name)
 
-    pool = ThreadPoolExecutor(6)
-    for item in request.session.items:
+    def timed(item: pytest.Function, arguments: dict) -> None:
+        start = time.perf_counter()
+        item.function(**arguments)
+        item.stash[SECONDS] = time.perf_counter() - start
+
+    pool = ThreadPoolExecutor(N_THREADS)
+    for item in request.session.items if N_THREADS > 1 else ():
         parameters = item.callspec.params if hasattr(item, "callspec") else {}
         names = set(inspect.signature(item.function).parameters)
         if item.module is request.module and names and names <= SHARED_FIXTURES | set(parameters):
-            item.stash[STARTED] = pool.submit(item.function, **{name: argument(name, parameters) for name in names})
+            item.stash[STARTED] = pool.submit(timed, item, {name: argument(name, parameters) for name in names})
     yield
     pool.shutdown(cancel_futures=True)
 
@@ -94,3 +102,11 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
         return None
     pyfuncitem.stash[STARTED].result()
     return True
+
+
+@pytest.hookimpl(wrapper=True)
+def pytest_runtest_makereport(item: pytest.Item, call: pytest.CallInfo):
+    report = yield
+    if call.when == "call":
+        report.duration = item.stash.get(SECONDS, report.duration)
+    return report

@@ -118,6 +118,18 @@ def test_genes_are_ranked_by_variance_and_logged_unless_they_are_signed(spark, t
     assert logged == [("flat", True, 2.0), ("signed", False, -1.0), ("wide", True, 3.0)]
 
 
+def test_later_subjects_are_scaled_by_the_early_ones_alone(spark, tmp_path):
+    rows = [(1, 2010, 1.0, 5.0), (2, 2017, 5.0, 5.0), (3, 2018, 103.0, 7.0), (4, None, None, 5.0)]
+    store(spark, tmp_path, "subjects", "subject_id diagnosis_year m01 m02", rows)
+    scaled = features.standardize_on_train(spark, tmp_path).selectExpr("subject_id", "subset", "slice(features, 1, 3)")
+    assert rows_of(scaled) == [
+        (1, "train", [-1, 0, None]),
+        (2, "train", [1, 0, None]),
+        (3, "test", [50, 2, None]),
+        (4, "test", [None, 0, None]),
+    ]
+
+
 def test_a_gap_takes_the_median_and_a_model_with_an_absent_gene_is_refused(spark, tmp_path):
     # The scores 3, -3 and 0 order the pairs AB and AC rightly, and BC wrongly.
     assert rows_of(scores.validate_saved_models(spark, small_study(spark, tmp_path))) == [("good", "P", 3, 3, 2 / 3)]

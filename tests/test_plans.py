@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,6 +21,7 @@ from hazardloom.plans.ordered import Ordered
 from hazardloom.plans.quantiles import quantiles
 from hazardloom.plans.scratch import CHECKPOINT_SETTING, materialize, shared_folder, small_table
 from hazardloom.plans.slices import UNCUT, find_cuts, with_group_hash
+from hazardloom.queries import features, files, patients, scores, splits
 from tests import brute_force
 
 
@@ -120,3 +122,24 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(HazardloomError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(
+    ("query", "n_shuffles", "read"),
+    [
+        (patients.normalize_survival, 0, "row_no sample_barcode patient_barcode os os_time"),
+        (features.gene_profile, 1, "gene_id expr_value"),
+        (features.approx_gene_quartiles, 1, "gene_id expr_value"),
+        (features.log2_expression, 0, "profile_id sample_barcode gene_id expr_value"),
+        (scores.cutoff_risk_groups, 1, "case_id model risk_score"),
+        (splits.stratified_train_test_split, 0, "subject_id event"),
+        (files.read_expression_matrices, 0, "study_id file_name line_no line_text"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_an_analysis_reads_only_its_columns_and_shuffles_no_more_than_it_must(
+    spark, small_dir, query, n_shuffles, read
+):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == n_shuffles and not re.search("Python|Arrow|Cartesian", plan)
+    assert set(re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)", plan)[1])) == set(read.split())
