@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
-from hazardloom.functions.sql import array_literal
+from hazardloom.functions.sql import array_literal, named
 from hazardloom.llm.columns import NON_SPACE, let, text_or_empty, whole_row, words
 from hazardloom.llm.staging import store
 
 _SYMBOL = "[#*$%&|<>]"
 # Runs of punctuation are tokens too: they are what most junk is made of.
 _TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
-# Log ratios are kept as whole millionths, so that their sum is exact.
-_UNIT = 1_000_000
+# Log ratios are kept as whole millionths, and a document's weight in whole 4096ths, so that their sums are exact.
+_UNIT, _FULL_WEIGHT = 1_000_000, 4096
+# All copies of one text together count for at most this part of the documents. So at most this many texts are affected.
+_COPY_PARTS = 1000
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,14 @@ def _bucket(n_buckets: int, *tokens: Column) -> Column:
     return F.pmod(F.hash(*tokens), F.lit(n_buckets))
 
 
+def _with_weights(docs: DataFrame) -> DataFrame:
+    """Add ``weight``. A text that fills much of the corpus would otherwise make its own n-grams look like junk."""
+    hashed, most_copies = docs.withColumn("hash", F.xxhash64("text")), docs.count() // _COPY_PARTS + 1
+    frequent = hashed.groupBy("hash").count().where(F.col("count") > most_copies)
+    weights = frequent.select("hash", F.ceil(_FULL_WEIGHT * most_copies / F.col("count")).alias("weight"))
+    return hashed.join(F.broadcast(store(weights).frame), "hash", "left").fillna({"weight": _FULL_WEIGHT})
+
+
 def fit_ngram_ratios(
     docs: DataFrame,
     trusted: DataFrame,
@@ -82,18 +92,22 @@ def fit_ngram_ratios(
 
     At most ``max_trusted`` ids, chosen by hash, make up the trusted side; that bounds their broadcast. Both sides
     get the same share of uniform mass, worth ``smoothing`` trusted n-grams a bucket. So the fewer trusted texts
-    there are, the nearer all scores are to 0, and without any only the fixed rules reject.
+    there are, the nearer all scores are to 0, and without any only the fixed rules reject. Copies of one text count
+    for at most a thousandth of the documents.
     """
     require_columns(docs, "doc_id", "text")
     ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    flags = F.broadcast(ids.withColumn("is_trusted", F.lit(True)))
-    texts = docs.select("doc_id", "text").join(flags, "doc_id", "left")
-    tokens = texts.select("is_trusted", _tokens(text_or_empty()).alias("tokens"))
-    pairs = tokens.selectExpr("is_trusted", "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (one, two)")
+    flags = F.broadcast(store(ids.withColumn("is_trusted", F.lit(True))).frame)
+    texts = _with_weights(docs.select("doc_id", "text")).join(flags, "doc_id", "left")
+    weights = named(raw="weight", trusted="if(is_trusted, weight, 0)")
+    tokens = texts.select(*weights, _tokens(text_or_empty()).alias("tokens"))
+    pairs = tokens.selectExpr(
+        "raw", "trusted", "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (one, two)"
+    )
     one, two = F.col("one"), F.col("two")
     buckets = F.array(_bucket(n_buckets, one), F.when(two.isNotNull(), _bucket(n_buckets, one, two)))
-    grams = pairs.select("is_trusted", F.explode(buckets).alias("bucket")).dropna(subset="bucket")
-    counted = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("trusted"))
+    grams = pairs.select("raw", "trusted", F.explode(buckets).alias("bucket")).dropna(subset="bucket")
+    counted = grams.groupBy("bucket").agg(*((F.sum(side) / _FULL_WEIGHT).alias(side) for side in ("raw", "trusted")))
     counts = store(counted, trusted_share="try_divide(sum(trusted), sum(raw))")
 
     expected = F.col("raw") * (counts.measures["trusted_share"] or 0.0)

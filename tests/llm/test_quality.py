@@ -55,6 +55,11 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, medium_dir):
     assert outcomes[0, False] > 5 and outcomes[0, True] <= 1
 
 
+def test_a_good_text_stays_even_if_its_untrusted_copies_are_a_third_of_the_corpus(spark):
+    docs = documents(spark, [(at, prose(min(at, 200), 80)) for at in range(300)])
+    assert drop_low_quality(docs, fit_ngram_ratios(docs, docs.where("doc_id < 100"))).count() == 300
+
+
 def test_without_trusted_texts_only_the_rules_reject_and_a_tie_is_kept(spark):
     docs = documents(spark, [(1, prose(1, 80)), (1, prose(1, 80)), (2, None), (None, prose(2, 80))])
     kept = drop_low_quality(docs, fit_ngram_ratios(docs, docs.limit(0)), QualityRules(min_score=0))
