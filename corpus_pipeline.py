@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir)).frame
     return docs

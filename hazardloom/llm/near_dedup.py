@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.functions.sql import named
 from hazardloom.llm.batches import map_texts, offsets_of
+from hazardloom.llm.columns import whole_row
 from hazardloom.llm.components import connected_components
 from hazardloom.llm.hashing import shingle_sets
 from hazardloom.llm.signature_tree import Node, build_tree, make_leaves, similar_pairs, spanning_links
@@ -111,7 +112,7 @@ class _Join:
         sets = self.sketches.where("n_shingles > 0").groupBy("set_id")
         described = sets.agg(*named(doc_id="min(doc_id)", n_shingles="max(n_shingles)", n_rows="count(1)"))
         could_link = F.expr(_at_least("n_shingles - coalesce(n_own, 0)", self.ratio))
-        judged = described.join(own.hint("merge"), "set_id", "left").withColumn("could_link", could_link)
+        judged = described.join(own, "set_id", "left").withColumn("could_link", could_link)
         suspects = judged.where("could_link OR n_rows > 1").select("set_id", "doc_id", "could_link")
         return store(suspects, n_wanted="count_if(could_link)")
 
@@ -212,7 +213,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
         rows = join.sketches.join(lookup(led), "set_id", "left")
         return rows.select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("component_id"), "set_id")
 
-    return store_outcome(docs.sparkSession, build)
+    return store_outcome(docs.sparkSession, build).frame
 
 
 def near_duplicate_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -227,7 +228,7 @@ def near_duplicate_links(docs: DataFrame, similarity: Similarity = Similarity())
         ordered = links.selectExpr("least(one, other) AS set_id", "greatest(one, other) AS other_set_id", "similarity")
         return ordered.distinct()
 
-    return store_outcome(docs.sparkSession, build)
+    return store_outcome(docs.sparkSession, build).frame
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -235,8 +236,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ids = near_duplicate_components(docs, similarity).groupBy("doc_id")
     fates = ids.agg(F.expr("max(doc_id <=> component_id) AS leads"), F.count("*").alias("n_rows"))
     special = store(fates.where("NOT leads OR n_rows > 1"), n_repeated="count_if(leads)")
-    kept = null_safe_join(docs, lookup(special).select("doc_id"), ["doc_id"], "left_anti")
-    if not special.measures["n_repeated"]:
-        return kept
-    repeated = null_safe_join(docs, lookup(special).where("leads").select("doc_id"), ["doc_id"], "left_semi")
-    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    rows = docs.select(whole_row(), "doc_id", "text")
+    kept = null_safe_join(rows, lookup(special), ["doc_id"], "left_anti")
+    if special.measures["n_repeated"]:
+        repeated = null_safe_join(rows, lookup(special).where("leads"), ["doc_id"], "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    return kept.select("row.*")

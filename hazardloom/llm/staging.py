@@ -10,12 +10,13 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardloom.plans import sizing
-from hazardloom.plans.scratch import Stored, materialize, scratch_path, scratch_scope
+from hazardloom.plans.scratch import Stored, materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,13 +48,11 @@ def store(frame: DataFrame, **measures: str) -> Stored:
         return materialize(frame, **measures)
 
 
-def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write the table that ``build`` returns, and remove the tables that it stored on the way."""
-    path = scratch_path(spark, "table")
-    with scratch_scope(spark), _releasing_shuffles(spark):
-        frame = build()
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored:
+    """Store the table that ``build`` returns, and remove the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, build())
 
 
 def lookup(table: Stored) -> DataFrame:

@@ -178,7 +178,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, *, task_pieces: int = TAS
     spans = store_outcome(
         docs.sparkSession, lambda: _merged(reduce(DataFrame.union, _marks(texts, window, task_pieces)))
     )
-    joined = null_safe_join(texts, lookup(store(spans)), _TEXT, "left")
+    joined = null_safe_join(texts, lookup(spans), _TEXT, "left")
     filled = joined.withColumns({name: F.coalesce(name, F.array()) for name in ("starts", "stops")})
     return filled.select(
         "doc_id",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardloom.llm.filler import sentence
+from hazardloom.plans import sizing
 from hazardloom.plans.scratch import small_table
 
 ODD_TEXTS = [
@@ -42,6 +43,14 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_
     return small_table(spark, rows, schema).coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that shuffles both sides of every join, as it would for a large corpus."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(sizing.MAX_BROADCAST_BYTES, "-1")
+    return session
+
+
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return [
         tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()

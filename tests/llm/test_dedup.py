@@ -22,7 +22,7 @@ from hazardloom.llm.near_dedup import Similarity, drop_near_duplicates, near_dup
 from hazardloom.llm.signature_tree import build_tree, make_leaves, similar_pairs
 from hazardloom.llm.suffix_dedup import TASK_PIECES, remove_repeats
 from hazardloom.plans.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, without_broadcasts, words_of
 
 
 def test_texts_with_one_fingerprint_are_told_apart_by_their_content():
@@ -41,7 +41,7 @@ def test_of_identical_texts_the_largest_id_stays(spark, bucket_bytes):
     ranked = [sorted(ids, key=lambda doc_id: -1 if doc_id is None else doc_id, reverse=True) for ids in groups.values()]
     expected = Counter((doc_id, ids[0], len(ids), at == 0) for ids in ranked for at, doc_id in enumerate(ids))
 
-    docs = documents(spark, rows)
+    docs = documents(without_broadcasts(spark), rows)
     assert bag(mark_copies(docs, bucket_bytes=bucket_bytes), "*") == expected
     kept = drop_copies(docs, bucket_bytes=bucket_bytes)
     assert kept.columns == docs.columns
@@ -97,7 +97,7 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
     rows = near_copies()
     sets, links = brute_force_links(rows, similarity)
     roots = smallest_reachable(sets, links)
-    found = near_duplicate_components(documents(spark, rows), similarity)
+    found = near_duplicate_components(documents(without_broadcasts(spark), rows), similarity)
     assert bag(found, "doc_id", "n_shingles", "component_id") == Counter(
         (one, len(sets[one]), roots[one]) for one in sets
     )
@@ -203,7 +203,7 @@ def passages(window):
 @pytest.mark.parametrize(("window", "task_pieces"), [(400, TASK_PIECES), (400, 16), (40, TASK_PIECES), (64, 24)])
 def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, window, task_pieces):
     rows = passages(window)
-    result = remove_repeats(documents(spark, rows), window, task_pieces=task_pieces).collect()
+    result = remove_repeats(documents(without_broadcasts(spark), rows), window, task_pieces=task_pieces).collect()
     found = Counter((row.doc_id, row.n_bytes, sum(row.removed, ()), bytes(row.kept)) for row in result)
     assert found == Counter(repeated_bytes(rows, window))
 

@@ -14,7 +14,7 @@ from hazardloom.llm.html_extraction import decode, extract_main_text, fit_extrac
 from hazardloom.llm.page_examples import starter_pages
 from hazardloom.llm.queries import URL_RULES
 from hazardloom.llm.url_filters import TemplateSettings, judge_urls, label_by_content
-from tests.llm.corpus import bag, documents, prose
+from tests.llm.corpus import bag, documents, prose, without_broadcasts
 
 PAGES, URLS = "page_id long, url string, html string", "page_id long, url string, is_junk boolean"
 TITLE, FIRST, SECOND, THIRD, OTHER = "The harbour reopens", prose(1, 60), prose(2, 35), prose(3, 80), prose(4, 45)
@@ -134,9 +134,8 @@ def test_alike_branches_merge_and_only_well_attested_junk_templates_are_blocked(
         "http://c.com/p/999": ("/p/{n}", "allow"),
     }
     rows = [*((at, url, None) for at, url in enumerate(expected)), *((None, *row) for row in labelled)]
-    judged = judge_urls(
-        documents(spark, rows, URLS), URL_RULES
-    ).where("page_id IS NOT NULL").orderBy("page_id").collect()
+    pages = documents(without_broadcasts(spark), rows, URLS)
+    judged = judge_urls(pages, URL_RULES).where("page_id IS NOT NULL").orderBy("page_id").collect()
     assert [(row.template, row.verdict) for row in judged] == list(expected.values())
     assert judged[0].purity == pytest.approx((36 + 5 * 77 / 213) / (36 + 5))
 

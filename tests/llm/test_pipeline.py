@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from hazardloom.llm.recipe import SCHEMAS
 from hazardloom.plans.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, without_broadcasts
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -29,7 +29,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         spark, [(at, 1, 0) for at in range(10, 30)], SCHEMAS["labels"]
     ).write.parquet(f"{tmp_path}/labels.parquet")
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    pieces = corpus_pipeline.run(without_broadcasts(spark), str(tmp_path)).collect()
     copies = Counter(piece.doc_id for piece in pieces)
     # Forty texts reach the mix. The rare source is read three times, so the common one gives 34 of its 38.
     assert copies.keys() <= set(range(1, 41)) and len(copies) == 36
