@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from hazardloom.llm.batches import by_bytes, flat_bytes, offsets_of, strings
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 # The text handling of the tokenizers that lower-case, drop white space and encode each word alone.
 _WORD_NORMALIZERS = [
@@ -44,7 +44,7 @@ class Encoder:
     # A segment ends where a match begins, and the next one begins where it ends.
     boundary: re.Pattern[bytes] | None = None
     # The libraries keep some hundred bytes for each byte that they are encoding.
-    batch_bytes = 256 << 10
+    batch_bytes = 64 << 10
 
     def _encode_strings(self, texts: list[str]) -> list[list[int]]:
         raise NotImplementedError
@@ -103,7 +103,7 @@ class WordEncoder(JsonEncoder):
     """
 
     batch_bytes = BATCH_BYTES
-    _MEMO_WORDS = 750_000
+    _MEMO_WORDS = 500_000
     _MEMO_WORD_BYTES = 32
     _LATIN = [letter for letter in map(chr, range(0x100)) if letter.isalpha()]
 

@@ -1,8 +1,8 @@
 """Packing pieces of documents into training sequences by bounded-space online best-fit.
 
 Pieces are dealt by hash into streams of bounded size, and each stream is packed by one task as it flows past. The
-task holds a fixed number of open bins and no piece (Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is
-Better than First", 2001).
+task sees only lengths and holds a fixed number of open bins (Csirik and Johnson, "Bounded Space On-Line Bin Packing:
+Best Is Better than First", 2001).
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from hazardloom.errors import DataValidationError, require_columns
-from hazardloom.llm.columns import whole_row
-from hazardloom.llm.staging import store
+from hazardloom.functions.sql import column
+from hazardloom.llm.staging import lookup, store
 from hazardloom.plans.workers import ship_package
 
 STREAM_PIECES = 65_536
@@ -75,8 +74,10 @@ def pack_pieces(
     """
     require_columns(pieces, "doc_id", "piece", "length")
     ship_package(pieces.sparkSession)
-    misfits = f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {capacity})"
-    stored = store(pieces.drop("sequence_id", "offset"), misfits=misfits)
+    kept = pieces.drop("sequence_id", "offset").columns
+    carried = [column(name).alias(f"carried_{place}") for place, name in enumerate(kept)]
+    numbered = pieces.select("doc_id", "piece", "length", F.monotonically_increasing_id().alias("number"), *carried)
+    stored = store(numbered, misfits=f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {capacity})")
     if stored.measures["misfits"]:
         raise DataValidationError(f"Every piece needs a length from 1 to {capacity}.")
     n_streams = stored.n_rows // stream_pieces + 1
@@ -91,15 +92,15 @@ def pack_pieces(
         for batch in batches:
             numbers, offsets = np.array([bins.place(length) for length in batch["length"].to_pylist()]).T
             ids = numbers * n_streams + batch["stream"].to_numpy()
-            yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
+            yield pa.record_batch({"number": batch["number"], "sequence_id": ids, "offset": offsets})
 
-    dealt = stored.frame.select(whole_row(), "length", drawn("stream", n_streams), drawn("wave", n_waves))
-    streams = dealt.repartitionById(n_streams, "stream")
-    ordered = streams.sortWithinPartitions("wave", F.desc("length"), "row.doc_id", "row.piece")
-    schema = StructType(
-        [dealt.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())]
+    dealt = stored.frame.select("*", drawn("stream", n_streams), drawn("wave", n_waves))
+    ordered = dealt.repartitionById(n_streams, "stream").sortWithinPartitions(
+        "wave", F.desc("length"), "doc_id", "piece"
     )
-    return ordered.mapInArrow(pack, schema.toNullable()).select("row.*", "sequence_id", "offset")
+    places = ordered.select("number", "length", "stream").mapInArrow(pack, "number long, sequence_id long, offset long")
+    restored = [F.col(f"carried_{place}").alias(name) for place, name in enumerate(kept)]
+    return stored.frame.join(lookup(store(places)), "number").select(*restored, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

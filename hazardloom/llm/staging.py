@@ -18,20 +18,30 @@ from pyspark.sql import functions as F
 from hazardloom.plans import sizing
 from hazardloom.plans.scratch import Stored, materialize, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # The shuffles that led to a stored table are never needed again, and shouldn't wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _lock = threading.Lock()
 _writers: Counter[SparkSession] = Counter()
-_own_setting: dict[SparkSession, str] = {}
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_WHILE_STORING``. The session has its own values back when the last of its writers is done."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
+
     with _lock:
         if not _writers[spark]:
-            _own_setting[spark] = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            _own_settings[spark] = {setting: spark.conf.get(setting) for setting in _WHILE_STORING}
+            apply(_WHILE_STORING)
         _writers[spark] += 1
     try:
         yield
@@ -39,12 +49,12 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         with _lock:
             _writers[spark] -= 1
             if not _writers[spark]:
-                spark.conf.set(_SHUFFLE_CLEANUP, _own_setting.pop(spark))
+                apply(_own_settings.pop(spark))
 
 
 def store(frame: DataFrame, **measures: str) -> Stored:
-    """Write and measure a table. The shuffles that led to it are never needed again, and are released."""
-    with _releasing_shuffles(frame.sparkSession):
+    """Write a table and read it back. ``measures`` are SQL aggregates over all its rows."""
+    with _storing(frame.sparkSession):
         return materialize(frame, **measures)
 
 
