@@ -6,6 +6,7 @@ need be, until its budget of words is spent. Only ids and sizes are sorted for t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -21,10 +22,13 @@ from hazardloom.plans import sizing
 from hazardloom.plans.joins import null_safe_join
 from hazardloom.plans.scratch import small_table
 
+_KEY_BITS = 62
+_FAN_OUT = 64
+
 
 def _order_key(seed: int) -> Column:
-    """A number from 0 to 2**62 that depends on the row alone, so a rerun or a retried task draws the same."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 2).alias("key")
+    """A random number that depends on the row alone, so a rerun or a retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 64 - _KEY_BITS).alias("key")
 
 
 def _first_words(text: Column, n: Column) -> Column:
@@ -91,18 +95,21 @@ def _words_per_weight(sources: DataFrame, total: float) -> float:
         level, n_capped = (total - (capped_words or 0.0)) / open_weight, now_capped
 
 
-def _with_words_before(rows: DataFrame) -> DataFrame:
-    """Add ``before``, the words of the source's earlier rows: those in the row's own range plus all earlier ranges."""
-
-    def sum_before(partition: list[str], order: list[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(window) - F.col("size")
+def _with_words_before(rows: DataFrame, order: Sequence[str], n_ranges: int) -> DataFrame:
+    """Add ``before``, the ``size`` of the source's earlier rows: those of the row's own ``range`` and of earlier ones.
 
-    totals = rows.groupBy("source", "range").agg(F.sum("size").alias("size"))
-    offsets = store(totals.select("source", "range", sum_before(["source"], ["range"]).alias("offset")))
-    local = rows.withColumn("before", sum_before(["source", "range"], ["key", "doc_id"]))
+    The totals of the ranges are summed in the same way in turn, so no window is longer than a range.
+    """
+    own_range = Window.partitionBy("source", "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("before", F.sum("size").over(own_range) - F.col("size"))
+    if n_ranges <= 1:
+        return local
+    totals = store(rows.groupBy("source", F.col("range").alias("part")).agg(F.sum("size").alias("size"))).frame
+    coarser = totals.withColumn("range", F.expr(f"part div {_FAN_OUT}"))
+    summed = _with_words_before(coarser, ["part"], math.ceil(n_ranges / _FAN_OUT))
+    offsets = store(summed.selectExpr("source", "part AS range", "before AS offset"))
     joined = null_safe_join(local, lookup(offsets), ["source", "range"])
-    return joined.withColumn("before", F.col("before") + F.col("offset"))
+    return joined.withColumn("before", F.col("before") + F.col("offset")).drop("offset")
 
 
 def plan_mix(
@@ -132,16 +139,16 @@ def plan_mix(
     summed = sizes.frame.groupBy("source").agg(F.sum("size").alias("source_size"), n_ranges)
     weighed = null_safe_join(summed, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
     bounds = {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * float(max_epochs)}
-    sources = store(weighed.withColumns(bounds))
+    sources = store(weighed.withColumns(bounds), most_ranges="coalesce(max(n_ranges), 1)")
 
     level = _words_per_weight(sources.frame, (sizes.measures["words"] or 0) if total_words is None else total_words)
     rows = null_safe_join(sizes.frame, lookup(sources), ["source"]).select(
         "*",
-        F.floor(F.col("key") / float(1 << 62) * F.col("n_ranges")).alias("range"),
+        F.expr(f"key div ({1 << _KEY_BITS} div n_ranges + 1) AS range"),
         F.least(F.col("weight") * level, "cap").alias("target"),
     )
-    budgeted = _with_words_before(rows).withColumn("budget", F.expr("least(bigint(round(target)), floor(cap))"))
-    placed = budgeted.selectExpr(
+    ordered = _with_words_before(rows, ["key", "doc_id"], sources.measures["most_ranges"])
+    placed = ordered.withColumn("budget", F.expr("least(bigint(round(target)), floor(cap))")).selectExpr(
         "*",
         "budget div greatest(source_size, 1) AS epochs",
         "least(greatest(budget % greatest(source_size, 1) - before, 0), size) AS extra",

@@ -15,7 +15,9 @@ SCHEMA = "doc_id long, text string, source string, n_chars long"
 def corpus(spark, n_documents):
     """Ten words in every document."""
     sources = [source for source, n in n_documents.items() for _ in range(n)]
-    return documents(spark, [(at, prose(at, 10), source, len(prose(at, 10))) for at, source in enumerate(sources)], SCHEMA)
+    return documents(
+        spark, [(at, prose(at, 10), source, len(prose(at, 10))) for at, source in enumerate(sources)], SCHEMA
+    )
 
 
 def test_sources_get_their_weights_by_code_point_with_null_last(spark):
@@ -50,11 +52,16 @@ def test_the_draw_follows_the_seed_and_not_the_partitions(spark):
     def draw(frame, seed):
         return bag(plan_mix(frame, {"a": 1}, total_words=995, seed=seed).amounts(), "doc_id", "taken")
 
-    assert draw(docs.repartition(7), 0) == draw(docs, 0) != draw(docs, 1)
+    # With more partitions the source has so many ranges that their totals need a further level.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    assert draw(corpus(session, {"a": 200}).repartition(7), 0) == draw(docs, 0) != draw(docs, 1)
 
 
 def test_odd_and_repeated_rows_each_get_a_row(spark):
-    rows = [(at, text, "a", None) for at, text in enumerate([*ODD_TEXTS, prose(1, 50_000)])] * 2 + [(None, None, "blank", 0)]
+    rows = [
+        (at, text, "a", None) for at, text in enumerate([*ODD_TEXTS, prose(1, 50_000)])
+    ] * 2 + [(None, None, "blank", 0)]
     amounts = plan_mix(documents(spark, rows, SCHEMA), {"a": 1, "blank": 9}).amounts()
     assert bag(amounts, "doc_id", "size", "taken") == Counter((row[0], *[len(words_of(row[1]))] * 2) for row in rows)
 
