@@ -38,6 +38,8 @@ NEVER_FEATURES = (
 )
 
 _LANE = 16
+# Up to this many features are picked one by one, which lets Spark prune columns. More would make plans slow to compile.
+_MAX_UNROLLED = 32
 _HAS_GAP = "exists(features, value -> value IS NULL)"
 
 
@@ -109,9 +111,12 @@ class FeatureTable:
         """Only the named features, in that order."""
         if tuple(names) == self.names:
             return self
-        picks = ", ".join(f"features[{position}]" for position in self.positions(names))
-        picked = F.expr(f"cast(array({picks}) AS array<double>)")
-        return FeatureTable(self.frame.withColumn("features", picked), tuple(names), self.key)
+        positions = self.positions(names)
+        picked = "cast(array(" + ", ".join(f"features[{position}]" for position in positions) + ") AS array<double>)"
+        if len(positions) > _MAX_UNROLLED:
+            wanted = array_literal(positions, "int")
+            picked = f"transform(array(features), vector -> transform({wanted}, position -> vector[position]))[0]"
+        return FeatureTable(self.frame.withColumn("features", F.expr(picked)), tuple(names), self.key)
 
     def cells(self, *columns: str) -> DataFrame:
         """The long form: ``columns``, ``position``, ``feature`` and ``value`` for every entry of every row."""
@@ -158,18 +163,27 @@ def collect_vectors(cells: DataFrame, keys: Sequence[str], length: int) -> DataF
     )
 
 
-def feature_medians(table: FeatureTable, by: Sequence[str] = (), positions: Sequence[int] | None = None) -> DataFrame:
-    """Per group, ``medians``: the exact median of each feature, or of those at ``positions``; null without a value."""
-    positions = range(len(table.names)) if positions is None else positions
-    cells = table.select([table.names[position] for position in positions]).cells(*by)
-    medians = quantiles(cells, [*by, "position"], "value", {"value": 0.5})
+def _medians_at(table: FeatureTable, by: Sequence[str], positions: Sequence[int], small_groups: bool) -> DataFrame:
+    picked = table.select([table.names[position] for position in positions]).frame
+    cells = picked.selectExpr(*map(quoted, by), "posexplode_outer(features) AS (position, value)")
+    medians = quantiles(cells, [*by, "position"], "value", {"value": 0.5}, small_groups=small_groups)
     placed = medians.withColumn("position", F.expr(f"{array_literal(positions, 'int')}[position]"))
     return collect_vectors(placed, by, len(table.names)).withColumnRenamed("features", "medians")
 
 
-def _gap_positions(table: FeatureTable) -> list[int]:
-    gaps = "explode(array_compact(transform(features, (value, i) -> if(value IS NULL, i, NULL))))"
-    return sorted(row[0] for row in table.frame.where(_HAS_GAP).selectExpr(gaps).distinct().collect())
+def feature_medians(table: FeatureTable, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, ``medians``: the exact median of each feature, null where the group has no value."""
+    return _medians_at(table, by, range(len(table.names)), small_groups=False)
+
+
+def _gap_medians(table: FeatureTable, by: Sequence[str]) -> DataFrame | None:
+    """``feature_medians`` for only those features that have a gap, if any has."""
+    gaps = f"if({_HAS_GAP}, array_compact(transform(features, (value, i) -> if(value IS NULL, i, NULL))), array())"
+    counts = dict(
+        table.frame.selectExpr(f"explode_outer(array_append({gaps}, -1)) AS at").groupBy("at").count().collect()
+    )
+    is_small = sizing.fits_one_task(table.frame.sparkSession, counts.pop(-1, 0))
+    return _medians_at(table, by, sorted(counts), is_small) if counts else None
 
 
 def impute_medians(table: FeatureTable, by: Sequence[str] = (), medians: DataFrame | None = None) -> FeatureTable:
@@ -177,10 +191,9 @@ def impute_medians(table: FeatureTable, by: Sequence[str] = (), medians: DataFra
 
     Each group of ``by`` is a batch. Pass the ``feature_medians`` of the training rows to fill from those instead.
     """
+    medians = _gap_medians(table, by) if medians is None else medians
     if medians is None:
-        if not (gaps := _gap_positions(table)):
-            return table.with_frame(table.frame.withColumn("n_imputed", F.lit(0)))
-        medians = feature_medians(table, by, gaps)
+        return table.with_frame(table.frame.withColumn("n_imputed", F.lit(0)))
     joined = attach(table.frame, medians, by, "left")
     has_gap = f"{_HAS_GAP} AND medians IS NOT NULL"
     filled = f"if({has_gap}, zip_with(features, medians, (value, median) -> coalesce(value, median)), features)"

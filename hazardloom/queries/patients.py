@@ -10,6 +10,7 @@ from hazardloom.jobs.enhance import enhance_export
 from hazardloom.operators import attrition, clinical
 from hazardloom.operators.cohort import PROFILE, all_genes, expression_cells, pick_profiles
 from hazardloom.operators.records import first_known_values, missing_rates, nullify_unknown
+from hazardloom.plans.concurrency import in_parallel
 from hazardloom.plans.scratch import scratch_path
 from hazardloom.queries.inputs import patient_cohort
 from hazardloom.sources.tables import CLINICAL_FIELDS, read_table, table_path
@@ -67,8 +68,9 @@ def primary_tumor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's outcome and covariates, with the values of all genes in order of their names."""
-    cohort = patient_cohort(spark, data_dir)
-    return cohort.feature_table(all_genes(cohort.expression)).frame.withColumnRenamed("features", "expr_values")
+    expression = read_table(spark, data_dir, "gene_expression")
+    cohort, genes = in_parallel(spark, [lambda: patient_cohort(spark, data_dir), lambda: all_genes(expression)])
+    return cohort.feature_table(genes).frame.withColumnRenamed("features", "expr_values")
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
