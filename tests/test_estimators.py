@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 import hazardloom as hl
-from hazardloom.operators.kaplan_meier import thin_curves
+from hazardloom.operators.kaplan_meier import approximate_curves, thin_curves
 from hazardloom.plans.scratch import small_table
 from tests import brute_force
 
@@ -33,6 +33,43 @@ def test_curves_by_hand(spark):
     assert curves.iloc[2].ci_lower == pytest.approx(0.5 ** math.exp(spread))
 
 
+def assert_drawn_closely(points, own, max_points, tolerance):
+    points, exact = points.sort_values("duration"), brute_force.survival_curve(own)
+    exact = exact.reindex(np.union1d(exact.index, points.duration), method="ffill").fillna(1)
+    drawn = points.set_index("duration").survival_prob.reindex(exact.index, method="ffill").fillna(1)
+    assert len(points) <= max_points and set(points.n_subjects) == {len(own)}
+    assert (drawn - exact).abs().max() <= tolerance and points.survival_prob.between(0, 1).all()
+    assert points.survival_prob.is_monotonic_decreasing and points.duration.max() == own.duration.max()
+
+
+@pytest.mark.parametrize("max_points, tolerance", [(200, 0.01), (12, 0.11)])
+def test_approximate_curves_keep_their_bound_however_the_bins_are_filled(spark, max_points, tolerance):
+    random = np.random.default_rng(5)
+    shapes = product((1, 3, 40, 400), (0, 0.01, 3, 5000), (0, 0.5, 1))
+    rows = pd.concat(
+        pd.DataFrame({"grp": at, "duration": random.normal(1000, spread, n), "event": random.binomial(1, rate, n)})
+        for at, (n, spread, rate) in enumerate(shapes)
+    )
+    frame = small_table(spark, rows.itertuples(index=False), "grp int, duration double, event int")
+    found = approximate_curves(frame, ["grp"], max_points, tolerance).toPandas()
+    for group, own in rows.groupby("grp"):
+        assert_drawn_closely(found[found.grp == group], own, max_points, tolerance)
+
+
+@pytest.mark.parametrize("gap", [1e-9, 1.0], ids=["one bin", "many bins"])
+def test_a_single_population_has_an_approximate_curve(spark, gap):
+    rows = pd.DataFrame({"duration": 1000 + gap * np.arange(300), "event": np.arange(300) % 3 > 0}).astype(float)
+    frame = small_table(spark, rows.itertuples(index=False), "duration double, event double")
+    assert_drawn_closely(approximate_curves(frame, []).toPandas(), rows, 200, 0.01)
+
+
+def test_two_large_steps_in_one_bin_need_no_exact_curve(spark):
+    frame = small_table(spark, [(0, 1000, 1), (0, 1000.001, 1), (0, 2000, 0)], "grp int, duration double, event int")
+    drawn = approximate_curves(frame, ["grp"])
+    assert "Window" not in drawn._jdf.queryExecution().executedPlan().toString()
+    assert drawn.toPandas().sort_values("duration").survival_prob.tolist() == pytest.approx([2 / 3, 1 / 3, 1 / 3])
+
+
 def test_median_counts_exactly_one_half_and_horizons_keep_the_last_value(spark):
     six = six_rows(spark)
     curves = hl.kaplan_meier(six, ["arm"], **OUTCOME)
