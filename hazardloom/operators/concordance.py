@@ -98,7 +98,7 @@ def _parts(points: DataFrame, by: Sequence[str], time_cuts: Cuts, score_cuts: Cu
     if not time_cuts:
         yield _part(points, by, _WHOLE)
         return
-    sliced = points.withColumns({"_t": time_cuts.slice_number(), "_s": score_cuts.slice_number()})
+    sliced = score_cuts.number(time_cuts.number(points, "_t"), "_s")
     yield _part(sliced.where(~time_cuts.is_cut()), by, _WHOLE)
 
     sliced = sliced.where(time_cuts.is_cut())

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
 from hazardloom.functions.sql import named, quoted
@@ -33,8 +32,7 @@ def pairwise_logrank(
     counts = rows.groupBy(*named(label=quoted(group)), "duration").agg(*named(ended="count(1)", events="sum(event)"))
     stored = materialize(with_group_hash(counts, ()), n_groups="approx_count_distinct(label)")
     (cuts,) = find_cuts(stored.frame, ["duration"], stored.n_rows, sizing.slice_rows(spark, stored.n_rows))
-    part = F.greatest(cuts.slice_number(), F.lit(0)).alias("part")
-    sliced = stored.frame.select("label", part, "duration", "ended", "events")
+    sliced = cuts.number(stored.frame, "part", uncut=0).select("label", "part", "duration", "ended", "events")
 
     n_tiles = 1 + stored.measures["n_groups"] // groups_per_tile
     tiled = (

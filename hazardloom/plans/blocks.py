@@ -184,7 +184,7 @@ class Blocks:
         if slice_rows > most_rows:
             layout = replace(layout, n_each=_SPARE_NUMBERS * math.ceil(slice_rows / most_rows), most_rows=most_rows)
         timed = f"{array_literal(firsts, 'int')}[_slice] + pmod(draw, {array_literal(widths, 'int')}[_slice])"
-        sliced = hashed.withColumn("_slice", F.greatest(cuts.slice_number(), F.lit(0)))
+        sliced = cuts.number(hashed, "_slice", uncut=0)
         return cls(sliced, n_rows, width, f"if(duration IS NULL, pmod(draw, {n_parts}), {timed})", layout)
 
     @classmethod

@@ -43,7 +43,7 @@ class Ordered:
         width = stored.n_bytes // (8 * max(stored.n_rows, 1))
         slice_rows = sizing.slice_rows(frame.sparkSession, stored.n_rows, width)
         (cuts,) = find_cuts(stored.frame, [key], stored.n_rows, slice_rows)
-        return cls(stored.frame.withColumn(_SLICE, cuts.slice_number()), by, key, is_cut=bool(cuts))
+        return cls(cuts.number(stored.frame, _SLICE), by, key, is_cut=bool(cuts))
 
     @property
     def frame(self) -> DataFrame:

@@ -14,20 +14,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardloom.functions.sql import array_literal, double_literal, quoted, quoted_list
+from hazardloom.functions.sql import double_literal, quoted, quoted_list
 
 GROUP = "_group"
 UNCUT = -1
 
 _SAMPLE_PER_SLICE = 48
 _SAMPLE_SEED = 7
-# Up to this many cuts the search is written out, so that Spark compiles it; a loop is interpreted.
+# Up to this many cuts the search is written out as one expression, which is quicker to plan.
 _MAX_UNROLLED = 24
 
 
 def with_group_hash(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the number by which cuts know a group. Groups that share it by chance merely share their cuts."""
-    return frame.withColumn(GROUP, F.expr(f"xxhash64({quoted_list(by)})" if by else "0L"))
+    # A double holds the remaining 53 bits exactly.
+    return frame.withColumn(GROUP, F.expr(f"shiftright(xxhash64({quoted_list(by)}), 11)" if by else "0L"))
 
 
 @dataclass(frozen=True)
@@ -51,32 +52,49 @@ class Cuts:
         large = ", ".join(f"{group}L" for group in sorted(set(self.groups)))
         return F.expr(f"{GROUP} IN ({large})" if large else "false")
 
-    def slice_number(self) -> Column:
-        """A number that rises with the key within a group, found by binary search; ``UNCUT`` in small groups."""
+    def number(self, frame: DataFrame, name: str, uncut: int = UNCUT) -> DataFrame:
+        """Add each row's slice as ``name``. It rises with the key within a group, and is ``uncut`` in small groups."""
         if not self:
-            return F.lit(UNCUT)
-        search = self._unrolled_search(0, len(self)) if len(self) <= _MAX_UNROLLED else self._looping_search()
-        return F.when(self.is_cut(), F.expr(search)).otherwise(UNCUT)
-
-    def _has_reached(self, group: str, start: str) -> str:
-        return f"{group} < {GROUP} OR ({group} = {GROUP} AND {start} <= double({quoted(self.key)}))"
+            return frame.withColumn(name, F.lit(uncut))
+        if len(self) <= _MAX_UNROLLED:
+            found = F.expr(self._unrolled_search(0, len(self)))
+        else:
+            frame, found = self._with_cuts_passed(frame), F.col("_passed").cast("int")
+        return frame.withColumn(name, F.when(self.is_cut(), found).otherwise(uncut)).drop("_passed")
 
     def _unrolled_search(self, low: int, high: int) -> str:
         if low == high:
             return str(low)
         middle = (low + high) // 2
-        reached = self._has_reached(f"{self.groups[middle]}L", double_literal(self.starts[middle]))
+        group, start = f"{self.groups[middle]}L", double_literal(self.starts[middle])
+        reached = f"{group} < {GROUP} OR ({group} = {GROUP} AND {start} <= double({quoted(self.key)}))"
         return f"if({reached}, {self._unrolled_search(middle + 1, high)}, {self._unrolled_search(low, middle)})"
 
-    def _looping_search(self) -> str:
-        arrays = (array_literal(self.groups, "bigint"), array_literal(self.starts))
-        reached = self._has_reached(*(f"get({array}, passed + stride - 1)" for array in arrays))
-        return f"aggregate({strides_sql(len(self))}, 0, (passed, stride) -> if({reached}, passed + stride, passed))"
+    def _with_cuts_passed(self, frame: DataFrame) -> DataFrame:
+        """Add ``_passed``. The buckets of a row's group and key make one number, which sorts as the cuts do."""
+        groups, starts = _edges(self.groups), _edges([0.0, *self.starts])
+        stride = len(starts) + 1
+        places = groups.searchsorted(self.groups) * stride + starts.searchsorted(self.starts)
+        frame = _with_bucket(frame, "_group_bucket", GROUP, groups)
+        frame = _with_bucket(frame, "_key_bucket", quoted(self.key), starts)
+        place = f"_group_bucket * {stride} + coalesce(_key_bucket, -1)"
+        return _with_bucket(frame, "_passed", place, _edges(places)).drop("_group_bucket", "_key_bucket")
+
+
+def _edges(values: Sequence[float]) -> np.ndarray:
+    """Distinct bucket edges. Adding zero, here and to the rows, removes -0.0, which the JVM sorts below 0.0."""
+    return np.unique([-np.inf, *values, np.inf]) + 0.0
+
 
+def _with_bucket(frame: DataFrame, name: str, value: str, edges: np.ndarray) -> DataFrame:
+    """Add the index of the last edge that ``value`` reaches, by a binary search within generated code."""
+    # Python workers load this module too, and shouldn't pay for loading the ML package.
+    from pyspark.ml.feature import Bucketizer
 
-def strides_sql(length: int) -> str:
-    """The falling powers of two by which a binary search steps through an array of this length."""
-    return array_literal([1 << bit for bit in reversed(range(length.bit_length()))], "int")
+    # Only NaN is given the index of the last edge, which is infinity.
+    searched = frame.withColumn("_searched", F.expr(f"if({value} = double('inf'), double('nan'), {value} + 0d)"))
+    buckets = Bucketizer(splits=edges.tolist(), inputCol="_searched", outputCol=name, handleInvalid="keep")
+    return buckets.transform(searched).drop("_searched")
 
 
 def find_cuts(frame: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int) -> list[Cuts]:

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError
 from hazardloom.functions.barcodes import is_gene_id, is_sample_id, patient_from_barcode
-from hazardloom.functions.sql import named, text_literal
+from hazardloom.functions.sql import array_literal, named, text_literal
 from hazardloom.functions.text import to_number
 from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.ordered import Ordered
 from hazardloom.plans.scratch import Stored, materialize
-from hazardloom.plans.slices import strides_sql
 from hazardloom.sources.delimited import FIRST_FIELD, DelimitedFiles, cell_sql, read_delimited, split_fields
 
 # The shares of first cells that must look like genes, or like samples, to settle what the rows are.
 MIN_GENE_SHARE = 0.3
 MIN_SAMPLE_SHARE = 0.5
 
+# The falling powers of two by which a binary search steps through an array of any length.
+_STRIDES = array_literal([1 << bit for bit in reversed(range(31))], "int")
+
 
 def _gene_position_sql(gene_column: str | None) -> str:
     return "1" if gene_column is None else f"int(array_position(header, {text_literal(gene_column)}))"
@@ -63,7 +65,7 @@ class Matrices:
     def _records(self, condition: str = "true") -> DataFrame:
         """The data lines with their ``line_pos``: the line's number less the ``shift`` of its run."""
         step = "(passed, stride) -> if(get(runs, passed + stride - 1).first <= line_no, passed + stride, passed)"
-        shift = f"if(runs IS NULL, header_line, aggregate({strides_sql(2**30)}, 0, {step}, n -> runs[n - 1].shift))"
+        shift = f"if(runs IS NULL, header_line, aggregate({_STRIDES}, 0, {step}, n -> runs[n - 1].shift))"
         lines = attach(self._lines, self._files, self.keys).where(f"line_no > header_line AND {condition}")
         return split_fields(lines.withColumn("line_pos", F.expr(f"line_no - {shift}")).drop("runs"))
 

@@ -20,7 +20,7 @@ from hazardloom.plans.joins import attach
 from hazardloom.plans.ordered import Ordered
 from hazardloom.plans.quantiles import quantiles
 from hazardloom.plans.scratch import CHECKPOINT_SETTING, materialize, shared_folder, small_table
-from hazardloom.plans.slices import UNCUT, find_cuts, with_group_hash
+from hazardloom.plans.slices import GROUP, UNCUT, Cuts, find_cuts, with_group_hash
 from hazardloom.queries import features, files, patients, scores, splits
 from tests import brute_force
 
@@ -55,7 +55,7 @@ def test_cuts_balance_large_groups_isolate_ties_and_spare_small_groups(spark, sl
     rows.loc[rows.index % 8 == 0, "x"] = 0.25
     frame = with_group_hash(as_frame(spark, rows), ["grp"])
     (cuts,) = find_cuts(frame, ["x"], len(rows), slice_rows)
-    placed = frame.withColumn("number", cuts.slice_number()).toPandas()
+    placed = cuts.number(frame, "number").toPandas()
     assert set(placed.number[placed.grp.str.startswith("g", na=False)]) == {UNCUT}
     (tie,) = cuts.ties
     assert placed.x[placed.number == tie].tolist() == [0.25] * 750
@@ -64,6 +64,27 @@ def test_cuts_balance_large_groups_isolate_ties_and_spare_small_groups(spark, sl
     assert placed[placed.grp == "hot"].sort_values("x").number.is_monotonic_increasing
 
 
+@pytest.mark.parametrize("n_more", [0, 500], ids=["few cuts", "many cuts"])
+def test_a_slice_is_the_number_of_cuts_passed_and_is_found_in_generated_code(spark, n_more):
+    starts = {-(2**52): [-np.inf, -0.0, 5e-324, np.inf], 7: [0.0, 1.5, *range(2, 2 + n_more)], 2**52 - 1: [-3.0]}
+    edges = [(group, float(start)) for group, own in starts.items() for start in own]
+    values = [None, np.nan, -np.inf, -3.0, -0.0, 0.0, 5e-324, 1.0, 1.5, 250.0, 250.5, 1e308, np.inf]
+    rows = [(group, value) for group in (*starts, 8) for value in values]
+
+    def passed(group, value):
+        if value is None:
+            return sum(own < group for own, _ in edges)
+        return sum(edge <= (group, np.inf if np.isnan(value) else value) for edge in edges)
+
+    table = small_table(spark, [(at, *row) for at, row in enumerate(rows)], f"at int, {GROUP} bigint, `x.y` double")
+    placed = Cuts("x.y", *map(list, zip(*edges, strict=True))).number(materialize(table).frame, "number")
+    assert placed.columns == [*table.columns, "number"]
+    found = [row.number for row in placed.orderBy("at").collect()]
+    assert found == [passed(*row) if row[0] in starts else UNCUT for row in rows]
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Project") == plan.count("*(1) Project") > 0
+
+
 @pytest.mark.parametrize("spread", [1.0, 1e-9, 0.0], ids=["wide", "one bin", "one value"])
 def test_quantiles_are_exact(any_spark, spread):
     rows = skewed_rows(1200)
