@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError
 from hazardloom.functions.barcodes import is_gene_id, is_sample_id, patient_from_barcode
-from hazardloom.functions.sql import array_literal, named, text_literal
+from hazardloom.functions.sql import named, text_literal
 from hazardloom.functions.text import to_number
 from hazardloom.plans import sizing
+from hazardloom.plans.concurrency import in_parallel
 from hazardloom.plans.joins import attach
 from hazardloom.plans.ordered import Ordered
 from hazardloom.plans.scratch import Stored, materialize
@@ -22,8 +23,8 @@ from hazardloom.sources.delimited import FIRST_FIELD, DelimitedFiles, cell_sql,
 MIN_GENE_SHARE = 0.3
 MIN_SAMPLE_SHARE = 0.5
 
-# The falling powers of two by which a binary search steps through an array of any length.
-_STRIDES = array_literal([1 << bit for bit in reversed(range(31))], "int")
+# Line numbers are taken in stretches of 64, so that the bits of one number can tell which of them hold data.
+_STRETCH, _BIT = "shiftright(bigint(line_no), 6)", "int(line_no & 63)"
 
 
 def _gene_position_sql(gene_column: str | None) -> str:
@@ -60,14 +61,16 @@ class Matrices:
 
     keys: Sequence[str]
     _files: Stored
+    _stretches: Stored
     _lines: DataFrame
 
     def _records(self, condition: str = "true") -> DataFrame:
-        """The data lines with their ``line_pos``: the line's number less the ``shift`` of its run."""
-        step = "(passed, stride) -> if(get(runs, passed + stride - 1).first <= line_no, passed + stride, passed)"
-        shift = f"if(runs IS NULL, header_line, aggregate({_STRIDES}, 0, {step}, n -> runs[n - 1].shift))"
-        lines = attach(self._lines, self._files, self.keys).where(f"line_no > header_line AND {condition}")
-        return split_fields(lines.withColumn("line_pos", F.expr(f"line_no - {shift}")).drop("runs"))
+        """The data lines with their ``line_pos``, which counts neither comments nor empty lines."""
+        counted = f"n_earlier + bit_count(shiftleft(has_data, 63 - {_BIT}))"
+        marked = self._lines.withColumn("stretch", F.expr(_STRETCH))
+        lines = attach(attach(marked, self._stretches, [*self.keys, "stretch"], "left"), self._files, self.keys)
+        placed = lines.withColumn("line_pos", F.expr(f"coalesce({counted}, line_no - header_line)"))
+        return split_fields(placed.where(f"line_no > header_line AND {condition}"))
 
     def values(self) -> DataFrame:
         """One row per sample and gene, with ``patient`` and ``expr_value``, which is null for a non-number."""
@@ -103,14 +106,14 @@ class Matrices:
         )
 
 
-def _line_runs(parsed: DelimitedFiles) -> DataFrame:
-    """For the files that skip lines among their data, the ``runs`` of consecutive ones. Only line numbers are moved."""
+def _data_stretches(parsed: DelimitedFiles) -> DataFrame:
+    """For each stretch of the files that skip lines among their data, the bits ``has_data`` and ``n_earlier`` lines."""
     gapped = parsed.headers().where("last_line - header_line > n_lines").select(*parsed.keys, "header_line")
-    numbers = parsed.texts(gapped).select(*parsed.keys, "line_no")
-    is_small = sizing.fits_one_task(numbers.sparkSession, parsed.files.measures["most_lines"])
-    placed = Ordered.of(numbers, parsed.keys, "line_no", small_groups=is_small).accumulate(line_pos="1").frame
-    runs = placed.groupBy(*parsed.keys, *named(shift="line_no - line_pos")).agg(*named(first="min(line_no)"))
-    return runs.groupBy(*parsed.keys).agg(*named(runs="sort_array(collect_list(struct(first, shift)))"))
+    by_stretch = parsed.texts(gapped).groupBy(*parsed.keys, *named(stretch=_STRETCH))
+    bitmaps = by_stretch.agg(*named(has_data=f"bit_or(shiftleft(1L, {_BIT}))"))
+    is_small = sizing.fits_one_task(bitmaps.sparkSession, parsed.files.measures["most_lines"])
+    summed = Ordered.of(bitmaps, parsed.keys, "stretch", small_groups=is_small).accumulate(n="bit_count(has_data)")
+    return summed.frame.selectExpr(*parsed.keys, "stretch", "has_data", "n - bit_count(has_data) AS n_earlier")
 
 
 def parse_matrices(parsed: DelimitedFiles, gene_column: str | None = None) -> Matrices:
@@ -131,7 +134,8 @@ def parse_matrices(parsed: DelimitedFiles, gene_column: str | None = None) -> Ma
             ),
         )
     )
-    return Matrices(parsed.keys, materialize(files.join(_line_runs(parsed), list(parsed.keys), "left")), parsed.lines)
+    steps = [lambda: materialize(files), lambda: materialize(_data_stretches(parsed))]
+    return Matrices(parsed.keys, *in_parallel(files.sparkSession, steps), parsed.lines)
 
 
 def read_matrices(spark: SparkSession, paths: str | Sequence[str], gene_column: str | None = None) -> Matrices:

@@ -9,6 +9,7 @@ import pytest
 
 import hazardloom as hl
 from hazardloom.jobs.study_cohorts import StudyFiles, StudyStore
+from hazardloom.plans import sizing
 from hazardloom.sources.clinical_files import harmonize_clinical
 from hazardloom.sources.delimited import read_delimited, read_lines
 from hazardloom.sources.matrices import read_matrices
@@ -89,6 +90,16 @@ def test_lines_are_numbered_past_comments_and_blanks_without_being_moved(any_spa
     assert sorted(cells.select("gene_pos", "expr_value").collect()) == [(number, number) for number in range(1, 200)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20], ids=["shuffled", "broadcast"])
+def test_files_with_any_spacing_are_numbered_alike(spark, tmp_path, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(sizing.MAX_BROADCAST_BYTES, broadcast_bytes)
+    lines = ["id,TCGA-A-01A", *(f"gene{number},{number}" for number in range(1, 131))]
+    paths = [write(tmp_path, f"every{gap}.csv", ("\n" * gap).join(lines)) for gap in (1, 2, 63, 64, 200)]
+    cells = read_matrices(session, paths).values().select("gene_pos", "expr_value").collect()
+    assert sorted(cells) == [(number, number) for number in range(1, 131) for _ in paths]
+
+
 @pytest.mark.parametrize(("comment", "cells"), [(None, ["1#2^3", "4#5^6"]), ("^", ["1#2", "4#5"])])
 def test_another_comment_character_or_none(spark, tmp_path, comment, cells):
     table = hl.load_table(spark, write(tmp_path, "marks.csv", 'a,b\n#x,1#2^3\n"y^",4#5^6\n'), comment=comment)
