@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 MIN_SLICE_ROWS = "spark.hazardloom.minSliceRows"
 MAX_SLICE_ROWS = "spark.hazardloom.maxSliceRows"
 MAX_BROADCAST_BYTES = "spark.hazardloom.maxBroadcastBytes"
+MAX_FILTER_BYTES = "spark.hazardloom.maxFilterBytes"
+MAX_FAN_IN = "spark.hazardloom.maxFanIn"
 MAX_MERGE_BYTES = "spark.hazardloom.maxMergeBytes"
 MAX_COX_FEATURES = "spark.hazardloom.maxCoxFeatures"
 MAX_VECTOR_LENGTH = "spark.hazardloom.maxVectorLength"
@@ -19,6 +21,8 @@ _DEFAULTS = {
     MIN_SLICE_ROWS: 32_768,
     MAX_SLICE_ROWS: 1_048_576,
     MAX_BROADCAST_BYTES: 32 << 20,
+    MAX_FILTER_BYTES: 32 << 20,
+    MAX_FAN_IN: 128,
     MAX_MERGE_BYTES: 64 << 20,
     MAX_COX_FEATURES: 2048,
     MAX_VECTOR_LENGTH: 1 << 20,
