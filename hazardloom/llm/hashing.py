@@ -40,7 +40,7 @@ def padded_bytes(texts: pa.Array, padding: bytes) -> tuple[np.ndarray, np.ndarra
     return flat_bytes(pc.binary_join_element_wise(texts.cast(kind), pa.scalar(padding, kind), pa.scalar(b"", kind)))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with A-Z lowered, and how many each text has."""
     data, offsets = padded_bytes(pc.ascii_lower(texts), b" " * 8)
     is_word = (data != ord(" ")) & (data - 9 > 4)
@@ -61,7 +61,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has them all as one shingle, and a text without words has none.
     """
-    words, n_words = _word_hashes(texts)
+    words, n_words = word_hashes(texts)
     firsts = offsets_of(n_words + width - 1)
     spaced = np.zeros(firsts[-1] + width - 1, np.uint64)
     spaced[ranges(firsts[:-1], n_words)] = words

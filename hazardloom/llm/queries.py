@@ -1,4 +1,4 @@
-"""Ready-made reports on a corpus folder, which holds the Parquet tables ``documents``, ``labels`` and ``pages``."""
+"""Ready-made reports on a folder of the Parquet tables ``documents``, ``labels``, ``pages`` and ``benchmark``."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from hazardloom.llm import recipe
 from hazardloom.llm.columns import text_or_empty
+from hazardloom.llm.decontamination import find_contamination
 from hazardloom.llm.exact_dedup import mark_copies
 from hazardloom.llm.html_extraction import extract_main_text
+from hazardloom.llm.lexical_search import SketchIndex
 from hazardloom.llm.near_dedup import Similarity, near_duplicate_components
 from hazardloom.llm.pii import PATTERN_KINDS, find_personal_data
 from hazardloom.llm.quality import judge_quality
@@ -95,3 +97,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum instead of its ids."""
     return recipe.training_pieces(read_corpus_table(spark, data_dir, "documents"), with_ids=False)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of benchmark items, and a digest of those items."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items, window=10).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return SketchIndex.build(docs).search(items, top=10)

@@ -65,10 +65,14 @@ def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored
         return outside.run(store, build())
 
 
+def is_small(table: Stored) -> bool:
+    """Whether the table was measured to be small enough for a broadcast."""
+    return table.n_bytes <= sizing.limit(table.frame.sparkSession, sizing.MAX_BROADCAST_BYTES)
+
+
 def lookup(table: Stored) -> DataFrame:
     """A side of a join, broadcast if it was measured to be small and shuffled otherwise."""
-    is_small = table.n_bytes <= sizing.limit(table.frame.sparkSession, sizing.MAX_BROADCAST_BYTES)
-    return F.broadcast(table.frame) if is_small else table.frame
+    return F.broadcast(table.frame) if is_small(table) else table.frame
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
