@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# From this many cases on, their pairs may not fit 64 bits, and are counted in Python's integers.
+_MOST_CASES = 2**31
+
 
 def _run_ends(*keys: np.ndarray) -> np.ndarray:
     """The last position of every run of equal keys."""
@@ -22,6 +25,7 @@ def count_pairs(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weig
     In time order, with events before censorings and equal outcomes by rising score, a concordant pair is an
     event followed by a lower score. These are counted at the highest bit in which the two score ranks differ.
     """
+    weight = weight.astype(object) if weight.sum() >= _MOST_CASES else weight
     levels, rank = np.unique(score, return_inverse=True)
     moment = 2 * np.unique(duration, return_inverse=True)[1] + (event == 0)
     order = np.argsort(moment * len(levels) + rank)
@@ -41,4 +45,14 @@ def count_pairs(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weig
     # The stable partitions above have left equal scores side by side, still in time order.
     events, through = weight * (~moment & 1), np.cumsum(weight)
     tied = _sum_at_run_end(events, through, _run_ends(rank)) - _sum_at_run_end(events, through, _run_ends(rank, moment))
-    return np.array([comparable, concordant, tied], dtype=np.int64)
+    return np.array([comparable, concordant, tied], dtype=np.result_type(weight, np.int64))
+
+
+def count_pairs_across_times(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """What the order of the durations adds to the counts that the points would have at a single duration."""
+    return count_pairs(duration, event, score, weight) - count_pairs(np.zeros_like(duration), event, score, weight)
+
+
+def count_pairs_across_scores(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """What the order of the scores adds to the counts that the points would have with a single score."""
+    return count_pairs(duration, event, score, weight) - count_pairs(duration, event, np.zeros_like(score), weight)

@@ -11,10 +11,14 @@ the counts, and T and S for the slice numbers of time t and score s::
 The first bracket involves only pairs within one time slice and the second only pairs within one score slice,
 so both are sums over independent tasks. Both vanish in a slice that holds a single value, so large ties need
 no task at all. The last term is the same problem on the far smaller grid of slices.
+
+The first cuts are constants of the plan, so their number is limited. Where that leaves a task too many rows, the same
+sum is applied to the task itself, with cuts that are kept in a table, until every task fits. Terms have 38 digits.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -26,15 +30,22 @@ from pyspark.sql import functions as F
 from hazardloom.errors import require_columns
 from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import named, quoted, quoted_list
-from hazardloom.kernels.pairs import count_pairs
+from hazardloom.kernels.pairs import count_pairs, count_pairs_across_times
 from hazardloom.operators.clinical import valid_outcomes
 from hazardloom.plans import sizing
 from hazardloom.plans.groups import apply_per_group
+from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import materialize
 from hazardloom.plans.slices import Cuts, find_cuts, with_group_hash
 
-_COUNTS = ("n_cases", "n_events", "n_pairs", "n_concordant", "n_tied")
-_KINDS = _WHOLE, _TIME_SLICE, _SCORE_SLICE = range(3)
+PAIR_COUNTS = ("n_pairs", "n_concordant", "n_tied")
+WIDE_COUNT = "decimal(38, 0)"
+
+_COUNTS = ("n_cases", "n_events", *PAIR_COUNTS)
+# The two lowest bits of a task's number say whether it is a time slice, a score slice, both or neither.
+_WHOLE, _TIME_SLICE, _SCORE_SLICE, _N_KINDS = 0, 1, 2, 4
+# A task that is too large is cut at up to this many places along each axis. Its grid then needs at least 18 points.
+_MOST_RECUTS, _LEAST_TASK_ROWS = 63, 18
 # A grid too large for one task is cut again, into slices of this many of its lines.
 _GRID_STRIDE = 16
 
@@ -57,15 +68,36 @@ def concordance(
 ) -> DataFrame:
     """Per group, the exact pair counts and ``c_index``, which is null if no pair is comparable.
 
-    Rows without a valid outcome or a finite score are left out. A ``group_bound`` spares a measuring job.
+    Rows without a valid outcome or a finite score are left out. A count beyond 64 bits is null, but ``c_index`` is
+    right all the same. A ``group_bound`` spares a measuring job.
     """
     spark = frame.sparkSession
     points = scored_points(frame, by, score, duration, event).withColumn("_weight", F.expr("1L"))
-    if group_bound and sizing.fits_one_task(spark, *group_bound):
-        return _count([_part(points, by, _WHOLE)], by, group_bound.n_rows)
+    if group_bound and group_bound.largest <= sizing.memory_rows(spark) and sizing.fits_one_task(spark, *group_bound):
+        return count_grid(points, by, group_bound.n_rows)
+    return summed_counts(weighted_counts(points, by), by)
+
+
+def weighted_counts(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The terms of the counts of points that have ``_time``, ``_event``, ``_score`` and a ``_weight`` in cases."""
     stored = materialize(with_group_hash(points, by))
-    cuts = find_cuts(stored.frame, ["_time", "_score"], stored.n_rows, sizing.slice_rows(spark, stored.n_rows))
-    return _count(list(_parts(stored.frame, by, *cuts)), by, stored.n_rows)
+    return _count(counting_tasks(stored.frame, by, stored.n_rows), by, stored.n_rows)
+
+
+def counting_tasks(points: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """Stored points, with the column of ``with_group_hash``, as the rows of the tasks that count them."""
+    spark = points.sparkSession
+    slice_rows, most_rows = sizing.slice_rows(spark, n_rows), sizing.memory_rows(spark)
+    tasks = reduce(DataFrame.union, _parts(points, by, *find_cuts(points, ["_time", "_score"], n_rows, slice_rows)))
+    if slice_rows <= most_rows:
+        return tasks
+    return reduce(DataFrame.union, _recut(tasks, by, max(most_rows, _LEAST_TASK_ROWS)))
+
+
+def summed_counts(terms: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = {name: f"try_cast(coalesce(sum({name}), 0) AS bigint)" for name in _COUNTS}
+    c_index = "try_divide(double(sum(n_concordant)) + double(sum(n_tied)) / 2, double(sum(n_pairs)))"
+    return terms.groupBy(*by).agg(*named(**counts, c_index=c_index))
 
 
 def compare_models(
@@ -89,7 +121,7 @@ def _part(points: DataFrame, by: Sequence[str], kind: int, level: int = 0) -> Da
     ``_cases`` is a point's weight, negated if it is censored.
     """
     time, number = {_WHOLE: ("_time", "0"), _TIME_SLICE: ("_time", "_t"), _SCORE_SLICE: ("double(_t)", "_s")}[kind]
-    task = f"(bigint({number}) + {level << 32}L) * {len(_KINDS)} + {kind}"
+    task = f"(bigint({number}) + {level << 32}L) * {_N_KINDS} + {kind}"
     return points.select(*by, "_score", *named(_task=task, _time=time, _cases="if(_event = 1, _weight, -_weight)"))
 
 
@@ -116,6 +148,47 @@ def _parts(points: DataFrame, by: Sequence[str], time_cuts: Cuts, score_cuts: Cu
     yield _part(grid, by, _WHOLE, level)
 
 
+def _recut(tasks: DataFrame, by: Sequence[str], most_rows: int) -> Iterator[DataFrame]:
+    """The tasks that fit, level by level. Each other one becomes its time slices, its score slices and its grid."""
+    keys, n_cuts = [*by, "_task"], min(_MOST_RECUTS, (math.isqrt(most_rows // 2) - 1) // 2)
+    shares = ", ".join(f"{(number + 1) / (n_cuts + 1)}d" for number in range(n_cuts))
+    cuts = {f"{axis}_cuts": f"percentile_approx({axis}, array({shares}), 1000)" for axis in ("_time", "_score")}
+    n_parents = 0
+    while True:
+        tasks = materialize(tasks).frame
+        large = materialize(tasks.groupBy(*keys).agg(*named(_size="count(1)")).where(f"_size > {most_rows}"))
+        if not large.n_rows:
+            yield tasks
+            return
+        # The window has a row for each task that is too large, not for each point.
+        parent = f"{n_parents}L + row_number() OVER (PARTITION BY _size > 0 ORDER BY {quoted_list(keys)})"
+        found = attach(tasks, large, keys).groupBy(*keys, "_size").agg(*named(**cuts)).withColumn("_parent", F.expr(parent))
+        marked, n_parents = attach(tasks, found, keys, "left"), n_parents + large.n_rows
+        yield marked.where("_parent IS NULL").select(tasks.columns)
+        tasks = _subtasks(marked.where("_parent IS NOT NULL"), by)
+
+
+def _subtasks(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A value at a cut is a slice of its own, which needs no task. So every subtask is smaller than its parent."""
+
+    def place(axis: str) -> str:
+        return f"2 * size(filter({axis}_cuts, cut -> cut < {axis})) + int(exists({axis}_cuts, cut -> cut = {axis}))"
+
+    def part(rows: DataFrame, axis: int, number: str, time: str, score: str) -> DataFrame:
+        # Negative, unlike the numbers of ``_part``. A subtask also subtracts whatever its parent does.
+        serial = f"-((_parent * {_N_KINDS} + {axis}) * {2 * _MOST_RECUTS + 2} + {number})"
+        task = f"{serial} * {_N_KINDS} + (pmod(_task, {_N_KINDS}) | {axis})"
+        return rows.select(*by, *named(_score=score, _task=task, _time=time), "_cases")
+
+    sliced = points.select("*", *named(_t=place("_time"), _s=place("_score")))
+    cells = sliced.groupBy(*by, "_task", "_parent", "_t", "_s", F.expr("_cases > 0")).agg(*named(_cases="sum(_cases)"))
+    return (
+        part(sliced.where("_t % 2 = 0"), _TIME_SLICE, "_t", "_time", "_score")
+        .union(part(sliced.where("_s % 2 = 0"), _SCORE_SLICE, "_s", "double(_t)", "_score"))
+        .union(part(cells, _WHOLE, "0", "double(_t)", "double(_s)"))
+    )
+
+
 def to_grid(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Points with a ``_weight``, added up with their slice numbers ``_t`` and ``_s`` in place of their values."""
     cells = sliced.groupBy(*by, "_t", "_s", "_event").agg(*named(_weight="sum(_weight)"))
@@ -124,27 +197,20 @@ def to_grid(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def count_grid(grid: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
     """The counts of a table from ``to_grid`` whose groups each fit one task."""
-    return _count([_part(grid, by, _WHOLE)], by, n_rows)
+    return summed_counts(_count(_part(grid, by, _WHOLE), by, n_rows), by)
 
 
-def _count(parts: list[DataFrame], by: Sequence[str], n_rows: int) -> DataFrame:
-    points = reduce(DataFrame.union, parts)
-    result, n_tasks = ", ".join(f"{name} bigint" for name in _COUNTS), sizing.task_count(points.sparkSession, n_rows)
-    return (
-        apply_per_group(points, ["_task", *by], _count_task, result, n_tasks)
-        .groupBy(*by)
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}))
-        .withColumn("c_index", F.expr("try_divide(n_concordant + n_tied / 2, n_pairs)"))
-    )
+def _count(tasks: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    result = ", ".join(f"{name} {WIDE_COUNT}" for name in _COUNTS)
+    return apply_per_group(tasks, ["_task", *by], _count_task, result, sizing.task_count(tasks.sparkSession, n_rows))
 
 
 def _count_task(task: tuple, points: pa.Table) -> Iterator[tuple]:
     time, score, cases = (points[name].to_numpy() for name in ("_time", "_score", "_cases"))
-    kind, event, weight = task[0] % len(_KINDS), cases > 0, np.abs(cases)
-    pairs = count_pairs(time, event, score, weight)
-    if kind == _WHOLE:
-        yield weight.sum(), weight @ event, *pairs
-    elif kind == _TIME_SLICE:
-        yield 0, 0, *(pairs - count_pairs(np.zeros_like(time), event, score, weight))
-    else:
-        yield 0, 0, *(pairs - count_pairs(time, event, np.zeros_like(score), weight))
+    kind, event, weight = task[0] % _N_KINDS, cases > 0, np.abs(cases)
+    count = count_pairs_across_times if kind & _TIME_SLICE else count_pairs
+    pairs = count(time, event, score, weight)
+    if kind & _SCORE_SLICE:
+        pairs = pairs - count(time, event, np.zeros_like(score), weight)
+    sizes = (weight.sum(), weight @ event) if kind == _WHOLE else (0, 0)
+    yield tuple(map(int, (*sizes, *pairs)))
