@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 NO_OUTCOME = -1
 
+_ARRAYS = ("duration", "event", "features", "labels", "draw")
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix, with NaN for null."""
@@ -18,12 +21,47 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(whole), len(values) // max(len(whole), 1))
 
 
+class Around(NamedTuple):
+    """A total of one block, and its sums over the others in time order. Those that share the block's tie stand apart."""
+
+    earlier: np.ndarray
+    tied_before: np.ndarray
+    own: np.ndarray
+    tied_after: np.ndarray
+    later: np.ndarray
+
+    @property
+    def tied(self) -> np.ndarray:
+        return self.tied_before + self.own + self.tied_after
+
+    @property
+    def no_earlier(self) -> np.ndarray:
+        """The sum over the other blocks whose rows last as long as this one's events."""
+        return self.tied_before + self.tied_after + self.later
+
+    @property
+    def no_later(self) -> np.ndarray:
+        """The sum over the other blocks at whose events this one's rows are at risk."""
+        return self.earlier + self.tied_before + self.tied_after
+
+    def split(self, sizes: Sequence[int]) -> list[Around]:
+        """Several totals that were summed as one array."""
+        if not len(self.own):
+            return [Around(*np.zeros((len(self), size))) for size in sizes]
+        return [Around(*part) for part in np.split(np.array(self), np.cumsum(sizes)[:-1], axis=1)]
+
+
+# What surrounds the only block of a table, whose own total is never needed.
+ALONE = Around(*np.zeros((len(Around._fields), 0)))
+
+
 @dataclass(frozen=True)
 class Block:
     """Rows from the longest duration to the shortest, censored before events, so that risk sets are prefixes.
 
     ``labels`` holds further numbers per row, such as its folds, and ``draw`` is a hash of its key. Blocks that share
-    a ``tie`` hold nothing but parts of the events at one and the same duration.
+    a ``tie`` hold nothing but parts of the events at one and the same duration. ``around`` has the results of the
+    scans that have been made over all blocks.
     """
 
     duration: np.ndarray
@@ -33,6 +71,7 @@ class Block:
     draw: np.ndarray
     number: int = 0
     tie: float | None = None
+    around: tuple[Around, ...] = ()
 
     @classmethod
     def from_arrow(cls, rows: pa.Table) -> Block:
@@ -40,12 +79,17 @@ class Block:
         duration, event = rows["duration"].to_numpy(), rows["event"].to_numpy()
         labels = to_matrix(rows["labels"]) if "labels" in rows.column_names else np.empty((len(rows), 0))
         draw = rows["draw"].to_numpy() if "draw" in rows.column_names else np.arange(len(rows))
-        unsorted = cls(duration, event, to_matrix(rows["features"]), labels, draw)
-        return unsorted.take(np.lexsort((draw, event, -duration)))
+        return cls(duration, event, to_matrix(rows["features"]), labels, draw).in_time_order()
+
+    @classmethod
+    def concatenate(cls, blocks: Sequence[Block]) -> Block:
+        return cls(*(np.concatenate([getattr(block, name) for block in blocks]) for name in _ARRAYS))
+
+    def in_time_order(self) -> Block:
+        return self.take(np.lexsort((self.draw, self.event, -self.duration)))
 
-    def take(self, rows: np.ndarray) -> Block:
-        arrays = ("duration", "event", "features", "labels", "draw")
-        return replace(self, **{name: getattr(self, name)[rows] for name in arrays})
+    def take(self, rows: np.ndarray | slice) -> Block:
+        return replace(self, **{name: getattr(self, name)[rows] for name in _ARRAYS})
 
 
 @dataclass(frozen=True)

@@ -16,18 +16,21 @@ from hazardloom.operators.clinical import valid_outcomes
 from hazardloom.operators.concordance import concordance
 from hazardloom.operators.features import FeatureTable, impute_medians
 from hazardloom.operators.screening import VARIANCE_DECIMALS, FeatureRule
+from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, OneBlock
 
 NO_FEATURE = "no_usable_feature"
 NO_ROW = "no_complete_row"
 ONE_CLASS = "one_event_class"
 NOT_CONVERGED = "not_converged"
+NOT_SPARSE = "too_many_selected"
 
 _EXPLANATIONS = {
     NO_FEATURE: "No usable feature: all are empty, constant or too rarely expressed.",
     NO_ROW: "No row has both an outcome and all the chosen features.",
     ONE_CLASS: "Only one event class is among the rows to fit on.",
     NOT_CONVERGED: "The fit did not converge. Features may be collinear or separate the outcomes; try a penalizer.",
+    NOT_SPARSE: f"The fit selects too many features; raise the penalizer or {sizing.MAX_COX_FEATURES}.",
 }
 _MOMENT_BYTES = 56
 

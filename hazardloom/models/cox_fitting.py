@@ -1,13 +1,17 @@
 """Fitting many Cox models in the same passes over time-ordered blocks.
 
 A step takes two passes, however many folds and penalizers are being fitted. The first totals each block's
-risk, which tells every block how much risk outlives it. The second sums the likelihood and its derivatives.
+risk, and a scan tells every block how much risk outlives it. The second sums the likelihood and its derivatives.
+
+Second derivatives are square in the features. So a sparse model of many is fitted on a working set of them, which
+grows until the gradient of all the others shows that they are rightly zero (Tibshirani et al., "Strong Rules for
+Discarding Predictors in Lasso-type Problems", 2012).
 """
 
 from __future__ import annotations
 
 from collections import ChainMap, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,7 +21,7 @@ from hazardloom.errors import DataValidationError
 from hazardloom.kernels.block import Block, Moments, Rows
 from hazardloom.kernels.newton import Ascent, Penalty
 from hazardloom.kernels.risk_sets import RiskSums, Surroundings, condense, sum_risk_sets
-from hazardloom.models.base import NO_FEATURE, NOT_CONVERGED, refusal, screen_features, sum_moments
+from hazardloom.models.base import NO_FEATURE, NOT_CONVERGED, NOT_SPARSE, refusal, screen_features, sum_moments
 from hazardloom.operators.screening import FeatureRule
 from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, OneBlock
@@ -28,6 +32,9 @@ SELECTION_THRESHOLD = 1e-4
 _NEGLIGIBLE = 1e-6
 # With fewer events for each feature, a weak L1 penalty is hard to reach from zero, but easy from this one down.
 _EASY_EVENTS, _EASY_L1 = 3, 0.03
+# A working set takes in this many features at least, those whose slope is above the L1 penalty by more than the slack.
+_LEAST_ENTERING, _SLOPE_SLACK = 64, 1e-7
+_MAX_WORKING_SETS = 200
 
 
 @dataclass(frozen=True)
@@ -58,10 +65,19 @@ class Design:
         values -= self.mean
         return places, values
 
+    def narrowed(self, kept: np.ndarray) -> Design:
+        """The same rows, with only the fitted columns at the rising places ``kept``."""
+        varies = np.isin(np.arange(len(self.varies)), np.flatnonzero(self.varies)[kept])
+        twins = np.unique(self.twins[kept], return_inverse=True)[1]
+        return replace(self, varies=varies, mean=self.mean[kept], scale=self.scale[kept], twins=twins)
+
 
 @dataclass(frozen=True)
 class CoxFit:
-    """The outcome of one fit. ``standardized`` and ``covariance`` are on the scale of standardised features."""
+    """The outcome of one fit. ``standardized`` and ``covariance`` are on the scale of standardised features.
+
+    The covariance is that of the features at the places ``estimated``. All others are zero and have no error.
+    """
 
     design: Design
     penalty: Penalty
@@ -69,6 +85,7 @@ class CoxFit:
     standardized: np.ndarray | None = None
     covariance: np.ndarray | None = None
     log_likelihood: float | None = None
+    estimated: np.ndarray | None = None
 
     @property
     def coefs(self) -> np.ndarray:
@@ -76,7 +93,8 @@ class CoxFit:
 
     @property
     def standard_errors(self) -> list[float | None]:
-        return [error or None for error in (np.sqrt(self.covariance.diagonal()) / self.design.scale).tolist()]
+        variances = np.bincount(self.estimated, self.covariance.diagonal(), len(self.standardized))
+        return [error or None for error in (np.sqrt(variances) / self.design.scale).tolist()]
 
     @property
     def selected_columns(self) -> np.ndarray:
@@ -113,11 +131,6 @@ def make_designs(
     else:
         judged = [Rows()] * len(subsets) if screen_once else subsets
         screened = [columns for columns, _ in screen_features(blocks, judged, names, rule)]
-    # Every block reports a square matrix of the features.
-    if isinstance(blocks, Blocks) and max(map(len, screened)) > sizing.limit(blocks.spark, sizing.MAX_COX_FEATURES):
-        raise DataValidationError(
-            f"Too many features for one fit; lower max_features or raise {sizing.MAX_COX_FEATURES}."
-        )
     items = list(zip(subsets, screened, strict=True))
     designs = []
     for (rows, columns), cases in zip(items, sum_moments(blocks, _case_moments, items, len(names)), strict=True):
@@ -131,53 +144,21 @@ def make_designs(
 
 
 @np.errstate(over="ignore")
-def _block_totals(requests: Sequence[Request], block: Block) -> tuple[int, float | None, list[np.ndarray]]:
-    """The block's number and tie and, per request, its number of rows followed by its risk at each point."""
+def _block_totals(requests: Sequence[Request], block: Block) -> np.ndarray:
+    """Per request, the block's number of rows followed by its risk at each point."""
     totals = []
     for request in requests:
         _, values = request.design.centred(block)
-        totals.append(np.append(len(values), np.exp((request.points / request.design.scale) @ values.T).sum(axis=1)))
-    return block.number, block.tie, totals
+        totals += [[len(values)], np.exp((request.points / request.design.scale) @ values.T).sum(axis=1)]
+    return np.concatenate(totals)
 
 
-@dataclass(frozen=True)
-class _Timeline:
-    """The totals of all blocks, by unit of time: a unit is one block, or all the blocks of a shared tie.
-
-    Per request, ``own`` and ``later`` have a row for each unit, and ``before`` has each block's earlier rows in its
-    unit.
-    """
-
-    places: dict[int, int]
-    units: np.ndarray
-    own: list[np.ndarray]
-    later: list[np.ndarray]
-    before: list[np.ndarray]
-
-    @classmethod
-    def measure(cls, blocks: Blocks, requests: Sequence[Request]) -> _Timeline:
-        numbers, ties, by_block = zip(*blocks.each(partial(_block_totals, requests)), strict=True)
-        is_new = [tie is None or tie != before for tie, before in zip(ties, (None, *ties[:-1]), strict=True)]
-        units, firsts = np.cumsum(is_new) - 1, np.flatnonzero(is_new)
-        totals = [np.array(request) for request in zip(*by_block, strict=True)]
-        own = [np.add.reduceat(request, firsts) for request in totals]
-        later = [np.vstack([request[:0:-1].cumsum(axis=0)[::-1], np.zeros_like(request[:1])]) for request in own]
-        earlier = [request[:, 0].cumsum() - request[:, 0] for request in totals]
-        places = {number: place for place, number in enumerate(numbers)}
-        return cls(places, units, own, later, [rows - rows[firsts][units] for rows in earlier])
-
-    def around(self, block: Block, request_no: int) -> Surroundings:
-        place = self.places[block.number]
-        own, later = self.own[request_no][self.units[place]], self.later[request_no][self.units[place]]
-        return Surroundings(later[1:], block.tie, own[1:], int(own[0]), int(self.before[request_no][place]))
-
-
-def _block_sums(requests: Sequence[Request], timeline: _Timeline | None, block: Block) -> list[list[RiskSums]]:
-    results = []
-    for number, request in enumerate(requests):
+def _block_sums(requests: Sequence[Request], block: Block) -> list[list[RiskSums]]:
+    results, scans = [], block.around[-1].split([1 + len(request.points) for request in requests])
+    for request, totals in zip(requests, scans, strict=True):
         places, values = request.design.centred(block)
         values /= request.design.scale
-        around = timeline.around(block, number) if timeline else Surroundings(np.zeros(len(request.points)))
+        around = Surroundings(totals.later[1:], block.tie, totals.tied[1:], int(totals.tied[0]), int(totals.tied_before[0]))
         weights = block.labels[places].T if request.weighted else None
         outcomes = (block.duration[places], block.event[places])
         results.append([sum_risk_sets(values, *outcomes, request.points, around, request.with_information, weights)])
@@ -192,9 +173,9 @@ def _chain(results: list[list[list[RiskSums]]], is_whole: bool = False) -> list[
 
 def evaluate(blocks: Blocks | OneBlock, requests: Sequence[Request]) -> list[RiskSums]:
     """The partial log-likelihood and its derivatives over all blocks, for each request."""
-    timeline = None if blocks.is_single else _Timeline.measure(blocks, requests)
     n_bytes = sum(16 * own.points.size * (1 + own.with_information * own.points.shape[1]) for own in requests)
-    chained = blocks.reduce(partial(_block_sums, requests, timeline), _chain, n_bytes)
+    with blocks.scanned(partial(_block_totals, requests)) as scanned:
+        chained = scanned.reduce(partial(_block_sums, requests), _chain, n_bytes)
     return [whole for (whole,) in _chain([chained], is_whole=True)]
 
 
@@ -240,7 +221,7 @@ def _fit_in_step(
         is_zero = np.abs(ascent.trial) < (_NEGLIGIBLE if penalty.penalizer * penalty.l1_ratio else 0)
         covariance = ascent.covariance() if precise else None
         coefs = np.where(is_zero, 0.0, ascent.trial)
-        return CoxFit(design, penalty, None, coefs, covariance, float(ascent.log_likelihood))
+        return CoxFit(design, penalty, None, coefs, covariance, float(ascent.log_likelihood), np.arange(len(coefs)))
 
     return [
         [outcome(design, *pair) for pair in zip(penalties, own, strict=True)]
@@ -249,6 +230,7 @@ def _fit_in_step(
 
 
 def _fit_along_path(
+    fit_one: Callable[..., list[list[CoxFit]]],
     blocks: Blocks | OneBlock,
     designs: Sequence[Design],
     starts: Sequence[np.ndarray],
@@ -260,20 +242,93 @@ def _fit_along_path(
     while not all(map(np.any, starts)) and 0 < path[0].penalizer * path[0].l1_ratio < _EASY_L1:
         path.insert(0, replace(path[0], penalizer=4 * path[0].penalizer))
     for penalty in path:
-        fits[penalty] = [fit for (fit,) in _fit_in_step(blocks, designs, starts, [penalty], precise)]
+        fits[penalty] = [fit for (fit,) in fit_one(blocks, designs, starts, [penalty], precise)]
         starts = [start if fit.failure else fit.standardized for start, fit in zip(starts, fits[penalty], strict=True)]
     return [list(own) for own in zip(*(fits[penalty] for penalty in penalties), strict=True)]
 
 
+class _WorkingSet:
+    """One sparse fit in progress. It is ``done`` once no feature outside the set has a slope beyond the penalty."""
+
+    def __init__(self, design: Design, penalty: Penalty, start: np.ndarray, most_features: int) -> None:
+        self.design, self.point, self._penalty, self._most = design, start, penalty, most_features
+        self.members = np.flatnonzero(start)
+        self.fit: CoxFit | None = None
+        self.is_done = False
+
+    def check(self, gradient: np.ndarray) -> None:
+        """Take in the features that violate the optimality conditions most, each with its twins."""
+        bound = self.design.n_rows * self._penalty.penalizer * self._penalty.l1_ratio
+        excess, twins = np.abs(gradient) / bound - 1, self.design.twins
+        excess[self.members] = -np.inf
+        if self.fit and excess.max() <= _SLOPE_SLACK:
+            self.is_done = True
+            return
+        active = np.flatnonzero(self.point)
+        n_entering = min(max(_LEAST_ENTERING, len(active)), self._most - len(active))
+        # Zeros stay while there is room, since they tend to come back.
+        staying = self.members if len(self.members) + n_entering <= self._most else active
+        if n_entering <= 0 and self.fit:
+            self.fail(NOT_SPARSE)
+            return
+        entering = np.argsort(-excess, kind="stable")[: max(n_entering, 0)]
+        self.members = np.flatnonzero(np.isin(twins, twins[np.union1d(staying, entering)]))
+
+    def adopt(self, part: CoxFit) -> None:
+        if part.failure:
+            self.fail(part.failure)
+            return
+        self.point = np.bincount(self.members, part.standardized, len(self.point))
+        self.fit = replace(part, design=self.design, standardized=self.point, estimated=self.members)
+
+    def fail(self, reason: str) -> None:
+        self.fit, self.is_done = CoxFit(self.design, self._penalty, reason), True
+
+
+def _fit_on_working_sets(
+    most_features: int,
+    blocks: Blocks | OneBlock,
+    designs: Sequence[Design],
+    starts: Sequence[np.ndarray],
+    penalties: Sequence[Penalty],
+    precise: bool,
+) -> list[list[CoxFit]]:
+    """As ``_fit_in_step`` for one penalty, but only gradients are ever summed for all features."""
+    sets = [_WorkingSet(design, *penalties, start, most_features) for design, start in zip(designs, starts, strict=True)]
+    pending = sets
+    for _ in range(_MAX_WORKING_SETS):
+        slopes = evaluate(blocks, [Request(own.design, own.point[None], with_information=False) for own in pending])
+        for own, sums in zip(pending, slopes, strict=True):
+            own.check(sums.gradient[0])
+        pending = [own for own in pending if not own.is_done]
+        parts = [own.design.narrowed(own.members) for own in pending], [own.point[own.members] for own in pending]
+        for own, (fit,) in zip(pending, _fit_in_step(blocks, *parts, penalties, precise), strict=True):
+            own.adopt(fit)
+        if not (pending := [own for own in pending if not own.is_done]):
+            break
+    for own in pending:
+        own.fail(NOT_CONVERGED)
+    return [[own.fit] for own in sets]
+
+
 def _fit_all(
-    penalties: Sequence[Penalty], precise: bool, blocks: Blocks | OneBlock, items: dict[int, tuple[Design, np.ndarray]]
+    penalties: Sequence[Penalty],
+    precise: bool,
+    most_features: int,
+    blocks: Blocks | OneBlock,
+    items: dict[int, tuple[Design, np.ndarray]],
 ) -> dict[int, list[CoxFit]]:
-    """The schedule depends on the design alone: all penalties at once, or one by one where events are scarce."""
-    fitted = {}
-    for is_easy, fit in ((True, _fit_in_step), (False, _fit_along_path)):
-        own = {no: item for no, item in items.items() if (item[0].n_events >= _EASY_EVENTS * len(item[1])) == is_easy}
-        if own:
-            fitted |= zip(own, fit(blocks, *zip(*own.values(), strict=True), penalties, precise), strict=True)
+    """All penalties at once; or one by one where events are scarce, and on working sets where features are many.
+
+    Each schedule leads to the same optimum.
+    """
+    sparse = partial(_fit_along_path, partial(_fit_on_working_sets, most_features))
+    careful, schedules, fitted = partial(_fit_along_path, _fit_in_step), defaultdict(dict), {}
+    for number, (design, start) in items.items():
+        dense = _fit_in_step if design.n_events >= _EASY_EVENTS * len(start) else careful
+        schedules[sparse if len(start) > most_features else dense][number] = design, start
+    for fit, own in schedules.items():
+        fitted |= zip(own, fit(blocks, *zip(*own.values(), strict=True), penalties, precise), strict=True)
     return fitted
 
 
@@ -295,7 +350,14 @@ def fit_designs(
         for number, (design, start) in enumerate(zip(designs, earlier, strict=True))
         if not design.refusal
     }
-    fit_all = partial(_fit_all, penalties, precise)
+    most_features = sizing.limit(blocks.spark if isinstance(blocks, Blocks) else None, sizing.MAX_COX_FEATURES)
+    is_sparse = all(penalty.penalizer * penalty.l1_ratio for penalty in penalties)
+    if not is_sparse and (widest := max((len(start) for _, start in items.values()), default=0)) > most_features:
+        if isinstance(blocks, Blocks):
+            advice = f"use an L1 penalty, lower max_features or raise {sizing.MAX_COX_FEATURES}"
+            raise DataValidationError(f"Too many features for one fit; {advice}.")
+        most_features = widest
+    fit_all = partial(_fit_all, penalties, precise, most_features)
     if isinstance(blocks, Blocks) and blocks.is_single:
         found = ChainMap(*blocks.spread(fit_all, [{number: item} for number, item in items.items()]))
     else:

@@ -49,9 +49,11 @@ def proportional_hazards_test(model: CoxModel, table: FeatureTable, alpha: float
     results = []
     for (name, mean), residuals in zip(means.items(), sums.gradient, strict=True):
         spread = times.measures[f"{name}_2"] - n_events * mean**2
-        scaled = n_events * (fit.covariance @ residuals) ** 2 / fit.covariance.diagonal()
-        for feature, value in zip(model.features, scaled.tolist(), strict=True):
-            results.append((feature, name, value / spread if times.n_rows > 1 else None))
+        scaled = np.zeros(len(residuals))
+        with np.errstate(invalid="ignore"):
+            scaled[fit.estimated] = n_events * (fit.covariance @ residuals[fit.estimated]) ** 2 / fit.covariance.diagonal()
+        for feature, value, error in zip(model.features, scaled.tolist(), fit.standard_errors, strict=True):
+            results.append((feature, name, value / spread if error and times.n_rows > 1 else None))
     tests = small_table(rows.sparkSession, results, "feature string, time_transform string, chi2 double")
     return tests.withColumn("p_value", F.expr(chi_square_tail_sql("chi2"))).withColumn(
         "is_violated", F.expr(f"coalesce(p_value < {double_literal(alpha)}, false)")

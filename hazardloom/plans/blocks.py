@@ -2,10 +2,15 @@
 
 Rows are shuffled once. After that a pass sends the current parameters out and brings a few sums back, merged
 in a tree when blocks are many. A lost block is rebuilt from its lineage with exactly the same rows.
+
+A scan tells each block the sums over the blocks before and after it. When blocks are many it runs as a tree of tasks
+too, and its results are shuffled to where the blocks are cached. So a pass collects and broadcasts no more for a
+million blocks than for ``maxFanIn``.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,19 +22,21 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import array_literal, named, quoted
-from hazardloom.kernels.block import NO_OUTCOME, Block
+from hazardloom.kernels.block import ALONE, NO_OUTCOME, Around, Block
 from hazardloom.plans import sizing
+from hazardloom.plans.payloads import PACKED, by_number, pack, pack_all, unpack
+from hazardloom.plans.scans import Sides, tree_scan
 from hazardloom.plans.slices import find_cuts, with_group_hash
 from hazardloom.plans.workers import ship_package
 
-_PACKED = "number bigint, payload binary"
-_MIN_FAN_IN, _MAX_FAN_IN = 4, 128
+_MIN_FAN_IN = 4
 # A partition that must be cut into blocks owns this many times the block numbers that it should need.
 _SPARE_NUMBERS = 64
 
@@ -57,23 +64,9 @@ def require_rows(n_rows: int) -> int:
     return n_rows
 
 
-def _pack(number: int, value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"number": pa.array([number], pa.int64()), "payload": [pickle.dumps(value, protocol=5)]})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
-    for batch in batches:
-        for number, payload in zip(batch["number"].to_pylist(), batch["payload"], strict=True):
-            yield number, pickle.loads(payload.as_buffer())
-
-
-def _collect(results: DataFrame) -> list:
-    return [value for _, value in sorted(_unpack(results.toArrow().to_batches()), key=lambda item: item[0])]
-
-
 def _finish_groups(finish: Callable[[list], Any], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, parts in groupby(_unpack(batches), key=lambda item: item[0]):
-        yield _pack(number, finish([value for _, value in parts]))
+    for number, parts in groupby(unpack(batches), key=lambda item: item[0]):
+        yield pack(number, finish([value for _, value in parts]))
 
 
 def _cut_by_time(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[tuple[pa.Table, bool]]:
@@ -98,11 +91,22 @@ def _cut_by_time(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[
             held = held[size:]
 
 
+def _cut_evenly(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[tuple[pa.Table, bool]]:
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+        while held and len(held) > (0 if batch is None else most_rows):
+            yield held[:most_rows], False
+            held = held[most_rows:]
+
+
 @dataclass(frozen=True)
 class _Layout:
     """How partitions become numbered blocks.
 
-    A partition is one block, unless it has ``n_each`` block numbers and is cut into blocks of ``most_rows``.
+    A partition is one block, unless it has ``n_each`` block numbers and is cut into blocks of ``most_rows``, in
+    order of time or else of the formulas of ``order``.
     ``shared_ties`` maps each partition that holds part of a large tie to the first partition of that tie and their
     number. If there are any, partitions own twice the numbers. All of a tie's events come before its other rows.
     """
@@ -111,6 +115,7 @@ class _Layout:
     shared_ties: SharedTies = field(default_factory=dict)
     n_each: int = 1
     most_rows: int | None = None
+    order: Sequence[str] = ()
 
     @property
     def n_numbers(self) -> int:
@@ -120,7 +125,8 @@ class _Layout:
         if (leading := next(batches, None)) is None:
             return
         part, batches = leading["part"][0].as_py(), chain([leading], batches)
-        chunks = _cut_by_time(batches, self.most_rows) if self.most_rows else [(pa.Table.from_batches(batches), False)]
+        cut = _cut_evenly if self.order else _cut_by_time
+        chunks = cut(batches, self.most_rows) if self.most_rows else [(pa.Table.from_batches(batches), False)]
         first, n_parts = self.shared_ties.get(part, (part if self.shared_ties else 0, 0))
         for_events = count((first + part) * self.n_each)
         for_others = count((first + part + n_parts) * self.n_each) if n_parts else for_events
@@ -133,7 +139,7 @@ class _Layout:
             for piece, numbers in pieces:
                 if len(piece.event):
                     number = next(numbers)
-                    yield _pack(number, replace(piece, number=number))
+                    yield pack(number, replace(piece, number=number))
 
 
 @dataclass(frozen=True)
@@ -146,6 +152,13 @@ class OneBlock:
     def reduce(self, work: Callable[[Block], Any], merge: Callable[[list], Any], result_bytes: int = 0) -> Any:
         return merge([work(self.block)])
 
+    def reduce_streams(self, work: Callable[[Iterable[Block]], Any], merge: Callable, result_bytes: int = 0) -> Any:
+        return merge([work([self.block])])
+
+    @contextmanager
+    def scanned(self, total: Callable[[Block], np.ndarray]) -> Iterator[OneBlock]:
+        yield OneBlock(replace(self.block, around=(*self.block.around, ALONE)))
+
     def can_gather(self, n_rows: int, width: int) -> bool:
         return True
 
@@ -157,13 +170,24 @@ class Blocks:
     """Cached blocks of ``n_rows`` with ``width`` features. Use it in a ``with`` statement, which frees them."""
 
     def __init__(self, rows: DataFrame, n_rows: int, width: int, part: str, layout: _Layout) -> None:
-        self.spark, self.n_rows, self.width, self._n_numbers = rows.sparkSession, n_rows, width, layout.n_numbers
+        self.spark, self.n_rows, self.width, self._layout = rows.sparkSession, n_rows, width, layout
         ship_package(self.spark)
         placed = rows.selectExpr("duration", "event", "features", "labels", "draw", f"int({part}) AS part")
         dealt = placed.repartitionById(layout.n_parts, "part")
         if layout.most_rows:
-            dealt = dealt.sortWithinPartitions(F.asc_nulls_last("duration"), F.desc("event"), "draw")
-        self._frame = dealt.mapInArrow(layout.pack, _PACKED).persist()
+            by_time = F.asc_nulls_last("duration"), F.desc("event"), "draw"
+            dealt = dealt.sortWithinPartitions(*map(F.expr, layout.order), *by_time)
+        packed = dealt.mapInArrow(layout.pack, PACKED)
+        self._fan_in = max(2, sizing.limit(self.spark, sizing.MAX_FAN_IN))
+        # Spark forgets a partitioning in Python. Dealing the blocks once more lets every scan find them in the cache.
+        needs_homes = layout.n_numbers > self._fan_in and not layout.order
+        self._frame = (self._at_home(packed) if needs_homes else packed).persist()
+        # For each scan, its results by block or else the column that has them.
+        self._scans: tuple[dict[int, Around] | str, ...] = ()
+
+    def _at_home(self, numbered: DataFrame) -> DataFrame:
+        home = F.expr(f"int(number div {self._layout.n_numbers // self._layout.n_parts})")
+        return numbered.withColumn("home", home).repartitionById(self._layout.n_parts, "home")
 
     @classmethod
     def by_time(cls, rows: DataFrame, width: int, n_rows: int | None = None) -> Blocks:
@@ -189,17 +213,20 @@ class Blocks:
 
     @classmethod
     def by_shard(cls, rows: DataFrame, width: int, n_rows: int, n_shards: int, n_fits: int) -> Blocks:
-        """Blocks of whole shards, a row's shard being its draw modulo ``n_shards``.
+        """Partitions of whole shards for ``reduce_streams``, a row's shard being its draw modulo ``n_shards``.
 
-        Where there are more fits than shards and a task can hold all rows, they make one block for ``spread``.
+        A partition that a task cannot hold is cut into blocks in order of shard and draw. Where there are more fits
+        than shards and a task can hold all rows, they make one block for ``spread``.
         """
-        spark = rows.sparkSession
-        is_shared = n_fits >= n_shards and n_rows <= sizing.memory_rows(spark, width)
-        n_parts = max(sizing.task_count(spark, n_rows, width), n_rows // sizing.memory_rows(spark, width))
-        if is_shared or sizing.fits_one_task(spark, n_rows, 1, width):
+        spark, shard = rows.sparkSession, f"pmod(draw, {n_shards})"
+        most_rows = sizing.memory_rows(spark, width)
+        n_parts = min(n_shards, max(sizing.task_count(spark, n_rows, width), n_rows // most_rows))
+        if n_rows <= most_rows and (n_fits >= n_shards or sizing.fits_one_task(spark, n_rows, 1, width)):
             n_parts = 1
-        part = f"pmod(if(event = {NO_OUTCOME}, draw, pmod(draw, {n_shards})), {n_parts})"
-        return cls(rows, n_rows, width, part, _Layout(n_parts))
+        layout = _Layout(n_parts, order=(shard, "draw"))
+        if n_rows > most_rows:
+            layout = replace(layout, n_each=math.ceil(n_rows / most_rows), most_rows=most_rows)
+        return cls(rows, n_rows, width, f"pmod({shard}, {n_parts})", layout)
 
     def __enter__(self) -> Blocks:
         return self
@@ -209,74 +236,120 @@ class Blocks:
 
     @property
     def is_single(self) -> bool:
-        return self._n_numbers == 1
-
-    def each(self, work: Callable[[Block], Any]) -> list:
-        """The small result of ``work`` for every block, in block order."""
-        with self._results(work) as results:
-            return _collect(results)
+        return self._layout.n_numbers == 1
 
     def reduce(self, work: Callable[[Block], Any], merge: Callable[[list], Any], result_bytes: int = 0) -> Any:
         """Merge the results of ``work``. ``merge`` always gets the results of consecutive blocks, in order."""
+        with self.rows(partial(_packed_result, work), PACKED) as results:
+            return self._merge(results, self._layout.n_numbers, merge, result_bytes)
+
+    def reduce_streams(self, work: Callable[[Iterable[Block]], Any], merge: Callable, result_bytes: int = 0) -> Any:
+        """As ``reduce``, but ``work`` goes through all blocks of a partition, one at a time and in order."""
+        with self._map(partial(_packed_stream, work, self._layout.n_each), PACKED) as results:
+            return self._merge(results, self._layout.n_parts, merge, result_bytes)
+
+    def _merge(self, results: DataFrame, n_numbers: int, merge: Callable[[list], Any], result_bytes: int) -> Any:
         affordable = sizing.limit(self.spark, sizing.MAX_MERGE_BYTES) // max(result_bytes, 1)
-        fan_in = max(_MIN_FAN_IN, min(affordable, _MAX_FAN_IN))
+        fan_in = min(max(affordable, _MIN_FAN_IN), self._fan_in)
 
-        def merge_group(group: pa.Table) -> pa.Table:
-            numbers, values = zip(*_unpack(group.sort_by("number").to_batches()), strict=True)
-            return pa.Table.from_batches([_pack(numbers[0] // fan_in, merge(list(values)))])
+        def merge_group(parent: tuple, group: pa.Table) -> pa.Table:
+            return pack_all([(parent[0].as_py(), merge(list(by_number(group).values())))])
 
-        with self._results(work) as results:
-            n_numbers = self._n_numbers
-            while n_numbers > fan_in:
-                n_numbers = math.ceil(n_numbers / fan_in)
-                grouped = results.withColumn("parent", F.expr(f"number div {fan_in}")).repartition(n_numbers, "parent")
-                results = grouped.groupBy("parent").applyInArrow(merge_group, _PACKED)
-            return merge(_collect(results))
+        while n_numbers > fan_in:
+            n_numbers = math.ceil(n_numbers / fan_in)
+            grouped = results.withColumn("parent", F.expr(f"number div {fan_in}"))
+            dealt = grouped.repartition(min(n_numbers, self._layout.n_parts), "parent")
+            results = dealt.groupBy("parent").applyInArrow(merge_group, PACKED)
+        return merge(list(by_number(results).values()))
+
+    @contextmanager
+    def scanned(self, total: Callable[[Block], np.ndarray]) -> Iterator[Blocks]:
+        """These blocks, each with the sums of the array ``total`` over the others at the end of its ``around``."""
+        view = copy.copy(self)
+        if self.is_single:
+            view._scans = (*self._scans, {0: ALONE})
+            yield view
+            return
+        totals = self.rows(partial(_packed_result, partial(_as_stretch, total)), PACKED)
+        with totals as leaves, tree_scan(leaves, self._layout.n_numbers, self._fan_in) as sides:
+            if isinstance(sides, dict):
+                view._scans = (*self._scans, {number: own.around() for number, own in sides.items()})
+            else:
+                name = f"scan_{len(self._scans)}"
+                listed = named(**{name: "collect_list(struct(number, payload))"})
+                delivered = self._at_home(sides).groupBy("home").agg(*listed).hint("shuffle_hash")
+                view._scans, view._frame = (*self._scans, name), self._frame.join(delivered, "home")
+            yield view
 
     def can_gather(self, n_rows: int, width: int) -> bool:
         return n_rows <= sizing.memory_rows(self.spark, width)
 
     def gather(self, work: Callable[[Block], Iterable[tuple]], finish: Callable[[list], Any], n_groups: int) -> dict:
         """``work`` gives pairs of a group's number and a part. One task turns a group's parts into a small result."""
-        with self.rows(partial(_packed_parts, work), _PACKED) as parts:
+        with self.rows(partial(_packed_parts, work), PACKED) as parts:
             n_tasks = max(1, min(n_groups, self.spark.sparkContext.defaultParallelism))
             dealt = parts.repartitionById(n_tasks, F.col("number").cast("int")).sortWithinPartitions("number")
-            return dict(_unpack(dealt.mapInArrow(partial(_finish_groups, finish), _PACKED).toArrow().to_batches()))
+            return dict(unpack(dealt.mapInArrow(partial(_finish_groups, finish), PACKED).toArrow().to_batches()))
 
     def spread(self, work: Callable[[OneBlock, Any], Any], items: Sequence) -> list:
         """For a single block: work through independent ``items`` in parallel tasks, each with a copy of it."""
         n_lanes = max(1, min(len(items), 2 * self.spark.sparkContext.defaultParallelism))
 
         def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lane, block in _unpack(batches):
+            for lane, block in unpack(batches):
                 for index in range(lane, len(items), n_lanes):
-                    yield _pack(index, work(OneBlock(block), items[index]))
+                    yield pack(index, work(OneBlock(block), items[index]))
 
         lanes = self._frame.withColumn("number", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
-        return _collect(lanes.repartitionById(n_lanes, "number").mapInArrow(run_lane, _PACKED))
+        return list(by_number(lanes.repartitionById(n_lanes, "number").mapInArrow(run_lane, PACKED)).values())
 
-    @contextmanager
-    def rows(self, work: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> Iterator[DataFrame]:
+    def rows(self, work: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> AbstractContextManager[DataFrame]:
         """The rows that ``work`` makes of every block, as a table that can be used inside the ``with`` statement."""
-        # ``work`` carries model parameters and a few numbers per block, never rows.
-        shared = self.spark.sparkContext.broadcast(work)
+        return self._map(partial(_block_by_block, work), schema)
+
+    @contextmanager
+    def _map(self, work: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], schema: str) -> Iterator[DataFrame]:
+        # ``work`` carries model parameters, never rows, and a scan has the sums of at most ``maxFanIn`` blocks here.
+        shared = self.spark.sparkContext.broadcast(cloudpickle.dumps((work, self._scans)))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in _unpack(batches):
-                yield from shared.value(block)
+            apply, scans = pickle.loads(shared.value)
+            yield from apply(_unpack_blocks(batches, scans))
 
         try:
             yield self._frame.mapInArrow(run, schema)
         finally:
             shared.destroy()
 
-    def _results(self, work: Callable[[Block], Any]) -> AbstractContextManager[DataFrame]:
-        return self.rows(partial(_packed_result, work), _PACKED)
+
+def _unpack_blocks(batches: Iterable[pa.RecordBatch], scans: Sequence[dict[int, Around] | str]) -> Iterator[Block]:
+    def delivered(listed: pa.ListScalar, number: int) -> Around:
+        (payload,) = (entry["payload"] for entry in listed.as_py() if entry["number"] == number)
+        sides: Sides = pickle.loads(payload)
+        return sides.around()
+
+    for batch in batches:
+        for row, (number, block) in enumerate(unpack([batch])):
+            around = (delivered(batch[scan][row], number) if isinstance(scan, str) else scan[number] for scan in scans)
+            yield replace(block, around=tuple(around))
+
+
+def _block_by_block(work: Callable[[Block], Iterable[pa.RecordBatch]], blocks: Iterable[Block]) -> Iterator:
+    return chain.from_iterable(map(work, blocks))
+
+
+def _as_stretch(total: Callable[[Block], np.ndarray], block: Block) -> list[tuple]:
+    return [(block.tie, total(block))]
+
+
+def _packed_stream(work: Callable[[Iterable[Block]], Any], n_each: int, blocks: Iterator[Block]) -> list[pa.RecordBatch]:
+    first = next(blocks, None)
+    return [] if first is None else [pack(first.number // n_each, work(chain([first], blocks)))]
 
 
 def _packed_parts(work: Callable[[Block], Iterable[tuple]], block: Block) -> Iterator[pa.RecordBatch]:
-    return (_pack(number, part) for number, part in work(block))
+    return (pack(number, part) for number, part in work(block))
 
 
 def _packed_result(work: Callable[[Block], Any], block: Block) -> list[pa.RecordBatch]:
-    return [_pack(block.number, work(block))]
+    return [pack(block.number, work(block))]

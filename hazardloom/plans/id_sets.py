@@ -54,6 +54,10 @@ class IdSet:
         """For rows that go on to an exact join: only the members, if that costs neither a pass nor a shuffle."""
         return _members(rows, key, F.broadcast(self.words)) if self.is_small else rows
 
+    def left_out(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that ``thin_out`` doesn't give."""
+        return _members(rows, key, F.broadcast(self.words), "left_anti") if self.is_small else rows.limit(0)
+
     def summarize(self, rows: DataFrame, key: str, summary: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
         """``summary`` of the members among ``rows``, which come with their labels, for each range of the ids."""
         if self.is_small:
@@ -77,7 +81,7 @@ def _within(rows: DataFrame, key: str, low: int | None, high: int | None, unit:
     return reduce(DataFrame.where, conditions, rows)
 
 
-def _members(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
+def _members(rows: DataFrame, key: str, words: DataFrame, how: str = "inner") -> DataFrame:
     number = f"bigint({quoted(key)})"
     is_member = f"shiftright({number}, 6) = _word AND bit_get(_bits, int({number} & 63)) = 1"
-    return rows.join(words, F.expr(is_member)).drop("_word", "_bits")
+    return rows.join(words, F.expr(is_member), how).drop("_word", "_bits")

@@ -13,6 +13,7 @@ MAX_FILTER_BYTES = "spark.hazardloom.maxFilterBytes"
 MAX_FAN_IN = "spark.hazardloom.maxFanIn"
 MAX_MERGE_BYTES = "spark.hazardloom.maxMergeBytes"
 MAX_COX_FEATURES = "spark.hazardloom.maxCoxFeatures"
+MAX_PANEL_COLUMNS = "spark.hazardloom.maxPanelColumns"
 MAX_VECTOR_LENGTH = "spark.hazardloom.maxVectorLength"
 # Beyond this many slices, slices grow instead. That bounds everything kept per slice: samples, cuts, offsets.
 MAX_SLICES = "spark.hazardloom.maxSlices"
@@ -25,6 +26,7 @@ _DEFAULTS = {
     MAX_FAN_IN: 128,
     MAX_MERGE_BYTES: 64 << 20,
     MAX_COX_FEATURES: 2048,
+    MAX_PANEL_COLUMNS: 1024,
     MAX_VECTOR_LENGTH: 1 << 20,
     MAX_SLICES: 32_768,
 }
@@ -44,8 +46,9 @@ class GroupBound(NamedTuple):
         return self.largest * self.n_groups
 
 
-def limit(spark: SparkSession, setting: str) -> int:
-    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
+def limit(spark: SparkSession | None, setting: str) -> int:
+    """Inside a task there is no session, and the default holds."""
+    return int(spark.conf.get(setting, str(_DEFAULTS[setting]))) if spark else _DEFAULTS[setting]
 
 
 def _scaled_limit(spark: SparkSession, setting: str, width: int) -> int:

@@ -11,7 +11,7 @@ from hazardloom.models import cox_search, diagnostics
 from hazardloom.models.cox import CoxModel, regularization_path
 from hazardloom.models.cox_groups import fit_cox_by_group
 from hazardloom.models.gene_screens import cox_screen
-from hazardloom.models.neural import NetworkGrid, search_networks
+from hazardloom.models.neural import search_networks
 from hazardloom.operators.clinical import valid_outcomes
 from hazardloom.operators.features import FeatureTable
 from hazardloom.operators.risk_groups import split_risk_groups
@@ -22,9 +22,6 @@ from hazardloom.sources.tables import write_tables
 
 # The penalizers at which gene stability is measured: from a broad signature to a very sparse one.
 STABILITY_PENALIZERS = (0.01, 0.03, 0.1)
-MARKER_NETWORKS = NetworkGrid(
-    hidden_dim1=(16, 32), hidden_dim2=(16,), learning_rate=(0.001, 0.003, 0.01), batch_size=(64, 128)
-)
 
 _EFFECT = ("coef", "coef_se", "hazard_ratio", "ci_lower", "ci_upper", "p_value")
 
@@ -120,5 +117,5 @@ def lasso_gene_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out concordance of 36 networks on all subjects, in three folds with two seeds each."""
-    return search_networks(subject_markers(spark, data_dir), MARKER_NETWORKS).folds.drop("model")
+    """The held-out concordance of 162 networks on all subjects, in three folds with two seeds each."""
+    return search_networks(subject_markers(spark, data_dir)).folds.drop("model")

@@ -118,7 +118,7 @@ def test_blocks_stay_bounded_when_slices_can_no_longer_multiply(spark, max_slice
     session.conf.set(sizing.MAX_SLICES, str(max_slices))
     table = feature_table(session, rows)
     with Blocks.by_time(block_rows(table.frame, "id"), len(table.names)) as blocks:
-        sizes = [len(block["event"]) for block in blocks.each(vars)]
+        sizes = blocks.reduce(lambda block: [len(block.event)], lambda parts: sum(parts, []))
     assert sum(sizes) == 400 and max(sizes) <= 16
     coefs = pd.Series(dict(hl.CoxModel(1.0).fit(table).coefficients().select("feature", "coef").collect()))
     Cases(rows, NAMES).assert_optimal(coefs, 1.0, 0.0)

@@ -120,7 +120,7 @@ def test_facts_beyond_the_broadcast_limit_are_joined_with_salt(sliced_spark, cap
 def test_a_tie_of_a_third_of_the_rows_is_spread_over_several_blocks(sliced_spark):
     table = brute_force.feature_table(sliced_spark, brute_force.simulate(600, [0.5]))
     with Blocks.by_time(block_rows(table.frame, "id"), 1) as blocks:
-        found = blocks.each(vars)
+        found = blocks.reduce(lambda block: [vars(block)], lambda parts: sum(parts, []))
     assert sum(len(block["event"]) for block in found) == 600
     assert max(len(block["event"]) for block in found) < 2 * 48
     assert sum(block["tie"] is not None for block in found) >= 4
