@@ -1,6 +1,7 @@
 """Survival analysis on Apache Spark: cohorts, estimators, risk models and their validation."""
 
 from hazardloom.errors import ConvergenceError, DataValidationError, HazardloomError, ModelNotFittedError
+from hazardloom.jobs.genome_wide import run_genome_wide_study
 from hazardloom.jobs.own_tables import run_endpoint_study, train_from_files
 from hazardloom.jobs.prepare import SplitSettings, load_cohort, prepare_split_tables
 from hazardloom.jobs.stages import run_stages
@@ -12,7 +13,7 @@ from hazardloom.models.cox_groups import fit_cox_by_group
 from hazardloom.models.cox_search import LASSO_SEARCH, RIDGE_SEARCH, SearchSettings, leave_one_group_out, tune_cox
 from hazardloom.models.diagnostics import proportional_hazards_test
 from hazardloom.models.neural import NetworkGrid, NeuralCoxModel, tune_network
-from hazardloom.models.neural_fitting import Network, Training
+from hazardloom.models.neural_inputs import Network, Training
 from hazardloom.operators.clinical import normalize_clinical, normalize_survival, patient_outcomes
 from hazardloom.operators.cohort import Cohort, build_cohort
 from hazardloom.operators.concordance import concordance
@@ -34,7 +35,7 @@ from hazardloom.plans.scratch import scratch_scope
 from hazardloom.session import get_session
 from hazardloom.sources.inputs import load_clinical, load_expression, load_table
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = [
     "LASSO_SEARCH",
@@ -78,6 +79,7 @@ __all__ = [
     "proportional_hazards_test",
     "regularization_path",
     "run_endpoint_study",
+    "run_genome_wide_study",
     "run_stages",
     "run_study",
     "score_distribution",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardloom import __version__
 from hazardloom.errors import HazardloomError
 from hazardloom.jobs.enhance import enhance_export
+from hazardloom.jobs.genome_wide import run_genome_wide_study
 from hazardloom.jobs.own_tables import train_from_files
 from hazardloom.jobs.prepare import SplitSettings, prepare_split_tables
 from hazardloom.jobs.reports import MODEL_NAMES, write_model_summary, write_study_report, write_survival_report
@@ -22,6 +23,7 @@ from hazardloom.jobs.training import run_study, train_from_split_tables
 from hazardloom.models.cox_search import SearchSettings
 from hazardloom.models.neural import NetworkGrid
 from hazardloom.operators.kaplan_meier import summarize_curves
+from hazardloom.operators.screening import FeatureRule
 from hazardloom.plans.scratch import small_table
 from hazardloom.session import get_session
 
@@ -80,6 +82,16 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return train_from_files(spark, *paths, _search_settings(options), sort_by=options.sort_by).tables["summary"]
 
 
+def _wide(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Split, fit and score one table with a row per sample and any number of gene columns."""
+    chosen = {name: getattr(options, name) for name in ("penalizer", "test_size", "seed", "key", "exclude")}
+    rule = FeatureRule(max_features=options.max_features)
+    study = run_genome_wide_study(spark, options.table, options.output, rule=rule, **chosen)
+    if study.reason:
+        raise HazardloomError(study.reason)
+    return study.trained.tables["summary"]
+
+
 def _summary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Stack the summaries of the trained models."""
     return write_model_summary(spark, options.output)
@@ -131,6 +143,14 @@ def _parser() -> argparse.ArgumentParser:
         study.add_argument("--keep-columns", action="store_true", help="let further columns compete with the genes")
         study.add_argument("--all-sample-types", action="store_true", help="admit more than primary tumours")
 
+    wide = command(_wide, "table", "output")
+    wide.add_argument("--penalizer", type=float, default=3.0)
+    wide.add_argument("--test-size", type=float, default=defaults.test_size)
+    wide.add_argument("--max-features", type=int, default=defaults.max_features)
+    wide.add_argument("--seed", type=int, default=defaults.seed)
+    wide.add_argument("--key", metavar="COLUMN", help="identifies a sample")
+    wide.add_argument("--exclude", nargs="+", default=[], metavar="COLUMN", help="numbers that are no genes")
+
     fit = command(_fit, "train", "test", "output")
     fit.add_argument("--sort-by", default="p_value", metavar="COLUMN", help="orders the top effects")
     for search in (command(_train, "output"), fit):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 
@@ -43,3 +44,8 @@ def array_literal(values: Iterable[float | None], element_type: str = "double")
     text = ",".join("null" if value is None else str(value) for value in values)
     elements = f"split('{text}', ',')" if text else "array()"
     return f"try_cast({elements} AS array<{element_type}>)"
+
+
+def texts_literal(values: Iterable[str | None]) -> str:
+    """An array of texts of any length as one constant."""
+    return f"from_json({text_literal(json.dumps(list(values)))}, 'array<string>')"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.functions.numbers import finite, finite_sql
-from hazardloom.functions.sql import column, quoted, text_literal
+from hazardloom.functions.sql import column, quoted, quoted_list, text_literal
 
 # What clinical exports write into a cell whose value is unknown.
 UNKNOWN_MARKS = ("", "'--", "--")
@@ -30,12 +30,23 @@ def to_number(cell: Column | str) -> Column:
     return finite(F.regexp_extract(column(cell), _NUMBER, 1))
 
 
+def number_sql(text: str) -> str:
+    """``to_number`` as SQL text."""
+    return f"nanvl(try_cast(regexp_extract({text}, {text_literal(_NUMBER)}, 1) AS double) % double('inf'), NULL)"
+
+
 def numbers_sql(frame: DataFrame, names: Sequence[str]) -> str:
-    """The named columns as one array of finite doubles and nulls. Text is read as ``to_number`` reads it."""
-    texts = {name for name, kind in frame.dtypes if not kind.startswith(_NUMERIC_TYPES)}
-    pattern = text_literal(_NUMBER)
-    cells = (
-        f"regexp_extract(string({quoted(name)}), {pattern}, 1)" if name in texts else quoted(name) for name in names
-    )
-    numbers = ", ".join(f"try_cast({cell} AS double)" for cell in cells)
-    return f"transform(cast(array({numbers}) AS array<double>), number -> {finite_sql('number')})"
+    """The named columns as one array of finite doubles and nulls. Text is read as ``to_number`` reads it.
+
+    Where all columns are doubles, or all are text, the plan has one formula for the array and none for a column.
+    """
+    kinds = dict(frame.dtypes)
+    if {kinds[name] for name in names} == {"string"}:
+        return f"transform(array({quoted_list(names)}), cell -> {number_sql('cell')})"
+
+    def number(name: str) -> str:
+        if not kinds[name].startswith(_NUMERIC_TYPES):
+            return number_sql(f"string({quoted(name)})")
+        return quoted(name) if kinds[name] == "double" else f"double({quoted(name)})"
+
+    return f"transform(cast(array({', '.join(map(number, names))}) AS array<double>), number -> {finite_sql('number')})"

@@ -9,7 +9,6 @@ from hazardloom.operators.clinical import derive_outcomes, outcome_fields
 from hazardloom.operators.cohort import Cohort
 from hazardloom.operators.layouts import wide_layout
 from hazardloom.operators.screening import LINEAR_RULE, FeatureRule, top_features
-from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import materialize
 
 
@@ -21,12 +20,10 @@ def cohort_attrition(clinical: DataFrame, expression: DataFrame, rule: FeatureRu
     fields = outcome_fields(clinical, n_records="count(1)")
     patients = materialize(derive_outcomes(fields, wide_layout(clinical.columns))).frame
     cohort = Cohort.match(patients.where("duration IS NOT NULL"), expression)
-    genes = materialize(top_features(cohort.profile_genes(rule), rule).select("feature"))
-    measured = attach(cohort.cells("patient"), genes, ["feature"]).groupBy("patient").agg(*named(n="count(value)"))
-    is_complete = f"n = {genes.n_rows}"
+    table = cohort.feature_table(top_features(cohort.profile_genes(rule), rule))
+    is_complete = "size(features) > 0 AND forall(features, value -> value IS NOT NULL) AS is_complete"
     return (
-        patients.join(cohort.patients.select("patient", "profile_id"), "patient", "left")
-        .join(measured, "patient", "left")
+        patients.join(table.frame.selectExpr("patient", "profile_id", is_complete), "patient", "left")
         .groupBy("project_id")
         .agg(
             *named(
@@ -34,8 +31,8 @@ def cohort_attrition(clinical: DataFrame, expression: DataFrame, rule: FeatureRu
                 n_patients="count(1)",
                 n_with_outcome="count(duration)",
                 n_with_profile="count(profile_id)",
-                n_complete=f"count_if({is_complete})",
-                n_events=f"count_if({is_complete} AND event = 1)",
+                n_complete="count_if(is_complete)",
+                n_events="count_if(is_complete AND event = 1)",
             )
         )
     )

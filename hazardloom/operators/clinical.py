@@ -14,6 +14,7 @@ from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import named, quoted
 from hazardloom.functions.text import to_number
 from hazardloom.operators import layouts
+from hazardloom.operators.features import SET_ASIDE
 from hazardloom.operators.records import first_known_values, first_rows, nullify_unknown
 from hazardloom.plans.scratch import materialize
 
@@ -129,7 +130,7 @@ def patient_outcomes(
     """One outcome per patient from either export; the columns tell which one it is.
 
     ``patient``, ``time`` and ``status`` name the columns of any other endpoint. A table with such columns also gives
-    those of ``keep`` that it has, unless a cohort has a column of that name itself.
+    those of ``keep`` that it has. One whose name a cohort needs itself is set aside under a prefix.
     """
     columns, is_named = export.columns, bool(time or status)
     usual_times, usual_statuses = zip(layouts.PORTAL_SURVIVAL, layouts.PLAIN_SURVIVAL, strict=True)
@@ -139,10 +140,10 @@ def patient_outcomes(
         return clinical_outcomes(export)
     patient = patient or layouts.first_present(columns, ("patient_barcode", *layouts.SURVIVAL_PATIENT))
     valid = normalize_survival(export, time or usual_times[0], status or usual_statuses[0])
-    further = [
-        name for name in valid.columns if name in keep and name != patient and name.lower() not in COHORT_COLUMNS
-    ]
-    return first_valid_outcomes(valid, patient or "patient_barcode", keep=further)
+    further = [name for name in valid.columns if name in keep and name not in (patient, "row_no", "duration", "event")]
+    aside = {name: SET_ASIDE + name for name in further if name.lower() in COHORT_COLUMNS}
+    kept = [aside.get(name, name) for name in further]
+    return first_valid_outcomes(valid.withColumnsRenamed(aside), patient or "patient_barcode", keep=kept)
 
 
 def reconcile_outcomes(clinical: DataFrame, survival: DataFrame) -> DataFrame:

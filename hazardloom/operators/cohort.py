@@ -1,55 +1,36 @@
 """Joining patients' outcomes one to one with their expression profiles.
 
-A cohort is a narrow table of patients beside the long table of expression cells. No single cell is shuffled or
-joined to a patient: the wanted genes are filtered at the scan and packed per profile, and only packed rows move.
-Whatever needs all genes packs them once, and reads the stored result from then on.
+A cohort is a narrow table of patients beside the expression table. No single cell is shuffled or joined to a patient.
+A compressed set of the patients' profiles picks their cells at the scan, where they are summed per gene. Only the
+genes that are chosen by those sums are then packed per profile, and only packed rows move.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.barcodes import is_primary_tumor, patient_from_barcode
-from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import named, quoted, quoted_list
 from hazardloom.operators.clinical import require_both_classes
-from hazardloom.operators.features import FeatureTable, collect_features, collect_vectors, ranked_names
-from hazardloom.operators.screening import LINEAR_RULE, FeatureRule, profile_features, select_features
-from hazardloom.plans import sizing
+from hazardloom.operators.expression import PROFILE, Expression, as_expression
+from hazardloom.operators.features import FeatureTable, ranked_names
+from hazardloom.operators.screening import (
+    LINEAR_RULE,
+    FeatureRule,
+    judge_moments,
+    part_moments,
+    pool_moments,
+    select_features,
+)
+from hazardloom.plans.id_sets import IdSet
 from hazardloom.plans.joins import attach
-from hazardloom.plans.scratch import materialize, small_table
-
-PROFILE = ["profile_id", "sample_barcode"]
-
-_ID_BYTES = 16
-
-
-def expression_cells(expression: DataFrame) -> DataFrame:
-    """The expression table as the cells that feature operators take: ``feature`` and a finite or null ``value``."""
-    require_columns(expression, *PROFILE, "gene_id", "expr_value")
-    return expression.select(*PROFILE, *named(feature="gene_id", value=finite_sql("expr_value")))
-
-
-def count_profiles(expression: DataFrame) -> int:
-    return expression.select("profile_id").distinct().count()
-
-
-def all_genes(expression: DataFrame) -> tuple[str, ...]:
-    """Every gene of the expression table, in code-point order."""
-    return tuple(sorted(row.gene_id for row in collect_features(expression.select("gene_id").dropna().distinct())))
-
-
-def profile_vectors(expression: DataFrame, genes: Sequence[str]) -> DataFrame:
-    """The values of ``genes`` as ``features``, for every profile that has a cell of one."""
-    # The list is bounded by the length of a vector.
-    places = F.broadcast(small_table(expression.sparkSession, enumerate(genes), "position int, feature string"))
-    return collect_vectors(expression_cells(expression).join(places, "feature"), PROFILE, len(genes))
+from hazardloom.plans.scratch import materialize
 
 
 def _first_profiles(profiles: DataFrame, by: Sequence[str], is_primary: Column) -> DataFrame:
@@ -80,46 +61,64 @@ def pick_profiles(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cohort:
-    """``patients`` has one row per patient, with the outcome and the profile that stands for the patient."""
+    """``patients`` has one row per patient, with the outcome and the profile that stands for the patient.
+
+    An id tells a profile, unless it is among the ``shared_ids``, which the expression table has under several barcodes.
+    """
 
     patients: DataFrame
     n_patients: int
-    expression: DataFrame
+    expression: DataFrame | Expression
+    shared_ids: DataFrame | None = None
 
     @classmethod
-    def match(cls, outcomes: DataFrame, expression: DataFrame, *, primary_tumor_only: bool = True) -> Cohort:
+    def match(cls, outcomes: DataFrame, expression: DataFrame | Expression, *, primary_tumor_only: bool = True) -> Cohort:
         """The patients that have both an outcome and a profile, matched as exact text. There may be none.
 
         Profiles are picked as ``pick_profiles`` does; without ``primary_tumor_only``, from all sample types.
         """
         require_columns(outcomes, "patient", "duration", "event")
-        profiles = expression_cells(expression).select(*PROFILE).distinct()
+        profiles = as_expression(expression).profiles()
         is_primary = is_primary_tumor("sample_barcode") if primary_tumor_only else F.lit(False)
-        # n_candidates is stored too: without that count Spark would skip the distinct and parse every cell's barcode.
-        matched = outcomes.join(_first_profiles(profiles, (), is_primary), "patient")
-        stored = materialize(matched, n_primary="count_if(is_primary)")
+        counted = profiles.withColumn("_is_shared", F.expr("count(1) OVER (PARTITION BY profile_id) > 1"))
+        matched = outcomes.join(_first_profiles(counted, (), is_primary).drop("n_candidates"), "patient")
+        stored = materialize(matched, n_primary="count_if(is_primary)", n_shared="count_if(_is_shared)")
         patients, n_patients = stored.frame, stored.n_rows
         if stored.measures["n_primary"] or not profiles.where(is_primary).isEmpty():
             patients, n_patients = patients.where("is_primary"), stored.measures["n_primary"]
-        return cls(patients.drop("is_primary", "n_candidates"), n_patients, expression)
+        shared_ids = patients.where("_is_shared").select("profile_id") if stored.measures["n_shared"] else None
+        return cls(patients.drop("is_primary", "_is_shared"), n_patients, expression, shared_ids)
 
     def where(self, condition: Column | str) -> Cohort:
         patients = self.patients.where(condition)
-        return Cohort(patients, patients.count(), self.expression)
+        return replace(self, patients=patients, n_patients=patients.count())
+
+    @cached_property
+    def genes(self) -> tuple[str, ...]:
+        """Every gene of the expression table, in code-point order."""
+        return as_expression(self.expression).genes()
 
     @cached_property
     def matrix(self) -> FeatureTable:
-        """Every patient with all genes, stored."""
-        return self.feature_table(all_genes(self.expression)).stored()
+        """Every patient with all genes, stored, for the screens that need each single value."""
+        return self.feature_table(self.genes).stored()
 
     def cells(self, *columns: str) -> DataFrame:
         """A cell for every patient and gene, with the named ``columns`` of its patient."""
         return self.matrix.cells(*columns).drop("position")
 
     def profile_genes(self, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = ()) -> DataFrame:
-        """Moments and verdict of each gene among these patients, or within each of their groups."""
+        """Moments and verdict of each gene that has a cell among these patients, or within each of their groups."""
+        cells, summary = as_expression(self.expression).cells(), partial(part_moments, rule=rule, by=by)
+        patients, parts = self.patients, []
+        if self.shared_ids is not None:
+            doubtful = patients.join(self.shared_ids, "profile_id", "left_semi").select(*PROFILE, *by)
+            suspects = IdSet.of(doubtful, "profile_id").thin_out(cells, "profile_id")
+            parts.append(summary(suspects.join(doubtful, PROFILE)))
+            patients = patients.join(self.shared_ids, "profile_id", "left_anti")
+        parts += IdSet.of(patients, "profile_id", by, self.n_patients).summarize(cells, "profile_id", summary)
         n_rows = self.patients.groupBy(*by).agg(*named(n_rows="count(1)")) if by else self.n_patients
-        return profile_features(self.cells(*by), n_rows, rule, by)
+        return judge_moments(pool_moments(parts, by), n_rows, rule, by)
 
     def select_genes(self, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
         """The genes that the rule chooses on these patients, with their ``feature_rank``."""
@@ -128,22 +127,20 @@ class Cohort:
     def feature_table(self, genes: Sequence[str] | DataFrame) -> FeatureTable:
         """Every patient with the values of ``genes``, which is a list of names or a ranked table of them."""
         names = ranked_names(genes) if isinstance(genes, DataFrame) else tuple(genes)
-        expression, empty = self.expression, f"array_repeat(double(NULL), {len(names)})"
-        if _ID_BYTES * self.n_patients <= sizing.limit(expression.sparkSession, sizing.MAX_BROADCAST_BYTES):
-            expression = expression.join(F.broadcast(self.patients.select("profile_id")), "profile_id", "left_semi")
-        frame = self.patients.join(profile_vectors(expression, names), PROFILE, "left")
-        filled = frame.select(*map(quoted, self.patients.columns), *named(features=f"coalesce(features, {empty})"))
-        return FeatureTable(filled, names, "patient")
+        wanted = IdSet.of(self.patients, "profile_id", most_members=self.n_patients)
+        frame = self.patients.join(as_expression(self.expression).vectors(names, wanted), PROFILE, "left")
+        features = named(features=f"coalesce(features, array_repeat(double(NULL), {len(names)}))")
+        return FeatureTable(frame.select(*map(quoted, self.patients.columns), *features), names, "patient")
 
     def model_matrix(self, rule: FeatureRule = LINEAR_RULE) -> FeatureTable:
         """The patients that have every chosen gene; refused unless both event classes are among them."""
-        table = self.matrix.select(ranked_names(self.select_genes(rule))).complete_cases()
+        table = self.feature_table(self.select_genes(rule)).complete_cases()
         stored = materialize(table.frame.select("patient", "duration", "event", "features"), n_events="sum(event)")
         require_both_classes(stored.n_rows, stored.measures["n_events"], "the model matrix")
         return table.with_frame(stored.frame)
 
 
-def build_cohort(outcomes: DataFrame, expression: DataFrame, *, primary_tumor_only: bool = True) -> Cohort:
+def build_cohort(outcomes: DataFrame, expression: DataFrame | Expression, *, primary_tumor_only: bool = True) -> Cohort:
     """Match per-patient ``outcomes`` with expression cells; refused if no patient is in both."""
     cohort = Cohort.match(outcomes, expression, primary_tumor_only=primary_tumor_only)
     if not cohort.n_patients:

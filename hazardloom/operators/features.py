@@ -11,31 +11,18 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.numbers import finite_sql
-from hazardloom.functions.sql import array_literal, named, quoted, text_literal
+from hazardloom.functions.sql import array_literal, named, quoted, texts_literal
 from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import quantiles
 from hazardloom.plans.scratch import materialize, small_table
 from hazardloom.sources.tables import distinct_names
 
+ID_COLUMNS = ("sample", "sample_barcode", "patient", "_PATIENT", "PATIENT_ID", "patient_id", "ID", "id", "profile_id")
 # Identifiers, outcomes and clinical covariates, which are features only if they are asked for by name.
-NEVER_FEATURES = (
-    "duration",
-    "event",
-    "age",
-    "gender_num",
-    "stage_num",
-    "patient",
-    "_PATIENT",
-    "PATIENT_ID",
-    "patient_id",
-    "ID",
-    "id",
-    "sample",
-    "sample_barcode",
-    "profile_id",
-    "row_no",
-)
+NEVER_FEATURES = (*ID_COLUMNS, "row_no", "duration", "event", "age", "gender_num", "stage_num")
+# A user's column whose name is needed on the way is carried with this in front of it, until ``to_columns``.
+SET_ASIDE = "_own_"
 
 _LANE = 16
 # Up to this many features are picked one by one, which lets Spark prune columns. More would make plans slow to compile.
@@ -80,7 +67,7 @@ class FeatureTable:
             raise DataValidationError("No usable feature: the table has no feature columns.")
         renamed = {old: new for old, new in ((duration, "duration"), (event, "event")) if old != new}
         require_columns(frame, *renamed)
-        dropped = {*names, *renamed.values(), "features"}
+        dropped, renamed = {*names, *renamed.values()}, {"features": f"{SET_ASIDE}features", **renamed}
         kept = [f"{quoted(name)} AS {quoted(renamed.get(name, name))}" for name in frame.columns if name not in dropped]
         vector = ", ".join(finite_sql(quoted(name)) for name in names)
         return cls(frame.selectExpr(*kept, f"array({vector}) AS features"), names, key)
@@ -121,13 +108,14 @@ class FeatureTable:
     def cells(self, *columns: str) -> DataFrame:
         """The long form: ``columns``, ``position``, ``feature`` and ``value`` for every entry of every row."""
         spread = self.frame.selectExpr(*map(quoted, columns), "posexplode_outer(features) AS (position, value)")
-        return spread.withColumn("feature", F.expr(f"array({', '.join(map(text_literal, self.names))})[position]"))
+        return spread.withColumn("feature", F.expr(f"{texts_literal(self.names)}[position]"))
 
     def to_columns(self) -> DataFrame:
         """The wide form, with one column per feature after the other columns."""
         others = [name for name in self.frame.columns if name != "features"]
         entries = [f"features[{position}]" for position in range(len(self.names))]
-        return self.frame.selectExpr(*map(quoted, others), *entries).toDF(*distinct_names([*others, *self.names]))
+        names = distinct_names([*(name.removeprefix(SET_ASIDE) for name in others), *self.names])
+        return self.frame.selectExpr(*map(quoted, others), *entries).toDF(*names)
 
 
 def collect_features(features: DataFrame) -> list[Row]:

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.numbers import finite_sql
-from hazardloom.functions.sql import double_literal, named, quoted_list
+from hazardloom.functions.sql import double_literal, named, quoted, quoted_list
 from hazardloom.operators.features import collect_features
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import small_table
@@ -21,6 +22,15 @@ from hazardloom.plans.scratch import small_table
 # Variances are compared at this many decimals, so that the order of summation cannot change a ranking.
 VARIANCE_DECIMALS = 9
 
+_POOLED = {
+    "n_values": "sum(n_values)",
+    "n_positive": "sum(n_positive)",
+    "min_value": "min(min_value)",
+    "max_value": "max(max_value)",
+    "mean_value": "try_divide(sum(n_values * mean_value), sum(n_values))",
+    "sample_variance": "try_divide(if(min(min_value) < 0, sum(_plain_squares), sum(_other_squares)), sum(n_values) - 1)",
+}
+
 
 @dataclass(frozen=True)
 class FeatureRule:
@@ -52,12 +62,15 @@ def _finite_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumn("value", F.expr(finite_sql("value")))
 
 
-def feature_moments(cells: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = ()) -> DataFrame:
-    """Counts, range, mean and sample variance of each feature's finite values, in one aggregation."""
+def _logged(rule: FeatureRule) -> str:
+    return f"log2(value + {double_literal(rule.pseudo_count)})"
+
+
+def feature_moments(cells: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = (), **more: str) -> DataFrame:
+    """Counts, range, mean and sample variance of each feature's finite values, and any ``more``, in one aggregation."""
     variance, floor = "var_samp(value)", 0.0
     if rule.log_transform:
-        logged = f"log2(value + {double_literal(rule.pseudo_count)})"
-        variance, floor = f"if(min(value) < 0, {variance}, var_samp({logged}))", 1 - rule.pseudo_count
+        variance, floor = f"if(min(value) < 0, {variance}, var_samp({_logged(rule)}))", 1 - rule.pseudo_count
     moments = named(
         n_values="count(value)",
         n_positive=f"count_if(value > {double_literal(floor)})",
@@ -65,10 +78,33 @@ def feature_moments(cells: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Seque
         max_value="max(value)",
         mean_value="avg(value)",
         sample_variance=variance,
+        **more,
     )
     return _finite_cells(cells).groupBy(*by, "feature").agg(*moments)
 
 
+def part_moments(cells: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = ()) -> DataFrame:
+    """``feature_moments`` of a part of the cells. Only all parts tell which scale counts, so both are kept."""
+    scales = {"plain": "value", "other": _logged(rule) if rule.log_transform else "value"}
+    more = {f"_{scale}_{kind}": f"{kind}({value})" for scale, value in scales.items() for kind in ("avg", "var_pop")}
+    return feature_moments(cells, rule, by, **more)
+
+
+def pool_moments(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The ``feature_moments`` of all cells from their ``part_moments``: variance within the parts plus that between."""
+    keys = [*by, "feature"]
+    if len(parts) == 1:
+        return parts[0].select(*map(quoted, keys), *_POOLED)
+    everywhere = f"OVER (PARTITION BY {quoted_list(keys)})"
+
+    def squares(scale: str) -> str:
+        mean = f"try_divide(sum(n_values * _{scale}_avg) {everywhere}, sum(n_values) {everywhere})"
+        return f"n_values * (_{scale}_var_pop + pow(_{scale}_avg - {mean}, 2)) AS _{scale}_squares"
+
+    spread = reduce(DataFrame.union, parts).selectExpr("*", squares("plain"), squares("other"))
+    return spread.groupBy(*map(quoted, keys)).agg(*named(**_POOLED))
+
+
 def judge_features(moments: DataFrame, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
     """Add a ``verdict`` to moments that come with ``n_rows``: empty, constant, rare, low_variance or kept."""
     verdict = f"""
@@ -94,7 +130,13 @@ def profile_features(
 
     With ``by``, each group is profiled on its own, and ``n_rows`` is a table of the groups with that column.
     """
-    moments = feature_moments(cells, rule, by)
+    return judge_moments(feature_moments(cells, rule, by), n_rows, rule, by)
+
+
+def judge_moments(
+    moments: DataFrame, n_rows: int | DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = ()
+) -> DataFrame:
+    """``profile_features`` from the moments of the cells."""
     if isinstance(n_rows, DataFrame):
         return judge_features(attach(moments, n_rows, by), rule)
     return judge_features(moments.withColumn("n_rows", F.lit(n_rows)), rule)
@@ -116,13 +158,18 @@ def top_features(profile: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequen
     return ranked if rule.max_features is None else ranked.where(f"feature_rank <= {rule.max_features}")
 
 
-def select_features(profile: DataFrame, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
-    """``top_features`` of a single population, computed now, and refused if no feature is usable."""
+def choose_features(profile: DataFrame, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
+    """``top_features`` of a single population, computed now."""
     ranked = top_features(profile, rule)
-    selected = collect_features(ranked)
-    if not selected:
+    return small_table(profile.sparkSession, collect_features(ranked), ranked.schema)
+
+
+def select_features(profile: DataFrame, rule: FeatureRule = LINEAR_RULE) -> DataFrame:
+    """``choose_features``, refused if no feature is usable."""
+    chosen = choose_features(profile, rule)
+    if chosen.isEmpty():
         raise DataValidationError("No usable feature: all are empty, constant or too rarely expressed.")
-    return small_table(profile.sparkSession, selected, ranked.schema)
+    return chosen
 
 
 def log_transform(cells: DataFrame, pseudo_count: float = 1.0) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hazardloom.errors import require_columns
 from hazardloom.functions.numbers import with_wald_statistics
 from hazardloom.functions.sql import array_literal, named, quoted, quoted_list
-from hazardloom.operators.cohort import Cohort, expression_cells
+from hazardloom.operators.cohort import Cohort
 from hazardloom.operators.concordance import concordance
+from hazardloom.operators.expression import expression_cells
 from hazardloom.operators.features import FeatureTable, collect_features, impute_medians
 from hazardloom.plans.joins import attach
 from hazardloom.plans.quantiles import quantiles

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardloom.operators import screening
-from hazardloom.operators.cohort import count_profiles, expression_cells
+from hazardloom.operators.expression import count_profiles, expression_cells
 from hazardloom.operators.features import impute_medians, learn_scaling, standardize
 from hazardloom.operators.screening import LINEAR_RULE, NEURAL_RULE, FeatureRule
 from hazardloom.queries.inputs import IS_EARLY, as_genes, patient_cohort, subject_markers

@@ -8,7 +8,8 @@ from hazardloom.functions.sql import named
 from hazardloom.jobs.deliveries import FirstRecords
 from hazardloom.jobs.enhance import enhance_export
 from hazardloom.operators import attrition, clinical
-from hazardloom.operators.cohort import PROFILE, all_genes, expression_cells, pick_profiles
+from hazardloom.operators.cohort import pick_profiles
+from hazardloom.operators.expression import PROFILE, all_genes, expression_cells
 from hazardloom.operators.records import first_known_values, missing_rates, nullify_unknown
 from hazardloom.plans.concurrency import in_parallel
 from hazardloom.plans.scratch import scratch_path

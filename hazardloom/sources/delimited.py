@@ -25,20 +25,20 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None
 
 _TAB_FILE = r"(?i)\.(?:tsv|txt)\z"
 _COMPRESSED = r"(?i)\.(?:gz|bz2)\z"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # SQL formulas over a line's ``text``, its separator ``mark`` and its ``comment`` character, both escaped for use in a
 # pattern. The patterns are possessive, so that Java's matcher neither backtracks nor recurses on very long fields.
-_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _SEPARATOR = "right(mark, 1)"
 _HAS_QUOTE = """contains(text, '"')"""
 _UNCOMMENTED = "substring_index(text, right(comment, 1), 1)"
 # Fields that still carry their quotes, with ~ and # standing for those two. An unclosed quote takes the whole rest.
-_RAW_FIELD = rf'(?s)\G~("{_INSIDE_QUOTES}"[^~#]*+|".*+|[^~#]*+)'.replace("~", "%1$s").replace("#", "%2$s")
+_RAW_FIELD = rf'(?s)\G~("{INSIDE_QUOTES}"[^~#]*+|".*+|[^~#]*+)'.replace("~", "%1$s").replace("#", "%2$s")
 _RAW_PATTERN = f"format_string({text_literal(_RAW_FIELD)}, mark, comment)"
 _RAW_FIELDS = f"regexp_extract_all(concat({_SEPARATOR}, text), {_RAW_PATTERN}, 1)"
-_CLOSED = text_literal(f'(?s)^"({_INSIDE_QUOTES})"(.*)')
-_UNCLOSED = text_literal(rf'^"{_INSIDE_QUOTES}\z')
+_CLOSED = text_literal(f'(?s)^"({INSIDE_QUOTES})"(.*)')
+_UNCLOSED = text_literal(rf'^"{INSIDE_QUOTES}\z')
 _UNQUOTED = f"""concat(replace(regexp_extract(f, {_CLOSED}, 1), '""', '"'), regexp_extract(f, {_CLOSED}, 2))"""
 _FIELDS = f"""if({_HAS_QUOTE}, transform({_RAW_FIELDS}, f -> if(startswith(f, '"'), {_UNQUOTED}, f)),
                  split({_UNCOMMENTED}, mark))"""
@@ -99,9 +99,9 @@ class DelimitedFiles:
         )
 
 
-def _clean_lines(lines: DataFrame, keys: Sequence[str], separator: str | None, comment: str) -> DataFrame:
+def clean_lines(lines: DataFrame, keys: Sequence[str], separator: str | None, comment: str) -> DataFrame:
     by_name = rf"if(file_name RLIKE {text_literal(_TAB_FILE)}, '\t', ',')"
-    unmarked = f"if(startswith(line_text, '{_BYTE_ORDER_MARK}'), substr(line_text, 2), line_text)"
+    unmarked = f"if(startswith(line_text, '{BYTE_ORDER_MARK}'), substr(line_text, 2), line_text)"
     cleaned = named(
         mark=by_name if separator is None else text_literal(re.escape(separator)),
         comment=text_literal(re.escape(comment)),
@@ -129,7 +129,7 @@ def parse_delimited(
     if comment and (len(comment) != 1 or comment in '"' + (separator or ",\t")):
         raise ValueError("A comment must begin with one character that is neither a quote nor a separator.")
     # No line has a line feed in it.
-    cleaned = _clean_lines(lines, keys, separator, comment or "\n")
+    cleaned = clean_lines(lines, keys, separator, comment or "\n")
     summary = named(
         text="min_by(text, line_no)",
         mark="min(mark)",

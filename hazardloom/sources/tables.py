@@ -77,7 +77,7 @@ def read_parquet(spark: SparkSession, path: str, *schemas: str) -> DataFrame:
         raise DataValidationError(f"Cannot read a table from {path}: {error}") from error
     declared = dict(entry.split() for schema in schemas for entry in schema.split(", "))
     mistyped = [name for name, kind in frame.dtypes if declared.get(name, kind) != kind]
-    return frame.withColumns({name: F.col(name).cast(declared[name]) for name in mistyped})
+    return frame.withColumns({name: F.col(name).cast(declared[name]) for name in mistyped}) if mistyped else frame
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.functions.barcodes import is_primary_tumor
 from hazardloom.functions.sql import named
-from hazardloom.operators.cohort import PROFILE, expression_cells
+from hazardloom.operators.expression import PROFILE, expression_cells
 from hazardloom.operators.risk_groups import split_risk_groups
 from hazardloom.operators.screening import LINEAR_RULE, FeatureRule, feature_moments, judge_features, rank_features
 from hazardloom.operators.signatures import TERM_UNIT, Signature

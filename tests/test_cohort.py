@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 import hazardloom as hl
+from hazardloom.jobs.prepare import split_cohort
 from hazardloom.kernels.block import Rows
 from hazardloom.models.base import screen_features
 from hazardloom.operators import screening
+from hazardloom.operators.expression import LongExpression
 from hazardloom.operators.features import collect_vectors, feature_medians, impute_medians, ranked_names
 from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, block_rows
@@ -122,12 +124,49 @@ def test_fits_screen_features_by_the_same_rule_as_the_tables(spark, odd_dir, rul
     assert tuple(np.array(table.names)[columns]) == ranked_names(screening.top_features(profile, rule))
 
 
-def test_without_broadcasts_cells_are_filtered_and_packed_before_any_shuffle(spark, small_dir):
+def first_stage(frame) -> str:
+    """The part of a plan between the scan of the expression cells and the first shuffle."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("gene_id:string") == 1
+    return plan[: plan.index("gene_id:string")].rpartition("Exchange hashpartitioning")[2]
+
+
+def test_without_broadcasts_only_per_gene_sums_and_chosen_genes_are_shuffled(spark, small_dir, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(sizing.MAX_BROADCAST_BYTES, "0")
     cohort = patient_cohort(session, small_dir)
-    plan = cohort.feature_table(cohort.matrix.names[:3]).frame._jdf.queryExecution().executedPlan().toString()
-    first_stage = plan[: plan.index("gene_id:string")].rpartition("Exchange hashpartitioning")[2]
-    assert "partial_max" in first_stage and "BroadcastHashJoin [feature" in first_stage
+    assert "keys=[feature" in first_stage(cohort.profile_genes())
+    packing = first_stage(cohort.feature_table(cohort.genes[:3]).frame)
+    assert "partial_max" in packing and "BroadcastHashJoin [feature" in packing
     assert not any("gene_expression" in path for path in cohort.cells("patient").inputFiles())
+
+    packed, pack = [], LongExpression.vectors
+    monkeypatch.setattr(LongExpression, "vectors", lambda *given: packed.append(given) or pack(*given))
+    names = split_cohort(cohort, hl.SplitSettings(max_features=5)).merged.names
+    assert [genes for own, genes, _ in packed if own.table is cohort.expression] == [names] and len(names) == 5
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 2000, 0], ids=["one pass", "passes over ranges", "shuffle"])
+def test_gene_moments_are_those_of_exactly_the_patients_profiles(spark, limit):
+    session, random = spark.newSession(), np.random.default_rng(0)
+    session.conf.set(sizing.MAX_FILTER_BYTES, str(limit))
+    ids = [-(2**63), -65, -1, *range(0, 4000, 41), 2**63 - 1]
+    values = random.exponential(size=(len(ids), 2))
+    values[5, 1] = -1
+    cells = [(own, f"TCGA-P{at}-01A", f"g{gene}", values[at, gene]) for at, own in enumerate(ids) for gene in (0, 1)]
+    # Two ids are also those of other samples.
+    cells += [(ids[at], "TCGA-OTHER-01A", gene, 99.0) for at in (1, 4) for gene in ("g0", "g2")]
+    members = [at for at in range(len(ids)) if at % 3]
+    known = [(f"TCGA-P{at}", 1.0, 1, "a" if at % 2 else None) for at in members]
+    cohort = hl.build_cohort(
+        small_table(session, known, "patient string, duration double, event int, ward string"),
+        small_table(session, cells, "profile_id bigint, sample_barcode string, gene_id string, expr_value double"),
+    )
+    found = cohort.profile_genes(screening.NEURAL_RULE, ["ward"]).collect()
+    assert len(found) == 4
+    for row in found:
+        own = values[[at for at in members if at % 2 == (row.ward == "a")], int(row.feature[1])]
+        variance = np.var(own if own.min() < 0 else np.log2(own + 1), ddof=1)
+        assert (row.n_values, row.n_missing) == (len(own), 0)
+        assert (row.mean_value, row.sample_variance) == pytest.approx((own.mean(), variance))

@@ -91,9 +91,9 @@ def test_own_files_need_no_id_and_the_test_table_comes_back_whole(spark, tmp_pat
     summary, scored = tables["summary"].iloc[0], tables["test_scored"].set_index("_PATIENT").loc[test.index]
     cases = Cases(train, ["gene0", "gene1", "gene2"])
     np.testing.assert_allclose(
-        scored.log_risk, cases.log_risk(cases.ridge(summary.selected_penalizer)[0], test), atol=1e-7
+        np.log(scored.risk_score), cases.log_risk(cases.ridge(summary.selected_penalizer)[0], test), atol=1e-7
     )
-    assert summary.n_train == 70 and summary.test_c_index == pytest.approx(c_index(test, scored.log_risk))
+    assert summary.n_train == 70 and summary.test_c_index == pytest.approx(c_index(test, np.log(scored.risk_score)))
     assert scored.note.tolist() == test.note.tolist() and scored.gene1.eq("30d").tolist() == test.gene1.isna().tolist()
     assert sorted(tables["penalizer_search"].penalizer) == [0.1, 0.3, 1.0] and len(
         tables["penalizer_search_folds"]
@@ -172,3 +172,26 @@ def test_every_study_gets_its_own_model_or_its_reason(spark, tmp_path):
         assert summary.test_c_index == pytest.approx(c_index(test, test.risk_score))
         assert folds[folds.study_id == summary.study_id].n_held_out.sum() == 3 * summary.n_train
     assert models.summary.count() == 2 and models.hazard_ratios.count() == 5 and models.penalizer_search.count() == 6
+
+
+WORKING_NAMES = ("threshold", "model", "features", "log_risk", "n_imputed", "medians")
+
+
+def test_columns_named_like_working_columns_come_back_unchanged_from_own_files(spark, tmp_path):
+    _, test, paths = train_and_test_files(tmp_path)
+    test = test.drop(columns="note").assign(**dict.fromkeys((*WORKING_NAMES, "risk_group"), "sedan"))
+    test.to_csv(paths[1])
+    scored = hl.train_from_files(spark, *paths, SHORT_SEARCH).tables["test_scored"].toPandas()
+    assert list(scored) == ["_PATIENT", *test.columns[:-1], "risk_group.1", "risk_score", "risk_group"]
+    assert scored[[*WORKING_NAMES, "risk_group.1"]].eq("sedan").all(axis=None)
+    assert sorted(scored.event) == sorted(test.event.astype(str))
+
+
+def test_columns_named_like_working_columns_come_back_unchanged_from_an_endpoint_study(spark, tmp_path):
+    rows = patients(40)
+    rows[["duration", "event"]].assign(**dict.fromkeys(WORKING_NAMES, "sedan")).to_parquet(tmp_path / "outcomes.parquet")
+    paths = str(tmp_path / "outcomes.parquet"), write_matrix(rows, tmp_path / "matrix.csv"), str(tmp_path)
+    settings = hl.SplitSettings(time_column="duration", status_column="event", keep_columns=True)
+    study = hl.run_endpoint_study(spark, *paths, settings, 3)
+    for table in (study.scored_patients().toPandas(), pd.read_parquet(tmp_path / "final" / "cox_test_scored")):
+        assert table[list(WORKING_NAMES)].eq("sedan").all(axis=None) and table.risk_score.notna().all()
