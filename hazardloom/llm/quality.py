@@ -2,13 +2,15 @@
 
 The score follows Xie et al., "Data Selection for Language Models via Importance Resampling" (2023), but is divided
 by the text's length and held against a threshold, so no document's fate is left to a draw. All of it is Spark SQL:
-one pass counts n-grams in a fixed number of buckets, and a second one judges each document where it lies.
+one pass finds the distinct token sequences, a second one counts their n-grams in a fixed number of buckets, and a third
+judges each document where it lies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +18,15 @@ from pyspark.sql import functions as F
 from hazardloom.errors import require_columns
 from hazardloom.functions.sql import array_literal, named
 from hazardloom.llm.columns import NON_SPACE, let, text_or_empty, whole_row, words
-from hazardloom.llm.staging import store
+from hazardloom.llm.staging import lookup, store
+from hazardloom.plans.id_sets import IdSet
+from hazardloom.plans.joins import null_safe_join
 
 _SYMBOL = "[#*$%&|<>]"
 # Runs of punctuation are tokens too: they are what most junk is made of.
 _TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
-# Log ratios are kept as whole millionths, and a document's weight in whole 4096ths, so that their sums are exact.
-_UNIT, _FULL_WEIGHT = 1_000_000, 4096
-# All copies of one text together count for at most this part of the documents. So at most this many texts are affected.
-_COPY_PARTS = 1000
+# Log ratios are kept as whole millionths, so that their sums are exact.
+_UNIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -72,12 +74,33 @@ def _bucket(n_buckets: int, *tokens: Column) -> Column:
     return F.pmod(F.hash(*tokens), F.lit(n_buckets))
 
 
-def _with_weights(docs: DataFrame) -> DataFrame:
-    """Add ``weight``. A text that fills much of the corpus would otherwise make its own n-grams look like junk."""
-    hashed, most_copies = docs.withColumn("hash", F.xxhash64("text")), docs.count() // _COPY_PARTS + 1
-    frequent = hashed.groupBy("hash").count().where(F.col("count") > most_copies)
-    weights = frequent.select("hash", F.ceil(_FULL_WEIGHT * most_copies / F.col("count")).alias("weight"))
-    return hashed.join(F.broadcast(store(weights).frame), "hash", "left").fillna({"weight": _FULL_WEIGHT})
+def _count_ngrams(n_buckets: int, texts: DataFrame) -> DataFrame:
+    """``bucket, raw, trusted`` for rows of ``text`` and ``is_trusted``."""
+    tokens = texts.select("is_trusted", _tokens(F.col("text")).alias("tokens"))
+    pairs = tokens.selectExpr("is_trusted", "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (one, two)")
+    one, two = F.col("one"), F.col("two")
+    buckets = F.array(_bucket(n_buckets, one), F.when(two.isNotNull(), _bucket(n_buckets, one, two)))
+    grams = pairs.select("is_trusted", F.explode(buckets).alias("bucket")).dropna(subset="bucket")
+    return grams.groupBy("bucket").agg(*named(raw="count(1)", trusted="count_if(is_trusted)"))
+
+
+def _once_per_sequence(docs: DataFrame, flags: DataFrame, count: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """``count`` for parts of the rows that together have each token sequence once. One is trusted if any row of it is.
+
+    A row with an integer id of its own is picked by that at the scan. Only other rows are shuffled to be told apart.
+    """
+    texts = docs.select("doc_id", F.col("doc_id").try_cast("long").alias("number"), text_or_empty().alias("text"))
+    sequence = F.xxhash64(_tokens(F.col("text")))
+    listed = store(texts.select("doc_id", "number", sequence.alias("sequence"))).frame.join(flags, "doc_id", "left")
+    firsts = listed.groupBy("sequence").agg(*named(number="min(number)", is_trusted="count(is_trusted) > 0"))
+    shared = store(listed.groupBy("number").count().where("count > 1 OR number IS NULL").select("number"))
+    parts = []
+    if shared.n_rows:
+        unpicked = store(null_safe_join(firsts, lookup(shared), ["number"], "left_semi").drop("number"))
+        rows = null_safe_join(texts, lookup(shared), ["number"], "left_semi").withColumn("sequence", sequence)
+        parts.append(count(rows.dropDuplicates(["sequence"]).join(lookup(unpicked), "sequence")))
+        firsts = null_safe_join(firsts, lookup(shared), ["number"], "left_anti")
+    return parts + IdSet.of(firsts, "number", ["is_trusted"]).summarize(texts, "number", count)
 
 
 def fit_ngram_ratios(
@@ -92,22 +115,14 @@ def fit_ngram_ratios(
 
     At most ``max_trusted`` ids, chosen by hash, make up the trusted side; that bounds their broadcast. Both sides
     get the same share of uniform mass, worth ``smoothing`` trusted n-grams a bucket. So the fewer trusted texts
-    there are, the nearer all scores are to 0, and without any only the fixed rules reject. Copies of one text count
-    for at most a thousandth of the documents.
+    there are, the nearer all scores are to 0, and without any only the fixed rules reject. Texts with the same tokens
+    count once, or a much-copied text would make its own n-grams look like junk.
     """
     require_columns(docs, "doc_id", "text")
     ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     flags = F.broadcast(store(ids.withColumn("is_trusted", F.lit(True))).frame)
-    texts = _with_weights(docs.select("doc_id", "text")).join(flags, "doc_id", "left")
-    weights = named(raw="weight", trusted="if(is_trusted, weight, 0)")
-    tokens = texts.select(*weights, _tokens(text_or_empty()).alias("tokens"))
-    pairs = tokens.selectExpr(
-        "raw", "trusted", "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (one, two)"
-    )
-    one, two = F.col("one"), F.col("two")
-    buckets = F.array(_bucket(n_buckets, one), F.when(two.isNotNull(), _bucket(n_buckets, one, two)))
-    grams = pairs.select("raw", "trusted", F.explode(buckets).alias("bucket")).dropna(subset="bucket")
-    counted = grams.groupBy("bucket").agg(*((F.sum(side) / _FULL_WEIGHT).alias(side) for side in ("raw", "trusted")))
+    parts = reduce(DataFrame.union, _once_per_sequence(docs, flags, partial(_count_ngrams, n_buckets)))
+    counted = parts.groupBy("bucket").agg(*named(raw="sum(raw)", trusted="sum(trusted)"))
     counts = store(counted, trusted_share="try_divide(sum(trusted), sum(raw))")
 
     expected = F.col("raw") * (counts.measures["trusted_share"] or 0.0)
@@ -185,7 +200,8 @@ def judge_quality(docs: DataFrame, model: NgramRatios, rules: QualityRules = Qua
     ``n_words`` and ``word_chars`` count words and their code points, ``n_symbols`` the characters ``#*$%&|<>``,
     ``n_dup_lines`` the non-blank lines that repeat an earlier one, and ``n_repeat_words`` the words in three-word
     windows that occur twice. ``base_failed`` marks a text that is too short or too repetitive, as a null or empty
-    one is. ``kept`` marks the others whose ``score`` reaches the threshold; a tie is kept.
+    one is. ``kept`` marks the others whose ``score`` reaches the threshold; a tie is kept. Texts of any length are
+    judged whole, and an empty table gives an empty one.
     """
     return _judged(docs, F.col("doc_id"), model, rules)
 

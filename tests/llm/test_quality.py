@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import chain
 
 import pytest
 
 from hazardloom.llm.quality import NgramRatios, QualityRules, drop_low_quality, fit_ngram_ratios, judge_quality
 from hazardloom.llm.recipe import read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, stored_rows, words_of
+from hazardloom.plans.scratch import small_table
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, stored_rows, without_broadcasts, words_of
 
 COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 INDIFFERENT = NgramRatios((0,))
@@ -55,11 +57,35 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, medium_dir):
     assert outcomes[0, False] > 5 and outcomes[0, True] <= 1
 
 
-def test_a_good_text_stays_even_if_its_untrusted_copies_are_a_third_of_the_corpus(spark):
-    docs = documents(spark, [(at, prose(min(at, 200), 80)) for at in range(300)])
+@pytest.mark.parametrize("padding", ["", " "], ids=["exact", "with trailing spaces"])
+def test_a_good_text_stays_even_if_its_untrusted_copies_are_a_third_of_the_corpus(spark, padding):
+    docs = documents(spark, [(at, prose(min(at, 200), 80) + padding * at) for at in range(300)])
     assert drop_low_quality(docs, fit_ngram_ratios(docs, docs.where("doc_id < 100"))).count() == 300
 
 
+def test_scores_and_verdicts_equal_a_plain_count_of_the_distinct_texts(spark):
+    junk = [prose(seed, 70).replace(" ", " $$$ ") for seed in range(50, 55)]
+    rows = [*enumerate([*(prose(seed % 30, 70) for seed in range(40)), *junk, *ODD_TEXTS, prose(31, 70).upper()])]
+    rows += [(None, prose(31, 70)), (None, prose(32, 70)), (3, prose(33, 70)), (900, junk[0]), *[(901, prose(34, 70))] * 2]
+    tokens = {text: tuple(re.findall(r"[^\W_]+|(?:[^\w \t-\r]|_)+", (text or "").lower())) for _, text in rows}
+    grams = {own: [*zip(own, strict=True), *zip(own, own[1:], strict=False)] for own in tokens.values()}
+    listed = small_table(spark, [(gram,) for gram in set(chain(*grams.values()))], "gram array<string>")
+    bucket = {tuple(gram): number for gram, number in listed.selectExpr("gram", "pmod(hash(gram), 500)").collect()}
+    raw, trusted = (
+        Counter(bucket[gram] for own in sequences for gram in grams[own])
+        for sequences in (grams, {tokens[text] for doc_id, text in rows if doc_id in range(3, 36)})
+    )
+    ratios = {own: math.log((trusted[own] + 10) / (raw[own] * trusted.total() / raw.total() + 10)) for own in raw}
+    scores = {text: sum(ratios[bucket[gram]] for gram in grams[own]) / max(len(grams[own]), 1) for text, own in tokens.items()}
+
+    docs = documents(without_broadcasts(spark), rows)
+    model = fit_ngram_ratios(docs, docs.where("doc_id BETWEEN 3 AND 35"), n_buckets=500)
+    found = judge_quality(documents(spark, enumerate(scores)), model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(list(scores.values()), abs=1e-6)
+    assert [row.kept for row in found] == [score >= -0.25 and not measures(text)[-1] for text, score in scores.items()]
+    assert max(map(scores.get, junk)) < -0.25
+
+
 def test_without_trusted_texts_only_the_rules_reject_and_a_tie_is_kept(spark):
     docs = documents(spark, [(1, prose(1, 80)), (1, prose(1, 80)), (2, None), (None, prose(2, 80))])
     kept = drop_low_quality(docs, fit_ngram_ratios(docs, docs.limit(0)), QualityRules(min_score=0))
