@@ -45,7 +45,8 @@ class PositionBitsets:
         """Pairs of words that are one edit apart, in both directions. The arguments have an entry for each word.
 
         A word meets the words from ``first`` to ``stop`` that first differ from it between ``low`` and ``high``.
-        A letter added at the very end counts as a difference at the last position.
+        A letter added at the very end counts as a difference at the last position. Two longer words don't meet
+        here; they are the shorter ones of the next length.
         """
         shorter = np.flatnonzero(self.is_shorter & (stop - first > 1))
         n_lanes = ((stop[shorter] - 1) >> 6) - (first[shorter] >> 6) + 1

@@ -33,6 +33,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
     return " ".join(sentence(draw, min(10, n_words - done)) for done in range(0, n_words, 10))
