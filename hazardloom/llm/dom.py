@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+import zlib
 from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -25,12 +26,22 @@ CUE_WORDS = {
     "social": "share sharing social tags follow",
 }
 CUE_BITS = {group: 1 << number for number, group in enumerate(CUE_WORDS)}
+# The cue words that are also ordinary subjects, and so turn up in the names of an article's own sections.
+TOPIC_WORDS = frozenset(
+    "discussion responses feedback reply side rail social share sharing follow related popular legal search form notice "
+    "alert consent brand bottom navigation menu modal links".split()
+)
+# Further bits: a cue word is no topic; a cue stands in a tag, class or role, and not only in an id; an element has a
+# class; a word is no cue. Above these, every word sets the bit that it hashes to.
+MARKS = {name: 1 << number for number, name in enumerate(("firm", "styled", "classed", "unknown"), len(CUE_WORDS))}
+HASHED_BITS = [1 << number for number in range(len(CUE_WORDS) + len(MARKS), len(CUE_WORDS) + len(MARKS) + 32)]
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_TEXT_BLOCKS = HEADINGS | {"p", "pre", "li", "dt", "dd", "figcaption", "caption"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 _NEVER_PROSE = frozenset("audio button canvas datalist object select svg template video".split())
 # The content of these isn't markup, and isn't shown as text either.
@@ -55,6 +66,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _MAY_MATTER = re.compile("class|id|role|itemprop|hidden|style", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,7 +77,10 @@ _COMPOUND_CUE = re.compile("|".join(word for word in _CUE_OF if len(word) >= 6))
 
 @dataclass
 class Forest:
-    """The nodes of several pages in page order: a node's subtree is the nodes from itself to its ``end``."""
+    """The nodes of several pages in page order: a node's subtree is the nodes from itself to its ``end``.
+
+    An advert within a sentence is a run of its own. The ``glue`` of a run is what joins it to the one before it then.
+    """
 
     tags: list[str] = field(default_factory=list)
     parents: list[int] = field(default_factory=list)
@@ -73,6 +88,7 @@ class Forest:
     cues: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     link_chars: list[int] = field(default_factory=list)
+    glue: dict[int, str] = field(default_factory=dict)
 
     def add(self, tag: str, parent: int, cues: int = 0, text: str = "", link_chars: int = 0) -> int:
         self.tags.append(tag)
@@ -92,28 +108,33 @@ class _Open(NamedTuple):
     is_hidden: bool = False
     is_link: bool = False
     cues: int = 0
+    is_block: bool = False
 
 
 @functools.lru_cache(maxsize=4096)
-def _cues(names: str) -> int:
+def _cues(names: str, cue_mark: int = MARKS["styled"]) -> int:
     bits = 0
     for word in [*map(str.lower, _NAME_PART.findall(names)), *_COMPOUND_CUE.findall(names.lower())]:
-        bits |= _CUE_OF.get(word, 0)
+        bits |= _CUE_OF.get(word, MARKS["unknown"]) | HASHED_BITS[zlib.crc32(word.encode()) % len(HASHED_BITS)]
+        if _CUE_OF.get(word, 0) > CUE_BITS["content"]:
+            bits |= cue_mark | MARKS["firm"] * (word not in TOPIC_WORDS)
     return bits
 
 
+@functools.lru_cache(maxsize=4096)
+def _tag_cues(tag: str) -> int:
+    groups = _cues(tag) & sum(CUE_BITS.values())
+    return groups | (MARKS["firm"] | MARKS["styled"]) * (groups > CUE_BITS["content"])
+
+
 def _read_attributes(source: str) -> tuple[int, bool]:
     """The cues in an element's attributes, and whether they hide it."""
     if not _MAY_MATTER.search(source):
         return 0, False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(source)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return _cues(names), "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
-
-
-def _is_block(tag: str) -> bool:
-    """Custom elements, whose names have a hyphen, count as blocks."""
-    return tag in _BLOCKS or "-" in tag
+    styled = _cues(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
+    cues = styled | MARKS["classed"] * bool(styled) | _cues(values.get("id", ""), 0)
+    return cues, "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
 
 
 def _decoded(text: str) -> str:
@@ -124,12 +145,12 @@ def _decoded(text: str) -> str:
 class _PageReader:
     def __init__(self, forest: Forest) -> None:
         self._forest = forest
-        self._stack = [_Open(ROOT, forest.add(ROOT, -1))]
+        self._stack = [_Open(ROOT, forest.add(ROOT, -1), is_block=True)]
         self._places: defaultdict[str, list[int]] = defaultdict(list, {ROOT: [0]})
         self._start_run()
 
     def read(self, page: str) -> None:
-        position = 0
+        position, endless = 0, set()
         while found := _MARKUP.search(page, position):
             if found.start() > position:
                 self._add_text(page[position : found.start()])
@@ -140,9 +161,14 @@ class _PageReader:
             tag = tag.lower()
             if is_end:
                 self._end_tag(tag)
-            elif tag in _RAW_ENDS and not attributes.endswith("/"):
-                end = _RAW_ENDS[tag].search(page, position)
-                position = end.end() if end else len(page)
+            elif tag in _RAW_ENDS and not (attributes.endswith("/") and (tag in endless or self._places.get("svg"))):
+                # As in a browser, a slash closes none of these. But if nothing else does, the page goes on after it.
+                if end := _RAW_ENDS[tag].search(page, position):
+                    position = end.end()
+                elif attributes.endswith("/"):
+                    endless.add(tag)
+                else:
+                    position = len(page)
             else:
                 self._start_tag(tag, attributes)
         self._add_text(page[position:])
@@ -150,14 +176,20 @@ class _PageReader:
 
     def _start_run(self) -> None:
         self._run, self._run_links, self._run_cues, self._after_break = [], 0, -1, False
+        self._glue: str | None = None
 
     def _add_text(self, source: str) -> None:
         top = self._stack[-1]
         if top.is_hidden:
             return
         text = _decoded(source)
+        size = len(text.strip())
+        if size and self._run_cues != -1 and (self._run_cues ^ top.cues) & CUE_BITS["advert"]:
+            glue = " " * "".join(self._run)[-1].isspace()
+            self._end_run()
+            self._glue = glue or " " * text[0].isspace()
         self._run.append(text)
-        if size := len(text.strip()):
+        if size:
             self._run_links += size * top.is_link
             self._run_cues &= top.cues
             self._after_break = False
@@ -165,9 +197,16 @@ class _PageReader:
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self._forest.add(TEXT, self._stack[-1].block, self._run_cues, text, min(self._run_links, len(text)))
+                node = self._forest.add(TEXT, self._stack[-1].block, self._run_cues, text, min(self._run_links, len(text)))
+                if self._glue is not None:
+                    self._forest.glue[node] = self._glue
             self._start_run()
 
+    def _is_block(self, tag: str) -> bool:
+        """A custom element, whose name has a hyphen, is a block unless it stands amid text."""
+        is_amid_text = self._run_cues != -1 or self._forest.tags[self._stack[-1].block] in _TEXT_BLOCKS
+        return tag in _BLOCKS or ("-" in tag and not is_amid_text)
+
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _RAW_ENDS:
             if tag == "hr" or (tag == "br" and self._after_break):
@@ -176,35 +215,36 @@ class _PageReader:
                 self._add_text(" ")
                 self._after_break = True
             return
-        if is_block := _is_block(tag):
+        if is_block := self._is_block(tag):
             self._end_run()
             while (current := self._forest.tags[self._stack[-1].block]) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
                 self._close_from(self._places[current][-1])
         elif tag == "a":
             self._end_tag(tag)
-        elif attributes.endswith("/"):
+        elif _SELF_CLOSING.search(attributes):
             return
         top = self._stack[-1]
         cues, is_hidden = _read_attributes(attributes)
         is_hidden = is_hidden or top.is_hidden or tag in _NEVER_PROSE
         self._places[tag].append(len(self._stack))
         if is_block:
-            self._stack.append(_Open(tag, self._forest.add(tag, top.block, cues | _cues(tag)), is_hidden, top.is_link))
+            node = self._forest.add(tag, top.block, cues | _tag_cues(tag))
+            self._stack.append(_Open(tag, node, is_hidden, top.is_link, is_block=True))
         else:
-            self._stack.append(_Open(tag, top.block, is_hidden, top.is_link or tag == "a", top.cues | cues))
+            self._stack.append(_Open(tag, top.block, is_hidden, top.is_link or tag == "a", top.cues | cues | _tag_cues(tag)))
 
     def _end_tag(self, tag: str) -> None:
         places = self._places.get(tag)
         if not places:
             if tag == "p":
                 self._end_run()
-        elif _is_block(tag) or tag in _NEVER_PROSE or self._stack[places[-1]].block == self._stack[-1].block:
+        elif (opened := self._stack[places[-1]]).is_block or tag in _NEVER_PROSE or opened.block == self._stack[-1].block:
             self._close_from(places[-1])
 
     def _close_from(self, place: int) -> None:
         while len(self._stack) > place:
-            tag, block, *_ = self._stack[-1]
-            if tag == self._forest.tags[block]:
+            tag, block, *_, is_block = self._stack[-1]
+            if is_block:
                 self._end_run()
                 self._forest.ends[block] = len(self._forest.ends)
             self._stack.pop()

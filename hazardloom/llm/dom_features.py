@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from hazardloom.llm.dom import CUE_BITS, HEADINGS, ROOT, TEXT, Forest
+from hazardloom.llm.dom import CUE_BITS, HASHED_BITS, HEADINGS, MARKS, ROOT, TEXT, Forest
 
 _TAG_GROUPS = {
     "text": {TEXT},
@@ -16,6 +16,7 @@ _TAG_GROUPS = {
     "figure": {"figure", "figcaption"},
     "article": {"article"},
     "main": {"main"},
+    "section": {"section"},
     "root": {ROOT},
 }
 _GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS.values()) for tag in tags}
@@ -67,11 +68,15 @@ class _Features:
 
     def __init__(self, forest: Forest) -> None:
         tree = self._tree = _Tree(forest)
-        self._groups, cues = np.array(
-            [_GROUP_OF.get(tag, len(_TAG_GROUPS)) for tag in forest.tags]
-        ), np.array(forest.cues)
+        self._groups = np.array([_GROUP_OF.get(tag, len(_TAG_GROUPS)) for tag in forest.tags])
+        cues = self._cues = np.array(forest.cues)
+        self._has_mark = {name: cues & bit > 0 for name, bit in MARKS.items()}
         self._is_a = {name: self._groups == number for number, name in enumerate(_TAG_GROUPS)}
-        self._has_cue = {name: cues & bit > 0 for name, bit in CUE_BITS.items()}
+        # The name of a section, or a bare id, that could be a subject of the article is a cue of its own kind.
+        is_label = self._has_mark["firm"] | (self._has_mark["styled"] & ~self._is_a["section"])
+        has_cue = cues & (sum(CUE_BITS.values()) - CUE_BITS["content"]) > 0
+        self._is_marginal, self._may_be_topic = has_cue & is_label, has_cue & ~is_label
+        self._has_cue = {name: (cues & bit > 0) & ~self._may_be_topic for name, bit in CUE_BITS.items()}
         self._is_sentence = np.array([text[-1:] in (".", "!", "?", "。") for text in forest.texts])
 
         # Prose is the text outside links.
@@ -87,7 +92,6 @@ class _Features:
         self._inherited = {name: tree.above(self._has_cue[name]) for name in ("content", "banner", "comment")}
         is_site_name = (self._inherited["banner"] > 0) & (self._inherited["content"] == 0)
         self._has_headline = tree.below(self._is_a["headline"] & ~is_site_name) > 0
-        self._is_marginal = cues & ~CUE_BITS["content"] > 0
         self._n_firmly_marginal = tree.above(self._is_marginal & ~self._has_headline)
 
     def density(self) -> list[np.ndarray]:
@@ -102,6 +106,8 @@ class _Features:
         own = [*self._has_cue.values(), self._is_marginal, self._is_a["text"], self._has_headline]
         within = [tree.above(is_kind) > 0 for name, is_kind in self._is_a.items() if name not in ("text", "root")]
         own.append(self._has_cue["content"][tree.parents[self._holder]])
+        own += [self._may_be_topic, tree.above(self._may_be_topic), self._has_mark["classed"], self._has_mark["unknown"]]
+        own += [self._cues & bit > 0 for bit in HASHED_BITS]
         return [*own, *within, *self._inherited.values(), tree.above(self._is_marginal), self._n_firmly_marginal]
 
     def place(self) -> list[np.ndarray]:
@@ -139,7 +145,16 @@ class _Features:
     def siblings(self) -> list[np.ndarray]:
         tree, chars, holder = self._tree, self._chars, self._holder
         family, kinds = tree.parents[holder], tree.parents * (len(_TAG_GROUPS) + 1) + self._groups
+        # Things that are appended to an article stand in a named box after its own paragraphs.
+        paragraphs = tree.of_children(self._is_a["paragraph"])[tree.parents]
+        is_last = tree.between(self._own_prose * (self._n_firmly_marginal == 0), tree.ends, tree.ends[tree.parents]) == 0
+        is_box = self._has_mark["unknown"] & ~self._has_cue["content"] & (tree.ends - tree.nodes > 2) & ~self._has_headline
+        is_appended = is_box & is_last & self._has_mark["classed"] & (self._groups == len(_TAG_GROUPS))
         return [
+            tree.above(is_appended * paragraphs),
+            tree.above(self._may_be_topic * self._link_density).round(6),
+            paragraphs[holder],
+            self._is_a["paragraph"][holder],
             tree.of_children(np.ones(len(chars)))[family],
             np.bincount(kinds)[kinds][holder],
             _share(chars, chars[family]),

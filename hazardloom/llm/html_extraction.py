@@ -25,11 +25,14 @@ BLOCK_SEPARATOR = "\n\n"
 
 
 def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
-    """A node is labelled as main if one of the text runs in it is a block of its page's main text."""
+    """A node is labelled as main if one of the text runs in it is a block of its page's main text, or its part of one."""
     forest = parse_pages([page for page, _ in examples])
     wanted = [{" ".join(block.split()) for block in text.split(BLOCK_SEPARATOR)} - {""} for _, text in examples]
     pages = np.cumsum(np.array(forest.parents) < 0) - 1
-    n_main = np.cumsum([0, *(text in wanted[page] for text, page in zip(forest.texts, pages, strict=True))])
+    is_main = [text in wanted[page] for text, page in zip(forest.texts, pages, strict=True)]
+    for node in {part for later in forest.glue for part in (later - 1, later)}:
+        is_main[node] = any(forest.texts[node] in block for block in wanted[pages[node]])
+    n_main = np.cumsum([0, *is_main])
     return fit_boosted_trees(node_features(forest), n_main[forest.ends] > n_main[:-1])
 
 
@@ -71,12 +74,16 @@ def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
     forest = parse_pages(pages)
     kept = decode(forest.parents, model.log_odds(node_features(forest)))
     blocks: list[list[str]] = []
-    for parent, text, is_kept in zip(forest.parents, forest.texts, kept, strict=True):
+    # What joins the next kept run to the last one, as long as both are parts of the same block.
+    glue = None
+    for node, (parent, text, is_kept) in enumerate(zip(forest.parents, forest.texts, kept, strict=True)):
+        glue = glue or forest.glue[node] if glue is not None and node in forest.glue else None
         if parent < 0:
             blocks.append([])
         elif is_kept and text:
-            blocks[-1].append(text)
-    return [BLOCK_SEPARATOR.join(own) for own in blocks]
+            blocks[-1] += [BLOCK_SEPARATOR if glue is None else glue, text]
+            glue = ""
+    return ["".join(own[1:]) for own in blocks]
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -84,7 +91,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 
     Its blocks stand in page order with a blank line between them, decoded and with single spaces. Menus, banners,
     footers, sidebars, notices, adverts, forms and readers' comments are left out. A null or empty ``html``, or a page
-    without an article, gives an empty text. No page is too long, deep or broken, and other columns are ignored.
+    without an article, gives an empty text. No page is too long, deep or broken. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     trees = model or starter_extractor()
     return map_texts(

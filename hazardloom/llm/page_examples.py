@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 
-from hazardloom.llm.dom import CUE_WORDS
+from hazardloom.llm.dom import CUE_WORDS, TOPIC_WORDS
 from hazardloom.llm.filler import phrase, sentence, word
 
 _SEMANTIC_TAGS = {"menu": "nav", "banner": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
@@ -64,7 +64,11 @@ class _PageMaker:
         if self._style == "semantic" and role in _SEMANTIC_TAGS and self._draw.random() < 0.85:
             return _element(_SEMANTIC_TAGS[role], inner)
         name = self._draw.choice(CUE_WORDS[role].split()) + self._draw.choice(("", "", "", "-box", "-content", "-text"))
-        return _element(self._draw.choice(("div", "div", "section")), inner, f' class="{name}"')
+        tag, attribute = self._draw.choice((("div", "class"), ("div", "class"), ("section", "class"), ("div", "id")))
+        # Nothing would tell such a box of plain prose from a section of the article.
+        if self._must_tell and name.split("-")[0] in TOPIC_WORDS and "<li>" not in inner:
+            tag, attribute = "div", "class"
+        return _element(tag, inner, f' {attribute}="{name}"')
 
     def _menu(self) -> str:
         return self._box("menu", self._links())
@@ -127,13 +131,17 @@ class _PageMaker:
         return self._draw.choice(makers)()
 
     def _kept(self, tag: str, text: str) -> str:
-        """A block of the article, in which a few words may be a link or stressed."""
+        """A block of the article, in which a few words may be a link or stressed, or an advert may stand."""
         self.blocks.append(text)
         words = text.split()
         if len(words) > 3 and self._draw.random() < 0.35:
             start = self._draw.randrange(len(words))
             marked = slice(start, start + self._draw.randint(1, len(words) // 2))
             words[marked] = [_element(self._draw.choice(("a", "a", "em")), " ".join(words[marked]))]
+        elif len(words) > 3 and self._draw.random() < 0.04:
+            name = self._draw.choice(CUE_WORDS["advert"].split())
+            advert = _element("span", self._draw.choice((self._prose(2), self._link(5))) + "!", f' class="{name}"')
+            words.insert(self._draw.randint(0, len(words)), advert)
         return _element(tag, " ".join(words)) if tag else " ".join(words) + "<br><br>"
 
     def _feature(self) -> str:
@@ -153,6 +161,24 @@ class _PageMaker:
         )
         return self._draw.choice(makers)()
 
+    def _linked_paragraph(self) -> str:
+        self.blocks.append(self._draw.choice((self._prose(2), f"{self._label(12)}s")))
+        return _element("p", _element("a", self.blocks[-1], ' href="/"'))
+
+    def _section(self, tag: str) -> str:
+        """A part of the article that is named after its subject, which may sound like a part of the site."""
+        subject = self._draw.choice((word(self._draw), *[self._draw.choice(sorted(TOPIC_WORDS))] * 3))
+        name = subject + self._maybe(0.5, lambda: f"-{word(self._draw)}")
+        inner = self._maybe(0.8, lambda: self._kept("h2", f"{self._label()}s")) + self._passage(tag, 3)
+        element, attribute = self._draw.choice((("section", "id"), ("section", "id"), ("section", "class"), ("div", "id")))
+        return _element(element, inner, f' {attribute}="{name}"')
+
+    def _unnamed_comments(self) -> str:
+        """Comments under a name that is in no list, as in another language."""
+        remark = self._draw.choice((lambda: _element("p", self._prose(3)), lambda: self._comment().replace("class", "lang")))
+        inner = self._maybe(0.5, self._heading) + self._several(1, 4, remark)
+        return _element("div", inner, f' class="{word(self._draw)}x"')
+
     def _passage(self, tag: str, most: int) -> str:
         wrappers = self._draw.choice(((),) * 9 + (("div",), ("div", "div"), ("div", "section")))
 
@@ -161,6 +187,7 @@ class _PageMaker:
             text = self._kept(tag, prose if self._draw.random() < 0.85 else f"{prose[:-1]}s")
             for wrapper in wrappers:
                 text = _element(wrapper, text)
+            text += self._maybe(0.06 * (tag == "p" and not wrappers), self._linked_paragraph)
             return text + self._maybe(0.25, self._feature) + self._maybe(0.1, self._insert)
 
         return self._maybe(0.15, self._feature) + self._several(1, most, paragraph)
@@ -173,8 +200,11 @@ class _PageMaker:
         tag, most = self._draw.choice(("p",) * 8 + ("div", "")), self._draw.choice((1, 3, 6, 14))
         if self._draw.random() < 0.2:
             body = self._several(2, 4, lambda: _element(self._draw.choice(("section", "div")), self._passage(tag, 3)))
+        elif self._draw.random() < 0.25:
+            body = self._maybe(0.7, lambda: self._passage(tag, 3)) + self._several(1, 3, lambda: self._section(tag))
         else:
             body = self._passage(tag, most)
+            body += self._maybe(0.3 * body.endswith("</p>"), self._unnamed_comments)
         inner = head + self._draw.choice((body, body, self._box("content", body))) + self._maybe(0.12, self._comments)
         self._must_tell = not self._has_headline
         if self._style == "semantic":
@@ -210,7 +240,7 @@ class _PageMaker:
         return self._wrapped("".join(top) + self._wrapped("".join(columns)) + bottom)
 
 
-def starter_pages(n: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(n: int = 1200, seed: int = 0) -> list[tuple[str, str]]:
     """Pages with their main text."""
     draw = random.Random(seed)
     makers = (_PageMaker(draw) for _ in range(n))

@@ -1,24 +1,27 @@
 """Judging URLs: by allow and block rules, and otherwise by what is known of other URLs with the same template.
 
-Each host's paths form a tree, which is grown one level at a time for all hosts together. Numbers and ids are
-wildcards from the start. A branch keeps its name if it is common and its share of junk differs significantly from
-its siblings'; all other siblings merge into ``*`` and pool their evidence further down. The tree works on counts per
-branch, so a huge host costs no more than its distinct paths.
+Each host's paths form a tree of any depth. Numbers and ids are wildcards from the start. A branch keeps its name if it
+is common and its share of junk differs significantly from its siblings'; all other siblings merge into ``*`` and pool
+their evidence further down. All trees grow together, each node in one step to where it next forks, so a long path
+costs no more jobs than a short one. They work on counts per branch, so a huge host costs only its distinct paths.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
+from hazardloom.functions.sql import named
 from hazardloom.llm.columns import ascii_lower, let, text_or_empty
 from hazardloom.llm.quality import QualityRules, measure_text
-from hazardloom.llm.staging import lookup, store
+from hazardloom.llm.staging import store
+from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import Stored
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -40,14 +43,13 @@ class UrlRule(NamedTuple):
 class TemplateSettings:
     """How templates are found and judged.
 
-    A branch needs ``min_support`` URLs and a difference of ``min_z`` standard errors to keep its name. Whatever lies
-    deeper than ``max_depth`` segments is one wildcard. A template's purity is its share of junk after adding
-    ``prior_labels`` pages at the share of the whole corpus, and from ``block_purity`` on it is blocked.
+    A branch needs ``min_support`` URLs and a difference of ``min_z`` standard errors to keep its name, unless it has no
+    siblings. A template's purity is its share of junk after adding ``prior_labels`` pages at the share of the whole
+    corpus, and from ``block_purity`` on it is blocked.
     """
 
     min_support: int = 10
     min_z: float = 3.0
-    max_depth: int = 6
     prior_labels: float = 5.0
     block_purity: float = 0.7
 
@@ -75,40 +77,54 @@ def _summed(frame: DataFrame, keys: list[str], prefix: str = "") -> DataFrame:
     return frame.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _COUNTS))
 
 
-def _grow(shapes: DataFrame, depth: int, settings: TemplateSettings) -> Stored:
-    """Extend every ``template`` by the segment at ``depth``, or by ``*`` where that branch merges."""
-    placed = shapes.withColumn("segment", F.get(F.split("shape", "/"), depth))
-    branch = ["host", "template", "segment"]
-    branches = store(_summed(placed.where("segment IS NOT NULL"), branch)).frame
-    parents = store(_summed(branches, branch[:2], "all_").where(f"all_n_urls >= {settings.min_support}"))
+def _branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The branches that would keep their names at each ``level`` below a ``node``, were its shapes still together."""
+    below = shapes.selectExpr("node", "depth", *_COUNTS, "posexplode(split(shape, '/')) AS (level, segment)")
+    branches = store(_summed(below.where("level > depth"), ["node", "level", "segment"])).frame
+    parents = store(_summed(branches, ["node", "level"], "all_").where(f"all_n_urls >= {settings.min_support}"))
     # The chi-square statistic of the branch against its siblings, which is the square of the two-sample z.
     rate = F.try_divide("all_n_junk", "all_n_labelled")
     variance = F.col("n_labelled") * rate * (1 - rate) * (1 - F.try_divide("n_labelled", "all_n_labelled"))
     differs = F.try_divide((F.col("n_junk") - F.col("n_labelled") * rate) ** 2, variance) >= settings.min_z**2
-    common = branches.where(f"n_urls >= {settings.min_support}").join(lookup(parents), branch[:2])
-    named = common.where(differs | F.expr("n_urls = all_n_urls")).select(*branch, F.lit(True).alias("is_named"))
-    longer = "if(segment IS NULL, template, concat(template, '/', if(is_named, segment, '*')))"
-    grown = placed.join(lookup(store(named)), branch, "left").withColumn("template", F.expr(longer))
-    return store(grown.select(shapes.columns))
+    common = attach(branches.where(f"n_urls >= {settings.min_support}"), parents, ["node", "level"])
+    is_alone = F.expr("n_urls = all_n_urls")
+    return common.where(differs | is_alone).select("node", "level", "segment", is_alone.alias("is_alone"))
+
+
+def _grow(shapes: DataFrame, settings: TemplateSettings) -> Stored:
+    """Extend every ``template`` from its ``depth`` through the level at which its node forks, or else to its end."""
+    nodes = shapes.withColumn("node", F.unhex(F.md5(F.concat("host", "template"))))
+    kept = store(_branches(nodes, settings))
+    # A flag for each level up to the last named one, so that a shape can look its levels up in constant time.
+    lone = "sort_array(collect_list(if(is_alone, level, NULL)))"
+    runs = kept.frame.groupBy("node").agg(*named(fork="min(if(is_alone, NULL, level))", lone=lone))
+    flags = "flatten(transform(lone, (at, i) -> array_append(array_repeat(false, at - coalesce(get(lone, i - 1), -1) - 1), true)))"
+    ahead = attach(nodes, store(runs.selectExpr("node", "fork", f"{flags} AS is_lone")), ["node"], "left")
+    forks = kept.narrowed(kept.frame.selectExpr("node", "level AS fork", "segment", "true AS is_named"))
+    placed = attach(ahead.withColumn("segment", F.expr("get(split(shape, '/'), fork)")), forks, ["node", "fork", "segment"], "left")
+    labels = "transform(split(shape, '/'), (own, at) -> if(if(at = fork, is_named, get(is_lone, at)), '/' || own, '/*'))"
+    reached = "least(fork, n_levels)"
+    longer = {"template": f"template || array_join(slice({labels}, depth + 2, {reached} - depth), '')", "depth": reached}
+    grown = placed.withColumns({name: F.expr(formula) for name, formula in longer.items()})
+    return store(grown.select(shapes.columns), n_open="count_if(depth < n_levels)")
 
 
 def _templates(urls: DataFrame, settings: TemplateSettings) -> Stored:
     """``host, shape, template, purity``. The purity is null where no page of the template has a label."""
     counts = F.count("*"), F.count("is_junk"), F.count_if("is_junk")
     counted = urls.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
-    totals = {"depth": "max(size(split(shape, '/'))) - 1", "rate": "try_divide(sum(n_junk), sum(n_labelled))"}
-    roots = store(counted.withColumn("template", F.lit("")), **totals)
-    shapes = roots.frame
-    for depth in range(1, min(roots.measures["depth"] or 0, settings.max_depth) + 1):
-        shapes = _grow(shapes, depth, settings).frame
-    rest = F.when(F.size(F.split("shape", "/")) > settings.max_depth + 1, "/**").otherwise("")
-    leaves = shapes.withColumn("template", F.concat("template", rest))
-
-    prior_junk = settings.prior_labels * (roots.measures["rate"] or 0.0)
+    start = named(template="''", depth="0", n_levels="size(split(shape, '/')) - 1")
+    grown = store(counted.select("*", *start), n_open="count(1)", rate="try_divide(sum(n_junk), sum(n_labelled))")
+    prior_junk, finished = settings.prior_labels * (grown.measures["rate"] or 0.0), [grown.frame]
+    while grown.measures["n_open"]:
+        grown = _grow(grown.frame.where("depth < n_levels"), settings)
+        finished.append(grown.frame)
+    leaves = reduce(DataFrame.union, finished).where("depth = n_levels")
+
     purity = (F.col("n_junk") + prior_junk) / (F.col("n_labelled") + settings.prior_labels)
     labelled = _summed(leaves, ["host", "template"]).where("n_labelled > 0")
     purities = store(labelled.select("host", "template", purity.alias("purity")))
-    return store(leaves.join(lookup(purities), ["host", "template"], "left").drop(*_COUNTS))
+    return store(attach(leaves.select("host", "shape", "template"), purities, ["host", "template"], "left"))
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -129,13 +145,14 @@ def judge_urls(
     ``pages`` needs ``page_id``, ``url`` and ``is_junk``, which is null for a page that hasn't been judged; other
     columns are ignored and repeated rows each count. A URL that is null or lacks ``://`` has an empty host and path.
     The longest fitting rule decides, and a block wins a tie. Without a rule, a URL is blocked if the purity of its
-    template reaches the threshold. So where nothing is labelled, only rules block.
+    template reaches the threshold. So where nothing is labelled, only rules block. URLs may have any length and
+    depth, and an empty table gives an empty one.
     """
     require_columns(pages, "page_id", "url", "is_junk")
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     parts = ascii_lower(host).alias("host"), path.alias("path"), _shape(path).alias("shape")
     urls = store(pages.select("page_id", *parts, F.col("is_junk").cast("boolean"))).frame
-    judged = urls.join(lookup(_templates(urls, settings)), ["host", "shape"], "left")
+    judged = attach(urls, _templates(urls, settings), ["host", "shape"], "left")
     rule, learned = _longest_rule(rules), F.when(F.col("purity") >= settings.block_purity, "block").otherwise("allow")
     verdict = F.coalesce(rule["verdict"], learned).alias("verdict")
     return judged.select("page_id", "host", "path", rule["name"].alias("rule"), verdict, "template", "purity")

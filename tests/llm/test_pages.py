@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -13,7 +15,7 @@ from hazardloom.llm.dom import parse_pages
 from hazardloom.llm.html_extraction import decode, extract_main_text, fit_extractor, main_texts, starter_extractor
 from hazardloom.llm.page_examples import starter_pages
 from hazardloom.llm.queries import URL_RULES
-from hazardloom.llm.url_filters import TemplateSettings, judge_urls, label_by_content
+from hazardloom.llm.url_filters import UrlRule, judge_urls, label_by_content
 from tests.llm.corpus import bag, documents, prose, without_broadcasts
 
 PAGES, URLS = "page_id long, url string, html string", "page_id long, url string, is_junk boolean"
@@ -37,6 +39,18 @@ LAYOUTS = {
     "within a form": f"<form id=page><nav>{MENU}</nav><div><h1>{TITLE}</h1>{BODY}</div><footer>{OTHER}</footer></form>",
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><aside>{OTHER}</aside><p>{SECOND}</p><form><p>{OTHER}</p>
         <input></form><p>{THIRD}</p><div class=share>{MENU}</div></article>""",
+    **{
+        f"section on {name}": f"""<nav>{MENU}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>
+            <section id={name}><p>{SECOND}</p><p>{THIRD}</p></section></article>"""
+        for name in ("discussion", "side-effects", "social-history")
+    },
+    "linked paragraph": f"<article><h1>{TITLE}</h1><p>{FIRST}<p><a href=/report>{SECOND}</a><p>{THIRD}</article>",
+    "slash in a script": f"<article><h1>{TITLE}</h1><script src=https://cdn.x/>{OTHER}</script>{BODY}</article>",
+    "foreign comments": f"<article><h1>{TITLE}</h1>{BODY}<div class=kommentare><p>{OTHER}<p>Danke!</div></article>",
+    "foreign replies": f"""<article><h1>{TITLE}</h1>{BODY}<div class=reacties><h3>Reacties</h3>
+        <div><b>Kim</b><p>{OTHER}</div><div><b>Sam</b><p>{OTHER}</div></div></article>""",
+    "inline advert": f"<article><h1>{TITLE}</h1>{BODY.replace(' ', ' <span class=advert>Buy now!</span> ', 1)}</article>",
+    "custom element": f"<article><h1>The <relative-time>harbour</relative-time> reopens</h1>{BODY}</article>",
 }
 
 
@@ -113,7 +127,7 @@ def test_the_longest_fitting_rule_decides(spark):
         **dict.fromkeys([None, "", "a.net/es/"], ("", "", None, "allow")),
     }
     rows = [(at or None, url, None) for at, url in enumerate(expected)] * 2
-    judged = judge_urls(documents(spark, rows, URLS), URL_RULES, TemplateSettings(max_depth=2))
+    judged = judge_urls(documents(spark, rows, URLS), URL_RULES)
     assert bag(judged, "page_id", "host", "path", "rule", "verdict") == Counter(
         (row[0], *expected[row[1]]) for row in rows
     )
@@ -140,6 +154,56 @@ def test_alike_branches_merge_and_only_well_attested_junk_templates_are_blocked(
     assert judged[0].purity == pytest.approx((36 + 5 * 77 / 213) / (36 + 5))
 
 
+def test_a_block_wins_among_rules_of_equal_length(spark):
+    rules = [UrlRule("allow", "a.org", "/"), UrlRule("block", "org", "/x/"), UrlRule("allow", "org", "/x/")]
+    judged = judge_urls(documents(spark, [(1, "http://a.org/x/1", None)], URLS), rules).first()
+    assert (judged.rule, judged.verdict) == ("org/x/", "block")
+
+
+def test_a_junk_branch_is_told_from_its_good_sibling_at_any_depth(spark):
+    rows = [
+        (None, f"http://h{depth}.org{'/a' * (depth - 1)}/{section}/{number}", section == "tag")
+        for depth in (3, 7, 20, 2000)
+        for section, n_urls in (("tag", 200), ("news", 40))
+        for number in range(n_urls)
+    ]
+    judged = judge_urls(documents(spark, rows, URLS)).selectExpr("contains(path, 'tag')", "verdict")
+    assert bag(judged, "*") == {(True, "block"): 800, (False, "allow"): 160}
+
+
+def plain_templates(pages, template=""):
+    """The template of each page, given as its id, its remaining segments and its label, grown level by level."""
+    yield from ((page_id, template, label) for page_id, segments, label in pages if not segments)
+    going_on, children = [page for page in pages if page[1]], defaultdict(list)
+    labels = [label for *_, label in going_on if label is not None]
+    for name in {segments[0] for _, segments, _ in going_on}:
+        own = [page for page in going_on if page[1][0] == name]
+        known, rate = [label for *_, label in own if label is not None], sum(labels) / max(len(labels), 1)
+        variance = len(known) * rate * (1 - rate) * (1 - len(known) / max(len(labels), 1))
+        differs = variance > 0 and (sum(known) - len(known) * rate) ** 2 / variance >= 9
+        is_named = len(own) >= 10 and (differs or len(own) == len(going_on))
+        children[name if is_named else "*"] += [(page_id, segments[1:], label) for page_id, segments, label in own]
+    for name, own in children.items():
+        yield from plain_templates(own, f"{template}/{name}")
+
+
+def test_templates_and_verdicts_equal_those_of_a_plain_tree(spark):
+    draw, pages = random.Random(0), []
+    for page_id in range(1500):
+        choices = ("abc", "x", ["tag", "news", "1"], "pq", "y", ["feed", "all", f"u{draw.choice('abcdefgh')}"], "z")
+        segments = [draw.choice(own) for own in choices][: draw.randint(0, 9)]
+        chance = 0.1 + 0.4 * ("tag" in segments) + 0.45 * ("feed" in segments)
+        pages.append((page_id, segments, draw.random() < chance if page_id % 5 else None))
+    grown = list(plain_templates([(at, [re.sub("[0-9]+", "{n}", one) for one in own], label) for at, own, label in pages]))
+    labelled, junk = (Counter(template for _, template, label in grown if label in own) for own in ((True, False), (True,)))
+    purity = {own: (junk[own] + 5 * junk.total() / labelled.total()) / (labelled[own] + 5) for own in labelled}
+    expected = Counter((at, own, "block" if purity.get(own, 0) >= 0.7 else "allow") for at, own, _ in grown)
+
+    rows = [(page_id, "/".join(["http://a.org", *segments]), label) for page_id, segments, label in pages]
+    assert bag(judge_urls(documents(spark, rows, URLS)), "page_id", "template", "verdict") == expected
+    assert purity["/*/x/tag/*/y/feed/z"] > 0.7
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     pages = [
         f"<script>{'a ' * 900}</script>{BODY}",
