@@ -1,28 +1,31 @@
 """A linear-chain conditional random field that tags spans of tokens (Lafferty et al., 2001).
 
-Shapes that were common in training and never part of a span, such as plain words, are always outside. The chain is
-conditioned on that in training and decoding alike. It then falls into short independent *runs* of open tokens, and
-one NumPy step advances all runs of a batch, however long its texts are.
+Every token is decoded, and no span crosses a line break. The texts of a batch form one chain, which is cut into lanes
+of equal length, so that one NumPy step advances all lanes however long the texts are. A lane starts from a guess and
+is then corrected from the end of the one before it. Viterbi soon forgets its start, so that takes a few steps and
+gives the exact best path (Maleki et al., "Parallelizing Dynamic Programming Through Rank Convergence", 2014).
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from hazardloom.llm.word_shapes import CONTEXT, CUE_WORDS, LINE_BREAK, Tokens, shape_features, shape_of, tokenize
+from hazardloom.llm.word_shapes import CONTEXT, CUE_WORDS, LINE_BREAK, Tokens, cue_features, shape_features, tokenize
 
 # Label 0 is outside. Kind number k begins a span with label 2k + 1 and continues it with label 2k + 2.
 _OUTSIDE = 0
 _OFFSETS = range(-CONTEXT, CONTEXT + 1)
-_CLOSED_AFTER = 20
-_RUNS_PER_STEP = 4096
-_BARRED = -1e4
+_LANE_TOKENS = 128
+_BATCH_TEXTS = 250
+_BARRED = -1e3
+# Weights are whole multiples of this, so that single precision adds them exactly and in any order.
+_GRAIN = 2.0**-8
 
 
 class Span(NamedTuple):
@@ -58,18 +61,47 @@ class Runs:
         return [self.firsts[:n] + step for step, n in zip(steps, np.searchsorted(-self.lengths, -steps), strict=True)]
 
 
-def viterbi(scores: np.ndarray, transitions: np.ndarray, runs: Runs) -> np.ndarray:
-    """The best labels of all runs, each of which comes from and returns to the outside."""
-    best, steps = scores.copy(), runs.later_steps()
-    best[runs.firsts] += transitions[_OUTSIDE]
-    for step in steps:
-        for rows in np.array_split(step, len(step) // _RUNS_PER_STEP + 1):
-            best[rows] += (best[rows - 1, :, None] + transitions).max(axis=1)
-    labels = np.empty(len(scores), np.int64)
-    labels[runs.lasts] = (best[runs.lasts] + transitions[:, _OUTSIDE]).argmax(axis=1)
-    for rows in reversed(steps):
-        labels[rows - 1] = (best[rows - 1] + transitions.T[labels[rows]]).argmax(axis=1)
-    return labels
+def _advance(best: np.ndarray, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """One step for many lanes, a column each. Scores are kept relative to the lane's best label."""
+    reached = best[0] + transitions[0, :, None]
+    spare = np.empty_like(reached)
+    for own, moves in zip(best[1:], transitions[1:], strict=True):
+        np.maximum(reached, np.add(own, moves[:, None], out=spare), out=reached)
+    reached += scores
+    return reached - reached.max(axis=0)
+
+
+def _sweep(states: np.ndarray, start: np.ndarray, advance: Callable[[np.ndarray, int, Any], np.ndarray]) -> None:
+    """Fill ``states[step, ..., lane]``, where each follows from the one before and a lane's first from the last lane's end."""
+    previous = np.repeat(start[..., None], states.shape[-1], axis=-1)
+    for step in range(len(states)):
+        previous = states[step] = advance(previous, step, slice(None))
+    lanes = np.arange(1, states.shape[-1])
+    while len(lanes):
+        previous = states[-1][..., lanes - 1]
+        for step, stored in enumerate(states):
+            found = advance(previous, step, lanes)
+            is_new = (found != stored[..., lanes]).reshape(-1, len(lanes)).any(axis=0)
+            if not len(lanes := lanes[is_new]):
+                break
+            previous = stored[..., lanes] = found[..., is_new]
+        lanes = lanes[lanes + 1 < states.shape[-1]] + 1
+
+
+def viterbi(scores: np.ndarray, transitions: np.ndarray, lane_tokens: int = _LANE_TOKENS) -> np.ndarray:
+    """The best labels of a chain that comes from and returns to the outside. ``scores`` has a row for each token."""
+    n_tokens, n_labels = scores.shape
+    outside = np.where(np.arange(n_labels) == _OUTSIDE, 0, _BARRED).astype(scores.dtype)
+    padded = np.concatenate([scores, np.tile(outside, (lane_tokens - n_tokens % lane_tokens, 1))])
+    own = np.ascontiguousarray(padded.reshape(-1, lane_tokens, n_labels).transpose(1, 2, 0))
+    best, labels = np.empty_like(own), np.empty((lane_tokens, own.shape[-1]), np.int64)
+    _sweep(best, outside, lambda before, step, lanes: _advance(before, own[step][:, lanes], transitions))
+
+    def step_back(following: np.ndarray, step: int, lanes: Any) -> np.ndarray:
+        return (best[::-1, :, ::-1][step][:, lanes] + transitions[:, following]).argmax(axis=0)
+
+    _sweep(labels[::-1, ::-1], np.array(_OUTSIDE), step_back)
+    return labels.T.ravel()[:n_tokens]
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
@@ -94,43 +126,49 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, runs: Runs) -> tuple[
     return chances, expected
 
 
-class _Evidence(NamedTuple):
-    """One view of the open tokens: row ``i`` has the features numbered ``features[values[i]]``."""
-
-    values: np.ndarray
-    features: np.ndarray
-
-
-def _evidence(tokens: Tokens, rows: np.ndarray, numbers: dict[str, int], may_add: bool) -> list[_Evidence]:
-    """Feature 0 stands for all that aren't in ``numbers``, and has no weight."""
-
-    def numbered(names: list[list[str]]) -> np.ndarray:
-        if may_add:
-            return np.array([[numbers.setdefault(name, len(numbers) + 1) for name in row] for row in names])
-        return np.array([[numbers.get(name, 0) for name in row] for row in names])
-
-    views = []
-    for offset in _OFFSETS:
-        shapes = [shape_features(pattern, offset) for pattern in tokens.patterns]
-        cues = [[f"{offset} word {word}"] for word in ("", *CUE_WORDS)]
-        views.append(_Evidence(tokens.pattern_ids[rows + offset], numbered(shapes)))
-        views.append(_Evidence(tokens.cues(rows + offset) + 1, numbered(cues)))
-    return views
-
-
-def _scores(views: list[_Evidence], weights: np.ndarray) -> np.ndarray:
-    return sum(weights[view.features].sum(axis=1).take(view.values, axis=0) for view in views)
-
-
-def _open_rows(tokens: Tokens, closed: frozenset[str]) -> np.ndarray:
-    is_open = np.array([shape_of(pattern) not in closed for pattern in tokens.patterns])
-    return np.flatnonzero(is_open[tokens.pattern_ids])
+class _Evidence:
+    """Tokens are of few *types*, each a pattern or a cue word with its pattern. Features are found for those alone.
+
+    ``features`` has, for each offset and type, the numbers of what such a token says about the one that far before it.
+    Feature 0 stands for all that aren't in ``numbers``, and has no weight.
+    """
+
+    def __init__(self, tokens: Tokens, numbers: dict[str, int], may_add: bool) -> None:
+        def numbered(names: list[list[str]]) -> np.ndarray:
+            if may_add:
+                return np.array([[numbers.setdefault(name, len(numbers) + 1) for name in row] for row in names])
+            return np.array([[numbers.get(name, 0) for name in row] for row in names])
+
+        n_words = len(CUE_WORDS) + 1
+        codes = tokens.pattern_ids * np.int64(n_words) + tokens.cues() + 1
+        is_present = np.bincount(codes) > 0
+        patterns, words = np.divmod(np.flatnonzero(is_present), n_words)
+        self.types, self.features = (np.cumsum(is_present) - 1)[codes], {}
+        self.is_break = np.array([pattern == LINE_BREAK for pattern in tokens.patterns])[tokens.pattern_ids]
+        for offset in _OFFSETS:
+            shapes = numbered([shape_features(pattern, offset) for pattern in tokens.patterns])
+            cues = numbered([cue_features(word, offset) for word in ("", *CUE_WORDS)])
+            self.features[offset] = np.hstack([shapes[patterns], cues[words]])
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """A row for each token. The batch ends with line breaks, which thus also stand before its first token."""
+        total = np.zeros((len(self.types), weights.shape[1]), weights.dtype)
+        for offset, features in self.features.items():
+            total += weights[features].sum(axis=1).take(np.roll(self.types, -offset), axis=0)
+        total[self.is_break] = np.where(np.arange(weights.shape[1]) == _OUTSIDE, 0, _BARRED)
+        return total
+
+    def add_gradient(self, gradient: np.ndarray, rows: np.ndarray, errors: np.ndarray) -> None:
+        n_labels = errors.shape[1]
+        for offset, features in self.features.items():
+            cells = (self.types[rows + offset, None] * n_labels + np.arange(n_labels)).ravel()
+            by_type = np.bincount(cells, errors.ravel(), len(features) * n_labels)
+            np.add.at(gradient, features, by_type.reshape(-1, 1, n_labels))
 
 
 @dataclass(frozen=True)
 class SpanTagger:
     kinds: tuple[str, ...]
-    closed_shapes: frozenset[str]
     feature_numbers: dict[str, int]
     weights: np.ndarray
     transitions: np.ndarray
@@ -138,10 +176,9 @@ class SpanTagger:
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text, in order."""
         tokens = tokenize(texts)
-        rows = _open_rows(tokens, self.closed_shapes)
-        scores = _scores(_evidence(tokens, rows, self.feature_numbers, may_add=False), self.weights)
-        labels = viterbi(scores, self.transitions, Runs.of(rows))
-        rows, labels = rows[labels != _OUTSIDE], labels[labels != _OUTSIDE]
+        labels = viterbi(_Evidence(tokens, self.feature_numbers, may_add=False).scores(self.weights), self.transitions)
+        rows = np.flatnonzero(labels != _OUTSIDE)
+        labels = labels[rows]
         kinds = (labels - 1) // 2
         firsts = np.flatnonzero((labels % 2 == 1) | (np.diff(rows, prepend=-2) > 1) | (np.diff(kinds, prepend=-1) != 0))
         lasts = firsts + np.diff(firsts, append=len(rows)) - 1
@@ -164,40 +201,49 @@ def _gold_labels(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: tuple[s
     return labels
 
 
+class _Batch:
+    """Labelled texts that one step learns from. Their lines are independent runs."""
+
+    def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], kinds: tuple[str, ...], numbers: dict) -> None:
+        tokens, n_labels = tokenize(pa.array(texts, pa.large_string())), 2 * len(kinds) + 1
+        self._evidence, self._labels = _Evidence(tokens, numbers, may_add=True), _gold_labels(tokens, spans, kinds)
+        self._labels[self._evidence.is_break] = _OUTSIDE
+        # A span that goes on after a line break begins anew.
+        self._labels[(self._labels % 2 == 0) & (self._labels != _OUTSIDE) & np.roll(self._evidence.is_break, 1)] -= 1
+        self._rows = np.flatnonzero(~self._evidence.is_break)
+        self._runs, self._seen = Runs.of(self._rows), np.zeros((n_labels, n_labels))
+        entered = np.union1d(self._rows, self._rows + 1)
+        np.add.at(self._seen, (self._labels[entered - 1], self._labels[entered]), 1)
+
+    def gradient(self, parameters: np.ndarray, barred: np.ndarray) -> np.ndarray:
+        """Of the negative log-likelihood. The transitions are the last rows of the parameters."""
+        rows, n_labels, gradient = self._rows, len(barred), np.zeros_like(parameters)
+        errors, expected = marginals(self._evidence.scores(parameters)[rows], parameters[-n_labels:] + barred, self._runs)
+        errors[np.arange(len(rows)), self._labels[rows]] -= 1
+        gradient[-n_labels:] = expected - self._seen
+        self._evidence.add_gradient(gradient, rows, errors)
+        return gradient
+
+
 def fit_tagger(
-    texts: Sequence[str], spans: Sequence[Sequence[Span]], *, n_steps: int = 80, rate: float = 0.25, l2: float = 0.05
+    texts: Sequence[str], spans: Sequence[Sequence[Span]], *, n_steps: int = 160, rate: float = 0.25, l2: float = 0.05
 ) -> SpanTagger:
-    """Maximise the conditional likelihood of the spans, less an L2 penalty, by full-batch Adam."""
-    kinds = tuple(sorted({span.kind for own in spans for span in own}))
-    tokens = tokenize(pa.array(texts, pa.large_string()))
-    labels = _gold_labels(tokens, spans, kinds)
-    shapes = np.array([shape_of(pattern) for pattern in tokens.patterns], object)[tokens.pattern_ids]
-    common = {shape for shape, count in Counter(shapes).items() if count >= _CLOSED_AFTER}
-    closed = frozenset(common - set(shapes[labels != _OUTSIDE]) | {LINE_BREAK})
-
-    rows, numbers, n_labels = _open_rows(tokens, closed), {}, 2 * len(kinds) + 1
-    views, runs = _evidence(tokens, rows, numbers, may_add=True), Runs.of(rows)
-    targets, seen = np.eye(n_labels)[labels[rows]], np.zeros((n_labels, n_labels))
-    entered = np.union1d(rows, rows + 1)
-    np.add.at(seen, (labels[entered - 1], labels[entered]), 1)
-    cells = [(view.values[:, None].astype(np.int64) * n_labels + np.arange(n_labels)).ravel() for view in views]
+    """Maximise the conditional likelihood of the spans, less an L2 penalty, by Adam on batches of texts in turn."""
+    kinds, numbers = tuple(sorted({span.kind for own in spans for span in own})), {}
+    n_batches, n_labels = math.ceil(len(texts) / _BATCH_TEXTS), 2 * len(kinds) + 1
+    batches = [_Batch(texts[first::n_batches], spans[first::n_batches], kinds, numbers) for first in range(n_batches)]
 
     # A span can only be continued from its own beginning or continuation.
-    before, after = np.indices(seen.shape)
+    before, after = np.indices((n_labels, n_labels))
     barred = np.where((after % 2 == 0) & (after != _OUTSIDE) & (before != after) & (before != after - 1), _BARRED, 0)
 
-    # The transitions are the last rows of the parameters.
     parameters, mean, square = np.zeros((3, len(numbers) + 1 + n_labels, n_labels))
+    n_steps = max(n_steps, n_batches)
     for step in range(1, n_steps + 1):
-        chances, expected = marginals(_scores(views, parameters), parameters[-n_labels:] + barred, runs)
-        gradient, errors = l2 * parameters, (chances - targets).ravel()
-        gradient[-n_labels:] += expected - seen
-        for view, cell in zip(views, cells, strict=True):
-            by_value = np.bincount(cell, errors, len(view.features) * n_labels).reshape(-1, 1, n_labels)
-            np.add.at(gradient, view.features, by_value)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
-        bias = 1 - 0.9**step
-        parameters -= rate * (1 - (step - 1) / n_steps) * (mean / bias) / (np.sqrt(square / bias) + 1e-8)
+        gradient = batches[step % n_batches].gradient(parameters, barred) + l2 / n_batches * parameters
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
+        size = rate * (1 - (step - 1) / n_steps) / (1 - 0.9**step)
+        parameters -= size * mean / (np.sqrt(square / (1 - 0.95**step)) + 1e-2)
     parameters[-n_labels:] += barred
-    fitted = parameters.astype(np.float32)
-    return SpanTagger(kinds, closed, numbers, fitted[:-n_labels], fitted[-n_labels:])
+    fitted = (np.round(parameters / _GRAIN) * _GRAIN).astype(np.float32)
+    return SpanTagger(kinds, numbers, fitted[:-n_labels], fitted[-n_labels:])

@@ -60,7 +60,10 @@ def _passes_luhn(digits: str) -> bool:
 
 def _is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in re.findall("[0-9]+", value))
+        parts = value.split(".") if _NUMBERS[kind].fullmatch(value) else None
+        return bool(parts) and all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in parts)
+    if kind == "email":
+        return "@" in value
     digits = re.sub("[^0-9]", "", value)
     return kind != "card" or (13 <= len(digits) <= 19 and _passes_luhn(digits))
 
@@ -112,7 +115,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None = None) -> Dat
 
     A span has a ``kind``, code points ``start`` to ``end``, exclusive, and ``is_pattern``. Matches of the patterns
     always stay, and the tagger adds spans that overlap none of them. They are listed by kind, those of
-    ``PATTERN_KINDS`` first, and then by start. A null or empty text has none, and other columns are ignored.
+    ``PATTERN_KINDS`` first, and then by start. A null or empty text has none, and a long one costs time in proportion.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger or starter_tagger())
     spans = "spans array<struct<kind: string, start: int, end: int, is_pattern: boolean>>"

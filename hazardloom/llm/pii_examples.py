@@ -11,13 +11,16 @@ import string
 
 from hazardloom.llm.crf import Span
 from hazardloom.llm.filler import sentence, word
+from hazardloom.llm.word_shapes import CUE_GROUPS
 
-# In a form, # is a digit, ^ a capital, ~ a hexadecimal digit and ` a capital or a digit.
+# In a form, # is a digit, ^ a capital, ~ a hexadecimal digit, ` a capital or a digit, ? any letter or digit, and § a sign.
 _ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
     "~": "0123456789abcdef",
     "`": string.ascii_uppercase + "234567",
+    "?": string.ascii_letters + string.digits,
+    "§": "!$&*#",
 }
 _FORMS = {
     "email": ["{a}.##@{a}#.{a}.com", "{a}@{a}.org", "{a}.{a}@{a}.net", "{a}_{a}##@{a}.co.uk", "{A}.{A}@{a}-{a}.de"],
@@ -30,42 +33,28 @@ _FORMS = {
         "###.###.####",
         "+## ## #### ####",
         "+###########",
+        "0## #### ####",
+        "0### ### ####",
     ],
     "id_number": ["###-##-####"],
     "account": ["^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^" + "#" * 20],
-    "address": [
-        f"{number} {name} {way}"
-        for number in ("#", "##", "###", "####")
-        for name in ("{A}", "{A} {A}")
-        for way in ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard")
-    ],
-    "secret": ["^^^^" + "`" * 7 + "#" + "`" * 8],
+    "address": [f"{'#' * digits} {name} <Way>" for digits in (1, 2, 3, 4) for name in ("{A}", "{A} {A}")],
+    "secret": ["^^^^" + "`" * 7 + "#" + "`" * 8, "{a}_" + "?" * 17 + "#" + "?" * 18],
 }
-# Forms that are personal data only after certain words: kind, what stands before, form, what stands after.
+_PASSWORDS = ["{a}#", "{a}###", "{A}####", "{A}#{a}#{a}§#", "{a}§{A}##", "{A}##§", "????#?????", "~~~~~#~~~~~~", "#{a}#"]
+_KEYS = [*("~" * length + "#" for length in (11, 17, 31, 39)), *("?" * length + "#" + "?" * length for length in (10, 16, 20))]
+# Forms that are personal data only beside certain words: kind, forms, and settings in which _ stands for the form.
 _ANNOUNCED = [
-    *(
-        ("name", title, form, "")
-        for title in ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Dr ")
-        for form in ("{A}", "{A} {A}")
-    ),
-    *(("name", cue, "{A} {A}", "") for cue in ("Dear ", "my name is ", "Name: ", "signed ", "contact ")),
-    *(
-        ("phone", cue, form, "")
-        for cue in ("phone ", "Tel: ", "call ", "fax ", "mobile: ")
-        for form in ("###-####", "#### ######")
-    ),
-    *(
-        ("secret", before, "~" * length, after)
-        for before, after in (
-            ("password=", ""),
-            ("passwd: ", ""),
-            ('token = "', '"'),
-            ("api_key=", ""),
-            ("Bearer ", ""),
-            ("secret: ", ""),
-        )
-        for length in (12, 18, 32, 40)
+    ("name", ["{A}", "{A} {A}", "{A} {A}"], ["<Title>. _", "<Title> _"]),
+    ("name", ["{A} {A}"], ["<Greeting> _", "<greeting> _", "<Greeting>, _", "my name is _", "Name: _", "{a} _ <doing>"]),
+    ("name", ["{A} {A}"], ["\n_ <doing>", "{a}. _ <doing>", "{a}, _ <doing>"]),
+    (
+        "phone",
+        ["###-####", "#### ######", "##### ######", "### ### ####", "###/#######"],
+        ["<calling> _", "<Calling>: _", "<calling> {a} _", "<calling> {a} {a} _"],
     ),
+    ("secret", _PASSWORDS, ["<password>=_", "<Password>: _", "<password> is _", '<password> = "_"', "<password> _"]),
+    ("secret", _KEYS, ["<key>=_", "<Key>: _", "<key> _", '<key> = "_"', "<key> is _", "<password>=_"]),
 ]
 # What looks like personal data and isn't: numbers and dates, capitalised words, technical strings, junk, bare cues.
 _HARMLESS = [
@@ -77,21 +66,28 @@ _HARMLESS = [
     *("{U}!! {U}!! {U}.!!", "{U} {U}", "{U}{U}", "{a}*** {a}$$$ {a}%%%", "{a} | {A} | {a}", "({a})", '"{A}"', "{a}{A}"),
     *(" ".join(["{A}"] * 12), " ".join(["{U}"] * 8), "{A}. {A} {A}", "{A}. {A}. {A}. {A} {A} {A}", "{A}, {A}, {A} {A}"),
     *("It. {A} {A}", "The. {A}", "So. {A} {A} {A}", "## {A} {A} {A} {A} {A} {A}", "# {A}"),
-    *("the key {a}", "a token of {a}", "password {a}", "call {a}", "the name of {A}", "the road to {A}"),
-    "contact the {A}",
+    *("the <key> {a}", "a <key> of {a}", "<password> {a}", "<calling> {a}", "the name of {A}", "the <way> to {A}"),
+    *("<greeting> the {A}", "<password> is {a}", "<key> is {a}", "{A} is {a}", "is {A} {A}", "is ##", "{a} is {a}#"),
+    *("{a}. {A} <doing> {a}", "{a} <doing> {a}", "<doing> in {A}", "{A} <way> {a}", "<Way> {a}", "{A} {A} <Way> {A}"),
+    *("<title> {a}", "{a}={a}#", "{a}: {a}##", "<calling> {a} ####", "{A} & {A}", "### ###", "#### ####", "## ###"),
+    " ".join(["###", "##", "####", "#", "###", "###", "####", "##"]),
 ]
 
 
 def _fill(form: str, draw: random.Random) -> str:
+    """``{a}`` is any word and ``<group>`` a cue word; with a capital they are capitalised, and ``{U}`` is all capitals."""
+
     def replace(found: re.Match) -> str:
         if found[0] in _ALPHABETS:
             return draw.choice(_ALPHABETS[found[0]])
-        return {"{a}": str.lower, "{A}": str.capitalize, "{U}": str.upper}[found[0]](word(draw))
+        name = found[0][1:-1]
+        drawn = draw.choice(CUE_GROUPS[name.lower()].split()) if found[0][0] == "<" else word(draw)
+        return drawn.upper() if name == "U" else drawn if name.islower() else drawn.capitalize()
 
-    return re.sub(r"[#^~`]|\{[aAU]\}", replace, form)
+    return re.sub(r"[#^~`?§]|\{[aAU]\}|<\w+>", replace, form)
 
 
-def starter_sentences(n: int = 1200, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def starter_sentences(n: int = 3000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Texts with their spans: prose in which personal data and harmless look-alikes stand at random places."""
     draw, examples = random.Random(seed), []
     for _ in range(n):
@@ -103,13 +99,12 @@ def starter_sentences(n: int = 1200, seed: int = 0) -> list[tuple[str, list[Span
                 text += _fill(draw.choice(_HARMLESS), draw)
             else:
                 kind = draw.choice(list(_FORMS))
-                kind, before, form, after = draw.choice(
-                    [draw.choice(_ANNOUNCED), (kind, "", draw.choice(_FORMS[kind]), "")]
-                )
-                value, start = _fill(form, draw), len(text + before)
+                kind, forms, settings = draw.choice([draw.choice(_ANNOUNCED), (kind, _FORMS[kind], ["_"])])
+                before, after = (_fill(part, draw) for part in draw.choice(settings).split("_"))
+                value, start = _fill(draw.choice(forms), draw), len(text + before)
                 spans.append(Span(kind, start, start + len(value)))
                 # A capitalised word straight after a name would be part of it.
-                text += before + value + (draw.choice((",", f" {word(draw)}")) if kind == "name" else after)
+                text += before + value + after + (draw.choice((",", f" {word(draw)}")) if kind == "name" else "")
             text += draw.choice([" ", " ", " ", ", ", ". ", "\n"])
         examples.append((text, spans))
     return examples

@@ -21,13 +21,20 @@ from hazardloom.llm.hashing import leading_bytes, padded_bytes
 CONTEXT = 3
 LINE_BREAK = "\n"
 
-# Words that announce personal data or are part of it. They are known by their first eight letters.
-CUE_WORDS = (
-    *("mr", "mrs", "ms", "dr", "prof", "dear", "name", "signed", "contact"),
-    *("phone", "tel", "call", "fax", "mobile", "ssn", "iban", "account"),
-    *("password", "passwd", "token", "secret", "key", "api_key", "bearer"),
-    *("street", "road", "avenue", "lane", "drive", "boulevard"),
-)
+# Words that announce personal data or are part of it, by what they do. They are known by their first eight letters.
+CUE_GROUPS = {
+    "title": "mr mrs ms dr prof herr frau mme señor señora",
+    "greeting": "dear signed contact regards sincerely author",
+    "naming": "name",
+    "doing": "lives lived said says wrote works",
+    "calling": "phone tel telefon call fax mobile dial",
+    "number": "ssn iban account passport",
+    "password": "password passwd pwd passwort",
+    "key": "token secret key api_key apikey bearer",
+    "way": "street road avenue lane drive boulevard",
+    "copula": "is",
+}
+CUE_WORDS = {word: group for group, words in CUE_GROUPS.items() for word in words.split()}
 
 _LOWERING = np.uint64(int.from_bytes(b" " * 8))
 _CUE_KEYS = pd.Index(np.array([word.encode() for word in CUE_WORDS], "S8").view("<u8") | _LOWERING)
@@ -55,9 +62,9 @@ class Tokens:
     def stops(self, indices: np.ndarray) -> np.ndarray:
         return self.starts[indices] + self.pattern_lengths[self.pattern_ids[indices]]
 
-    def cues(self, indices: np.ndarray) -> np.ndarray:
-        """The place of each of these tokens in ``CUE_WORDS``, or -1."""
-        first_bytes = leading_bytes(self.data, self.starts[indices], self.pattern_lengths[self.pattern_ids[indices]])
+    def cues(self) -> np.ndarray:
+        """The place of each token in ``CUE_WORDS``, or -1."""
+        first_bytes = leading_bytes(self.data, self.starts, self.pattern_lengths[self.pattern_ids])
         return _CUE_KEYS.get_indexer(first_bytes | _LOWERING)
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +116,11 @@ def shape_of(pattern: str) -> str:
     return re.sub(r"(.)\1+", r"\1", pattern)
 
 
+def cue_features(word: str, offset: int) -> list[str]:
+    return [f"{offset} cue {CUE_WORDS.get(word, '')}"]
+
+
+@functools.lru_cache(maxsize=65_536)
 def shape_features(pattern: str, offset: int) -> list[str]:
     """What a token with this pattern says about the token ``offset`` places before it."""
     shape, n_digits = shape_of(pattern), pattern.count("9")

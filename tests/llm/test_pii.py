@@ -72,10 +72,54 @@ def test_decoding_and_marginals_agree_with_all_paths():
             chances[rows, path] += chance
             np.add.at(moves, ((0, *path), (*path, 0)), chance)
     batch = Runs.of(np.array([0, 2, 3, 4, 5, 9, 10]))
-    assert viterbi(scores, transitions, batch).tolist() == best
+    for lane_tokens in (1, 3, 128):
+        assert [label for rows in runs for label in viterbi(scores[rows], transitions, lane_tokens)] == best
     assert all(map(np.allclose, marginals(scores, transitions, batch), (chances, moves)))
 
 
+def test_lanes_are_corrected_even_where_a_chain_never_forgets_its_start():
+    scores, sticky = np.zeros((1000, 3)), np.where(np.eye(3), 0, -5.0)
+    scores[2, 1], scores[990, 1], scores[995:, 0] = 8, 8, 9
+    labels = viterbi(scores, sticky, lane_tokens=16)
+    assert set(labels[2:991]) == {1} and labels.tolist() == viterbi(scores, sticky, lane_tokens=2000).tolist()
+
+
+# Written by hand, with each span as [kind|text]. They share no generator with the tagger's examples.
+HAND_WRITTEN = """
+db_host=localhost user=admin password=[secret|hunter2]
+I keep forgetting that my password is [secret|Tr0ub4dor&3]
+If you get lost, call me on [phone|020 7946 0958] and I will pick you up.
+[name|John Smith] lives in Boston and commutes by train.
+Herr [name|Max Müller], [address|Hauptstraße 12]
+Send the token [secret|9fK2mQ7xLp04ZrT8vBn3Yc6WdHs1GjA5eUo7RiXw] with every request.
+Thanks again for your help. Kind regards, [name|Priya Natarajan]
+The parcel went to [address|221 Baker Street] by mistake.
+Reach the night desk at [phone|415-555-0132], or write to [email|desk@example.org].
+Her SSN, [id_number|078-05-1120], was printed on the card.
+Please wire the rent to [account|DE89 3704 0044 0532 0130 00] by Friday.
+"We were lucky," [name|Maria Gonzalez] said on Tuesday.
+The keys are with [name|Tom] until the end of May.
+Mobile: [phone|07700 900123]
+export API_KEY=[secret|c81e728d9d4c2f636f067f89cc14862c]
+Ask Prof. [name|Okafor] whether the lab is open.
+The New York Times reported a rise of 12.5% between 2019 and 2021.
+A strong password is long, and the key to a good one is length.
+Version 3.11.4 fixes 27 bugs; see page 148 of the Release Notes.
+The train leaves King's Cross at 09:45 and costs $120.50.
+The United Nations said that 1,200,000 people had been reached.
+"""
+
+
+def test_hand_written_spans_are_found_with_few_false_alarms():
+    n_right = n_found = n_wanted = 0
+    for line in HAND_WRITTEN.strip().splitlines():
+        wanted, text = set(re.findall(r"\[(\w+)\|(.*?)]", line)), re.sub(r"\[\w+\|(.*?)]", r"\1", line)
+        found = {(kind, text[start:end]) for kind, start, end in starter_tagger().tag(pa.array([text]))[0]}
+        assert "hunter2" not in line or found == wanted
+        n_right, n_found, n_wanted = n_right + len(found & wanted), n_found + len(found), n_wanted + len(wanted)
+    assert n_right >= 0.85 * n_found and n_right >= 0.8 * n_wanted
+
+
 def test_held_out_spans_are_found():
     texts, spans = zip(*starter_sentences(300, seed=1), strict=True)
     tagged = starter_tagger().tag(pa.array(texts))
