@@ -64,8 +64,10 @@ def _is_valid(kind: str, value: str) -> bool:
         return bool(parts) and all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in parts)
     if kind == "email":
         return "@" in value
-    digits = re.sub("[^0-9]", "", value)
-    return kind != "card" or (13 <= len(digits) <= 19 and _passes_luhn(digits))
+    if kind == "card":
+        digits = re.sub("[^0-9]", "", value)
+        return 13 <= len(digits) <= 19 and _passes_luhn(digits)
+    return any(map(str.isalnum, value))
 
 
 def _emails(text: str) -> Iterator[Span]:

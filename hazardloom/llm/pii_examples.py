@@ -13,7 +13,7 @@ from hazardloom.llm.crf import Span
 from hazardloom.llm.filler import sentence, word
 from hazardloom.llm.word_shapes import CUE_GROUPS
 
-# In a form, # is a digit, ^ a capital, ~ a hexadecimal digit, ` a capital or a digit, ? any letter or digit, and § a sign.
+# In a form, # is a digit, ^ a capital, ~ a hexadecimal digit, ` a capital or a digit, ? a letter or digit, § a sign.
 _ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
@@ -41,12 +41,16 @@ _FORMS = {
     "address": [f"{'#' * digits} {name} <Way>" for digits in (1, 2, 3, 4) for name in ("{A}", "{A} {A}")],
     "secret": ["^^^^" + "`" * 7 + "#" + "`" * 8, "{a}_" + "?" * 17 + "#" + "?" * 18],
 }
-_PASSWORDS = ["{a}#", "{a}###", "{A}####", "{A}#{a}#{a}§#", "{a}§{A}##", "{A}##§", "????#?????", "~~~~~#~~~~~~", "#{a}#"]
-_KEYS = [*("~" * length + "#" for length in (11, 17, 31, 39)), *("?" * length + "#" + "?" * length for length in (10, 16, 20))]
+_PASSWORDS = "{a}# {a}### {A}#### {A}#{a}#{a}§# {a}§{A}## {A}##§ ????#????? ~~~~~#~~~~~~ #{a}#".split()
+_KEYS = [*("~" * n + "#" for n in (11, 17, 31, 39)), *("?" * n + "#" + "?" * n for n in (10, 16, 20))]
 # Forms that are personal data only beside certain words: kind, forms, and settings in which _ stands for the form.
 _ANNOUNCED = [
     ("name", ["{A}", "{A} {A}", "{A} {A}"], ["<Title>. _", "<Title> _"]),
-    ("name", ["{A} {A}"], ["<Greeting> _", "<greeting> _", "<Greeting>, _", "my name is _", "Name: _", "{a} _ <doing>"]),
+    (
+        "name",
+        ["{A} {A}"],
+        ["<Greeting> _", "<greeting> _", "<Greeting>, _", "my name is _", "Name: _", "{a} _ <doing>"],
+    ),
     ("name", ["{A} {A}"], ["\n_ <doing>", "{a}. _ <doing>", "{a}, _ <doing>"]),
     (
         "phone",
@@ -71,11 +75,12 @@ _HARMLESS = [
     *("{a}. {A} <doing> {a}", "{a} <doing> {a}", "<doing> in {A}", "{A} <way> {a}", "<Way> {a}", "{A} {A} <Way> {A}"),
     *("<title> {a}", "{a}={a}#", "{a}: {a}##", "<calling> {a} ####", "{A} & {A}", "### ###", "#### ####", "## ###"),
     " ".join(["###", "##", "####", "#", "###", "###", "####", "##"]),
+    *("{a}§§§ {a}§§§ {A}§§§", "{a},§§§ {a}.§§§ {A}§§§ {a}", "§§ {A} {a}", "§§§ {A}", "§{a} §{A}", "§##", "{A}§ {a}§"),
 ]
 
 
 def _fill(form: str, draw: random.Random) -> str:
-    """``{a}`` is any word and ``<group>`` a cue word; with a capital they are capitalised, and ``{U}`` is all capitals."""
+    """``{a}`` is any word and ``<group>`` a cue word. A capital capitalises them, and ``{U}`` is all capitals."""
 
     def replace(found: re.Match) -> str:
         if found[0] in _ALPHABETS:
