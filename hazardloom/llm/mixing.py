@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
-from hazardloom.functions.sql import array_literal
+from hazardloom.functions.sql import array_literal, named
 from hazardloom.llm.columns import NON_SPACE, SPACE, text_or_empty, whole_row, word_count
 from hazardloom.llm.staging import lookup, shuffle_partitions, store
 from hazardloom.plans import sizing
@@ -52,18 +52,21 @@ class Mix:
         """The mixed corpus, with the columns of the input: a row for each time that a document is taken.
 
         The document at which a budget runs out is cut after its last taken word, and its ``n_chars``, if there is
-        such a column, is updated. Repeated rows that lie exactly there are all cut alike. Texts without words go.
+        such a column, is updated. Repeated rows that lie exactly there are taken in turn. Texts without words go.
         """
-        last = F.max(F.when(F.col("extra") > 0, F.struct("key", "before", "extra", "size")))
-        cuts = store(self._placed.groupBy("source").agg(F.max("epochs").alias("epochs"), last.alias("last")))
+        sums = named(epochs="max(epochs)", n_rows="count(1)", extra="sum(extra)", size="max(size)")
+        ends = named(epochs="max(epochs)", last="max(if(extra > 0, struct(key, n_rows, extra, size), NULL))")
+        by_source = self._placed.groupBy("source", "key").agg(*sums).groupBy("source")
+        cuts = store(by_source.agg(*ends), n_ties="count_if(last.n_rows > 1)")
         worded = self._docs.where(text_or_empty().rlike(NON_SPACE))
         keyed = worded.select(whole_row(), F.col("source").cast("string"), _order_key(self._seed))
-        n_copies = F.col("epochs") + F.when(F.col("key") <= F.col("last.key"), 1).otherwise(0)
-        counted = null_safe_join(keyed, lookup(cuts), ["source"]).where(n_copies > 0)
-        copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), n_copies)))
+        rows = null_safe_join(keyed, lookup(cuts), ["source"]).withColumn("n_left", F.col("last.extra"))
+        rows = _with_ties_in_turn(rows) if cuts.measures["n_ties"] else rows
+        n_copies = F.expr("epochs + if(key < last.key OR key = last.key AND n_left > 0, 1, 0)")
+        copies = rows.where(n_copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), n_copies)))
 
-        is_cut = F.expr("copy > epochs AND key = last.key AND last.extra < last.size")
-        beginning = _first_words(text_or_empty("row.text"), F.col("last.extra"))
+        is_cut = F.expr("copy > epochs AND key = last.key AND n_left < last.size")
+        beginning = _first_words(text_or_empty("row.text"), F.col("n_left"))
         row = F.col("row").withField("text", F.when(is_cut, beginning).otherwise(F.col("row.text")))
         if "n_chars" in self._docs.columns:
             n_chars = F.length(beginning).cast(self._docs.schema["n_chars"].dataType)
@@ -112,6 +115,15 @@ def _with_words_before(rows: DataFrame, order: Sequence[str], n_ranges: int) ->
     return joined.withColumn("before", F.col("before") + F.col("offset")).drop("offset")
 
 
+def _with_ties_in_turn(rows: DataFrame) -> DataFrame:
+    """Where a budget ends among repeated rows, each has ``n_left`` only what those before it haven't used."""
+    is_tied = F.expr("key <=> last.key")
+    places = named(size="last.size", range="spark_partition_id()", place="monotonically_increasing_id()")
+    tied = store(rows.where(is_tied).select("*", *places), n_ranges="max(range) + 1")
+    queued = _with_words_before(tied.frame, ["place"], tied.measures["n_ranges"])
+    return rows.where(~is_tied).union(queued.withColumn("n_left", F.expr("n_left - before")).select(rows.columns))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame | Mapping[str | None, float],
@@ -124,7 +136,8 @@ def plan_mix(
 
     No target exceeds ``max_epochs`` times its source; the excess goes to the other sources by weight. Each source
     then gives its target rounded to a whole word. A null source is a source like any other, and one without a
-    positive weight gives nothing. A null text has no words. Repeated rows each count, and other columns play no part.
+    positive weight gives nothing. A null text has no words, and one of any length is counted whole. Repeated rows
+    each count, other columns play no part, and an empty table gives an empty mix.
     """
     require_columns(docs, "doc_id", "text", "source")
     spark = docs.sparkSession

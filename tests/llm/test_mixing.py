@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -46,6 +48,40 @@ def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark)
     assert mixed.columns == docs.columns and words == Counter({row.doc_id: row.taken for row in amounts})
 
 
+def plain_targets(sizes, weights, max_epochs):
+    targets = {}
+    while open_sources := sizes.keys() - targets.keys():
+        level = (sizes.total() - sum(targets.values())) / sum(weights[source] for source in open_sources)
+        above = [source for source in open_sources if weights[source] * level > max_epochs * sizes[source]]
+        targets |= {one: min(weights[one] * level, max_epochs * sizes[one]) for one in above or open_sources}
+    return targets
+
+
+def test_the_mix_equals_a_plain_sort_and_cut(spark):
+    draw, weights = random.Random(2), {"a": 5, "b": 2, "c": 1, "d": 5, None: 2}
+    sources = draw.choices(list(weights), [2, 40, 150, 60, 20], k=400)
+    docs = documents(spark, [(at, prose(at, draw.randrange(90)), own, 0) for at, own in enumerate(sources)], SCHEMA)
+    shuffled = sorted(docs.selectExpr("shiftrightunsigned(xxhash64(7, doc_id, text), 2)", "doc_id", "text").collect())
+    lengths = {doc_id: len(words_of(text)) for _, doc_id, text in shuffled}
+    sizes = sum((Counter({sources[doc_id]: length}) for doc_id, length in lengths.items()), Counter())
+
+    expected = dict.fromkeys(lengths, 0)
+    for source, target in plain_targets(sizes, weights, 3).items():
+        budget, queue = round(target), cycle([doc_id for doc_id in lengths if sources[doc_id] == source])
+        while budget > 0:
+            doc_id = next(queue)
+            expected[doc_id] += min(budget, lengths[doc_id])
+            budget -= lengths[doc_id]
+    assert dict(plan_mix(docs, weights, seed=7).amounts().select("doc_id", "taken").collect()) == expected
+
+
+@pytest.mark.parametrize(("total_words", "lengths"), [(34, {10: 3, 4: 1}), (120, {10: 12}), (95, {10: 9, 5: 1})])
+def test_a_budget_that_ends_among_repeated_rows_is_met_to_the_word(spark, total_words, lengths):
+    docs = documents(spark, [(1, prose(1, 10), "a", 0)] * 9, SCHEMA)
+    mixed = plan_mix(docs, {"a": 1}, total_words=total_words).documents()
+    assert mixed.dtypes == docs.dtypes and Counter(len(words_of(row.text)) for row in mixed.collect()) == lengths
+
+
 def test_the_draw_follows_the_seed_and_not_the_partitions(spark):
     docs = corpus(spark, {"a": 200})
 
