@@ -37,6 +37,11 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# The ideographs U+4E00 to U+9F7F and the hiragana U+3041 to U+3096, in UTF-8.
+_EASTERN_LETTER = rb"(?:\xe4[\xb8-\xbf]|[\xe5-\xe8].|\xe9[\x80-\xbd]).|\xe3\x81[\x81-\xbf]|\xe3\x82[\x80-\x96]"
+# For texts without spaces: between a letter and a digit, a full stop or a comma.
+_AFTER_LETTERS = b"(?:(?<=[A-Za-z])|(?<=%b))(?=%b)" % (_EASTERN_LETTER, "[0-9.,]|、|。|，".encode())
+
 
 class Encoder:
     """Cuts texts into segments, and encodes those in batches of about equal bytes."""
@@ -86,11 +91,14 @@ class SentencePieceEncoder(Encoder):
 
 
 class JsonEncoder(Encoder):
-    def __init__(self, content: bytes, boundary: bytes | None) -> None:
+    def __init__(self, content: bytes, boundary: bytes | None, *unspaced: bytes) -> None:
+        """The ``unspaced`` boundaries could fall inside an added token with digits or characters beyond ASCII."""
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.boundary = re.compile(boundary) if boundary else None
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        is_plain = added.isascii() and not any(map(str.isdigit, added))
+        self.boundary = re.compile(b"|".join([boundary, *(unspaced if is_plain else ())])) if boundary else None
 
     def _encode_strings(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -108,7 +116,7 @@ class WordEncoder(JsonEncoder):
     _LATIN = [letter for letter in map(chr, range(0x100)) if letter.isalpha()]
 
     def __init__(self, content: bytes) -> None:
-        super().__init__(content, rb"\s")
+        super().__init__(content, rb"\s", _AFTER_LETTERS, rb"(?=[0-9])")
         self._memo: dict[bytes, bytes] = {}
         # A word of Latin letters is normalised letter by letter and never split, so it can go straight to the model.
         self._bare_model = Tokenizer(self._tokenizer.model)
@@ -185,7 +193,8 @@ def load_encoder(suffix: str, content: bytes) -> Encoder:
     if normalizer.get("normalizers") == _WORD_NORMALIZERS and splitter.get("pretokenizers") == _WORD_SPLITTERS:
         return WordEncoder(content)
     is_byte_level = not normalizer and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return JsonEncoder(content, rb"(?<=[A-Za-z])(?= )" if is_byte_level else None)
+    unspaced = () if splitter.get("add_prefix_space") else (_AFTER_LETTERS,)
+    return JsonEncoder(content, rb"(?<=[A-Za-z])(?= )" if is_byte_level else None, *unspaced)
 
 
 def _is_self_contained(token: dict) -> bool:

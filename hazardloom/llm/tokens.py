@@ -41,7 +41,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, batch_bytes: int = BATCH_BY
 
     ``tokenizer`` is the path of a tokenizers ``.json`` or a SentencePiece ``.model`` file. Counts are those of the
     whole text without added special tokens; a null or empty text has none. Other columns are ignored. Texts are
-    encoded ``batch_bytes`` at a time, longer ones in segments, and only their lengths leave the Python worker.
+    encoded ``batch_bytes`` at a time, longer ones in segments, and only their lengths leave the Python worker. Texts
+    may have any length, but a single run of letters has no safe boundary and takes about 100 bytes of memory for each
+    of its own. An empty table gives an empty one.
     """
     encoder = _shipped(docs.sparkSession, tokenizer)
 
@@ -59,7 +61,7 @@ def token_pieces(
 
     The columns are ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece, the end id. Repeated rows each get their
-    own pieces, and other columns are ignored.
+    own pieces, and other columns are ignored. Long texts and empty tables fare as in ``count_tokens``.
     """
     encoder = _shipped(docs.sparkSession, tokenizer)
 

@@ -24,7 +24,7 @@ FILES = [TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     *"   \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003.,.,'!<|>_09²½aZsSéÉßªµÿ×İΣς\u0301\u0338\u212a東🙂\x00",
     *("'s", "'T", "'re", "The", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>", "▁"),
-    *(" J\u030c", " T\u0308"),
+    *(" J\u030c", " T\u0308", "京。", "京，", "、", "7\u20e3"),
 ]
 
 
@@ -47,6 +47,14 @@ def test_cutting_at_safe_boundaries_changes_no_id(name, batch_bytes):
     ] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("name", FILES[:2])
+@pytest.mark.parametrize("unit", ["東京，大阪。", "id,name,city,", "9f86d081884c7d65"])
+def test_a_long_text_without_spaces_is_cut_too(name, unit):
+    text, encoder = unit * 20_000, load_encoder.__wrapped__(".json", Path(tokenizer_file(name)).read_bytes())
+    assert max(map(len, encoder._cut(text.encode(), 1000))) < 1100
+    assert encoder.encode(pa.array([text]), with_ids=True, batch_bytes=1000)[1].tolist() == library(name)(text)
+
+
 def test_a_full_memo_forgets_words_and_stays_right():
     encoder, encode = WordEncoder(Path(tokenizer_file(TOKENIZER)).read_bytes()), library(TOKENIZER)
     encoder._MEMO_WORDS = 50
@@ -76,6 +84,7 @@ def test_a_piece_goes_to_the_tightest_bin_and_the_fullest_closes_first():
 
 def test_documents_can_be_read_back_from_their_sequences(spark):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(seed, 1 + seed**2 % 47) for seed in range(150))]
+    texts.append(prose(1, 20_000))
     pieces = token_pieces(documents(spark, enumerate(texts)), tokenizer_file(TOKENIZER), max_length=64, end_id=1)
     packed = pack_pieces(pieces, 64, open_bins=16, stream_pieces=200)
     sequences = {
