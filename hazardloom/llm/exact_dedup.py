@@ -142,6 +142,7 @@ def mark_copies(docs: DataFrame, carry: Sequence[str] = (), *, bucket_bytes: int
     Rows with identical texts are a group, in which null counts as empty. The row with the largest id is kept, and a
     null id is the smallest. Of rows that tie, such as repeated ones, exactly one is kept. Other columns are ignored.
     A task holds about ``bucket_bytes`` of text at a time, or sixteen texts if they are longer than that together.
+    Texts of any length are compared whole, and an empty table gives an empty one.
     """
     judged = _resolve(_records(docs, carry), bucket_bytes, only_kept=False)
     carried = [F.col(f"carried_{number}").alias(name) for number, name in enumerate(carry)]

@@ -70,7 +70,7 @@ def pack_pieces(
 
     A piece is a row with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is refused.
     Sequences are filled from 0 without gaps. Repeated rows are each placed, and ids may be null. The result doesn't
-    depend on how the input is partitioned.
+    depend on how the input is partitioned, and an empty table gives an empty one.
     """
     require_columns(pieces, "doc_id", "piece", "length")
     ship_package(pieces.sparkSession)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from hazardloom.llm.recipe import SCHEMAS
+from hazardloom.llm.recipe import SCHEMAS, TOKENIZER
 from hazardloom.plans.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, without_broadcasts
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, without_broadcasts
+from tests.llm.test_tokens import library
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -47,3 +49,19 @@ def test_a_stage_copes_with_nulls_repeated_rows_extra_columns_and_no_rows(spark,
     result = STAGES[name](spark, docs, small_dir)
     assert result.count() == n_rows and (name == "packing" or result.dtypes == docs.dtypes)
     assert STAGES[name](spark, docs.limit(0), small_dir).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [("quality_rules", {1, 2}), ("exact_dedup", {1, 2}), ("near_dedup", {1}), ("source_mix", {1, 2})],
+)
+def test_a_stage_keeps_very_long_texts_whole(spark, small_dir, name, ids):
+    texts = {at: f"{prose(1, 60_000)} end{at}" for at in (1, 2)}
+    docs = documents(spark, [(at, text, "en", "a", len(text)) for at, text in texts.items()], SCHEMAS["documents"])
+    assert bag(STAGES[name](spark, docs, small_dir), "doc_id", "text") == Counter((at, texts[at]) for at in ids)
+
+
+def test_a_very_long_text_is_packed_to_its_last_token(spark, small_dir):
+    text = prose(1, 60_000)
+    pieces = sorted(STAGES["packing"](spark, documents(spark, [(1, text)]), small_dir).collect())
+    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == [*library(TOKENIZER)(text), 1]
