@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that each start from a stored table.
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but the last return
-rows with the columns that they were given, extra ones included. Every stage turns an empty table into an empty one.
+rows with the columns that they were given, extra ones included. Every stage reads texts of any length whole, and turns
+an empty table into an empty one.
 """
 
 from __future__ import annotations
