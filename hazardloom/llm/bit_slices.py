@@ -20,7 +20,7 @@ _LOW_BITS = np.array([(1 << n) - 1 for n in range(65)], np.uint64)
 
 
 class PositionBitsets:
-    """The index of words that have ``length`` code points or one more. Word ``64 * i + j`` is bit ``j`` of lane ``i``."""
+    """The index of words of ``length`` code points or one more. Word ``64 * i + j`` is bit ``j`` of lane ``i``."""
 
     def __init__(self, words: pa.Array, length: int) -> None:
         sizes, numbers = pc.utf8_length(words).to_numpy().astype(np.int64), np.arange(len(words))

@@ -72,7 +72,7 @@ def _advance(best: np.ndarray, scores: np.ndarray, transitions: np.ndarray) -> n
 
 
 def _sweep(states: np.ndarray, start: np.ndarray, advance: Callable[[np.ndarray, int, Any], np.ndarray]) -> None:
-    """Fill ``states[step, ..., lane]``, where each follows from the one before and a lane's first from the last lane's end."""
+    """Fill ``states[step, ..., lane]``. Each follows from the one before, a lane's first from the last lane's end."""
     previous = np.repeat(start[..., None], states.shape[-1], axis=-1)
     for step in range(len(states)):
         previous = states[step] = advance(previous, step, slice(None))
@@ -204,7 +204,9 @@ def _gold_labels(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: tuple[s
 class _Batch:
     """Labelled texts that one step learns from. Their lines are independent runs."""
 
-    def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], kinds: tuple[str, ...], numbers: dict) -> None:
+    def __init__(
+        self, texts: Sequence[str], spans: Sequence[Sequence[Span]], kinds: tuple[str, ...], numbers: dict
+    ) -> None:
         tokens, n_labels = tokenize(pa.array(texts, pa.large_string())), 2 * len(kinds) + 1
         self._evidence, self._labels = _Evidence(tokens, numbers, may_add=True), _gold_labels(tokens, spans, kinds)
         self._labels[self._evidence.is_break] = _OUTSIDE
@@ -218,7 +220,8 @@ class _Batch:
     def gradient(self, parameters: np.ndarray, barred: np.ndarray) -> np.ndarray:
         """Of the negative log-likelihood. The transitions are the last rows of the parameters."""
         rows, n_labels, gradient = self._rows, len(barred), np.zeros_like(parameters)
-        errors, expected = marginals(self._evidence.scores(parameters)[rows], parameters[-n_labels:] + barred, self._runs)
+        scores = self._evidence.scores(parameters)[rows]
+        errors, expected = marginals(scores, parameters[-n_labels:] + barred, self._runs)
         errors[np.arange(len(rows)), self._labels[rows]] -= 1
         gradient[-n_labels:] = expected - self._seen
         self._evidence.add_gradient(gradient, rows, errors)

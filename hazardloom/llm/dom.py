@@ -28,7 +28,8 @@ CUE_WORDS = {
 CUE_BITS = {group: 1 << number for number, group in enumerate(CUE_WORDS)}
 # The cue words that are also ordinary subjects, and so turn up in the names of an article's own sections.
 TOPIC_WORDS = frozenset(
-    "discussion responses feedback reply side rail social share sharing follow related popular legal search form notice "
+    "discussion responses feedback reply side rail social share sharing follow related popular legal "
+    "search form notice "
     "alert consent brand bottom navigation menu modal links".split()
 )
 # Further bits: a cue word is no topic; a cue stands in a tag, class or role, and not only in an id; an element has a
@@ -197,7 +198,8 @@ class _PageReader:
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                node = self._forest.add(TEXT, self._stack[-1].block, self._run_cues, text, min(self._run_links, len(text)))
+                n_linked = min(self._run_links, len(text))
+                node = self._forest.add(TEXT, self._stack[-1].block, self._run_cues, text, n_linked)
                 if self._glue is not None:
                     self._forest.glue[node] = self._glue
             self._start_run()
@@ -231,14 +233,17 @@ class _PageReader:
             node = self._forest.add(tag, top.block, cues | _tag_cues(tag))
             self._stack.append(_Open(tag, node, is_hidden, top.is_link, is_block=True))
         else:
-            self._stack.append(_Open(tag, top.block, is_hidden, top.is_link or tag == "a", top.cues | cues | _tag_cues(tag)))
+            is_link = top.is_link or tag == "a"
+            self._stack.append(_Open(tag, top.block, is_hidden, is_link, top.cues | cues | _tag_cues(tag)))
 
     def _end_tag(self, tag: str) -> None:
         places = self._places.get(tag)
         if not places:
             if tag == "p":
                 self._end_run()
-        elif (opened := self._stack[places[-1]]).is_block or tag in _NEVER_PROSE or opened.block == self._stack[-1].block:
+        elif (
+            (opened := self._stack[places[-1]]).is_block or tag in _NEVER_PROSE or opened.block == self._stack[-1].block
+        ):
             self._close_from(places[-1])
 
     def _close_from(self, place: int) -> None:

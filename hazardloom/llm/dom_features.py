@@ -106,7 +106,8 @@ class _Features:
         own = [*self._has_cue.values(), self._is_marginal, self._is_a["text"], self._has_headline]
         within = [tree.above(is_kind) > 0 for name, is_kind in self._is_a.items() if name not in ("text", "root")]
         own.append(self._has_cue["content"][tree.parents[self._holder]])
-        own += [self._may_be_topic, tree.above(self._may_be_topic), self._has_mark["classed"], self._has_mark["unknown"]]
+        own += [self._may_be_topic, tree.above(self._may_be_topic)]
+        own += [self._has_mark["classed"], self._has_mark["unknown"]]
         own += [self._cues & bit > 0 for bit in HASHED_BITS]
         return [*own, *within, *self._inherited.values(), tree.above(self._is_marginal), self._n_firmly_marginal]
 
@@ -147,8 +148,10 @@ class _Features:
         family, kinds = tree.parents[holder], tree.parents * (len(_TAG_GROUPS) + 1) + self._groups
         # Things that are appended to an article stand in a named box after its own paragraphs.
         paragraphs = tree.of_children(self._is_a["paragraph"])[tree.parents]
-        is_last = tree.between(self._own_prose * (self._n_firmly_marginal == 0), tree.ends, tree.ends[tree.parents]) == 0
-        is_box = self._has_mark["unknown"] & ~self._has_cue["content"] & (tree.ends - tree.nodes > 2) & ~self._has_headline
+        plain_prose = self._own_prose * (self._n_firmly_marginal == 0)
+        is_last = tree.between(plain_prose, tree.ends, tree.ends[tree.parents]) == 0
+        is_oddly_named = self._has_mark["unknown"] & ~self._has_cue["content"]
+        is_box = is_oddly_named & (tree.ends - tree.nodes > 2) & ~self._has_headline
         is_appended = is_box & is_last & self._has_mark["classed"] & (self._groups == len(_TAG_GROUPS))
         return [
             tree.above(is_appended * paragraphs),

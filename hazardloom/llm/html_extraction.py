@@ -25,7 +25,7 @@ BLOCK_SEPARATOR = "\n\n"
 
 
 def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
-    """A node is labelled as main if one of the text runs in it is a block of its page's main text, or its part of one."""
+    """A node is labelled as main if one of its text runs is a block of its page's main text, or its part of one."""
     forest = parse_pages([page for page, _ in examples])
     wanted = [{" ".join(block.split()) for block in text.split(BLOCK_SEPARATOR)} - {""} for _, text in examples]
     pages = np.cumsum(np.array(forest.parents) < 0) - 1

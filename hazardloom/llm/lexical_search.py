@@ -72,7 +72,9 @@ def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), np.diff(np.searchsorted(starts, offsets))
 
 
-def _index_entries(scoring: Bm25, n_docs: int, n_terms: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_entries(
+    scoring: Bm25, n_docs: int, n_terms: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for docs in (batch[rows] for batch in batches for rows in by_bytes(batch["text"], BATCH_BYTES)):
         terms, lengths = _split_terms(docs["text"])
         if not len(terms):
@@ -148,15 +150,15 @@ class SketchIndex:
 
         A score adds up impact times weight over the distinct terms of the item's whole ``text``. The weight of a term
         in ``df`` of ``N`` documents is ``1000 * ln((2 * N + 2) / (2 * df + 1))``, rounded down. Ties go to the smaller
-        id, and a null id comes last. Repeated items and items with a null id are each ranked; one with a null text or no
-        known term gets no rows, as all do if the index is empty. Other columns are ignored. ``block_terms`` bounds
+        id, and a null id comes last. Repeated items and items with a null id are each ranked; one with a null text or
+        no known term gets no rows, as all do if the index is empty. Other columns are ignored. ``block_terms`` bounds
         what is broadcast for one pass over the index, and doesn't change results.
         """
         require_columns(items, "item_id", "text")
         if top < 1:
             raise ValueError("top must be at least 1.")
         spark, terms = items.sparkSession, F.array_distinct(index_words(F.make_valid_utf8(text_or_empty())))
-        queries = store(items.select("item_id", terms.alias("terms"), F.monotonically_increasing_id().alias("query_no")))
+        queries = store(items.select("item_id", terms.alias("terms"), *named(query_no="monotonically_increasing_id()")))
         found = [self._search_block(block, top) for block in _in_blocks(self._weighted(queries.frame), block_terms)]
         hits = reduce(DataFrame.union, found, small_table(spark, [], f"{_HITS}, rank int"))
         ids = queries.narrowed(queries.frame.drop("terms"))

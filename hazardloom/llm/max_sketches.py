@@ -45,7 +45,7 @@ def fold(hashes: np.ndarray, impacts: np.ndarray, n_terms: np.ndarray) -> pa.Arr
 
 @dataclass(frozen=True)
 class QueryBlock:
-    """Queries as weighted terms. Query ``i`` has the entries from ``offsets[i]``, whose ``terms`` index ``vocabulary``."""
+    """Queries as weighted ``terms``, which index ``vocabulary``. Those of query ``i`` begin at ``offsets[i]``."""
 
     numbers: np.ndarray
     offsets: np.ndarray
@@ -105,7 +105,7 @@ class TopDocuments:
         self.n_rescored = 0
 
     def offer(self, docs: pa.RecordBatch) -> None:
-        """Rescore documents by falling bound, in growing strides. One whose bound ties the threshold may win by its id."""
+        """Rescore documents by falling bound, in growing strides. One that can tie the threshold may win by its id."""
         bounds, exact = self._queries.upper_bounds(docs["sketch"]), _ExactScores(self._queries, docs)
         lacks_id, ids = docs["doc_id"].is_null().to_numpy(zero_copy_only=False), docs["doc_id"].fill_null(0).to_numpy()
         query, doc = np.nonzero(bounds >= self._thresholds[:, None])
@@ -128,7 +128,8 @@ class TopDocuments:
     def result(self) -> pa.RecordBatch:
         """``query_no, doc_id, score``."""
         query, score, lacks_id, ids = (np.ascontiguousarray(self._hits[name]) for name in _HIT.names)
-        return pa.record_batch({"query_no": self._queries.numbers[query], "doc_id": pa.array(ids, mask=lacks_id), "score": score})
+        doc_id = pa.array(ids, mask=lacks_id)
+        return pa.record_batch({"query_no": self._queries.numbers[query], "doc_id": doc_id, "score": score})
 
 
 def _places(ordered: np.ndarray) -> np.ndarray:

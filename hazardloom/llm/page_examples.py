@@ -170,12 +170,15 @@ class _PageMaker:
         subject = self._draw.choice((word(self._draw), *[self._draw.choice(sorted(TOPIC_WORDS))] * 3))
         name = subject + self._maybe(0.5, lambda: f"-{word(self._draw)}")
         inner = self._maybe(0.8, lambda: self._kept("h2", f"{self._label()}s")) + self._passage(tag, 3)
-        element, attribute = self._draw.choice((("section", "id"), ("section", "id"), ("section", "class"), ("div", "id")))
+        namings = ("section", "id"), ("section", "id"), ("section", "class"), ("div", "id")
+        element, attribute = self._draw.choice(namings)
         return _element(element, inner, f' {attribute}="{name}"')
 
     def _unnamed_comments(self) -> str:
         """Comments under a name that is in no list, as in another language."""
-        remark = self._draw.choice((lambda: _element("p", self._prose(3)), lambda: self._comment().replace("class", "lang")))
+        remark = self._draw.choice(
+            (lambda: _element("p", self._prose(3)), lambda: self._comment().replace("class", "lang"))
+        )
         inner = self._maybe(0.5, self._heading) + self._several(1, 4, remark)
         return _element("div", inner, f' class="{word(self._draw)}x"')
 

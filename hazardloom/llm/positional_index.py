@@ -86,7 +86,7 @@ class PositionalIndex:
         return whole.selectExpr("phrase_id", "doc_no", "doc_id", "start", "start + length + reached.shift AS stop")
 
     def _probes(self, words: Stored, slop: int) -> Stored:
-        """Each phrase's rarest ``term`` at its ``offset``, and the next rarest, its ``partner``, at each possible ``gap``.
+        """Each phrase's rarest ``term`` at its ``offset``, and the next rarest as its ``partner`` at each ``gap``.
 
         A single word is its own partner. A phrase with a word that no document has gets no probe.
         """
@@ -96,7 +96,10 @@ class PositionalIndex:
             *named(rarest="sort_array(collect_list(struct(count, offset, term)))")
         )
         pairs = ordered.where("size(rarest) = length").selectExpr(
-            "phrase_id", "rarest[0] AS one", "rarest[least(1, length - 1)] AS two", "two.offset - one.offset AS least_gap"
+            "phrase_id",
+            "rarest[0] AS one",
+            "rarest[least(1, length - 1)] AS two",
+            "two.offset - one.offset AS least_gap",
         )
         gaps = f"explode(sequence(least_gap, least_gap + int(sign(least_gap)) * {slop})) AS gap"
         return store(pairs.selectExpr("phrase_id", "one.term", "one.offset", "two.term AS partner", gaps))

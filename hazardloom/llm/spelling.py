@@ -46,7 +46,7 @@ def letter_runs(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTE
 
 
 def count_words(occurrences: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
-    """The vocabulary ``word, n`` of a table with a row for each occurrence. Short words have too many chance neighbours."""
+    """The vocabulary ``word, n`` of a table with a row per occurrence. Short words have too many chance neighbours."""
     require_columns(occurrences, "word")
     counted = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     return counted.where(F.col("n") >= min_count)
@@ -64,7 +64,8 @@ def _blocks(words: DataFrame, block_words: int) -> Iterator[DataFrame]:
     """Tables of entries, each a word in a block. Only the alphabet bounds a block whose span is a single position."""
     lengths = words.selectExpr("word", "n", "explode(array(length(word), length(word) - 1)) AS length")
     entries = _halved(lengths.selectExpr("*", "0 AS low", "length AS high"))
-    while (crowded := store(entries.where("high - low > 1").groupBy(_BLOCK).count().where(f"count > {block_words}"))).n_rows:
+    is_crowded = f"count > {block_words}"
+    while (crowded := store(entries.where("high - low > 1").groupBy(_BLOCK).count().where(is_crowded))).n_rows:
         counted = attach(entries, crowded, _BLOCK, "left")
         yield counted.where("count IS NULL").drop("count")
         entries = store(_halved(counted.where("count IS NOT NULL"))).frame
@@ -104,15 +105,18 @@ def _best_neighbours(entries: pa.Table, length: int) -> pa.RecordBatch:
     order = np.lexsort((pc.rank(words).to_numpy()[other], -counts[other], one))
     found, firsts, n_near = np.unique(one[order], return_index=True, return_counts=True)
     best = other[order[firsts]]
-    return pa.record_batch({"word": words.take(found), "n_near": n_near, "near": words.take(best), "near_n": counts[best]})
+    columns = [words.take(found), n_near, words.take(best), counts[best]]
+    return pa.record_batch(columns, ["word", "n_near", "near", "near_n"])
 
 
 def _with_forms(words: Stored, ratio: int, block_words: int) -> DataFrame:
     spark, n_entries = words.frame.sparkSession, 4 * words.n_rows
-    entries = reduce(DataFrame.union, _blocks(words.frame, fair_share(spark, n_entries, _LEAST_BLOCK_WORDS, block_words)))
+    most_words = fair_share(spark, n_entries, _LEAST_BLOCK_WORDS, block_words)
+    entries = reduce(DataFrame.union, _blocks(words.frame, most_words))
     ship_package(spark)
     dealt = entries.repartition(max(shuffle_partitions(spark), n_entries // _TASK_ENTRIES), *_BLOCK)
-    found = dealt.sortWithinPartitions(_BLOCK).mapInArrow(_search_blocks, "word string, n_near long, near string, near_n long")
+    neighbours = "word string, n_near long, near string, near_n long"
+    found = dealt.sortWithinPartitions(_BLOCK).mapInArrow(_search_blocks, neighbours)
     best = "min(if(near IS NULL, NULL, struct(-near_n AS rarity, near)))"
     summed = (
         words.frame.unionByName(found, allowMissingColumns=True)

@@ -98,13 +98,17 @@ def _grow(shapes: DataFrame, settings: TemplateSettings) -> Stored:
     # A flag for each level up to the last named one, so that a shape can look its levels up in constant time.
     lone = "sort_array(collect_list(if(is_alone, level, NULL)))"
     runs = kept.frame.groupBy("node").agg(*named(fork="min(if(is_alone, NULL, level))", lone=lone))
-    flags = "flatten(transform(lone, (at, i) -> array_append(array_repeat(false, at - coalesce(get(lone, i - 1), -1) - 1), true)))"
+    skipped = "array_repeat(false, at - coalesce(get(lone, i - 1), -1) - 1)"
+    flags = f"flatten(transform(lone, (at, i) -> array_append({skipped}, true)))"
     ahead = attach(nodes, store(runs.selectExpr("node", "fork", f"{flags} AS is_lone")), ["node"], "left")
     forks = kept.narrowed(kept.frame.selectExpr("node", "level AS fork", "segment", "true AS is_named"))
-    placed = attach(ahead.withColumn("segment", F.expr("get(split(shape, '/'), fork)")), forks, ["node", "fork", "segment"], "left")
-    labels = "transform(split(shape, '/'), (own, at) -> if(if(at = fork, is_named, get(is_lone, at)), '/' || own, '/*'))"
+    at_fork = ahead.withColumn("segment", F.expr("get(split(shape, '/'), fork)"))
+    placed = attach(at_fork, forks, ["node", "fork", "segment"], "left")
+    keeps_name = "if(at = fork, is_named, get(is_lone, at))"
+    labels = f"transform(split(shape, '/'), (own, at) -> if({keeps_name}, '/' || own, '/*'))"
     reached = "least(fork, n_levels)"
-    longer = {"template": f"template || array_join(slice({labels}, depth + 2, {reached} - depth), '')", "depth": reached}
+    added = f"array_join(slice({labels}, depth + 2, {reached} - depth), '')"
+    longer = {"template": f"template || {added}", "depth": reached}
     grown = placed.withColumns({name: F.expr(formula) for name, formula in longer.items()})
     return store(grown.select(shapes.columns), n_open="count_if(depth < n_levels)")
 

@@ -49,7 +49,8 @@ def reported(report):
 def test_phrases_of_few_distinct_words_are_found_wherever_they_begin(spark, slop):
     draw = random.Random(slop)
     rows = [(at, " ".join(draw.choices("abcd", [8, 4, 2, 1], k=draw.randrange(40)))) for at in range(40)]
-    phrases = [*enumerate(draw.choices("abcd", k=1 + at % 5) for at in range(30)), (90, ["a", "absent"]), (91, ["a"] * 4)]
+    phrases = list(enumerate(draw.choices("abcd", k=1 + at % 5) for at in range(30)))
+    phrases += [(90, ["a", "absent"]), (91, ["a"] * 4)]
     table = small_table(spark, [*phrases, (92, []), (93, None)], "phrase_id int, words array<string>")
     expected = Counter(
         (number, doc_id, *span)
@@ -73,7 +74,8 @@ def test_overlaps_of_odd_rows_equal_brute_force(spark, may_broadcast):
         *[f"{prose(4, 5)} {answer}"] * 12,
     ]
     rows = [*enumerate(texts), (None, answer), (None, "clean"), (7, answer), (7, answer)]
-    items = [(10, question), (9, answer), (9, "ONE two"), (None, answer), (3, None), (4, "?!"), (5, "東京 🙂"), (10, question)]
+    items = [(10, question), (9, answer), (9, "ONE two"), (None, answer)]
+    items += [(3, None), (4, "?!"), (5, "東京 🙂"), (10, question)]
     session = spark if may_broadcast else without_broadcasts(spark)
     report = find_contamination(documents(session, rows), documents(session, items, ITEMS))
     assert Counter(reported(report)) == Counter(overlaps(rows, items, 10))

@@ -49,7 +49,8 @@ LAYOUTS = {
     "foreign comments": f"<article><h1>{TITLE}</h1>{BODY}<div class=kommentare><p>{OTHER}<p>Danke!</div></article>",
     "foreign replies": f"""<article><h1>{TITLE}</h1>{BODY}<div class=reacties><h3>Reacties</h3>
         <div><b>Kim</b><p>{OTHER}</div><div><b>Sam</b><p>{OTHER}</div></div></article>""",
-    "inline advert": f"<article><h1>{TITLE}</h1>{BODY.replace(' ', ' <span class=advert>Buy now!</span> ', 1)}</article>",
+    "inline advert": f"""<article><h1>{TITLE}</h1>
+        {BODY.replace(' ', ' <span class=advert>Buy now!</span> ', 1)}</article>""",
     "custom element": f"<article><h1>The <relative-time>harbour</relative-time> reopens</h1>{BODY}</article>",
 }
 
@@ -194,8 +195,10 @@ def test_templates_and_verdicts_equal_those_of_a_plain_tree(spark):
         segments = [draw.choice(own) for own in choices][: draw.randint(0, 9)]
         chance = 0.1 + 0.4 * ("tag" in segments) + 0.45 * ("feed" in segments)
         pages.append((page_id, segments, draw.random() < chance if page_id % 5 else None))
-    grown = list(plain_templates([(at, [re.sub("[0-9]+", "{n}", one) for one in own], label) for at, own, label in pages]))
-    labelled, junk = (Counter(template for _, template, label in grown if label in own) for own in ((True, False), (True,)))
+    shaped = [(at, [re.sub("[0-9]+", "{n}", one) for one in own], label) for at, own, label in pages]
+    grown = list(plain_templates(shaped))
+    labelled = Counter(template for _, template, label in grown if label is not None)
+    junk = Counter(template for _, template, label in grown if label)
     purity = {own: (junk[own] + 5 * junk.total() / labelled.total()) / (labelled[own] + 5) for own in labelled}
     expected = Counter((at, own, "block" if purity.get(own, 0) >= 0.7 else "allow") for at, own, _ in grown)
 

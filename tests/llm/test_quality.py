@@ -66,7 +66,8 @@ def test_a_good_text_stays_even_if_its_untrusted_copies_are_a_third_of_the_corpu
 def test_scores_and_verdicts_equal_a_plain_count_of_the_distinct_texts(spark):
     junk = [prose(seed, 70).replace(" ", " $$$ ") for seed in range(50, 55)]
     rows = [*enumerate([*(prose(seed % 30, 70) for seed in range(40)), *junk, *ODD_TEXTS, prose(31, 70).upper()])]
-    rows += [(None, prose(31, 70)), (None, prose(32, 70)), (3, prose(33, 70)), (900, junk[0]), *[(901, prose(34, 70))] * 2]
+    rows += [(None, prose(31, 70)), (None, prose(32, 70)), (3, prose(33, 70)), (900, junk[0])]
+    rows += [(901, prose(34, 70))] * 2
     tokens = {text: tuple(re.findall(r"[^\W_]+|(?:[^\w \t-\r]|_)+", (text or "").lower())) for _, text in rows}
     grams = {own: [*zip(own, strict=True), *zip(own, own[1:], strict=False)] for own in tokens.values()}
     listed = small_table(spark, [(gram,) for gram in set(chain(*grams.values()))], "gram array<string>")
@@ -76,7 +77,9 @@ def test_scores_and_verdicts_equal_a_plain_count_of_the_distinct_texts(spark):
         for sequences in (grams, {tokens[text] for doc_id, text in rows if doc_id in range(3, 36)})
     )
     ratios = {own: math.log((trusted[own] + 10) / (raw[own] * trusted.total() / raw.total() + 10)) for own in raw}
-    scores = {text: sum(ratios[bucket[gram]] for gram in grams[own]) / max(len(grams[own]), 1) for text, own in tokens.items()}
+    scores = {
+        text: sum(ratios[bucket[gram]] for gram in grams[own]) / max(len(grams[own]), 1) for text, own in tokens.items()
+    }
 
     docs = documents(without_broadcasts(spark), rows)
     model = fit_ngram_ratios(docs, docs.where("doc_id BETWEEN 3 AND 35"), n_buckets=500)

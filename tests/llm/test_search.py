@@ -26,7 +26,8 @@ def ranking(rows, items, top, scoring=Bm25()):
     def score(terms, own):
         norm = 100 - scoring.b + scoring.b * own.total() * len(docs) // n_terms
         weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[term] + 1))) for term in terms}
-        return sum(weights[term] * (10**9 * own[term] // (1000 * own[term] + scoring.k1 * norm)) for term in terms & set(own))
+        impacts = {term: 10**9 * own[term] // (1000 * own[term] + scoring.k1 * norm) for term in terms & set(own)}
+        return sum(weights[term] * impact for term, impact in impacts.items())
 
     for item_id, text in items:
         scored = [(-score(set(terms_of(text)), own), doc_id is None, doc_id) for doc_id, own in docs]
@@ -51,7 +52,8 @@ def test_a_saved_index_ranks_alike_in_blocks_of_queries_and_with_merging_in_step
     monkeypatch.setattr(lexical_search, "_FAN_IN", 1)
     (rows, items), session, scoring = odd_corpus(), without_broadcasts(spark), Bm25(k1=12, b=75)
     SketchIndex.build(documents(session, rows), scoring).save(str(tmp_path / "index"))
-    found = SketchIndex.load(session, str(tmp_path / "index")).search(documents(session, items, ITEMS), 3, block_terms=40)
+    reloaded = SketchIndex.load(session, str(tmp_path / "index"))
+    found = reloaded.search(documents(session, items, ITEMS), 3, block_terms=40)
     assert bag(found, "*") == Counter(ranking(rows, items, 3, scoring))
 
 
@@ -65,7 +67,9 @@ def test_sketches_never_underrate_and_spare_most_exact_scores():
     queries = {number: vector(12, 9000) for number in range(20)}
     terms, impacts = pa.array(map(list, docs)), pa.array([list(own.values()) for own in docs])
     sketches = fold(word_hashes(terms.flatten())[0], impacts.flatten().to_numpy(), terms.value_lengths().to_numpy())
-    exact = np.array([[sum(w * own.get(term, 0) for term, w in query.items()) for own in docs] for query in queries.values()])
+    exact = np.array(
+        [[sum(w * own.get(term, 0) for term, w in query.items()) for own in docs] for query in queries.values()]
+    )
     assert (QueryBlock.of(queries).upper_bounds(sketches) >= exact).all()
 
     best = TopDocuments(QueryBlock.of(queries), 5)

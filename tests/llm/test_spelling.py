@@ -54,7 +54,8 @@ def test_forms_and_roots_equal_those_of_all_pairs(spark, block_words):
     words += ["sharedstem" + "".join(draw.choices("ab", k=draw.randint(7, 9))) for _ in range(250)]
     rows = [(word, draw.choice((1, 2, 10, 20, 200, 2000))) for word in words]
     rows += [("chain" + "s" * step, 10**step) for step in range(12)]
-    rows += [("x" * 3000, 20), ("x" * 3001, 2), ("x" * 1500 + "y" + "x" * 1499, 3), ("tie", 1), ("tiz", 10), ("tié", 10)]
+    rows += [("x" * 3000, 20), ("x" * 3001, 2), ("x" * 1500 + "y" + "x" * 1499, 3)]
+    rows += [("tie", 1), ("tiz", 10), ("tié", 10)]
     counts = Counter()
     for word, n in rows:
         counts[word] += n
