@@ -22,7 +22,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 class Around(NamedTuple):
-    """A total of one block, and its sums over the others in time order. Those that share the block's tie stand apart."""
+    """A total of one block, and its sums over the others in time order. Those that share its tie stand apart."""
 
     earlier: np.ndarray
     tied_before: np.ndarray

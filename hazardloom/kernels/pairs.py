@@ -48,11 +48,15 @@ def count_pairs(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weig
     return np.array([comparable, concordant, tied], dtype=np.result_type(weight, np.int64))
 
 
-def count_pairs_across_times(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def count_pairs_across_times(
+    duration: np.ndarray, event: np.ndarray, score: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
     """What the order of the durations adds to the counts that the points would have at a single duration."""
     return count_pairs(duration, event, score, weight) - count_pairs(np.zeros_like(duration), event, score, weight)
 
 
-def count_pairs_across_scores(duration: np.ndarray, event: np.ndarray, score: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def count_pairs_across_scores(
+    duration: np.ndarray, event: np.ndarray, score: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
     """What the order of the scores adds to the counts that the points would have with a single score."""
     return count_pairs(duration, event, score, weight) - count_pairs(duration, event, np.zeros_like(score), weight)

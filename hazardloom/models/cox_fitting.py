@@ -158,7 +158,8 @@ def _block_sums(requests: Sequence[Request], block: Block) -> list[list[RiskSums
     for request, totals in zip(requests, scans, strict=True):
         places, values = request.design.centred(block)
         values /= request.design.scale
-        around = Surroundings(totals.later[1:], block.tie, totals.tied[1:], int(totals.tied[0]), int(totals.tied_before[0]))
+        tied_rows = int(totals.tied[0]), int(totals.tied_before[0])
+        around = Surroundings(totals.later[1:], block.tie, totals.tied[1:], *tied_rows)
         weights = block.labels[places].T if request.weighted else None
         outcomes = (block.duration[places], block.event[places])
         results.append([sum_risk_sets(values, *outcomes, request.points, around, request.with_information, weights)])
@@ -294,7 +295,8 @@ def _fit_on_working_sets(
     precise: bool,
 ) -> list[list[CoxFit]]:
     """As ``_fit_in_step`` for one penalty, but only gradients are ever summed for all features."""
-    sets = [_WorkingSet(design, *penalties, start, most_features) for design, start in zip(designs, starts, strict=True)]
+    (penalty,) = penalties
+    sets = [_WorkingSet(design, penalty, start, most_features) for design, start in zip(designs, starts, strict=True)]
     pending = sets
     for _ in range(_MAX_WORKING_SETS):
         slopes = evaluate(blocks, [Request(own.design, own.point[None], with_information=False) for own in pending])

@@ -51,7 +51,8 @@ def proportional_hazards_test(model: CoxModel, table: FeatureTable, alpha: float
         spread = times.measures[f"{name}_2"] - n_events * mean**2
         scaled = np.zeros(len(residuals))
         with np.errstate(invalid="ignore"):
-            scaled[fit.estimated] = n_events * (fit.covariance @ residuals[fit.estimated]) ** 2 / fit.covariance.diagonal()
+            shifts = fit.covariance @ residuals[fit.estimated]
+            scaled[fit.estimated] = n_events * shifts**2 / fit.covariance.diagonal()
         for feature, value, error in zip(model.features, scaled.tolist(), fit.standard_errors, strict=True):
             results.append((feature, name, value / spread if error and times.n_rows > 1 else None))
     tests = small_table(rows.sparkSession, results, "feature string, time_transform string, chi2 double")

@@ -72,7 +72,9 @@ class Cohort:
     shared_ids: DataFrame | None = None
 
     @classmethod
-    def match(cls, outcomes: DataFrame, expression: DataFrame | Expression, *, primary_tumor_only: bool = True) -> Cohort:
+    def match(
+        cls, outcomes: DataFrame, expression: DataFrame | Expression, *, primary_tumor_only: bool = True
+    ) -> Cohort:
         """The patients that have both an outcome and a profile, matched as exact text. There may be none.
 
         Profiles are picked as ``pick_profiles`` does; without ``primary_tumor_only``, from all sample types.

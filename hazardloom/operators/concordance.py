@@ -162,7 +162,8 @@ def _recut(tasks: DataFrame, by: Sequence[str], most_rows: int) -> Iterator[Data
             return
         # The window has a row for each task that is too large, not for each point.
         parent = f"{n_parents}L + row_number() OVER (PARTITION BY _size > 0 ORDER BY {quoted_list(keys)})"
-        found = attach(tasks, large, keys).groupBy(*keys, "_size").agg(*named(**cuts)).withColumn("_parent", F.expr(parent))
+        measured = attach(tasks, large, keys).groupBy(*keys, "_size").agg(*named(**cuts))
+        found = measured.withColumn("_parent", F.expr(parent))
         marked, n_parents = attach(tasks, found, keys, "left"), n_parents + large.n_rows
         yield marked.where("_parent IS NULL").select(tasks.columns)
         tasks = _subtasks(marked.where("_parent IS NOT NULL"), by)

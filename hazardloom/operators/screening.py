@@ -28,7 +28,9 @@ _POOLED = {
     "min_value": "min(min_value)",
     "max_value": "max(max_value)",
     "mean_value": "try_divide(sum(n_values * mean_value), sum(n_values))",
-    "sample_variance": "try_divide(if(min(min_value) < 0, sum(_plain_squares), sum(_other_squares)), sum(n_values) - 1)",
+    "sample_variance": (
+        "try_divide(if(min(min_value) < 0, sum(_plain_squares), sum(_other_squares)), sum(n_values) - 1)"
+    ),
 }
 
 
@@ -66,7 +68,9 @@ def _logged(rule: FeatureRule) -> str:
     return f"log2(value + {double_literal(rule.pseudo_count)})"
 
 
-def feature_moments(cells: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = (), **more: str) -> DataFrame:
+def feature_moments(
+    cells: DataFrame, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = (), **more: str
+) -> DataFrame:
     """Counts, range, mean and sample variance of each feature's finite values, and any ``more``, in one aggregation."""
     variance, floor = "var_samp(value)", 0.0
     if rule.log_transform:

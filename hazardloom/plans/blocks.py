@@ -342,7 +342,9 @@ def _as_stretch(total: Callable[[Block], np.ndarray], block: Block) -> list[tupl
     return [(block.tie, total(block))]
 
 
-def _packed_stream(work: Callable[[Iterable[Block]], Any], n_each: int, blocks: Iterator[Block]) -> list[pa.RecordBatch]:
+def _packed_stream(
+    work: Callable[[Iterable[Block]], Any], n_each: int, blocks: Iterator[Block]
+) -> list[pa.RecordBatch]:
     first = next(blocks, None)
     return [] if first is None else [pack(first.number // n_each, work(chain([first], blocks)))]
 

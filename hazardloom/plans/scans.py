@@ -44,7 +44,8 @@ class Sides(NamedTuple):
         ((tie, own),) = self.own
 
         def total(stretch: Stretch, is_tied: bool) -> np.ndarray:
-            return sum((part for its, part in stretch if (tie is not None and its == tie) == is_tied), np.zeros_like(own))
+            parts = (part for its, part in stretch if (tie is not None and its == tie) == is_tied)
+            return sum(parts, np.zeros_like(own))
 
         earlier, later = (total(stretch, is_tied=False) for stretch in (self.before, self.after))
         return Around(earlier, total(self.before, is_tied=True), own, total(self.after, is_tied=True), later)

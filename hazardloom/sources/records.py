@@ -45,7 +45,7 @@ def _judged_lines(spark: SparkSession, paths: Sequence[str], separator: str, com
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, which counts from 1 through all files in order of their paths. The window has a row per split."""
+    """Add ``line_no``, from 1 through all files in order of their paths. The window has a row per split."""
     splits = lines.groupBy(*_SPLIT).agg(*named(size="count(1)", first_serial="min(serial)"))
     lines_before = "sum(size) OVER (PARTITION BY size > 0 ORDER BY file_path, split_start) - size"
     shifts = splits.select(*_SPLIT, *named(shift=f"{lines_before} - first_serial + 1"))
@@ -53,7 +53,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _scan(lines: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
-    """Add the ``sum`` or the ``max`` of a value that is never negative over all earlier lines of the file, or else 0."""
+    """Add the ``sum`` or ``max`` of a value that is never negative over all earlier lines of the file, or else 0."""
     totals = lines.groupBy(*_SPLIT).agg(*named(total=f"{aggregate}({value})"))
     carried = f"coalesce({aggregate}(total) OVER (PARTITION BY file_path ORDER BY split_start {_EARLIER}), 0)"
     within = f"coalesce({aggregate}({value}) OVER (PARTITION BY file_path, split_start ORDER BY line_no {_EARLIER}), 0)"
@@ -76,7 +76,9 @@ def _long_records(lines: DataFrame) -> DataFrame:
     return closing.selectExpr("explode(sequence(first_line, line_no)) AS line_no", "first_line")
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], separator: str = ",", comment: str | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, paths: Sequence[str], separator: str = ",", comment: str | None = None
+) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of every record, with its inner line breaks as they are.
 
     Lines end with a line feed; a carriage return before it stays in the text. ``line_no`` is that of the record's first

@@ -70,7 +70,9 @@ class TextTable(WideTable):
     rows: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: Sequence[str], separator: str = ",", comment: str | None = None) -> TextTable:
+    def read(
+        cls, spark: SparkSession, paths: Sequence[str], separator: str = ",", comment: str | None = None
+    ) -> TextTable:
         """Files with one and the same header, or folders of them. Nothing is trimmed, and empty lines are skipped.
 
         A short record is filled up with empty fields, and the fields beyond the header's are ignored.
@@ -96,13 +98,15 @@ class TextTable(WideTable):
 
     def select(self, features: Sequence[str] = (), **columns: str) -> DataFrame:
         numbers = f"transform({array_literal(self.places(features), 'int')}, at -> {number_sql('own[at]')})"
-        return self.rows.selectExpr(*self._columns(columns), f"transform(array(fields), own -> {numbers})[0] AS features")
+        vector = f"transform(array(fields), own -> {numbers})[0] AS features"
+        return self.rows.selectExpr(*self._columns(columns), vector)
 
     def cells(self, features: Sequence[str], **columns: str) -> DataFrame:
         wanted = dict(zip(self.places(features), features, strict=True))
         labels = texts_literal(map(wanted.get, range(len(self.names))))
         # The columns are taken out first, or the whole array would be carried along with each of its entries.
-        spread = self.rows.selectExpr(*self._columns(columns), "fields").selectExpr("* EXCEPT (fields)", "posexplode(fields)")
+        narrow = self.rows.selectExpr(*self._columns(columns), "fields")
+        spread = narrow.selectExpr("* EXCEPT (fields)", "posexplode(fields)")
         labelled = spread.withColumns({"feature": F.expr(f"{labels}[pos]"), "value": to_number("col")})
         return labelled.where("feature IS NOT NULL").drop("pos", "col")
 
@@ -125,7 +129,8 @@ class TextTable(WideTable):
         """``extended`` as an ordinary DataFrame, in which the added columns keep their types."""
         added = [name for name in more.columns if name != ROW]
         entries = (f"fields[{place}]" for place in range(len(self.names)))
-        return attach(self.rows, more, [ROW]).selectExpr(*entries, *map(quoted, added)).toDF(*names_beside(self.names, added))
+        columns = attach(self.rows, more, [ROW]).selectExpr(*entries, *map(quoted, added))
+        return columns.toDF(*names_beside(self.names, added))
 
     def write(self, path: str) -> None:
         """Replace ``path`` by a folder of tab-separated .txt files with standard quoting, each with the header."""
@@ -198,7 +203,8 @@ class PanelTable(WideTable):
         return spread.selectExpr(ROW, *map(quoted, columns), feature, "col AS value")
 
     def as_text(self) -> TextTable:
-        return TextTable(self.names, materialize(self._whole(self.names, lambda _, own: _texts_sql(own), {}, "fields")).frame)
+        rows = self._whole(self.names, lambda _, own: _texts_sql(own), {}, "fields")
+        return TextTable(self.names, materialize(rows).frame)
 
 
 def _stack(frames: list[DataFrame]) -> DataFrame:

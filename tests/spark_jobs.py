@@ -28,5 +28,6 @@ def recorded_jobs(spark: SparkSession) -> Iterator[Jobs]:
     context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     tracker = context.statusTracker()
     started = tracker.getJobIdsForGroup(group)
-    stages = (tracker.getStageInfo(stage) for job in filter(None, map(tracker.getJobInfo, started)) for stage in job.stageIds)
+    known = filter(None, map(tracker.getJobInfo, started))
+    stages = (tracker.getStageInfo(stage) for job in known for stage in job.stageIds)
     jobs.n_jobs, jobs.most_tasks = len(started), max((stage.numTasks for stage in stages if stage), default=0)

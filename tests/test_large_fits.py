@@ -128,7 +128,9 @@ def test_the_jobs_of_held_out_scoring_do_not_grow_with_the_candidates(sliced_spa
             counts.append(jobs.n_jobs)
     assert counts[1] < 1.5 * counts[0]
     for (_, held), measured in zip(rows.groupby(rows.id % 2), found, strict=True):
-        expected = [None if np.isnan(one) else brute_force.c_index(held, one * held.x0 + two * held.x1) for one, two in coefs]
+        expected = [
+            None if np.isnan(one) else brute_force.c_index(held, one * held.x0 + two * held.x1) for one, two in coefs
+        ]
         assert measured == expected
 
 
@@ -153,7 +155,8 @@ def test_a_lasso_fit_of_five_thousand_genes_meets_the_optimality_conditions(spar
 
 def test_working_sets_over_many_blocks_lead_to_the_dense_fit_or_say_that_it_is_not_sparse(spark):
     rows = simulate(150, [1.0, -0.8, 0.5, *[0.0] * 9])
-    tables = [feature_table(session, rows) for session in (spark, limited(spark, max_cox_features=5, max_slice_rows=100))]
+    sessions = spark, limited(spark, max_cox_features=5, max_slice_rows=100)
+    tables = [feature_table(session, rows) for session in sessions]
     dense, sparse = (hl.CoxModel(0.15, 0.8).fit(table).coefficients().toPandas() for table in tables)
     pd.testing.assert_frame_equal(sparse, dense, atol=1e-7)
     with pytest.raises(hl.DataValidationError, match="selects too many"):
@@ -162,7 +165,8 @@ def test_working_sets_over_many_blocks_lead_to_the_dense_fit_or_say_that_it_is_n
 
 @pytest.mark.parametrize("max_slices", [1, 3])
 def test_no_concordance_task_exceeds_the_limit_when_slices_can_no_longer_multiply(spark, max_slices):
-    rows = simulate(1500, [0.8], tie_share=0.2).assign(x0=lambda own: own.x0.round(2).clip(-0.5), grp=lambda own: own.id % 50 // 49)
+    rows = simulate(1500, [0.8], tie_share=0.2)
+    rows = rows.assign(x0=rows.x0.round(2).clip(-0.5), grp=rows.id % 50 // 49)
     frame = feature_table(limited(spark, max_slice_rows=100, max_slices=max_slices), rows).to_columns()
     found = {row.grp: row[1:-1] for row in hl.concordance(frame, "x0", ["grp"]).collect()}
     assert found == {

@@ -189,7 +189,8 @@ def test_columns_named_like_working_columns_come_back_unchanged_from_own_files(s
 
 def test_columns_named_like_working_columns_come_back_unchanged_from_an_endpoint_study(spark, tmp_path):
     rows = patients(40)
-    rows[["duration", "event"]].assign(**dict.fromkeys(WORKING_NAMES, "sedan")).to_parquet(tmp_path / "outcomes.parquet")
+    outcomes = rows[["duration", "event"]].assign(**dict.fromkeys(WORKING_NAMES, "sedan"))
+    outcomes.to_parquet(tmp_path / "outcomes.parquet")
     paths = str(tmp_path / "outcomes.parquet"), write_matrix(rows, tmp_path / "matrix.csv"), str(tmp_path)
     settings = hl.SplitSettings(time_column="duration", status_column="event", keep_columns=True)
     study = hl.run_endpoint_study(spark, *paths, settings, 3)

@@ -127,9 +127,10 @@ def test_an_expression_table_of_many_panels_is_split_like_its_long_form(spark, t
     wide = rows.drop(columns=["duration", "event"]).rename(index="{}-01A".format).rename_axis("sample_barcode")
     wide.to_parquet(tmp_path / "wide.parquet")
     long = wide.reset_index().reset_index(names="profile_id")
-    long.melt(["profile_id", "sample_barcode"], var_name="gene_id", value_name="expr_value").to_parquet(tmp_path / "long.parquet")
+    cells = long.melt(["profile_id", "sample_barcode"], var_name="gene_id", value_name="expr_value")
+    cells.to_parquet(tmp_path / "long.parquet")
     one, other = (
-        hl.prepare_split_tables(spark, *(str(tmp_path / name) for name in ("outcomes.parquet", f"{form}.parquet", form)))
+        hl.prepare_split_tables(spark, *(str(tmp_path / own) for own in ("outcomes.parquet", f"{form}.parquet", form)))
         for form in ("wide", "long")
     )
     assert one.merged.names == other.merged.names and len(one.merged.names) == 200
