@@ -46,7 +46,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's matches of the validated patterns, as counts and a digest, and a list of all its spans."""
+    """Each document's matches of the validated patterns, as counts and a digest, and all its spans with a count."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
@@ -57,6 +57,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"bigint(size(filter(matches, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
         f"sha2({listed('matches')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
     )
 
 
@@ -79,13 +80,21 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=400).selectExpr(
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest.
+
+    A quoted paragraph is often shorter than that, so repeats of 200 bytes are reported without being removed:
+    ``n_noticed`` counts their bytes, and ``n_passages`` their maximal runs of more than 50 words.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeats(docs, window=400, notice_window=200).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(removed, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(noticed, 0L, (total, span) -> total + span.stop - span.start) AS n_noticed",
+        "bigint(size(filter(noticed, span -> span.n_words > 50))) AS n_passages",
+        "n_passages > 0 AS has_repeated_passage",
     )
 
 

@@ -7,6 +7,8 @@ another anchor agrees with its own far enough in both directions. Hashes route p
 
 A core with more pieces than a task should hold is salted. Each task settles what it can, and passes one of each kind
 of piece on, cut into narrower pieces with longer cores. At last a core is a whole window and its pieces are equal.
+
+Texts are picked at the scan by a compressed set of ids, so those that share nothing are finished where they lie.
 """
 
 from __future__ import annotations
@@ -22,19 +24,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
+from hazardloom.functions.sql import named
 from hazardloom.llm.anchors import MAX_WINDOW, MIN_WINDOW, PIECES, find_pieces, reach_of
 from hazardloom.llm.batches import map_texts
-from hazardloom.llm.columns import let, text_or_empty
+from hazardloom.llm.columns import let, text_or_empty, word_count
 from hazardloom.llm.deep_shallow import sort_suffixes
-from hazardloom.llm.staging import fair_share, lookup, store, store_outcome
+from hazardloom.llm.staging import fair_share, is_small, lookup, store, store_outcome
+from hazardloom.plans.id_sets import IdSet
 from hazardloom.plans.joins import null_safe_join
 from hazardloom.plans.scratch import Stored
 
 TASK_PIECES = 32_768
-_LEAST_TASK_PIECES = 256
+_LEAST_TASK_PIECES = 32
 _NARROWING = 16
 # Ids may repeat or be null, so a text is known by its hash too.
 _TEXT = ["doc_id", "text_hash"]
+# What a set of ids knows a text by. Texts with the same number only travel together.
+_NUMBER = "coalesce(try_cast(string(doc_id) AS bigint), xxhash64(doc_id))"
 
 
 class _SuffixArray:
@@ -105,6 +111,10 @@ def _shared_cores(pieces: DataFrame) -> Stored:
     return store(pieces.groupBy("core").count().where("count > 1"), n_pieces="sum(count)")
 
 
+def _ids_of(rows: DataFrame) -> IdSet:
+    return IdSet.of(rows.select(*named(number=_NUMBER)), "number")
+
+
 def _cut_out(texts: DataFrame, listed: DataFrame) -> DataFrame:
     """The ``listed`` pieces with their ``text``."""
 
@@ -115,7 +125,8 @@ def _cut_out(texts: DataFrame, listed: DataFrame) -> DataFrame:
         return F.transform("pieces", with_text)
 
     lists = listed.groupBy(*_TEXT).agg(F.expr("collect_set(struct(core, count, start, size, anchor)) AS pieces"))
-    return null_safe_join(texts, lists, _TEXT).select(*_TEXT, F.inline(let(F.col("text").cast("binary"), cut)))
+    holders = null_safe_join(_ids_of(listed).thin_out(texts, "number"), lists.hint("merge"), _TEXT)
+    return holders.select(*_TEXT, F.inline(let(F.col("text").cast("binary"), cut)))
 
 
 def _marks(texts: DataFrame, window: int, task_pieces: int) -> Iterator[DataFrame]:
@@ -125,12 +136,14 @@ def _marks(texts: DataFrame, window: int, task_pieces: int) -> Iterator[DataFram
     yield listed.where("n_periodic > 0").select(*_TEXT, "start", F.col("n_periodic").alias("size"))
 
     shared, band = _shared_cores(listed), reach_of(window)
-    pieces = _cut_out(texts, listed.join(lookup(shared), "core"))
+    pieces = _cut_out(texts, store(listed.join(lookup(shared), "core")).frame)
     while shared.n_rows:
         n_pieces, band = shared.measures["n_pieces"], -(-band // _NARROWING)
         capacity = fair_share(texts.sparkSession, n_pieces, _LEAST_TASK_PIECES, task_pieces)
-        salt = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(F.col("count") / capacity))
-        flagged = pieces.withColumn("is_salted", F.col("count") > capacity)
+        # Several large cores can fall to one task, so none may fill it alone.
+        together = max(capacity // 2, 2)
+        salt = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(F.col("count") / together))
+        flagged = pieces.withColumn("is_salted", F.col("count") > together)
         dealt = flagged.repartition(n_pieces // capacity + 1, "core", salt)
         settled = store(
             dealt.mapInArrow(partial(_settle, window, band), dealt.schema.toNullable()), n_open="count(text)"
@@ -144,45 +157,88 @@ def _marks(texts: DataFrame, window: int, task_pieces: int) -> Iterator[DataFram
 
 
 def _merged(marks: DataFrame) -> DataFrame:
-    """Each text's maximal spans. With starts and stops sorted apart, a gap is a start beyond the stop before it."""
+    """Each text's maximal ``spans``. With both ends sorted apart, a gap is a start beyond the stop before it."""
     gathered = marks.groupBy(*_TEXT).agg(F.expr("collect_set(struct(start, start + size AS stop)) AS marks"))
     edges = gathered.selectExpr(*_TEXT, "sort_array(marks.start) AS opens", "sort_array(marks.stop) AS closes")
-    return edges.selectExpr(
-        *_TEXT,
-        "filter(opens, (at, i) -> i = 0 OR at > closes[i - 1]) AS starts",
-        "filter(closes, (at, i) -> i = size(opens) - 1 OR opens[i + 1] > at) AS stops",
+    ends = named(
+        start="filter(opens, (at, i) -> i = 0 OR at > closes[i - 1])",
+        stop="filter(closes, (at, i) -> i = size(opens) - 1 OR opens[i + 1] > at)",
+    )
+    return edges.select(*_TEXT, F.arrays_zip(*ends).alias("spans"))
+
+
+def _spans(texts: DataFrame, window: int, task_pieces: int) -> Stored:
+    """A row for each text that has a repeated window."""
+    return store_outcome(
+        texts.sparkSession, lambda: _merged(reduce(DataFrame.union, _marks(texts, window, task_pieces)))
+    )
+
+
+def _findings(texts: DataFrame, window: int, notice_window: int, task_pieces: int) -> Stored:
+    """The spans to be ``removed`` and ``noticed``. The former lie within the latter, so few texts can have them."""
+    noticed = _spans(texts, notice_window, task_pieces)
+    if notice_window == window:
+        return store(noticed.frame.selectExpr(*_TEXT, "spans AS noticed", "spans AS removed"))
+    long_enough = _ids_of(noticed.frame.where(f"exists(spans, span -> span.stop - span.start >= {window})"))
+    removed = _spans(long_enough.thin_out(texts, "number"), window, task_pieces)
+    return store(
+        null_safe_join(noticed.frame.toDF(*_TEXT, "noticed"), lookup(removed).toDF(*_TEXT, "removed"), _TEXT, "left")
     )
 
 
+def _with_findings(texts: DataFrame, findings: Stored) -> DataFrame:
+    if is_small(findings):
+        joined = null_safe_join(texts, lookup(findings), _TEXT, "left")
+    else:
+        touched = _ids_of(findings.frame)
+        moved = null_safe_join(touched.thin_out(texts, "number"), findings.frame, _TEXT, "left")
+        joined = moved.unionByName(touched.left_out(texts, "number"), allowMissingColumns=True)
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("removed", "noticed")})
+
+
+def _between(data: Column, start: Column, stop: Column) -> Column:
+    """Spark joins and splits only strings. Its casts between bytes and strings change no byte."""
+    return F.substring(data, start + 1, stop - start).cast("string")
+
+
 def _remainder(data: Column) -> Column:
-    def between(stop: Column, start: Column) -> Column:
-        return F.substring(data, stop + 1, start - stop).cast("string")
+    starts, stops = F.array_prepend("removed.stop", 0), F.array_append("removed.start", F.octet_length(data))
+    return F.array_join(F.zip_with(starts, stops, lambda start, stop: _between(data, start, stop)), "").cast("binary")
 
-    # Spark joins only strings in one go. Its casts between bytes and strings change no byte.
-    gaps = F.zip_with(F.array_prepend("stops", 0), F.array_append("starts", F.octet_length(data)), between)
-    return F.array_join(gaps, "").cast("binary")
 
+def _with_word_counts(data: Column) -> Column:
+    def counted(span: Column) -> Column:
+        return span.withField("n_words", word_count(_between(data, span["start"], span["stop"])))
 
-def remove_repeats(docs: DataFrame, window: int = 400, *, task_pieces: int = TASK_PIECES) -> DataFrame:
+    return F.transform("noticed", counted)
+
+
+def remove_repeats(
+    docs: DataFrame, window: int = 400, *, notice_window: int | None = None, task_pieces: int = TASK_PIECES
+) -> DataFrame:
     """Remove each byte that lies in ``window`` bytes which also occur at another place, in any text or its own.
 
-    All occurrences go, the first too. Texts are UTF-8, null counts as empty, and no match crosses texts. Each row of
-    ``docs`` is a text, so repeated rows remove each other. For each row there are ``doc_id``, ``n_bytes``, the
-    maximal ``removed`` spans as byte ``start`` and ``stop``, and the ``kept`` bytes. These are binary, because a span
-    can end inside a character. Other columns are ignored. ``task_pieces`` bounds memory and doesn't change results.
+    All occurrences go, the first too. Texts of any length are read whole as UTF-8, null counts as empty, and no match
+    crosses texts. Each row of ``docs`` is a text, so repeated rows remove each other. For each row there are
+    ``doc_id``, ``n_bytes``, the maximal ``removed`` spans as byte ``start`` and ``stop``, and the ``kept`` bytes. These
+    are binary, because a span can end inside a character.
+
+    ``noticed`` lists the maximal spans that a ``notice_window`` would remove, each with its ``n_words``, cut ones
+    included. A shorter window thus shows repeats that stay. Other columns are ignored, and an empty table gives an
+    empty one. ``task_pieces`` bounds memory and doesn't change results.
     """
     require_columns(docs, "doc_id", "text")
-    if not MIN_WINDOW <= window <= MAX_WINDOW or task_pieces < 2:
-        raise ValueError(f"A window needs {MIN_WINDOW} to {MAX_WINDOW} bytes, and a task two pieces or more.")
-    texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().alias("text"))
-    spans = store_outcome(
-        docs.sparkSession, lambda: _merged(reduce(DataFrame.union, _marks(texts, window, task_pieces)))
-    )
-    joined = null_safe_join(texts, lookup(spans), _TEXT, "left")
-    filled = joined.withColumns({name: F.coalesce(name, F.array()) for name in ("starts", "stops")})
-    return filled.select(
+    notice_window = window if notice_window is None else notice_window
+    if not MIN_WINDOW <= notice_window <= window <= MAX_WINDOW:
+        raise ValueError(f"Windows need {MIN_WINDOW} to {MAX_WINDOW} bytes, and that for notices can't be the longer.")
+    if task_pieces < 2:
+        raise ValueError("A task needs two pieces or more.")
+    text = text_or_empty()
+    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"), *named(number=_NUMBER))
+    return _with_findings(texts, _findings(texts, window, notice_window, task_pieces)).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        F.arrays_zip(F.col("starts").alias("start"), F.col("stops").alias("stop")).alias("removed"),
+        "removed",
         let(F.col("text").cast("binary"), _remainder).alias("kept"),
+        let(F.col("text").cast("binary"), _with_word_counts).alias("noticed"),
     )

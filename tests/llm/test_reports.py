@@ -69,6 +69,7 @@ def test_personal_data_lists_the_matches_and_leaves_plain_prose_alone(spark, med
         matches = pattern_spans(texts[row.doc_id])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         assert row[1:5] == tuple(sum(span.kind == kind for span in matches) for kind in PATTERN_KINDS)
+        assert row.n_spans == row.spans.count(":") // 2
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and (
             re.search("[0-9A-Z]{2}|[0-9]", texts[row.doc_id]) or not row.spans
@@ -85,7 +86,15 @@ def test_repeated_passages_equal_brute_force(spark, small_dir):
     expected = Counter()
     for doc_id, n_bytes, edges, kept in repeated_bytes(texts_of(small_dir), 400):
         expected[doc_id, n_bytes, n_bytes - len(kept), len(edges) // 2, hashlib.sha256(kept).hexdigest()] += 1
-    assert bag(queries.repeated_passages(spark, small_dir), "*") == expected
+    found = queries.repeated_passages(spark, small_dir)
+    assert bag(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+    texts, noticed = dict(texts_of(small_dir)), Counter()
+    for doc_id, n_bytes, edges, kept in repeated_bytes(texts.items(), 200):
+        runs = [texts[doc_id].encode()[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True)]
+        n_passages = sum(len(run.split()) > 50 for run in runs)
+        noticed[doc_id, n_bytes - len(kept), n_passages, n_passages > 0] += 1
+    assert bag(found, "doc_id", "n_noticed", "n_passages", "has_repeated_passage") == noticed
 
 
 def test_counts_and_checksums_equal_those_of_the_tokenizer_library(spark, small_dir):
