@@ -18,6 +18,8 @@ from hazardloom.errors import DataValidationError, require_columns
 from hazardloom.functions.sql import named, text_literal
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import Stored, materialize
+from hazardloom.sources import storage
+from hazardloom.sources.records import BYTE_ORDER_MARK, INSIDE_QUOTES, read_records
 from hazardloom.sources.tables import distinct_names
 
 # Whole fields that stand for a missing value.
@@ -25,11 +27,10 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None
 
 _TAB_FILE = r"(?i)\.(?:tsv|txt)\z"
 _COMPRESSED = r"(?i)\.(?:gz|bz2)\z"
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_DELIMITED = re.compile(r"(?i)\.(csv|tsv|txt)(?:\.gz|\.bz2)?\Z")
 
 # SQL formulas over a line's ``text``, its separator ``mark`` and its ``comment`` character, both escaped for use in a
 # pattern. The patterns are possessive, so that Java's matcher neither backtracks nor recurses on very long fields.
-INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _SEPARATOR = "right(mark, 1)"
 _HAS_QUOTE = """contains(text, '"')"""
 _UNCOMMENTED = "substring_index(text, right(comment, 1), 1)"
@@ -114,6 +115,22 @@ def clean_lines(lines: DataFrame, keys: Sequence[str], separator: str | None, co
     )
 
 
+def implied_separator(spark: SparkSession, path: str) -> str | None:
+    """By the name of a file, or of those in a folder: a tab for .tsv and .txt, None for Parquet, and else a comma."""
+    is_folder = storage.is_folder(spark, path)
+    names = [name for name in storage.list_names(spark, path) if name[0] not in "._"] if is_folder else [str(path)]
+    if suffix := next(filter(None, map(_DELIMITED.search, names)), None):
+        return "," if suffix[1].lower() == "csv" else "\t"
+    return None if is_folder or str(path).endswith(".parquet") else ","
+
+
+def _require_marks(separator: str | None, comment: str | None) -> None:
+    if separator is not None and (len(separator) != 1 or separator in ('"', comment)):
+        raise ValueError("The separator must be one character, and neither a quote nor the comment character.")
+    if comment and (len(comment) != 1 or comment in '"' + (separator or ",\t")):
+        raise ValueError("A comment must begin with one character that is neither a quote nor a separator.")
+
+
 def parse_delimited(
     lines: DataFrame, keys: Sequence[str], separator: str | None = None, comment: str | None = "#"
 ) -> DelimitedFiles:
@@ -124,11 +141,8 @@ def parse_delimited(
     than its header is rejected.
     """
     require_columns(lines, *keys, "file_name", "line_no", "line_text")
-    if separator is not None and (len(separator) != 1 or separator in ('"', comment)):
-        raise ValueError("The separator must be one character, and neither a quote nor the comment character.")
-    if comment and (len(comment) != 1 or comment in '"' + (separator or ",\t")):
-        raise ValueError("A comment must begin with one character that is neither a quote nor a separator.")
-    # No line has a line feed in it.
+    _require_marks(separator, comment)
+    # No line has a line feed outside quotes.
     cleaned = clean_lines(lines, keys, separator, comment or "\n")
     summary = named(
         text="min_by(text, line_no)",
@@ -189,12 +203,18 @@ def require_readable(parsed: DelimitedFiles) -> None:
 def read_delimited_table(
     spark: SparkSession, path: str, separator: str | None = None, comment: str | None = "#"
 ) -> DataFrame:
-    """One delimited file as a table of text columns, led by ``row_no``, which keeps the order of the lines."""
-    parsed = read_delimited(spark, path, separator, comment)
+    """A delimited file, or a folder of parts with one header, as text columns after ``row_no``, which has their order.
+
+    A quoted field may hold line breaks. Large files are read in parallel splits all the same.
+    """
+    separator = (implied_separator(spark, path) or ",") if separator is None else separator
+    _require_marks(separator, comment)
+    records = read_records(spark, [str(path)], separator, comment).withColumn("file_name", F.col("file_path"))
+    parsed = parse_delimited(records, ["file_path"], separator, comment)
     require_readable(parsed)
-    headers = parsed.files.frame.select("header").take(2)
+    headers = parsed.files.frame.select("header").distinct().take(2)
     if len(headers) != 1:
-        raise DataValidationError(f"Expected exactly one file with a header at {path}")
+        raise DataValidationError(f"Expected files with one and the same header at {path}")
     names = distinct_names(["row_no", *headers[0].header])
     cells = [cell_sql(str(position)) for position in range(1, len(names))]
     return parsed.records().selectExpr("line_no", *cells).toDF(*names)

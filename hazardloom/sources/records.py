@@ -19,15 +19,18 @@ from hazardloom.errors import DataValidationError
 from hazardloom.functions.sql import named, text_literal
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import Stored, materialize
-from hazardloom.sources.delimited import BYTE_ORDER_MARK, INSIDE_QUOTES
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Possessive, so that Java's matcher neither backtracks nor recurses on very long fields.
+INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 
 _SPLIT = ["file_path", "split_start"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _judged_lines(spark: SparkSession, paths: Sequence[str], separator: str, comment: str | None) -> Stored:
+def _judged_lines(spark: SparkSession, paths: Sequence[str], separator: str, comment: str | None, end: str) -> Stored:
     try:
-        text = spark.read.text(list(paths), lineSep="\n")
+        text = spark.read.text(list(paths), lineSep=end)
     except AnalysisException as error:
         raise DataValidationError(f"Cannot read {', '.join(paths)}: {error}") from error
     mark, ends = re.escape(separator), re.escape(separator + (comment or ""))
@@ -41,7 +44,8 @@ def _judged_lines(spark: SparkSession, paths: Sequence[str], separator: str, com
         opens=f"""contains(value, '"') AND trim(LEADING '{BYTE_ORDER_MARK}' FROM value) RLIKE {ends_inside}""",
         stays=f"""NOT contains(value, '"') OR concat('"', value) RLIKE {ends_inside}""",
     )
-    return materialize(text.select(*located), n_opening="count_if(opens)")
+    have_returns = r"bool_and(instr(line_text, '\r') BETWEEN 1 AND length(line_text) - 1)"
+    return materialize(text.select(*located), n_opening="count_if(opens)", all_have_returns=have_returns)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -81,14 +85,17 @@ def read_records(
 ) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of every record, with its inner line breaks as they are.
 
-    Lines end with a line feed; a carriage return before it stays in the text. ``line_no`` is that of the record's first
-    line, counted through all files in order of their paths. A file that ends inside quotes is refused.
+    Lines end with a line feed; a carriage return before it stays in the text. If all such lines have carriage returns
+    inside, those end the lines instead. ``line_no`` is that of the record's first line, counted through all files in
+    order of their paths. A file that ends inside quotes is refused.
     """
-    stored = _judged_lines(spark, paths, separator, comment)
+    stored = _judged_lines(spark, paths, separator, comment, end := "\n")
+    if stored.measures["all_have_returns"]:
+        stored = _judged_lines(spark, paths, separator, comment, end := "\r")
     lines, columns = _numbered(stored.frame), ["file_path", "line_no", "line_text"]
     if not stored.measures["n_opening"]:
         return lines.select(columns)
     placed = attach(lines.select(columns), _long_records(lines), ["line_no"], "left")
-    whole = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    whole = f"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, {text_literal(end)})"
     joined = placed.where("first_line IS NOT NULL").groupBy("file_path", "first_line").agg(*named(line_text=whole))
     return materialize(placed.where("first_line IS NULL").select(columns).union(joined)).frame

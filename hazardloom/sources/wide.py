@@ -23,14 +23,12 @@ from hazardloom.functions.text import number_sql, numbers_sql, to_number
 from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import Stored, materialize, small_table
-from hazardloom.sources import storage
-from hazardloom.sources.delimited import MISSING_SPELLINGS, clean_lines, split_fields
+from hazardloom.sources.delimited import MISSING_SPELLINGS, clean_lines, implied_separator, split_fields
 from hazardloom.sources.records import read_records
 from hazardloom.sources.tables import distinct_names, read_parquet
 
 ROW = "_row"
 
-_DELIMITED = re.compile(r"(?i)\.(csv|tsv|txt)(?:\.gz|\.bz2)?\Z")
 _NEEDS_QUOTES = '["\t\r\n]'
 
 
@@ -228,10 +226,6 @@ def open_table(
     """A DataFrame, or a file or folder of Parquet or delimited text. Files named .tsv or .txt are split at tabs."""
     if isinstance(source, DataFrame):
         return PanelTable.of(source)
-    is_folder = storage.is_folder(spark, source)
-    suffixes = filter(None, map(_DELIMITED.search, storage.list_names(spark, source) if is_folder else [str(source)]))
-    suffix = next(suffixes, None)
-    if not suffix and (is_folder or str(source).endswith(".parquet")):
-        return PanelTable.read(spark, source)
-    by_name = "\t" if suffix and suffix[1].lower() != "csv" else ","
-    return TextTable.read(spark, [source], separator or by_name, comment)
+    if by_name := implied_separator(spark, source):
+        return TextTable.read(spark, [source], separator or by_name, comment)
+    return PanelTable.read(spark, source)
