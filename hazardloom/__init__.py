@@ -8,6 +8,7 @@ from hazardloom.jobs.stages import run_stages
 from hazardloom.jobs.study_cohorts import StudyFiles
 from hazardloom.jobs.study_models import train_study_models
 from hazardloom.jobs.training import run_study, train_baselines
+from hazardloom.models.candidate_pairs import feature_concordances
 from hazardloom.models.cox import CoxModel, regularization_path
 from hazardloom.models.cox_groups import fit_cox_by_group
 from hazardloom.models.cox_search import LASSO_SEARCH, RIDGE_SEARCH, SearchSettings, leave_one_group_out, tune_cox
@@ -17,7 +18,7 @@ from hazardloom.models.neural_inputs import Network, Training
 from hazardloom.operators.clinical import normalize_clinical, normalize_survival, patient_outcomes
 from hazardloom.operators.cohort import Cohort, build_cohort
 from hazardloom.operators.concordance import concordance
-from hazardloom.operators.features import FeatureTable
+from hazardloom.operators.features import FeatureTable, with_interactions
 from hazardloom.operators.grid_concordance import approximate_concordance
 from hazardloom.operators.kaplan_meier import (
     approximate_curves,
@@ -61,6 +62,7 @@ __all__ = [
     "build_cohort",
     "concordance",
     "event_table",
+    "feature_concordances",
     "fit_cox_by_group",
     "get_session",
     "kaplan_meier",
@@ -94,4 +96,5 @@ __all__ = [
     "train_study_models",
     "tune_cox",
     "tune_network",
+    "with_interactions",
 ]

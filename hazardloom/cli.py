@@ -84,8 +84,8 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _wide(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, fit and score one table with a row per sample and any number of gene columns."""
-    chosen = {name: getattr(options, name) for name in ("penalizer", "test_size", "seed", "key", "exclude")}
-    rule = FeatureRule(max_features=options.max_features)
+    chosen = {name: getattr(options, name) for name in ("penalizer", "l1_ratio", "test_size", "seed", "key", "exclude")}
+    rule = FeatureRule(max_features=options.max_features or None)
     study = run_genome_wide_study(spark, options.table, options.output, rule=rule, **chosen)
     if study.reason:
         raise HazardloomError(study.reason)
@@ -145,8 +145,9 @@ def _parser() -> argparse.ArgumentParser:
 
     wide = command(_wide, "table", "output")
     wide.add_argument("--penalizer", type=float, default=3.0)
+    wide.add_argument("--l1-ratio", type=float, default=0.0, help="1 gives a LASSO fit")
     wide.add_argument("--test-size", type=float, default=defaults.test_size)
-    wide.add_argument("--max-features", type=int, default=defaults.max_features)
+    wide.add_argument("--max-features", type=int, default=defaults.max_features, help="0 fits on all usable genes")
     wide.add_argument("--seed", type=int, default=defaults.seed)
     wide.add_argument("--key", metavar="COLUMN", help="identifies a sample")
     wide.add_argument("--exclude", nargs="+", default=[], metavar="COLUMN", help="numbers that are no genes")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -211,3 +213,18 @@ def standardize(table: FeatureTable, scaling: DataFrame) -> FeatureTable:
     )
     scaled = F.expr(f"transform(features, (value, i) -> try_divide(value - {means}[i], {scales}[i]))")
     return table.with_frame(table.frame.withColumn("features", scaled))
+
+
+def with_interactions(table: FeatureTable) -> FeatureTable:
+    """The features, followed by the product of every two of them under a name like ``a * b``; null if either is.
+
+    ``standardize`` them first, or a product mostly repeats its factors. So many terms call for an L1 penalty.
+    """
+    width, most = len(table.names), sizing.limit(table.frame.sparkSession, sizing.MAX_VECTOR_LENGTH)
+    if math.comb(width + 1, 2) > most:
+        raise DataValidationError(f"More than {most} terms; use fewer features, or raise {sizing.MAX_VECTOR_LENGTH}.")
+    with_later = f"transform(slice(vector, at + 2, {width}), other -> {finite_sql('(one * other)')})"
+    products = f"flatten(transform(vector, (one, at) -> {with_later}))"
+    terms = f"transform(array(features), vector -> concat(vector, {products}))"
+    names = (*table.names, *map(" * ".join, combinations(table.names, 2)))
+    return FeatureTable(table.frame.withColumn("features", F.expr(terms)[0]), names, table.key)

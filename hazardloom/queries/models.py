@@ -12,9 +12,11 @@ from hazardloom.models.cox import CoxModel, regularization_path
 from hazardloom.models.cox_groups import fit_cox_by_group
 from hazardloom.models.gene_screens import cox_screen
 from hazardloom.models.neural import search_networks
+from hazardloom.models.neural_inputs import Network, Training
 from hazardloom.operators.clinical import valid_outcomes
-from hazardloom.operators.features import FeatureTable
+from hazardloom.operators.features import FeatureTable, learn_scaling, standardize, with_interactions
 from hazardloom.operators.risk_groups import split_risk_groups
+from hazardloom.operators.screening import FeatureRule
 from hazardloom.operators.search_logs import count_selections
 from hazardloom.plans.scratch import materialize, scratch_path
 from hazardloom.queries.inputs import IS_EARLY, as_genes, patient_cohort, subject_markers
@@ -22,6 +24,8 @@ from hazardloom.sources.tables import write_tables
 
 # The penalizers at which gene stability is measured: from a broad signature to a very sparse one.
 STABILITY_PENALIZERS = (0.01, 0.03, 0.1)
+# With the products of all their pairs, this many genes give 5,050 terms.
+INTERACTING_GENES = 100
 
 _EFFECT = ("coef", "coef_se", "hazard_ratio", "ci_lower", "ci_upper", "p_value")
 
@@ -53,6 +57,17 @@ def lasso_cox_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return regularization_path(subject_markers(spark, data_dir)).withColumnRenamed("n_rows", "n_subjects")
 
 
+def gene_interaction_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the most variable genes, and of the products of any two, a LASSO fit with penalizer 0.05 keeps.
+
+    Genes are standardised before they are multiplied, so coefficients are per standard deviation of each.
+    """
+    genes = patient_cohort(spark, data_dir).model_matrix(FeatureRule(max_features=INTERACTING_GENES))
+    terms = with_interactions(standardize(genes, learn_scaling(genes)))
+    fitted = regularization_path(terms, [0.05], rule=FeatureRule(max_features=None))
+    return fitted.drop("penalizer").withColumnsRenamed({"feature": "term", "n_rows": "n_patients"})
+
+
 def cox_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge Cox model of its own for every cohort. Cohorts that cannot be fitted are reported."""
     fits = fit_cox_by_group(subject_markers(spark, data_dir).where("cohort IS NOT NULL"), ["cohort"], penalizer=0.1)
@@ -86,6 +101,13 @@ def neural_cox_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.tables["test_scored"].select("subject_id", "deep_risk_score", "risk_group")
 
 
+def synchronous_neural_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from a network whose every step follows the exact gradient over the risk sets of all train subjects."""
+    settings = Network(learning_rate=0.02), Training(method="synchronous")
+    trained = train_fixed_network(*_early_and_late(subject_markers(spark, data_dir)), *settings)
+    return trained.tables["test_scored"].select("subject_id", "deep_risk_score", "risk_group")
+
+
 def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune ridge, LASSO and neural Cox models on the early diagnoses, and compare them on the other subjects."""
     markers = subject_markers(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardloom.jobs.reports import write_model_report, write_survival_report
+from hazardloom.models.candidate_pairs import feature_concordances
 from hazardloom.models.gene_screens import concordance_screen
 from hazardloom.operators import signatures
 from hazardloom.operators.concordance import compare_models, concordance
@@ -13,7 +14,7 @@ from hazardloom.operators.grid_concordance import approximate_concordance
 from hazardloom.operators.risk_groups import score_distribution, split_risk_groups
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import materialize, scratch_path
-from hazardloom.queries.inputs import as_genes, patient_cohort, scored_cases
+from hazardloom.queries.inputs import as_genes, patient_cohort, scored_cases, subject_markers
 from hazardloom.sources.tables import read_table, table_path, write_tables
 
 _OUTCOME = ("duration", "event", "risk_score")
@@ -53,6 +54,11 @@ def gene_concordance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen.selectExpr("gene_id", "n_cases AS n_patients", *_PAIRS)
 
 
+def marker_concordances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every marker's exact concordance with survival as a risk score on its own, from one ordering of all subjects."""
+    return feature_concordances(subject_markers(spark, data_dir))
+
+
 def median_risk_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored case as high or low risk, at the exact median of its model's scores."""
     return _risk_groups(spark, data_dir, "median")

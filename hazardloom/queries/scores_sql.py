@@ -1,6 +1,6 @@
 """The results of ``scores`` in DuckDB SQL."""
 
-from hazardloom.queries.common_sql import HAS_OUTCOME, chi_square_tail, concordance, curves, finite, logrank
+from hazardloom.queries.common_sql import HAS_OUTCOME, MARKERS, chi_square_tail, concordance, curves, finite, logrank
 from hazardloom.queries.patients_sql import COHORT_CELLS
 
 CASES = f"SELECT DISTINCT * REPLACE ({finite('risk_score')} AS risk_score) FROM scored_cases"
@@ -25,6 +25,12 @@ GENE_CONCORDANCE = f"""
 SELECT * RENAME (grp AS gene_id, n_cases AS n_patients)
 FROM ({concordance(f"SELECT gene_id AS grp, value AS score, * FROM ({COHORT_CELLS})")})"""
 
+_MARKER_SCORES = f"FROM subjects UNPIVOT (score FOR grp IN ({', '.join(MARKERS)}))"
+
+MARKER_CONCORDANCE = f"""
+SELECT grp AS feature, coalesce(COLUMNS('n_pairs|n_concordant|n_tied'), 0), c_index
+FROM unnest({MARKERS}) markers(grp) LEFT JOIN ({concordance(_MARKER_SCORES)}) USING (grp)"""
+
 
 def _at_median(condition: str) -> str:
     return f"""

@@ -76,6 +76,24 @@ def efron(x: np.ndarray, duration: np.ndarray, event: np.ndarray, coefs: np.ndar
     return likelihood, residuals, information
 
 
+def efron_slopes(x: np.ndarray, duration: np.ndarray, event: np.ndarray, coefs: np.ndarray) -> np.ndarray:
+    """Only the gradient of ``efron``, per row, for features too many to have an information matrix."""
+    risk, expected = np.exp(x @ coefs), np.zeros(len(x))
+    for time in np.unique(duration[event == 1]):
+        dead = (duration == time) & (event == 1)
+        for step in range(dead.sum()):
+            weight = risk * ((duration >= time) - dead * step / dead.sum())
+            expected += weight / weight.sum()
+    return (event - expected) @ x / len(x)
+
+
+def assert_lasso_optimum(x: pd.DataFrame, outcomes: pd.DataFrame, coefs: pd.Series, penalizer: float) -> None:
+    z, b = ((x - x.mean()) / x.std()).to_numpy(), (coefs[x.columns] * x.std()).to_numpy()
+    slopes = efron_slopes(z, outcomes.duration.to_numpy(), outcomes.event.to_numpy(), b)
+    np.testing.assert_allclose(slopes[b != 0], penalizer * np.sign(b[b != 0]), atol=1e-6)
+    assert b.any() and np.abs(slopes).max() <= penalizer + 1e-6
+
+
 def usable_features(rows: pd.DataFrame, names, min_rate: float = 0.1) -> list[str]:
     kept = [n for n in names if rows[n].var() > 1e-8 and (rows[n].min() < 0 or (rows[n] > 0).mean() >= min_rate)]
     return sorted(kept, key=lambda name: (-round(rows[name].var(), 9), name))

@@ -134,6 +134,29 @@ def test_the_jobs_of_held_out_scoring_do_not_grow_with_the_candidates(sliced_spa
         assert measured == expected
 
 
+def test_every_entry_of_a_vector_gets_the_pair_counts_of_its_own_rows(any_spark):
+    rows = simulate(200, [0.8, *[0.0] * 39]).assign(x1=1.0, x2=np.nan, x35=lambda own: own.x35.round())
+    rows.loc[::3, "x3"], rows.loc[::17, "duration"] = np.nan, np.nan
+    table = feature_table(any_spark, rows)
+    found = hl.feature_concordances(table).collect()
+    assert tuple(row.feature for row in found) == table.names
+    for name, *counts, c_index in found:
+        own = rows.dropna(subset=["duration", name])
+        assert tuple(counts) == brute_force.pair_counts(own.duration, own.event, own[name])
+        assert c_index == brute_force.c_index(own, own[name])
+    assert {row[1:] for row in hl.feature_concordances(table.where("false")).collect()} == {(0, 0, 0, None)}
+
+
+def test_interactions_are_the_products_of_all_pairs_and_missing_with_a_factor(spark):
+    rows = [(1, [2.0, 3.0, 5.0]), (2, [1e200, 1e200, None])]
+    frame = small_table(limited(spark, max_vector_length=6), rows, "id int, features array<double>")
+    terms = hl.with_interactions(hl.FeatureTable(frame, ("a", "b", "c"), "id"))
+    assert terms.names == ("a", "b", "c", "a * b", "a * c", "b * c")
+    assert dict(terms.frame.collect()) == {1: [2, 3, 5, 6, 10, 15], 2: [1e200, 1e200, None, None, None, None]}
+    with pytest.raises(hl.DataValidationError, match="More than 6 terms"):
+        hl.with_interactions(terms)
+
+
 def test_a_lasso_fit_of_five_thousand_genes_meets_the_optimality_conditions(spark):
     rows = simulate(120, [1.5, -1.0, 1.0, *[0.0] * 4997], tie_share=0.0)
     rows = rows.assign(duration=rows.duration + rows.id / 1000, x9=rows.x0)

@@ -11,6 +11,7 @@ import pytest
 
 import hazardloom as hl
 from hazardloom import cli
+from hazardloom.operators.splits import split_within_groups
 from hazardloom.plans import sizing
 from tests.brute_force import Cases, c_index, simulate
 
@@ -145,6 +146,9 @@ def test_every_study_gets_its_own_model_or_its_reason(spark, tmp_path):
     ]
     cohorts.append(patients(20).assign(gene0=1.0, gene1=2.0, gene2=np.nan))
     cohorts[0].iloc[::9, 2] = np.nan
+    cohorts.append(patients(30, 2))
+    drawn = split_within_groups(spark.createDataFrame(cohorts[6].reset_index().assign(study=6)), "_PATIENT", ["study"])
+    cohorts[6].loc[[row._PATIENT for row in drawn.rows.where("subset = 'test'").collect()], "gene1"] = np.nan
     studies = [hl.StudyFiles(9, str(tmp_path / "absent.csv"), str(tmp_path / "absent.csv"))]
     for number, rows in enumerate(cohorts):
         rows[["duration", "event"]].set_axis(["OS.time", "OS"], axis=1).to_csv(tmp_path / f"{number}.csv")
@@ -158,6 +162,7 @@ def test_every_study_gets_its_own_model_or_its_reason(spark, tmp_path):
         (3, "failed", "too_few_patients"),
         (4, "failed", "one_event_class"),
         (5, "failed", "no_usable_feature"),
+        (6, "failed", "gene_without_test_value"),
         (9, "refused", "missing_file"),
     ]
     found, folds = models.patients.toPandas().set_index(
@@ -171,7 +176,8 @@ def test_every_study_gets_its_own_model_or_its_reason(spark, tmp_path):
         test = own[own.subset == "test"]
         assert summary.test_c_index == pytest.approx(c_index(test, test.risk_score))
         assert folds[folds.study_id == summary.study_id].n_held_out.sum() == 3 * summary.n_train
-    assert models.summary.count() == 2 and models.hazard_ratios.count() == 5 and models.penalizer_search.count() == 6
+    assert models.summary.count() == 2 and models.hazard_ratios.count() == 5
+    assert dict(models.penalizer_search.groupBy("study_id").count().collect()) == {0: 3, 1: 3, 6: 3}
 
 
 WORKING_NAMES = ("threshold", "model", "features", "log_risk", "n_imputed", "medians")

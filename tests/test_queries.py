@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -53,6 +55,36 @@ def test_the_chosen_network_is_nearly_as_good_as_a_ridge_model(spark, medium_dir
     assert_split_at_median(rows.loc[test.index], "deep_risk_score")
 
 
+def test_every_outside_study_is_scored_by_its_own_fit_or_fails_for_a_stated_reason(spark, small_dir):
+    result = run(studies.train_study_models, spark, small_dir).set_index("patient")
+    cohorts, outcomes, cells = (
+        run_sql(small_dir, statement).to_pandas()
+        for statement in (files_sql.STUDY_SUMMARIES, files_sql.FILE_OUTCOMES, files_sql.MATRIX_VALUES)
+    )
+    assert result.study_id.value_counts().to_dict() == cohorts.set_index("study_id").n_patients.dropna().to_dict()
+    for study_id, found in result.groupby("study_id"):
+        own = cells[cells.study_id == study_id].dropna(subset=["patient", "gene_id"])
+        is_primary = own.sample_barcode.str.contains("-01[A-Z]?$")
+        own = own[is_primary | ~is_primary.any()]
+        own = own[own.sample_pos == own.groupby("patient").sample_pos.transform("min")]
+        genes = own.pivot(index="patient", columns="gene_id", values="expr_value").add_prefix("g ")
+        rows = outcomes[outcomes.study_id == study_id].set_index("patient").loc[found.index].join(genes)
+        assert rows[["duration", "event"]].equals(found[["duration", "event"]])
+
+        chosen = usable_features(rows[found.subset.isin(["train", "dropped"])], genes)[:200]
+        train, test = rows[found.subset == "train"], rows[found.subset == "test"]
+        assert rows[found.subset == "dropped"][chosen].isna().any(axis=1).all() and train[chosen].notna().all(axis=None)
+        refitted = usable_features(train, chosen)
+        if len(train) < 5 or train.event.nunique() < 2 or not refitted or test[refitted].isna().all().any():
+            assert set(found.status) == {"failed"} and found.iloc[:, -3:].isna().all(axis=None)
+            continue
+        cases, (penalizer,) = Cases(train, refitted), set(found.selected_penalizer)
+        expected = cases.log_risk(cases.ridge(penalizer)[0], test)
+        np.testing.assert_allclose(np.log(found.risk_score[test.index]), expected, atol=1e-6)
+        assert_split_at_median(found.loc[test.index], "risk_score")
+    assert "ok" in set(result.status)
+
+
 def test_a_restart_reuses_only_the_finished_model_and_equals_an_uninterrupted_run(spark, odd_dir):
     result = run(studies.staged_analysis_with_restart, spark, odd_dir).set_index("model").sort_index()
     assert result.pop("reused").to_dict() == {"cox": True, "lasso": False, "deep": False}
@@ -125,8 +157,9 @@ def test_the_narrow_export_gives_each_patients_first_valid_outcome(spark, odd_di
     assert_test_share(result, ["event"])
 
 
-def test_the_network_is_at_least_as_good_as_the_ridge_model_on_later_subjects(spark, medium_dir):
-    result, subjects = run(models.neural_cox_scores, spark, medium_dir), load_subjects(medium_dir)
+@pytest.mark.parametrize("query", [models.neural_cox_scores, models.synchronous_neural_scores])
+def test_the_network_is_at_least_as_good_as_the_ridge_model_on_later_subjects(spark, medium_dir, query):
+    result, subjects = run(query, spark, medium_dir), load_subjects(medium_dir)
     cases, _, test = early_and_late(subjects)
     ridge = cases.log_risk(cases.ridge(0.1)[0], test)
     rows, known = result.set_index("subject_id"), with_outcome(test)
@@ -168,6 +201,16 @@ def test_sparse_coefficients_are_optimal(spark, small_dir, query):
     assert 0 < result.is_selected.sum() < len(result)
 
 
+def test_the_lasso_fit_of_genes_and_their_products_is_optimal(spark, medium_dir):
+    result = run(models.gene_interaction_lasso, spark, medium_dir).set_index("term")
+    patients, genes = patient_genes(medium_dir)
+    cases = Cases(patients, usable_features(patients, genes)[: models.INTERACTING_GENES])
+    z = ((cases.rows[cases.names] - cases.mean) / cases.rows[cases.names].std(ddof=0)).rename(columns=lambda n: n[2:])
+    terms = z.join(pd.DataFrame({f"{one} * {other}": z[one] * z[other] for one, other in combinations(z, 2)}))
+    assert sorted(result.index) == sorted(terms) and len(result) == 5050
+    brute_force.assert_lasso_optimum(terms, cases.rows, result.coef, 0.05)
+
+
 def test_each_cohort_has_a_fit_of_its_own(spark, odd_dir):
     result, subjects = run(models.cox_by_cohort, spark, odd_dir), load_subjects(odd_dir)
     for cohort, own in subjects.groupby("cohort"):

@@ -59,6 +59,7 @@ STATEMENTS = {
     scores.concordance_index: scores_sql.MODEL_CONCORDANCE,
     scores.concordance_by_cohort: scores_sql.COHORT_CONCORDANCE,
     scores.gene_concordance_screen: scores_sql.GENE_CONCORDANCE,
+    scores.marker_concordances: scores_sql.MARKER_CONCORDANCE,
     scores.median_risk_groups: scores_sql.MEDIAN_GROUPS,
     scores.cutoff_risk_groups: scores_sql.CUTOFF_GROUPS,
     scores.risk_score_distribution: scores_sql.SCORE_BOXES,

@@ -17,7 +17,7 @@ from hazardloom.jobs.reports import write_study_report
 from hazardloom.plans import sizing
 from hazardloom.sources.records import read_records
 from hazardloom.sources.wide import ROW, TextTable, open_table
-from tests.brute_force import Cases, simulate
+from tests.brute_force import Cases, assert_lasso_optimum, simulate
 from tests.spark_jobs import recorded_jobs
 
 CLASHING = ["model", "features", "threshold", "log_risk", "n_imputed", "subset", "fields"]
@@ -56,6 +56,15 @@ def test_a_file_with_line_breaks_in_quotes_is_read_by_many_tasks(spark, tmp_path
     assert [row.fields for row in sorted(table.rows.collect())] == expected
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_a_clinical_export_may_come_in_parts_and_have_line_breaks_in_its_remarks(spark, tmp_path, end):
+    parts = [['# a lone " in a comment', 'a\t"one', '# two"  # "', "b\tNA"], ['c\t5" tall']]
+    for number, lines in enumerate(parts):
+        (tmp_path / f"part-{number}.tsv").write_bytes(end.join(["id\tremarks", *lines]).encode())
+    rows = sorted(hl.load_clinical(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in rows] == [("a", f"one{end}# two  "), ("b", None), ("c", '5" tall')]
+
+
 def test_unclosed_quotes_and_unlike_headers_are_refused(spark, tmp_path):
     for name, text in (("a", 'x,y\n1,"open\n2,3\n'), ("b", "x,y\n1,2\n"), ("c", "x,z\n1,2\n")):
         (tmp_path / f"{name}.csv").write_text(text)
@@ -105,6 +114,20 @@ def test_a_genome_wide_table_is_split_fitted_and_returned_whole(spark, tmp_path,
     assert sum(row.n_cases for row in write_study_report(spark, str(tmp_path)).collect()) == 30
 
 
+def test_a_lasso_fit_picks_among_all_genes_of_a_wide_table(spark, tmp_path):
+    rows = simulate(150, [1.5, -1.0, *[0.0] * 2998]).round(4)
+    rows.to_csv(tmp_path / "table.csv", index=False)
+    paths = ["--table", str(tmp_path / "table.csv"), "--output", str(tmp_path)]
+    assert cli.main(["wide", *paths, "--penalizer", "0.2", "--l1-ratio", "1", "--max-features", "0"]) == 0
+    coefs = pd.read_parquet(tmp_path / "final" / "cox_hazard_ratios").set_index("feature").coef
+    train = rows.loc[read_text_table(tmp_path / "process" / "train").id.astype(int)]
+    assert_lasso_optimum(train.filter(like="x"), train, coefs, 0.2)
+    assert len(coefs) == 3000 and coefs.idxmax() == "x0"
+    scored = read_text_table(tmp_path / "final" / "cox_test_scored")
+    expected = (rows.loc[scored.id.astype(int), coefs.index] - train[coefs.index].mean()) @ coefs
+    np.testing.assert_allclose(np.log(scored.risk_score.astype(float)), expected, atol=1e-7)
+
+
 def test_a_table_that_allows_no_fit_is_still_split_and_a_hopeless_one_is_refused(spark, tmp_path):
     def run(rows: pd.DataFrame):
         rows.to_csv(tmp_path / "table.csv", index=False)
