@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardloom.functions.sql import named
-from hazardloom.llm.staging import lookup, store
+from hazardloom.llm.staging import store
+from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import Stored
 
 
@@ -25,9 +26,9 @@ def connected_components(edges: DataFrame) -> Stored:
     """
     current = _store_edges(edges.toDF("one", "other").withColumn("moved", F.lit(True)))
     while current.measures["n_moved"]:
-        parents = lookup(store(current.frame.groupBy("node").agg(F.min("root"))))
-        known = current.frame.join(parents.toDF("node", "parent"), "node")
-        moved = known.join(parents.toDF("root", "next"), "root", "left").selectExpr(
+        parents = store(current.frame.groupBy("node").agg(F.min("root").alias("parent")))
+        known = attach(current.frame, parents, ["node"])
+        moved = attach(known, parents.narrowed(parents.frame.toDF("root", "next")), ["root"], "left").selectExpr(
             "if(root = parent, node, parent) AS one",
             "coalesce(next, root) AS other",
             "root != parent OR next IS NOT NULL AS moved",

@@ -1,12 +1,13 @@
 """An exact Jaccard self-join of documents on word shingles, by signature trees.
 
-Nothing is estimated: no link is lost, short of a collision of the 64-bit hashes that stand for shingles and sets.
+Nothing is estimated: no link is lost, short of a collision of hashes: 64 bits for a shingle and 128 for a set.
 
 1. Documents with equal sets count as one. A set with more shingles of its own than a link allows is put aside, and
    a fixed part of the hash range is enough to show that for most sets.
 2. Similar sets share one of their rarest shingles. Each such shingle sends its sets to the *block* of the smallest
    set that has it, so a group of near copies meets in a block or two and not once for every shingle.
-3. A task joins a block with signature trees. A block that is too large for one is cut into *parts*.
+3. A task joins a block with signature trees. A block that is too large for one is cut into *parts*, and two parts
+   meet only if their outlines allow a link.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from hazardloom.functions.sql import named
 from hazardloom.llm.batches import map_texts, offsets_of
 from hazardloom.llm.columns import whole_row
 from hazardloom.llm.components import connected_components
-from hazardloom.llm.hashing import shingle_sets
+from hazardloom.llm.hashing import mixed, shingle_sets
+from hazardloom.llm.outlines import cut_into_parts, pair_parts
 from hazardloom.llm.signature_tree import Node, build_tree, make_leaves, similar_pairs, spanning_links
-from hazardloom.llm.staging import fair_share, lookup, store, store_outcome
-from hazardloom.plans.joins import null_safe_join
+from hazardloom.llm.staging import fair_share, lookup, shuffle_partitions, store, store_outcome
+from hazardloom.plans.joins import attach, null_safe_join
 from hazardloom.plans.scratch import Stored
 
 # A sketch has the part of all hashes that a link may lack, and this much more. Then a set is usually put aside if a
@@ -36,6 +38,7 @@ _SKETCH_MARGIN = 0.3
 _SET_WEIGHT = 128
 _LEAST_PART_SHINGLES = 32_768
 _LEAST_PART_SETS = 32
+_LEAST_HOT_HOLDERS = 64
 _PIVOTS = 8
 _TILE = ["block", "low_part", "high_part"]
 
@@ -66,18 +69,46 @@ def _at_least(count: str, share: Fraction) -> str:
 
 
 def _shingled(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
-    """Each row's ``set_id``, the size of its set, and the shingles that lie in the lowest ``share`` of all hashes."""
+    """Two hashes and the size of each row's set, and the shingles that lie in the lowest ``share`` of all hashes."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def describe(texts: pa.Array) -> tuple:
         shingles, offsets = shingle_sets(texts, width)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(own)]) for own in (shingles, mixed(shingles))]
         is_wanted = shingles <= highest
         bounds = pa.array(offsets_of(is_wanted)[offsets], pa.int32())
         wanted = pa.ListArray.from_arrays(bounds, shingles[is_wanted].view(np.int64))
-        return np.diff(sums[offsets]).view(np.int64), np.diff(offsets), wanted
+        return *(np.diff(own[offsets]).view(np.int64) for own in sums), np.diff(offsets), wanted
 
-    return map_texts(docs, ["doc_id"], "text", describe, "set_id long, n_shingles long, shingles array<long>")
+    described = "set_id long, spare_id long, n_shingles long, shingles array<long>"
+    return map_texts(docs, ["doc_id"], "text", describe, described)
+
+
+def clashing_ids(sets: DataFrame) -> Stored:
+    """The values of ``set_id`` that stand for more than one set, as a few do among billions."""
+    clashes = sets.groupBy("set_id").agg(*named(clashes="min(spare_id) != max(spare_id)"))
+    return store(clashes.where("clashes"))
+
+
+def told_apart(sets: DataFrame, clashes: Stored) -> DataFrame:
+    """Sets whose ids clash go by their spare ids. So only 64 bits need to travel with every shingle."""
+    if clashes.n_rows:
+        marked = attach(sets, clashes, ["set_id"], "left")
+        sets = marked.withColumn("set_id", F.expr("if(clashes, spare_id, set_id)")).select(sets.columns)
+    return sets.drop("spare_id")
+
+
+def _shared_shingles(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that several sets have, with the ``n_holders`` and the smallest of them as ``block``."""
+    counted = postings.groupBy("shingle").agg(*named(n_holders="count(1)", block="min(set_id)"))
+    shared = store(counted.where("n_holders > 1"), total="coalesce(sum(n_holders), 0)", most="max(n_holders)")
+    limit = max(shared.measures["total"] // (4 * shuffle_partitions(postings.sparkSession)), _LEAST_HOT_HOLDERS)
+    if (shared.measures["most"] or 0) <= limit:
+        return postings.join(shared.frame, "shingle")
+    # Each of these has a quarter of a partition's postings, so there are at most four for every partition.
+    hot = F.broadcast(shared.frame.where(f"n_holders > {limit}"))
+    others = postings.join(hot, "shingle", "left_anti").join(shared.frame, "shingle")
+    return postings.join(hot, "shingle").unionByName(others)
 
 
 def _trees(tile: pa.Table, ratio: Fraction) -> tuple[Node, Node]:
@@ -92,11 +123,13 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self.ratio, width = similarity.ratio, similarity.shingle_words
-        self.sketches = store(_shingled(docs, width, 1 - similarity.threshold + _SKETCH_MARGIN)).frame
+        sketches = store(_shingled(docs, width, 1 - similarity.threshold + _SKETCH_MARGIN)).frame
+        clashes = clashing_ids(sketches)
+        self.sketches = told_apart(sketches, clashes)
         self.suspects = self._suspects()
         wanted = lookup(self.suspects).where("could_link")
         texts = null_safe_join(docs.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
-        self.sets = store(_shingled(texts, width).drop("doc_id"), total="sum(n_shingles)")
+        self.sets = store(told_apart(_shingled(texts, width), clashes).drop("doc_id"), total="sum(n_shingles)")
         if self.sets.n_rows > self.suspects.measures["n_wanted"]:
             # Some rows share an id.
             self.sets = store(self.sets.frame.dropDuplicates(["set_id"]), total="sum(n_shingles)")
@@ -119,9 +152,7 @@ class _Join:
     def _block_members(self) -> Stored:
         """``block, set_id, weight``, with the block's ``n_sets`` and ``n_parts``."""
         postings = self.sets.frame.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-        counted = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("set_id").alias("block"))
-        shared = postings.join(store(counted.where("n_holders > 1")).frame, "shingle")
-        steps = shared.groupBy("set_id", "n_shingles", "n_holders", "block").count()
+        steps = _shared_shingles(postings).groupBy("set_id", "n_shingles", "n_holders", "block").count()
         # All that two sets share lies at or after their rarest common shingle.
         later = "sum(count) OVER (PARTITION BY set_id ORDER BY n_holders DESC, block DESC)"
         prefixes = steps.withColumn("later", F.expr(later)).where(_at_least("later", self.ratio))
@@ -132,16 +163,17 @@ class _Join:
         n_parts = F.ceil(F.sum("weight") / self.capacity).alias("n_parts")
         sizes = members.groupBy("block").agg(F.count("*").alias("n_sets"), n_parts, F.max("is_close").alias("is_open"))
         blocks = store(sizes.where("n_sets > 1 AND is_open").drop("is_open"))
-        return store(members.drop("is_close").join(lookup(blocks), "block"), n_split="count_if(n_parts > 1)")
+        return store(attach(members.drop("is_close"), blocks, ["block"]), n_split="count_if(n_parts > 1)")
 
     def _with_shingles(self, members: Stored) -> DataFrame:
         return self.sets.frame.select("set_id", "shingles").join(lookup(members), "set_id")
 
     def _pairs_of_parts(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each of a block's first ``n_open`` parts meets every part."""
-        others = F.expr("explode(sequence(0, if(part < n_open, n_parts, n_open) - 1))")
-        copies = self._with_shingles(store(members)).withColumn("other", others)
-        return copies.withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
+        """Tiles in which each member that ``is_open`` meets all those of its block that it may link to."""
+        parts = cut_into_parts(members, self.sets.frame, self.capacity)
+        pairs = pair_parts(self._with_shingles(parts), self.ratio)
+        visits = store(pairs.selectExpr("*", "explode(array_distinct(array(low_part, high_part))) AS part"))
+        return self._with_shingles(store(parts.frame.join(lookup(visits), ["block", "part"])))
 
     def _spanning_links(self, tiles: DataFrame) -> DataFrame:
         ratio = self.ratio
@@ -158,7 +190,7 @@ class _Join:
         """``node, root`` for the linked sets, as ``connected_components`` gives them.
 
         Parts are first joined each on its own, with a few pivots that go to all of them and tie them together. After
-        that only the sets outside their block's largest component can add anything, and only they meet every part.
+        that only the sets outside their block's largest component can add anything, and only they meet other parts.
         """
         is_pivot = f"pmod(xxhash64(set_id, block), n_sets) < {_PIVOTS}"
         parts = F.expr(f"explode(if({is_pivot}, sequence(0, n_parts - 1), array(pmod(xxhash64(set_id), n_parts))))")
@@ -172,15 +204,11 @@ class _Join:
         labelled = split.select("block", "set_id", "weight", F.coalesce("root", "set_id").alias("label"))
         loads = labelled.groupBy("block", "label").agg(F.sum("weight").alias("load")).groupBy("block")
         shares = loads.agg(F.expr("max(struct(load, label)) AS main"), F.expr("sum(load) - max(load) AS strays"))
-        unsettled = store(shares.where("strays > 0").selectExpr("block", "main.label AS main", "main.load", "strays"))
+        unsettled = store(shares.where("strays > 0").selectExpr("block", "main.label AS main"))
         if not unsettled.n_rows:
             return roots
-        counted = labelled.join(lookup(unsettled), "block").selectExpr(
-            "*", f"ceil(strays / {self.capacity}) AS n_open", f"ceil(load / {self.capacity}) AS n_closed"
-        )
-        part = "if(label = main, n_open + pmod(xxhash64(set_id), n_closed), pmod(xxhash64(set_id), n_open))"
-        tiles = self._pairs_of_parts(counted.selectExpr("*", f"{part} AS part", "n_open + n_closed AS n_parts"))
-        more = store(self._spanning_links(tiles))
+        members = attach(labelled, unsettled, ["block"]).withColumn("is_open", F.expr("label != main")).drop("main")
+        more = store(self._spanning_links(self._pairs_of_parts(members)))
         return connected_components(roots.frame.union(more.frame)) if more.n_rows else roots
 
     def all_links(self) -> DataFrame:
@@ -192,8 +220,8 @@ class _Join:
             ids = tile["set_id"].to_numpy()
             return pa.table({"one": ids[one.astype(int)], "other": ids[other.astype(int)], "similarity": similarity})
 
-        dealt = self.members.frame.selectExpr("*", "pmod(xxhash64(set_id), n_parts) AS part", "n_parts AS n_open")
-        tiles = self._pairs_of_parts(dealt).select(*_TILE, "part", "set_id", "shingles")
+        members = self.members.frame.selectExpr("block", "set_id", "weight", "true AS is_open")
+        tiles = self._pairs_of_parts(members).select(*_TILE, "part", "set_id", "shingles")
         return tiles.groupBy(*_TILE).applyInArrow(link, "one long, other long, similarity double")
 
 
@@ -201,7 +229,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``set_id``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; null ids aren't considered.
-    Rows with equal ``set_id`` have equal sets, as repeated rows do. Other columns are ignored.
+    Rows with equal ``set_id`` have equal sets, as repeated rows do. Texts of any length are compared whole. Other
+    columns are ignored, and an empty table gives an empty one.
     """
 
     def build() -> DataFrame:
@@ -209,8 +238,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
         rooted = join.suspects.frame.join(lookup(join.roots()).toDF("set_id", "root"), "set_id", "left")
         members = store(rooted.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))).frame
         leaders = store(members.groupBy("root").agg(F.min("doc_id").alias("leader")))
-        led = store(members.join(lookup(leaders), "root").select("set_id", "leader"))
-        rows = join.sketches.join(lookup(led), "set_id", "left")
+        led = store(attach(members, leaders, ["root"]).select("set_id", "leader"))
+        rows = attach(join.sketches.drop("shingles"), led, ["set_id"], "left")
         return rows.select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("component_id"), "set_id")
 
     return store_outcome(docs.sparkSession, build).frame

@@ -11,10 +11,13 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from operator import attrgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Tree = TypeVar("Tree")
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -53,11 +56,8 @@ def build_tree(leaves: Sequence[Node], threshold: Fraction) -> Node:
     return Node(left.bits | right.bits, smallest, largest, most_bits, left.member, (left, right))
 
 
-def similar_pairs(
-    first: Node, second: Node, threshold: Fraction, is_settled: Callable[[Node, Node], bool] | None = None
-) -> Iterator[tuple[int, int, float]]:
-    """The members and Jaccard similarity of each pair that reaches ``threshold``; within a tree if given twice."""
-    needed, of = threshold.numerator, threshold.denominator
+def walk_together(first: Tree, second: Tree, may_link: Callable[[Tree, Tree], bool]) -> Iterator[tuple[Tree, Tree]]:
+    """The pairs of different leaves that ``may_link``, as do all nodes above them; within a tree if given twice."""
     pending = [(first, second)]
     while pending:
         one, other = pending.pop()
@@ -65,15 +65,27 @@ def similar_pairs(
             if one.children:
                 left, right = one.children
                 pending += [(left, right), (right, right), (left, left)]
-            continue
+        elif may_link(one, other):
+            if one.children or other.children:
+                pending += [(left, right) for left in one.children or (one,) for right in other.children or (other,)]
+            else:
+                yield one, other
+
+
+def similar_pairs(
+    first: Node, second: Node, threshold: Fraction, is_settled: Callable[[Node, Node], bool] | None = None
+) -> Iterator[tuple[int, int, float]]:
+    """The members and Jaccard similarity of each pair that reaches ``threshold``; within a tree if given twice."""
+    needed, of = threshold.numerator, threshold.denominator
+
+    def may_link(one: Node, other: Node) -> bool:
         overlap = min((one.bits & other.bits).bit_count(), one.most_bits, other.most_bits)
         union = max(one.smallest, overlap) + max(other.smallest, overlap) - overlap
-        if overlap * of < union * needed or (is_settled and is_settled(one, other)):
-            continue
-        if one.children or other.children:
-            pending += [(left, right) for left in one.children or (one,) for right in other.children or (other,)]
-        else:
-            yield one.member, other.member, overlap / union
+        return overlap * of >= union * needed and not (is_settled and is_settled(one, other))
+
+    for one, other in walk_together(first, second, may_link):
+        shared = (one.bits & other.bits).bit_count()
+        yield one.member, other.member, shared / (one.smallest + other.smallest - shared)
 
 
 def spanning_links(first: Node, second: Node, threshold: Fraction, labels: Sequence[int]) -> list[tuple[int, int]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -18,7 +19,15 @@ from hazardloom.llm.anchors import find_pieces
 from hazardloom.llm.components import connected_components
 from hazardloom.llm.deep_shallow import sort_suffixes
 from hazardloom.llm.exact_dedup import BUCKET_BYTES, drop_copies, find_equal, mark_copies
-from hazardloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_components, near_duplicate_links
+from hazardloom.llm.near_dedup import (
+    Similarity,
+    clashing_ids,
+    drop_near_duplicates,
+    near_duplicate_components,
+    near_duplicate_links,
+    told_apart,
+)
+from hazardloom.llm.outlines import cut_into_parts, outline_part, pair_outlines, pair_parts
 from hazardloom.llm.signature_tree import build_tree, make_leaves, similar_pairs
 from hazardloom.llm.suffix_dedup import TASK_PIECES, remove_repeats
 from hazardloom.plans.scratch import small_table
@@ -34,6 +43,7 @@ def test_texts_with_one_fingerprint_are_told_apart_by_their_content():
 @pytest.mark.parametrize("bucket_bytes", [BUCKET_BYTES, 1500], ids=["in memory", "spilled"])
 def test_of_identical_texts_the_largest_id_stays(spark, bucket_bytes):
     texts = [*ODD_TEXTS * 2, *[prose(0, 40)] * 300, *(prose(number % 70, 20) for number in range(100))]
+    texts += [prose(1, 200) * 1000 + ending for ending in "aab"]
     rows = [*enumerate(texts), (900, "twice"), (900, "twice"), (900, "same id"), (None, "one"), (None, "no id")]
     groups = defaultdict(list)
     for doc_id, text in rows:
@@ -139,6 +149,63 @@ def test_the_tree_prunes_no_similar_pair(sets, tenths):
     assert sorted(sorted(pair) for *pair, _ in similar_pairs(tree, tree, ratio)) == expected
 
 
+@settings(deadline=None, max_examples=50)
+@given(
+    st.lists(st.lists(st.frozensets(st.integers(0, 8), min_size=1), min_size=1, max_size=3), min_size=2, max_size=6),
+    st.integers(1, 10),
+)
+def test_outlines_rule_out_no_link_even_if_shingles_fall_on_one_bit(parts, tenths):
+    ratio = Fraction(tenths, 10)
+    rows = [
+        [{"block": 0, "part": number, "is_open": True, "shingles": [(x << 40) + x % 6 for x in one]} for one in sets]
+        for number, sets in enumerate(parts)
+    ]
+    outlines = pa.concat_tables(outline_part(pa.Table.from_pylist(part)) for part in rows)
+    found = pair_outlines(ratio, outlines.append_column("shelf", [[0] * len(parts)])).to_pylist()
+    assert {(row["low_part"], row["high_part"]) for row in found} >= {
+        (i, j)
+        for i, j in combinations(range(len(parts)), 2)
+        if any(Fraction(len(one & other), len(one | other)) >= ratio for one in parts[i] for other in parts[j])
+    }
+
+
+def test_most_parts_of_a_templated_block_never_meet_however_they_are_shelved(spark):
+    draw = random.Random(5)
+    stock = [[draw.getrandbits(63) for _ in range(30)] for _ in range(18)]
+    rows = [(number, sorted(sum(chosen, []))) for number, chosen in enumerate(combinations(stock, 3))]
+    sets = small_table(spark, rows, "set_id long, shingles array<long>")
+    members = sets.selectExpr("0L AS block", "set_id", "1 AS weight", "set_id % 5 > 0 AS is_open")
+    parts = cut_into_parts(members, sets, 16).frame
+    sizes = bag(parts, "part")
+    assert sizes.total() == len(rows) and max(sizes.values()) == 16
+
+    whole, shelved = (bag(pair_parts(parts.join(sets, "set_id"), Fraction(4, 5), size), "*") for size in (1000, 7))
+    assert whole == shelved and len(whole) < math.comb(len(sizes), 2) / 2
+
+
+def test_templated_texts_link_as_they_do_among_all_pairs(spark):
+    draw, similarity = random.Random(8), Similarity(4, 0.85, 500)
+    stock = [prose(300 + number, draw.choice([8, 40])) for number in range(14)]
+    rows = [(number, " ".join(draw.sample(stock, 5))) for number in range(500)]
+    sets, links = brute_force_links(rows, similarity)
+    found = near_duplicate_components(documents(spark, rows), similarity)
+    assert links and dict(found.select("doc_id", "component_id").collect()) == smallest_reachable(sets, links)
+
+
+def test_shingles_that_nearly_all_texts_have_link_like_any_others(spark):
+    rows = [(number, f"a b c d e f g h w{number % 90} v{number}") for number in range(200)]
+    similarity = Similarity(2, 0.8)
+    sets, links = brute_force_links(rows, similarity)
+    found = near_duplicate_components(documents(without_broadcasts(spark), rows), similarity)
+    assert links and dict(found.select("doc_id", "component_id").collect()) == smallest_reachable(sets, links)
+
+
+def test_different_sets_with_one_id_go_by_their_spare_ids(spark):
+    rows = [(1, 7, 70), (2, 7, 70), (3, 7, 71), (4, 8, 80), (5, 8, 80)]
+    sets = small_table(spark, rows, "doc_id long, set_id long, spare_id long")
+    assert dict(told_apart(sets, clashing_ids(sets)).collect()) == {1: 70, 2: 70, 3: 71, 4: 8, 5: 8}
+
+
 def test_a_shuffled_path_and_a_star_become_two_components(spark):
     path = random.Random(1).sample(range(60), 60)
     edges = [*zip(path, path[1:], strict=False), *((200, leaf) for leaf in range(100, 140)), (500, 500)]
@@ -208,6 +275,21 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, window, task_p
     assert found == Counter(repeated_bytes(rows, window))
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_shorter_repeats_are_noticed_and_stay(spark, is_large):
+    rows = [*passages(200), *((-number, text) for number, text in passages(400)[8:30])]
+    docs = documents(without_broadcasts(spark) if is_large else spark, rows)
+    result = remove_repeats(docs, 400, notice_window=200).collect()
+    removed = Counter((row.doc_id, row.n_bytes, sum(row.removed, ()), bytes(row.kept)) for row in result)
+    assert removed == Counter(repeated_bytes(rows, 400))
+
+    expected = Counter()
+    for (doc_id, text), (_, _, edges, _) in zip(rows, repeated_bytes(rows, 200), strict=True):
+        spans = zip(edges[::2], edges[1::2], strict=True)
+        expected[doc_id, *((start, stop, len(text.encode()[start:stop].split())) for start, stop in spans)] += 1
+    assert Counter((row.doc_id, *map(tuple, row.noticed)) for row in result) == expected
+
+
 def test_periodic_text_makes_fewer_pieces_than_prose():
     periodic, ordinary = find_pieces(pa.array(["be " * 30_000, prose(1, 12_000)]), 400).value_lengths().to_pylist()
     assert periodic < 20 < ordinary < 1000
