@@ -111,14 +111,15 @@ class Cohort:
 
     def profile_genes(self, rule: FeatureRule = LINEAR_RULE, by: Sequence[str] = ()) -> DataFrame:
         """Moments and verdict of each gene that has a cell among these patients, or within each of their groups."""
-        cells, summary = as_expression(self.expression).cells(), partial(part_moments, rule=rule, by=by)
+        expression, summary = as_expression(self.expression), partial(part_moments, rule=rule, by=by)
         patients, parts = self.patients, []
         if self.shared_ids is not None:
             doubtful = patients.join(self.shared_ids, "profile_id", "left_semi").select(*PROFILE, *by)
-            suspects = IdSet.of(doubtful, "profile_id").thin_out(cells, "profile_id")
+            suspects = IdSet.of(doubtful, "profile_id").thin_out(expression.cells(), "profile_id")
             parts.append(summary(suspects.join(doubtful, PROFILE)))
             patients = patients.join(self.shared_ids, "profile_id", "left_anti")
-        parts += IdSet.of(patients, "profile_id", by, self.n_patients).summarize(cells, "profile_id", summary)
+        wanted = IdSet.of(patients, "profile_id", by, self.n_patients)
+        parts += wanted.summarize_each(expression.cell_parts(), "profile_id", summary)
         n_rows = self.patients.groupBy(*by).agg(*named(n_rows="count(1)")) if by else self.n_patients
         return judge_moments(pool_moments(parts, by), n_rows, rule, by)
 

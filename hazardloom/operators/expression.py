@@ -59,6 +59,9 @@ class LongExpression:
     def cells(self) -> DataFrame:
         return expression_cells(self.table).where("feature IS NOT NULL")
 
+    def cell_parts(self) -> list[DataFrame]:
+        return [self.cells()]
+
     def vectors(self, genes: Sequence[str], wanted: IdSet) -> DataFrame:
         """``profile_vectors`` of at least the ``wanted`` profiles."""
         return profile_vectors(wanted.thin_out(self.table, "profile_id"), genes)
@@ -93,6 +96,9 @@ class WideExpression:
     def cells(self) -> DataFrame:
         return self._keyed(self.table.cells(self.genes(), **self._keys), "feature", "value")
 
+    def cell_parts(self) -> list[DataFrame]:
+        return [self._keyed(part, "feature", "value") for part in self.table.cell_parts(self.genes(), **self._keys)]
+
     def vectors(self, genes: Sequence[str], wanted: IdSet) -> DataFrame:
         rows = wanted.thin_out(self._keyed(self.table.select(genes, **self._keys), "features"), "profile_id")
         return rows.groupBy(*PROFILE).agg(*named(features="max(features)")) if "profile_id" in self._keys else rows

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.functions.sql import named, quoted
 from hazardloom.plans import sizing
+from hazardloom.plans.concurrency import in_parallel
 from hazardloom.plans.scratch import materialize
 
 _WORD_BYTES = 16
@@ -74,6 +75,18 @@ class IdSet:
             summaries.append(materialize(summary(_members(_within(rows, key, low, high, 64), key, words))).frame)
         return summaries
 
+    def summarize_each(
+        self, tables: Sequence[DataFrame], key: str, summary: Callable[[DataFrame], DataFrame]
+    ) -> list[DataFrame]:
+        """``summarize`` for several tables, in jobs that are planned and run side by side."""
+        if len(tables) == 1:
+            return self.summarize(tables[0], key, summary)
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return materialize(reduce(DataFrame.union, self.summarize(rows, key, summary))).frame
+
+        return in_parallel(self.words.sparkSession, [partial(stored, rows) for rows in tables])
+
 
 def _within(rows: DataFrame, key: str, low: int | None, high: int | None, unit: int) -> DataFrame:
     edges = {">=": low, "<": high}

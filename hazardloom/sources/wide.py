@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
@@ -22,7 +22,7 @@ from hazardloom.functions.sql import array_literal, named, quoted, text_literal,
 from hazardloom.functions.text import number_sql, numbers_sql, to_number
 from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
-from hazardloom.plans.scratch import Stored, materialize, small_table
+from hazardloom.plans.scratch import Stored, materialize, scratch_path, small_table
 from hazardloom.sources.delimited import MISSING_SPELLINGS, clean_lines, implied_separator, split_fields
 from hazardloom.sources.records import read_records
 from hazardloom.sources.tables import distinct_names, read_parquet
@@ -56,6 +56,10 @@ class WideTable(ABC):
     def cells(self, features: Sequence[str], **columns: str) -> DataFrame:
         """The same in long form and without a shuffle: ``feature`` and ``value`` in place of the array."""
 
+    def cell_parts(self, features: Sequence[str], **columns: str) -> list[DataFrame]:
+        """``cells`` as tables that are each best left to a job of its own."""
+        return [self.cells(features, **columns)]
+
     @abstractmethod
     def as_text(self) -> TextTable:
         """The whole rows. A number becomes the shortest text that gives it back."""
@@ -145,9 +149,15 @@ class TextTable(WideTable):
 
 @dataclass(frozen=True)
 class PanelTable(WideTable):
-    """``scan`` gives ``_row`` and the columns that it is asked for, which are never more than a panel and a few."""
+    """``scan`` gives the columns that it is asked for, which are never more than a panel and a few.
+
+    A panel is packed in the very first step, beside the formulas of ``locator``. Only the narrow rows of all panels
+    together go through ``numbered``, which turns those into ``_row``.
+    """
 
     scan: Callable[[Sequence[str]], DataFrame]
+    locator: Sequence[str]
+    numbered: Callable[[DataFrame], DataFrame]
     panel_columns: int
 
     @classmethod
@@ -156,50 +166,62 @@ class PanelTable(WideTable):
         schema = (read_parquet(spark, path) if table is None else table).schema
         fields = dict(zip(schema.names, schema, strict=True))
 
-        def located(names: Sequence[str]) -> DataFrame:
-            narrow = spark.read.schema(StructType([fields[name] for name in names])).parquet(str(path))
-            return narrow.selectExpr("*", "_metadata.file_path AS _file", f"_metadata.row_index AS {ROW}")
+        def scan(names: Sequence[str]) -> DataFrame:
+            return spark.read.schema(StructType([fields[name] for name in names])).parquet(str(path))
 
         # Spark holds the list of a table's files in one place anyway.
-        paths = sorted(row[0] for row in located(schema.names[:1]).select("_file").distinct().collect())
+        paths = sorted(row[0] for row in scan(schema.names[:1]).select("_metadata.file_path").distinct().collect())
         files = F.broadcast(small_table(spark, enumerate(paths), "_place bigint, _file string"))
 
-        def scan(names: Sequence[str]) -> DataFrame:
-            return located(names).join(files, "_file").withColumn(ROW, F.expr(f"shiftleft(_place, 36) + {ROW}"))
+        def numbered(rows: DataFrame) -> DataFrame:
+            placed = rows.join(files, "_file").withColumn(ROW, F.expr(f"shiftleft(_place, 36) + {ROW}"))
+            return placed.drop("_file", "_place")
 
-        return cls(tuple(schema.names), scan, sizing.limit(spark, sizing.MAX_PANEL_COLUMNS))
+        locator = "_metadata.file_path AS _file", f"_metadata.row_index AS {ROW}"
+        return cls(tuple(schema.names), scan, locator, numbered, sizing.limit(spark, sizing.MAX_PANEL_COLUMNS))
 
     @classmethod
     def of(cls, table: DataFrame) -> PanelTable:
         """Any DataFrame. It is stored, as its rows have no lasting order until then."""
-        stored = materialize(table.withColumn(ROW, F.monotonically_increasing_id())).frame
-        panel_columns = sizing.limit(table.sparkSession, sizing.MAX_PANEL_COLUMNS)
-        return cls(tuple(table.columns), lambda names: stored.selectExpr(ROW, *map(quoted, names)), panel_columns)
+        spark, path = table.sparkSession, scratch_path(table.sparkSession, "wide")
+        rows = table.withColumn(ROW, F.monotonically_increasing_id())
+        rows.write.parquet(path)
+        fields = dict(zip(rows.columns, rows.schema, strict=True))
 
-    def _panels(self, names: Sequence[str], pack: Callable, columns: dict[str, str]) -> Iterator[DataFrame]:
+        def scan(names: Sequence[str]) -> DataFrame:
+            return spark.read.schema(StructType([fields[name] for name in (ROW, *names)])).parquet(path)
+
+        return cls(tuple(table.columns), scan, [ROW], lambda own: own, sizing.limit(spark, sizing.MAX_PANEL_COLUMNS))
+
+    def _panels(self, names: Sequence[str], pack: Callable, columns: dict[str, str]) -> DataFrame:
         """Each panel as the array ``_packed``, with the place of its ``_first`` column among ``names``."""
         self.places([*columns.values(), *names])
-        kept = [f"{quoted(old)} AS {quoted(new)}" for new, old in columns.items()]
+        kept, panels = [*self.locator, *(f"{quoted(old)} AS {quoted(new)}" for new, old in columns.items())], []
         for first in range(0, max(len(names), 1), self.panel_columns):
             own = names[first : first + self.panel_columns]
             panel = self.scan(list(dict.fromkeys([*columns.values(), *own])))
-            yield panel.selectExpr(ROW, *kept, f"{first} AS _first", f"{pack(panel, own)} AS _packed")
+            panels.append(panel.selectExpr(*kept, f"{first} AS _first", f"{pack(panel, own)} AS _packed"))
+        return self.numbered(_stack(panels))
 
     def _whole(self, names: Sequence[str], pack: Callable, columns: dict[str, str], result: str) -> DataFrame:
-        panels = list(self._panels(names, pack, columns))
-        if len(panels) == 1:
-            return panels[0].drop("_first").withColumnRenamed("_packed", result)
+        panels = self._panels(names, pack, columns)
+        if len(names) <= self.panel_columns:
+            return panels.drop("_first").withColumnRenamed("_packed", result)
         joined = F.expr("flatten(sort_array(collect_list(struct(_first, _packed)))._packed)").alias(result)
-        return _stack(panels).groupBy(ROW, *map(quoted, columns)).agg(joined)
+        return panels.groupBy(ROW, *map(quoted, columns)).agg(joined)
 
     def select(self, features: Sequence[str] = (), **columns: str) -> DataFrame:
         return self._whole(features, numbers_sql, columns, "features")
 
     def cells(self, features: Sequence[str], **columns: str) -> DataFrame:
-        spread = _stack(list(self._panels(features, numbers_sql, columns))).selectExpr("*", "posexplode_outer(_packed)")
+        spread = self._panels(features, numbers_sql, columns).selectExpr("*", "posexplode_outer(_packed)")
         feature = f"{texts_literal(features)}[_first + pos] AS feature"
         return spread.selectExpr(ROW, *map(quoted, columns), feature, "col AS value")
 
+    def cell_parts(self, features: Sequence[str], **columns: str) -> list[DataFrame]:
+        firsts = range(0, len(features), self.panel_columns)
+        return [self.cells(features[first : first + self.panel_columns], **columns) for first in firsts]
+
     def as_text(self) -> TextTable:
         rows = self._whole(self.names, lambda _, own: _texts_sql(own), {}, "fields")
         return TextTable(self.names, materialize(rows).frame)
