@@ -14,6 +14,7 @@ MAX_FAN_IN = "spark.hazardloom.maxFanIn"
 MAX_MERGE_BYTES = "spark.hazardloom.maxMergeBytes"
 MAX_COX_FEATURES = "spark.hazardloom.maxCoxFeatures"
 MAX_PANEL_COLUMNS = "spark.hazardloom.maxPanelColumns"
+MAX_COMPACT_FILE_BYTES = "spark.hazardloom.maxCompactFileBytes"
 MAX_VECTOR_LENGTH = "spark.hazardloom.maxVectorLength"
 # Beyond this many slices, slices grow instead. That bounds everything kept per slice: samples, cuts, offsets.
 MAX_SLICES = "spark.hazardloom.maxSlices"
@@ -27,6 +28,7 @@ _DEFAULTS = {
     MAX_MERGE_BYTES: 64 << 20,
     MAX_COX_FEATURES: 2048,
     MAX_PANEL_COLUMNS: 1024,
+    MAX_COMPACT_FILE_BYTES: 64 << 20,
     MAX_VECTOR_LENGTH: 1 << 20,
     MAX_SLICES: 32_768,
 }

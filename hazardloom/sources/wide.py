@@ -1,28 +1,32 @@
 """Tables with a row per sample and tens of thousands of columns, which no single plan should name.
 
 Planning, generated code and a reader's buffers all grow with the columns of a scan. So a delimited record stays one
-array of fields, and a Parquet table is read in panels of a bounded number of columns, each by a scan of its own. In
-either form rows are known by ``_row``, a unique number that rises with their order.
+array of fields, and a Parquet table is read in panels of a bounded number of columns: all in one pass if its files are
+compact, and else each by a scan of its own. Rows are known by ``_row``, a unique number that rises with their order.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from hazardloom.errors import DataValidationError
+from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import array_literal, named, quoted, text_literal, texts_literal
 from hazardloom.functions.text import number_sql, numbers_sql, to_number
 from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import Stored, materialize, scratch_path, small_table
+from hazardloom.sources.compact_files import CompactFiles
 from hazardloom.sources.delimited import MISSING_SPELLINGS, clean_lines, implied_separator, split_fields
 from hazardloom.sources.records import read_records
 from hazardloom.sources.tables import distinct_names, read_parquet
@@ -147,84 +151,118 @@ class TextTable(WideTable):
         first_file.union(lines).write.mode("overwrite").option("maxRecordsPerFile", 0).text(str(path))
 
 
+class _Packing(NamedTuple):
+    """The formula of a panel's array: from the columns of a scan, or from ``_packed``, whose entries have one type."""
+
+    of_columns: Callable[[DataFrame, Sequence[str]], str]
+    of_array: Callable[[DataType], str]
+
+
+def _packed_numbers_sql(kind: DataType) -> str:
+    return f"transform(_packed, cell -> {number_sql('cell') if isinstance(kind, StringType) else finite_sql('cell')})"
+
+
+_NUMBERS = _Packing(numbers_sql, _packed_numbers_sql)
+_TEXTS = _Packing(lambda _, names: _texts_sql(names), lambda _: "cast(_packed AS array<string>)")
+
+
 @dataclass(frozen=True)
 class PanelTable(WideTable):
     """``scan`` gives the columns that it is asked for, which are never more than a panel and a few.
 
-    A panel is packed in the very first step, beside the formulas of ``locator``. Only the narrow rows of all panels
-    together go through ``numbered``, which turns those into ``_row``.
+    A panel is packed in the very first step, beside each row's file and its index there. Only the narrow rows of all
+    panels together meet the numbered ``files``, which turn those two into ``_row``.
     """
 
     scan: Callable[[Sequence[str]], DataFrame]
-    locator: Sequence[str]
-    numbered: Callable[[DataFrame], DataFrame]
+    files: DataFrame
+    compact: CompactFiles | None
     panel_columns: int
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, table: DataFrame | None = None) -> PanelTable:
         """The Parquet table at ``path``, which may have been opened already. Files count in order of their names."""
         schema = (read_parquet(spark, path) if table is None else table).schema
-        fields = dict(zip(schema.names, schema, strict=True))
-
-        def scan(names: Sequence[str]) -> DataFrame:
-            return spark.read.schema(StructType([fields[name] for name in names])).parquet(str(path))
-
-        # Spark holds the list of a table's files in one place anyway.
-        paths = sorted(row[0] for row in scan(schema.names[:1]).select("_metadata.file_path").distinct().collect())
-        files = F.broadcast(small_table(spark, enumerate(paths), "_place bigint, _file string"))
-
-        def numbered(rows: DataFrame) -> DataFrame:
-            placed = rows.join(files, "_file").withColumn(ROW, F.expr(f"shiftleft(_place, 36) + {ROW}"))
-            return placed.drop("_file", "_place")
-
-        locator = "_metadata.file_path AS _file", f"_metadata.row_index AS {ROW}"
-        return cls(tuple(schema.names), scan, locator, numbered, sizing.limit(spark, sizing.MAX_PANEL_COLUMNS))
+        return cls._open(spark, str(path), schema, sorted)
 
     @classmethod
     def of(cls, table: DataFrame) -> PanelTable:
         """Any DataFrame. It is stored, as its rows have no lasting order until then."""
         spark, path = table.sparkSession, scratch_path(table.sparkSession, "wide")
-        rows = table.withColumn(ROW, F.monotonically_increasing_id())
-        rows.write.parquet(path)
-        fields = dict(zip(rows.columns, rows.schema, strict=True))
+        table.write.option("maxRecordsPerFile", 0).parquet(path)
+        return cls._open(spark, path, table.schema, _by_partition)
+
+    @classmethod
+    def _open(cls, spark: SparkSession, path: str, schema: StructType, in_order: Callable) -> PanelTable:
+        fields = dict(zip(schema.names, schema, strict=True))
 
         def scan(names: Sequence[str]) -> DataFrame:
-            return spark.read.schema(StructType([fields[name] for name in (ROW, *names)])).parquet(path)
+            return spark.read.schema(StructType([fields[name] for name in names])).parquet(path)
+
+        listed = spark.read.format("binaryFile").load(path)
+        # Spark holds the list of a table's files in one place anyway.
+        sizes = dict(listed.select("_metadata.file_path", "_metadata.file_size").collect())
+        files = F.broadcast(small_table(spark, enumerate(in_order(sizes)), "_place bigint, _file string"))
+        compact = CompactFiles.of(listed, sizes, schema)
+        return cls(tuple(schema.names), scan, files, compact, sizing.limit(spark, sizing.MAX_PANEL_COLUMNS))
 
-        return cls(tuple(table.columns), scan, [ROW], lambda own: own, sizing.limit(spark, sizing.MAX_PANEL_COLUMNS))
+    def _cut(self, names: Sequence[str]) -> dict[int, Sequence[str]]:
+        """Panels by the place of their first column. Without names there is one empty panel."""
+        firsts = range(0, max(len(names), 1), self.panel_columns)
+        return {first: names[first : first + self.panel_columns] for first in firsts}
 
-    def _panels(self, names: Sequence[str], pack: Callable, columns: dict[str, str]) -> DataFrame:
-        """Each panel as the array ``_packed``, with the place of its ``_first`` column among ``names``."""
+    def _compact_type(self, names: Sequence[str], columns: dict[str, str]) -> DataType | None:
+        return self.compact.common_type(names, columns) if self.compact else None
+
+    def _panels(self, names: Sequence[str], packing: _Packing, columns: dict[str, str]) -> DataFrame:
+        """Each panel as the array ``_packed``, with the place of its ``_first`` column among ``names``.
+
+        A single panel is always scanned, as a scan skips the bytes of all other columns.
+        """
         self.places([*columns.values(), *names])
-        kept, panels = [*self.locator, *(f"{quoted(old)} AS {quoted(new)}" for new, old in columns.items())], []
-        for first in range(0, max(len(names), 1), self.panel_columns):
-            own = names[first : first + self.panel_columns]
+        located = ["_metadata.file_path AS _file", f"_metadata.row_index AS {ROW}"]
+        kept = [*located, *(f"{quoted(old)} AS {quoted(new)}" for new, old in columns.items())]
+        panels, by_type, frames = self._cut(names), defaultdict(dict), []
+        for first, own in panels.items():
+            by_type[self._compact_type(own, columns) if len(panels) > 1 else None][first] = own
+        for first, own in by_type.pop(None, {}).items():
             panel = self.scan(list(dict.fromkeys([*columns.values(), *own])))
-            panels.append(panel.selectExpr(*kept, f"{first} AS _first", f"{pack(panel, own)} AS _packed"))
-        return self.numbered(_stack(panels))
-
-    def _whole(self, names: Sequence[str], pack: Callable, columns: dict[str, str], result: str) -> DataFrame:
-        panels = self._panels(names, pack, columns)
+            frames.append(panel.selectExpr(*kept, f"{first} AS _first", f"{packing.of_columns(panel, own)} AS _packed"))
+        for kind, alike in by_type.items():
+            packed = self.compact.pack(alike, kind, columns)
+            frames.append(packed.withColumn("_packed", F.expr(packing.of_array(kind))))
+        placed = _stack(frames).join(self.files, "_file").withColumn(ROW, F.expr(f"shiftleft(_place, 36) + {ROW}"))
+        return placed.drop("_file", "_place")
+
+    def _whole(self, names: Sequence[str], packing: _Packing, columns: dict[str, str], result: str) -> DataFrame:
+        panels = self._panels(names, packing, columns)
         if len(names) <= self.panel_columns:
             return panels.drop("_first").withColumnRenamed("_packed", result)
         joined = F.expr("flatten(sort_array(collect_list(struct(_first, _packed)))._packed)").alias(result)
         return panels.groupBy(ROW, *map(quoted, columns)).agg(joined)
 
     def select(self, features: Sequence[str] = (), **columns: str) -> DataFrame:
-        return self._whole(features, numbers_sql, columns, "features")
+        return self._whole(features, _NUMBERS, columns, "features")
 
     def cells(self, features: Sequence[str], **columns: str) -> DataFrame:
-        spread = self._panels(features, numbers_sql, columns).selectExpr("*", "posexplode_outer(_packed)")
+        spread = self._panels(features, _NUMBERS, columns).selectExpr("*", "posexplode_outer(_packed)")
         feature = f"{texts_literal(features)}[_first + pos] AS feature"
         return spread.selectExpr(ROW, *map(quoted, columns), feature, "col AS value")
 
     def cell_parts(self, features: Sequence[str], **columns: str) -> list[DataFrame]:
-        firsts = range(0, len(features), self.panel_columns)
-        return [self.cells(features[first : first + self.panel_columns], **columns) for first in firsts]
+        by_type = defaultdict(list)
+        for name in features:
+            by_type[self._compact_type([name], columns)].append(name)
+        scanned = self._cut(by_type.pop(None)).values() if None in by_type else ()
+        return [self.cells(names, **columns) for names in (*by_type.values(), *scanned)]
 
     def as_text(self) -> TextTable:
-        rows = self._whole(self.names, lambda _, own: _texts_sql(own), {}, "fields")
-        return TextTable(self.names, materialize(rows).frame)
+        return TextTable(self.names, materialize(self._whole(self.names, _TEXTS, {}, "fields")).frame)
+
+
+def _by_partition(paths: Iterable[str]) -> list[str]:
+    """The files of one write in order of their partitions, whose numbers may outgrow the padding in the names."""
+    return sorted(paths, key=lambda path: int(re.search(r"/part-(\d+)[^/]*$", path)[1]))
 
 
 def _stack(frames: list[DataFrame]) -> DataFrame:

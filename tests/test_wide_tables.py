@@ -5,10 +5,13 @@ from __future__ import annotations
 import csv
 import io
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import hazardloom as hl
@@ -93,7 +96,46 @@ def test_every_form_of_a_table_gives_the_same_cells_vectors_and_rows(spark, tmp_
     assert sorted(read_text_table(tmp_path / "copy")["b.c"]) == ["1e3", "30d"]
 
 
-@pytest.mark.parametrize(("form", "n_genes"), [("table.csv", 20_000), ("table.parquet", 1500)])
+def test_compact_files_give_what_scans_of_their_panels_give(spark, tmp_path):
+    kinds = {
+        "double": pa.array([1e-7, np.nan, None, -np.inf, 1e21]),
+        "float": pa.array([0.1, None, 3, np.inf, -0.0], pa.float32()),
+        "count": pa.array([0, 1, None, 2**32 - 1, 7], pa.uint32()),
+        "flag": pa.array([True, None, False, True, True]),
+        "text": pa.array([" 1e3 ", "30d", None, "", "é"]).dictionary_encode(),
+        "exact": pa.array([Decimal("1.50")] * 5),
+    }
+    rows = pa.table({f"{kind}.{at}": own[:: 1 - 2 * at] for kind, own in kinds.items() for at in range(2)})
+    lacking = rows.drop_columns(["double.0", "flag.0", "flag.1"]).rename_columns({"count.1": "COUNT.1"})
+    for batch, own in enumerate([rows, rows[:0], lacking]):
+        (folder := tmp_path / "a table" / f"batch={batch}").mkdir(parents=True)
+        pq.write_table(own, folder / "rows.parquet", row_group_size=2)
+
+    def read(most_bytes: int) -> list[list]:
+        session = spark.newSession()
+        session.conf.set(sizing.MAX_PANEL_COLUMNS, "2")
+        session.conf.set(sizing.MAX_COMPACT_FILE_BYTES, str(most_bytes))
+        table = open_table(session, str(tmp_path / "a table"))
+        assert (table.compact is not None) == (most_bytes > 0)
+        vectors = [table.select(table.names, **own) for own in ({}, {"key": "text.0"}, {"key": "batch"})]
+        cells = [row for part in table.cell_parts(table.names) for row in part.collect()]
+        return [sorted(cells), *(frame.orderBy(ROW).collect() for frame in (*vectors, table.as_text().rows))]
+
+    found = read(1 << 20)
+    assert found == read(0) and [len(own) for own in found] == [130, 10, 10, 10, 10]
+
+
+def test_the_rows_of_a_frame_keep_their_order_and_its_files_are_packed_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(sizing.MAX_PANEL_COLUMNS, "2")
+    rows = session.range(600, numPartitions=12).selectExpr(*(f"id + {at} AS g{at}" for at in range(5)))
+    table = open_table(session, rows)
+    with recorded_jobs(session) as jobs:
+        cells = sorted(table.cells(table.names).collect())
+    assert [row.value for row in cells] == [row + at for row in range(600) for at in range(5)] and jobs.most_tasks > 1
+
+
+@pytest.mark.parametrize(("form", "n_genes"), [("table.csv", 20_000), ("table.parquet", 20_000)])
 def test_a_genome_wide_table_is_split_fitted_and_returned_whole(spark, tmp_path, form, n_genes):
     rows = samples(100, n_genes)
     getattr(rows, f"to_{form.split('.')[1]}")(tmp_path / form, index=False)
@@ -143,8 +185,11 @@ def test_a_table_that_allows_no_fit_is_still_split_and_a_hopeless_one_is_refused
     assert cli.main(["wide", "--table", str(tmp_path / "table.csv"), "--output", str(tmp_path)]) == 1
 
 
-def test_an_expression_table_of_many_panels_is_split_like_its_long_form(spark, tmp_path):
-    rows = samples(60, 3000).drop(columns=CLASHING)
+@pytest.mark.parametrize(("n_genes", "most_bytes"), [(20_000, 64 << 20), (3000, 0)])
+def test_an_expression_table_of_many_panels_is_split_like_its_long_form(spark, tmp_path, n_genes, most_bytes):
+    spark = spark.newSession()
+    spark.conf.set(sizing.MAX_COMPACT_FILE_BYTES, str(most_bytes))
+    rows = samples(60, n_genes).drop(columns=CLASHING)
     rows = rows.set_index(("TCGA-AA-P" + rows.pop("id").astype(str)).rename("_PATIENT"))
     rows[["duration", "event"]].set_axis(["OS.time", "OS"], axis=1).to_parquet(tmp_path / "outcomes.parquet")
     wide = rows.drop(columns=["duration", "event"]).rename(index="{}-01A".format).rename_axis("sample_barcode")
