@@ -1,4 +1,4 @@
-"""Expression values in either of their forms: a long table of cells, or a row per sample and a column per gene."""
+"""Expression values in any of their forms: a long table of cells, a table with a column per gene, or a matrix file."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from hazardloom.operators.features import collect_features, collect_vectors
 from hazardloom.operators.layouts import first_present
 from hazardloom.plans.id_sets import IdSet
 from hazardloom.plans.scratch import small_table
+from hazardloom.sources.matrices import Matrices
 from hazardloom.sources.wide import ROW, WideTable
 
 PROFILE = ["profile_id", "sample_barcode"]
@@ -104,7 +105,44 @@ class WideExpression:
         return rows.groupBy(*PROFILE).agg(*named(features="max(features)")) if "profile_id" in self._keys else rows
 
 
-Expression = LongExpression | WideExpression
+@dataclass(frozen=True)
+class MatrixExpression:
+    """The same for the one file in ``matrix``, whose cells are summed where their lines lie and are never stored.
+
+    A profile's id is its place in the file. Lines without a label are left out.
+    """
+
+    matrix: Matrices
+
+    @staticmethod
+    def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
+        labelled = rows.where("sample_barcode IS NOT NULL")
+        return labelled.selectExpr("bigint(sample_pos) AS profile_id", "sample_barcode", *columns)
+
+    def _long(self, values: DataFrame) -> LongExpression:
+        return LongExpression(self._keyed(values, "gene_id", "expr_value"))
+
+    def genes(self) -> tuple[str, ...]:
+        return all_genes(self.matrix.genes())
+
+    def profiles(self) -> DataFrame:
+        return self._keyed(self.matrix.samples())
+
+    def cells(self) -> DataFrame:
+        return self._long(self.matrix.values()).cells()
+
+    def cell_parts(self) -> list[DataFrame]:
+        return [self.cells()]
+
+    def vectors(self, genes: Sequence[str], wanted: IdSet) -> DataFrame:
+        if not self.matrix.has_sample_rows:
+            return self._long(self.matrix.gene_line_values(genes)).vectors(genes, wanted)
+        positions = dict(collect_features(self.matrix.genes().select("gene_id", "gene_pos")))
+        rows = self.matrix.sample_line_vectors([positions.get(gene) for gene in genes])
+        return wanted.thin_out(self._keyed(rows, "features"), "profile_id")
+
+
+Expression = LongExpression | WideExpression | MatrixExpression
 
 
 def as_expression(expression: DataFrame | Expression) -> Expression:

@@ -59,7 +59,15 @@ def split_fields(texts: DataFrame) -> DataFrame:
 
 def cell_sql(position: str) -> str:
     """The record's cell at a position that counts from 1; null if it is missing or there is no such position."""
-    field = f"get(fields, int({position}) - 1)"
+    return _known_sql(f"get(fields, int({position}) - 1)")
+
+
+def unsplit_cell_sql(position: str) -> str:
+    """``cell_sql`` of a line that hasn't been split, and needn't be for its first cell."""
+    return _known_sql(f"if({position} = 1, {FIRST_FIELD}, get({_FIELDS}, int({position}) - 1))")
+
+
+def _known_sql(field: str) -> str:
     return f"if({field} IN ({', '.join(map(text_literal, MISSING_SPELLINGS))}), NULL, {field})"
 
 

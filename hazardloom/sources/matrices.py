@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import DataValidationError
 from hazardloom.functions.barcodes import is_gene_id, is_sample_id, patient_from_barcode
-from hazardloom.functions.sql import named, text_literal
-from hazardloom.functions.text import to_number
+from hazardloom.functions.sql import array_literal, named, text_literal
+from hazardloom.functions.text import number_sql, to_number
 from hazardloom.plans import sizing
 from hazardloom.plans.concurrency import in_parallel
 from hazardloom.plans.joins import attach
 from hazardloom.plans.ordered import Ordered
-from hazardloom.plans.scratch import Stored, materialize
-from hazardloom.sources.delimited import FIRST_FIELD, DelimitedFiles, cell_sql, read_delimited, split_fields
+from hazardloom.plans.scratch import Stored, materialize, small_table
+from hazardloom.sources.delimited import FIRST_FIELD, DelimitedFiles, read_delimited, split_fields, unsplit_cell_sql
 
 # The shares of first cells that must look like genes, or like samples, to settle what the rows are.
 MIN_GENE_SHARE = 0.3
@@ -64,26 +64,46 @@ class Matrices:
     _stretches: Stored
     _lines: DataFrame
 
-    def _records(self, condition: str = "true") -> DataFrame:
-        """The data lines with their ``line_pos``, which counts neither comments nor empty lines."""
+    @property
+    def has_sample_rows(self) -> bool:
+        """Whether there are files, and each has a line per sample."""
+        return bool(self._files.measures["has_sample_rows"])
+
+    def _labelled(self, condition: str = "true") -> DataFrame:
+        """The unsplit data lines with their ``label``, and a ``line_pos`` that skips comments and empty lines."""
         counted = f"n_earlier + bit_count(shiftleft(has_data, 63 - {_BIT}))"
         marked = self._lines.withColumn("stretch", F.expr(_STRETCH))
         lines = attach(attach(marked, self._stretches, [*self.keys, "stretch"], "left"), self._files, self.keys)
         placed = lines.withColumn("line_pos", F.expr(f"coalesce({counted}, line_no - header_line)"))
-        return split_fields(placed.where(f"line_no > header_line AND {condition}"))
+        data = placed.where(f"line_no > header_line AND {condition}")
+        return data.withColumn("label", F.expr(unsplit_cell_sql("label_pos")))
 
     def values(self) -> DataFrame:
         """One row per sample and gene, with ``patient`` and ``expr_value``, which is null for a non-number."""
-        spread = self._records().selectExpr("*", "posexplode(header) AS (_at, column_name)")
+        return self._unpacked(self._labelled())
+
+    def gene_line_values(self, genes: Sequence[str]) -> DataFrame:
+        """The ``values`` of ``genes`` in the files that have a line per gene. No other line is unpacked."""
+        wanted = small_table(self._lines.sparkSession, zip(genes), "label string")
+        return self._unpacked(self._labelled("has_gene_rows").join(F.broadcast(wanted), "label", "left_semi"))
+
+    def sample_line_vectors(self, gene_positions: Sequence[int | None]) -> DataFrame:
+        """The ``samples`` that have a line, with the values at ``gene_positions`` as ``features``. Nothing moves."""
+        numbers = f"transform({array_literal(gene_positions, 'int')}, at -> {number_sql('get(fields, at)')})"
+        formulas = named(sample_pos="int(line_pos)", sample_barcode="label", features=numbers)
+        return split_fields(self._labelled("NOT has_gene_rows")).select(*self.keys, *formulas)
+
+    def _unpacked(self, lines: DataFrame) -> DataFrame:
+        spread = split_fields(lines).selectExpr("*", "posexplode(header) AS (_at, column_name)")
         cells = spread.where("_at + 1 != label_pos")
-        column_pos, label = "if(_at < label_pos, _at + 1, _at)", cell_sql("label_pos")
+        column_pos = "if(_at < label_pos, _at + 1, _at)"
         return cells.select(
             *self.keys,
             *named(
                 sample_pos=f"if(has_gene_rows, {column_pos}, int(line_pos))",
                 gene_pos=f"if(has_gene_rows, int(line_pos), {column_pos})",
-                sample_barcode=f"if(has_gene_rows, column_name, {label})",
-                gene_id=f"if(has_gene_rows, {label}, column_name)",
+                sample_barcode="if(has_gene_rows, column_name, label)",
+                gene_id="if(has_gene_rows, label, column_name)",
             ),
             to_number(F.expr("get(fields, _at)")).alias("expr_value"),
         ).withColumn("patient", patient_from_barcode("sample_barcode"))
@@ -97,13 +117,11 @@ class Matrices:
         return self._axis("has_gene_rows").toDF(*self.keys, "gene_pos", "gene_id")
 
     def _axis(self, runs_down: str) -> DataFrame:
-        down = self._records(runs_down)
+        down = self._labelled(runs_down).selectExpr(*self.keys, "int(line_pos)", "label")
         across = self._files.frame.where(f"NOT ({runs_down})").selectExpr(
             *self.keys, "posexplode(filter(header, (name, i) -> i + 1 != label_pos)) AS (_at, name)"
         )
-        return down.selectExpr(*self.keys, "int(line_pos)", cell_sql("label_pos")).union(
-            across.selectExpr(*self.keys, "_at + 1", "name")
-        )
+        return down.union(across.selectExpr(*self.keys, "_at + 1", "name"))
 
 
 def _data_stretches(parsed: DelimitedFiles) -> DataFrame:
@@ -134,7 +152,10 @@ def parse_matrices(parsed: DelimitedFiles, gene_column: str | None = None) -> Ma
             ),
         )
     )
-    steps = [lambda: materialize(files), lambda: materialize(_data_stretches(parsed))]
+    steps = [
+        lambda: materialize(files, has_sample_rows="NOT bool_or(has_gene_rows)"),
+        lambda: materialize(_data_stretches(parsed)),
+    ]
     return Matrices(parsed.keys, *in_parallel(files.sparkSession, steps), parsed.lines)
 
 

@@ -18,6 +18,8 @@ import hazardloom as hl
 from hazardloom import cli
 from hazardloom.jobs.reports import write_study_report
 from hazardloom.plans import sizing
+from hazardloom.plans.id_sets import IdSet
+from hazardloom.sources.inputs import open_expression
 from hazardloom.sources.records import read_records
 from hazardloom.sources.wide import ROW, TextTable, open_table
 from tests.brute_force import Cases, assert_lasso_optimum, simulate
@@ -203,3 +205,35 @@ def test_an_expression_table_of_many_panels_is_split_like_its_long_form(spark, t
     )
     assert one.merged.names == other.merged.names and len(one.merged.names) == 200
     assert sorted(one.merged.frame.collect()) == sorted(other.merged.frame.collect())
+
+
+@pytest.mark.parametrize("layout", ["gene_rows", "gene_rows_named_last", "sample_rows"])
+def test_a_matrix_file_is_split_like_its_long_form_and_its_cells_are_not_stored(spark, tmp_path, layout):
+    rows = samples(60, 400).drop(columns=CLASHING)
+    rows = rows.set_index(("TCGA-AA-P" + rows.pop("id").astype(str)).rename("_PATIENT"))
+    rows[["duration", "event"]].set_axis(["OS.time", "OS"], axis=1).to_parquet(tmp_path / "outcomes.parquet")
+    wide = rows.drop(columns=["duration", "event"]).rename(index="{}-01A".format, columns={"x0": 'x, "0"'})
+    wide = pd.concat([wide, wide[:2] + 9]).rename_axis("sample_barcode")
+    long = wide.reset_index().reset_index(names="profile_id")
+    cells = long.melt(["profile_id", "sample_barcode"], var_name="gene_id", value_name="expr_value")
+    cells.to_parquet(tmp_path / "long.parquet")
+    lines = wide if layout == "sample_rows" else wide.T
+    lines = pd.concat([lines, (lines[:1] * 50).set_axis(["NA"])]).rename_axis("label")
+    gene_column = "label" if layout == "gene_rows_named_last" else None
+    lines = lines.assign(label=lines.index) if gene_column else lines.reset_index()
+    lines.to_csv(tmp_path / "matrix.csv", index=False, na_rep="30d")
+
+    session, settings = spark.newSession(), hl.SplitSettings(max_features=5, gene_column=gene_column)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    one, other = (
+        hl.prepare_split_tables(own, *(str(tmp_path / name) for name in ("outcomes.parquet", form, form[0])), settings)
+        for own, form in ((session, "matrix.csv"), (spark, "long.parquet"))
+    )
+    assert one.merged.names == other.merged.names and 'x, "0"' in one.merged.names
+    assert sorted(one.merged.frame.collect()) == sorted(other.merged.frame.collect())
+    assert 0 < sum(pq.read_metadata(part).num_rows for part in (tmp_path / "shared").rglob("part-*")) < len(cells) / 10
+
+    expression = open_expression(session, str(tmp_path / "matrix.csv"), gene_column)
+    [found] = expression.vectors(["x2", "absent"], IdSet.of(session.range(3, 4), "id")).collect()
+    assert tuple(found) == (3, wide.index[2], [wide.x2.iloc[2], None]) and expression.genes() == tuple(sorted(wide))
