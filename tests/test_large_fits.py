@@ -19,6 +19,7 @@ from hazardloom.models.neural_inputs import prepare_inputs
 from hazardloom.operators.concordance import counting_tasks, scored_points, summed_counts, weighted_counts
 from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, OneBlock, block_rows
+from hazardloom.plans.group_blocks import GroupBlocks
 from hazardloom.plans.scratch import materialize, small_table
 from hazardloom.plans.slices import with_group_hash
 from tests import brute_force
@@ -209,3 +210,18 @@ def test_pairs_beyond_64_bits_still_give_the_right_concordance(spark):
     found = summed_counts(weighted_counts(points.selectExpr("*", f"{weight}L AS _weight"), ()), ()).first()
     assert (found.n_cases, found.n_pairs) == (60 * weight, None)
     assert found.c_index == pytest.approx(brute_force.c_index(rows, rows.x0), rel=1e-14)
+
+
+def test_large_groups_are_worked_through_in_batches_beside_the_small_ones(sliced_spark):
+    sizes = {0: 100, 1: 5, 2: 130, None: 160, 4: 7, 5: 110}
+    listed = [(site, at, float(at), at % 2, [0.0]) for site, size in sizes.items() for at in range(size)]
+    rows = small_table(sliced_spark, listed, "site int, id int, duration double, event int, features array<double>")
+    facts = small_table(sliced_spark, [(site, 3) for site in (0, 1, 2, None, 4, 6)], "site int, weight int")
+
+    def weighted_size(blocks, own):
+        yield own["weight"] * blocks.reduce(lambda block: len(block.duration), sum), isinstance(blocks, Blocks)
+
+    groups = GroupBlocks(block_rows(rows, "id", keep=["site"]), ["site"], width=1, batch_size=2)
+    found = groups.apply(weighted_size, facts, "total bigint, is_large boolean").collect()
+    expected = {(site, 3 * size, size > 48) for site, size in sizes.items() if site != 5}
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
