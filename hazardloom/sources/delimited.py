@@ -208,10 +208,10 @@ def require_readable(parsed: DelimitedFiles) -> None:
         raise DataValidationError(f"Cannot read {', '.join(map(str, rejected[:-1]))}: {rejected.reason}")
 
 
-def read_delimited_table(
+def read_delimited_records(
     spark: SparkSession, path: str, separator: str | None = None, comment: str | None = "#"
-) -> DataFrame:
-    """A delimited file, or a folder of parts with one header, as text columns after ``row_no``, which has their order.
+) -> DelimitedFiles:
+    """``read_delimited`` for files with one separator, of which none may be rejected.
 
     A quoted field may hold line breaks. Large files are read in parallel splits all the same.
     """
@@ -220,6 +220,14 @@ def read_delimited_table(
     records = read_records(spark, [str(path)], separator, comment).withColumn("file_name", F.col("file_path"))
     parsed = parse_delimited(records, ["file_path"], separator, comment)
     require_readable(parsed)
+    return parsed
+
+
+def read_delimited_table(
+    spark: SparkSession, path: str, separator: str | None = None, comment: str | None = "#"
+) -> DataFrame:
+    """The records of a file, or of a folder of parts with one header, as text columns after their order ``row_no``."""
+    parsed = read_delimited_records(spark, path, separator, comment)
     headers = parsed.files.frame.select("header").distinct().take(2)
     if len(headers) != 1:
         raise DataValidationError(f"Expected files with one and the same header at {path}")

@@ -70,6 +70,15 @@ def test_a_clinical_export_may_come_in_parts_and_have_line_breaks_in_its_remarks
     assert [row[1:] for row in rows] == [("a", f"one{end}# two  "), ("b", None), ("c", '5" tall')]
 
 
+def test_a_matrix_may_have_line_breaks_in_the_descriptions_of_its_genes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    records = [f'gene{at}\t{at}.5\t"binds\ngene{at}\t7\n# and ""more"""' for at in range(70)]
+    (tmp_path / "matrix.tsv").write_text("\n".join(["id\tTCGA-AA-P1-01A\tdescription", *records]))
+    cells = hl.load_expression(session, str(tmp_path / "matrix.tsv")).dropna().orderBy("expr_value").collect()
+    assert [tuple(row) for row in cells] == [(1, "TCGA-AA-P1-01A", f"gene{at}", at + 0.5) for at in range(70)]
+
+
 def test_unclosed_quotes_and_unlike_headers_are_refused(spark, tmp_path):
     for name, text in (("a", 'x,y\n1,"open\n2,3\n'), ("b", "x,y\n1,2\n"), ("c", "x,z\n1,2\n")):
         (tmp_path / f"{name}.csv").write_text(text)
