@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
@@ -220,14 +220,14 @@ class PanelTable(WideTable):
         A single panel is always scanned, as a scan skips the bytes of all other columns.
         """
         self.places([*columns.values(), *names])
-        located = ["_metadata.file_path AS _file", f"_metadata.row_index AS {ROW}"]
-        kept = [*located, *(f"{quoted(old)} AS {quoted(new)}" for new, old in columns.items())]
+        kept = {new: quoted(old) for new, old in columns.items()}
         panels, by_type, frames = self._cut(names), defaultdict(dict), []
         for first, own in panels.items():
             by_type[self._compact_type(own, columns) if len(panels) > 1 else None][first] = own
         for first, own in by_type.pop(None, {}).items():
             panel = self.scan(list(dict.fromkeys([*columns.values(), *own])))
-            frames.append(panel.selectExpr(*kept, f"{first} AS _first", f"{packing.of_columns(panel, own)} AS _packed"))
+            formulas = named(**kept, _first=str(first), _packed=packing.of_columns(panel, own))
+            frames.append(panel.select(*_location(panel), *formulas))
         for kind, alike in by_type.items():
             packed = self.compact.pack(alike, kind, columns)
             frames.append(packed.withColumn("_packed", F.expr(packing.of_array(kind))))
@@ -260,6 +260,12 @@ class PanelTable(WideTable):
         return TextTable(self.names, materialize(self._whole(self.names, _TEXTS, {}, "fields")).frame)
 
 
+def _location(scan: DataFrame) -> tuple[Column, Column]:
+    """Each row's file and its index there, even if the table has a column named ``_metadata``."""
+    metadata = scan.metadataColumn("_metadata")
+    return metadata["file_path"].alias("_file"), metadata["row_index"].alias(ROW)
+
+
 def _by_partition(paths: Iterable[str]) -> list[str]:
     """The files of one write in order of their partitions, whose numbers may outgrow the padding in the names."""
     return sorted(paths, key=lambda path: int(re.search(r"/part-(\d+)[^/]*$", path)[1]))

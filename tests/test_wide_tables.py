@@ -136,6 +136,16 @@ def test_compact_files_give_what_scans_of_their_panels_give(spark, tmp_path):
     assert found == read(0) and [len(own) for own in found] == [130, 10, 10, 10, 10]
 
 
+@pytest.mark.parametrize(("n_rows", "panel_columns"), [(3, 2), (3, 100), (0, 2)])
+def test_a_frame_may_be_empty_or_have_columns_named_like_those_of_a_scan(spark, n_rows, panel_columns):
+    session, names = spark.newSession(), ("_metadata", "_row", "_file", "_first", "_packed", "content")
+    session.conf.set(sizing.MAX_PANEL_COLUMNS, str(panel_columns))
+    rows = session.range(n_rows).selectExpr(*(f"id + {at} AS {name}" for at, name in enumerate(names)))
+    table = open_table(session, rows).as_text()
+    expected = [[str(row + at) for at in range(len(names))] for row in range(n_rows)]
+    assert table.names == names and [row.fields for row in table.rows.orderBy(ROW).collect()] == expected
+
+
 def test_the_rows_of_a_frame_keep_their_order_and_its_files_are_packed_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set(sizing.MAX_PANEL_COLUMNS, "2")
