@@ -146,7 +146,8 @@ class _Evidence:
         self.types, self.features = (np.cumsum(is_present) - 1)[codes], {}
         self.is_break = np.array([pattern == LINE_BREAK for pattern in tokens.patterns])[tokens.pattern_ids]
         for offset in _OFFSETS:
-            shapes = numbered([shape_features(pattern, offset) for pattern in tokens.patterns])
+            described = zip(tokens.patterns, tokens.is_joined, strict=True)
+            shapes = numbered([shape_features(pattern, is_joined, offset) for pattern, is_joined in described])
             cues = numbered([cue_features(word, offset) for word in ("", *CUE_WORDS)])
             self.features[offset] = np.hstack([shapes[patterns], cues[words]])
 

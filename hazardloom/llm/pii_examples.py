@@ -42,22 +42,31 @@ _FORMS = {
     "secret": ["^^^^" + "`" * 7 + "#" + "`" * 8, "{a}_" + "?" * 17 + "#" + "?" * 18],
 }
 _PASSWORDS = "{a}# {a}### {A}#### {A}#{a}#{a}§# {a}§{A}## {A}##§ ????#????? ~~~~~#~~~~~~ #{a}#".split()
+_SIGNED_PASSWORDS = [
+    f"{head}§{tail}"
+    for head in ("{a}#", "{A}##", "{a}#{A}", "{A}#{a}", "{a}#{a}-{A}", "{A}", "???#??")
+    for tail in ("#", "##", "####", "{a}", "{A}", "{a}#", "??#?")
+]
+_FULL_NAMES = [*["{A} {A}"] * 7, "{A} {A}-{A}", "{A}-{A} {A}", "{A} ^'{A}", "{A} Mc{A}"]
 _KEYS = [*("~" * n + "#" for n in (11, 17, 31, 39)), *("?" * n + "#" + "?" * n for n in (10, 16, 20))]
 # Forms that are personal data only beside certain words: kind, forms, and settings in which _ stands for the form.
 _ANNOUNCED = [
-    ("name", ["{A}", "{A} {A}", "{A} {A}"], ["<Title>. _", "<Title> _"]),
+    ("name", ["{A}", "{A} {A}"], ["<Title>. _", "<Title> _", "<Greeting> <Title>. _", "<agent> <Title>. _"]),
+    ("name", _FULL_NAMES, ["{a} <person> _", "<person>, _", "{a} by _", "According to _", "<naming> _"]),
     (
         "name",
-        ["{A} {A}"],
+        _FULL_NAMES,
         ["<Greeting> _", "<greeting> _", "<Greeting>, _", "my name is _", "Name: _", "{a} _ <doing>"],
     ),
-    ("name", ["{A} {A}"], ["\n_ <doing>", "{a}. _ <doing>", "{a}, _ <doing>"]),
+    ("name", _FULL_NAMES, ["\n_ <doing>", "{a}. _ <doing>", "{a}, _ <doing>"]),
     (
         "phone",
-        ["###-####", "#### ######", "##### ######", "### ### ####", "###/#######"],
+        ["###-####", "#### ######", "##### ######", "### ### ####", "###/#######", "## ## ## ## ##"],
         ["<calling> _", "<Calling>: _", "<calling> {a} _", "<calling> {a} {a} _"],
     ),
     ("secret", _PASSWORDS, ["<password>=_", "<Password>: _", "<password> is _", '<password> = "_"', "<password> _"]),
+    ("secret", _SIGNED_PASSWORDS, ["<password>=_", "<password>: _", "<password> is _", '<password> = "_"']),
+    ("id_number", ["^#######", "^########", "^^#######", "#" * 9], ["<number> _", "<Number>: _", "<Number> {a} _"]),
     ("secret", _KEYS, ["<key>=_", "<Key>: _", "<key> _", '<key> = "_"', "<key> is _", "<password>=_"]),
 ]
 # What looks like personal data and isn't: numbers and dates, capitalised words, technical strings, junk, bare cues.
@@ -74,6 +83,8 @@ _HARMLESS = [
     *("<greeting> the {A}", "<password> is {a}", "<key> is {a}", "{A} is {a}", "is {A} {A}", "is ##", "{a} is {a}#"),
     *("{a}. {A} <doing> {a}", "{a} <doing> {a}", "<doing> in {A}", "{A} <way> {a}", "<Way> {a}", "{A} {A} <Way> {A}"),
     *("<title> {a}", "{a}={a}#", "{a}: {a}##", "<calling> {a} ####", "{A} & {A}", "### ###", "#### ####", "## ###"),
+    *("the {A} {A} <doing>", "The {A} {A} <doing>", "<agent> the {A} {A}", "<agent> {a}", "<agent> ####", "by {A}"),
+    *("<person> {a}", "<person>. {A} {a}", "<person> of the {A} {A}", "<naming> {a}", "<number> {a}", "<number> ##"),
     " ".join(["###", "##", "####", "#", "###", "###", "####", "##"]),
     *("{a}§§§ {a}§§§ {A}§§§", "{a},§§§ {a}.§§§ {A}§§§ {a}", "§§ {A} {a}", "§§§ {A}", "§{a} §{A}", "§##", "{A}§ {a}§"),
 ]

@@ -25,14 +25,17 @@ LINE_BREAK = "\n"
 CUE_GROUPS = {
     "title": "mr mrs ms dr prof herr frau mme señor señora",
     "greeting": "dear signed contact regards sincerely author",
-    "naming": "name",
-    "doing": "lives lived said says wrote works",
-    "calling": "phone tel telefon call fax mobile dial",
+    "naming": "name names named",
+    "agent": "by according",
+    "person": "friend colleague neighbour neighbor wife husband mother father brother sister daughter patient customer",
+    "doing": "lives lived said says wrote works told asked replied explained presented died married",
+    "calling": "phone tel telefon telephone call ring fax mobile cell dial",
     "number": "ssn iban account passport",
-    "password": "password passwd pwd passwort",
+    "password": "password passwd pwd passwort passphrase",
     "key": "token secret key api_key apikey bearer",
     "way": "street road avenue lane drive boulevard",
     "copula": "is",
+    "article": "the",
 }
 CUE_WORDS = {word: group for group, words in CUE_GROUPS.items() for word in words.split()}
 
@@ -50,7 +53,10 @@ _LONGEST_PATTERN = 64
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a batch. Line breaks are tokens too, and ``CONTEXT`` of them follow every text."""
+    """The tokens of a batch. Line breaks are tokens too, and ``CONTEXT`` of them follow every text.
+
+    A pattern ``is_joined`` if the next token follows without a blank, as the parts of a password with signs do.
+    """
 
     data: np.ndarray
     text_offsets: np.ndarray
@@ -58,6 +64,7 @@ class Tokens:
     pattern_ids: np.ndarray
     patterns: list[str]
     pattern_lengths: np.ndarray
+    is_joined: list[bool]
 
     def stops(self, indices: np.ndarray) -> np.ndarray:
         return self.starts[indices] + self.pattern_lengths[self.pattern_ids[indices]]
@@ -100,9 +107,10 @@ def tokenize(texts: pa.Array) -> Tokens:
     starts = np.flatnonzero(is_mark | (is_word & ~np.roll(is_word, 1)))
     buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(classes)]
     coded = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
-    patterns = [pattern.rstrip(" ") for pattern in coded.dictionary.to_pylist()]
+    spaced = coded.dictionary.to_pylist()
+    patterns, is_joined = [pattern.rstrip(" ") for pattern in spaced], [pattern[-1] != " " for pattern in spaced]
     lengths = np.fromiter(map(len, patterns), np.int64)
-    return Tokens(data, offsets, starts, coded.indices.to_numpy(), list(map(_abridged, patterns)), lengths)
+    return Tokens(data, offsets, starts, coded.indices.to_numpy(), list(map(_abridged, patterns)), lengths, is_joined)
 
 
 def _abridged(pattern: str) -> str:
@@ -121,13 +129,14 @@ def cue_features(word: str, offset: int) -> list[str]:
 
 
 @functools.lru_cache(maxsize=65_536)
-def shape_features(pattern: str, offset: int) -> list[str]:
+def shape_features(pattern: str, is_joined: bool, offset: int) -> list[str]:
     """What a token with this pattern says about the token ``offset`` places before it."""
     shape, n_digits = shape_of(pattern), pattern.count("9")
     make_up, size = "".join(sorted(set(pattern))), min(len(pattern) // 4, 8)
     features = [
         f"shape {shape if len(shape) < 10 else make_up}",
         f"digits {pattern if 0 < n_digits < 20 > len(pattern) else ''}",
+        f"word {pattern.isalnum() or len(pattern) > 1} joined {is_joined}",
     ]
     if offset == 0:
         features += [

@@ -109,15 +109,109 @@ The train leaves King's Cross at 09:45 and costs $120.50.
 The United Nations said that 1,200,000 people had been reached.
 """
 
+# Harder ones: names in running text, and passwords with signs inside.
+RUNNING_TEXT = """
+The invoice was approved by [name|Helena Brandt] last Monday.
+Ring [phone|0161 496 0754] after six if nobody opens the door.
+Our new office is at [address|48 Harbour Lane], behind the station.
+smtp_password: [secret|wint3r-Lamp!92]
+According to [name|Kwame Mensah], the bridge will reopen in spring.
+Refunds go to IBAN [account|GB29 NWBK 6016 1331 9268 19] within ten days.
+The applicant gave [id_number|219-09-9999] as a social security number.
+Dear Ms. [name|Lindqvist], your appointment has been moved.
+curl -H "Authorization: Bearer [secret|Zk81hQp0Lm4Tt7WcX2bN9sVd3RyU6eAj]" the endpoint
+Fax the signed form to [phone|(303) 555-0188] before noon.
+My neighbour [name|Oliver Whitfield] keeps bees on the roof.
+Bitte senden Sie das Paket an [name|Jonas Keller], [address|Lindenweg 7].
+Write to [email|m.rossi at example dot net] for a copy.
+The wifi passphrase is [secret|blue7Kettle#north] and changes monthly.
+Appelez le [phone|01 99 00 12 34] pour confirmer.
+They moved to [address|1600 Maple Avenue] when the twins were born.
+Passport number [id_number|X4820917] expires in June.
+Signed, [name|Aiko Tanaka]
+client_secret = "[secret|7d1e5b90aa3c44f2b86e0c19d4f7a253]"
+Yesterday [name|Fatima Haddad] and [name|Luis Ortega] presented the budget.
+Text [phone|212.555.0176] when you land.
+The lease names [name|Samuel O'Neill] as the only tenant.
+The Pacific Ocean covers about 165,250,000 square kilometres.
+Chapter 12 of the User Guide explains how to reset a password.
+The meeting on 2021-03-15 ran from 14:00 to 15:30 in Room 204.
+Sales at General Motors fell by 3.2% in the third quarter.
+Each token is mapped to one of 50,257 integers.
+Preheat the oven to 180 degrees and bake for 25-30 minutes.
+The Supreme Court will hear the case in October.
+Commit 4f2a9c1 reverts the change to the parser.
+Flight 447 leaves from Gate 23 at 07:10.
+The secret of good bread is a slow rise.
+"""
 
-def test_hand_written_spans_are_found_with_few_false_alarms():
+# Held out: don't choose the tagger's examples or features with these in view.
+UNSEEN = """
+Photographs by [name|Ingrid Solberg] will hang in the foyer until May.
+We owe the idea to [name|Mateo Vidal], who first tried it in winter.
+Out of hours, please telephone [phone|01632 960481] and leave a message.
+Deliveries should go to [address|9 Orchard Close] and not to the shop.
+DB_PASSWORD=[secret|m4ple$yrup77]
+The admin password: [secret|Gr33n!Door]
+Her brother [name|Daniel Achterberg] flew in for the wedding.
+"It was never in doubt," [name|Noor Rahman] told reporters.
+Pay into account [account|NL91 ABNA 0417 1643 00] and quote the order.
+The form lists SSN [id_number|457-55-5462] beside the date of birth.
+Thank you, Dr. [name|Vasquez], for the quick reply.
+token: [secret|e3b7a1c90f5d42668a0b7c1d9e2f3a4b5c6d7e8f]
+You can reach the landlord on [phone|(617) 555-0109] most evenings.
+The prize went to [name|Chloe Martineau] for her second novel.
+She grew up at [address|305 Willow Creek Road] with three cousins.
+Best wishes, [name|Henrik Dahl]
+Send your CV to [email|jobs.team@example.com] before the deadline.
+His driving licence, [id_number|D5829104], was found on the bus.
+Tel. [phone|030/1234567]
+[name|Amara Nwosu] joined the board in 2018.
+Log in with the password [secret|sunny4days] and change it at once.
+Frau [name|Petra Vogel] wohnt seit Jahren in der [address|Gartenstraße 4].
+The report was published by Oxford University Press in 1998.
+The software is maintained by Red Hat and a few volunteers.
+Mount Everest is 8,849 metres high.
+Forgot your password? Use the link below to get a new one.
+The patient was given 250 mg twice a day for 14 days.
+Order 66120483 has left our warehouse.
+The European Commission said it would appeal.
+Set max_tokens=4096 and temperature=0.7 in the settings.
+Call options rose 15% on Wall Street.
+The key signature of the piece is D minor.
+"""
+
+
+def precision_and_recall(marked_lines):
+    """A span is right only with its exact kind and text."""
     n_right = n_found = n_wanted = 0
-    for line in HAND_WRITTEN.strip().splitlines():
+    for line in marked_lines.strip().splitlines():
         wanted, text = set(re.findall(r"\[(\w+)\|(.*?)]", line)), re.sub(r"\[\w+\|(.*?)]", r"\1", line)
         found = {(kind, text[start:end]) for kind, start, end in starter_tagger().tag(pa.array([text]))[0]}
-        assert "hunter2" not in line or found == wanted
         n_right, n_found, n_wanted = n_right + len(found & wanted), n_found + len(found), n_wanted + len(wanted)
-    assert n_right >= 0.85 * n_found and n_right >= 0.8 * n_wanted
+    return n_right / n_found, n_right / n_wanted
+
+
+def test_hand_written_spans_are_found_with_few_false_alarms():
+    precision, recall = precision_and_recall(HAND_WRITTEN)
+    assert precision >= 0.85 and recall >= 0.8
+    assert precision_and_recall("db_host=localhost user=admin password=[secret|hunter2]") == (1, 1)
+
+
+def test_names_in_running_text_are_found_by_the_words_around_them():
+    precision, recall = precision_and_recall(RUNNING_TEXT)
+    assert precision >= 0.9 and recall >= 0.75
+
+
+def test_a_password_with_signs_is_masked_whole_and_its_sentence_stays(spark):
+    passwords = ["cold9-Tea!41", "red5Wagon#south", "Tr0ub4dor&3", "x7*Marks"]
+    docs = documents(spark, [(at, f"The password is {own}, so keep it safe!") for at, own in enumerate(passwords)])
+    assert bag(redact_personal_data(docs), "text") == {("The password is [SECRET], so keep it safe!",): 4}
+
+
+def test_most_spans_of_unseen_hand_written_lines_are_found():
+    precision, recall = precision_and_recall(UNSEEN)
+    assert precision >= 0.7 and recall >= 0.6
 
 
 def test_held_out_spans_are_found():
