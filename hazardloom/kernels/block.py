@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from hazardloom.kernels.products import count_terms, has_terms, term_values
+
 NO_OUTCOME = -1
 
 _ARRAYS = ("duration", "event", "features", "labels", "draw")
+# A pass copies its values several times over, so it takes only this many of a block at a time.
+_PIECE_VALUES = 1 << 18
+
+
+def piece_rows(width: int) -> int:
+    return max(_PIECE_VALUES // max(width, 1), 1)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,7 +70,8 @@ class Block:
 
     ``labels`` holds further numbers per row, such as its folds, and ``draw`` is a hash of its key. Blocks that share
     a ``tie`` hold nothing but parts of the events at one and the same duration. ``around`` has the results of the
-    scans that have been made over all blocks.
+    scans that have been made over all blocks. If the block ``has_products``, its columns are the ``features`` and
+    the product of every two of them, which are worked out when they are asked for.
     """
 
     duration: np.ndarray
@@ -72,6 +82,7 @@ class Block:
     number: int = 0
     tie: float | None = None
     around: tuple[Around, ...] = ()
+    has_products: bool = False
 
     @classmethod
     def from_arrow(cls, rows: pa.Table) -> Block:
@@ -91,6 +102,34 @@ class Block:
     def take(self, rows: np.ndarray | slice) -> Block:
         return replace(self, **{name: getattr(self, name)[rows] for name in _ARRAYS})
 
+    @property
+    def width(self) -> int:
+        return count_terms(self.features.shape[1]) if self.has_products else self.features.shape[1]
+
+    def pieces(self) -> Iterator[Block]:
+        """The rows a few at a time, with all their columns in ``features``. An empty block is one piece."""
+        most_rows = piece_rows(self.width)
+        for first in range(0, max(len(self.event), 1), most_rows):
+            piece = self.take(slice(first, first + most_rows))
+            if self.has_products:
+                piece = replace(piece, features=term_values(piece.features, np.arange(self.width)), has_products=False)
+            yield piece
+
+    def stretches(self, most_rows: int) -> list[Block]:
+        """Views of at most ``most_rows``, in order. Tied events that are cut apart get stretches of their own."""
+        if len(self.event) <= most_rows:
+            return [self]
+        goes_on = (self.duration[1:] == self.duration[:-1]) & (self.event[:-1] == 1)
+        runs = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]]))
+        cuts = np.arange(most_rows, len(self.event), most_rows)
+        cut_runs = np.searchsorted(runs, cuts[goes_on[cuts - 1]])
+        bounds = np.unique(np.concatenate([runs[[0, -1]], cuts, runs[cut_runs - 1], runs[cut_runs]]))
+        is_tied = np.isin(np.searchsorted(runs, bounds[1:]), cut_runs)
+        return [
+            replace(self.take(slice(first, end)), tie=float(self.duration[first]) if tied else self.tie)
+            for (first, end), tied in zip(pairwise(bounds), is_tied, strict=True)
+        ]
+
 
 @dataclass(frozen=True)
 class Rows:
@@ -108,11 +147,17 @@ class Rows:
             return np.full(len(block.event), not self.is_complement)
         return (block.labels[:, self.position] == self.value) != self.is_complement
 
-    def complete_cases(self, block: Block, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places and values of the rows that have an outcome and all the ``columns``."""
+    def complete_cases(
+        self, block: Block, columns: np.ndarray, is_wanted: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the rows that have an outcome and all the ``columns``, and the values of the wanted ones."""
         places = np.flatnonzero(self.mask(block) & (block.event != NO_OUTCOME))
+        if block.has_products:
+            places = places[has_terms(block.features[places], columns)]
+            return places, term_values(block.features[places], columns if is_wanted is None else columns[is_wanted])
         values = block.features.take(places, axis=0).take(columns, axis=1)
         is_complete = ~np.isnan(values @ np.zeros(len(columns)))
+        values = values if is_wanted is None or is_wanted.all() else values.compress(is_wanted, axis=1)
         return (places, values) if is_complete.all() else (places[is_complete], values.compress(is_complete, axis=0))
 
 

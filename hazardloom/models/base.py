@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -56,7 +56,8 @@ def sum_moments(blocks: Blocks | OneBlock, measure: Callable, items: Sequence, w
 
 
 def _for_each(measure: Callable, items: Sequence, block: Block) -> list:
-    return [measure(item, block) for item in items]
+    measured = ([measure(item, piece) for item in items] for piece in block.pieces())
+    return reduce(lambda total, own: add_up([total, own]), measured)
 
 
 def profile_rows(rule: FeatureRule, rows: Rows, block: Block) -> Moments:

@@ -23,7 +23,8 @@ from hazardloom.plans.scratch import small_table
 
 
 def _fit_all_rows(table: FeatureTable, penalties: Sequence[Penalty], rule: FeatureRule | None) -> list[CoxFit]:
-    with Blocks.by_time(block_rows(table.frame, table.key), len(table.names)) as blocks:
+    held = table.factors or table
+    with Blocks.by_time(block_rows(held.frame, held.key), len(held.names), has_products=held is not table) as blocks:
         (fits,) = fit_designs(blocks, make_designs(blocks, [Rows()], table.names, rule), penalties, precise=True)
     for fit in fits:
         raise_failure(fit.failure)

@@ -14,11 +14,13 @@ from collections import ChainMap, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 
 from hazardloom.errors import DataValidationError
-from hazardloom.kernels.block import Block, Moments, Rows
+from hazardloom.kernels.block import Around, Block, Moments, Rows, piece_rows
 from hazardloom.kernels.newton import Ascent, Penalty
 from hazardloom.kernels.risk_sets import RiskSums, Surroundings, condense, sum_risk_sets
 from hazardloom.models.base import NO_FEATURE, NOT_CONVERGED, NOT_SPARSE, refusal, screen_features, sum_moments
@@ -60,8 +62,7 @@ class Design:
 
     def centred(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The places of the fit's rows in a block, and their values less the mean."""
-        places, values = self.rows.complete_cases(block, self.screened)
-        values = values if self.varies.all() else values.compress(self.varies, axis=1)
+        places, values = self.rows.complete_cases(block, self.screened, self.varies)
         values -= self.mean
         return places, values
 
@@ -143,27 +144,50 @@ def make_designs(
     return designs
 
 
+def _stretches(request: Request, block: Block) -> list[Block]:
+    """With fewer rows than features, a stretch's information would take more room than its values."""
+    n_points, n_fitted = request.points.shape
+    most_rows = piece_rows(max(n_points, n_fitted, block.features.shape[1]))
+    return block.stretches(max(most_rows, n_fitted * request.with_information))
+
+
+@np.errstate(over="ignore")
+def _totals(request: Request, stretch: Block) -> np.ndarray:
+    """The number of rows, followed by their risk at each point."""
+    _, values = request.design.centred(stretch)
+    return np.append(len(values), np.exp((request.points / request.design.scale) @ values.T).sum(axis=1))
+
+
 @np.errstate(over="ignore")
 def _block_totals(requests: Sequence[Request], block: Block) -> np.ndarray:
-    """Per request, the block's number of rows followed by its risk at each point."""
-    totals = []
-    for request in requests:
-        _, values = request.design.centred(block)
-        totals += [[len(values)], np.exp((request.points / request.design.scale) @ values.T).sum(axis=1)]
-    return np.concatenate(totals)
+    return np.concatenate([sum(_totals(request, own) for own in _stretches(request, block)) for request in requests])
+
+
+@np.errstate(all="ignore")
+def _request_sums(request: Request, block: Block, totals: Around) -> list[RiskSums]:
+    """Go through the block from its longest duration down, each stretch adding to the risk that outlives the next."""
+    chained, later_risk = [], totals.later[1:]
+    for tie, run in groupby(_stretches(request, block), attrgetter("tie")):
+        run, tied, n_before, own_risk = list(run), totals.tied, int(totals.tied_before[0]), 0
+        if tie != block.tie:
+            tied, n_before = sum(_totals(request, stretch) for stretch in run), 0
+        for stretch in run:
+            places, values = request.design.centred(stretch)
+            values /= request.design.scale
+            outliving = later_risk + own_risk if tie is None else later_risk
+            around = Surroundings(outliving, tie, tied[1:], int(tied[0]), n_before)
+            weights = stretch.labels[places].T if request.weighted else None
+            outcomes = (stretch.duration[places], stretch.event[places])
+            sums = sum_risk_sets(values, *outcomes, request.points, around, request.with_information, weights)
+            chained = condense([sums, *chained])
+            own_risk, n_before = own_risk + np.exp(request.points @ values.T).sum(axis=1), n_before + len(places)
+        later_risk = later_risk + own_risk
+    return chained
 
 
 def _block_sums(requests: Sequence[Request], block: Block) -> list[list[RiskSums]]:
-    results, scans = [], block.around[-1].split([1 + len(request.points) for request in requests])
-    for request, totals in zip(requests, scans, strict=True):
-        places, values = request.design.centred(block)
-        values /= request.design.scale
-        tied_rows = int(totals.tied[0]), int(totals.tied_before[0])
-        around = Surroundings(totals.later[1:], block.tie, totals.tied[1:], *tied_rows)
-        weights = block.labels[places].T if request.weighted else None
-        outcomes = (block.duration[places], block.event[places])
-        results.append([sum_risk_sets(values, *outcomes, request.points, around, request.with_information, weights)])
-    return results
+    scans = block.around[-1].split([1 + len(request.points) for request in requests])
+    return [_request_sums(request, block, totals) for request, totals in zip(requests, scans, strict=True)]
 
 
 @np.errstate(all="ignore")

@@ -37,11 +37,13 @@ class FeatureTable:
     """The input of every model: one row per ``key``, with ``duration``, ``event`` and an array of ``features``.
 
     ``names`` labels the array's entries. An entry is a finite double or null. Other columns are carried along.
+    A table that comes straight from ``with_interactions`` remembers the ``factors`` that it was made of.
     """
 
     frame: DataFrame
     names: tuple[str, ...]
     key: str
+    factors: FeatureTable | None = None
 
     @classmethod
     def from_columns(
@@ -75,7 +77,7 @@ class FeatureTable:
         return cls(frame.selectExpr(*kept, f"array({vector}) AS features"), names, key)
 
     def with_frame(self, frame: DataFrame) -> FeatureTable:
-        return replace(self, frame=frame)
+        return replace(self, frame=frame, factors=None)
 
     def where(self, condition: Column | str) -> FeatureTable:
         return self.with_frame(self.frame.where(condition))
@@ -219,6 +221,7 @@ def with_interactions(table: FeatureTable) -> FeatureTable:
     """The features, followed by the product of every two of them under a name like ``a * b``; null if either is.
 
     ``standardize`` them first, or a product mostly repeats its factors. So many terms call for an L1 penalty.
+    Filter rows first too: a Cox fit of the returned table moves and caches only the factors, and multiplies in tasks.
     """
     width, most = len(table.names), sizing.limit(table.frame.sparkSession, sizing.MAX_VECTOR_LENGTH)
     if math.comb(width + 1, 2) > most:
@@ -227,4 +230,4 @@ def with_interactions(table: FeatureTable) -> FeatureTable:
     products = f"flatten(transform(vector, (one, at) -> {with_later}))"
     terms = f"transform(array(features), vector -> concat(vector, {products}))"
     names = (*table.names, *map(" * ".join, combinations(table.names, 2)))
-    return FeatureTable(table.frame.withColumn("features", F.expr(terms)[0]), names, table.key)
+    return FeatureTable(table.frame.withColumn("features", F.expr(terms)[0]), names, table.key, factors=table)

@@ -116,6 +116,7 @@ class _Layout:
     n_each: int = 1
     most_rows: int | None = None
     order: Sequence[str] = ()
+    has_products: bool = False
 
     @property
     def n_numbers(self) -> int:
@@ -131,7 +132,7 @@ class _Layout:
         for_events = count((first + part) * self.n_each)
         for_others = count((first + part + n_parts) * self.n_each) if n_parts else for_events
         for rows, is_tied in chunks:
-            block = Block.from_arrow(rows)
+            block = replace(Block.from_arrow(rows), has_products=self.has_products)
             pieces = [(block, for_events)]
             if is_tied or n_parts:
                 events = replace(block.take(block.event == 1), tie=float(block.duration[0]))
@@ -190,7 +191,7 @@ class Blocks:
         return numbered.withColumn("home", home).repartitionById(self._layout.n_parts, "home")
 
     @classmethod
-    def by_time(cls, rows: DataFrame, width: int, n_rows: int | None = None) -> Blocks:
+    def by_time(cls, rows: DataFrame, width: int, n_rows: int | None = None, *, has_products: bool = False) -> Blocks:
         """Blocks of consecutive durations, numbered in time order. A large tie is spread over several.
 
         Unless ``n_rows`` is given, the rows are counted and a table without any is refused.
@@ -204,7 +205,8 @@ class Blocks:
         *firsts, n_timed = np.cumsum([0, *widths]).tolist()
         n_parts = max(n_timed, n_rows // slice_rows)
         spans = [(first, n) for first, n in zip(firsts, widths, strict=True) if n > 1]
-        layout = _Layout(n_parts, {first + index: (first, n) for first, n in spans for index in range(n)})
+        shared_ties = {first + index: (first, n) for first, n in spans for index in range(n)}
+        layout = _Layout(n_parts, shared_ties, has_products=has_products)
         if slice_rows > most_rows:
             layout = replace(layout, n_each=_SPARE_NUMBERS * math.ceil(slice_rows / most_rows), most_rows=most_rows)
         timed = f"{array_literal(firsts, 'int')}[_slice] + pmod(draw, {array_literal(widths, 'int')}[_slice])"

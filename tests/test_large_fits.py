@@ -7,12 +7,15 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import hazardloom as hl
 from hazardloom.kernels.block import Block, Rows
 from hazardloom.kernels.full_batch import dropout_draws
 from hazardloom.kernels.network import Stack
 from hazardloom.kernels.pairs import count_pairs
+from hazardloom.kernels.risk_sets import Surroundings, sum_risk_sets
+from hazardloom.models.cox_fitting import Request, evaluate, make_designs
 from hazardloom.models.held_out import HeldOutSets, Scorer
 from hazardloom.models.neural_epochs import synchronous_gradients
 from hazardloom.models.neural_inputs import prepare_inputs
@@ -225,3 +228,31 @@ def test_large_groups_are_worked_through_in_batches_beside_the_small_ones(sliced
     found = groups.apply(weighted_size, facts, "total bigint, is_large boolean").collect()
     expected = {(site, 3 * size, size > 48) for site, size in sizes.items() if site != 5}
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_a_fit_with_interactions_needs_only_their_factors(spark):
+    rows = simulate(300, [1.0, -0.7, 0.0, 0.4])
+    rows.loc[::17, "x1"] = np.nan
+    terms = hl.with_interactions(feature_table(limited(spark, max_cox_features=9), rows))
+    unreadable = replace(terms, frame=terms.frame.withColumn("features", F.expr("array(double(raise_error('read')))")))
+    found, expected = (hl.CoxModel(0.08, l1_ratio=1.0).fit(table) for table in (unreadable, terms.stored()))
+    assert found.features == expected.features and found.result.coefs.any()
+    np.testing.assert_allclose(found.result.coefs, expected.result.coefs, atol=1e-9)
+
+
+def large_block(n_rows: int, width: int) -> Block:
+    """Half of the rows share one duration, and the others have many small ties."""
+    random = np.random.default_rng(3)
+    duration = np.where(random.random(n_rows) < 0.5, 40, random.integers(0, 90, n_rows)).astype(float)
+    event, features = (random.random(n_rows) < 0.7).astype(np.int8), random.normal(size=(n_rows, width))
+    return Block(duration, event, features, np.empty((n_rows, 0)), np.arange(n_rows)).in_time_order()
+
+
+def test_a_block_summed_in_stretches_gives_the_sums_of_the_whole():
+    block, points = large_block(30_000, 60), np.random.default_rng(4).normal(0, 0.1, (2, 60))
+    (design,) = make_designs(OneBlock(block), [Rows()], list(map(str, range(60))), None)
+    (found,) = evaluate(OneBlock(block), [Request(design, points, with_information=True)])
+    z = (block.features - block.features.mean(axis=0)) / block.features.std(axis=0, ddof=1)
+    whole = sum_risk_sets(z, block.duration, block.event, points, Surroundings(np.zeros(2)), with_information=True)
+    for name in ("log_likelihood", "gradient", "information"):
+        np.testing.assert_allclose(getattr(found, name), getattr(whole, name), rtol=1e-9, atol=1e-6)
