@@ -256,3 +256,21 @@ def test_a_matrix_file_is_split_like_its_long_form_and_its_cells_are_not_stored(
     expression = open_expression(session, str(tmp_path / "matrix.csv"), gene_column)
     [found] = expression.vectors(["x2", "absent"], IdSet.of(session.range(3, 4), "id")).collect()
     assert tuple(found) == (3, wide.index[2], [wide.x2.iloc[2], None]) and expression.genes() == tuple(sorted(wide))
+
+
+def test_a_study_s_wide_tables_and_its_copy_of_their_lines_can_be_kept_compressed(spark, tmp_path):
+    rows, session = samples(60, 30), spark.newSession()
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    rows.to_csv(tmp_path / "table.csv.gz", index=False)
+    study = hl.run_genome_wide_study(session, str(tmp_path / "table.csv.gz"), str(tmp_path), compress=True)
+
+    def read(*parts: Path, separator: str = "\t") -> pd.DataFrame:
+        tables = [pd.read_csv(part, sep=separator, dtype=str, keep_default_na=False) for part in parts]
+        return pd.concat(tables).sort_values("id", ignore_index=True)
+
+    given = read(tmp_path / "table.csv.gz", separator=",")
+    pd.testing.assert_frame_equal(read(*(tmp_path / "process").glob("t*/part-*.txt.gz")), given)
+    test, scored = (read(*Path(path).glob("part-*.txt.gz")) for path in (study.test_path, study.scored_path))
+    pd.testing.assert_frame_equal(scored.drop(columns=["risk_score", "risk_group"]), test)
+    stored = [pq.read_metadata(part) for part in (tmp_path / "shared").rglob("part-*.parquet")]
+    assert {own.row_group(0).column(0).compression for own in stored if "serial" in own.schema.names} == {"ZSTD"}
