@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+import tracemalloc
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -256,3 +260,26 @@ def test_a_block_summed_in_stretches_gives_the_sums_of_the_whole():
     whole = sum_risk_sets(z, block.duration, block.event, points, Surroundings(np.zeros(2)), with_information=True)
     for name in ("log_likelihood", "gradient", "information"):
         np.testing.assert_allclose(getattr(found, name), getattr(whole, name), rtol=1e-9, atol=1e-6)
+
+
+def test_blocks_are_bounded_in_bytes_and_hold_every_row(spark):
+    table = feature_table(limited(spark, max_block_bytes=100 * 20 * 8), simulate(900, [0.1] * 20))
+    rows = block_rows(table.frame, "id")
+    for cut in (Blocks.by_time(rows, 20), Blocks.by_shard(rows, 20, 900, n_shards=2, n_fits=1)):
+        with cut as blocks:
+            sizes = blocks.reduce(lambda block: [len(block.event)], joined)
+        assert sum(sizes) == 900 and max(sizes) < 200
+
+
+def memory_share_of_a_fit() -> float:
+    block = large_block(200_000, 20)
+    tracemalloc.start()
+    (design,) = make_designs(OneBlock(block), [Rows()], list(map(str, range(20))), hl.FeatureRule())
+    evaluate(OneBlock(block), [Request(design, np.zeros((1, 20)), with_information=True)])
+    return tracemalloc.get_traced_memory()[1] / block.features.nbytes
+
+
+def test_the_passes_of_a_fit_take_less_memory_than_their_block():
+    # In a process of its own, since other tests allocate side by side with this one.
+    script = f"from {__name__} import memory_share_of_a_fit as share; print(share())"
+    assert float(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])) < 0.6
