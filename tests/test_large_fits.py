@@ -21,8 +21,8 @@ from hazardloom.kernels.pairs import count_pairs
 from hazardloom.kernels.risk_sets import Surroundings, sum_risk_sets
 from hazardloom.models.cox_fitting import Request, evaluate, make_designs
 from hazardloom.models.held_out import HeldOutSets, Scorer
-from hazardloom.models.neural_epochs import synchronous_gradients
-from hazardloom.models.neural_inputs import prepare_inputs
+from hazardloom.models.neural_epochs import averaged_epoch, synchronous_gradients
+from hazardloom.models.neural_inputs import Inputs, prepare_inputs
 from hazardloom.operators.concordance import counting_tasks, scored_points, summed_counts, weighted_counts
 from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, OneBlock, block_rows
@@ -283,3 +283,15 @@ def test_the_passes_of_a_fit_take_less_memory_than_their_block():
     # In a process of its own, since other tests allocate side by side with this one.
     script = f"from {__name__} import memory_share_of_a_fit as share; print(share())"
     assert float(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])) < 0.6
+
+
+def test_an_epoch_encodes_a_large_block_in_pieces():
+    class Watched(Inputs):
+        def encode(self, values):
+            sizes.append(len(values))
+            return super().encode(values)
+
+    block, sizes = OneBlock(large_block(20_000, 60)), []
+    (inputs,) = prepare_inputs(block, [(Rows(), 1)], list(map(str, range(60))), hl.Training())
+    averaged_epoch(block, [(Watched(**vars(inputs)), Stack.initial((60, 2, 2), False, 512, [(0.0, 0.01)], 1))], 1)
+    assert sum(sizes) == inputs.n_trained and max(sizes) < 5000
