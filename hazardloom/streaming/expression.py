@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from hazardloom.operators.screening import LINEAR_RULE, FeatureRule, feature_mom
 from hazardloom.operators.signatures import TERM_UNIT, Signature
 from hazardloom.plans.joins import attach
 from hazardloom.plans.scratch import small_table
+from hazardloom.plans.workers import ship_package
 from hazardloom.sources.versioned import latest_per_key
 from hazardloom.streaming.base import StreamJob, upsert
 
@@ -37,6 +41,11 @@ def _pool_moments(parts: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops duplicates only after its shuffle, which would otherwise have a row for every cell."""
+    return (pa.record_batch([batch[0].unique()], schema=batch.schema) for batch in batches)
+
+
 class GeneProfile(StreamJob):
     """Each gene's moments and verdict over all the cells so far, and whether it ``is_selected`` by the rule."""
 
@@ -52,7 +61,9 @@ class GeneProfile(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         """The cells, and one without a gene for each new profile. The count of those is the number of profiles."""
         cells = expression_cells(stream)
-        newcomers = cells.select("profile_id").dropDuplicates().selectExpr("string(NULL)", "1d")
+        ship_package(self.spark)
+        ids = cells.select("profile_id")
+        newcomers = ids.mapInArrow(_distinct_ids, ids.schema).dropDuplicates().selectExpr("string(NULL)", "1d")
         return cells.select("feature", "value").dropna(subset="feature").union(newcomers)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -117,3 +117,15 @@ def test_a_small_batch_stores_only_what_it_changes_and_state_is_in_rocksdb(spark
         job.catch_up(tmp_path / "landing")
     assert [len(pq.read_table(folder)) for folder in (tmp_path / "job").glob("*/version=1")] == [1]
     assert any((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
+
+
+def test_a_profile_s_cells_do_not_each_reach_the_state_of_known_profiles(spark, tmp_path):
+    keys = "id % 20 AS profile_id", "'sample' AS sample_barcode", "string(id div 20) AS gene_id"
+    cells = spark.range(4000, numPartitions=1).selectExpr(*keys, "double(id % 2) AS expr_value")
+    cells.write.parquet(str(tmp_path / "landing"))
+    job = GeneProfile(spark, tmp_path / "job")
+    query = job.start(job.read_stream(tmp_path / "landing"), availableNow=True)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (20, 0)
+    assert {(row.n_values, row.positive_rate) for row in job.result().collect()} == {(20, 0.5)}
