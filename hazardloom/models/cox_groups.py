@@ -115,7 +115,7 @@ def fit_cox_by_group(
         sizes = materialize(table.frame.groupBy(*by).count(), total="coalesce(sum(count), 0)")
         n_rows = sizes.measures["total"]
         # Each of these groups is larger than a slice, so there are fewer than MAX_SLICES of them.
-        oversized = sizes.frame.where(f"count > 1.5 * {sizing.slice_rows(spark, n_rows, width)}")
+        oversized = sizes.frame.where(f"count > 1.5 * {sizing.array_slice_rows(spark, n_rows, width)}")
         large = [tuple(row) for row in oversized.select(*by).collect()]
 
     parts, n_tasks = [], sizing.task_count(spark, n_rows, width)

@@ -20,6 +20,7 @@ from hazardloom.kernels.network import Stack
 from hazardloom.kernels.pairs import count_pairs
 from hazardloom.kernels.risk_sets import Surroundings, sum_risk_sets
 from hazardloom.models.cox_fitting import Request, evaluate, make_designs
+from hazardloom.models.cox_groups import fit_cox_by_group
 from hazardloom.models.held_out import HeldOutSets, Scorer
 from hazardloom.models.neural_epochs import averaged_epoch, synchronous_gradients
 from hazardloom.models.neural_inputs import Inputs, prepare_inputs
@@ -295,3 +296,12 @@ def test_an_epoch_encodes_a_large_block_in_pieces():
     (inputs,) = prepare_inputs(block, [(Rows(), 1)], list(map(str, range(60))), hl.Training())
     averaged_epoch(block, [(Watched(**vars(inputs)), Stack.initial((60, 2, 2), False, 512, [(0.0, 0.01)], 1))], 1)
     assert sum(sizes) == inputs.n_trained and max(sizes) < 5000
+
+
+def test_a_group_of_more_bytes_than_a_block_is_fitted_by_many_tasks(spark):
+    rows, session = simulate(600, [0.5]), limited(spark, max_block_bytes=20 * 16 * 8)
+    table = feature_table(session, rows)
+    with recorded_jobs(session) as jobs:
+        fits = fit_cox_by_group(table.with_frame(table.frame.withColumn("site", F.lit(1))), ["site"], 0.1)
+    (expected,) = hl.CoxModel(0.1).fit(feature_table(spark, rows)).result.coefs
+    assert jobs.most_tasks >= 30 and fits.summary().first().coef == pytest.approx(expected)
