@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazardloom.errors import require_columns
 from hazardloom.functions.sql import named, quoted_list
+from hazardloom.plans import sizing
 from hazardloom.plans.joins import attach, null_safe_join
 from hazardloom.plans.scratch import small_table
 
@@ -25,6 +26,8 @@ NETWORK_SETTINGS = ("hidden_dim1", "hidden_dim2", "dropout", "learning_rate", "b
 
 _IS_SCORED = "coalesce(status = 'ok' AND abs(c_index) < double('inf'), false)"
 _NAMES = "array_remove(split(coalesce(selected_features, ''), ';'), '')"
+# A fit with its list of features takes about as much room as this many numbers.
+_LISTED_FIT_WIDTH = 32
 # Means are compared at nine decimals, so that the order of summation cannot change a choice.
 _MEAN_SLACK = 1e-9
 _BY_MEAN = "round(mean_c_index, 9) DESC"
@@ -52,6 +55,18 @@ def _fits(log: DataFrame, candidate: Sequence[str], *columns: str) -> DataFrame:
     return log.select(*candidate, "repeat_no", "fold_no", *named(score=score, **results)).distinct()
 
 
+def _in_slices(log: DataFrame, candidate: Sequence[str]) -> DataFrame:
+    """Whole candidates in tasks of a bounded number of fits, before anything holds their lists of features.
+
+    Those lists compress so well that a partition which Spark sizes by its bytes can outgrow a task's memory.
+    """
+    require_columns(log, *candidate)
+    spark, n_rows = log.sparkSession, log.count()
+    if sizing.fits_one_task(spark, n_rows, width=_LISTED_FIT_WIDTH):
+        return log
+    return log.repartition(sizing.task_count(spark, n_rows, _LISTED_FIT_WIDTH), *candidate)
+
+
 def _score_candidates(fits: DataFrame, candidate: Sequence[str], **extra: str) -> DataFrame:
     deviation = "if(min(score) < max(score), stddev_samp(score), 0d)"
     return fits.groupBy(*candidate).agg(
@@ -100,7 +115,8 @@ def rank_penalizers(log: DataFrame, by: Sequence[str], *, one_se: bool = True) -
 def penalizer_search_table(log: DataFrame, by: Sequence[str], *, one_se: bool = True) -> DataFrame:
     """``rank_penalizers`` with the number of distinct features, and of all mentions, in each candidate's fits."""
     candidate = [*by, "penalizer"]
-    mentions = _fits(log, candidate, "selected_features").select(*candidate, *named(name=f"explode_outer({_NAMES})"))
+    fits = _fits(_in_slices(log, candidate), candidate, "selected_features")
+    mentions = fits.select(*candidate, *named(name=f"explode_outer({_NAMES})"))
     use = mentions.groupBy(*candidate).agg(
         *named(unique_features="count(DISTINCT name)", total_feature_hits="count(name)")
     )

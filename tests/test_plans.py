@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from hazardloom import HazardloomError, scratch_scope
+from hazardloom.operators.search_logs import penalizer_search_table
 from hazardloom.plans import sizing
 from hazardloom.plans.blocks import Blocks, block_rows
 from hazardloom.plans.concurrency import in_parallel
@@ -23,6 +24,7 @@ from hazardloom.plans.scratch import CHECKPOINT_SETTING, materialize, shared_fol
 from hazardloom.plans.slices import GROUP, UNCUT, Cuts, find_cuts, with_group_hash
 from hazardloom.queries import features, files, patients, scores, splits
 from tests import brute_force
+from tests.spark_jobs import recorded_jobs
 
 
 def skewed_rows(n_rows: int = 3000) -> pd.DataFrame:
@@ -164,3 +166,14 @@ def test_an_analysis_reads_only_its_columns_and_shuffles_no_more_than_it_must(
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == n_shuffles and not re.search("Python|Arrow|Cartesian", plan)
     assert set(re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)", plan)[1])) == set(read.split())
+
+
+def test_a_long_fold_log_s_feature_lists_are_counted_in_bounded_tasks(spark):
+    fit = "id % 50 AS run_id", "0.1d AS penalizer", "0 AS repeat_no", "id div 50 % 3 AS fold_no", "'ok' AS status"
+    found = "0.6d AS c_index", "2 AS n_selected_features", "'a;;g' || (id div 50 % 3) AS selected_features"
+    session = spark.newSession()
+    session.conf.set(sizing.MAX_SLICE_ROWS, "40")
+    with recorded_jobs(session) as jobs:
+        rows = penalizer_search_table(session.range(300).selectExpr(*fit, *found), ["run_id"]).collect()
+    assert [(row.n_scores, row.unique_features, row.total_feature_hits) for row in rows] == [(3, 4, 6)] * 50
+    assert jobs.most_tasks >= 30
