@@ -40,6 +40,7 @@ _LEAST_PART_SHINGLES = 32_768
 _LEAST_PART_SETS = 32
 _LEAST_HOT_HOLDERS = 64
 _PIVOTS = 8
+_IS_OPEN = "count(1) > 1 AND max(is_close)"
 _TILE = ["block", "low_part", "high_part"]
 
 
@@ -150,7 +151,7 @@ class _Join:
         return store(suspects, n_wanted="count_if(could_link)")
 
     def _block_members(self) -> Stored:
-        """``block, set_id, weight``, with the block's ``n_sets`` and ``n_parts``."""
+        """``block, set_id, weight``, with the block's ``n_sets``, ``n_parts`` and most shared set as ``hub``."""
         postings = self.sets.frame.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
         steps = _shared_shingles(postings).groupBy("set_id", "n_shingles", "n_holders", "block").count()
         # All that two sets share lies at or after their rarest common shingle.
@@ -159,11 +160,20 @@ class _Join:
         # The smaller set of a link shares a larger part of itself, and a block needs a set that can be the smaller.
         is_close = F.expr(f"max({_at_least('later', 2 * self.ratio / (1 + self.ratio))}) AS is_close")
         weight = F.least(F.col("n_shingles") + _SET_WEIGHT, F.lit(self.capacity // _LEAST_PART_SETS + 1))
-        members = store(prefixes.groupBy("set_id", "block", weight.alias("weight")).agg(is_close)).frame
-        n_parts = F.ceil(F.sum("weight") / self.capacity).alias("n_parts")
-        sizes = members.groupBy("block").agg(F.count("*").alias("n_sets"), n_parts, F.max("is_close").alias("is_open"))
-        blocks = store(sizes.where("n_sets > 1 AND is_open").drop("is_open"))
-        return store(attach(members.drop("is_close"), blocks, ["block"]), n_split="count_if(n_parts > 1)")
+        keyed = prefixes.groupBy("set_id", "block", "n_shingles", weight.alias("weight"))
+        members = store(keyed.agg(is_close, F.max("later").alias("later"))).frame
+        # A link needs an overlap of ratio / (1 + ratio) of both sizes. Most near misses lack that even with the
+        # smallest set of their block, and would otherwise have to meet all the others to find out.
+        needed, of = self.ratio.numerator, self.ratio.numerator + self.ratio.denominator
+        reach = f"later * {of} - n_shingles * {needed}"
+        sizes = members.groupBy("block").agg(*named(smallest="min(n_shingles)", is_open=_IS_OPEN))
+        bounded = attach(members, store(sizes.where("is_open").drop("is_open")), ["block"])
+        able = store(bounded.where(f"{reach} >= smallest * {needed}")).frame
+        n_parts, hub = f"ceil(sum(weight) / {self.capacity})", f"max(struct({reach}, set_id)).set_id"
+        loads = able.groupBy("block").agg(*named(n_sets="count(1)", n_parts=n_parts, hub=hub, is_open=_IS_OPEN))
+        blocks = store(loads.where("is_open").drop("is_open"))
+        placed = attach(able.select("set_id", "block", "weight"), blocks, ["block"])
+        return store(placed, n_split="count_if(n_parts > 1)")
 
     def _with_shingles(self, members: Stored) -> DataFrame:
         return self.sets.frame.select("set_id", "shingles").join(lookup(members), "set_id")
@@ -192,7 +202,7 @@ class _Join:
         Parts are first joined each on its own, with a few pivots that go to all of them and tie them together. After
         that only the sets outside their block's largest component can add anything, and only they meet other parts.
         """
-        is_pivot = f"pmod(xxhash64(set_id, block), n_sets) < {_PIVOTS}"
+        is_pivot = f"set_id = hub OR pmod(xxhash64(set_id, block), n_sets) < {_PIVOTS}"
         parts = F.expr(f"explode(if({is_pivot}, sequence(0, n_parts - 1), array(pmod(xxhash64(set_id), n_parts))))")
         dealt = self._with_shingles(self.members).withColumn("part", parts)
         alone = dealt.selectExpr("*", "part AS low_part", "part AS high_part", "set_id AS label")

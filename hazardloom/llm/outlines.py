@@ -28,6 +28,7 @@ SHELF_PARTS = 256
 
 _BITS = 1 << 17
 _ORDERING_SHINGLES = 16
+_STRETCH = ["block", "is_open", "stretch"]
 _OUTLINE = "block long, part long, is_open boolean, smallest long, largest long, any_bits binary, all_bits binary"
 
 
@@ -97,8 +98,12 @@ def cut_into_parts(members: DataFrame, sets: DataFrame, capacity: int) -> Stored
     # Once stored, the ranges stay the same however often they are read.
     stretches = store(ranged.withColumn("stretch", F.spark_partition_id().cast("long"))).frame
     before = "sum(weight) OVER (PARTITION BY stretch, block, is_open ORDER BY lowest, set_id) - weight"
-    part = f"shiftleft(2 * stretch + int(is_open), 31) + ({before}) div {capacity}"
-    return store(stretches.withColumn("part", F.expr(part)).drop("lowest", "stretch"))
+    # Parts run on from one range into the next. Every part that is less than full would mean more pairs of them.
+    loads = stretches.groupBy(*_STRETCH).agg(F.sum("weight").alias("load"))
+    carried = "sum(load) OVER (PARTITION BY block, is_open ORDER BY stretch) - load AS carried"
+    placed = attach(stretches, store(loads.selectExpr(*_STRETCH, carried)), _STRETCH)
+    part = f"2 * ((carried + {before}) div {capacity}) + int(is_open)"
+    return store(placed.withColumn("part", F.expr(part)).drop("lowest", "stretch", "carried"))
 
 
 def pair_parts(parts: DataFrame, threshold: Fraction, shelf_parts: int = SHELF_PARTS) -> DataFrame:

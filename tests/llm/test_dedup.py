@@ -21,6 +21,7 @@ from hazardloom.llm.deep_shallow import sort_suffixes
 from hazardloom.llm.exact_dedup import BUCKET_BYTES, drop_copies, find_equal, mark_copies
 from hazardloom.llm.near_dedup import (
     Similarity,
+    _Join,
     clashing_ids,
     drop_near_duplicates,
     near_duplicate_components,
@@ -300,3 +301,24 @@ def test_periodic_text_makes_fewer_pieces_than_prose():
 )
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).count() == 0
+
+
+def test_parts_are_full_however_many_partitions_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "23")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sets = session.range(120).selectExpr("id AS set_id", "array(xxhash64(id)) AS shingles")
+    members = sets.selectExpr("0L AS block", "set_id", "1 AS weight", "set_id < 40 AS is_open")
+    assert list(bag(cut_into_parts(members, sets, 40).frame, "part", "is_open").values()) == [40] * 3
+
+
+def test_a_large_group_of_near_misses_is_put_aside_before_any_shingles_move(spark):
+    def edited(number, places):
+        return " ".join(f"edit{number}" if at in places else f"w{at}" for at in range(100))
+
+    rows = [(number, edited(number, range(5 + number % 25, 95, 30))) for number in range(150)]
+    rows += [(200, edited(200, ())), (201, edited(201, (50,))), (202, edited(202, (7,)))]
+    docs, similarity = documents(spark, rows), Similarity(4, 0.85, 500)
+    assert len(bag(_Join(docs, similarity).members.frame, "set_id")) == 3
+    found = dict(near_duplicate_components(docs, similarity).select("doc_id", "component_id").collect())
+    assert found == smallest_reachable(*brute_force_links(rows, similarity))
