@@ -1,4 +1,4 @@
-"""The terms of a model with interactions, worked out from their factors: each factor, then the product of every two."""
+"""The terms of a model with interactions, from their factors: each factor, then the product of every two."""
 
 from __future__ import annotations
 
