@@ -260,6 +260,7 @@ def test_a_matrix_file_is_split_like_its_long_form_and_its_cells_are_not_stored(
 
 def test_a_study_s_wide_tables_and_its_copy_of_their_lines_can_be_kept_compressed(spark, tmp_path):
     rows, session = samples(60, 30), spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
     rows.to_csv(tmp_path / "table.csv.gz", index=False)
     study = hl.run_genome_wide_study(session, str(tmp_path / "table.csv.gz"), str(tmp_path), compress=True)
@@ -269,8 +270,10 @@ def test_a_study_s_wide_tables_and_its_copy_of_their_lines_can_be_kept_compresse
         return pd.concat(tables).sort_values("id", ignore_index=True)
 
     given = read(tmp_path / "table.csv.gz", separator=",")
-    pd.testing.assert_frame_equal(read(*(tmp_path / "process").glob("t*/part-*.txt.gz")), given)
     test, scored = (read(*Path(path).glob("part-*.txt.gz")) for path in (study.test_path, study.scored_path))
+    # A row that lacks a chosen gene is dropped, unless it is a test row.
+    kept = given[given.id.isin(test.id) | (given != "").all(axis=1)].reset_index(drop=True)
+    pd.testing.assert_frame_equal(read(*(tmp_path / "process").glob("t*/part-*.txt.gz")), kept)
     pd.testing.assert_frame_equal(scored.drop(columns=["risk_score", "risk_group"]), test)
     stored = [pq.read_metadata(part) for part in (tmp_path / "shared").rglob("part-*.parquet")]
     assert {own.row_group(0).column(0).compression for own in stored if "serial" in own.schema.names} == {"ZSTD"}
