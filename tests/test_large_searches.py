@@ -38,3 +38,22 @@ def test_networks_of_a_search_train_side_by_side_and_as_they_would_alone(sliced_
         (alone,) = train_networks(rows, blocks, prepared, networks[1:])
     assert together.best_epoch.tolist() == [1]
     np.testing.assert_array_equal(together.best.weights, alone.best.weights)
+
+
+class Weighed(Blocks):
+    """Remembers the bytes of the largest result that the latest pass sent."""
+
+    def _merge(self, results, *arguments):
+        (self.largest,) = results.selectExpr("max(length(payload))").first()
+        return super()._merge(results, *arguments)
+
+
+def test_each_stack_of_networks_is_sent_and_averaged_on_its_own(sliced_spark):
+    table = feature_table(sliced_spark, simulate(140, [0.5, 0.2]))
+    stacks = [Stack.initial((2, 8, 4), True, 16, [(0.1, 0.01)], seed) for seed in range(5)]
+    with Weighed.by_shard(block_rows(table.frame, "id"), 2, 140, n_shards=6, n_fits=1) as blocks:
+        (inputs,) = prepare_inputs(blocks, [(Rows(), 1)], table.names, hl.Training(n_shards=6))
+        (alone,), of_one = averaged_epoch(blocks, [(inputs, stacks[3])], 1), blocks.largest
+        together = averaged_epoch(blocks, [(inputs, stack) for stack in stacks], 1)
+    assert len(together) == 5 and blocks.largest == of_one
+    np.testing.assert_array_equal(together[3].weights, alone.weights)
