@@ -186,23 +186,22 @@ def _request_sums(request: Request, block: Block, totals: Around) -> list[RiskSu
     return chained
 
 
-def _block_sums(requests: Sequence[Request], block: Block) -> list[list[RiskSums]]:
+def _block_sums(requests: Sequence[Request], block: Block) -> Iterator[list[RiskSums]]:
     scans = block.around[-1].split([1 + len(request.points) for request in requests])
-    return [_request_sums(request, block, totals) for request, totals in zip(requests, scans, strict=True)]
+    return (_request_sums(request, block, totals) for request, totals in zip(requests, scans, strict=True))
 
 
 @np.errstate(all="ignore")
-def _chain(results: list[list[list[RiskSums]]], is_whole: bool = False) -> list[list[RiskSums]]:
-    by_request = zip(*results, strict=True)
-    return [condense([sums for stretches in own for sums in stretches], is_whole=is_whole) for own in by_request]
+def _chain(results: list[list[RiskSums]], is_whole: bool = False) -> list[RiskSums]:
+    return condense([sums for stretches in results for sums in stretches], is_whole=is_whole)
 
 
 def evaluate(blocks: Blocks | OneBlock, requests: Sequence[Request]) -> list[RiskSums]:
     """The partial log-likelihood and its derivatives over all blocks, for each request."""
     n_bytes = sum(16 * own.points.size * (1 + own.with_information * own.points.shape[1]) for own in requests)
     with blocks.scanned(partial(_block_totals, requests)) as scanned:
-        chained = scanned.reduce(partial(_block_sums, requests), _chain, n_bytes)
-    return [whole for (whole,) in _chain([chained], is_whole=True)]
+        chained = scanned.reduce_each(partial(_block_sums, requests), _chain, n_bytes)
+    return [whole for (whole,) in (_chain([own], is_whole=True) for own in chained)]
 
 
 def _ascend(blocks: Blocks | OneBlock, designs: Sequence[Design], ascents: Sequence[Sequence[Ascent]]) -> None:

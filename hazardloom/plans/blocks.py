@@ -153,6 +153,9 @@ class OneBlock:
     def reduce(self, work: Callable[[Block], Any], merge: Callable[[list], Any], result_bytes: int = 0) -> Any:
         return merge([work(self.block)])
 
+    def reduce_each(self, work: Callable[[Block], Iterable], merge: Callable[[list], Any], result_bytes: int) -> list:
+        return [merge([entry]) for entry in work(self.block)]
+
     def reduce_streams(self, work: Callable[[Iterable[Block]], Iterable], merge: Callable, result_bytes: int) -> list:
         return [merge([entry]) for entry in work([self.block])]
 
@@ -244,12 +247,22 @@ class Blocks:
     def n_tasks(self) -> int:
         return self._layout.n_parts
 
-    def reduce(self, work: Callable[[Block], Any], merge: Callable[[list], Any], result_bytes: int = 0) -> Any:
+    def reduce(
+        self, work: Callable[[Block], Any], merge: Callable[[list], Any], result_bytes: int = 0, by_entry: bool = False
+    ) -> Any:
         """Merge the results of ``work``. ``merge`` always gets the results of consecutive blocks, in order."""
-        with self.rows(partial(_packed_result, work), PACKED) as results:
-            merged = self._merge(results, self._layout.n_numbers, merge, result_bytes)
+        n_numbers = self._layout.n_numbers
+        packed = partial(_packed_entries, work, n_numbers) if by_entry else partial(_packed_result, work)
+        with self.rows(packed, PACKED) as results:
+            merged = self._merge(results, n_numbers, merge, result_bytes)
+        if by_entry:
+            return merged
         return merged[0] if merged else merge([])
 
+    def reduce_each(self, work: Callable[[Block], Iterable], merge: Callable[[list], Any], result_bytes: int) -> list:
+        """As ``reduce`` for each of the entries that ``work`` gives, so that a task holds only one at a time."""
+        return self.reduce(work, merge, result_bytes, True)
+
     def reduce_streams(self, work: Callable[[Iterable[Block]], Iterable], merge: Callable, result_bytes: int) -> list:
         """``work`` goes through all blocks of a partition, one at a time and in order, and gives several entries.
 
@@ -362,6 +375,10 @@ def _packed_stream(
         yield from map(pack, count(part, n_parts), work(own))
 
 
+def _packed_entries(work: Callable[[Block], Iterable], n_numbers: int, block: Block) -> Iterator[pa.RecordBatch]:
+    return map(pack, count(block.number, n_numbers), work(block))
+
+
 def _packed_parts(work: Callable[[Block], Iterable[tuple]], block: Block) -> Iterator[pa.RecordBatch]:
     return (pack(number, part) for number, part in work(block))
 

@@ -57,3 +57,17 @@ def test_each_stack_of_networks_is_sent_and_averaged_on_its_own(sliced_spark):
         together = averaged_epoch(blocks, [(inputs, stack) for stack in stacks], 1)
     assert len(together) == 5 and blocks.largest == of_one
     np.testing.assert_array_equal(together[3].weights, alone.weights)
+
+
+def test_the_sums_of_each_fold_are_sent_and_merged_on_their_own(sliced_spark):
+    rows, points = simulate(150, [0.5, 0.2]), np.random.default_rng(0).normal(size=(5, 1, 2))
+    table = feature_table(sliced_spark, rows)
+    with Weighed.by_time(block_rows(table.frame, "id"), 2) as blocks:
+        (design,) = make_designs(blocks, [Rows()], table.names, None)
+        requests = [Request(design, own, with_information=True) for own in points]
+        _, of_one = evaluate(blocks, requests[:1]), blocks.largest
+        found = evaluate(blocks, requests)
+    assert blocks.largest == of_one
+    cases = rows[["x0", "x1"]].to_numpy(), rows.duration.to_numpy(), rows.event.to_numpy()
+    for (point,), sums in zip(points, found, strict=True):
+        assert sums.log_likelihood[0] == pytest.approx(brute_force.efron(*cases, point / design.scale)[0])
