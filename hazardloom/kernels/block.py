@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -106,6 +106,26 @@ class Block:
         order = _time_order(duration, event, draw)
         return cls(duration[order], event[order], _ordered_matrix(rows["features"], order), labels[order], draw[order])
 
+    @classmethod
+    def from_batches(cls, batches: Iterable[pa.RecordBatch]) -> Block:
+        """As ``from_arrow`` with all columns given, but each batch is let go, so features are held only once."""
+        values, narrow = bytearray(), []
+        for batch in filter(len, batches):
+            values += to_matrix(batch["features"]).astype(np.float64, copy=False).ravel().data
+            outcomes = (np.array(batch[name]) for name in ("duration", "event", "draw"))
+            narrow.append((*outcomes, to_matrix(batch["labels"]).copy()))
+        duration, event, draw, labels = map(np.concatenate, zip(*narrow, strict=True))
+        block = cls(duration, event, np.frombuffer(values).reshape(len(event), -1), labels, draw)
+        block.reorder(_time_order(duration, event, draw))
+        return block
+
+    def reorder(self, order: np.ndarray) -> None:
+        """Put the rows in another order where they lie, a few columns at a time."""
+        step = piece_rows(len(order))
+        panels = (self.features[:, first : first + step] for first in range(0, self.features.shape[1], step))
+        for values in (self.duration, self.event, self.labels, self.draw, *panels):
+            values[...] = values[order]
+
     @classmethod
     def concatenate(cls, blocks: Sequence[Block]) -> Block:
         return cls(*(np.concatenate([getattr(block, name) for block in blocks]) for name in _ARRAYS))

@@ -31,7 +31,7 @@ from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import array_literal, named, quoted
 from hazardloom.kernels.block import ALONE, NO_OUTCOME, Around, Block
 from hazardloom.plans import sizing
-from hazardloom.plans.payloads import PACKED, by_number, pack, pack_all, unpack
+from hazardloom.plans.payloads import PACKED, as_binary, by_number, pack, pack_all, unpack
 from hazardloom.plans.scans import Sides, tree_scan
 from hazardloom.plans.slices import find_cuts, with_group_hash
 from hazardloom.plans.workers import ship_package
@@ -39,6 +39,8 @@ from hazardloom.plans.workers import ship_package
 _MIN_FAN_IN = 4
 # A partition that must be cut into blocks owns this many times the block numbers that it should need.
 _SPARE_NUMBERS = 64
+# A block's features lie beside its payload, so that a task can use them where they arrive instead of unpickling a copy.
+_PACKED_BLOCK = f"{PACKED}, features binary"
 
 SharedTies = dict[int, tuple[int, int]]
 
@@ -64,6 +66,17 @@ def require_rows(n_rows: int) -> int:
     return n_rows
 
 
+def _pack_block(block: Block) -> pa.RecordBatch:
+    outcomes = pack(block.number, replace(block, features=block.features[:0]))
+    return outcomes.append_column("features", as_binary(block.features.ravel().data))
+
+
+def _blocks_of(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+    """The features are read-only views of the batch."""
+    for (number, block), values in zip(unpack([batch]), batch["features"], strict=True):
+        yield number, replace(block, features=np.frombuffer(values.as_buffer()).reshape(len(block.event), -1))
+
+
 def _finish_groups(finish: Callable[[list], Any], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, parts in groupby(unpack(batches), key=lambda item: item[0]):
         yield pack(number, finish([value for _, value in parts]))
@@ -127,20 +140,23 @@ class _Layout:
             return
         part, batches = leading["part"][0].as_py(), chain([leading], batches)
         cut = _cut_evenly if self.order else _cut_by_time
-        chunks = cut(batches, self.most_rows) if self.most_rows else [(pa.Table.from_batches(batches), False)]
+        chunks = [(batches, False)]
+        if self.most_rows:
+            chunks = ((rows.to_batches(), is_tied) for rows, is_tied in cut(batches, self.most_rows))
         first, n_parts = self.shared_ties.get(part, (part if self.shared_ties else 0, 0))
         for_events = count((first + part) * self.n_each)
         for_others = count((first + part + n_parts) * self.n_each) if n_parts else for_events
         for rows, is_tied in chunks:
-            block = replace(Block.from_arrow(rows), has_products=self.has_products)
+            block = replace(Block.from_batches(rows), has_products=self.has_products)
             pieces = [(block, for_events)]
             if is_tied or n_parts:
-                events = replace(block.take(block.event == 1), tie=float(block.duration[0]))
-                pieces = [(events, for_events), (block.take(block.event != 1), for_others)]
+                tie, n_events = float(block.duration[0]), np.count_nonzero(block.event == 1)
+                block.reorder(np.argsort(block.event != 1, kind="stable"))
+                events, others = block.take(slice(n_events)), block.take(slice(n_events, None))
+                pieces = [(replace(events, tie=tie), for_events), (others, for_others)]
             for piece, numbers in pieces:
                 if len(piece.event):
-                    number = next(numbers)
-                    yield pack(number, replace(piece, number=number))
+                    yield _pack_block(replace(piece, number=next(numbers)))
 
 
 @dataclass(frozen=True)
@@ -181,7 +197,7 @@ class Blocks:
         if layout.most_rows:
             by_time = F.asc_nulls_last("duration"), F.desc("event"), "draw"
             dealt = dealt.sortWithinPartitions(*map(F.expr, layout.order), *by_time)
-        packed = dealt.mapInArrow(layout.pack, PACKED)
+        packed = dealt.mapInArrow(layout.pack, _PACKED_BLOCK)
         self._fan_in = max(2, sizing.limit(self.spark, sizing.MAX_FAN_IN))
         # Spark forgets a partitioning in Python. Dealing the blocks once more lets every scan find them in the cache.
         needs_homes = layout.n_numbers > self._fan_in and not layout.order
@@ -322,7 +338,7 @@ class Blocks:
         n_lanes = max(1, min(len(items), 2 * self.spark.sparkContext.defaultParallelism))
 
         def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lane, block in unpack(batches):
+            for lane, block in chain.from_iterable(map(_blocks_of, batches)):
                 for index in range(lane, len(items), n_lanes):
                     yield pack(index, work(OneBlock(block), items[index]))
 
@@ -355,7 +371,7 @@ def _unpack_blocks(batches: Iterable[pa.RecordBatch], scans: Sequence[dict[int,
         return sides.around()
 
     for batch in batches:
-        for row, (number, block) in enumerate(unpack([batch])):
+        for row, (number, block) in enumerate(_blocks_of(batch)):
             around = (delivered(batch[scan][row], number) if isinstance(scan, str) else scan[number] for scan in scans)
             yield replace(block, around=tuple(around))
 

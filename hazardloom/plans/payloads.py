@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 PACKED = "number bigint, payload binary"
 
 
+def as_binary(content: bytes | memoryview) -> pa.Array:
+    """A column of one value. Unlike pa.array, this doesn't copy the bytes."""
+    buffer = pa.py_buffer(content)
+    return pa.Array.from_buffers(pa.binary(), 1, [*pa.array([0, buffer.size], pa.int32()).buffers(), buffer])
+
+
 def pack(number: int, value: Any) -> pa.RecordBatch:
-    content = pa.py_buffer(pickle.dumps(value, protocol=5))
-    # Unlike pa.array, this doesn't copy the bytes.
-    payload = pa.Array.from_buffers(pa.binary(), 1, [*pa.array([0, content.size], pa.int32()).buffers(), content])
+    payload = as_binary(pickle.dumps(value, protocol=5))
     return pa.record_batch({"number": pa.array([number], pa.int64()), "payload": payload})
 
 
