@@ -31,7 +31,7 @@ from hazardloom.functions.numbers import finite_sql
 from hazardloom.functions.sql import array_literal, named, quoted
 from hazardloom.kernels.block import ALONE, NO_OUTCOME, Around, Block
 from hazardloom.plans import sizing
-from hazardloom.plans.payloads import PACKED, as_binary, by_number, pack, pack_all, unpack
+from hazardloom.plans.payloads import PACKED, as_binary, binary_views, by_number, pack, pack_all, unpack
 from hazardloom.plans.scans import Sides, tree_scan
 from hazardloom.plans.slices import find_cuts, with_group_hash
 from hazardloom.plans.workers import ship_package
@@ -73,8 +73,8 @@ def _pack_block(block: Block) -> pa.RecordBatch:
 
 def _blocks_of(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
     """The features are read-only views of the batch."""
-    for (number, block), values in zip(unpack([batch]), batch["features"], strict=True):
-        yield number, replace(block, features=np.frombuffer(values.as_buffer()).reshape(len(block.event), -1))
+    for (number, block), values in zip(unpack([batch]), binary_views(batch["features"]), strict=True):
+        yield number, replace(block, features=np.frombuffer(values).reshape(len(block.event), -1))
 
 
 def _finish_groups(finish: Callable[[list], Any], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

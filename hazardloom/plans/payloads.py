@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -19,6 +20,14 @@ def as_binary(content: bytes | memoryview) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), 1, [*pa.array([0, buffer.size], pa.int32()).buffers(), buffer])
 
 
+def binary_views(column: pa.Array) -> Iterator[pa.Buffer]:
+    """The values of a column without nulls. Unlike its scalars, these don't copy the bytes."""
+    _, offsets, content = column.buffers()
+    kind = pa.int64() if pa.types.is_large_binary(column.type) else pa.int32()
+    bounds = pa.Array.from_buffers(kind, len(column) + 1, [None, offsets], offset=column.offset)
+    return (content[first:end] for first, end in pairwise(bounds.to_pylist()))
+
+
 def pack(number: int, value: Any) -> pa.RecordBatch:
     payload = as_binary(pickle.dumps(value, protocol=5))
     return pa.record_batch({"number": pa.array([number], pa.int64()), "payload": payload})
@@ -29,9 +38,9 @@ def pack_all(items: Iterable[tuple[int, Any]]) -> pa.Table:
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
-    for batch in batches:
-        for number, payload in zip(batch["number"].to_pylist(), batch["payload"], strict=True):
-            yield number, pickle.loads(payload.as_buffer())
+    for batch in filter(len, batches):
+        for number, payload in zip(batch["number"].to_pylist(), binary_views(batch["payload"]), strict=True):
+            yield number, pickle.loads(payload)
 
 
 def by_number(rows: pa.Table | DataFrame) -> dict[int, Any]:

@@ -17,6 +17,7 @@ from hazardloom.kernels.block import Rows
 from hazardloom.models.neural_inputs import Inputs, prepare_inputs, with_cases
 from hazardloom.operators.concordance import concordance, counting_tasks, scored_points
 from hazardloom.plans.blocks import OneBlock, _Layout
+from hazardloom.plans.payloads import binary_views
 from hazardloom.plans.slices import with_group_hash
 from tests import brute_force
 from tests.test_large_fits import large_block, limited
@@ -44,3 +45,11 @@ def copies_held_in_packing() -> float:
 
 def test_packing_holds_the_features_only_once():
     assert measured_apart(copies_held_in_packing) < 1.5
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()], ids=str)
+def test_payloads_are_read_where_they_lie(kind):
+    column = pa.array([b"ab", b"cde", b"", b"f"], kind)[1:]
+    views = list(binary_views(column))
+    assert [view.to_pybytes() for view in views] == [b"cde", b"", b"f"]
+    assert views[0].address == column.buffers()[2].address + 2
