@@ -53,3 +53,16 @@ def test_payloads_are_read_where_they_lie(kind):
     views = list(binary_views(column))
     assert [view.to_pybytes() for view in views] == [b"cde", b"", b"f"]
     assert views[0].address == column.buffers()[2].address + 2
+
+
+def test_validation_rows_are_encoded_in_pieces():
+    class Watched(Inputs):
+        def encode(self, values):
+            sizes.append(len(values))
+            return super().encode(values)
+
+    block, sizes, training = large_block(20_000, 60), [], hl.Training(validation_split=0.5)
+    (inputs,) = prepare_inputs(OneBlock(block), [(Rows(), 1)], list(map(str, range(60))), training)
+    ((_, cases),) = with_cases([(Watched(**vars(inputs)), None)], block, validation=True)
+    assert sum(sizes) == 20_000 - inputs.n_trained and max(sizes) < 5000
+    np.testing.assert_array_equal(cases.features, inputs.cases(block, validation=True).features.astype(np.float32))
