@@ -32,18 +32,21 @@ class Ascent:
     """One fit in progress: evaluate the likelihood at ``trial`` and call ``observe``, until ``is_done``.
 
     A ``precise`` fit asks for the information matrix at every step. Any other updates it from gradients (BFGS),
-    which are far cheaper to sum, and asks for it again only when progress stalls.
+    which are far cheaper to sum, and asks for it again only when progress stalls. Given an estimate of the
+    ``information`` at its start, a fit begins without asking.
     """
 
-    def __init__(self, penalty: Penalty, n_rows: int, start: np.ndarray, precise: bool) -> None:
+    def __init__(
+        self, penalty: Penalty, n_rows: int, start: np.ndarray, precise: bool, information: np.ndarray | None = None
+    ) -> None:
         self._l1 = n_rows * penalty.penalizer * penalty.l1_ratio
         self._l2 = n_rows * penalty.penalizer * (1 - penalty.l1_ratio)
         self._n_rows, self._precise = n_rows, precise
         self._objective, self._step, self._evaluations = -np.inf, np.inf, 0
-        self._gradient = self._information = None
+        self._gradient, self._information = None, information
         self._point = self.trial = start
         self.log_likelihood = np.nan
-        self.wants_information = True
+        self.wants_information = information is None
         self.is_done = self.has_converged = False
 
     def observe(self, log_likelihood: float, gradient: np.ndarray, information: np.ndarray | None) -> None:
@@ -82,6 +85,8 @@ class Ascent:
         return curvature
 
     def _updated_information(self, gradient: np.ndarray) -> np.ndarray:
+        if self._gradient is None:
+            return self._information
         step, change = self.trial - self._point, self._gradient - gradient
         predicted = self._information @ step
         if min(step @ change, step @ predicted) <= 0:

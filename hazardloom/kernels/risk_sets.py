@@ -31,7 +31,7 @@ class Surroundings:
 class RiskSums:
     """Sums over a stretch of time.
 
-    ``first`` and ``second`` are the risk-weighted moments of its rows. ``steps`` holds the sums of ``1/r``,
+    ``risk``, ``first`` and ``second`` are the risk-weighted moments of its rows. ``steps`` holds the sums of ``1/r``,
     ``c/r``, ``1/r²``, ``c/r²`` and ``c²/r²`` over its events, where ``r`` is the risk at the event's Efron step
     and ``c`` the share of its tie that is still at risk. ``cross`` sums the risk sets' ``first`` over ``r²``.
     """
@@ -39,6 +39,7 @@ class RiskSums:
     tie: float | None
     log_likelihood: np.ndarray
     gradient: np.ndarray
+    risk: np.ndarray
     first: np.ndarray
     steps: np.ndarray
     information: np.ndarray | None = None
@@ -134,6 +135,7 @@ def sum_risk_sets(
         tie=around.tie,
         log_likelihood=(log_risk.take(events, axis=1) - np.log(at_risk)).sum(axis=1),
         gradient=weights @ x.take(events, axis=0) + np.zeros_like(coefs),
+        risk=risk.sum(axis=1),
         first=risk @ x,
         steps=_step_sums(inverse, share),
     )

@@ -35,6 +35,8 @@ SELECTION_THRESHOLD = 1e-4
 _NEGLIGIBLE = 1e-6
 # With fewer events for each feature, a weak L1 penalty is hard to reach from zero, but easy from this one down.
 _EASY_EVENTS, _EASY_L1 = 3, 0.03
+# With this many events for each feature, the folds of a search have nearly the same optimum.
+_PLENTY_OF_EVENTS = 2000
 # A working set takes in this many features at least, those whose slope is above the L1 penalty by more than the slack.
 _LEAST_ENTERING, _SLOPE_SLACK = 64, 1e-7
 _MAX_WORKING_SETS = 200
@@ -181,7 +183,7 @@ def _request_sums(request: Request, block: Block, totals: Around) -> list[RiskSu
             outcomes = (stretch.duration[places], stretch.event[places])
             sums = sum_risk_sets(values, *outcomes, request.points, around, request.with_information, weights)
             chained = condense([sums, *chained])
-            own_risk, n_before = own_risk + np.exp(request.points @ values.T).sum(axis=1), n_before + len(places)
+            own_risk, n_before = own_risk + sums.risk, n_before + len(places)
         later_risk = later_risk + own_risk
     return chained
 
@@ -236,6 +238,16 @@ def _fit_in_step(
         [Ascent(penalty, design.n_rows, start, precise) for penalty in penalties]
         for design, start in zip(designs, starts, strict=True)
     ]
+    return _finish(blocks, designs, ascents, penalties, precise)
+
+
+def _finish(
+    blocks: Blocks | OneBlock,
+    designs: Sequence[Design],
+    ascents: Sequence[Sequence[Ascent]],
+    penalties: Sequence[Penalty],
+    precise: bool,
+) -> list[list[CoxFit]]:
     _ascend(blocks, designs, ascents)
 
     def outcome(design: Design, penalty: Penalty, ascent: Ascent) -> CoxFit:
@@ -254,6 +266,39 @@ def _fit_in_step(
     ]
 
 
+def _fit_after_pilot(
+    blocks: Blocks | OneBlock,
+    designs: Sequence[Design],
+    starts: Sequence[np.ndarray],
+    penalties: Sequence[Penalty],
+    precise: bool,
+) -> list[list[CoxFit]]:
+    """Fit the first design alone. Those with the same columns start from its optima, and with its information there.
+
+    The folds of a large table differ so little that about two steps then take each to its own optimum. Any design that
+    doesn't get there in this way is fitted from its own start.
+    """
+    pilot = designs[0]
+    fitted = dict(enumerate(_fit_in_step(blocks, [pilot], starts[:1], penalties, precise)))
+    alike = {at: design for at, design in enumerate(designs) if at and set(design.columns) == set(pilot.columns)}
+    if alike and not any(fit.failure for fit in fitted[0]):
+        optima = np.array([fit.standardized for fit in fitted[0]])
+        (sums,) = evaluate(blocks, [Request(pilot, optima, with_information=True)])
+
+        def following(design: Design) -> list[Ascent]:
+            places = np.argsort(pilot.columns)[np.argsort(np.argsort(design.columns))]
+            estimates = sums.information[:, places][:, :, places] * (design.n_events / pilot.n_events)
+            own = zip(penalties, optima[:, places], estimates, strict=True)
+            return [Ascent(penalty, design.n_rows, start, precise, estimate) for penalty, start, estimate in own]
+
+        found = _finish(blocks, list(alike.values()), list(map(following, alike.values())), penalties, precise)
+        fitted |= {at: fits for at, fits in zip(alike, found, strict=True) if not any(fit.failure for fit in fits)}
+    rest = [at for at in range(len(designs)) if at not in fitted]
+    found = _fit_in_step(blocks, [designs[at] for at in rest], [starts[at] for at in rest], penalties, precise)
+    fitted |= zip(rest, found, strict=True)
+    return [fitted[at] for at in range(len(designs))]
+
+
 def _fit_along_path(
     fit_one: Callable[..., list[list[CoxFit]]],
     blocks: Blocks | OneBlock,
@@ -368,7 +413,8 @@ def _fit_all(
 ) -> dict[int, list[CoxFit]]:
     """All penalties at once; or one by one where events are scarce, and on working sets where features are many.
 
-    A ridge search on very few rows takes its folds at once too. Each schedule leads to the same optimum.
+    A ridge search on very few rows takes its folds at once too, and a search on very many starts them from its first.
+    Each schedule leads to the same optimum.
     """
     sparse = partial(_fit_along_path, partial(_fit_on_working_sets, most_features))
     careful, schedules, fitted = partial(_fit_along_path, _fit_in_step), defaultdict(dict), {}
@@ -379,6 +425,8 @@ def _fit_all(
         if number in fitted:
             continue
         dense = _fit_in_step if design.n_events >= _EASY_EVENTS * len(start) else careful
+        if not precise and design.n_events >= _PLENTY_OF_EVENTS * len(start):
+            dense = _fit_after_pilot
         schedules[sparse if len(start) > most_features else dense][number] = design, start
     for fit, own in schedules.items():
         fitted |= zip(own, fit(blocks, *zip(*own.values(), strict=True), penalties, precise), strict=True)

@@ -71,3 +71,24 @@ def test_the_sums_of_each_fold_are_sent_and_merged_on_their_own(sliced_spark):
     cases = rows[["x0", "x1"]].to_numpy(), rows.duration.to_numpy(), rows.event.to_numpy()
     for (point,), sums in zip(points, found, strict=True):
         assert sums.log_likelihood[0] == pytest.approx(brute_force.efron(*cases, point / design.scale)[0])
+
+
+@pytest.mark.parametrize("l1_ratio", [0.0, 1.0])
+def test_the_folds_of_a_large_table_reach_their_own_optima_in_few_steps(l1_ratio):
+    class Counted(OneBlock):
+        def scanned(self, total):
+            steps.extend(len(request.points) for request in total.args[0])
+            return super().scanned(total)
+
+    random, block, steps = np.random.default_rng(5), large_block(40_000, 4), []
+    duration = np.round(50 * random.exponential(np.exp(-block.features @ [1.0, -0.7, 0.3, 0.0])))
+    blocks = Counted(replace(block, duration=duration, labels=random.integers(0, 5, (40_000, 3))).in_time_order())
+    folds = [~Rows(repeat, fold) for repeat in range(3) for fold in range(5)]
+    designs = make_designs(blocks, folds, list("abcd"), hl.FeatureRule())
+    assert len({tuple(design.columns) for design in designs}) > 1
+    designs.append(designs[1].narrowed(np.arange(3)))
+    penalties = [Penalty(penalizer, l1_ratio) for penalizer in (0.0001, 0.001, 0.01)]
+    found = fit_designs(blocks, designs, penalties, precise=False)
+    assert sum(steps) < 3.5 * len(designs) * len(penalties)
+    for fits, optima in zip(found, fit_designs(blocks, designs, penalties, precise=True), strict=True):
+        np.testing.assert_allclose([fit.coefs for fit in fits], [fit.coefs for fit in optima], atol=1e-6)
