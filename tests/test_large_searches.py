@@ -92,3 +92,24 @@ def test_the_folds_of_a_large_table_reach_their_own_optima_in_few_steps(l1_ratio
     assert sum(steps) < 3.5 * len(designs) * len(penalties)
     for fits, optima in zip(found, fit_designs(blocks, designs, penalties, precise=True), strict=True):
         np.testing.assert_allclose([fit.coefs for fit in fits], [fit.coefs for fit in optima], atol=1e-6)
+
+
+def test_a_search_that_ends_leaves_equal_blocks_cached_for_another(spark):
+    rows = block_rows(feature_table(spark, simulate(37, [0.5])).frame, "id")
+    with Blocks.by_time(rows, 1) as slower:
+        with Blocks.by_time(rows, 1) as faster:
+            assert faster._frame.sameSemantics(slower._frame)
+        assert slower._frame.storageLevel.useMemory
+    assert not slower._frame.storageLevel.useMemory
+
+
+@pytest.mark.parametrize("n_durations", [1, 127, 128, 500])
+@pytest.mark.parametrize("decimals", [0, 12])
+def test_pair_counts_are_exact_for_few_and_many_durations_and_scores(n_durations, decimals):
+    random = np.random.default_rng(6)
+    duration, event = random.permutation(500) % n_durations, random.integers(0, 2, 500)
+    score = random.normal(size=500).round(decimals)
+    points, whole = (duration, event, score, np.ones(500, int)), brute_force.pair_counts(duration, event, score)
+    assert tuple(count_pairs(*points)) == whole
+    assert tuple(whole - count_pairs_across_times(*points)) == brute_force.pair_counts(0 * duration, event, score)
+    assert tuple(whole - count_pairs_across_scores(*points)) == brute_force.pair_counts(duration, event, 0 * score)
