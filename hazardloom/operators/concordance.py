@@ -88,6 +88,9 @@ def counting_tasks(points: DataFrame, by: Sequence[str], n_rows: int) -> DataFra
     """Stored points, with the column of ``with_group_hash``, as the rows of the tasks that count them."""
     spark = points.sparkSession
     slice_rows, most_rows = sizing.slice_rows(spark, n_rows), sizing.memory_rows(spark)
+    if not by:
+        # Groups are best left whole, since cutting one doubles its rows. A whole table is cut in any case.
+        slice_rows = sizing.array_slice_rows(spark, n_rows)
     tasks = reduce(DataFrame.union, _parts(points, by, *find_cuts(points, ["_time", "_score"], n_rows, slice_rows)))
     if slice_rows <= most_rows:
         return tasks

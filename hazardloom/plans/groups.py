@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from hazardloom.plans.workers import ship_package
 
-_CHUNK_BYTES = 32 << 20
+# Packing holds about four copies of a chunk, and a task is meant to spend 32 MiB on them.
+_CHUNK_BYTES = (32 << 20) // 4
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -66,3 +66,11 @@ def test_validation_rows_are_encoded_in_pieces():
     ((_, cases),) = with_cases([(Watched(**vars(inputs)), None)], block, validation=True)
     assert sum(sizes) == 20_000 - inputs.n_trained and max(sizes) < 5000
     np.testing.assert_array_equal(cases.features, inputs.cases(block, validation=True).features.astype(np.float32))
+
+
+def test_the_concordance_of_a_whole_table_is_counted_in_tasks_of_a_block(spark):
+    rows = brute_force.simulate(1500, [0.5], tie_share=0.0)
+    frame = limited(spark, max_block_bytes=200 * 16 * 8).createDataFrame(rows)
+    points = with_group_hash(scored_points(frame, (), "x0", "duration", "event").selectExpr("*", "1L AS _weight"), ())
+    assert max(size for _, size in counting_tasks(points, (), 1500).groupBy("_task").count().collect()) < 400
+    assert concordance(frame, "x0").first().c_index == pytest.approx(brute_force.c_index(rows, rows.x0), abs=1e-12)
