@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -39,6 +40,28 @@ def _ordered_matrix(vectors: pa.ChunkedArray, order: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def _mapped_matrix(n_rows: int, width: int) -> np.ndarray:
+    """A matrix outside the heap. It takes memory only as it is filled, and gives it back as soon as it is dropped."""
+    memory = mmap.mmap(-1, 8 * max(n_rows * width, 1), access=mmap.ACCESS_COPY)
+    return np.ndarray((n_rows, width), np.float64, memory)
+
+
+def _mapped_copy(vectors: pa.Array) -> np.ndarray:
+    matrix = _mapped_matrix(len(vectors), len(vectors[0]))
+    matrix[...] = to_matrix(vectors)
+    return matrix
+
+
+def _stack_and_drop(parts: list[np.ndarray]) -> np.ndarray:
+    """``np.vstack(parts)``, with each part taken off the list as it is copied."""
+    end = sum(map(len, parts))
+    matrix = _mapped_matrix(end, parts[0].shape[1])
+    while parts:
+        first = end - len(parts[-1])
+        matrix[first:end], end = parts.pop(), first
+    return matrix
+
+
 def _time_order(duration: np.ndarray, event: np.ndarray, draw: np.ndarray) -> np.ndarray:
     return np.lexsort((draw, event, -duration))
 
@@ -109,13 +132,13 @@ class Block:
     @classmethod
     def from_batches(cls, batches: Iterable[pa.RecordBatch]) -> Block:
         """As ``from_arrow`` with all columns given, but each batch is let go, so features are held only once."""
-        values, narrow = bytearray(), []
+        parts, narrow = [], []
         for batch in filter(len, batches):
-            values += to_matrix(batch["features"]).astype(np.float64, copy=False).ravel().data
+            parts.append(_mapped_copy(batch["features"]))
             outcomes = (np.array(batch[name]) for name in ("duration", "event", "draw"))
             narrow.append((*outcomes, to_matrix(batch["labels"]).copy()))
         duration, event, draw, labels = map(np.concatenate, zip(*narrow, strict=True))
-        block = cls(duration, event, np.frombuffer(values).reshape(len(event), -1), labels, draw)
+        block = cls(duration, event, _stack_and_drop(parts), labels, draw)
         block.reorder(_time_order(duration, event, draw))
         return block
 

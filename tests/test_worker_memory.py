@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import subprocess
 import sys
 import tracemalloc
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 import hazardloom as hl
-from hazardloom.kernels.block import Rows
+from hazardloom.kernels.block import Block, Rows
 from hazardloom.models.neural_inputs import Inputs, prepare_inputs, with_cases
 from hazardloom.operators.concordance import concordance, counting_tasks, scored_points
 from hazardloom.plans.blocks import OneBlock, _Layout
@@ -47,6 +48,23 @@ def test_packing_holds_the_features_only_once():
     assert measured_apart(copies_held_in_packing) < 1.5
 
 
+def resident_bytes(field: str = "VmRSS") -> int:
+    """What the system has given this process. Unlike ``tracemalloc``, this counts memory that is freed but kept."""
+    return 1024 * int(re.search(rf"{field}:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+
+def copies_resident_over_several_packings() -> float:
+    Block.from_batches([tied_batch(0)])
+    before = resident_bytes()
+    for n_batches in (35, 38, 50, 36, 50):
+        assert Block.from_batches(map(tied_batch, range(n_batches))).features.shape == (1000 * n_batches, 100)
+    return (resident_bytes("VmHWM") - before) / (50 * 1000 * 100 * 8)
+
+
+def test_a_reused_worker_packs_in_the_memory_of_one_block():
+    assert measured_apart(copies_resident_over_several_packings) < 1.3
+
+
 @pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()], ids=str)
 def test_payloads_are_read_where_they_lie(kind):
     column = pa.array([b"ab", b"cde", b"", b"f"], kind)[1:]
