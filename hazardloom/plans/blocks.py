@@ -35,7 +35,7 @@ from hazardloom.plans.concurrency import hold_cached, release_cached
 from hazardloom.plans.payloads import PACKED, as_binary, binary_views, by_number, pack, pack_all, unpack
 from hazardloom.plans.scans import Sides, tree_scan
 from hazardloom.plans.slices import find_cuts, with_group_hash
-from hazardloom.plans.workers import ship_package
+from hazardloom.plans.workers import releasing, ship_package
 
 _MIN_FAN_IN = 4
 # A partition that must be cut into blocks owns this many times the block numbers that it should need.
@@ -198,7 +198,7 @@ class Blocks:
         if layout.most_rows:
             by_time = F.asc_nulls_last("duration"), F.desc("event"), "draw"
             dealt = dealt.sortWithinPartitions(*map(F.expr, layout.order), *by_time)
-        packed = dealt.mapInArrow(layout.pack, _PACKED_BLOCK)
+        packed = dealt.mapInArrow(releasing(layout.pack), _PACKED_BLOCK)
         self._fan_in = max(2, sizing.limit(self.spark, sizing.MAX_FAN_IN))
         # Spark forgets a partitioning in Python. Dealing the blocks once more lets every scan find them in the cache.
         needs_homes = layout.n_numbers > self._fan_in and not layout.order
@@ -332,7 +332,8 @@ class Blocks:
         with self.rows(partial(_packed_parts, work), PACKED) as parts:
             n_tasks = max(1, min(n_groups, self.spark.sparkContext.defaultParallelism))
             dealt = parts.repartitionById(n_tasks, F.col("number").cast("int")).sortWithinPartitions("number")
-            return dict(unpack(dealt.mapInArrow(partial(_finish_groups, finish), PACKED).toArrow().to_batches()))
+            finished = dealt.mapInArrow(releasing(partial(_finish_groups, finish)), PACKED)
+            return dict(unpack(finished.toArrow().to_batches()))
 
     def spread(self, work: Callable[[OneBlock, Any], Any], items: Sequence) -> list:
         """For a single block: work through independent ``items`` in parallel tasks, each with a copy of it."""
@@ -360,7 +361,7 @@ class Blocks:
             yield from apply(_unpack_blocks(batches, scans))
 
         try:
-            yield self._frame.mapInArrow(run, schema)
+            yield self._frame.mapInArrow(releasing(run), schema)
         finally:
             shared.destroy()
 

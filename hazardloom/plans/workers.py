@@ -1,12 +1,16 @@
-"""Making this package importable by Python workers on which it isn't installed."""
+"""Python workers: making this package importable where it isn't installed, and keeping them small between tasks."""
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from hazardloom.plans.scratch import lasting_path
@@ -15,6 +19,10 @@ from hazardloom.sources import storage
 _PACKAGE = Path(__file__).parents[1]
 _lock = threading.Lock()
 _served_applications: set[str] = set()
+# After less data than this, a worker keeps too little to be worth fetching again for the next task.
+_RELEASE_BYTES = 8 << 20
+
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -34,3 +42,31 @@ def ship_package(spark: SparkSession) -> None:
         storage.write_bytes(spark, path, content.getvalue())
         context.addPyFile(storage.uri(spark, path))
         _served_applications.add(context.applicationId)
+
+
+def _release_memory() -> None:
+    """That of Arrow's pool, and that of the heap of Python and NumPy where the C library has a call for it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def releasing(work: BatchWork) -> BatchWork:
+    """``work`` for ``mapInArrow``, followed by handing the memory that it has freed back to the system.
+
+    Spark reuses its workers, and their allocators would keep the room of earlier tasks beside that of the next.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_bytes = 0
+
+        def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
+            nonlocal n_bytes
+            n_bytes += batch.get_total_buffer_size()
+            return batch
+
+        yield from work(map(counted, batches))
+        if n_bytes >= _RELEASE_BYTES:
+            _release_memory()
+
+    return run

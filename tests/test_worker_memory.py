@@ -20,6 +20,7 @@ from hazardloom.operators.concordance import concordance, counting_tasks, scored
 from hazardloom.plans.blocks import OneBlock, _Layout
 from hazardloom.plans.payloads import binary_views
 from hazardloom.plans.slices import with_group_hash
+from hazardloom.plans.workers import releasing
 from tests import brute_force
 from tests.test_large_fits import large_block, limited
 
@@ -92,3 +93,22 @@ def test_the_concordance_of_a_whole_table_is_counted_in_tasks_of_a_block(spark):
     points = with_group_hash(scored_points(frame, (), "x0", "duration", "event").selectExpr("*", "1L AS _weight"), ())
     assert max(size for _, size in counting_tasks(points, (), 1500).groupBy("_task").count().collect()) < 400
     assert concordance(frame, "x0").first().c_index == pytest.approx(brute_force.c_index(rows, rows.x0), abs=1e-12)
+
+
+def megabytes_kept_after_tasks() -> float:
+    def sums(batches):
+        return (pa.record_batch({"total": [np.square(batch["x"].to_numpy()).sum()]}) for batch in batches)
+
+    def run_task(n_values: int) -> list:
+        batches = (pa.record_batch({"x": np.ones(n)}) for n in [n_values])
+        return [batch["total"][0].as_py() for batch in releasing(sums)(batches)]
+
+    run_task(1)
+    before = resident_bytes()
+    for n_values in (4_000_000, 1_500_000, 1_500_000):
+        assert run_task(n_values) == [n_values]
+    return (resident_bytes() - before) / 1e6
+
+
+def test_a_worker_gives_back_the_memory_of_a_large_task():
+    assert measured_apart(megabytes_kept_after_tasks) < 5
