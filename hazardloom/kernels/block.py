@@ -47,8 +47,11 @@ def _mapped_matrix(n_rows: int, width: int) -> np.ndarray:
 
 
 def _mapped_copy(vectors: pa.Array) -> np.ndarray:
+    """``to_matrix`` a piece at a time, since filling in nulls makes a copy and a batch of wide rows is large."""
     matrix = _mapped_matrix(len(vectors), len(vectors[0]))
-    matrix[...] = to_matrix(vectors)
+    step = piece_rows(matrix.shape[1])
+    for first in range(0, len(vectors), step):
+        matrix[first : first + step] = to_matrix(vectors[first : first + step])
     return matrix
 
 

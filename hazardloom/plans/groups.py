@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from hazardloom.plans.workers import ship_package
+from hazardloom.plans.workers import releasing, ship_package
 
 # Packing holds about four copies of a chunk, and a task is meant to spend 32 MiB on them.
 _CHUNK_BYTES = (32 << 20) // 4
@@ -68,5 +68,5 @@ def apply_per_group(
         return pa.Table.from_pylist(records, arrow_schema)
 
     ship_package(frame.sparkSession)
-    packed = frame.mapInArrow(partial(_pack, list(keys)), StructType([*key_fields, *others]))
+    packed = frame.mapInArrow(releasing(partial(_pack, list(keys))), StructType([*key_fields, *others]))
     return packed.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(apply, schema)

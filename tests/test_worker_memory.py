@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 import hazardloom as hl
-from hazardloom.kernels.block import Block, Rows
+from hazardloom.kernels.block import Block, Rows, to_matrix
 from hazardloom.models.neural_inputs import Inputs, prepare_inputs, with_cases
 from hazardloom.operators.concordance import concordance, counting_tasks, scored_points
 from hazardloom.plans.blocks import OneBlock, _Layout
@@ -112,3 +112,27 @@ def megabytes_kept_after_tasks() -> float:
 
 def test_a_worker_gives_back_the_memory_of_a_large_task():
     assert measured_apart(megabytes_kept_after_tasks) < 5
+
+
+def wide_batch() -> pa.RecordBatch:
+    """Ten thousand rows of two hundred features, with a gap in every fifth row."""
+    values, rows = np.arange(2_000_000.0), np.arange(10_000)
+    features = pa.FixedSizeListArray.from_arrays(pa.array(values, mask=values % 1000 == 0), 200)
+    labels = pa.FixedSizeListArray.from_arrays(np.zeros(10_000), 1)
+    narrow = {"duration": -1.0 * rows, "event": rows % 2, "draw": rows}
+    return pa.record_batch({**narrow, "features": features, "labels": labels})
+
+
+def share_of_a_wide_batch_copied_at_once() -> float:
+    batch, pool = wide_batch(), pa.proxy_memory_pool(original := pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    tracemalloc.start()
+    features = Block.from_batches([batch]).features
+    share = (pool.max_memory() + tracemalloc.get_traced_memory()[1]) / features.nbytes
+    pa.set_memory_pool(original)
+    np.testing.assert_array_equal(features, to_matrix(batch["features"]))
+    return share
+
+
+def test_wide_rows_with_gaps_are_packed_in_pieces():
+    assert measured_apart(share_of_a_wide_batch_copied_at_once) < 0.5
