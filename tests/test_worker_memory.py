@@ -15,6 +15,8 @@ import pytest
 
 import hazardloom as hl
 from hazardloom.kernels.block import Block, Rows, to_matrix
+from hazardloom.models.neural import _append_scores
+from hazardloom.models.neural_fitting import Run
 from hazardloom.models.neural_inputs import Inputs, prepare_inputs, with_cases
 from hazardloom.operators.concordance import concordance, counting_tasks, scored_points
 from hazardloom.plans.blocks import OneBlock, _Layout
@@ -136,3 +138,16 @@ def share_of_a_wide_batch_copied_at_once() -> float:
 
 def test_wide_rows_with_gaps_are_packed_in_pieces():
     assert measured_apart(share_of_a_wide_batch_copied_at_once) < 0.5
+
+
+def test_a_network_scores_wide_rows_in_pieces():
+    inputs = Inputs(Rows(), hl.Training(), np.arange(200), np.ones(200, bool))
+    run, batch = Run(0, inputs, [hl.Network()]), wide_batch()
+    run.start()
+    run.best.weights[...] = np.random.default_rng(0).normal(0, 0.1, run.best.weights.shape)
+    pieces = list(_append_scores(run, "score", iter([batch])))
+    assert max(map(len, pieces)) < 2000
+    scored = pa.Table.from_batches(pieces)
+    (expected,) = run.best.log_risks(inputs.encode(to_matrix(batch["features"])), row_by_row=True)
+    assert scored.drop_columns("score").equals(pa.table(batch)) and scored["score"].null_count == 2000
+    np.testing.assert_array_equal(scored["score"].to_numpy(), expected)
