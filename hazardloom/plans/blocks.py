@@ -220,7 +220,7 @@ class Blocks:
         spark = rows.sparkSession
         slice_rows, most_rows = sizing.array_slice_rows(spark, n_rows, width), sizing.array_rows(spark, width)
         hashed = with_group_hash(rows, ())
-        (cuts,) = find_cuts(hashed, ["duration"], n_rows, slice_rows)
+        (cuts,) = find_cuts(hashed, ["duration"], n_rows, slice_rows, closely=slice_rows >= most_rows)
         widths = [cuts.ties.get(number, 1) for number in range(len(cuts) + 1)]
         *firsts, n_timed = np.cumsum([0, *widths]).tolist()
         n_parts = max(n_timed, n_rows // slice_rows)

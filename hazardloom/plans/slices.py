@@ -20,6 +20,8 @@ GROUP = "_group"
 UNCUT = -1
 
 _SAMPLE_PER_SLICE = 48
+# Slices that must be even get this many rows of the sample each, as long as that makes no more than so many in all.
+_CLOSE_SAMPLE_PER_SLICE, _CLOSE_SAMPLE_ROWS = 1024, 1 << 18
 _SAMPLE_SEED = 7
 # Up to this many cuts the search is written out as one expression, which is quicker to plan.
 _MAX_UNROLLED = 24
@@ -97,11 +99,17 @@ def _with_bucket(frame: DataFrame, name: str, value: str, edges: np.ndarray) ->
     return buckets.transform(searched).drop("_searched")
 
 
-def find_cuts(frame: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int) -> list[Cuts]:
-    """Cut the same large groups along each of ``keys``. ``frame`` needs the column of ``with_group_hash``."""
+def find_cuts(
+    frame: DataFrame, keys: Sequence[str], n_rows: int, slice_rows: int, *, closely: bool = False
+) -> list[Cuts]:
+    """Cut the same large groups along each of ``keys``. ``frame`` needs the column of ``with_group_hash``.
+
+    By chance, the largest of a hundred slices has some 40% more rows than it should. Cut ``closely``, it has some 8%.
+    """
     if n_rows <= slice_rows:
         return [Cuts(key) for key in keys]
-    fraction = min(1.0, _SAMPLE_PER_SLICE / slice_rows)
+    close_fraction = min(_CLOSE_SAMPLE_PER_SLICE / slice_rows, _CLOSE_SAMPLE_ROWS / n_rows) if closely else 0.0
+    fraction = min(1.0, max(_SAMPLE_PER_SLICE / slice_rows, close_fraction))
     numbers = frame.selectExpr(GROUP, *(f"double({quoted(key)}) AS {quoted(key)}" for key in keys))
     sample = numbers.dropna().sample(fraction, _SAMPLE_SEED).toArrow()
     return [_cut(key, sample[GROUP].to_numpy(), sample[key].to_numpy(), fraction * slice_rows) for key in keys]

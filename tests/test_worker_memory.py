@@ -19,12 +19,12 @@ from hazardloom.models.neural import _append_scores
 from hazardloom.models.neural_fitting import Run
 from hazardloom.models.neural_inputs import Inputs, prepare_inputs, with_cases
 from hazardloom.operators.concordance import concordance, counting_tasks, scored_points
-from hazardloom.plans.blocks import OneBlock, _Layout
+from hazardloom.plans.blocks import Blocks, OneBlock, _Layout, block_rows
 from hazardloom.plans.payloads import binary_views
 from hazardloom.plans.slices import with_group_hash
 from hazardloom.plans.workers import releasing
 from tests import brute_force
-from tests.test_large_fits import large_block, limited
+from tests.test_large_fits import joined, large_block, limited
 
 
 def measured_apart(measure: Callable[[], float]) -> float:
@@ -151,3 +151,11 @@ def test_a_network_scores_wide_rows_in_pieces():
     (expected,) = run.best.log_risks(inputs.encode(to_matrix(batch["features"])), row_by_row=True)
     assert scored.drop_columns("score").equals(pa.table(batch)) and scored["score"].null_count == 2000
     np.testing.assert_array_equal(scored["score"].to_numpy(), expected)
+
+
+def test_the_largest_of_many_full_blocks_stays_near_the_limit(spark):
+    subjects = limited(spark, max_block_bytes=4000 * 16 * 8).range(0, 160_000, 1, 4)
+    frame = subjects.selectExpr("id", "double(abs(hash(id))) AS duration", "id % 2 AS event", "array(1d) AS features")
+    with Blocks.by_time(block_rows(frame, "id"), 1) as blocks:
+        sizes = blocks.reduce(lambda block: [len(block.event)], joined)
+    assert sum(sizes) == 160_000 and max(sizes) < 1.12 * 4000
