@@ -140,6 +140,7 @@ class Block:
             parts.append(_mapped_copy(batch["features"]))
             outcomes = (np.array(batch[name]) for name in ("duration", "event", "draw"))
             narrow.append((*outcomes, to_matrix(batch["labels"]).copy()))
+            del batch, outcomes
         duration, event, draw, labels = map(np.concatenate, zip(*narrow, strict=True))
         block = cls(duration, event, _stack_and_drop(parts), labels, draw)
         block.reorder(_time_order(duration, event, draw))

@@ -137,9 +137,11 @@ class _Layout:
         return self.n_parts * self.n_each * (2 if self.shared_ties else 1)
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (leading := next(batches, None)) is None:
-            return
-        part, batches = leading["part"][0].as_py(), chain([leading], batches)
+        # Grouping tells the part without keeping the first batch, which for wide rows is as large as a block.
+        for part, own in groupby(filter(len, batches), key=lambda batch: batch["part"][0].as_py()):
+            yield from self._pack_part(part, own)
+
+    def _pack_part(self, part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = _cut_evenly if self.order else _cut_by_time
         chunks = [(batches, False)]
         if self.most_rows:

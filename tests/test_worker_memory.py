@@ -6,6 +6,7 @@ import re
 import subprocess
 import sys
 import tracemalloc
+import weakref
 from collections.abc import Callable
 from pathlib import Path
 
@@ -159,3 +160,16 @@ def test_the_largest_of_many_full_blocks_stays_near_the_limit(spark):
     with Blocks.by_time(block_rows(frame, "id"), 1) as blocks:
         sizes = blocks.reduce(lambda block: [len(block.event)], joined)
     assert sum(sizes) == 160_000 and max(sizes) < 1.12 * 4000
+
+
+def test_packing_lets_go_of_each_batch_before_it_asks_for_the_next():
+    given, n_held = weakref.WeakValueDictionary(), []
+
+    def arrive(seed: int) -> pa.RecordBatch:
+        n_held.append(len(given))
+        return given.setdefault(seed, tied_batch(seed))
+
+    for packed in _Layout(1).pack(map(arrive, range(4))):
+        n_held.append(len(given))
+        assert len(packed["features"][0].as_py()) == 4 * 1000 * 100 * 8
+    assert n_held == [0] * 5
