@@ -8,6 +8,7 @@ import sys
 import tracemalloc
 import weakref
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ import pytest
 
 import hazardloom as hl
 from hazardloom.kernels.block import Block, Rows, to_matrix
+from hazardloom.models.candidate_pairs import Candidates, _own_values, _runs, _timed_blocks
 from hazardloom.models.neural import _append_scores
 from hazardloom.models.neural_fitting import Run
 from hazardloom.models.neural_inputs import Inputs, prepare_inputs, with_cases
@@ -173,3 +175,20 @@ def test_packing_lets_go_of_each_batch_before_it_asks_for_the_next():
         n_held.append(len(given))
         assert len(packed["features"][0].as_py()) == 4 * 1000 * 100 * 8
     assert n_held == [0] * 5
+
+
+def bytes_per_row_in_counting_pairs() -> float:
+    block = large_block(20_000, 20)
+    tracemalloc.start()
+    candidates = Candidates(partial(_own_values, slice(None)), 20_000)
+    assert sum(map(len, _runs([candidates], {0: np.empty((20, 0))}, block))) == 20
+    return tracemalloc.get_traced_memory()[1] / 20_000
+
+
+def test_blocks_for_a_concordance_leave_room_to_count_their_pairs(spark):
+    subjects, features = limited(spark, max_block_bytes=320_000).range(0, 12_000, 1, 4), "array_repeat(1d, 20)"
+    frame = subjects.selectExpr("id", "double(id) AS duration", "id % 2 AS event", f"{features} AS features")
+    with _timed_blocks(block_rows(frame, "id"), 20, 12_000) as blocks:
+        sizes = blocks.reduce(lambda block: [len(block.event)], joined)
+    assert sum(sizes) == 12_000
+    assert max(sizes) * (20 * 8 + measured_apart(bytes_per_row_in_counting_pairs)) < 1.25 * 320_000
